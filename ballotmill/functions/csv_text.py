@@ -1,0 +1,50 @@
+"""CSV text held in a column, one whole file per value.
+
+Spark's CSV source binds columns by position and cannot say which file is broken or empty. Tally files are
+small, edited by hand and judged one by one, so they are split here. Every repetition in the patterns is
+possessive, which keeps matching linear and off the stack however long a field is.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BOM = "\N{BYTE ORDER MARK}"
+RECORD_END = "\r\n"
+
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+
+
+def decoded_text(content: Column) -> Column:
+    """File bytes as text without a leading BOM; null unless they are valid UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), rf"\A{BOM}", "")
+
+
+def has_open_quote(text: Column) -> Column:
+    """Whether a quoted field runs on to the end of the file."""
+    return text.contains('"') & ~text.rlike(rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z")
+
+
+def _unquoted(field: Column) -> Column:
+    parts = rf'(?s)\A(?:"({_INSIDE_QUOTES})")?(.*)'
+    quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.concat(quoted, F.regexp_extract(field, parts, 2))
+
+
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a file without open quotes, header first, each an array of fields. Empty lines vanish."""
+    quoted = F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1)
+    records = F.when(text.contains('"'), quoted).otherwise(F.split(text, r"\r?\n"))
+    return F.transform(F.array_remove(records, ""), _fields)
+
+
+def csv_field(text: Column) -> Column:
+    """A text as a field: empty for null, quoted only if it holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)

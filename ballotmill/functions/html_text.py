@@ -1,0 +1,51 @@
+"""The flat HTML tables in OCR text, which are too often cut or unbalanced for Spark's XPath functions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballotmill.functions.text import SPACE, trim
+
+_TAG = "<[A-Za-z/!?][^>]*+>"
+
+
+def _closed_element(tag: str) -> str:
+    inside = rf"(?:[^<]++|<(?!/?{tag}[{SPACE}>]))*+"
+    return rf"(?i)<{tag}(?:{SPACE}[^>]*+)?>{inside}</{tag}{SPACE}*+>"
+
+
+def cut_at_table(text: Column | str) -> Column:
+    """[prose, markup] on the two sides of the first table tag, or just [prose] if there is none."""
+    return F.split(text, rf"(?i)<table[{SPACE}>]", 2)
+
+
+def table_rows(markup: Column) -> Column:
+    """Every closed tr element, in order."""
+    return F.regexp_extract_all(markup, F.lit(_closed_element("tr")), 0)
+
+
+def row_cells(row: Column | str) -> Column:
+    """Every closed td element of a row, in order."""
+    return F.regexp_extract_all(row, F.lit(_closed_element("td")), 0)
+
+
+def is_heading(row: Column) -> Column:
+    return row.rlike(rf"(?i)<th[{SPACE}/>]")
+
+
+def spans_columns(cell: Column) -> Column:
+    """Whether the td tag itself has a colspan other than 1."""
+    return cell.rlike(rf"""(?i)\A<td[^>]*?{SPACE}colspan{SPACE}*+=[{SPACE}"']*+(?!0*1[{SPACE}"'/>])""")
+
+
+def _decoded(piece: Column) -> Column:
+    """Decode entities with the Commons Text library that ships with Spark, whose HTML 4 table lacks &apos;."""
+    escaped = F.replace(piece, F.lit("&apos;"), F.lit("&#39;"))
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), escaped)
+    return trim(F.coalesce(decoded, piece))
+
+
+def cell_text(cell: Column) -> Column:
+    """The pieces between the tags of a td element, entities decoded, each trimmed, joined with nothing."""
+    with_entities = F.array_join(F.transform(F.split(cell, _TAG), _decoded), "")
+    plain = F.regexp_replace(cell, rf"(?<!{SPACE}){SPACE}*+(?:{_TAG}{SPACE}*+)++", "")
+    return F.when(cell.contains("&"), with_entities).otherwise(plain)

@@ -1,0 +1,25 @@
+"""Strict reading of JSON objects.
+
+`from_json` accepts cut or trailing text and turns any value into a string. Parsing to VARIANT and casting
+to the schema keeps a broken document apart from a sound one in which a field has an unexpected type.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """The text as a struct of `schema`; null unless it is one complete JSON object. Misfit fields are null."""
+    # The parser stops after the first value; inside an envelope, anything after that value is an error.
+    enveloped = F.try_parse_json(F.concat(F.lit('[[{"value":'), text, F.lit("}]]")))
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_variant_get(enveloped, "$[0][0].value", schema))
+
+
+def json_string(value: Column) -> Column:
+    """A VARIANT's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def is_json_true(value: Column) -> Column:
+    """Whether a VARIANT is the JSON literal true, rather than "true", 1 or missing."""
+    return F.to_json(value).eqNullSafe("true")

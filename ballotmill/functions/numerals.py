@@ -1,0 +1,76 @@
+"""Thai numerals below 10^12, in both directions.
+
+These expressions use their input many times, so they take the name of a column and not an expression.
+They are large, and are therefore built once per name.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballotmill.functions.text import longest_first, text_array
+
+# The words for 0, for 1-9 and for the powers of ten, then the irregular 20 and the final 1.
+ZERO = "ศูนย์"
+DIGITS = ("หนึ่ง", "สอง", "สาม", "สี่", "ห้า", "หก", "เจ็ด", "แปด", "เก้า")
+POWERS = ("", "สิบ", "ร้อย", "พัน", "หมื่น", "แสน")
+MILLION = "ล้าน"
+TWENTY = "ยี่สิบ"
+FINAL_ONE = "เอ็ด"
+
+
+def place_words(power: int) -> list[str]:
+    """The numerals of 1 to 9 times 10^power."""
+    regular = [digit + POWERS[power] for digit in DIGITS]
+    return [POWERS[1], TWENTY, *regular[2:]] if power == 1 else regular
+
+
+_HIGHER_POWERS = range(len(POWERS) - 1, 0, -1)
+TERM_VALUES = {ZERO: 0, FINAL_ONE: 1} | {
+    word: digit * 10**power for power in range(len(POWERS)) for digit, word in enumerate(place_words(power), 1)
+}
+
+_LAST_PLACE = rf"(?:{longest_first(DIGITS[1:])}|\A{DIGITS[0]}|(?!\A){FINAL_ONE})?"
+_SIX_PLACES = "".join(f"{longest_first(place_words(power))}?" for power in _HIGHER_POWERS) + _LAST_PLACE
+_NUMERAL = rf"\A(?:{ZERO}|{_SIX_PLACES}(?!\A)(?:{MILLION}{_SIX_PLACES})?)\z"
+
+
+def is_numeral(text: Column) -> Column:
+    """Whether a text is exactly the standard spelling of some number."""
+    return text.rlike(_NUMERAL)
+
+
+def _last_six_places(number: Column) -> Column:
+    def word_at(power: int) -> Column:
+        digit = (number % 10 ** (power + 1) / 10**power).cast("int")
+        return F.get(text_array(["", *place_words(power)]), digit)
+
+    last = F.when((number % 10 == 1) & (number > 10), FINAL_ONE).otherwise(word_at(0))
+    return F.concat(*map(word_at, _HIGHER_POWERS), last)
+
+
+@cache
+def numeral_of(column: str) -> Column:
+    """The standard spelling of a number; null outside 0 to 10^12 - 1."""
+    number = F.col(column)
+    low = _last_six_places(number)
+    millions = _last_six_places(F.floor(number / 10**6))
+    return (
+        F.when(number == 0, ZERO)
+        .when(number.between(1, 10**6 - 1), low)
+        .when(number.between(10**6, 10**12 - 1), F.concat(millions, F.lit(MILLION), low))
+    )
+
+
+@cache
+def value_of(column: str) -> Column:
+    """The number that a text spells; null unless the spelling is the standard one."""
+    values = F.str_to_map(F.lit(",".join(f"{word}:{value}" for word, value in TERM_VALUES.items())))
+    values = values.cast("map<string,bigint>")
+    terms = F.regexp_extract_all(column, F.lit(longest_first([*TERM_VALUES, MILLION])), 0)
+
+    def add(total: Column, term: Column) -> Column:
+        return F.when(term == MILLION, total * 10**6).otherwise(total + F.element_at(values, term))
+
+    return F.when(is_numeral(F.col(column)), F.aggregate(terms, F.lit(0).cast("bigint"), add))

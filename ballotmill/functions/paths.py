@@ -1,0 +1,86 @@
+"""Geography as it is written into scan folders and tally file names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballotmill import vocabulary as V
+from ballotmill.functions.text import without
+
+_FOLDER_CAPTIONS = {
+    "province": V.PROVINCE_CAPTION,
+    "area": V.AREA_CAPTIONS[0],
+    "district": V.DISTRICT_CAPTION,
+    "subdistrict": V.SUBDISTRICT_CAPTION,
+    "unit": V.UNIT_CAPTION,
+}
+LEVELS = tuple(_FOLDER_CAPTIONS)
+
+
+def base_name(path: Column | str) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def folder_of(path: Column | str) -> Column:
+    """The path without its last level; empty for a file at the root."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def is_unit_folder(folder: Column | str) -> Column:
+    """Whether a folder has the five levels from province to unit."""
+    return F.size(F.split(folder, "/")) == len(LEVELS)
+
+
+def folder_levels(folder: Column | str) -> dict[str, Column]:
+    """The levels of a unit's folder by name, each without its caption."""
+    levels = F.split(folder, "/")
+    return {name: without(F.get(levels, at), caption) for at, (name, caption) in enumerate(_FOLDER_CAPTIONS.items())}
+
+
+def tally_stem(folder: Column | str, election_type: Column | str) -> Column:
+    """What the paths of a form's two tally files share: district/subdistrict/ and the name up to the kind."""
+    named = folder_levels(folder)
+    district, subdistrict = (F.get(F.split(folder, "/"), at) for at in (2, 3))
+    area = F.concat(F.lit(V.AREA_CAPTIONS[-1]), named["area"])
+    unit = F.concat(F.lit(V.UNIT_CAPTION), named["unit"])
+    name = F.concat_ws("_", named["province"], area, district, subdistrict, unit, election_type)
+    return F.concat_ws("/", district, subdistrict, name)
+
+
+def tally_path(stem: Column | str, kind: str) -> Column:
+    return F.concat(stem, F.lit(f"_{kind}.csv"))
+
+
+def name_pieces(filename: Column | str) -> Column:
+    return F.split(F.replace(filename, F.lit(".csv")), "_")
+
+
+def _is_counting_set(pieces: Column) -> Column:
+    return F.get(pieces, 2) == V.OUTSIDE_MARKER
+
+
+def name_parses(pieces: Column) -> Column:
+    """Whether a name has a piece for every level. Shorter names would put values in the wrong fields."""
+    return F.size(pieces) >= F.when(_is_counting_set(pieces), 5).otherwise(7)
+
+
+def name_fields(pieces: Column) -> dict[str, Column]:
+    """The levels, election_type and file_kind of a name. A counting set has an empty district and subdistrict."""
+    counting_set = _is_counting_set(pieces)
+
+    def piece(position: int, *captions: str) -> Column:
+        return without(F.try_element_at(pieces, F.lit(position)), *captions)
+
+    return {
+        "province": piece(1, V.PROVINCE_CAPTION),
+        "area": piece(2, *V.AREA_CAPTIONS),
+        "district": F.when(counting_set, "").otherwise(piece(3, V.DISTRICT_CAPTION)),
+        "subdistrict": F.when(counting_set, "").otherwise(piece(4, V.SUBDISTRICT_CAPTION)),
+        "unit": F.when(counting_set, piece(-3, V.SET_CAPTION)).otherwise(piece(5, V.UNIT_CAPTION)),
+        "election_type": piece(-2),
+        "file_kind": piece(-1),
+    }
+
+
+def load_priority(filename: Column) -> Column:
+    """Party-list scores come first, as they define the parties that candidates are linked to."""
+    return F.when(filename.contains(f"{V.LIST}_{V.SCORES}"), 0).when(filename.contains(V.LIST), 1).otherwise(2)

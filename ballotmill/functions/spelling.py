@@ -1,0 +1,64 @@
+"""Repair of OCR misspellings in Thai number words, which are written without spaces."""
+
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballotmill.functions.numerals import DIGITS, FINAL_ONE, MILLION, POWERS, ZERO, is_numeral, place_words
+from ballotmill.functions.text import THAI, longest_first, squeeze, text_array
+
+# Misreadings that OCR makes again and again, with their repairs, applied in this order.
+KNOWN_FIXES = (
+    ("ศูนธ์", "ศูนย์"),
+    ("ศูนธ", "ศูนย์"),
+    ("หมึ่ง", "หมื่น"),
+    ("เจ็ดร้อยห้าสิบเจ็ค", "เจ็ดร้อยห้าสิบเจ็ด"),
+)
+
+# Of equally near words the earlier one wins: simple words before compounds, then by code point.
+_SIMPLE_WORDS = [ZERO, *place_words(0), *place_words(1), FINAL_ONE, *POWERS[2:], MILLION]
+_COMPOUNDS = [*(POWERS[1] + last for last in (FINAL_ONE, *DIGITS[1:])), *place_words(2)]
+LEXICON = (*sorted(_SIMPLE_WORDS), *sorted(_COMPOUNDS))
+MAX_EDITS = 2
+
+_WORD = longest_first(LEXICON)
+_TOKEN = rf"{_WORD}|(?:(?!{_WORD}){THAI})++|[^{THAI}]++"
+
+
+def unbracketed(word: Column | str) -> Column:
+    """The word without the brackets that the form prints on both sides of it, and without outer spaces."""
+    return F.btrim(word, F.lit("() "))
+
+
+def is_misspelling(word: Column) -> Column:
+    """Whether an unbracketed word has Thai in it but is no numeral."""
+    return word.rlike(THAI) & ~is_numeral(word)
+
+
+def apply_known_fixes(word: Column) -> Column:
+    for wrong, right in KNOWN_FIXES:
+        word = F.replace(word, F.lit(wrong), F.lit(right))
+    return word
+
+
+def _nearest_word(token: Column) -> Column:
+    lexicon = text_array(LEXICON)
+
+    def first_at(edits: int) -> Column:
+        return F.get(F.filter(lexicon, lambda word: F.levenshtein(token, word) == edits), 0)
+
+    nearest = F.coalesce(*map(first_at, range(1, MAX_EDITS + 1)), token)
+    return F.when(F.array_contains(lexicon, token) | ~token.rlike(THAI), token).otherwise(nearest)
+
+
+@cache
+def corrected_spelling(column: str) -> Column:
+    """Correct an unbracketed word.
+
+    After the known fixes, the word is cut from the left into the longest lexicon words. Each run of Thai
+    letters left between them becomes the nearest lexicon word, if one lies within `MAX_EDITS`.
+    """
+    word = F.col(column)
+    tokens = F.regexp_extract_all(squeeze(apply_known_fixes(word)), F.lit(_TOKEN), 0)
+    return F.when(is_misspelling(word), F.array_join(F.transform(tokens, _nearest_word), "")).otherwise(word)

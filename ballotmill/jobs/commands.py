@@ -1,0 +1,72 @@
+"""The one entry point for looking after a store."""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from ballotmill.jobs.ingest import load_new_files, reload_edited_files
+from ballotmill.jobs.maintenance import compact, delete_file, relink_candidates
+from ballotmill.sources.file_tree import FileSource, open_files
+from ballotmill.sources.store import Store
+from ballotmill.vocabulary import DEFAULT_YEAR
+
+STORE_VARIABLE, DATA_VARIABLE = "BALLOTMILL_STORE", "BALLOTMILL_DATA_DIR"
+
+
+@dataclass(frozen=True)
+class StoreConfig:
+    """Where the store and the tally files lie, and the year given to new locations."""
+
+    store: str
+    data_dir: str | None = None
+    year: str = DEFAULT_YEAR
+
+    @classmethod
+    def from_environment(cls, store: str | None = None, data_dir: str | None = None, year: str = DEFAULT_YEAR) -> StoreConfig:
+        """Take the paths that are not given from BALLOTMILL_STORE and BALLOTMILL_DATA_DIR."""
+        store = store or os.environ.get(STORE_VARIABLE)
+        if not store:
+            raise ValueError(f"name a store, or set {STORE_VARIABLE}")
+        return cls(store, data_dir or os.environ.get(DATA_VARIABLE), year)
+
+    def files(self, spark: SparkSession) -> FileSource:
+        if not self.data_dir:
+            raise FileNotFoundError(f"name a data folder, or set {DATA_VARIABLE}")
+        return open_files(spark, self.data_dir)
+
+
+def run_store_command(
+    spark: SparkSession,
+    config: StoreConfig,
+    *,
+    init: bool = False,
+    delete: str | None = None,
+    fix_parties: bool = False,
+    reload: bool = False,
+    compact_tables: bool = False,
+) -> str:
+    """Perform the first option that is present, in the order above, or else load new files. Returns the action.
+
+    An action that needs a missing data folder raises FileNotFoundError before anything is changed.
+    """
+    store = Store(spark, config.store)
+    if init:
+        store.initialise()
+        return "init"
+    if delete is not None:
+        delete_file(store, delete)
+        return "delete"
+    if fix_parties:
+        relink_candidates(store, config.files(spark))
+        return "relink"
+    if reload:
+        reload_edited_files(store, config.files(spark), config.year)
+        return "reload"
+    if compact_tables:
+        compact(store)
+        return "compact"
+    load_new_files(store, config.files(spark), config.year)
+    return "load"

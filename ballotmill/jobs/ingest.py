@@ -1,0 +1,139 @@
+"""Loading tally files into a store, incrementally and each file whole or not at all."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.operators.loading import dimensions, facts, inspection
+from ballotmill.sources.file_tree import FileSource
+from ballotmill.sources.store import Store
+from ballotmill.sources.table_set import Change, Snapshot
+from ballotmill.sources.workspace import run_together, scratch_folder, written
+from ballotmill.vocabulary import DEFAULT_YEAR
+
+# The column that ties each table's rows to the file they were loaded from.
+LINEAGE_COLUMNS = {"ballot_stats": "source_file", "votes": "source_file", "processed_files": "filename"}
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    loaded_files: int
+    failed_files: int
+    snapshot: Snapshot
+
+
+class Load:
+    """The writes for one batch of inspected files. Readers see none of them before `finish` or `commit`."""
+
+    def __init__(self, change: Change, batch: DataFrame):
+        self.change = change
+        self.batch = batch
+        self.accepted = batch.where("error IS NULL")
+        self._stored = change.base.read
+
+    def write_locations(self) -> None:
+        self.change.append("locations", dimensions.new_locations(self.accepted, self._stored("locations")))
+
+    def write_parties(self) -> DataFrame:
+        """Returns all parties, stored and new."""
+        stored = self._stored("parties")
+        return stored.unionByName(self.change.append("parties", dimensions.new_parties(self.accepted, stored)))
+
+    def write_parties_and_candidates(self) -> None:
+        merged = dimensions.merged_candidates(self.accepted, self._stored("candidates"), self.write_parties())
+        self.change.replace("candidates", merged)
+
+    def write_ballot_stats(self) -> None:
+        self._append_with_ids("ballot_stats", "stat_id", facts.ballot_stats_rows(self.accepted))
+
+    def write_votes(self) -> None:
+        self._append_with_ids("votes", "vid", facts.keyed_vote_rows(self.accepted, self._stored("candidates")))
+
+    def write_ledger(self) -> None:
+        self.change.append("processed_files", self.accepted.select("filename", F.now().alias("processed_at")))
+
+    def write_failures(self) -> None:
+        self.change.append("load_failures", inspection.failure_log(self.batch))
+
+    def remove_earlier_versions(self) -> None:
+        remove_files(self.change, self.accepted.select("filename"))
+
+    def commit(self) -> Snapshot:
+        return self.change.commit()
+
+    def finish(self, replacing: bool = False) -> LoadReport:
+        """Make all writes and commit. With `replacing`, rows loaded under the same names before are removed."""
+        loaded, failed = self.batch.selectExpr("count_if(error IS NULL)", "count(error)").first()
+        steps = [self.write_failures] if failed else []
+        if loaded:
+            steps += [self.write_locations, self.write_parties_and_candidates]
+            steps += [self.write_ballot_stats, self.write_votes, self.write_ledger]
+        if loaded and replacing:
+            steps.append(self.remove_earlier_versions)
+        run_together(self.change.spark, *steps)
+        return LoadReport(loaded, failed, self.commit())
+
+    def _append_with_ids(self, table: str, id_column: str, rows: DataFrame) -> None:
+        """New ids lie above all earlier ones. The highest is noted in the commit, to spare later loads a scan."""
+
+        def highest(part: DataFrame) -> int:
+            return part.agg(F.max(id_column)).first()[0] or 0
+
+        notes, note = self.change.notes, f"last_{id_column}"
+        last = notes[note] if note in notes else highest(self._stored(table))
+        added = self.change.append(table, rows.withColumn(id_column, F.monotonically_increasing_id() + (last + 1)))
+        notes[note] = max(last, highest(added))
+
+
+def remove_files(change: Change, names: DataFrame) -> None:
+    """Remove the facts and ledger entries of the base names in the one column of `names`."""
+    removals = (partial(change.remove, table, names.toDF(column)) for table, column in LINEAGE_COLUMNS.items())
+    run_together(change.spark, *removals)
+
+
+@contextmanager
+def _staged(change: Change, files: DataFrame, year: str, preference: Sequence[Column | str]) -> Iterator[Load]:
+    """Parse the files once into a scratch table, so that every write sees the same batch even if a file changes."""
+    batch = inspection.without_duplicates(inspection.inspect_files(files, year), preference)
+    with scratch_folder(change.spark) as scratch:
+        yield Load(change, written(batch, f"{scratch}/batch"))
+
+
+@contextmanager
+def begin_load(
+    store: Store, source: FileSource, year: str = DEFAULT_YEAR, preference: Sequence[Column | str] = ("file_path",)
+) -> Iterator[Load]:
+    """Inspect the files that are not in the ledger. Of sound files with one name, the first by `preference` counts."""
+    change = store.begin()
+    files = source.with_content(inspection.new_files(source.listing(), change.base.read("processed_files")))
+    with _staged(change, files, year, preference) as load:
+        yield load
+
+
+def load_new_files(
+    store: Store, source: FileSource, year: str = DEFAULT_YEAR, preference: Sequence[Column | str] = ("file_path",)
+) -> LoadReport:
+    """Load the files that are not in the ledger. Failed files are logged, and tried again by the next run."""
+    with begin_load(store, source, year, preference) as load:
+        return load.finish()
+
+
+@contextmanager
+def begin_reload(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> Iterator[Load]:
+    """Inspect the files edited since they were loaded. Of sound edits of one name, the latest counts."""
+    change = store.begin()
+    files = source.with_content(inspection.edited_files(source.listing(), change.base.read("processed_files")))
+    with _staged(change, files, year, (F.desc("modified_at"), "file_path")) as load:
+        yield load
+
+
+def reload_edited_files(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> LoadReport:
+    """Replace the facts of edited files. A broken edit is logged and leaves the old rows in place."""
+    with begin_reload(store, source, year) as load:
+        return load.finish(replacing=True)

@@ -1,0 +1,56 @@
+"""Repairs and upkeep of a store."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.jobs.ingest import LINEAGE_COLUMNS, remove_files
+from ballotmill.operators.loading.dimensions import party_repairs
+from ballotmill.operators.loading.names import csv_files
+from ballotmill.schemas import STORE_TABLES
+from ballotmill.sources.file_tree import FileSource
+from ballotmill.sources.store import Store
+from ballotmill.sources.table_set import Snapshot
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import SCORES
+
+
+def delete_files(store: Store, names: DataFrame) -> Snapshot:
+    """Remove everything loaded from these base names, so that they can be loaded again. Dimensions stay."""
+    change = store.begin()
+    remove_files(change, names)
+    return change.commit()
+
+
+def delete_file(store: Store, name: str) -> Snapshot:
+    return delete_files(store, store.spark.range(1, numPartitions=1).select(F.lit(name)))
+
+
+def relink_candidates(store: Store, source: FileSource) -> Snapshot:
+    """Fill the party of candidates stored without one, by rescanning all score files, loaded or not."""
+    change = store.begin()
+    stored = change.base.read("candidates")
+    score_files = source.with_content(csv_files(source.listing()).where(F.col("filename").contains(SCORES)))
+    repairs = checkpoint(party_repairs(score_files, stored, change.base.read("parties")))
+    if not repairs.isEmpty():
+        repaired = stored.join(repairs, "cid", "left").withColumn("party_number", F.coalesce("party_number", "pid"))
+        change.replace("candidates", repaired)
+    return change.commit()
+
+
+def compact(store: Store, names: Sequence[str] = STORE_TABLES) -> Snapshot:
+    """Rewrite tables that many small loads have scattered.
+
+    Facts are sorted by ballot and source file, so that a query of one ballot skips the other's data and
+    deleting a file rewrites few data files.
+    """
+    change = store.begin()
+
+    def clustered(name: str) -> DataFrame:
+        table = change.base.read(name)
+        is_fact = LINEAGE_COLUMNS.get(name) == "source_file"
+        return table.orderBy(*(("election_type", "source_file") if is_fact else ()), table.columns[0])
+
+    change.replace_all(**{name: clustered(name) for name in names})
+    return change.commit()

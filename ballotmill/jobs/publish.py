@@ -1,0 +1,34 @@
+"""Precomputed tables for a results site. Each job replaces its tables in one commit, so pages always agree."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.results import maps, overview
+from ballotmill.operators.results.ballots import ballot_distribution
+from ballotmill.sources.table_set import Snapshot, TableSet
+from ballotmill.sources.workspace import checkpoint
+
+
+def publish_overview(election: Election, report_dir: str, top: int = 10) -> Snapshot:
+    """Publish every selection's `leaderboards`, `top_results`, `overview` figures and `ballot_split`."""
+    report = TableSet(election.locations.sparkSession, report_dir).begin()
+    leaderboards = report.replace("leaderboards", overview.selection_leaderboards(election))
+    pages = report.replace_all(
+        overview=overview.selection_pages(election, leaderboards),
+        top_results=leaderboards.where(F.col("position") <= top),
+    )["overview"]
+    report.replace("ballot_split", ballot_distribution(pages, overview.SELECTION))
+    return report.commit()
+
+
+def publish_maps(election: Election, sheet: DataFrame, report_dir: str) -> Snapshot:
+    """Publish the `points` of all six layers for each ballot, with each layer's `centers` and `coverage`."""
+    report = TableSet(sheet.sparkSession, report_dir).begin()
+    layers = checkpoint(maps.map_layers(election))
+    report.replace_all(
+        points=maps.on_map(layers, sheet).drop("grouped_rows"),
+        centers=maps.map_centers(layers, sheet, ["election_type", "layer"]),
+        coverage=maps.map_coverage(layers, sheet, election.ballots),
+    )
+    return report.commit()

@@ -1,0 +1 @@
+"""Checks on a loaded election: what does not add up, what is missing or doubled, and what to recheck."""

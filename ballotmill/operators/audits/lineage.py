@@ -1,0 +1,100 @@
+"""The integrity of a store, which Parquet does not enforce: broken links, missing files and doubled ones."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.shaping import for_each, labels_that_apply, union_all
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import CHECK, SCORES
+
+
+def _problems(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
+    found = labels_that_apply({problem: F.expr(test) for problem, test in tests.items()})
+    return rows.select("table_name", F.explode(found).alias("problem"), "source_file", "bad_rows")
+
+
+def _counted(election: Election, table: str, *columns: str, where: str = "true") -> DataFrame:
+    """Rows per source file and these columns. Counting first shrinks a hot key to one row per file."""
+    rows = election.table(table).where(where).selectExpr(f"'{table}' AS table_name", "source_file", *columns)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("bad_rows"))
+
+
+def broken_links(election: Election) -> DataFrame:
+    """The number of `bad_rows` per table, `problem` and source file, over facts of every election_type."""
+    ledger = election.ledger.selectExpr("filename AS source_file", "true AS in_ledger")
+    locations = election.table("locations").selectExpr("lid AS location_key", "true AS located")
+    parties = election.parties.selectExpr("pid", "true AS has_party")
+    candidates = election.candidates.selectExpr("cid AS candidate_key", "party_number AS pid", "true AS known")
+
+    files = checkpoint(
+        union_all(
+            _counted(election, "votes", "location_key", "isnull(candidate_key) = isnull(party_key) AS bad_keys"),
+            _counted(election, "ballot_stats", "location_key"),
+        )
+    )
+    of_files = _problems(
+        files.join(locations, "location_key", "left").join(ledger, "source_file", "left"),
+        {
+            "no_source": "source_file IS NULL",
+            "not_in_ledger": "source_file IS NOT NULL AND in_ledger IS NULL",
+            "no_location": "located IS NULL",
+            "bad_keys": "bad_keys",
+        },
+    )
+    by_candidate = _counted(election, "votes", "candidate_key", where="candidate_key IS NOT NULL")
+    of_candidates = _problems(
+        by_candidate.join(candidates.join(parties, "pid", "left"), "candidate_key", "left"),
+        {"unknown_candidate": "known IS NULL", "partyless_candidate": "known AND has_party IS NULL"},
+    )
+    list_votes = election.table("votes").where("party_key IS NOT NULL").withColumnRenamed("party_key", "pid")
+    of_parties = list_votes.join(parties, "pid", "left_anti").selectExpr(
+        "'votes' AS table_name", "'unknown_party' AS problem", "source_file", "1 AS bad_rows"
+    )
+    of_ledger = ledger.join(files.select("source_file").distinct(), "source_file", "left_anti").selectExpr(
+        "'processed_files' AS table_name", "'no_facts' AS problem", "source_file", "1 AS bad_rows"
+    )
+    problems = union_all(of_files, of_candidates, of_parties, of_ledger)
+    return summed(problems, ["table_name", "problem", "source_file"], ["bad_rows"])
+
+
+def missing_files(election: Election, loadable: DataFrame) -> DataFrame:
+    """The (lid, election_type, file_kind) without any fact, and whether such a file is `waiting` in `loadable`."""
+    key = ("lid", "election_type", "file_kind")
+    expected = for_each(election.locations.select("lid"), election_type=election.ballots, file_kind=(CHECK, SCORES))
+    loaded = (
+        facts.selectExpr("location_key AS lid", "election_type", f"'{kind}' AS file_kind", "true AS loaded")
+        for kind, facts in ((CHECK, election.ballot_stats), (SCORES, election.votes))
+    )
+    evidence = union_all(
+        expected.selectExpr(*key, "true AS expected"), loadable.selectExpr(*key, "true AS waiting"), *loaded
+    )
+    flags = (F.expr(f"count({flag}) > 0 AS {flag}") for flag in ("expected", "loaded", "waiting"))
+    return evidence.groupBy(*key).agg(*flags).where("expected AND NOT loaded").select(*key, "waiting")
+
+
+def _multiset_hash(seed: int) -> Column:
+    """A sum of row hashes: blind to order, sensitive to repeats, and computable in parts."""
+    row = ("candidate_key IS NULL", "candidate_key", "party_key IS NULL", "party_key", "votes_received")
+    return F.expr(f"sum(CAST(xxhash64({seed}, {', '.join(row)}) AS decimal(28, 0)))")
+
+
+def double_loaded_files(election: Election) -> DataFrame:
+    """Score files whose rows equal those of a smaller-named `kept_file` of the same location and election_type.
+
+    Files are compared by a 128-bit fingerprint of their rows, so none is gathered and no two are paired.
+    """
+    unit = ("location_key", "election_type")
+    content = {
+        "vote_rows": F.count("*"),
+        "excess_votes": F.sum("votes_received"),
+        "fingerprint_a": _multiset_hash(1),
+        "fingerprint_b": _multiset_hash(2),
+    }
+    votes = election.table("votes").dropna(subset=["location_key", "source_file"])
+    files = votes.groupBy(*unit, "source_file").agg(*(value.alias(name) for name, value in content.items()))
+    twins = with_group_values(checkpoint(files), [*unit, *content], "source_file", {"kept_file": (F.min, "source_file")})
+    return twins.where("source_file != kept_file").select(*unit, "source_file", "kept_file", "vote_rows", "excess_votes")

@@ -1,0 +1,56 @@
+"""One candidate stored under several spellings, and the votes split between them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.text import squeeze
+from ballotmill.operators.components import connected_components
+from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.shaping import union_all
+from ballotmill.vocabulary import CONST
+
+
+def _spelling_links(candidates: DataFrame) -> DataFrame:
+    """Links (a, b) between cids that connect exactly the names of one number within one edit of each other.
+
+    Two names are within one edit just if they share a head and a tail with at most one character between.
+    All names around one such gap are within one edit of each other, so linking each to the smallest is enough
+    and no pairs are formed. A gap is shared by at most one distinct name per character of the alphabet.
+    """
+    spelling_key = ["candidate_number", "spelling"]
+    names = candidates.select("cid", "candidate_number", squeeze("name").alias("spelling"))
+    copies = with_group_values(names, spelling_key, "cid", {"first": (F.min, "cid")})
+    gaps = (
+        names.groupBy(*spelling_key)
+        .agg(F.min("cid").alias("cid"))
+        .selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
+        .selectExpr("cid", "candidate_number", "left(spelling, cut DIV 2) AS head", "substr(spelling, (cut + 3) DIV 2) AS tail")
+        .selectExpr("cid", "unhex(md5(concat_ws(' ', candidate_number, head, tail))) AS gap")
+    )
+    neighbours = gaps.withColumn("first", F.min("cid").over(Window.partitionBy("gap")))
+    return union_all(copies, neighbours).selectExpr("cid AS a", "first AS b")
+
+
+def candidate_clusters(election: Election) -> DataFrame:
+    """Every candidate with the cluster of spellings that it belongs to, however long the chain of single edits.
+
+    Gives the cluster's smallest cid, size and votes, and as `main_name` the spelling with most `own_votes`.
+    """
+    candidates = election.candidates
+    clusters = connected_components(_spelling_links(candidates)).withColumnRenamed("node", "cid")
+    votes = election.where(CONST).votes.selectExpr("candidate_key AS cid", "votes_received AS own_votes")
+    members = (
+        candidates.join(clusters, "cid", "left")
+        .join(summed(votes, ["cid"], ["own_votes"]), "cid", "left")
+        .selectExpr("cid", "name", "coalesce(component, cid) AS component", "coalesce(own_votes, 0) AS own_votes")
+    )
+    totals = {
+        "cluster_cid": (F.min, "cid"),
+        "cluster_size": (F.sum, F.lit(1)),
+        "cluster_votes": (F.sum, "own_votes"),
+        "main": (F.min, F.expr("struct(-own_votes, cid, name)")),
+    }
+    return with_group_values(members, ["component"], "cid", totals).selectExpr(
+        "cid", "cluster_cid", "cluster_size", "own_votes", "cluster_votes", "main.name AS main_name"
+    )

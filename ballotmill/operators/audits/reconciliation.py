@@ -1,0 +1,69 @@
+"""Counts that should agree: votes with valid ballots, ballots with voters, and the two ballots with each other."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.results.levels import per_level
+from ballotmill.operators.results.overview import with_vote_match
+from ballotmill.operators.results.totals import UNIT_KEY, located_unit_sums, unit_sums
+from ballotmill.operators.shaping import labels_that_apply
+from ballotmill.vocabulary import CONST, CONSTITUENCY, LIST
+
+RECONCILED_LEVELS = ("district", "subdistrict", "unit")
+
+UNIT_PROBLEMS = {
+    "no_stats": "valid IS NULL",
+    "no_votes": "votes IS NULL",
+    "votes_differ": "votes != valid",
+    "ballots_differ": "valid + invalid + blank != turnout",
+    "over_turnout": "turnout > eligible",
+    "negative": "lowest < 0",
+}
+
+
+def reconcile_by_level(election: Election, levels: Sequence[str] = RECONCILED_LEVELS, qualified: bool = False) -> DataFrame:
+    """Votes against valid ballots per ballot, level and label. Unlike in a leaderboard, partyless votes count."""
+    labelled, level_rows = per_level(election, levels, qualified)
+    rows = located_unit_sums(labelled).select("election_type", level_rows, "votes", "valid")
+    return with_vote_match(summed(rows, ["election_type", "level_name", "label"], ["votes", "valid"]), "votes")
+
+
+def unit_problems(election: Election) -> DataFrame:
+    """Each location_key and ballot whose sums show any of `UNIT_PROBLEMS`, located or not."""
+    problems = labels_that_apply({name: F.expr(test) for name, test in UNIT_PROBLEMS.items()})
+    units = unit_sums(election.votes, election.ballot_stats)
+    return units.select(*UNIT_KEY, "votes", "valid", problems.alias("problems")).where("size(problems) > 0")
+
+
+def unit_status(election: Election) -> DataFrame:
+    """Whether each unit's votes and valid ballots are both in, and agree. The facts may be streams."""
+    status = (
+        F.when(F.isnull("valid"), "awaiting_stats")
+        .when(F.isnull("votes"), "awaiting_votes")
+        .when(F.expr("votes = valid"), "balanced")
+        .otherwise("unbalanced")
+    )
+    return unit_sums(election.votes, election.ballot_stats).select(*UNIT_KEY, "votes", "valid", status.alias("status"))
+
+
+def cross_ballot_turnout_gaps(election: Election) -> DataFrame:
+    """Per constituency, how far turnout differs between the two ballots at units that report both, and where most."""
+    turnout = {ballot: f"sum(IF(election_type = '{ballot}', voters_turnout, NULL))" for ballot in (CONST, LIST)}
+    gaps = (
+        election.ballot_stats.groupBy(F.col("location_key").alias("lid"))
+        .agg(F.expr(f"{turnout[CONST]} - {turnout[LIST]} AS gap"))
+        .where("gap IS NOT NULL")
+    )
+    worst = F.expr("min(IF(gap != 0, struct(-abs(gap), lid, gap), NULL))")
+    return gaps.join(election.locations, "lid").groupBy(*CONSTITUENCY).agg(
+        F.count("*").alias("paired_units"),
+        F.expr("count_if(gap != 0) AS uneven_units"),
+        F.expr("sum(gap) AS net_gap"),
+        F.expr("sum(abs(gap)) AS gross_gap"),
+        worst.lid.alias("worst_lid"),
+        worst.gap.alias("worst_gap"),
+    )

@@ -1,0 +1,40 @@
+"""A public, reproducible draw of units to check against their paper forms."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import CONSTITUENCY
+
+_RANGE_DIGITS = 3
+
+
+def recheck_sample(election: Election, one_in: int = 20) -> DataFrame:
+    """Of each constituency's locations with votes, the first one in `one_in` by the SHA-256 of lid, at least one.
+
+    Hashes are uniform, so their leading digits cut a constituency of any size into up to 4096 even ranges.
+    Counting the ranges gives each its starting rank, and only those that reach into the sample are sorted.
+    """
+    with_votes = election.table("votes").selectExpr("location_key AS lid").distinct()
+    tickets = election.locations.join(with_votes, "lid", "left_semi")
+    tickets = tickets.select("lid", *CONSTITUENCY, F.sha2("lid", 256).alias("ticket"))
+    tickets = checkpoint(tickets.withColumn("hash_range", F.left("ticket", F.lit(_RANGE_DIGITS))))
+
+    range_key = [*CONSTITUENCY, "hash_range"]
+    constituency = Window.partitionBy(*CONSTITUENCY)
+    ranges = (
+        tickets.groupBy(*range_key)
+        .count()
+        .withColumn("population", F.sum("count").over(constituency))
+        .withColumn("earlier", F.sum("count").over(constituency.orderBy("hash_range")) - F.col("count"))
+        .withColumn("drawn", F.ceil(F.col("population") / one_in))
+        .where("earlier < drawn")
+    )
+    draw_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*range_key).orderBy("ticket"))
+    return (
+        tickets.join(ranges, range_key)
+        .withColumn("draw_no", draw_no.cast("int"))
+        .where("draw_no <= drawn")
+        .selectExpr("lid", *CONSTITUENCY, "draw_no", "population", "population / drawn AS weight")
+    )

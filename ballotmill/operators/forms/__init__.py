@@ -1,0 +1 @@
+"""From scanned tally forms to checked counts and their CSV files."""

@@ -1,0 +1,50 @@
+"""How far OCR has got: forms that can be digitized, and pages that must be read again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.operators.forms.extraction import header_counts, score_rows
+from ballotmill.operators.forms.replies import PAGE_KEY
+from ballotmill.operators.shaping import union_all
+from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS
+
+
+def form_readiness(forms: DataFrame, rosters: DataFrame | None) -> DataFrame:
+    """Add to forms with pages their `missing_pages` and a `problem`, which is null if a form can be digitized."""
+    forms = forms.withColumn("missing_pages", F.expr("array_except(sequence(1, needed_pages), pages.page_no)"))
+    problem = F.when(F.size("missing_pages") > 0, "missing_pages")
+    if rosters is not None:
+        printed = rosters.select(*CONSTITUENCY, F.lit(True).alias("has_roster")).distinct()
+        forms = forms.join(printed, list(CONSTITUENCY), "left")
+        problem = problem.when((F.col("election_type") == CONST) & F.isnull("has_roster"), "no_roster")
+    return forms.withColumn("problem", problem).drop("has_roster")
+
+
+def pages_to_reread(forms: DataFrame, responses: DataFrame) -> DataFrame:
+    """The needed pages that have no usable text yet, with the `reason`, their `attempts` and `last_status`.
+
+    Every source of evidence becomes rows of one table, so a single aggregation replaces four joins.
+    """
+    replies = responses.select(*PAGE_KEY, "answered_at", "response_id", "http_status").distinct()
+    evidence = union_all(
+        forms.selectExpr("form_id", "explode(sequence(1, needed_pages)) AS page_no", "true AS needed"),
+        replies.selectExpr(*PAGE_KEY, "struct(answered_at, response_id, http_status) AS reply"),
+        forms.selectExpr("form_id", "explode(pages.page_no) AS page_no", "true AS has_text"),
+        header_counts(forms).selectExpr("form_id", "1 AS page_no", "phrases"),
+        score_rows(forms).selectExpr(*PAGE_KEY, "true AS has_rows"),
+    )
+    status = evidence.groupBy(*PAGE_KEY).agg(
+        F.count("reply").alias("attempts"),
+        *(F.max(name).alias(name) for name in ("needed", "reply", "has_text", "phrases", "has_rows")),
+    )
+    reason = (
+        F.when(F.col("attempts") == 0, "never_sent")
+        .when(F.isnull("has_text"), "no_text")
+        .when(F.col("phrases") < len(HEADER_LABELS), "few_phrases")
+        .when(F.isnull("has_rows"), "no_rows")
+    )
+    return (
+        status.where("needed")
+        .select(*PAGE_KEY, reason.alias("reason"), "attempts", F.col("reply.http_status").alias("last_status"))
+        .where("reason IS NOT NULL")
+    )

@@ -1,0 +1,76 @@
+"""Each count is written twice on a form, in digits and in words. These steps check one against the other.
+
+They work row by row with no shuffle. Most words spell their digits correctly and skip spelling correction,
+which makes this cheaper than joining a dictionary of words in which "zero" would be a very hot key.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.numbers import clean_count
+from ballotmill.functions.numerals import numeral_of, value_of
+from ballotmill.functions.spelling import corrected_spelling, is_misspelling, unbracketed
+from ballotmill.operators.shaping import evaluated_once
+
+
+def correct_words(words: DataFrame) -> DataFrame:
+    """Add to each `word` its `corrected` spelling, whether that `changed` it, and its `word_value`."""
+    corrected = words.withColumn("written", unbracketed("word")).withColumn("corrected", corrected_spelling("written"))
+    valued = corrected.withColumns({"changed": F.expr("corrected != written"), "word_value": value_of("corrected")})
+    return evaluated_once(valued.drop("written"), "corrected", "changed", "word_value")
+
+
+def with_digits(entries: DataFrame) -> DataFrame:
+    """Add `digit`, the count that `digit_text` gives; null if it is unreadable."""
+    return entries.withColumn("digit", clean_count("digit_text"))
+
+
+def check_entries(entries: DataFrame) -> DataFrame:
+    """Settle the count of every entry that has a `digit` and a `word`.
+
+    Adds `corrected`, `changed` and `word_value` for the word; `final_count`, which is the digit or, if that
+    is unreadable, is `recovered` from the word; and `expected_word`, the standard spelling of that count.
+    `word_differs` marks a positive count whose corrected word is anything else. A readable digit, even 0,
+    is never replaced.
+    """
+    digit_word, written, corrected = F.col("digit_word"), F.col("written"), F.col("corrected")
+    entries = (
+        entries.withColumns({"written": unbracketed("word"), "digit_word": numeral_of("digit")})
+        .withColumn("corrected", F.when(written == digit_word, written).otherwise(corrected_spelling("written")))
+        .withColumn("word_value", F.when(corrected == digit_word, F.col("digit")).otherwise(value_of("corrected")))
+    )
+    entries = evaluated_once(entries, "digit", "written", "digit_word", "corrected", "word_value")
+    return entries.selectExpr(
+        "* EXCEPT (written, digit_word)",
+        "NOT (corrected <=> written) AS changed",
+        "coalesce(digit, word_value) AS final_count",
+        "digit IS NULL AND word_value IS NOT NULL AS recovered",
+        "coalesce(digit_word, CASE WHEN word_value IS NOT NULL THEN corrected END) AS expected_word",
+        "coalesce(digit, 0) != 0 AND NOT (corrected <=> digit_word) AS word_differs",
+    )
+
+
+def cross_check(checked: DataFrame) -> DataFrame:
+    """Add the `status` of digits against words by value (ok, recovered, unreadable or conflict) and `mismatch`.
+
+    Unlike `word_differs`, this accepts a readable digit beside an unreadable word, and it does test zeros.
+    """
+    status = (
+        F.when(F.col("recovered"), "recovered")
+        .when(F.isnull("digit"), "unreadable")
+        .when(F.expr("digit != word_value"), "conflict")
+        .otherwise("ok")
+    )
+    return checked.withColumns({"status": status, "mismatch": status.isin("unreadable", "conflict")})
+
+
+def misspelled(entries: DataFrame) -> DataFrame:
+    """The entries whose word has Thai in it but is no numeral, with that unbracketed `misspelling`."""
+    return entries.withColumn("misspelling", unbracketed("word")).where(is_misspelling(F.col("misspelling")))
+
+
+def frequent_misspellings(entries: DataFrame, min_percent: float = 1) -> DataFrame:
+    """Misspellings that make up at least `min_percent` of all misspelled entries, with exact `occurrences`."""
+    counts = misspelled(entries).groupBy("misspelling").agg(F.count("*").alias("occurrences"))
+    total = counts.agg(F.sum("occurrences")).scalar()
+    return counts.where(F.col("occurrences") * 100 >= total * min_percent)

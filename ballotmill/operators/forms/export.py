@@ -1,0 +1,61 @@
+"""Checked forms as the CSV files that the loader reads."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill import vocabulary as V
+from ballotmill.functions.csv_text import BOM, RECORD_END, csv_field
+from ballotmill.functions.paths import is_unit_folder, tally_path, tally_stem
+from ballotmill.operators.forms.verdicts import FORM_KEY
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.shaping import one_row_each
+
+
+def _header(layout: Sequence[str]) -> Column:
+    return F.lit(",".join(V.CSV_HEADERS[column] for column in layout))
+
+
+def render_tally_files(checked: DataFrame) -> DataFrame:
+    """A check file and a score file per form: file_path, its number of `records`, and `csv_text` without BOM.
+
+    Records ascend by line_no and an unreadable count is an empty field. If two spellings of a unit's folder
+    give the same paths, the smaller folder wins.
+    """
+    is_score, is_list = F.col("entry_kind") == "score", F.col("election_type") == V.LIST
+    record = F.concat_ws(
+        ",",
+        F.when(is_score, F.col("line_no").cast("string")),
+        csv_field(F.col("name")),
+        F.when(is_score & ~is_list, csv_field(F.col("party"))),
+        F.coalesce(F.col("final_count").cast("string"), F.lit("")),
+    )
+
+    def records_of(kind: str) -> Column:
+        line = F.when(F.col("entry_kind") == kind, F.struct("line_no", "record"))
+        return F.sort_array(F.collect_list(line)).record
+
+    forms = (
+        checked.withColumn("record", record)
+        .groupBy(*FORM_KEY)
+        .agg(records_of("header").alias("check_records"), records_of("score").alias("score_records"))
+        .where(is_unit_folder("unit_folder"))
+        .withColumn("stem", tally_stem(*FORM_KEY))
+    )
+    score_header = F.when(is_list, _header(V.LIST_LAYOUT)).otherwise(_header(V.CONST_LAYOUT))
+    kinds = ((V.CHECK, _header(V.CHECK_LAYOUT), "check_records"), (V.SCORES, score_header, "score_records"))
+    files = (
+        {
+            "file_path": tally_path("stem", kind),
+            "records": F.size(records),
+            "csv_text": F.concat_ws(RECORD_END, header, records, F.lit("")),
+        }
+        for kind, header, records in kinds
+    )
+    return first_per_group(forms, ["stem"], ["unit_folder"]).select(one_row_each(files))
+
+
+def as_file_contents(files: DataFrame) -> DataFrame:
+    """The bytes of rendered files: UTF-8 with a BOM, without which spreadsheets garble Thai."""
+    return files.select("file_path", F.concat(F.lit(BOM), "csv_text").cast("binary").alias("content"))

@@ -1,0 +1,150 @@
+"""Counts read out of page texts and fitted to the lines printed on each form.
+
+Throughout, `forms` are chosen forms that carry their current `pages`, as `with_pages` gives them.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions import html_text
+from ballotmill.functions.numbers import clean_count, plain_count
+from ballotmill.functions.text import SPACE, THAI_DIGITS, ascii_digits, text_array, trim
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.shaping import evaluated_once, union_all
+from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS, LIST
+
+# How a header count is printed: "amount", its digits, "persons" or "ballots", and its word in brackets.
+HEADER_PHRASE = rf"จำนวน{SPACE}+([0-9{THAI_DIGITS},]+){SPACE}+(?:คน|บัตร){SPACE}*\(([^)]+)\)"
+
+SCANNED_FORM_KEY = ("form_id", "unit_folder", "election_type")
+
+
+def with_pages(chosen: DataFrame, readings: DataFrame, how: str = "left") -> DataFrame:
+    """Give each chosen form `pages`: the latest readings of those of its needed pages that have one."""
+    pages = F.array_compact(F.slice("readings", 1, "needed_pages"))
+    return chosen.join(readings, "form_id", how).withColumn("pages", F.coalesce(pages, F.array())).drop("readings")
+
+
+def header_counts(forms: DataFrame) -> DataFrame:
+    """Eight rows (slot, digit, word) per first page, and the number of `phrases` found there.
+
+    The n-th phrase before the table fills slot n whatever its caption, so a missed phrase shifts the later
+    ones. An unfilled slot has digit 0 and an empty word.
+    """
+    phrase = F.lit(HEADER_PHRASE)
+    index = F.col("slot") - 1
+    digits = ascii_digits(F.coalesce(F.get("digits", index), F.lit("0")), dropping=",")
+    return (
+        forms.where("get(pages, 0).page_no = 1")
+        .select(*SCANNED_FORM_KEY, F.get(html_text.cut_at_table(F.get("pages", 0).page_text), 0).alias("prose"))
+        .select(
+            *SCANNED_FORM_KEY,
+            F.regexp_extract_all("prose", phrase, 1).alias("digits"),
+            F.regexp_extract_all("prose", phrase, 2).alias("words"),
+        )
+        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(len(HEADER_LABELS)))))
+        .select(
+            *SCANNED_FORM_KEY,
+            "slot",
+            plain_count(digits).alias("digit"),
+            F.coalesce(F.get("words", index), F.lit("")).alias("word"),
+            F.size("words").alias("phrases"),
+        )
+    )
+
+
+@cache
+def _row_reading_steps() -> tuple[dict[str, Column], ...]:
+    score_at = F.when(F.col("election_type") == LIST, 2).otherwise(3)
+    score_cell, word_cell = F.get("cells", score_at), F.get("cells", score_at + 1)
+    number, score = F.col("number"), F.col("score")
+
+    merged = rf"\A(\d++){SPACE}*+\(([^)]++)\)"
+    is_merged = score.rlike(merged)
+    word_beside = F.when(~html_text.spans_columns(score_cell), F.btrim(html_text.cell_text(word_cell), F.lit("()")))
+    word = F.when(is_merged, F.regexp_extract(score, merged, 2)).otherwise(F.coalesce(word_beside, F.lit("")))
+    return (
+        {"cells": html_text.row_cells("row")},
+        {
+            "number": ascii_digits(html_text.cell_text(F.get("cells", 0)), dropping="."),
+            "score": F.regexp_replace(ascii_digits(html_text.cell_text(score_cell)), r"\A\D++", ""),
+        },
+        {
+            "ballot_no": F.when(score.isNotNull() & number.rlike(r"\A\d{1,9}\z"), number.cast("int")),
+            "digit_text": F.when(is_merged, F.regexp_extract(score, merged, 1)).otherwise(score),
+            "word": trim(word),
+        },
+    )
+
+
+def score_rows(forms: DataFrame) -> DataFrame:
+    """One row (ballot_no, digit_text, word) per numbered table row; score and word may share a cell.
+
+    Heading rows and short rows are skipped. A later page may continue the table without a table tag.
+    """
+    continued = F.when(F.col("page_no") > 1, F.col("page_text"))
+    markup = F.coalesce(F.get(html_text.cut_at_table("page_text"), 1), continued)
+    rows = (
+        forms.select("form_id", "election_type", F.inline("pages"))
+        .select("form_id", "election_type", "page_no", F.posexplode(html_text.table_rows(markup)).alias("index", "row"))
+        .where(~html_text.is_heading(F.col("row")))
+    )
+    for columns in _row_reading_steps():
+        rows = rows.withColumns(columns)
+    rows = rows.selectExpr("form_id", "page_no", "index + 1 AS row_no", "ballot_no", "digit_text", "word")
+    return evaluated_once(rows, "ballot_no", "digit_text", "word").where("ballot_no IS NOT NULL")
+
+
+def template_lines(forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None) -> DataFrame:
+    """The score lines printed on each form: all parties, or the roster of its constituency.
+
+    Forms of a ballot whose template is None get no lines.
+    """
+    lines = []
+    if parties is not None:
+        # The party list is what one paper form holds, so it travels to the tasks as a single value.
+        line = F.struct(F.col("pid").alias("ballot_no"), "name", F.lit(None).cast("string").alias("party"))
+        party_list = parties.agg(F.collect_list(line)).scalar()
+        lines.append(forms.where(F.col("election_type") == LIST).select(*SCANNED_FORM_KEY, F.inline(party_list)))
+    if rosters is not None:
+        candidates = forms.where(F.col("election_type") == CONST).join(rosters, list(CONSTITUENCY))
+        lines.append(candidates.select(*SCANNED_FORM_KEY, F.col("ballot_no").cast("bigint"), "name", "party"))
+    return union_all(*lines)
+
+
+def assemble_scores(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each printed line its last reading, even an unreadable one. A line never `seen` reads "0"."""
+    key = ["form_id", "ballot_no"]
+    rows = rows.withColumn("ballot_no", F.col("ballot_no").cast("bigint"))
+    last = first_per_group(rows, key, [F.desc("page_no"), F.desc("row_no")])
+    return lines.join(last, key, "left").selectExpr(
+        *lines.columns,
+        "coalesce(digit_text, '0') AS digit_text",
+        "coalesce(word, '') AS word",
+        "digit_text IS NOT NULL AS seen",
+    )
+
+
+def extract_entries(forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None) -> DataFrame:
+    """Header slots and score lines as one table: the form, entry_kind, line_no, name, party, digit and word."""
+    labels = text_array(labels[0] for labels in HEADER_LABELS.values())
+    headers = header_counts(forms).select(
+        *SCANNED_FORM_KEY,
+        F.lit("header").alias("entry_kind"),
+        F.col("slot").cast("bigint").alias("line_no"),
+        F.element_at(labels, F.col("slot")).alias("name"),
+        "digit",
+        "word",
+    )
+    scores = assemble_scores(template_lines(forms, parties, rosters), score_rows(forms)).select(
+        *SCANNED_FORM_KEY,
+        F.lit("score").alias("entry_kind"),
+        F.col("ballot_no").alias("line_no"),
+        "name",
+        "party",
+        clean_count("digit_text").alias("digit"),
+        "word",
+    )
+    return union_all(headers, scores)

@@ -1,0 +1,63 @@
+"""What validation hands to the people who recheck forms: single findings, and counts per form and constituency."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.paths import folder_levels, is_unit_folder
+from ballotmill.operators.forms.verdicts import FORM_KEY, diagnose_forms, suspect_scores
+from ballotmill.operators.shaping import labels_that_apply, union_all
+from ballotmill.vocabulary import CONSTITUENCY
+
+_DETAILS = ("entry_kind", "line_no", "name", "digit", "word", "corrected", "final_count", "expected_word")
+
+
+def list_findings(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    """One row per entry and `finding`: spelling_fix, recovery, unreadable, mismatch or suspect_score."""
+    columns = [*keys, *(["entry_id"] if "entry_id" in checked.columns else []), *_DETAILS]
+    found = labels_that_apply(
+        {
+            "spelling_fix": F.col("changed"),
+            "recovery": F.col("recovered"),
+            "unreadable": F.isnull("final_count"),
+            "mismatch": F.col("word_differs"),
+        }
+    )
+    return union_all(
+        checked.select(*columns, F.explode(found).alias("finding")),
+        suspect_scores(checked, keys).select(*columns, F.lit("suspect_score").alias("finding"), "repairs"),
+    )
+
+
+def review_forms(checked: DataFrame, keys: Sequence[str] = FORM_KEY, also: Sequence[Column] = ()) -> DataFrame:
+    """Each form's diagnosis with its numbers of entries, spelling_fixes, recovered, unreadable and mismatches."""
+    counts = (
+        "count(*) AS entries",
+        "count_if(changed) AS spelling_fixes",
+        "count_if(recovered) AS recovered",
+        "count_if(final_count IS NULL) AS unreadable",
+        "count_if(word_differs) AS mismatches",
+    )
+    return diagnose_forms(checked, keys, [*map(F.expr, counts), *also])
+
+
+def with_suspect_counts(forms: DataFrame, findings: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    suspects = findings.where("finding = 'suspect_score'").groupBy(*keys).agg(F.count("*").alias("suspects"))
+    return forms.join(suspects, list(keys), "left").fillna({"suspects": 0})
+
+
+def quality_by_constituency(forms: DataFrame) -> DataFrame:
+    """Sum reviewed forms per constituency and ballot. `review_share` is the part that a person should look at."""
+    levels = folder_levels("unit_folder")
+    return (
+        forms.where(is_unit_folder("unit_folder"))
+        .groupBy(*(levels[name].alias(name) for name in CONSTITUENCY), "election_type")
+        .agg(
+            F.count("*").alias("forms"),
+            F.expr("count_if(verdict = 0) AS balanced_forms"),
+            F.expr("count_if(verdict != 0 OR unreadable > 0 OR mismatches > 0) AS review_forms"),
+            *(F.sum(name).alias(name) for name in ("entries", "recovered", "unreadable", "mismatches")),
+        )
+        .withColumn("review_share", F.expr("review_forms / forms"))
+    )

@@ -1,0 +1,114 @@
+"""Page images made ready for OCR: cropped, denoised and reduced to black and white."""
+
+import struct
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.operators.forms.scans import NEEDED_PAGES, chosen_forms
+
+# Pixel rows of letterhead cut from the top of the first page and of later pages.
+FIRST_PAGE_CROP, LATER_PAGE_CROP = 400, 300
+
+# A pixel stays white unless it is MARGIN or more below the Gaussian mean of the WINDOW x WINDOW around it.
+WINDOW, SIGMA, MARGIN = 21, 3.5, 10
+
+_PAGE = "form_id bigint, page_no int, problem string, height int, width int, black_pixels bigint, png binary"
+_ARROW_PAGE = pa.schema(
+    {
+        "form_id": pa.int64(),
+        "page_no": pa.int32(),
+        "problem": pa.string(),
+        "height": pa.int32(),
+        "width": pa.int32(),
+        "black_pixels": pa.int64(),
+        "png": pa.binary(),
+    }
+)
+
+
+def counted_rasters(scans: DataFrame) -> DataFrame:
+    """One row per needed page of a chosen form that has a raster; of a repeated page number, the first."""
+    page_numbers = F.sequence(F.lit(1), F.lit(max(NEEDED_PAGES.values())))
+    first_of_each = F.transform(
+        page_numbers, lambda page_no: F.get(F.filter("rasters", lambda raster: raster.page_no == page_no), 0)
+    )
+    rasters = scans.where("rasters IS NOT NULL").select("form_id", F.inline(F.array_compact(first_of_each)))
+    chosen = rasters.join(chosen_forms(scans).select("form_id", "needed_pages"), "form_id")
+    return chosen.where("page_no <= needed_pages").drop("needed_pages")
+
+
+def crop_rasters(rasters: DataFrame) -> DataFrame:
+    """Cut off the letterhead. An unusable raster gets a `problem` and no pixels."""
+    height, width, channels = (F.col(name) for name in ("height", "width", "channels"))
+    crop = F.when(F.col("page_no") == 1, FIRST_PAGE_CROP).otherwise(LATER_PAGE_CROP)
+    row_bytes = width.cast("bigint") * channels
+    problem = (
+        F.when(height.isNull() | row_bytes.isNull() | F.isnull("pixels"), "a field is null")
+        .when(~channels.isin(1, 3), "neither grey nor RGB")
+        .when((height <= crop) | (width <= 0), "nothing below the letterhead")
+        .when(~F.try_multiply(height, row_bytes).eqNullSafe(F.length("pixels")), "pixels do not match the size")
+    )
+    usable = F.isnull("problem")
+    return rasters.withColumn("problem", problem).withColumns(
+        {
+            "height": F.when(usable, height - crop),
+            "width": F.when(usable, width),
+            "pixels": F.when(usable, F.substr("pixels", (crop * row_bytes + 1).cast("int"))),
+        }
+    )
+
+
+def binarize_pages(rasters: DataFrame) -> DataFrame:
+    """One row per raster: its processed image as a 1-bit `png` with its size and `black_pixels`, or a `problem`."""
+    return crop_rasters(rasters).mapInArrow(_binarize_batches, _PAGE)
+
+
+def _binarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = batch.drop_columns("pixels").to_pylist()
+        for page, pixels in zip(pages, batch["pixels"]):
+            if page["problem"] is None:
+                shape = page["height"], page["width"], page["channels"]
+                white = _white_pixels(np.frombuffer(pixels.as_buffer(), np.uint8).reshape(shape))
+                page.update(black_pixels=int(white.size - white.sum()), png=_bilevel_png(white))
+        yield pa.RecordBatch.from_pylist(pages, _ARROW_PAGE)
+
+
+def _white_pixels(image: np.ndarray) -> np.ndarray:
+    """Grey and blur are computed in integers, so that halves go up exactly."""
+    per_mille = np.array([299, 587, 114] if image.shape[2] == 3 else [1000], np.int32)
+    grey = (image @ per_mille + 500) // 1000
+    blurred = (_filtered(grey, np.array([1, 2, 1], np.int32), "reflect") + 8) // 16
+    bell = np.exp(-0.5 * ((np.arange(WINDOW) - WINDOW // 2) / SIGMA) ** 2)
+    local_mean = np.floor(_filtered(blurred.astype(float), bell / bell.sum(), "edge") + 0.5)
+    return blurred > local_mean - MARGIN
+
+
+def _filtered(image: np.ndarray, weights: np.ndarray, border: str) -> np.ndarray:
+    """Apply the weights down the columns and then along the rows."""
+    image = np.pad(image, len(weights) // 2, border)
+    for axis in (0, 1):
+        image = np.einsum("yxk,k->yx", sliding_window_view(image, len(weights), axis), weights)
+    return image
+
+
+def _bilevel_png(white: np.ndarray) -> bytes:
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+    height, width = white.shape
+    unfiltered_rows = np.pad(np.packbits(white, axis=1), ((0, 0), (1, 0)))
+    return b"".join(
+        (
+            b"\x89PNG\r\n\x1a\n",
+            chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 1, 0, 0, 0, 0)),
+            chunk(b"IDAT", zlib.compress(unfiltered_rows.tobytes())),
+            chunk(b"IEND", b""),
+        )
+    )

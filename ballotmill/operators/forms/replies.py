@@ -1,0 +1,119 @@
+"""The OCR service's stored replies, unpacked into page texts and errors."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.json_text import is_json_true, json_object, json_string
+from ballotmill.functions.numbers import utc_hour
+from ballotmill.operators.forms.scans import NEEDED_PAGES
+from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.shaping import evaluated_once
+
+REPLY_SCHEMA = """struct<results: array<struct<
+    filename: string,
+    success: variant,
+    error: string,
+    message: struct<choices: array<struct<message: struct<content: variant>>>>
+>>>"""
+CONTENT_SCHEMA = "struct<natural_text: variant>"
+
+PAGE_KEY = ("form_id", "page_no")
+HTTP_OK, HTTP_THROTTLED = 200, 429
+
+
+def _result_texts(results: Column) -> Column:
+    """The text of each successful result. A content that is itself JSON holds its text in natural_text."""
+    successful = F.filter(results, lambda result: is_json_true(result.success))
+    contents = F.transform(successful, lambda result: json_string(F.get(result.message.choices, 0).message.content))
+    both = F.transform(
+        F.array_compact(contents),
+        lambda content: F.struct(content.alias("plain"), json_object(content, CONTENT_SCHEMA).alias("parsed")),
+    )
+    return F.transform(both, lambda content: F.coalesce(json_string(content.parsed.natural_text), content.plain))
+
+
+def _result_errors(results: Column) -> Column:
+    failed = F.filter(results, lambda result: ~is_json_true(result.success))
+    return F.transform(
+        failed, lambda result: F.concat_ws(": ", result.filename, F.coalesce(result.error, F.lit("no reason given")))
+    )
+
+
+@cache
+def _decoding_steps() -> tuple[dict[str, Column], ...]:
+    answered = F.col("http_status").eqNullSafe(HTTP_OK)
+    reply = F.col("reply")
+    has_text = F.size("texts") > 0
+    outcome = F.when(~answered, "http_error").when(reply.isNull(), "bad_json").when(has_text, "ok").otherwise("no_text")
+    return (
+        {"reply": F.when(answered, json_object(F.col("body"), REPLY_SCHEMA))},
+        {"texts": _result_texts(reply.results), "errors": F.coalesce(_result_errors(reply.results), F.array())},
+        {
+            "outcome": outcome,
+            "page_text": F.when(has_text, F.array_join("texts", "\n")),
+            "failed_results": F.size("errors"),
+            "errors": F.when(reply.isNull(), F.array_compact(F.array("body"))).otherwise(F.col("errors")),
+        },
+    )
+
+
+def decode_replies(responses: DataFrame) -> DataFrame:
+    """Decode each row by itself, so this also works on a stream.
+
+    `outcome` is ok, no_text, bad_json or http_error, and only ok has a `page_text`. `errors` holds the
+    message of each failed result, or the body of a reply that could not be read at all.
+    """
+    for columns in _decoding_steps():
+        responses = responses.withColumns(columns)
+    decoded = responses.drop("body", "reply", "texts")
+    return evaluated_once(decoded, "outcome", "page_text", "failed_results", "errors")
+
+
+def distinct_replies(decoded: DataFrame) -> DataFrame:
+    """Drop repeated deliveries; rows with one response_id are copies."""
+    return first_per_group(decoded, ["response_id"], ["answered_at"])
+
+
+def reply_order() -> Column:
+    return F.struct("answered_at", "response_id")
+
+
+def mark_current(replies: DataFrame) -> DataFrame:
+    """Add `is_current`: whether a reply is its page's latest ok one. A later failure does not displace it."""
+    latest = {"latest_ok": (F.max, F.when(F.col("outcome") == "ok", reply_order()))}
+    marked = with_group_values(replies, PAGE_KEY, "response_id", latest)
+    return marked.withColumn("is_current", F.col("latest_ok").eqNullSafe(reply_order())).drop("latest_ok")
+
+
+def latest_readings(decoded: DataFrame) -> DataFrame:
+    """One row per form with `readings`: the latest ok reply for each page that can carry counts, or null.
+
+    The row has a fixed size however many replies there are, so it serves as the state of a stream too.
+    """
+    page_numbers = range(1, max(NEEDED_PAGES.values()) + 1)
+    reading = F.struct("answered_at", "response_id", "page_no", "page_text")
+    latest = (F.max(F.when(F.col("page_no") == page_no, reading)) for page_no in page_numbers)
+    texts = decoded.where("outcome = 'ok'").where(F.col("page_no").isin(*page_numbers))
+    return texts.groupBy("form_id").agg(F.array(*latest).alias("readings"))
+
+
+def failed_replies(decoded: DataFrame) -> DataFrame:
+    """The replies that gave no text or in which some result failed, with their error messages."""
+    return distinct_replies(decoded.where("outcome != 'ok' OR failed_results > 0").drop("page_text"))
+
+
+def hourly_health(decoded: DataFrame) -> DataFrame:
+    """Replies and failures per UTC hour, each response_id counted once. Works on a table or a stream."""
+    outcomes = {"ok": "ok", "http_errors": "http_error", "bad_json": "bad_json", "no_text": "no_text"}
+    return (
+        decoded.select("response_id", "answered_at", "outcome", "http_status")
+        .distinct()
+        .groupBy(utc_hour("answered_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("replies"),
+            *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()),
+            F.count_if(F.col("http_status") == HTTP_THROTTLED).alias("throttled"),
+        )
+    )

@@ -1,0 +1,39 @@
+"""Which scanned files are tally forms, of which ballot, and which of several scans counts."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.functions.paths import LEVELS, folder_levels, folder_of, is_unit_folder
+from ballotmill.vocabulary import CONST, LIST
+
+# A party-list form is known by its four pages. Counts stand on the first three, or on page 1 of the other form.
+LIST_PAGE_COUNT = 4
+NEEDED_PAGES = {LIST: 3, CONST: 1}
+
+
+def classify_scans(scans: DataFrame) -> DataFrame:
+    """The readable PDFs that lie directly in a unit's folder, with their geography and election_type."""
+    path = F.col("file_path")
+    election_type = F.when(F.col("page_count") == LIST_PAGE_COUNT, LIST).otherwise(CONST)
+    return (
+        scans.where(path.endswith(".pdf") & F.col("page_count").isNotNull())
+        .select("form_id", path, folder_of(path).alias("unit_folder"), election_type.alias("election_type"))
+        .where(is_unit_folder("unit_folder"))
+        .withColumns(folder_levels("unit_folder"))
+    )
+
+
+def chosen_forms(scans: DataFrame) -> DataFrame:
+    """One scan per unit folder and ballot, the one with the greatest path, with its number of `needed_pages`."""
+    rescans = Window.partitionBy("unit_folder", "election_type").orderBy(F.desc("file_path"))
+    needed = F.when(F.col("election_type") == LIST, NEEDED_PAGES[LIST]).otherwise(NEEDED_PAGES[CONST])
+    ranked = classify_scans(scans).withColumn("rank", F.rank().over(rescans))
+    return ranked.where("rank = 1").drop("rank").withColumn("needed_pages", needed)
+
+
+def catalog_scans(scans: DataFrame) -> DataFrame:
+    """Every scanned form, `chosen` or passed over."""
+    needed = chosen_forms(scans).select("form_id", "needed_pages")
+    chosen = F.col("needed_pages").isNotNull().alias("chosen")
+    forms = classify_scans(scans).join(needed, "form_id", "left")
+    return forms.select("form_id", *LEVELS, "election_type", chosen, "needed_pages")

@@ -1,0 +1,105 @@
+"""A form's ballot arithmetic, and the scores that could explain it when it fails.
+
+The header is sound if valid = used - invalid - blank and used + remaining = allocated.
+
+    verdict  party-list form                     constituency form
+    0        header sound, scores add to valid   the same
+    1        only the scores add to valid        header unsound, scores add to used - invalid - blank
+    2        only the header is sound            the same
+    3        neither                             header unsound, scores add to valid
+    4        -                                   none of these
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.numbers import digit_fragments
+from ballotmill.operators.grouping import Aggregate, with_group_values
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import HEADER_SLOTS, LIST
+
+FORM_KEY = ("unit_folder", "election_type")
+
+_IS_LIST = f"election_type = '{LIST}'"
+_VERDICT = f"""CASE
+    WHEN header_ok THEN IF(total = valid, 0, 2)
+    WHEN {_IS_LIST} THEN IF(total = valid, 1, 3)
+    WHEN total = expected_valid THEN 1
+    WHEN total = valid THEN 3
+    ELSE 4
+END"""
+
+
+def _form_counts() -> dict[str, Aggregate]:
+    """The header slots and the score total of a form. Unreadable and missing counts are 0."""
+
+    def count_where(condition: str) -> Column:
+        return F.expr(f"IF({condition}, coalesce(final_count, 0), 0)")
+
+    slots = {name: count_where(f"entry_kind = 'header' AND line_no = {slot}") for name, slot in HEADER_SLOTS.items()}
+    return {name: (F.max, count) for name, count in slots.items()} | {
+        "total": (F.sum, count_where("entry_kind = 'score'")),
+        "gaps": (F.sum, F.expr("IF(entry_kind = 'score' AND final_count IS NULL, 1, 0)")),
+    }
+
+
+def _with_verdict(counts: DataFrame) -> DataFrame:
+    return (
+        counts.selectExpr("*", "used - invalid - blank AS expected_valid", "eligible >= turnout AS turnout_ok")
+        .selectExpr("*", "expected_valid = valid AND used + remaining = allocated AS header_ok")
+        .selectExpr("*", f"{_VERDICT} AS verdict")
+        .selectExpr("*", f"IF(verdict = 1 AND NOT {_IS_LIST}, expected_valid, NULL) AS suggested_valid")
+    )
+
+
+def diagnose_forms(checked: DataFrame, keys: Sequence[str] = FORM_KEY, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per form: its header counts, score `total` and `verdict`, and any aggregates in `also`.
+
+    `keys` identify a form and include election_type. Where a constituency form's valid count was misread,
+    `suggested_valid` gives the count that fits.
+    """
+    counts = (combine(count).alias(name) for name, (combine, count) in _form_counts().items())
+    return _with_verdict(checked.groupBy(*keys).agg(*counts, *also))
+
+
+def _entry_block(checked: DataFrame) -> Column:
+    """Neighbouring entries share a block, so an ordinary form stays in one piece and only a huge one is split."""
+    return F.shiftright("entry_id" if "entry_id" in checked.columns else "line_no", 10)
+
+
+def with_form_verdict(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    """Every entry with the columns that `diagnose_forms` gives its form."""
+    return _with_verdict(with_group_values(checked, keys, _entry_block(checked), _form_counts()))
+
+
+def suspect_scores(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    """Party scores above the valid ballots of a form that does not add up, with the `repairs` that would fit."""
+    judged = with_form_verdict(checked.where(_IS_LIST), keys)
+    suspects = judged.where("verdict IN (2, 3) AND entry_kind = 'score' AND final_count > valid")
+    fragments = digit_fragments(F.col("final_count"))
+    return suspects.withColumn("repairs", F.filter(fragments, lambda fragment: fragment <= F.col("valid")))
+
+
+def closing_repairs(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    """On forms with a sound header and a wrong total, the single-score changes that would close the total.
+
+    A `proposed` count needs `evidence`: the entry's own word, a fragment of its digits, or being the form's
+    only gap. `only_repair` marks a form for which there is just one such change.
+    """
+    proposed = F.col("proposed")
+    evidence = (
+        F.when(F.col("word_value") == proposed, "word")
+        .when(F.array_contains(digit_fragments(F.col("final_count")), proposed), "digits")
+        .when(F.expr("final_count IS NULL AND gaps = 1"), "gap")
+    )
+    repairs = checkpoint(
+        with_form_verdict(checked, keys)
+        .where("verdict = 2 AND entry_kind = 'score'")
+        .withColumn("proposed", F.expr("coalesce(final_count, 0) + valid - total"))
+        .select(*checked.columns, proposed, evidence.alias("evidence"))
+        .where("proposed >= 0 AND evidence IS NOT NULL")
+    )
+    counted = with_group_values(repairs, keys, _entry_block(repairs), {"form_repairs": (F.sum, F.lit(1))})
+    return counted.withColumn("only_repair", F.col("form_repairs") == 1).drop("form_repairs")

@@ -1,0 +1 @@
+"""From tally CSV files to the rows of the store."""

@@ -1,0 +1,100 @@
+"""Merging the locations, parties and candidates of accepted files into the stored ones.
+
+Where the first or last mention decides, that is by an explicit order, never by how rows happen to arrive.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.numbers import parsed_number
+from ballotmill.functions.paths import load_priority
+from ballotmill.functions.text import trim
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.loading.party_names import resolve_parties
+from ballotmill.operators.loading.records import numbered_records, with_records
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import LIST
+
+CANDIDATE_KEY = ["name", "candidate_number"]
+_FILE_ORDER = ("priority", "file_path")
+_RECORD_ORDER = (*_FILE_ORDER, "row_no")
+
+
+def _prioritised(accepted: DataFrame) -> DataFrame:
+    return accepted.withColumn("priority", load_priority(F.col("filename")))
+
+
+def _score_records(accepted: DataFrame) -> DataFrame:
+    return numbered_records(_prioritised(accepted), "scores", *_FILE_ORDER)
+
+
+def new_locations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The locations that are not stored yet, each as its first file names it."""
+    columns = SCHEMAS["locations"].names
+    first = first_per_group(_prioritised(accepted).select(*columns, *_FILE_ORDER), ["lid"], _FILE_ORDER)
+    return first.join(stored.select("lid"), "lid", "left_anti").select(*columns)
+
+
+def new_parties(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The party numbers of party-list score files that are not stored yet, each with the first name seen."""
+    offers = _score_records(accepted.where(F.col("election_type") == LIST))
+    offers = offers.selectExpr("CAST(number AS bigint) AS pid", "name", *_RECORD_ORDER)
+    unseen = offers.join(stored.select("pid"), "pid", "left_anti")
+    return first_per_group(unseen, ["pid"], _RECORD_ORDER).select("pid", "name")
+
+
+def new_candidate_id() -> Column:
+    """A name-based (version 3) UUID, so that a retried task or load gives a candidate the same id."""
+    digest = F.md5(F.concat_ws(":", "candidate_number", "name"))
+    return F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+
+
+def stored_candidate_ids(stored: DataFrame) -> DataFrame:
+    """The `cid` to which each name and number belongs: the smallest, if the pair is stored more than once."""
+    return stored.groupBy(*CANDIDATE_KEY).agg(F.min("cid").alias("cid"))
+
+
+def _offered_parties(mentions: DataFrame, parties: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Per name and number, the `pid` of the first mention in `order` whose party resolves; null if none does."""
+    spellings = checkpoint(first_per_group(mentions, [*CANDIDATE_KEY, "party_text"], order))
+    resolved = spellings.join(resolve_parties(spellings, parties), "party_text", "left")
+    return first_per_group(resolved, CANDIDATE_KEY, [F.isnull("pid"), *order]).select(*CANDIDATE_KEY, "pid")
+
+
+def merged_candidates(accepted: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
+    """All candidates after the merge. Unseen ones are added; a missing party is filled, a known one is kept."""
+    mentions = _score_records(accepted.where(F.col("election_type") != LIST))
+    mentions = mentions.selectExpr("name", "number AS candidate_number", "party_text", *_RECORD_ORDER)
+    offers = (
+        _offered_parties(mentions, parties, _RECORD_ORDER)
+        .join(stored_candidate_ids(stored), CANDIDATE_KEY, "left")
+        .withColumn("cid", F.coalesce("cid", new_candidate_id()))
+    )
+    merged = stored.join(offers, ["cid", *CANDIDATE_KEY], "full")
+    return merged.selectExpr("cid", "candidate_number", "name", "coalesce(party_number, pid) AS party_number")
+
+
+def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
+    """(cid, pid) for each partyless candidate that some record links to a party; the last such record wins.
+
+    Any readable file with the columns for number, candidate and party counts, sound or not. A record whose
+    number is empty, junk or too large is skipped.
+    """
+    orphans = stored.where("party_number IS NULL")
+    mentions = (
+        numbered_records(with_records(score_files), "records", "file_path")
+        .where("candidate IS NOT NULL AND candidate_party IS NOT NULL")
+        .select(
+            trim("candidate").alias("name"),
+            parsed_number(F.col("number_text")).try_cast("int").alias("candidate_number"),
+            trim("candidate_party").alias("party_text"),
+            "file_path",
+            "row_no",
+        )
+        .join(orphans, CANDIDATE_KEY, "left_semi")
+    )
+    offers = _offered_parties(mentions, parties, [F.desc("file_path"), F.desc("row_no")])
+    return orphans.join(offers.where("pid IS NOT NULL"), CANDIDATE_KEY).select("cid", "pid")

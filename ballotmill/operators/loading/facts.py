@@ -1,0 +1,39 @@
+"""The fact rows of accepted files."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.operators.loading.dimensions import CANDIDATE_KEY, new_candidate_id, stored_candidate_ids
+from ballotmill.operators.loading.records import numbered_records
+from ballotmill.operators.shaping import union_all
+from ballotmill.vocabulary import CHECK, LIST, SCORES
+
+_LINEAGE = ("filename AS source_file", "lid AS location_key", "election_type")
+_IS_LIST = f"election_type = '{LIST}'"
+
+
+def ballot_stats_rows(accepted: DataFrame) -> DataFrame:
+    """One row of six measures per check file."""
+    return accepted.where(F.col("file_kind") == CHECK).selectExpr(*_LINEAGE, "measures.*")
+
+
+def vote_rows(accepted: DataFrame) -> DataFrame:
+    """One row per record of a score file, zeros included. Any ballot but the party list is read as candidates."""
+    files = accepted.where(F.col("file_kind") == SCORES).selectExpr(*_LINEAGE, "scores")
+    return numbered_records(files, "scores", "source_file", "location_key", "election_type").selectExpr(
+        "source_file",
+        "row_no",
+        "location_key",
+        "election_type",
+        f"IF({_IS_LIST}, CAST(number AS bigint), NULL) AS party_key",
+        f"IF({_IS_LIST}, NULL, name) AS candidate_name",
+        f"IF({_IS_LIST}, NULL, number) AS candidate_number",
+        "votes_received",
+    )
+
+
+def keyed_vote_rows(accepted: DataFrame, stored_candidates: DataFrame) -> DataFrame:
+    """Vote rows with the `candidate_key` of their stored or new candidate. Party-list rows skip the join."""
+    votes = vote_rows(accepted).withColumnRenamed("candidate_name", "name")
+    named = votes.where(f"NOT {_IS_LIST}").join(stored_candidate_ids(stored_candidates), CANDIDATE_KEY, "left")
+    return union_all(votes.where(_IS_LIST), named.withColumn("candidate_key", F.coalesce("cid", new_candidate_id())))

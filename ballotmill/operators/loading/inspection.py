@@ -1,0 +1,134 @@
+"""Judging tally files. A file is loaded whole or not at all, so all its checks come before any write."""
+
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill import vocabulary as V
+from ballotmill.functions.numbers import lenient_int
+from ballotmill.functions.paths import base_name, folder_of
+from ballotmill.functions.text import text_array, trim
+from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.loading.names import csv_files, is_csv, with_name_fields
+from ballotmill.operators.loading.records import with_records
+from ballotmill.operators.shaping import evaluated_once, union_all
+from ballotmill.schemas import MEASURES
+
+
+def _slot_values(records: Column) -> Column:
+    """Each slot's number under the first of its labels that occurs, even if empty; of repeats, the last."""
+    all_labels = F.array(*(text_array(labels) for labels in V.HEADER_LABELS.values()))
+
+    def text_under(labels: Column) -> Column:
+        hits = F.transform(labels, lambda label: F.reverse(F.filter(records, lambda record: record.label == label)))
+        return F.get(F.flatten(hits), 0).value_text
+
+    return F.transform(F.transform(all_labels, text_under), lenient_int)
+
+
+def _measures(slot_values: Column) -> Column:
+    """Used ballots stand in for a missing turnout, and for both voter counts of a set, which has no roll."""
+    value = {name: F.get(slot_values, slot - 1) for name, slot in V.HEADER_SLOTS.items()}
+    outside = F.col("location_type") == V.OUTSIDE
+    value["eligible"] = F.when(outside, value["used"]).otherwise(value["eligible"])
+    value["turnout"] = F.when(outside | (value["turnout"] == 0), value["used"]).otherwise(value["turnout"])
+    return F.struct(*(value[name].alias(column) for name, column in MEASURES.items()))
+
+
+@cache
+def _inspection_steps() -> tuple[dict[str, Column], ...]:
+    records, kind, is_list = F.col("records"), F.col("file_kind"), F.col("election_type") == V.LIST
+    is_check, is_scores = kind == V.CHECK, kind == V.SCORES
+
+    def headers(layout: Sequence[str]) -> Column:
+        return text_array(V.CSV_HEADERS[column] for column in layout)
+
+    def score(record: Column) -> Column:
+        return F.struct(
+            lenient_int(record.number_text).alias("number"),
+            trim(F.when(is_list, record.list_party).otherwise(record.candidate)).alias("name"),
+            trim(F.when(~is_list, record.candidate_party)).alias("party_text"),
+            lenient_int(record.votes_text).alias("votes_received"),
+        )
+
+    required = (
+        F.when(is_check, headers(V.CHECK_LAYOUT))
+        .when(is_scores & is_list, headers(V.LIST_LAYOUT))
+        .when(is_scores, headers(V.CONST_LAYOUT))
+    )
+    measure_overflows = is_check & F.expr(" OR ".join(f"measures.{name} IS NULL" for name in MEASURES.values()))
+    score_overflows = F.exists("scores", lambda row: row.number.isNull() | row.votes_received.isNull())
+    error = (
+        F.when(~F.col("name_parses"), "the name has too few pieces")
+        .when(F.isnotnull("read_error"), F.col("read_error"))
+        .when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
+        .when(measure_overflows | score_overflows, "a number does not fit in 32 bits")
+    )
+    return (
+        {
+            "missing": F.array_except(required, "header"),
+            "slot_values": F.when(is_check, _slot_values(records)),
+            "scores": F.when(is_scores, F.transform(records, score)),
+        },
+        {"measures": F.when(is_check, _measures(F.col("slot_values")))},
+        {"error": error},
+    )
+
+
+def inspect_files(files: DataFrame, year: str = V.DEFAULT_YEAR) -> DataFrame:
+    """Read CSV files (file_path, filename, content) one by one, with no shuffle.
+
+    Adds the name's fields, the `measures` of a check file or the `scores` of a score file, and an `error`
+    that is null if the file is sound. A file of another kind needs only be readable.
+    """
+    files = with_name_fields(with_records(files), year)
+    for columns in _inspection_steps():
+        files = files.withColumns(columns)
+    files = files.drop("header", "records", "read_error", "missing", "slot_values")
+    return evaluated_once(files, "measures", "scores", "error")
+
+
+def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The CSV files whose base name is not in the ledger. Folder and content play no part."""
+    return csv_files(listing).join(ledger.select("filename"), "filename", "left_anti")
+
+
+def edited_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The CSV files that were modified after their base name was loaded."""
+    return csv_files(listing).join(ledger, "filename").where("modified_at > processed_at").drop("processed_at")
+
+
+def without_duplicates(inspected: DataFrame, preference: Sequence[Column | str] = ("file_path",)) -> DataFrame:
+    """Keep the preferred sound file of each base name. Failed files compete with nothing and all stay."""
+    contest = F.when(F.isnull("error"), F.col("filename")).otherwise(F.concat(F.lit("/"), "file_path"))
+    return first_per_group(inspected, [contest], preference)
+
+
+def accepted_files(inspected: DataFrame) -> DataFrame:
+    """The files that a load takes: of the sound files of each base name, the one with the smallest path."""
+    return first_per_group(inspected.where("error IS NULL"), ["filename", "file_kind"], ["file_path"])
+
+
+def triage_outcomes(listing: DataFrame, ledger: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Every file's `outcome`: ignored, known, bad_name, failed, duplicate or loaded. `inspected` has the new ones."""
+    first_sound = {"first_sound": (F.min, F.when(F.isnull("error"), F.col("file_path")))}
+    outcome = (
+        F.when(~F.col("name_parses"), "bad_name")
+        .when(F.isnotnull("error"), "failed")
+        .when(F.expr("file_path > first_sound"), "duplicate")
+        .otherwise("loaded")
+    )
+    known = csv_files(listing).join(ledger.select("filename"), "filename", "left_semi")
+    return union_all(
+        with_group_values(inspected, ["filename"], "file_path", first_sound).select("file_path", outcome.alias("outcome")),
+        known.select("file_path", F.lit("known").alias("outcome")),
+        listing.where(~is_csv()).select("file_path", F.lit("ignored").alias("outcome")),
+    ).select("file_path", base_name("file_path").alias("filename"), "outcome")
+
+
+def failure_log(inspected: DataFrame) -> DataFrame:
+    """A row of `load_failures` for every file with an error."""
+    failed = inspected.where("error IS NOT NULL")
+    return failed.select(F.now().alias("failed_at"), "filename", folder_of("file_path").alias("folder"), "error")

@@ -1,0 +1,44 @@
+"""What a tally file's name says about its polling unit, ballot and kind."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.paths import LEVELS, base_name, name_fields, name_parses, name_pieces
+from ballotmill.vocabulary import DEFAULT_YEAR, DOMESTIC, OUTSIDE, PLACE
+
+
+def is_csv() -> Column:
+    return F.col("file_path").endswith(".csv")
+
+
+def csv_files(files: DataFrame) -> DataFrame:
+    """The files that the loader looks at, with their base name as `filename`."""
+    return files.where(is_csv()).withColumn("filename", base_name("file_path"))
+
+
+@cache
+def _naming_steps(year: str) -> tuple[dict[str, Column], ...]:
+    pieces = F.col("pieces")
+    is_domestic = F.concat(*PLACE) != ""
+    return (
+        {"pieces": name_pieces("filename")},
+        {"name_parses": name_parses(pieces), "election_year": F.lit(year), **name_fields(pieces)},
+        {
+            **{level: F.when(is_domestic, F.col(level)) for level in PLACE},
+            "location_type": F.when(is_domestic, DOMESTIC).otherwise(OUTSIDE),
+            "lid": F.array_join(F.array_remove(F.array("election_year", *LEVELS), ""), "-"),
+        },
+    )
+
+
+def with_name_fields(files: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Add the columns of a location, election_type and file_kind. They hold only where `name_parses`.
+
+    A name without district and subdistrict is an outside counting set. `lid` joins the year and the
+    non-empty levels, so different spellings of a unit's name meet in one location.
+    """
+    for columns in _naming_steps(year):
+        files = files.withColumns(columns)
+    return files.drop("pieces")

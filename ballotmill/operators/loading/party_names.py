@@ -1,0 +1,41 @@
+"""Matching the party names typed beside candidates to the numbered parties."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.text import without
+from ballotmill.vocabulary import PARTY_CAPTION
+
+_GRAM_LENGTH = 4
+
+
+def _short_substrings(name: Column) -> Column:
+    def starting_at(start: Column) -> Column:
+        return F.array(*(F.substr(name, start, F.lit(length)) for length in range(1, _GRAM_LENGTH + 1)))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting_at))
+
+
+def resolve_parties(texts: DataFrame, parties: DataFrame) -> DataFrame:
+    """One row (party_text, pid, matched_by) per distinct trimmed `party_text` that resolves.
+
+    An exact name wins, the lowest pid if several parties have it. Otherwise the text without the word
+    "party" must be contained in a name, literally; the shortest such name wins, then the lowest pid.
+
+    A name can only contain a text if it contains the text's first few characters. Names are therefore indexed
+    by their short substrings and found by an equi-join, and the whole text is compared just with those.
+    """
+    name, text, core = F.col("name"), F.col("party_text"), F.col("core")
+    keys = F.array_union(F.array(name), _short_substrings(name))
+    index = parties.where(name != "").select("pid", name, F.explode(keys).alias("key"))
+    probes = (
+        texts.select(text)
+        .distinct()
+        .withColumn("core", without(text, PARTY_CAPTION))
+        .withColumn("key", F.explode(F.array(text, F.left(core, F.lit(_GRAM_LENGTH)))))
+    )
+    matches = probes.join(index, "key").where((name == text) | ((core != "") & name.contains(core)))
+    best = F.min(F.struct((name != text).alias("inexact"), F.length(name), "pid"))
+    return matches.groupBy(text).agg(
+        best.pid.alias("pid"), F.when(best.inexact, "contained").otherwise("exact").alias("matched_by")
+    )

@@ -1,0 +1,55 @@
+"""The records of many small CSV files, bound to columns by header name and kept with their file."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions.csv_text import decoded_text, has_open_quote, split_records
+from ballotmill.functions.text import text_array
+from ballotmill.operators.shaping import evaluated_once
+from ballotmill.vocabulary import CSV_HEADERS
+
+
+@cache
+def _reading_steps() -> tuple[dict[str, Column], ...]:
+    text, lines, header = F.col("text"), F.col("lines"), F.col("header")
+    read_error = (
+        F.when(text.isNull(), "not valid UTF-8")
+        .when(lines.isNull(), "a quoted field is never closed")
+        .when(header.isNull(), "no header record")
+        .when(F.exists(lines, lambda line: F.size(line) > F.size(header)), "a record is longer than the header")
+    )
+    indexes = F.transform(text_array(CSV_HEADERS.values()), lambda name: F.array_position(header, name).cast("int") - 1)
+
+    def bound(line: Column) -> Column:
+        def field(column: int) -> Column:
+            index = F.get("indexes", column)
+            return F.when(index >= 0, F.coalesce(F.get(line, index), F.lit("")))
+
+        return F.struct(*(field(column).alias(name) for column, name in enumerate(CSV_HEADERS)))
+
+    return (
+        {"text": decoded_text(F.col("content"))},
+        {"lines": F.when(~has_open_quote(text), split_records(text))},
+        {"header": F.get(lines, 0)},
+        {"read_error": read_error, "indexes": indexes},
+        {"records": F.when(F.isnull("read_error"), F.transform(F.slice(lines, 2, F.size(lines)), bound))},
+    )
+
+
+def with_records(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by its `header` names and data `records`, or by a `read_error`.
+
+    A record has a text field for every known column: null if the file lacks that column, empty if the record
+    is short. A file stays one row, so it can be judged as a whole without a shuffle.
+    """
+    for columns in _reading_steps():
+        files = files.withColumns(columns)
+    return evaluated_once(files.drop("content", "text", "lines", "indexes"), "header", "read_error", "records")
+
+
+def numbered_records(files: DataFrame, records: str, *columns: str) -> DataFrame:
+    """One row per element of the array `records`: the given file columns, its `row_no` from 1, and its fields."""
+    exploded = files.select(*columns, F.posexplode(records).alias("index", "record"))
+    return exploded.selectExpr(*columns, "index + 1 AS row_no", "record.*")

@@ -1,0 +1,80 @@
+"""What a store holds, summed per table, file or location, to show what a job has done to it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import join_summed, summed
+from ballotmill.operators.shaping import label_rows, union_all
+from ballotmill.schemas import STORE_TABLES
+
+FACT_TOTALS = ("stats_rows", "vote_rows", "valid_ballots", "votes")
+_FACT_MEASURE = {"ballot_stats": "valid_ballots", "votes": "votes_received"}
+
+
+def _fact_rows(election: Election) -> DataFrame:
+    lineage = ("source_file", "location_key")
+    return union_all(
+        election.table("ballot_stats").selectExpr(*lineage, "1 AS stats_rows", "valid_ballots"),
+        election.table("votes").selectExpr(*lineage, "1 AS vote_rows", "votes_received AS votes", "party_key"),
+    )
+
+
+def with_fact_totals(rows: DataFrame, key: str, election: Election, fact_key: str) -> DataFrame:
+    """Add `FACT_TOTALS` over the facts of any election_type whose `fact_key` equals the row's `key`; 0 if none."""
+    totals = summed(_fact_rows(election).withColumnRenamed(fact_key, key), [key], FACT_TOTALS)
+    return rows.join(totals, key, "left").fillna(0, subset=list(FACT_TOTALS))
+
+
+def ledger_summary(election: Election) -> DataFrame:
+    """Per ledger entry: its location, `FACT_TOTALS`, and the `party_votes` among its votes that have a party."""
+    with_party = election.candidates.where("party_number IS NOT NULL").selectExpr("cid AS candidate_key")
+    named = election.table("votes").where("party_key IS NULL")
+    named = named.selectExpr("source_file", "candidate_key", "votes_received AS party_votes")
+    rows = union_all(
+        _fact_rows(election).withColumn("party_votes", F.when(F.isnotnull("party_key"), F.col("votes"))),
+        join_summed(named, with_party, ["candidate_key"], ["party_votes"]),
+    )
+    sums = (F.sum(name).alias(name) for name in (*FACT_TOTALS, "party_votes"))
+    totals = rows.groupBy(F.col("source_file").alias("filename")).agg(F.min("location_key").alias("location_key"), *sums)
+    return election.ledger.select("filename").join(totals, "filename", "left").fillna(0)
+
+
+def marking_new(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Add `is_new`: whether `earlier` lacks the row's key."""
+    return rows.join(earlier.selectExpr(key, "false AS is_new"), key, "left").fillna({"is_new": True})
+
+
+def table_sizes(election: Election) -> DataFrame:
+    """The number of `rows` of each store table."""
+    rows = (election.table(name).selectExpr(f"'{name}' AS table_name", "1 AS rows") for name in STORE_TABLES)
+    every_table = label_rows(election.parties.sparkSession, table_name=STORE_TABLES)
+    return summed(union_all(*rows, every_table), ["table_name"], ["rows"]).fillna(0)
+
+
+def table_changes(before: Election, after: Election) -> DataFrame:
+    """Each table's rows before and after and, for the facts, the source files and the total that are left."""
+    contents = (
+        summed(after.table(name), ["source_file"], [measure]).selectExpr(
+            f"'{name}' AS table_name", "count(source_file) AS files_after", f"coalesce(sum({measure}), 0) AS total_after"
+        )
+        for name, measure in _FACT_MEASURE.items()
+    )
+    figures = union_all(
+        table_sizes(before).withColumnRenamed("rows", "rows_before"),
+        table_sizes(after).withColumnRenamed("rows", "rows_after"),
+        *contents,
+    )
+    return summed(figures, ["table_name"], figures.columns[1:])
+
+
+def store_status(election: Election) -> DataFrame:
+    """One row with the sizes of the ledger and both facts, and the number of candidates without a party."""
+    counted = {
+        "ledger_rows": election.ledger,
+        "stats_rows": election.table("ballot_stats"),
+        "vote_rows": election.table("votes"),
+        "partyless_candidates": election.candidates.where("party_number IS NULL"),
+    }
+    rows = union_all(*(table.selectExpr(f"1 AS {name}") for name, table in counted.items()))
+    return rows.selectExpr(*(f"count({name}) AS {name}" for name in counted))

@@ -1,0 +1 @@
+"""Results over an `Election`. Each follows its selection and keeps the ballots apart by election_type."""

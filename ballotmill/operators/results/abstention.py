@@ -1,0 +1,64 @@
+"""Where voters cast blank ballots or stayed away."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.numbers import average
+from ballotmill.functions.text import unit_order
+from ballotmill.operators.grouping import numbered, summed, top_per_group
+from ballotmill.operators.results.levels import per_level
+from ballotmill.operators.results.totals import ballot_sums, located_ballots
+from ballotmill.operators.shaping import one_row_each
+
+ABSTENTION = {"blank": "blank", "no_show": "eligible - turnout"}
+RANKED_LEVELS = ("area", "district", "subdistrict", "unit")
+
+
+def _per_measure(measures: Sequence[str], amount: str) -> Column:
+    return one_row_each({"measure": measure, amount: F.expr(ABSTENTION[measure])} for measure in measures)
+
+
+def abstention_by_level(election: Election, levels: Sequence[str] = RANKED_LEVELS, qualified: bool = False) -> DataFrame:
+    """`blanks` and `no_shows` per ballot, level and label, each with its position within the level."""
+    labelled, level_rows = per_level(election, levels, qualified)
+    level = ["election_type", "level_name"]
+    rows = located_ballots(labelled, levels).select("*", level_rows)
+    sums = summed(rows, [*level, "label"], ["eligible", "turnout", "blank"])
+    amounts = sums.select(*level, "label", _per_measure(list(ABSTENTION), "amount"))
+    ranked = numbered(amounts, [*level, "measure"], [F.desc("amount"), F.asc_nulls_last("label")])
+    return ranked.groupBy(*level, "label").agg(
+        *(F.expr(f"max(IF(measure = '{name}', amount, NULL)) AS {name}s") for name in ABSTENTION),
+        *(F.expr(f"max(IF(measure = '{name}', position, NULL)) AS {name}_position") for name in ABSTENTION),
+    )
+
+
+def top_units(
+    election: Election, within: Sequence[str] = (), measures: Sequence[str] = tuple(ABSTENTION), k: int = 10
+) -> DataFrame:
+    """The k unit labels with the greatest `amount` per ballot, measure and group. On a tie "2" precedes "10"."""
+    group = ["election_type", *within]
+    sums = ballot_sums(election.trimmed("unit"), [*within, "unit"])
+    amounts = sums.select(*group, "unit", _per_measure(measures, "amount"))
+    return top_per_group(amounts, [*group, "measure"], [F.desc("amount"), unit_order("unit"), "unit"], k)
+
+
+def subdistrict_unit_counts(election: Election, within: Sequence[str] = ()) -> DataFrame:
+    """Per ballot, group and trimmed subdistrict name, its distinct reporting unit labels as `units`, and their sums."""
+    levels = [*within, "subdistrict"]
+    labels = ballot_sums(election.trimmed("subdistrict"), [*levels, "unit"]).withColumn("units", F.lit(1))
+    return summed(labels, ["election_type", *levels], ["units", "eligible", "turnout", "blank"])
+
+
+def top_subdistricts(
+    election: Election, within: Sequence[str] = (), measures: Sequence[str] = tuple(ABSTENTION), k: int = 10
+) -> DataFrame:
+    """The k subdistricts with the greatest `total` `per_unit`, so that large ones do not win by size alone."""
+    group = ["election_type", *within]
+    totals = subdistrict_unit_counts(election, within).select(
+        *group, "subdistrict", "units", _per_measure(measures, "total")
+    )
+    averages = totals.withColumn("per_unit", average(F.col("total"), F.col("units")))
+    return top_per_group(averages, [*group, "measure"], [F.desc("per_unit"), F.asc_nulls_last("subdistrict")], k)

@@ -1,0 +1,75 @@
+"""Ballot totals, rates and supply."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election, Filters, passes
+from ballotmill.functions.numbers import percent, supply_label
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.results.totals import BALLOT_SUMS, ballot_sums, located_ballots, located_unit_sums
+from ballotmill.operators.shaping import label_rows, labels_that_apply, one_row_each, union_all
+from ballotmill.vocabulary import BALLOT_KINDS, CONSTITUENCY, PLACE
+
+# The measures that are published as rates, each with its divisor.
+RATES = {"turnout": "eligible", "valid": "turnout", "invalid": "turnout", "blank": "turnout"}
+
+
+def ballot_totals(election: Election) -> DataFrame:
+    """One row of sums per selected ballot; zeros if nothing matches."""
+    return totals_by_filter(election, {"selection": {}}).drop("filter_name")
+
+
+def totals_by_filter(election: Election, filter_sets: Mapping[str, Filters]) -> DataFrame:
+    """`ballot_totals` under each of several named filter sets, in one pass over the facts."""
+    passed = labels_that_apply({name: passes(filters) for name, filters in filter_sets.items()})
+    rows = located_ballots(election.with_location_columns(passed=passed), ["passed"])
+    every_total = label_rows(rows.sparkSession, filter_name=list(filter_sets), election_type=election.ballots)
+    rows = union_all(rows.withColumn("filter_name", F.explode("passed")), every_total)
+    return summed(rows, every_total.columns, BALLOT_SUMS).fillna(0)
+
+
+def with_rates(sums: DataFrame) -> DataFrame:
+    """Add the four rates as ratios of sums, and `recheck_pct`, which is 100 if every cast ballot is accounted for."""
+    rates = {f"{name}_pct": percent(F.col(name), F.col(whole), 0.0) for name, whole in RATES.items()}
+    return sums.withColumns(rates | {"recheck_pct": percent(F.expr("valid + invalid + blank"), F.col("turnout"), 0.0)})
+
+
+def ballot_distribution(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Valid, invalid and blank ballots as three rows (ballot_kind, ballots) per row of sums."""
+    kinds = ({"ballot_kind": caption, "ballots": F.col(name)} for name, caption in BALLOT_KINDS.items())
+    return sums.select(*keys, one_row_each(kinds))
+
+
+def place_rates(election: Election) -> DataFrame:
+    """Sums and rates per ballot and place."""
+    return with_rates(ballot_sums(election.at_places(), PLACE))
+
+
+def with_supply(sums: DataFrame) -> DataFrame:
+    """Add the ballots `prepared` (cast or left over) and their `diff` to the eligible voters, also in words."""
+    return (
+        sums.selectExpr("*", "turnout + remaining AS prepared", "turnout + remaining - eligible AS diff")
+        .withColumns({"abs_diff": F.abs("diff"), "outcome_text": supply_label(F.col("diff"))})
+    )
+
+
+def place_supply(election: Election) -> DataFrame:
+    """Ballot surplus or shortage per ballot and place."""
+    return with_supply(ballot_sums(election.at_places(), PLACE))
+
+
+def geography_rollup(election: Election) -> DataFrame:
+    """Units, ballots and votes at every `depth` from the country (0) down to subdistricts (4)."""
+    levels = (*CONSTITUENCY, *PLACE)
+    depths = [["election_type", *levels[:depth]] for depth in range(len(levels) + 1)]
+    return (
+        located_unit_sums(election.trimmed(*levels))
+        .groupingSets(depths, "election_type", *levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.count("*").alias("units"),
+            *(F.sum(name).alias(name) for name in ("eligible", "turnout", "valid", "votes")),
+        )
+    )

@@ -1,0 +1,37 @@
+"""Approximate results from mergeable sketches, which keep the shuffle small however many units there are."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.results.totals import party_vote_rows
+from ballotmill.vocabulary import DOMESTIC, PLACE
+
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
+
+def turnout_quantiles(election: Election, rank_error: float = 0.001) -> DataFrame:
+    """Quantiles of the turnout rate over domestic ballot_stats rows, per ballot and province; null is the country."""
+    domestic = election.where(location_type=[DOMESTIC]).locations.selectExpr("lid AS location_key", "province")
+    rows = election.ballot_stats.where("total_voters > 0").join(domestic, "location_key")
+    quantiles = F.percentile_approx(F.expr("voters_turnout / total_voters"), list(QUANTILES.values()), int(1 / rank_error))
+    return rows.groupingSets([["election_type", "province"], ["election_type"]], "election_type", "province").agg(
+        F.count("*").alias("stats_rows"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES))
+    )
+
+
+def party_reach(election: Election, sketch_bits: int = 14) -> DataFrame:
+    """Per ballot and party: its positive votes, and about how many `units` and `places` gave it any.
+
+    2^14 HyperLogLog registers have a standard error of 0.8%.
+    """
+    has_place = F.expr("district IS NOT NULL AND subdistrict IS NOT NULL")
+    hashed = election.trimmed(*PLACE).with_location_columns(
+        units=F.xxhash64("lid"), places=F.when(has_place, F.xxhash64(*PLACE))
+    )
+    reaches = ["units", "places"]
+    votes = party_vote_rows(hashed.with_tables(votes=election.votes.where("votes_received > 0")), reaches)
+    return votes.groupBy("election_type", "pid").agg(
+        F.sum("votes").alias("votes"),
+        *(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).alias(name) for name in reaches),
+    )

@@ -1,0 +1,119 @@
+"""Results per place, put on the map through the hand-kept coordinate sheet.
+
+The sheet is matched by trimmed district and subdistrict alone. A place with several points appears once for
+each and a place with none is left out; `sheet_status` and `map_coverage` show where that happens.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.text import trim
+from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.results.ballots import RATES, place_rates, place_supply, with_supply
+from ballotmill.operators.results.rankings import place_winners
+from ballotmill.operators.results.totals import ballot_sums
+from ballotmill.operators.shaping import label_rows, one_row_each, union_all
+from ballotmill.vocabulary import PLACE
+
+LAYERS = ("winner", *RATES, "supply")
+_STAGE_COUNTS = ("grouped_rows", "places", "matched_rows", "final_rows", "lost_places")
+
+
+def is_point() -> Column:
+    return F.expr("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+
+
+def trimmed_sheet(sheet: DataFrame) -> DataFrame:
+    return sheet.withColumns({name: trim(name) for name in PLACE})
+
+
+def points(sheet: DataFrame) -> DataFrame:
+    """The rows of the sheet that can be drawn: place, lat and lon."""
+    return trimmed_sheet(sheet).where(is_point()).select(*PLACE, "lat", "lon")
+
+
+def on_map(places: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Each row once per point of its place, with that point's lat and lon."""
+    return places.join(points(sheet), list(PLACE))
+
+
+def _sheet_by_place(sheet: DataFrame) -> DataFrame:
+    """One row per place, so that counting and averaging points needs no join that multiplies rows."""
+    return trimmed_sheet(sheet).groupBy(*PLACE).agg(
+        F.count("*").alias("sheet_rows"),
+        F.count_if(is_point()).alias("points"),
+        *(F.sum(F.when(is_point(), F.col(axis))).alias(axis) for axis in ("lat", "lon")),
+    )
+
+
+def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
+    """Every row of the sheet with its `status`: no_name, no_point, unused, repeated or ok."""
+    rows = trimmed_sheet(sheet)
+    named = F.expr("district IS NOT NULL AND subdistrict IS NOT NULL")
+    known_places = election.at_places().locations.select(*PLACE).distinct()
+    used = _sheet_by_place(sheet).join(known_places, list(PLACE), "left_semi")
+
+    # Under a new key the counts are shuffled afresh, which lets adaptive execution split a much-repeated place.
+    place = F.struct(*PLACE).alias("place")
+    drawable = rows.where(named & is_point()).select("*", place).join(used.select(place, "points"), "place", "left")
+    status = (
+        F.when(~named, "no_name")
+        .when(~is_point(), "no_point")
+        .when(F.isnull("points"), "unused")
+        .when(F.col("points") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return union_all(drawable, rows.where(~(named & is_point()))).select(*sheet.columns, status.alias("status"))
+
+
+def map_layers(election: Election) -> DataFrame:
+    """All six layers per ballot and place, as (layer, party, amount), before they meet the coordinates.
+
+    `grouped_rows` is the number of rows that the place had before its winner was picked.
+    """
+    keys = ("election_type", *PLACE)
+    amounts = {name: f"{name}_pct" for name in RATES} | {"supply": "diff"}
+    layers = ({"layer": layer, "amount": F.col(amount).cast("double")} for layer, amount in amounts.items())
+    return union_all(
+        place_winners(election).selectExpr(
+            *keys, "'winner' AS layer", "party", "CAST(votes AS double) AS amount", "parties AS grouped_rows"
+        ),
+        with_supply(place_rates(election)).select(*keys, one_row_each(layers), F.lit(1).alias("grouped_rows")),
+    )
+
+
+def map_centers(places: DataFrame, sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the number of `points` of its places and their unweighted mean lat and lon."""
+    drawn = places.select(*keys, *PLACE).join(_sheet_by_place(sheet).where("points > 0"), list(PLACE))
+    sums = summed(drawn, keys, ["points", "lat", "lon"])
+    return sums.selectExpr(*keys, "points", "lat / points AS lat", "lon / points AS lon")
+
+
+def turnout_map_centers(election: Election, sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The centre of the places that have ballot counts, per group and ballot."""
+    return map_centers(ballot_sums(election.at_places(), [*within, *PLACE]), sheet, [*within, "election_type"])
+
+
+def map_coverage(layers: DataFrame, sheet: DataFrame, ballots: Sequence[str], names: Sequence[str] = LAYERS) -> DataFrame:
+    """Per ballot and named layer, the rows left after each stage of building the map, and the `lost_places`."""
+    every_map = label_rows(layers.sparkSession, election_type=ballots, layer=names)
+    matched = layers.where(F.col("layer").isin(*names)).join(_sheet_by_place(sheet), list(PLACE), "left")
+    counts = matched.selectExpr(
+        *every_map.columns,
+        "grouped_rows",
+        "1 AS places",
+        "sheet_rows AS matched_rows",
+        "points AS final_rows",
+        "IF(points > 0, 0, 1) AS lost_places",
+    )
+    return summed(union_all(counts, every_map), every_map.columns, _STAGE_COUNTS).fillna(0)
+
+
+def supply_gap_map(election: Election, sheet: DataFrame) -> DataFrame:
+    """Ballot supply on the map. `gap` runs from 0 to 1 so that a circle of that radius has the gap as its area."""
+    shown = on_map(place_supply(election), sheet)
+    scaled = with_group_values(shown, ["election_type"], F.struct(*PLACE), {"largest": (F.max, "abs_diff")})
+    return scaled.withColumn("gap", F.expr("IF(largest > 0, sqrt(abs_diff / largest), 0)")).drop("largest")

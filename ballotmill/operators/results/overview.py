@@ -1,0 +1,52 @@
+"""The results page for every selection at once: each scope, each province or the whole country, each ballot."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.numbers import percent
+from ballotmill.operators.grouping import numbered, summed
+from ballotmill.operators.results.ballots import ballot_totals, with_rates
+from ballotmill.operators.results.rankings import CONTENDER, SCOPES, leading_first, scopes_of_location
+from ballotmill.operators.results.totals import ballot_sums, party_sums
+from ballotmill.operators.shaping import for_each, label_rows, union_all
+
+SELECTION = ("scope", "province", "election_type")
+_FINEST = ("location_type", "province")
+_PAGE_SUMS = ("eligible", "turnout", "valid", "invalid", "blank", "ranked_votes")
+
+
+def _in_every_selection(sums: DataFrame) -> DataFrame:
+    """Repeat sums at the finest grain for each selection that contains them. A null province is the country."""
+    scoped = sums.withColumn("scope", F.explode(scopes_of_location()))
+    return scoped.withColumn("province", F.explode(F.array("province", F.lit(None))))
+
+
+def with_vote_match(sums: DataFrame, votes: str) -> DataFrame:
+    """Add how the column `votes` compares with the valid ballots: `diff`, and `match_pct` if there are any."""
+    return sums.withColumns({"diff": F.col(votes) - F.col("valid"), "match_pct": percent(F.col(votes), F.col("valid"))})
+
+
+def results_page(election: Election) -> DataFrame:
+    """The current selection per ballot: totals, rates, and its leaderboard's `ranked_votes` against valid ballots."""
+    ranked = party_sums(election, per=()).withColumnRenamed("votes", "ranked_votes")
+    sums = summed(union_all(ballot_totals(election), ranked), ["election_type"], _PAGE_SUMS).fillna(0)
+    return with_vote_match(with_rates(sums), "ranked_votes")
+
+
+def selection_leaderboards(election: Election) -> DataFrame:
+    """The full leaderboard of every selection."""
+    votes = _in_every_selection(party_sums(election, _FINEST, CONTENDER))
+    return numbered(summed(votes, [*SELECTION, *CONTENDER], ["votes"]), SELECTION, leading_first())
+
+
+def selection_pages(election: Election, leaderboards: DataFrame) -> DataFrame:
+    """`results_page` for every selection, also for those without facts."""
+    labels = {"scope": SCOPES, "election_type": election.ballots}
+    rows = union_all(
+        _in_every_selection(ballot_sums(election, _FINEST)),
+        leaderboards.selectExpr(*SELECTION, "votes AS ranked_votes"),
+        for_each(election.locations.select("province").distinct(), **labels),
+        label_rows(leaderboards.sparkSession, **labels),
+    )
+    return with_vote_match(with_rates(summed(rows, SELECTION, _PAGE_SUMS).fillna(0)), "ranked_votes")

@@ -1,0 +1,132 @@
+"""Who leads: parties and candidates by votes. Ties are always broken by name, so results are repeatable."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.numbers import utc_hour
+from ballotmill.functions.text import trim
+from ballotmill.operators.grouping import join_summed, numbered, summed, top_per_group
+from ballotmill.operators.results.totals import ballot_sums, locate, party_sums
+from ballotmill.operators.shaping import union_all
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
+
+EVERYWHERE = "all"
+SCOPES = (EVERYWHERE, DOMESTIC, OUTSIDE)
+CONTENDER = ("candidate", "party")
+
+
+def scopes_of_location() -> Column:
+    """The scopes that a row counts in: all locations, and those of its own location_type."""
+    own = F.when(F.col("location_type").isin(DOMESTIC, OUTSIDE), F.col("location_type"))
+    return F.array_compact(F.array(F.lit(EVERYWHERE), own))
+
+
+def leading_first() -> list[Column | str]:
+    return [F.desc("votes"), *CONTENDER]
+
+
+def leaderboard(election: Election, within: Sequence[str] = ()) -> DataFrame:
+    """All parties (list ballot) or candidates with a party (constituency ballot), by name, with their `position`."""
+    return numbered(party_sums(election, within, CONTENDER), ["election_type", *within], leading_first())
+
+
+def top_results(election: Election, within: Sequence[str] = (), k: int = 10) -> DataFrame:
+    """The first k rows of each `leaderboard`, without sorting the rest."""
+    return top_per_group(party_sums(election, within, CONTENDER), ["election_type", *within], leading_first(), k)
+
+
+def party_leaderboard_by_scope(election: Election) -> DataFrame:
+    """Parties ranked overall, at domestic units and at outside sets. A window holds one row per party."""
+    by_type = party_sums(election, ["location_type"]).withColumn("scope", F.explode(scopes_of_location()))
+    ranking = Window.partitionBy("election_type", "scope").orderBy(F.desc("votes"), "party")
+    sums = summed(by_type, ["election_type", "scope", "party"], ["votes"])
+    return sums.withColumn("position", F.row_number().over(ranking))
+
+
+def place_party_votes(election: Election) -> DataFrame:
+    """Votes per ballot, place and trimmed party name. Several candidates of one party add up."""
+    trimmed_names = election.with_tables(parties=election.parties.withColumn("name", trim("name")))
+    return party_sums(trimmed_names.at_places(), PLACE).drop("vote_rows")
+
+
+def place_winners(election: Election) -> DataFrame:
+    """The leading party per ballot and place, whether it `tied`, and the number of `parties` with votes there."""
+    winner = F.min(F.struct((-F.col("votes")).alias("behind"), "party"))
+    last_of_the_best = F.max(F.struct("votes", "party"))
+    return place_party_votes(election).groupBy("election_type", *PLACE).agg(
+        winner.party.alias("party"),
+        F.max("votes").alias("votes"),
+        (winner.party != last_of_the_best.party).alias("tied"),
+        F.count("*").alias("parties"),
+    )
+
+
+def constituency_winners(election: Election) -> DataFrame:
+    """Each constituency's leading candidate and `margin`.
+
+    `discrepancy` is its votes less its valid ballots. A race is `in_doubt` if that could cover the margin.
+    """
+    election = election.where(CONST)
+    votes = election.votes.selectExpr("location_key", "candidate_key AS cid", "votes_received AS votes")
+    sums = checkpoint(summed(locate(election, votes, CONSTITUENCY, ["votes"]), [*CONSTITUENCY, "cid"], ["votes"]))
+    runners = sums.join(election.candidates.selectExpr("cid", "name AS candidate", "party_number AS pid"), "cid")
+    leaders = top_per_group(runners, CONSTITUENCY, [F.desc("votes"), "candidate", "cid"], 2)
+    races = union_all(
+        leaders.join(election.parties.selectExpr("pid", "name AS party"), "pid", "left"),
+        sums.selectExpr(*CONSTITUENCY, "votes AS surplus"),
+        ballot_sums(election, CONSTITUENCY).selectExpr(*CONSTITUENCY, "-valid AS surplus"),
+    )
+    return (
+        races.groupBy(*CONSTITUENCY)
+        .agg(
+            F.expr("max(IF(position = 1, struct(cid, candidate, party, votes), NULL)) AS winner"),
+            F.expr("max(IF(position = 2, votes, NULL)) AS second_votes"),
+            F.sum("surplus").alias("discrepancy"),
+        )
+        .where("winner IS NOT NULL")
+        .selectExpr(*CONSTITUENCY, "winner.*", "winner.votes - second_votes AS margin", "discrepancy")
+        .selectExpr("*", "coalesce(margin <= abs(discrepancy), false) AS in_doubt")
+    )
+
+
+def split_ticket_gaps(election: Election) -> DataFrame:
+    """Per constituency and party with a candidate there: votes and share on each ballot, and the `vote_gap`."""
+    ballots = {"const": CONST, "list": LIST}
+    sides = (F.expr(f"sum(IF(election_type = '{ballot}', votes, 0)) AS {side}_votes") for side, ballot in ballots.items())
+    parties = party_sums(election, CONSTITUENCY, ["pid"]).groupBy(*CONSTITUENCY, "pid")
+    parties = parties.agg(*sides, F.max(F.col("election_type") == CONST).alias("has_candidate"))
+
+    def share(votes: str) -> Column:
+        whole = F.sum(votes).over(Window.partitionBy(*CONSTITUENCY))
+        return F.when(whole > 0, F.col(votes) / whole)
+
+    return (
+        parties.withColumns({f"{side}_share": share(f"{side}_votes") for side in ballots})
+        .withColumn("vote_gap", F.expr("const_votes - list_votes"))
+        .where("has_candidate")
+        .drop("has_candidate")
+    )
+
+
+def count_progress(election: Election) -> DataFrame:
+    """Each party's list votes, running total and `position` in every UTC hour in which such votes were loaded."""
+    election = election.where(LIST)
+    votes = election.votes.selectExpr("location_key", "source_file", "party_key AS pid", "votes_received AS hour_votes")
+    measure = ["hour_votes"]
+    loaded = election.ledger.where("processed_at IS NOT NULL")
+    loaded = loaded.select(F.col("filename").alias("source_file"), utc_hour("processed_at").alias("hour_start"))
+    timed = join_summed(locate(election, votes, [], measure), loaded, ["source_file"], measure)
+    hourly = checkpoint(summed(timed, ["hour_start", "pid"], measure).join(election.parties, "pid", "left_semi"))
+
+    # From here on the rows number at most parties x hours of the count, however many votes there are.
+    hours = hourly.agg(F.collect_set("hour_start")).scalar()
+    quiet_hours = hourly.select("pid").distinct().select("pid", F.explode(hours).alias("hour_start"))
+    grid = summed(union_all(hourly, quiet_hours), ["hour_start", "pid"], measure).fillna(0)
+    standing = Window.partitionBy("hour_start").orderBy(F.desc("running_votes"), "pid")
+    return grid.withColumn(
+        "running_votes", F.sum("hour_votes").over(Window.partitionBy("pid").orderBy("hour_start"))
+    ).withColumn("position", F.row_number().over(standing))

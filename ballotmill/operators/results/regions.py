@@ -1,0 +1,27 @@
+"""Strongholds: neighbouring places won by the same party."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.proximity import with_chain
+from ballotmill.operators.results.maps import points
+from ballotmill.operators.results.rankings import place_winners
+from ballotmill.vocabulary import LIST, PLACE
+
+
+def winner_regions(election: Election, sheet: DataFrame, ballot: str = LIST, reach_km: float = 6) -> DataFrame:
+    """Every place on the map with its winning party and its region, named by the region's smallest place.
+
+    A place lies at its smallest plausible point. A region is a chain of places with one winner, each at most
+    `reach_km` from the next.
+    """
+    plausible = points(sheet).where("abs(lat) <= 90 AND abs(lon) <= 180")
+    positions = first_per_group(plausible, PLACE, ["lat", "lon"])
+    winners = place_winners(election.where(ballot)).select(*PLACE, "party", "votes").join(positions, list(PLACE))
+    place = F.struct(*PLACE)
+    totals = {"first": (F.min, place), "region_places": (F.sum, F.lit(1)), "region_votes": (F.sum, "votes")}
+    return with_group_values(with_chain(winners, "party", reach_km), ["chain"], place, totals).selectExpr(
+        *PLACE, "party", *(f"first.{name} AS region_{name}" for name in PLACE), "region_places", "region_votes"
+    )

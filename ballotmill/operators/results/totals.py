@@ -1,0 +1,86 @@
+"""The sums that all results start from. A fact counts only if it is located: its location_key is a selected lid."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import join_summed, summed
+from ballotmill.operators.shaping import union_all
+from ballotmill.schemas import MEASURES
+from ballotmill.vocabulary import CONST, LIST
+
+UNIT_KEY = ("location_key", "election_type")
+BALLOT_SUMS = ("stats_rows", *MEASURES)
+VOTE_SUMS = ("vote_rows", "votes")
+
+
+def locate(election: Election, facts: DataFrame, levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Swap the location_key of additive facts for these columns of their location."""
+    keyed = election.locations.select(F.col("lid").alias("location_key"), *levels)
+    return join_summed(facts, keyed, ["location_key"], measures).drop("location_key")
+
+
+def _measures(ballot_stats: DataFrame) -> DataFrame:
+    measures = (f"CAST({column} AS bigint) AS {name}" for name, column in MEASURES.items())
+    return ballot_stats.selectExpr(*UNIT_KEY, "1 AS stats_rows", *measures)
+
+
+def located_ballots(election: Election, levels: Sequence[str]) -> DataFrame:
+    """Additive rows of election_type, the levels and `BALLOT_SUMS`."""
+    return locate(election, _measures(election.ballot_stats), levels, BALLOT_SUMS)
+
+
+def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
+    """The six measures and `stats_rows` per ballot and combination of levels."""
+    return summed(located_ballots(election, levels), ["election_type", *levels], BALLOT_SUMS)
+
+
+def _ballot_lines(election: Election) -> DataFrame:
+    """What a vote can be for, with its `pid`. One key for both ballots spares a join on a mostly null column."""
+    lines = []
+    if LIST in election.ballots or not election.ballots:
+        columns = ("CAST(pid AS string) AS line", "pid", "CAST(NULL AS string) AS candidate")
+        lines.append(election.parties.selectExpr(f"'{LIST}' AS election_type", *columns))
+    if CONST in election.ballots:
+        columns = ("cid AS line", "party_number AS pid", "name AS candidate")
+        lines.append(election.candidates.selectExpr(f"'{CONST}' AS election_type", *columns))
+    return union_all(*lines)
+
+
+def party_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
+    """Additive rows of located votes that have a party: election_type, the levels, pid, party, candidate, `VOTE_SUMS`.
+
+    A list vote's party is its party_key's, and a constituency vote's is its candidate's.
+    """
+    line = f"IF(election_type = '{LIST}', CAST(party_key AS string), candidate_key) AS line"
+    votes = election.votes.selectExpr(*UNIT_KEY, line, "1 AS vote_rows", "votes_received AS votes")
+    located = locate(election, votes, levels, VOTE_SUMS)
+    lined = join_summed(located, _ballot_lines(election), ["election_type", "line"], VOTE_SUMS).drop("line")
+    return join_summed(lined, election.parties.selectExpr("pid", "name AS party"), ["pid"], VOTE_SUMS)
+
+
+def party_sums(election: Election, levels: Sequence[str] = (), per: Sequence[str] = ("party",)) -> DataFrame:
+    """`votes` and `vote_rows` per ballot, combination of levels and any of pid, party and candidate."""
+    return summed(party_vote_rows(election, levels), ["election_type", *levels, *per], VOTE_SUMS)
+
+
+def unit_sums(votes: DataFrame, ballot_stats: DataFrame) -> DataFrame:
+    """Both facts summed per non-null location_key and election_type; a fact with no rows there gives nulls.
+
+    `lowest` is the smallest single count. Uniting the facts before summing takes one small shuffle, cannot
+    multiply rows as a join could, and works on streams as well.
+    """
+    facts = union_all(
+        votes.selectExpr(*UNIT_KEY, "votes_received AS votes", "votes_received AS lowest"),
+        _measures(ballot_stats).withColumn("lowest", F.least(*MEASURES)),
+    )
+    sums = (F.expr(f"sum({name}) AS {name}") for name in ("votes", *MEASURES))
+    return facts.where("location_key IS NOT NULL").groupBy(*UNIT_KEY).agg(*sums, F.min("lowest").alias("lowest"))
+
+
+def located_unit_sums(election: Election) -> DataFrame:
+    """`unit_sums` of the selected locations, with those locations' columns and 0 for a missing fact."""
+    units = unit_sums(election.votes, election.ballot_stats).fillna(0)
+    return units.join(election.locations.withColumnRenamed("lid", "location_key"), "location_key")

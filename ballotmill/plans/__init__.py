@@ -1,0 +1,5 @@
+"""Ready-made jobs and reports over a folder of tables. Each is a function of (spark, data_dir).
+
+A plan that writes takes an `out_dir` as well; without one it uses a new folder below spark.checkpoint.dir.
+A .sql file of a plan's name, beside its module, states the same result in DuckDB's SQL for the tests.
+"""

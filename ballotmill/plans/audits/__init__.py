@@ -1,0 +1 @@
+"""Plans for the consistency of a loaded election."""

@@ -1,0 +1 @@
+"""Plans for scanned forms, OCR replies and the counts read from them."""

@@ -1,0 +1,116 @@
+"""From scans and OCR replies to counts and CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ballotmill.jobs.forms import digitize_forms, prepare_pages
+from ballotmill.jobs.ingest import load_new_files
+from ballotmill.operators.forms import coverage, extraction, replies, scans
+from ballotmill.operators.results.totals import party_vote_rows
+from ballotmill.operators.shaping import spread
+from ballotmill.sources.file_tree import FileTree
+from ballotmill.sources.store import Store
+from ballotmill.sources.table_set import Snapshot
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import checkpoint, new_folder
+
+_DIGITIZED = (
+    "form_id",
+    "header_counts",
+    "scores",
+    "CAST(recovered AS int) AS recovered",
+    "CAST(mismatches AS int) AS mismatches",
+    "verdict",
+)
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
+
+
+def _forms_with_pages(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
+    chosen = scans.chosen_forms(read_table(spark, data_dir, "form_scans"))
+    return extraction.with_pages(chosen, replies.latest_readings(replies.decode_replies(responses)))
+
+
+def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *templates: str) -> Snapshot:
+    out_dir = out_dir or new_folder(spark, "digitized")
+    return digitize_forms(
+        read_table(spark, data_dir, "form_scans"),
+        _responses(spark, data_dir),
+        csv_dir=f"{out_dir}/csv",
+        report_dir=f"{out_dir}/report",
+        **{name: read_table(spark, data_dir, name) for name in templates},
+    )
+
+
+def catalog_form_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scanned form with its unit and ballot, and whether it is the scan chosen for them."""
+    return scans.catalog_scans(read_table(spark, data_dir, "form_scans"))
+
+
+def prepare_form_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the counted pages of chosen forms as black-and-white images for OCR, and describe each."""
+    report = prepare_pages(read_table(spark, data_dir, "form_scans"), out_dir or new_folder(spark, "pages"))
+    return report.read("pages").selectExpr("form_id", "page_no", "problem IS NULL AS usable", "height", "width", "black_pixels")
+
+
+def decode_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct OCR reply with its outcome and text, and whether it is its page's current reading."""
+    decoded = checkpoint(replies.distinct_replies(replies.decode_replies(_responses(spark, data_dir))))
+    return replies.mark_current(decoded).select(
+        "response_id", "form_id", "page_no", "outcome", "page_text", "failed_results", "is_current"
+    )
+
+
+def failed_ocr_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OCR replies that failed in whole or in part, with the service's error messages."""
+    return replies.failed_replies(replies.decode_replies(_responses(spark, data_dir)))
+
+
+def pages_to_reread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The needed pages that must go to OCR again, and why."""
+    forms = checkpoint(_forms_with_pages(spark, data_dir, _responses(spark, data_dir)))
+    return coverage.pages_to_reread(forms, read_table(spark, data_dir, "ocr_responses"))
+
+
+def extract_header_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight ballot-accounting counts of each form's first page, in digits and in words."""
+    forms = _forms_with_pages(spark, data_dir, _responses(spark, data_dir).where("page_no = 1"))
+    return extraction.header_counts(forms).select("form_id", "slot", "digit", "word", "phrases")
+
+
+def extract_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballot number, score digits and score word of every numbered table row on the needed pages."""
+    return extraction.score_rows(_forms_with_pages(spark, data_dir, _responses(spark, data_dir)))
+
+
+def assemble_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line printed on a chosen form, with its last reading on any page."""
+    forms = _forms_with_pages(spark, data_dir, _responses(spark, data_dir))
+    lines = extraction.template_lines(forms, *(read_table(spark, data_dir, name) for name in ("parties", "rosters")))
+    return extraction.assemble_scores(lines.drop("unit_folder", "election_type"), extraction.score_rows(forms))
+
+
+def digitize_list_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract, validate and export every fully read party-list form. One row per form."""
+    return _digitize(spark, data_dir, out_dir, "parties").read("forms").selectExpr(*_DIGITIZED, "check_path", "score_path")
+
+
+def digitize_constituency_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract, validate and export every read constituency form that has a roster. One row per form."""
+    forms = _digitize(spark, data_dir, out_dir, "rosters").read("forms")
+    return forms.selectExpr(*_DIGITIZED, "suggested_valid", "check_path", "score_path")
+
+
+def forms_to_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole chain: OCR replies to CSV files, those into a new store, and from it the parties ranked per ballot."""
+    out_dir = out_dir or new_folder(spark, "count")
+    _digitize(spark, data_dir, out_dir, "parties", "rosters")
+    store = Store(spark, f"{out_dir}/store")
+    load_new_files(store, FileTree(spark, f"{out_dir}/csv", split_depth=1))
+    parties = party_vote_rows(store.election(), ["lid"]).groupBy("election_type", "party")
+    ranking = Window.partitionBy("election_type").orderBy(F.desc("votes"), "party")
+    return parties.agg(F.sum("votes").alias("votes"), F.count_distinct("lid").alias("units")).withColumn(
+        "position", F.row_number().over(ranking)
+    )

@@ -1,0 +1,93 @@
+"""Checks on the counts already read from forms, and their export."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotmill.jobs.forms import export_forms, validate_entries
+from ballotmill.operators.forms import entries, findings, verdicts
+from ballotmill.operators.shaping import spread
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import new_folder
+from ballotmill.vocabulary import BALLOTS, CONST, LIST
+
+_DIAGNOSIS = ("unit_folder", "total", "valid", "expected_valid", "header_ok", "turnout_ok", "verdict")
+
+
+def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    """The entries with their settled counts; of the given ballots only, if any are named."""
+    read = spread(read_table(spark, data_dir, "form_entries"), "entry_id")
+    return entries.check_entries(entries.with_digits(read.where(F.col("election_type").isin(*ballots)) if ballots else read))
+
+
+def correct_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct number word with its corrected spelling and its value."""
+    return entries.correct_words(read_table(spark, data_dir, "form_entries").select("word").dropna().distinct())
+
+
+def frequent_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspellings behind at least 1% of all misspelled words: candidates for the known fixes."""
+    return entries.frequent_misspellings(read_table(spark, data_dir, "form_entries"))
+
+
+def recover_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's count: its digits, or the value of its word where those are unreadable."""
+    return checked_entries(spark, data_dir).select("entry_id", "digit", "word_value", "final_count", "recovered")
+
+
+def word_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive counts whose corrected word is not the standard spelling of their digits."""
+    differing = checked_entries(spark, data_dir).where("word_differs")
+    return differing.selectExpr("entry_id", "final_count", "coalesce(corrected, '') AS corrected_word", "expected_word")
+
+
+def cross_check_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry classed as ok, recovered, unreadable or in conflict, by the values of its digits and its word."""
+    return entries.cross_check(checked_entries(spark, data_dir)).selectExpr(
+        "entry_id", "status", "mismatch", "IF(status = 'conflict', expected_word, NULL) AS expected_word"
+    )
+
+
+def diagnose_list_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each party-list form's header, scores, both or neither are wrong."""
+    return verdicts.diagnose_forms(checked_entries(spark, data_dir, LIST)).select(*_DIAGNOSIS)
+
+
+def diagnose_constituency_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each constituency form's verdict, with a suggested valid count where that one was misread."""
+    return verdicts.diagnose_forms(checked_entries(spark, data_dir, CONST)).select(*_DIAGNOSIS, "suggested_valid")
+
+
+def suspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Party scores above their form's valid ballots, with the shorter numbers hidden in them."""
+    suspects = verdicts.suspect_scores(checked_entries(spark, data_dir))
+    return suspects.select("entry_id", "unit_folder", "line_no", "final_count", "valid", "repairs")
+
+
+def repairs_closing_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-score repairs, each with its evidence, that would make a form with a sound header add up."""
+    checked = checked_entries(spark, data_dir, *BALLOTS)
+    counts = checked.select("entry_id", *verdicts.FORM_KEY, "entry_kind", "line_no", "word_value", "final_count")
+    return verdicts.closing_repairs(counts).select("entry_id", "final_count", "proposed", "evidence", "only_repair")
+
+
+def form_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for rechecking: one row per spelling fix, recovery, unreadable count, mismatch and suspect score."""
+    return findings.list_findings(checked_entries(spark, data_dir, *BALLOTS))
+
+
+def form_quality_by_constituency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many forms of each constituency and ballot need a second look."""
+    return findings.quality_by_constituency(findings.review_forms(checked_entries(spark, data_dir, *BALLOTS)))
+
+
+def validate_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write cleaned entries, findings and verdicts. One row per form with its numbers of findings."""
+    read = spread(read_table(spark, data_dir, "form_entries"), "entry_id")
+    forms = validate_entries(read, out_dir or new_folder(spark, "validation")).read("forms")
+    counts = ("entries", "spelling_fixes", "recovered", "unreadable", "mismatches", "suspects")
+    return forms.select(*verdicts.FORM_KEY, *counts, "verdict")
+
+
+def export_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each form's check and score CSV under the names and layouts that the loader reads. One row per file."""
+    return export_forms(checked_entries(spark, data_dir), out_dir or new_folder(spark, "export")).drop("written")

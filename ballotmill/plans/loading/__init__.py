@@ -1,0 +1 @@
+"""Plans for tally files and the store."""

@@ -1,0 +1,64 @@
+"""What the tally files hold, and what a load would make of them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotmill.functions.paths import LEVELS
+from ballotmill.functions.text import trim
+from ballotmill.operators.loading import facts, inspection, names, records
+from ballotmill.operators.loading.party_names import resolve_parties
+from ballotmill.operators.shaping import spread
+from ballotmill.sources.table_set import TableSet
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import checkpoint, new_folder
+
+
+def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed folder tree, dealt out for parsing."""
+    return spread(read_table(spark, data_dir, "tally_files"), "file_path")
+
+
+def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that the ledger does not have, read and judged."""
+    ledger = read_table(spark, data_dir, "processed_files")
+    return inspection.inspect_files(inspection.new_files(tally_files(spark, data_dir), ledger))
+
+
+def parse_tally_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geography, location key, ballot and kind of every tally file whose name parses."""
+    parsed = names.with_name_fields(names.csv_files(read_table(spark, data_dir, "tally_files"))).where("name_parses")
+    return parsed.select("file_path", *LEVELS, "election_type", "file_kind", "location_type", "lid")
+
+
+def read_tally_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records of every readable CSV file, as text, with their file and position."""
+    files = records.with_records(names.csv_files(tally_files(spark, data_dir)))
+    return records.numbered_records(files, "records", "file_path")
+
+
+def triage_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A dry run of the load: each file's outcome. Bad names and failed files are logged to `load_failures`."""
+    inspected = checkpoint(inspected_new_files(spark, data_dir).select("file_path", "filename", "name_parses", "error"))
+    log = TableSet(spark, out_dir or new_folder(spark, "triage")).begin()
+    log.append("load_failures", inspection.failure_log(inspected))
+    log.commit()
+    listing, ledger = (read_table(spark, data_dir, name) for name in ("tally_files", "processed_files"))
+    return inspection.triage_outcomes(listing, ledger, inspected)
+
+
+def load_ballot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six ballot measures of every new check file."""
+    return facts.ballot_stats_rows(inspection.accepted_files(inspected_new_files(spark, data_dir)))
+
+
+def load_vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote facts of every new score file, for both ballots."""
+    return facts.vote_rows(inspection.accepted_files(inspected_new_files(spark, data_dir)))
+
+
+def resolve_party_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every party name typed beside a candidate, how often it occurs, and the party that it resolves to."""
+    typed = read_tally_rows(spark, data_dir).select(trim("candidate_party").alias("party_text")).dropna()
+    texts = checkpoint(typed.groupBy("party_text").agg(F.count("*").alias("records")))
+    resolved = resolve_parties(texts, read_table(spark, data_dir, "parties"))
+    return texts.join(resolved, "party_text", "left").fillna({"matched_by": "none"})

@@ -1,0 +1,154 @@
+"""Jobs that change a store, each with a summary that is read back from it.
+
+The store is made at `out_dir` and adopts the tables of `data_dir` where they lie; those are never changed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotmill.functions.paths import base_name
+from ballotmill.jobs import ingest, maintenance
+from ballotmill.jobs.commands import StoreConfig, run_store_command
+from ballotmill.operators.loading import summaries
+from ballotmill.operators.shaping import union_all
+from ballotmill.plans.loading.files import tally_files
+from ballotmill.schemas import STORE_TABLES
+from ballotmill.sources.file_tree import PackedFiles
+from ballotmill.sources.store import Store
+from ballotmill.sources.tables import read_table, table_path
+from ballotmill.sources.workspace import checkpoint, new_folder
+
+
+def adopting_store(spark: SparkSession, data_dir: str, out_dir: str | None, names: Sequence[str] = STORE_TABLES) -> Store:
+    return Store(spark, out_dir or new_folder(spark, "store")).adopt(data_dir, names)
+
+
+def _packed(spark: SparkSession, data_dir: str) -> PackedFiles:
+    return PackedFiles(tally_files(spark, data_dir))
+
+
+def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Initialise an empty store and one with three tables, twice each: which tables were made, and their rows."""
+    out_dir = out_dir or new_folder(spark, "stores")
+    reports = []
+    for name, present in {"fresh": (), "partial": ("locations", "parties", "votes")}.items():
+        store = adopting_store(spark, data_dir, f"{out_dir}/{name}", present)
+        created = F.col("table_name").isin(store.initialise()).alias("created")
+        store.initialise()
+        sizes = summaries.table_sizes(store.election())
+        reports.append(sizes.select(F.lit(name).alias("store"), "table_name", created, F.col("rows").alias("row_count")))
+    return union_all(*reports)
+
+
+def ingest_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all tally files into an empty store. One row per loaded file with what it added."""
+    store = Store(spark, out_dir or new_folder(spark, "store"))
+    ingest.load_new_files(store, _packed(spark, data_dir))
+    return summaries.ledger_summary(store.election())
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the new tally files to the store, and run the load again, which adds nothing. One row per location."""
+    store, files = adopting_store(spark, data_dir, out_dir), _packed(spark, data_dir)
+    before = store.election()
+    ingest.load_new_files(store, files)
+    ingest.load_new_files(store, files)
+    after = store.election()
+    locations = summaries.marking_new(after.locations.select("lid"), before.locations, "lid")
+    return summaries.with_fact_totals(locations, "lid", after, "location_key")
+
+
+def resume_stopped_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A recovery drill: stop a load after its first facts, then start again. One row per table."""
+    store, files = adopting_store(spark, data_dir, out_dir), _packed(spark, data_dir)
+    before, visible = store.election(), store.snapshot().parts
+    with ingest.begin_load(store, files) as stopped:
+        stopped.write_ballot_stats()
+
+    restarted = Store(spark, store.folder.path)
+    if restarted.snapshot().parts != visible:
+        raise RuntimeError("readers can see part of an unfinished load")
+    ingest.load_new_files(restarted, files)
+    return summaries.table_changes(before, restarted.election()).drop("files_after")
+
+
+def delete_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove from the store all that was loaded under the names of the tally files. One row per table."""
+    store = adopting_store(spark, data_dir, out_dir)
+    before = store.election()
+    maintenance.delete_files(store, read_table(spark, data_dir, "tally_files").select(base_name("file_path")))
+    return summaries.table_changes(before, store.election())
+
+
+def reload_corrected_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the facts of files edited since their load. One row per correction with its facts before and after."""
+    store = adopting_store(spark, data_dir, out_dir)
+    before = store.election()
+    with ingest.begin_reload(store, _packed(spark, data_dir)) as reload:
+        corrections = checkpoint(reload.accepted.select("filename", "file_path"))
+        reload.finish(replacing=True)
+    for when, election in {"old": before, "new": store.election()}.items():
+        corrections = summaries.with_fact_totals(corrections, "filename", election, "source_file").selectExpr(
+            *corrections.columns, f"stats_rows + vote_rows AS {when}_rows", f"valid_ballots + votes AS {when}_total"
+        )
+    return corrections.select("filename", "file_path", "old_rows", "new_rows", "old_total", "new_total")
+
+
+def relink_candidate_parties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair partyless candidates from all score files. One row per candidate."""
+    store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties"))
+    orphans = store.read("candidates").selectExpr("cid", "party_number IS NULL AS was_partyless")
+    after = maintenance.relink_candidates(store, _packed(spark, data_dir)).read("candidates")
+    return after.join(orphans, "cid").selectExpr("cid", "party_number", "was_partyless AND isnotnull(party_number) AS relinked")
+
+
+def upsert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the locations that new files mention. Returns the whole table."""
+    store = adopting_store(spark, data_dir, out_dir, ("locations", "processed_files"))
+    before = store.read("locations")
+    with ingest.begin_load(store, _packed(spark, data_dir)) as load:
+        load.write_locations()
+    return summaries.marking_new(load.commit().read("locations"), before, "lid")
+
+
+def upsert_parties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the party numbers that new party-list files mention. Returns the whole table."""
+    store = adopting_store(spark, data_dir, out_dir, ("parties", "processed_files"))
+    before = store.read("parties")
+    with ingest.begin_load(store, _packed(spark, data_dir)) as load:
+        load.write_parties()
+    return summaries.marking_new(load.commit().read("parties"), before, "pid")
+
+
+def upsert_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the candidates that new files mention, and fill missing parties. Returns all, with what happened to each."""
+    store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties", "processed_files"))
+    before = store.read("candidates").selectExpr("cid", "cid AS stored_cid", "party_number AS stored_party")
+    with ingest.begin_load(store, _packed(spark, data_dir)) as load:
+        load.write_parties_and_candidates()
+    action = F.when(F.isnull("stored_cid"), "inserted").when(F.expr("party_number <=> stored_party"), "kept").otherwise("filled")
+    after = load.commit().read("candidates").join(before, "cid", "left")
+    return after.select("stored_cid", "name", "candidate_number", "party_number", action.alias("action"))
+
+
+def run_store_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A day of store upkeep: init, load, delete one file, relink, load again. One row per call with the table sizes."""
+    store = adopting_store(spark, data_dir, out_dir)
+    config = StoreConfig(store.folder.path, table_path(data_dir, "tally_files"))
+    names = read_table(spark, data_dir, "tally_files").select(base_name("file_path").alias("filename"))
+    loaded_before = names.join(store.read("processed_files"), "filename", "left_semi").agg(F.min("filename")).first()[0]
+    calls = (
+        {"init": True, "fix_parties": True},
+        {},
+        {"fix_parties": True, "delete": loaded_before or "no such file.csv"},
+        {"fix_parties": True},
+        {},
+    )
+    reports = []
+    for call_no, options in enumerate(calls, start=1):
+        action = run_store_command(spark, config, **options)
+        status = summaries.store_status(store.election())
+        reports.append(status.select(F.lit(call_no).alias("call_no"), F.lit(action).alias("action"), "*"))
+    return union_all(*reports)

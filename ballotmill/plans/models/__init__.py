@@ -1,0 +1 @@
+"""Plans for what can be learned or fitted from the data."""

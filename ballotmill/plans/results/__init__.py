@@ -1,0 +1 @@
+"""Plans for turnout, rankings and maps."""

@@ -1,0 +1,37 @@
+"""The .sql files beside the plans, as self-contained DuckDB statements over views named after the tables.
+
+A file whose first line is `-- with: a, b` may read the files a.sql and b.sql as tables.
+"""
+
+import re
+from graphlib import TopologicalSorter
+from pathlib import Path
+from string import Template
+
+from ballotmill import vocabulary as V
+from ballotmill.functions.text import WHITE_SPACE
+
+_CONSTANTS = {
+    "list": f"'{V.LIST}'",
+    "const": f"'{V.CONST}'",
+    "domestic": f"'{V.DOMESTIC}'",
+    "outside": f"'{V.OUTSIDE}'",
+    "white_space": "concat(" + ", ".join(f"chr({ord(space)})" for space in WHITE_SPACE) + ")",
+}
+
+
+def stated_sql() -> dict[str, str]:
+    """Each file's statement under its name, with the files that it reads as common table expressions."""
+    files = Path(__file__).parent.rglob("*.sql")
+    texts = {file.stem: Template(file.read_text(encoding="utf-8")).safe_substitute(_CONSTANTS) for file in files}
+
+    def inputs_of(name: str) -> dict[str, list[str]]:
+        declared = re.match(r"-- with: (.+)", texts[name])
+        direct = declared.group(1).split(", ") if declared else []
+        return {name: direct} | {file: inputs for used in direct for file, inputs in inputs_of(used).items()}
+
+    def statement(name: str) -> str:
+        tables = (f"{used} AS (\n{texts[used]})" for used in TopologicalSorter(inputs_of(name)).static_order())
+        return f"WITH RECURSIVE {', '.join(tables)}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in sorted(texts)}

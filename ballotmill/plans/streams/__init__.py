@@ -1,0 +1 @@
+"""Plans for the streaming jobs, fed by replaying the tables."""

@@ -1,0 +1,55 @@
+"""The streaming jobs run over tables at rest, to backfill their results or rehearse a count.
+
+Each table arrives in several deliveries, and the job is stopped and restarted between them.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ballotmill.election import Election
+from ballotmill.operators.loading.summaries import with_fact_totals
+from ballotmill.plans.loading.store import adopting_store
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import new_folder
+from ballotmill.streaming import live
+from ballotmill.streaming.arrivals import replay
+
+
+def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the tally files in order of modification. One row per file that the stream added, with its facts."""
+    store = adopting_store(spark, data_dir, out_dir)
+    known = store.read("processed_files")
+    replay(spark, data_dir, ["tally_files"], partial(live.ingest_arriving_files, store=store), in_order_of="modified_at")
+    election = store.election()
+    added = election.ledger.select("filename").join(known, "filename", "left_anti")
+    return with_fact_totals(added, "filename", election, "source_file")
+
+
+def stream_party_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Party totals per province and ballot, kept current while vote rows arrive."""
+    totals = live.PartyTotals(spark, out_dir or new_folder(spark, "party-totals"))
+    replay(spark, data_dir, ["votes"], partial(totals.follow, election=Election.from_folder(spark, data_dir)))
+    return totals.read()
+
+
+def stream_unit_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each unit's status, kept current while its votes and its ballot accounting arrive separately."""
+    status = live.UnitStatus(spark, out_dir or new_folder(spark, "unit-status"))
+    replay(spark, data_dir, ["votes", "ballot_stats"], status.follow)
+    return status.read()
+
+
+def stream_ocr_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The OCR service's hourly volume and failures, from replies that come late and repeatedly."""
+    health = live.OcrHealth(spark, out_dir or new_folder(spark, "ocr-health"))
+    replay(spark, data_dir, ["ocr_responses"], health.follow)
+    return health.read()
+
+
+def stream_form_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each form's verdict as soon as its pages are all back from OCR, and again when one is reread."""
+    verdicts = live.FormVerdicts(spark, out_dir or new_folder(spark, "form-verdicts"))
+    static = {name: read_table(spark, data_dir, name) for name in ("form_scans", "parties", "rosters")}
+    replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
+    return verdicts.read()

@@ -1,0 +1 @@
+"""Structured Streaming jobs. No row is too late, and neither batch cuts nor restarts change a result."""

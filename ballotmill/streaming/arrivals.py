@@ -1,0 +1,71 @@
+"""Input streams, and the replay of a table at rest as one."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import Folder, literal_path
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import scratch_folder
+
+DELIVERIES = 3
+
+
+def table_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """The rows of the named table as Parquet files arrive at any depth below `folder`."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(literal_path(folder), recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files as they arrive below `folder`, in the form of `tally_files`.
+
+    Spark delivers a path only once, and passes over empty files and names that start with "_" or ".". A batch
+    load or reload of the same folder picks those up.
+    """
+    root = Folder(spark, folder).path
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(literal_path(root))
+    return files.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
+    )
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    in_order_of: str | None = None,
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Feed whole tables to a job, which `start` starts from one stream per table.
+
+    The job runs after each delivery, stops, and continues from its checkpoint. Rows are dealt to the
+    deliveries in turn, unless they are to come `in_order_of` a timestamp column.
+    """
+    folder = scratch_folder(spark)
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    with folder as root:
+        for name, rows in tables.items():
+            turn = F.monotonically_increasing_id() % deliveries
+            delivery = _period(rows, in_order_of, deliveries) if in_order_of else turn
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{root}/waiting/{name}")
+            folder.make(name)
+        streams = [table_stream(spark, name, f"{root}/{name}") for name in names]
+        for number in range(deliveries):
+            for name, rows in tables.items():
+                if folder.exists(waiting := f"waiting/{name}/delivery={number}"):
+                    folder.move(waiting, f"{name}/{number}")
+                else:
+                    rows.limit(0).write.parquet(f"{root}/{name}/{number}")
+            start(*streams).awaitTermination()
+
+
+def _period(rows: DataFrame, time: str, periods: int) -> Column:
+    """Which of some successive periods with about equally many rows a row belongs to."""
+    micros = F.unix_micros(time)
+    ends = rows.agg(F.percentile_approx(micros, [(period + 1) / periods for period in range(periods)])).first()[0]
+    return sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))

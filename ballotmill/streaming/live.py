@@ -1,0 +1,100 @@
+"""The streaming jobs. Each reuses the batch operators, so a stream and a table at rest give the same result.
+
+With `every`, such as "1 minute", a job keeps running; without, it works off what has arrived and stops. Since
+no row is ever too late, state grows with the keys seen: choose RocksDB as the state store on a cluster.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ballotmill.election import Election
+from ballotmill.jobs.ingest import load_new_files
+from ballotmill.operators.audits.reconciliation import unit_status
+from ballotmill.operators.forms import coverage, entries, extraction, replies, scans, verdicts
+from ballotmill.operators.results.totals import UNIT_KEY, party_sums
+from ballotmill.sources.file_tree import PackedFiles
+from ballotmill.sources.store import Store
+from ballotmill.sources.workspace import scratch_folder, written
+from ballotmill.streaming.result_table import ResultTable, start_batches
+from ballotmill.vocabulary import DEFAULT_YEAR
+
+
+def ingest_arriving_files(
+    files: DataFrame, store: Store, year: str = DEFAULT_YEAR, every: str | None = None
+) -> StreamingQuery:
+    """Load tally files as they arrive. Of sound files with one name the earliest wins; the ledger stops replays."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_new_files(store, PackedFiles(batch), year, preference=("modified_at", "file_path"))
+
+    return start_batches(files, load, f"{store.folder.path}/_stream", every)
+
+
+class OcrHealth(ResultTable):
+    """Hourly volume and failures of the OCR service. A late reply updates its own hour; a repeat counts once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["hour_start"])
+
+    def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+        hours = replies.hourly_health(replies.decode_replies(responses))
+        return start_batches(hours, self.upsert, self.checkpoint_dir, every)
+
+
+class UnitStatus(ResultTable):
+    """Whether each unit's votes and ballot accounting have both arrived, and agree. Either may come first."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, UNIT_KEY)
+
+    def follow(self, votes: DataFrame, ballot_stats: DataFrame, every: str | None = None) -> StreamingQuery:
+        units = unit_status(Election.from_frames(votes=votes, ballot_stats=ballot_stats))
+        return start_batches(units, self.upsert, self.checkpoint_dir, every)
+
+
+class PartyTotals(ResultTable):
+    """Votes per province, ballot and party.
+
+    Each batch is joined and summed as a batch job, where hot locations are pre-aggregated and adaptive
+    execution applies, and is then added to the small table of totals.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["province", "election_type", "party"])
+
+    def follow(self, votes: DataFrame, election: Election, every: str | None = None) -> StreamingQuery:
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self.accumulate(party_sums(election.with_tables(votes=batch), ["province"]), batch_id)
+
+        return start_batches(votes, add, self.checkpoint_dir, every)
+
+
+class FormVerdicts(ResultTable):
+    """The verdict of each form whose pages are all read, renewed whenever a page is read again.
+
+    The state holds the latest text of at most three pages per form. Only forms that a batch touches are
+    extracted and diagnosed again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["form_id"])
+
+    def follow(
+        self, responses: DataFrame, form_scans: DataFrame, parties: DataFrame, rosters: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        chosen = scans.chosen_forms(form_scans)
+
+        def diagnose(readings: DataFrame, batch_id: int) -> None:
+            with scratch_folder(readings.sparkSession) as scratch:
+                readings = written(readings, f"{scratch}/readings")
+                forms = coverage.form_readiness(extraction.with_pages(chosen, readings, "inner"), rosters)
+                ready = written(forms.where("problem IS NULL"), f"{scratch}/ready")
+                checked = entries.check_entries(extraction.extract_entries(ready, parties, rosters))
+                judged = verdicts.diagnose_forms(checked, ["form_id", "election_type"])
+                completion = ready.select("form_id", F.array_max("pages.answered_at").alias("completed_at"))
+                columns = ("form_id", "election_type", "total", "valid", "verdict", "completed_at")
+                self.upsert(judged.join(completion, "form_id").select(*columns), batch_id)
+
+        readings = replies.latest_readings(replies.decode_replies(responses))
+        return start_batches(readings, diagnose, self.checkpoint_dir, every)

@@ -1,0 +1,60 @@
+"""Keyed tables that a stream keeps current, readable at any time."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ballotmill.operators.grouping import first_per_group, summed
+from ballotmill.sources.table_set import Snapshot, TableSet
+
+_ROWS = "rows"
+
+
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint_dir: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch's new or updated rows to `handle`: `every` so often, or until all input so far is done."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+class ResultTable:
+    """One row per key below `root`, together with the checkpoint of the one stream that writes it."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = 32):
+        self._tables = TableSet(spark, root)
+        self._keys = keys
+        self._compact_after = compact_after
+        self.checkpoint_dir = f"{self._tables.folder.path}/_stream"
+
+    def read(self) -> DataFrame:
+        return self._latest(self._tables.snapshot()).drop("batch_id")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Let these rows replace those of the same keys. Writing a batch again does no harm.
+
+        Only the batch is written, and readers take each key's latest row. The batches are merged now and then.
+        """
+        change = self._tables.begin()
+        if len(change.base.parts.get(_ROWS, ())) >= self._compact_after:
+            change.replace(_ROWS, self._latest(change.base))
+        change.append(_ROWS, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        change.commit()
+
+    def accumulate(self, rows: DataFrame, batch_id: int) -> None:
+        """Add these rows to the running sums. The batch id is committed with them, so a replay adds nothing."""
+        change = self._tables.begin()
+        if batch_id <= change.notes.get("batch_id", -1):
+            return
+        if change.base.version:
+            rows = rows.unionByName(change.base.read(_ROWS))
+        change.replace(_ROWS, summed(rows, self._keys, [name for name in rows.columns if name not in self._keys]))
+        change.notes["batch_id"] = batch_id
+        change.commit()
+
+    def _latest(self, snapshot: Snapshot) -> DataFrame:
+        rows = snapshot.read(_ROWS)
+        return rows if len(snapshot.parts[_ROWS]) == 1 else first_per_group(rows, self._keys, [F.desc("batch_id")])
