@@ -63,14 +63,19 @@ def numeral_of(column: str) -> Column:
     )
 
 
-@cache
-def value_of(column: str) -> Column:
-    """The number that a text spells; null unless the spelling is the standard one."""
-    values = F.str_to_map(F.lit(",".join(f"{word}:{value}" for word, value in TERM_VALUES.items())))
-    values = values.cast("map<string,bigint>")
-    terms = F.regexp_extract_all(column, F.lit(longest_first([*TERM_VALUES, MILLION])), 0)
+def sum_of_terms(terms: Column) -> Column:
+    """Add up an array of `TERM_VALUES` words from the left; the word for million multiplies what came before."""
+    pairs = ",".join(f"{word}:{value}" for word, value in TERM_VALUES.items())
+    values = F.str_to_map(F.lit(pairs)).cast("map<string,bigint>")
 
     def add(total: Column, term: Column) -> Column:
         return F.when(term == MILLION, total * 10**6).otherwise(total + F.element_at(values, term))
 
-    return F.when(is_numeral(F.col(column)), F.aggregate(terms, F.lit(0).cast("bigint"), add))
+    return F.aggregate(terms, F.lit(0).cast("bigint"), add)
+
+
+@cache
+def value_of(column: str) -> Column:
+    """The number that a text spells; null unless the spelling is the standard one."""
+    terms = F.regexp_extract_all(column, F.lit(longest_first([*TERM_VALUES, MILLION])), 0)
+    return F.when(is_numeral(F.col(column)), sum_of_terms(terms))

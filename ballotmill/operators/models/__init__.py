@@ -1,0 +1 @@
+"""Models fitted on the whole data, each from sums that tasks compute in parts."""

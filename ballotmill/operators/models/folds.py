@@ -1,0 +1,12 @@
+"""Cross-fitting by form: an entry is scored only with labels from forms in other folds than its own."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.operators.forms.verdicts import FORM_KEY
+
+FOLDS = 5
+
+
+def with_fold(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("fold", F.pmod(F.xxhash64(*FORM_KEY), F.lit(FOLDS)))

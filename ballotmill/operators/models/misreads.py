@@ -1,0 +1,67 @@
+"""Which readable digits are nevertheless wrong, learned from hand-checked forms.
+
+The model is a probability tree over a few signals from the entry and its form. A node's risk is its share of
+misread entries, pulled toward its parent's risk where it has few examples (an m-estimate). Training is a
+single aggregation, and the model for one fold is the same counts without that fold's.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.operators.forms.verdicts import with_form_verdict
+from ballotmill.operators.models.folds import with_fold
+from ballotmill.sources.workspace import checkpoint
+
+# The splits of the tree from the root down. With the folds they make at most 5 * 4 * 2^6 leaves.
+SIGNALS = {
+    "word_says": """CASE
+        WHEN word_value = digit THEN 'same' WHEN word_value != digit THEN 'other'
+        WHEN corrected != '' THEN 'garbled' ELSE 'nothing' END""",
+    "own_part_adds_up": "IF(entry_kind = 'header', header_ok, total = valid)",
+    "is_header": "entry_kind = 'header'",
+    "other_part_adds_up": "IF(entry_kind = 'header', total = valid, header_ok)",
+    "word_closes_gap": "(abs(digit - word_value) IN (abs(total - valid), abs(expected_valid - valid))) IS TRUE",
+    "too_large": "digit > IF(entry_kind = 'header', 2 * least(eligible, allocated), valid)",
+    "is_zero": "digit = 0",
+}
+PRIOR_RISK, PRIOR_EXAMPLES = 0.02, 10
+
+
+def _held_out(count: str, node: list[str]) -> Column:
+    return F.sum(count).over(Window.partitionBy(*node)) - F.sum(count).over(Window.partitionBy(*node, "fold"))
+
+
+def misread_risks(checked: DataFrame) -> DataFrame:
+    """Per entry with a readable `digit`: whether it was `misread` (null if nobody checked), and the `risk` of it."""
+    signals = (f"{signal} AS {name}" for name, signal in SIGNALS.items())
+    readable = with_fold(with_form_verdict(checked)).where("digit IS NOT NULL")
+    examples = checkpoint(readable.selectExpr("entry_id", "digit", "checked_count != digit AS misread", "fold", *signals))
+
+    risk = F.lit(PRIOR_RISK)
+    for depth in range(1, len(SIGNALS) + 1):
+        node = list(SIGNALS)[:depth]
+        risk = (_held_out("wrong", node) + PRIOR_EXAMPLES * risk) / (_held_out("seen", node) + PRIOR_EXAMPLES)
+    leaf = ["fold", *SIGNALS]
+    leaves = examples.groupBy(*leaf).agg(F.count("misread").alias("seen"), F.count_if("misread").alias("wrong"))
+    scored = examples.join(F.broadcast(leaves.select(*leaf, risk.alias("risk"))), leaf)
+    return scored.select("entry_id", "digit", "misread", "risk")
+
+
+def risk_quality(scored: DataFrame) -> DataFrame:
+    """One row over the checked entries: their number, the misread ones, and the area under the ROC curve."""
+    by_risk = scored.where("misread IS NOT NULL").groupBy("risk")
+    by_risk = by_risk.agg(F.count_if("misread").alias("wrong"), F.expr("count_if(NOT misread) AS right"))
+
+    # There is at most one risk per leaf, so the whole curve is a short array.
+    ordered_pairs = """aggregate(
+        sort_array(collect_list(struct(risk, wrong, right))),
+        struct(0D AS right_below, 0D AS pairs),
+        (so_far, step) -> struct(
+            so_far.right_below + step.right AS right_below,
+            so_far.pairs + step.wrong * (so_far.right_below + step.right / 2) AS pairs)
+    ).pairs"""
+    return by_risk.selectExpr(
+        "coalesce(sum(wrong + right), 0) AS checked_entries",
+        "coalesce(sum(wrong), 0) AS misread_entries",
+        f"try_divide({ordered_pairs}, double(sum(wrong)) * sum(right)) AS held_out_auc",
+    )

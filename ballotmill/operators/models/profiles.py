@@ -1,0 +1,133 @@
+"""Polling units grouped by how they voted, with k-means on their party-list vote shares.
+
+One k-means run often ends in a poor optimum, and MLlib cannot be given its starting centres, so each restart
+there would cost many passes. Here a small sample picks the best of many starts (Bradley and Fayyad, "Refining
+initial points for k-means clustering", 1998), and Lloyd's iterations over all units then take a few passes.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.results.totals import party_sums
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import LIST
+
+SEEDING_SAMPLE, STARTS, SEEDING_STEPS = 2000, 20, 10
+MAX_PASSES = 100
+
+# Lloyd's iterations stop once no more than this share of the units changed cluster.
+SETTLED_SHARE = 0.002
+
+
+def unit_profiles(election: Election) -> DataFrame:
+    """Per location with positive list votes: their sum, and `shares` with an element for each party."""
+    election = election.where(LIST)
+    by_party = party_sums(election.with_tables(votes=election.votes.where("votes_received > 0")), ["lid"], ["pid"])
+    units = by_party.groupBy("lid").agg(
+        F.sum("votes").alias("votes"), F.expr("map_from_entries(collect_list(struct(pid, votes))) AS by_party")
+    )
+    party_list = election.parties.agg(F.sort_array(F.collect_list("pid"))).scalar()
+    return units.withColumn("pids", party_list).selectExpr(
+        "lid", "votes", "transform(pids, pid -> coalesce(by_party[pid], 0) / votes) AS shares"
+    )
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+    """Give each profile its `cluster_no` and its squared `distance` to that cluster's mean.
+
+    All clusters are non-empty; there are fewer only if there are fewer distinct profiles.
+    """
+    profiles = checkpoint(profiles)
+    sample = _seeding_sample(profiles, clusters, seed)
+    if not len(sample):
+        return profiles.selectExpr("lid", "votes", "0 AS cluster_no", "0D AS distance")
+
+    centres = _best_start(sample, min(clusters, len(np.unique(sample, axis=0))), np.random.default_rng(seed))
+    sizes, means, _ = _lloyd_pass(profiles, centres, centres, sample)
+    for _ in range(MAX_PASSES):
+        next_sizes, next_means, moved = _lloyd_pass(profiles, means, centres, sample)
+        if sizes.all() and moved <= SETTLED_SHARE * sizes.sum():
+            break
+        centres, sizes, means = means, next_sizes, next_means
+    return profiles.mapInArrow(partial(_assigned, centres, means), "lid string, votes bigint, cluster_no int, distance double")
+
+
+def _seeding_sample(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """A uniform sample, topped up with distinct profiles if it has too few to start every cluster."""
+    drawn = profiles.orderBy(F.xxhash64("lid", F.lit(seed))).limit(SEEDING_SAMPLE).select("shares").collect()
+    if len({tuple(row.shares) for row in drawn}) < clusters:
+        drawn += profiles.select("shares").distinct().orderBy("shares").limit(clusters).collect()
+    return np.array([row.shares for row in drawn])
+
+
+def _lloyd_pass(
+    profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray, sample: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Sizes and means of the clusters around `centres`, and how many units the `earlier` centres placed otherwise."""
+    parts = profiles.select("shares").mapInArrow(partial(_task_sums, centres, earlier), "cell bigint, amount double")
+    cells = sorted(parts.groupBy("cell").sum("amount").collect())
+    *sums, moved = (amount for _, amount in cells)
+    sums = np.reshape(sums, (len(centres), -1))
+    return sums[:, 0], _means(sums, sample), moved
+
+
+def _shares(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["shares"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def _task_sums(centres: np.ndarray, earlier: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for points in map(_shares, batches):
+        moved = np.sum(_nearest(points, centres) != _nearest(points, earlier))
+        amounts = np.append(_cluster_sums(points, centres), moved)
+        yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
+
+
+def _assigned(centres: np.ndarray, means: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = _shares(batch)
+        cluster = _nearest(points, centres).astype(np.int32)
+        distance = np.square(points - means[cluster]).sum(axis=1)
+        yield pa.record_batch({"lid": batch["lid"], "votes": batch["votes"], "cluster_no": cluster, "distance": distance})
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
+
+
+def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row per cluster: its number of points, then their sum."""
+    members = np.eye(len(centres))[_nearest(points, centres)]
+    return np.column_stack([members.sum(axis=0), members.T @ points])
+
+
+def _means(sums: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """Cluster means. An empty cluster starts again at the sampled profile that lies farthest from all others."""
+    placed = sums[:, 0] > 0
+    means = sums[:, 1:] / np.maximum(sums[:, :1], 1)
+    for empty in np.flatnonzero(~placed):
+        means[empty] = sample[_gaps(sample, means[placed]).argmax()]
+        placed[empty] = True
+    return means
+
+
+def _best_start(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    def refined_start() -> np.ndarray:
+        centres = random.choice(sample, 1)
+        while len(centres) < clusters:
+            gaps = _gaps(sample, centres)
+            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
+        for _ in range(SEEDING_STEPS):
+            centres = _means(_cluster_sums(sample, centres), sample)
+        return centres
+
+    return min((refined_start() for _ in range(STARTS)), key=lambda centres: _gaps(sample, centres).sum())

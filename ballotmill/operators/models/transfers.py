@@ -1,0 +1,130 @@
+"""How each party's list voters divided their constituency votes: an ecological regression.
+
+Ballots are secret, but the same voters cast both at every unit. Per constituency, this finds the shares, none
+negative and adding to 1 for each party, that best turn the units' list results into their candidate results
+(Goodman's regression, weighted by unit size). The shares are drawn toward the constituency's overall result,
+which is what a party too small to leave a trace ends up with. Like any inference from aggregates, it assumes
+that a party's voters behave alike across the units of a constituency.
+
+The fit needs only a parties x (parties + candidates) matrix of moments. Tasks sum it over their own units,
+so a constituency's units are never gathered.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.results.totals import line_vote_rows
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import CONST, CONSTITUENCY, LIST
+
+# The pull toward the overall result is as strong as this many voters of a party seen directly.
+PRIOR_VOTERS = 10.0
+TOLERANCE, MAX_STEPS = 1e-6, 5000
+
+_UNITS_AT_ONCE = 5000
+_MOMENTS = "province string, area string, pids array<string>, cids array<string>, moments array<double>"
+_SHARES = "province string, area string, pid bigint, cid string, units bigint, list_votes bigint, share double"
+
+
+def vote_transfers(election: Election) -> DataFrame:
+    """Per constituency, party and candidate: the `share` of the party's `list_votes` that went to the candidate.
+
+    Only the `units` with positive votes on both ballots are used.
+    """
+    positive = election.with_tables(votes=election.votes.where("votes_received > 0"))
+    unit = [*CONSTITUENCY, "lid"]
+    lines = summed(line_vote_rows(positive, unit), [*unit, "election_type", "line"], ["votes"])
+    results = (
+        F.expr(f"map_from_entries(collect_list(IF(election_type = '{ballot}', struct(line, votes), NULL))) AS {name}")
+        for name, ballot in (("pids", LIST), ("cids", CONST))
+    )
+    units = lines.groupBy(*unit).agg(*results).where("size(pids) > 0 AND size(cids) > 0")
+
+    # Sorting by range keeps a constituency's units together while letting a large one span many tasks.
+    moments = checkpoint(units).orderBy(*unit).mapInArrow(_task_moments, f"{_MOMENTS}, units bigint")
+    shares = moments.groupBy(*CONSTITUENCY).applyInPandas(_fit_constituency, _SHARES)
+    return (
+        shares.join(election.parties.selectExpr("pid", "name AS party"), "pid")
+        .join(election.candidates.selectExpr("cid", "name AS candidate"), "cid")
+        .select(*CONSTITUENCY, "pid", "party", "cid", "candidate", "units", "list_votes", "share")
+        .withColumn("estimated_votes", F.expr("share * list_votes"))
+    )
+
+
+def _share_matrix(results: list[list[tuple[str, int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted lines of some units' results on one ballot, the units' totals, and a row of shares per unit."""
+    lines, votes = zip(*(line for result in results for line in result))
+    lines, column = np.unique(lines, return_inverse=True)
+    matrix = np.zeros((len(results), len(lines)))
+    matrix[np.repeat(np.arange(len(results)), list(map(len, results))), column] = votes
+    totals = matrix.sum(axis=1, keepdims=True)
+    return lines, totals, matrix / totals
+
+
+def _moments(units: tuple[dict, ...]) -> dict:
+    pids, voters, x = _share_matrix([unit["pids"] for unit in units])
+    cids, _, y = _share_matrix([unit["cids"] for unit in units])
+    return {"pids": pids, "cids": cids, "moments": (voters * x).T @ np.hstack([x, y]), "units": len(units)}
+
+
+def _added(parts: Iterable[dict]) -> dict:
+    """Add up moments whose parties and candidates may differ."""
+    parts = list(parts)
+    pids, cids = (np.unique(np.concatenate([part[lines] for part in parts])) for lines in ("pids", "cids"))
+    total = np.zeros((len(pids), len(pids) + len(cids)))
+    for part in parts:
+        rows = np.searchsorted(pids, part["pids"])
+        columns = np.concatenate([rows, len(pids) + np.searchsorted(cids, part["cids"])])
+        total[np.ix_(rows, columns)] += part["moments"].reshape(len(rows), -1)
+    return {"pids": pids, "cids": cids, "moments": total.ravel(), "units": sum(part["units"] for part in parts)}
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    units = (unit for batch in batches for unit in batch.to_pylist())
+    for constituency, own_units in groupby(units, itemgetter(*CONSTITUENCY)):
+        moments = _added(map(_moments, batched(own_units, _UNITS_AT_ONCE)))
+        yield pa.RecordBatch.from_pylist([dict(zip(CONSTITUENCY, constituency)) | moments])
+
+
+def _fit_constituency(parts: pd.DataFrame) -> pd.DataFrame:
+    pids, cids, moments, units = _added(parts.to_dict("records")).values()
+    xx, xy = np.hsplit(moments.reshape(len(pids), -1), [len(pids)])
+    return pd.DataFrame(
+        {
+            **{level: parts[level].iloc[0] for level in CONSTITUENCY},
+            "pid": np.repeat(pids.astype(np.int64), len(cids)),
+            "cid": np.tile(cids, len(pids)),
+            "units": units,
+            "list_votes": np.repeat(np.rint(xx.sum(axis=1)).astype(np.int64), len(cids)),
+            "share": _least_squares_shares(xx, xy).ravel(),
+        }
+    )
+
+
+def _least_squares_shares(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
+    """Accelerated projected gradient descent. A row sum of the moments bounds the curvature along that party."""
+    overall = xy.sum(axis=0) / xy.sum()
+    xx, xy = xx + PRIOR_VOTERS * np.eye(len(xx)), xy + PRIOR_VOTERS * overall
+    curvature = xx.sum(axis=1, keepdims=True)
+    shares = ahead = np.tile(overall, (len(xx), 1))
+    for step in range(MAX_STEPS):
+        earlier, shares = shares, _onto_simplex(ahead - (xx @ ahead - xy) / curvature)
+        if np.abs(shares - ahead).max() < TOLERANCE:
+            break
+        ahead = shares + step / (step + 3) * (shares - earlier)
+    return shares
+
+
+def _onto_simplex(rows: np.ndarray) -> np.ndarray:
+    """The nearest rows that have no negative element and add to 1."""
+    excess = (np.cumsum(-np.sort(-rows), axis=1) - 1) / np.arange(1, rows.shape[1] + 1)
+    return np.maximum(rows - excess.max(axis=1, keepdims=True), 0)

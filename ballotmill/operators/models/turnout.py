@@ -1,0 +1,46 @@
+"""Expected turnout from a unit's constituency and size, and the units far from it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import with_group_values
+from ballotmill.sources.workspace import checkpoint
+from ballotmill.vocabulary import CONSTITUENCY, DOMESTIC, LIST
+
+SMALLEST_DEVIATION = 1e-6
+
+
+def turnout_outliers(election: Election, ballot: str = LIST, deviations: float = 3) -> DataFrame:
+    """Each plausible domestic ballot_stats row with its turnout `rate`, the `expected` one, and whether it is an `outlier`.
+
+    The model is least squares with an intercept per constituency and one slope on the logarithm of the
+    eligible voters. Centring both on their constituency's means removes the intercepts, however many there
+    are, and leaves a slope that three sums determine.
+    """
+    domestic = election.where(ballot, location_type=[DOMESTIC])
+    rows = (
+        domestic.ballot_stats.where("voters_turnout BETWEEN 1 AND total_voters")
+        .selectExpr("stat_id", "location_key", "voters_turnout / total_voters AS rate", "ln(total_voters) AS log_size")
+        .join(domestic.locations.selectExpr("lid AS location_key", *CONSTITUENCY), "location_key")
+    )
+    sums = {
+        "rows": (F.sum, F.lit(1)),
+        "rate_sum": (F.sum, "rate"),
+        "size_sum": (F.sum, "log_size"),
+        "smallest": (F.min, "log_size"),
+        "largest": (F.max, "log_size"),
+    }
+    centred = with_group_values(rows, CONSTITUENCY, F.shiftright("stat_id", 10), sums).selectExpr(
+        "stat_id",
+        "location_key",
+        "rate",
+        "IF(smallest = largest, 0, log_size - size_sum / rows) AS x",
+        "rate - rate_sum / rows AS y",
+    )
+    centred = checkpoint(centred)
+    xx, xy, yy = (mean or 0.0 for mean in centred.selectExpr("avg(x * x)", "avg(x * y)", "avg(y * y)").first())
+    slope = xy / xx if xx else 0.0
+    limit = max(deviations * max(yy - slope * xy, 0.0) ** 0.5, SMALLEST_DEVIATION)
+    residual = F.col("y") - slope * F.col("x")
+    return centred.withColumns({"expected": F.col("rate") - residual, "outlier": F.abs(residual) > limit}).drop("x", "y")

@@ -1,0 +1,91 @@
+"""Which number a garbled word stands for, learned from hand-checked forms.
+
+A word is cut into the syllables of numerals and the fragments left between them. Where a checked word differs
+from its true numeral in just one fragment, it shows what that fragment stands for: a syllable, or nothing at
+all, as for a trailing "votes". These repairs carry over to words that nobody has checked. A fragment never
+seen in training is taken for the nearest syllable.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.functions import numerals
+from ballotmill.functions.spelling import MAX_EDITS
+from ballotmill.functions.text import THAI, longest_first, text_array
+from ballotmill.operators.forms.entries import misspelled
+from ballotmill.operators.grouping import first_per_group, summed
+from ballotmill.operators.models.folds import FOLDS, with_fold
+from ballotmill.operators.shaping import union_all
+from ballotmill.sources.workspace import checkpoint
+
+# Syllables of the numerals that a polling unit's counts need, those in most numerals first; then the others.
+_TEN, _HUNDRED, _THOUSAND = numerals.POWERS[1:4]
+_COMMON = (_TEN, _HUNDRED, numerals.ZERO, *numerals.DIGITS, numerals.TWENTY.removesuffix(_TEN), numerals.FINAL_ONE, _THOUSAND)
+_SYLLABLES = (*_COMMON, *numerals.POWERS[4:], numerals.MILLION)
+
+
+def _with_pieces(words: DataFrame) -> DataFrame:
+    """One row per `piece` of each misspelling, with its index `at` among all its `pieces`. Only Thai is kept."""
+    syllable = longest_first(_SYLLABLES)
+    letters = F.regexp_replace("misspelling", f"[^{THAI}]", "")
+    pieces = F.regexp_extract_all(letters, F.lit(f"{syllable}|(?:(?!{syllable}).)++"), 0)
+    exploded = words.withColumn("pieces", pieces).select("*", F.posexplode("pieces").alias("at", "piece"))
+    return exploded.withColumn("is_fragment", ~F.array_contains(text_array(_SYLLABLES), F.col("piece")))
+
+
+def _learned_repairs(labelled: DataFrame) -> DataFrame:
+    """Per fold and fragment, the `repair` that the checked entries of the other folds most often show."""
+    lessons = (
+        _with_pieces(labelled.withColumn("truth", numerals.numeral_of("checked_count")))
+        .where("is_fragment AND size(pieces) <= length(truth)")
+        .selectExpr(
+            "*",
+            "array_join(slice(pieces, 1, at), '') AS head",
+            "array_join(slice(pieces, at + 2, size(pieces)), '') AS tail",
+        )
+        .selectExpr("*", "substr(truth, length(head) + 1, length(truth) - length(head || tail)) AS repair")
+        .where("head || repair || tail = truth")
+        .selectExpr("piece", "repair", "entries", f"explode(array_remove(sequence(0L, {FOLDS - 1}), fold)) AS fold")
+    )
+    support = summed(lessons, ["fold", "piece", "repair"], ["entries"])
+    return first_per_group(support, ["fold", "piece"], [F.desc("entries"), "repair"]).drop("entries")
+
+
+def _nearest_syllable(fragment: Column) -> Column:
+    """The syllable nearest to the fragment or, at half an edit more, to its start; nothing if none is near."""
+
+    def scored(syllable: Column, rank: Column) -> Column:
+        start = F.left(fragment, F.length(syllable))
+        edits = F.least(F.levenshtein(fragment, syllable), F.levenshtein(start, syllable) + 0.5)
+        return F.struct(edits, rank, F.when(edits <= MAX_EDITS, syllable).otherwise("").alias("repair"))
+
+    return F.array_min(F.transform(text_array(_COMMON), scored)).repair
+
+
+def _loose_value(column: str) -> Column:
+    """A numeral's value or, if the repairs did not give one, the sum of the distinct terms in the text."""
+    terms = F.array_distinct(F.regexp_extract_all(column, F.lit(longest_first(numerals.TERM_VALUES)), 0))
+    return F.coalesce(numerals.value_of(column), F.when(F.size(terms) > 0, numerals.sum_of_terms(terms)))
+
+
+def predict_word_values(entries: DataFrame) -> DataFrame:
+    """Per misspelled entry: its `misspelling`, `checked_count` and the `predicted` count, from the word alone."""
+    garbled = checkpoint(with_fold(misspelled(entries)).select("entry_id", "misspelling", "checked_count", "fold"))
+    word_key = ["misspelling", "fold"]
+    labelled = garbled.dropna(subset="checked_count").groupBy(*word_key, "checked_count").agg(F.count("*").alias("entries"))
+
+    pieces = _with_pieces(garbled.select(*word_key).distinct()).drop("pieces")
+    fragments = pieces.where("is_fragment").join(checkpoint(_learned_repairs(labelled)), ["fold", "piece"], "left")
+    repaired = union_all(
+        pieces.where("NOT is_fragment"), fragments.withColumn("piece", F.coalesce("repair", _nearest_syllable(F.col("piece"))))
+    )
+    words = repaired.groupBy(*word_key).agg(F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word"))
+    predictions = checkpoint(words.select(*word_key, _loose_value("word").alias("predicted")))
+    return garbled.join(predictions, word_key, "left").select("entry_id", "misspelling", "checked_count", "predicted")
+
+
+def word_value_quality(predicted: DataFrame) -> DataFrame:
+    """One row over the checked entries: their number and the share predicted right, no guess counting as wrong."""
+    return predicted.where("checked_count IS NOT NULL").selectExpr(
+        "count(*) AS checked_entries", "avg(int(predicted <=> checked_count)) AS held_out_accuracy"
+    )

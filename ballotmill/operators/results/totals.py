@@ -49,16 +49,22 @@ def _ballot_lines(election: Election) -> DataFrame:
     return union_all(*lines)
 
 
-def party_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
-    """Additive rows of located votes that have a party: election_type, the levels, pid, party, candidate, `VOTE_SUMS`.
+def line_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
+    """Additive rows of located votes for a known party or candidate.
 
-    A list vote's party is its party_key's, and a constituency vote's is its candidate's.
+    The columns are election_type, the levels, `line` (the party's or candidate's key), pid, candidate and
+    `VOTE_SUMS`. A list vote's pid is its party_key, and a constituency vote's is its candidate's party_number.
     """
     line = f"IF(election_type = '{LIST}', CAST(party_key AS string), candidate_key) AS line"
     votes = election.votes.selectExpr(*UNIT_KEY, line, "1 AS vote_rows", "votes_received AS votes")
     located = locate(election, votes, levels, VOTE_SUMS)
-    lined = join_summed(located, _ballot_lines(election), ["election_type", "line"], VOTE_SUMS).drop("line")
-    return join_summed(lined, election.parties.selectExpr("pid", "name AS party"), ["pid"], VOTE_SUMS)
+    return join_summed(located, _ballot_lines(election), ["election_type", "line"], VOTE_SUMS)
+
+
+def party_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
+    """The `line_vote_rows` that have a party, with its name as `party`."""
+    names = election.parties.selectExpr("pid", "name AS party")
+    return join_summed(line_vote_rows(election, levels).drop("line"), names, ["pid"], VOTE_SUMS)
 
 
 def party_sums(election: Election, levels: Sequence[str] = (), per: Sequence[str] = ("party",)) -> DataFrame:

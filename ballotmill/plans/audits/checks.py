@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.election import Election
 from ballotmill.operators.audits import lineage, namesakes, reconciliation, sampling
-from ballotmill.plans.loading.files import inspected_new_files
+from ballotmill.plans.inputs import inspected_new_files
 
 
 def reconcile_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

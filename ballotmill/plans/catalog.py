@@ -1,0 +1,23 @@
+"""Finding plans by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ballotmill.plans.audits import checks
+from ballotmill.plans.forms import reading, validation
+from ballotmill.plans.loading import files, store
+from ballotmill.plans.models import fits
+from ballotmill.plans.results import maps, rankings, turnout
+from ballotmill.plans.streams import replays
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the plan modules."""
+    return {
+        name: function
+        for module in (reading, validation, files, store, turnout, rankings, maps, checks, fits, replays)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

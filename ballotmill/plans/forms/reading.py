@@ -7,7 +7,7 @@ from ballotmill.jobs.forms import digitize_forms, prepare_pages
 from ballotmill.jobs.ingest import load_new_files
 from ballotmill.operators.forms import coverage, extraction, replies, scans
 from ballotmill.operators.results.totals import party_vote_rows
-from ballotmill.operators.shaping import spread
+from ballotmill.plans.inputs import ocr_responses
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Snapshot
@@ -24,10 +24,6 @@ _DIGITIZED = (
 )
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
-
-
 def _forms_with_pages(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
     chosen = scans.chosen_forms(read_table(spark, data_dir, "form_scans"))
     return extraction.with_pages(chosen, replies.latest_readings(replies.decode_replies(responses)))
@@ -37,7 +33,7 @@ def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *template
     out_dir = out_dir or new_folder(spark, "digitized")
     return digitize_forms(
         read_table(spark, data_dir, "form_scans"),
-        _responses(spark, data_dir),
+        ocr_responses(spark, data_dir),
         csv_dir=f"{out_dir}/csv",
         report_dir=f"{out_dir}/report",
         **{name: read_table(spark, data_dir, name) for name in templates},
@@ -57,7 +53,7 @@ def prepare_form_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def decode_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct OCR reply with its outcome and text, and whether it is its page's current reading."""
-    decoded = checkpoint(replies.distinct_replies(replies.decode_replies(_responses(spark, data_dir))))
+    decoded = checkpoint(replies.distinct_replies(replies.decode_replies(ocr_responses(spark, data_dir))))
     return replies.mark_current(decoded).select(
         "response_id", "form_id", "page_no", "outcome", "page_text", "failed_results", "is_current"
     )
@@ -65,29 +61,29 @@ def decode_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_ocr_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OCR replies that failed in whole or in part, with the service's error messages."""
-    return replies.failed_replies(replies.decode_replies(_responses(spark, data_dir)))
+    return replies.failed_replies(replies.decode_replies(ocr_responses(spark, data_dir)))
 
 
 def pages_to_reread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The needed pages that must go to OCR again, and why."""
-    forms = checkpoint(_forms_with_pages(spark, data_dir, _responses(spark, data_dir)))
+    forms = checkpoint(_forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir)))
     return coverage.pages_to_reread(forms, read_table(spark, data_dir, "ocr_responses"))
 
 
 def extract_header_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight ballot-accounting counts of each form's first page, in digits and in words."""
-    forms = _forms_with_pages(spark, data_dir, _responses(spark, data_dir).where("page_no = 1"))
+    forms = _forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir).where("page_no = 1"))
     return extraction.header_counts(forms).select("form_id", "slot", "digit", "word", "phrases")
 
 
 def extract_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot number, score digits and score word of every numbered table row on the needed pages."""
-    return extraction.score_rows(_forms_with_pages(spark, data_dir, _responses(spark, data_dir)))
+    return extraction.score_rows(_forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir)))
 
 
 def assemble_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line printed on a chosen form, with its last reading on any page."""
-    forms = _forms_with_pages(spark, data_dir, _responses(spark, data_dir))
+    forms = _forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir))
     lines = extraction.template_lines(forms, *(read_table(spark, data_dir, name) for name in ("parties", "rosters")))
     return extraction.assemble_scores(lines.drop("unit_folder", "election_type"), extraction.score_rows(forms))
 

@@ -1,11 +1,10 @@
 """Checks on the counts already read from forms, and their export."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ballotmill.jobs.forms import export_forms, validate_entries
 from ballotmill.operators.forms import entries, findings, verdicts
-from ballotmill.operators.shaping import spread
+from ballotmill.plans.inputs import checked_entries, form_entries
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import BALLOTS, CONST, LIST
@@ -13,12 +12,6 @@ from ballotmill.vocabulary import BALLOTS, CONST, LIST
 _DIAGNOSIS = ("unit_folder", "total", "valid", "expected_valid", "header_ok", "turnout_ok", "verdict")
 
 
-def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
-    """The entries with their settled counts; of the given ballots only, if any are named."""
-    read = spread(read_table(spark, data_dir, "form_entries"), "entry_id")
-    return entries.check_entries(entries.with_digits(read.where(F.col("election_type").isin(*ballots)) if ballots else read))
-
-
 def correct_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct number word with its corrected spelling and its value."""
     return entries.correct_words(read_table(spark, data_dir, "form_entries").select("word").dropna().distinct())
@@ -82,8 +75,7 @@ def form_quality_by_constituency(spark: SparkSession, data_dir: str) -> DataFram
 
 def validate_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write cleaned entries, findings and verdicts. One row per form with its numbers of findings."""
-    read = spread(read_table(spark, data_dir, "form_entries"), "entry_id")
-    forms = validate_entries(read, out_dir or new_folder(spark, "validation")).read("forms")
+    forms = validate_entries(form_entries(spark, data_dir), out_dir or new_folder(spark, "validation")).read("forms")
     counts = ("entries", "spelling_fixes", "recovered", "unreadable", "mismatches", "suspects")
     return forms.select(*verdicts.FORM_KEY, *counts, "verdict")
 

@@ -1,0 +1,44 @@
+"""The starting points that several plans share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotmill.operators.forms.entries import check_entries, with_digits
+from ballotmill.operators.loading.inspection import inspect_files, new_files
+from ballotmill.operators.shaping import spread
+from ballotmill.schemas import STORE_TABLES
+from ballotmill.sources.store import Store
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import new_folder
+
+
+def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
+
+
+def form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "form_entries"), "entry_id")
+
+
+def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "tally_files"), "file_path")
+
+
+def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    """The entries with their settled counts; of the given ballots only, if any are named."""
+    entries = form_entries(spark, data_dir)
+    return check_entries(with_digits(entries.where(F.col("election_type").isin(*ballots)) if ballots else entries))
+
+
+def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that the ledger does not have, read and judged."""
+    return inspect_files(new_files(tally_files(spark, data_dir), read_table(spark, data_dir, "processed_files")))
+
+
+def adopting_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, names: Sequence[str] = STORE_TABLES
+) -> Store:
+    """A new store that starts from these tables of `data_dir`."""
+    return Store(spark, out_dir or new_folder(spark, "store")).adopt(data_dir, names)

@@ -7,23 +7,12 @@ from ballotmill.functions.paths import LEVELS
 from ballotmill.functions.text import trim
 from ballotmill.operators.loading import facts, inspection, names, records
 from ballotmill.operators.loading.party_names import resolve_parties
-from ballotmill.operators.shaping import spread
+from ballotmill.plans.inputs import inspected_new_files, tally_files
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import checkpoint, new_folder
 
 
-def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed folder tree, dealt out for parsing."""
-    return spread(read_table(spark, data_dir, "tally_files"), "file_path")
-
-
-def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files that the ledger does not have, read and judged."""
-    ledger = read_table(spark, data_dir, "processed_files")
-    return inspection.inspect_files(inspection.new_files(tally_files(spark, data_dir), ledger))
-
-
 def parse_tally_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geography, location key, ballot and kind of every tally file whose name parses."""
     parsed = names.with_name_fields(names.csv_files(read_table(spark, data_dir, "tally_files"))).where("name_parses")

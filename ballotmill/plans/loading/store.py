@@ -3,8 +3,6 @@
 The store is made at `out_dir` and adopts the tables of `data_dir` where they lie; those are never changed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +11,13 @@ from ballotmill.jobs import ingest, maintenance
 from ballotmill.jobs.commands import StoreConfig, run_store_command
 from ballotmill.operators.loading import summaries
 from ballotmill.operators.shaping import union_all
-from ballotmill.plans.loading.files import tally_files
-from ballotmill.schemas import STORE_TABLES
+from ballotmill.plans.inputs import adopting_store, tally_files
 from ballotmill.sources.file_tree import PackedFiles
 from ballotmill.sources.store import Store
 from ballotmill.sources.tables import read_table, table_path
 from ballotmill.sources.workspace import checkpoint, new_folder
 
 
-def adopting_store(spark: SparkSession, data_dir: str, out_dir: str | None, names: Sequence[str] = STORE_TABLES) -> Store:
-    return Store(spark, out_dir or new_folder(spark, "store")).adopt(data_dir, names)
-
-
 def _packed(spark: SparkSession, data_dir: str) -> PackedFiles:
     return PackedFiles(tally_files(spark, data_dir))
 
@@ -33,8 +26,11 @@ def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None
     """Initialise an empty store and one with three tables, twice each: which tables were made, and their rows."""
     out_dir = out_dir or new_folder(spark, "stores")
     reports = []
-    for name, present in {"fresh": (), "partial": ("locations", "parties", "votes")}.items():
-        store = adopting_store(spark, data_dir, f"{out_dir}/{name}", present)
+    stores = {
+        "fresh": Store(spark, f"{out_dir}/fresh"),
+        "partial": adopting_store(spark, data_dir, f"{out_dir}/partial", ("locations", "parties", "votes")),
+    }
+    for name, store in stores.items():
         created = F.col("table_name").isin(store.initialise()).alias("created")
         store.initialise()
         sizes = summaries.table_sizes(store.election())

@@ -1,0 +1,53 @@
+"""Fitted and learned results."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ballotmill.election import Election
+from ballotmill.operators.models import misreads, profiles, transfers, turnout, word_values
+from ballotmill.plans.inputs import checked_entries
+from ballotmill.sources.table_set import TableSet
+from ballotmill.sources.tables import read_table
+from ballotmill.sources.workspace import new_folder
+
+log = logging.getLogger(__name__)
+
+
+def _published(predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], out_dir: str | None) -> DataFrame:
+    """Publish `predictions` with their `quality` on held-out forms, which is logged as well."""
+    spark = predictions.sparkSession
+    out_dir = out_dir or new_folder(spark, "model")
+    report = TableSet(spark, out_dir).begin()
+    predictions = report.replace("predictions", predictions)
+    figures = report.replace("quality", quality(predictions)).first()
+    report.commit()
+    log.info("predictions in %s: %s", out_dir, figures.asDict())
+    return predictions
+
+
+def predict_misread_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The risk that each readable digit is wrong all the same, to order the queue for rechecking."""
+    return _published(misreads.misread_risks(checked_entries(spark, data_dir)), misreads.risk_quality, out_dir)
+
+
+def learn_word_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The count that each garbled number word most likely stands for."""
+    predicted = word_values.predict_word_values(read_table(spark, data_dir, "form_entries"))
+    return _published(predicted, word_values.word_value_quality, out_dir)
+
+
+def cluster_unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polling units in five clusters by their party-list vote shares."""
+    return profiles.cluster_profiles(profiles.unit_profiles(Election.from_folder(spark, data_dir)))
+
+
+def turnout_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's turnout against what its constituency and size would suggest."""
+    return turnout.turnout_outliers(Election.from_folder(spark, data_dir))
+
+
+def vote_transfer_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each party's list voters probably divided their constituency votes among the candidates."""
+    return transfers.vote_transfers(Election.from_folder(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.election import Election
 from ballotmill.operators.loading.summaries import with_fact_totals
-from ballotmill.plans.loading.store import adopting_store
+from ballotmill.plans.inputs import adopting_store
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.streaming import live

@@ -145,7 +145,7 @@ class Change:
         """Publish all steps at once. Raises FileExistsError if another change was committed since `base`."""
         names = sorted({*self._kept, *self._added})
         parts = {name: self._kept.get(name, []) + self._added.get(name, []) for name in names}
-        if parts == self.base.parts and self.notes == self.base.notes:
+        if self.base.version and parts == self.base.parts and self.notes == self.base.notes:
             return self.base
         version = self.base.version + 1
         schemas = {name: self._schemas[name].jsonValue() for name in names}
