@@ -29,7 +29,7 @@ class StoreConfig:
         """Take the paths that are not given from BALLOTMILL_STORE and BALLOTMILL_DATA_DIR."""
         store = store or os.environ.get(STORE_VARIABLE)
         if not store:
-            raise ValueError(f"name a store, or set {STORE_VARIABLE}")
+            raise FileNotFoundError(f"name a store, or set {STORE_VARIABLE}")
         return cls(store, data_dir or os.environ.get(DATA_VARIABLE), year)
 
     def files(self, spark: SparkSession) -> FileSource:

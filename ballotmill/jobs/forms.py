@@ -9,12 +9,24 @@ from ballotmill.functions.paths import tally_path, tally_stem
 from ballotmill.operators.forms import coverage, entries, export, extraction, findings, images, replies, scans
 from ballotmill.operators.forms.extraction import SCANNED_FORM_KEY
 from ballotmill.operators.forms.verdicts import FORM_KEY
-from ballotmill.sources.file_tree import FileTree, is_writable
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.file_tree import FileSource, FileTree, is_writable
+from ballotmill.sources.ocr_service import Recognizer, request_readings
+from ballotmill.sources.pdf_pages import Renderer, as_form_scans, rasterize_pdfs, render_pdf
 from ballotmill.sources.table_set import Change, Snapshot, TableSet
 from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
 from ballotmill.vocabulary import BALLOTS, CHECK, CONST, LIST, SCORES
 
 
+def rasterize_scans(scan_tree: FileSource, report_dir: str, render: Renderer = render_pdf) -> Snapshot:
+    """Publish every page of every PDF as `rasters`, and the files as `form_scans` for the jobs that follow."""
+    pdfs = scan_tree.with_content(scan_tree.listing().where(F.col("file_path").endswith(".pdf")))
+    report = TableSet(pdfs.sparkSession, report_dir).begin()
+    pages = report.replace("rasters", rasterize_pdfs(pdfs, render))
+    report.replace("form_scans", as_form_scans(pages, max(scans.NEEDED_PAGES.values())))
+    return report.commit()
+
+
 def prepare_pages(form_scans: DataFrame, report_dir: str) -> Snapshot:
     """Publish `pages`: the needed pages of chosen forms as black-and-white PNGs, or the `problem` with each."""
     report = TableSet(form_scans.sparkSession, report_dir).begin()
@@ -22,6 +34,28 @@ def prepare_pages(form_scans: DataFrame, report_dir: str) -> Snapshot:
     return report.commit()
 
 
+def recognize_pages(
+    pages: DataFrame,
+    recognize: Recognizer,
+    report_dir: str,
+    reread: DataFrame | None = None,
+    connections: int = 8,
+    pause_seconds: float = 2,
+) -> Snapshot:
+    """Send prepared pages to OCR and append all replies and errors to `ocr_responses`.
+
+    Pages that have a text there already are not sent again, unless `reread` lists their form_id and page_no.
+    """
+    report = TableSet(pages.sparkSession, report_dir, {"ocr_responses": SCHEMAS["ocr_responses"]}).begin()
+    key = list(replies.PAGE_KEY)
+    done = replies.decode_replies(report.base.read("ocr_responses")).where("outcome = 'ok'").select(key).distinct()
+    if reread is not None:
+        done = done.join(reread, key, "left_anti")
+    waiting = pages.where("problem IS NULL").join(done, key, "left_anti")
+    report.append("ocr_responses", request_readings(waiting, recognize, connections, pause_seconds=pause_seconds))
+    return report.commit()
+
+
 def validate_entries(form_entries: DataFrame, report_dir: str) -> Snapshot:
     """Publish the cleaned `entries`, one row per `findings`, and each form's counts and verdict in `forms`."""
     report = TableSet(form_entries.sparkSession, report_dir).begin()

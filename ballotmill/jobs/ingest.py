@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from ballotmill.sources.table_set import Change, Snapshot
 from ballotmill.sources.workspace import run_together, scratch_folder, written
 from ballotmill.vocabulary import DEFAULT_YEAR
 
+log = logging.getLogger(__name__)
+
 # The column that ties each table's rows to the file they were loaded from.
 LINEAGE_COLUMNS = {"ballot_stats": "source_file", "votes": "source_file", "processed_files": "filename"}
 
@@ -77,7 +80,9 @@ class Load:
         if loaded and replacing:
             steps.append(self.remove_earlier_versions)
         run_together(self.change.spark, *steps)
-        return LoadReport(loaded, failed, self.commit())
+        snapshot = self.commit()
+        log.info("loaded %d files; %d failed and are listed in load_failures", loaded, failed)
+        return LoadReport(loaded, failed, snapshot)
 
     def _append_with_ids(self, table: str, id_column: str, rows: DataFrame) -> None:
         """New ids lie above all earlier ones. The highest is noted in the commit, to spare later loads a scan."""

@@ -101,14 +101,18 @@ def edited_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def without_duplicates(inspected: DataFrame, preference: Sequence[Column | str] = ("file_path",)) -> DataFrame:
-    """Keep the preferred sound file of each base name. Failed files compete with nothing and all stay."""
+    """Keep the preferred sound file of each base name. Failed files compete with nothing and all stay.
+
+    The key differs from that of the ledger join before it. Adaptive execution may therefore split a hot name
+    in that join, and each task passes on just its best copy.
+    """
     contest = F.when(F.isnull("error"), F.col("filename")).otherwise(F.concat(F.lit("/"), "file_path"))
     return first_per_group(inspected, [contest], preference)
 
 
-def accepted_files(inspected: DataFrame) -> DataFrame:
-    """The files that a load takes: of the sound files of each base name, the one with the smallest path."""
-    return first_per_group(inspected.where("error IS NULL"), ["filename", "file_kind"], ["file_path"])
+def accepted_files(inspected: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind that a load takes."""
+    return without_duplicates(inspected.where(F.isnull("error") & (F.col("file_kind") == kind)))
 
 
 def triage_outcomes(listing: DataFrame, ledger: DataFrame, inspected: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from ballotmill.plans.inputs import inspected_new_files, tally_files
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import checkpoint, new_folder
+from ballotmill.vocabulary import CHECK, SCORES
 
 
 def parse_tally_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def triage_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_ballot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six ballot measures of every new check file."""
-    return facts.ballot_stats_rows(inspection.accepted_files(inspected_new_files(spark, data_dir)))
+    return facts.ballot_stats_rows(inspection.accepted_files(inspected_new_files(spark, data_dir), CHECK))
 
 
 def load_vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote facts of every new score file, for both ballots."""
-    return facts.vote_rows(inspection.accepted_files(inspected_new_files(spark, data_dir)))
+    return facts.vote_rows(inspection.accepted_files(inspected_new_files(spark, data_dir), SCORES))
 
 
 def resolve_party_names(spark: SparkSession, data_dir: str) -> DataFrame:

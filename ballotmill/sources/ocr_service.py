@@ -1,0 +1,74 @@
+"""Sending page images to an OCR service from the executors, and keeping whatever it answers."""
+
+import datetime as dt
+import os
+import time
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ballotmill.schemas import SCHEMAS
+
+# Takes a file name and a PNG, and gives (HTTP status, body). The status is None if no answer came.
+Recognizer = Callable[[str, bytes], tuple[int | None, str | None]]
+
+_ATTEMPT = "form_id bigint, page_no int, attempt int, answered_at timestamp, http_status int, body string"
+
+
+@dataclass(frozen=True)
+class HttpRecognizer:
+    """Posts a page as the multipart field "file", with `options` such as the model's name as further fields.
+
+    The bearer token is read on the executor from the variable `token_variable`, so it is never part of a plan.
+    """
+
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    token_variable: str = "BALLOTMILL_OCR_TOKEN"
+    timeout_seconds: float = 120
+
+    def __call__(self, name: str, png: bytes) -> tuple[int | None, str | None]:
+        import requests
+
+        headers = {"Authorization": f"Bearer {os.environ[self.token_variable]}"}
+        files = {"file": (name, png, "image/png")}
+        try:
+            answer = requests.post(self.url, self.options, files=files, headers=headers, timeout=self.timeout_seconds)
+        except (requests.ConnectionError, requests.Timeout) as error:
+            return None, str(error)
+        return answer.status_code, answer.content.decode(errors="replace")
+
+
+def request_readings(
+    pages: DataFrame, recognize: Recognizer, connections: int, attempts: int = 3, pause_seconds: float = 2
+) -> DataFrame:
+    """A row of `ocr_responses` for every attempt at every page (form_id, page_no, png).
+
+    At most `connections` requests are open at once. Throttling, server errors and timeouts are tried again
+    after a pause that doubles. Every action on the result calls the service anew, so write it once.
+    """
+    schema = StructType.fromDDL(_ATTEMPT)
+    ask = partial(_answers, recognize, attempts, pause_seconds, to_arrow_schema(schema))
+    queues = pages.select("form_id", "page_no", "png").repartition(connections, "form_id", "page_no")
+    response_id = F.xxhash64("form_id", "page_no", "attempt", "answered_at")
+    return queues.mapInArrow(ask, schema).withColumn("response_id", response_id).select(SCHEMAS["ocr_responses"].names)
+
+
+def _answers(
+    recognize: Recognizer, attempts: int, pause_seconds: float, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for page in (page for batch in batches for page in batch.to_pylist()):
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(pause_seconds * 2 ** (attempt - 1))
+            status, body = recognize(f"{page['form_id']}-{page['page_no']}.png", page["png"])
+            answer = {"attempt": attempt, "answered_at": dt.datetime.now(dt.UTC), "http_status": status, "body": body}
+            yield pa.RecordBatch.from_pylist([page | answer], schema)
+            if status is not None and status != 429 and status < 500:
+                break

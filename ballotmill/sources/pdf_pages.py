@@ -1,0 +1,90 @@
+"""Scanned PDFs as page images, decoded file by file in the executors."""
+
+import re
+import zlib
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ballotmill.schemas import RASTER
+
+# Opens a file's bytes as (page count, height x width x channels images); raises ValueError if it cannot.
+Renderer = Callable[[bytes], tuple[int, Iterator[np.ndarray]]]
+
+DOTS_PER_INCH = 200
+_POINTS_PER_INCH = 72
+_PAGE = """file_path string, modified_at timestamp, page_count int, error string,
+    page_no int, height int, width int, channels int, pixels binary"""
+
+
+def render_pdf(content: bytes) -> tuple[int, Iterator[np.ndarray]]:
+    """Render with pypdfium2 where the executors have it. Without it, only lossless scans can be opened."""
+    try:
+        import pypdfium2
+    except ImportError:
+        return embedded_scans(content)
+    try:
+        document = pypdfium2.PdfDocument(content)
+    except pypdfium2.PdfiumError as error:
+        raise ValueError(str(error)) from error
+    scale = DOTS_PER_INCH / _POINTS_PER_INCH
+    return len(document), (page.render(scale=scale, rev_byteorder=True).to_numpy() for page in document)
+
+
+def embedded_scans(content: bytes) -> tuple[int, Iterator[np.ndarray]]:
+    """The pages of a PDF as a scanner writes it: one deflated 8-bit grey or RGB image per page, in page order."""
+    if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
+        raise ValueError("not a complete PDF")
+    page_count = len(re.findall(rb"/Type\s*/Page\b", content))
+    images = list(re.finditer(rb"<<([^<>]*/Subtype\s*/Image[^<>]*)>>\s*stream\r?\n", content))
+    if len(images) != page_count or not images:
+        raise ValueError("not one plain image per page; install pypdfium2 to render it")
+
+    def decoded(image: re.Match) -> np.ndarray:
+        size = dict(re.findall(rb"/(Height|Width)\s+(\d+)", image[1]))
+        try:
+            pixels = zlib.decompressobj().decompress(memoryview(content)[image.end() :])
+            shape = int(size[b"Height"]), int(size[b"Width"]), 1 if b"/DeviceGray" in image[1] else 3
+        except (zlib.error, KeyError) as error:
+            raise ValueError("not a deflated image; install pypdfium2 to render it") from error
+        return np.frombuffer(pixels, np.uint8).reshape(shape)
+
+    return page_count, map(decoded, images)
+
+
+def rasterize_pdfs(files: DataFrame, render: Renderer = render_pdf) -> DataFrame:
+    """One row per page of every .pdf among `files` (file_path, modified_at, content), with the file's page_count.
+
+    A file that cannot be read gives a row with its `error` instead of stopping the job.
+    """
+    schema = StructType.fromDDL(_PAGE)
+    pdfs = files.where(F.col("file_path").endswith(".pdf")).select("file_path", "modified_at", "content")
+    return pdfs.mapInArrow(partial(_rendered_batches, render, to_arrow_schema(schema)), schema)
+
+
+def _rendered_batches(render: Renderer, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A page is megabytes of pixels, so each is handed on by itself."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            page_count, images = render(file["content"])
+            for page_no, image in enumerate(images, start=1):
+                page = dict(zip(RASTER.names, (page_no, *image.shape, image.tobytes())), page_count=page_count)
+                yield pa.RecordBatch.from_pylist([file | page], schema)
+        except ValueError as error:
+            yield pa.RecordBatch.from_pylist([file | {"error": str(error)}], schema)
+
+
+def as_form_scans(pages: DataFrame, kept_pages: int) -> DataFrame:
+    """Rasterized pages as rows of `form_scans`, with the pages that can carry counts. form_id hashes the path."""
+    kept = F.when(F.col("page_no") <= kept_pages, F.struct(*RASTER.names))
+    return pages.groupBy(F.xxhash64("file_path").alias("form_id"), "file_path").agg(
+        F.when(F.count("error") == 0, F.max("page_count")).alias("page_count"),
+        F.max("modified_at").alias("uploaded_at"),
+        F.sort_array(F.collect_list(kept)).alias("rasters"),
+    )

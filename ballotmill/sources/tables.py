@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,9 +31,9 @@ def read_coordinate_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept sheet from CSV or Parquet. Its five columns are named by position, not by header."""
     schema = SCHEMAS["coordinates"]
     if path.lower().endswith(".csv"):
-        sheet = spark.read.csv(path, header=True, escape='"')
+        sheet = spark.read.csv(literal_path(path), header=True, escape='"')
     else:
-        sheet = spark.read.parquet(path)
+        sheet = spark.read.parquet(literal_path(path))
     if len(sheet.columns) != len(schema):
         raise ValueError(f"{path} has {len(sheet.columns)} columns; expected {', '.join(schema.names)}")
     casts = (f"TRY_CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

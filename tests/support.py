@@ -31,6 +31,17 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def columns_frame(spark, **columns):
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def write_files(folder, files):
+    for name, content in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def write_tables(folder, **tables):
     """Write a data folder; tables that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
