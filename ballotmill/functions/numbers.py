@@ -28,10 +28,10 @@ def plain_count(digits: Column) -> Column:
     return F.when(digits.rlike(r"\A\d{1,12}\z"), digits.cast("bigint"))
 
 
-def clean_count(text: Column | str) -> Column:
+def clean_count(text: Column) -> Column:
     """A count as read from a form. Any stray mark makes it null, so that the spelled-out word can stand in."""
     digits = ascii_digits(trim(text))
-    return F.when(digits.isin(*_ZERO_TEXTS), 0).otherwise(plain_count(digits))
+    return F.coalesce(plain_count(text), F.when(digits.isin(*_ZERO_TEXTS), 0), plain_count(digits))
 
 
 def _exact_quotient(dividend: Column, divisor: Column, decimals: int) -> Column:

@@ -25,7 +25,9 @@ class StoreConfig:
     year: str = DEFAULT_YEAR
 
     @classmethod
-    def from_environment(cls, store: str | None = None, data_dir: str | None = None, year: str = DEFAULT_YEAR) -> StoreConfig:
+    def from_environment(
+        cls, store: str | None = None, data_dir: str | None = None, year: str = DEFAULT_YEAR
+    ) -> StoreConfig:
         """Take the paths that are not given from BALLOTMILL_STORE and BALLOTMILL_DATA_DIR."""
         store = store or os.environ.get(STORE_VARIABLE)
         if not store:

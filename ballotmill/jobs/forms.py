@@ -56,6 +56,13 @@ def recognize_pages(
     return report.commit()
 
 
+def unpack_replies(responses: DataFrame, report_dir: str) -> Snapshot:
+    """Publish `replies`: each distinct OCR reply with its outcome, its text and the messages of what failed."""
+    report = TableSet(responses.sparkSession, report_dir).begin()
+    report.replace("replies", replies.distinct_replies(replies.decode_replies(responses)))
+    return report.commit()
+
+
 def validate_entries(form_entries: DataFrame, report_dir: str) -> Snapshot:
     """Publish the cleaned `entries`, one row per `findings`, and each form's counts and verdict in `forms`."""
     report = TableSet(form_entries.sparkSession, report_dir).begin()

@@ -96,5 +96,9 @@ def double_loaded_files(election: Election) -> DataFrame:
     }
     votes = election.table("votes").dropna(subset=["location_key", "source_file"])
     files = votes.groupBy(*unit, "source_file").agg(*(value.alias(name) for name, value in content.items()))
-    twins = with_group_values(checkpoint(files), [*unit, *content], "source_file", {"kept_file": (F.min, "source_file")})
-    return twins.where("source_file != kept_file").select(*unit, "source_file", "kept_file", "vote_rows", "excess_votes")
+    twins = with_group_values(
+        checkpoint(files), [*unit, *content], "source_file", {"kept_file": (F.min, "source_file")}
+    )
+    return twins.where("source_file != kept_file").select(
+        *unit, "source_file", "kept_file", "vote_rows", "excess_votes"
+    )

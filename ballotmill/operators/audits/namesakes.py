@@ -25,7 +25,9 @@ def _spelling_links(candidates: DataFrame) -> DataFrame:
         names.groupBy(*spelling_key)
         .agg(F.min("cid").alias("cid"))
         .selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
-        .selectExpr("cid", "candidate_number", "left(spelling, cut DIV 2) AS head", "substr(spelling, (cut + 3) DIV 2) AS tail")
+        .selectExpr(
+            "cid", "candidate_number", "left(spelling, cut DIV 2) AS head", "substr(spelling, (cut + 3) DIV 2) AS tail"
+        )
         .selectExpr("cid", "unhex(md5(concat_ws(' ', candidate_number, head, tail))) AS gap")
     )
     neighbours = gaps.withColumn("first", F.min("cid").over(Window.partitionBy("gap")))

@@ -25,7 +25,9 @@ UNIT_PROBLEMS = {
 }
 
 
-def reconcile_by_level(election: Election, levels: Sequence[str] = RECONCILED_LEVELS, qualified: bool = False) -> DataFrame:
+def reconcile_by_level(
+    election: Election, levels: Sequence[str] = RECONCILED_LEVELS, qualified: bool = False
+) -> DataFrame:
     """Votes against valid ballots per ballot, level and label. Unlike in a leaderboard, partyless votes count."""
     labelled, level_rows = per_level(election, levels, qualified)
     rows = located_unit_sums(labelled).select("election_type", level_rows, "votes", "valid")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.operators.forms.extraction import header_counts, score_rows
 from ballotmill.operators.forms.replies import PAGE_KEY
+from ballotmill.operators.grouping import looked_up
 from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS
 
@@ -15,7 +16,7 @@ def form_readiness(forms: DataFrame, rosters: DataFrame | None) -> DataFrame:
     problem = F.when(F.size("missing_pages") > 0, "missing_pages")
     if rosters is not None:
         printed = rosters.select(*CONSTITUENCY, F.lit(True).alias("has_roster")).distinct()
-        forms = forms.join(printed, list(CONSTITUENCY), "left")
+        forms = looked_up(forms, printed, CONSTITUENCY)
         problem = problem.when((F.col("election_type") == CONST) & F.isnull("has_roster"), "no_roster")
     return forms.withColumn("problem", problem).drop("has_roster")
 

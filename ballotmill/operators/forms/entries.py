@@ -22,7 +22,7 @@ def correct_words(words: DataFrame) -> DataFrame:
 
 def with_digits(entries: DataFrame) -> DataFrame:
     """Add `digit`, the count that `digit_text` gives; null if it is unreadable."""
-    return entries.withColumn("digit", clean_count("digit_text"))
+    return entries.withColumn("digit", clean_count(F.col("digit_text")))
 
 
 def check_entries(entries: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def extract_entries(forms: DataFrame, parties: DataFrame | None, rosters: DataFr
         F.col("ballot_no").alias("line_no"),
         "name",
         "party",
-        clean_count("digit_text").alias("digit"),
+        clean_count(F.col("digit_text")).alias("digit"),
         "word",
     )
     return union_all(headers, scores)

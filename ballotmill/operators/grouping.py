@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.sources.workspace import checkpoint
 
-SALTS = 1024
+SLICES_PER_PARTITION = 16
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -26,12 +26,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 def join_summed(facts: DataFrame, dimension: DataFrame, on: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Inner-join additive facts to a dimension, for a caller that goes on to sum them.
 
-    Spark broadcasts a dimension within its threshold, and the facts then stay where they are. Beyond it the
-    facts must be shuffled, so they are first summed over their other columns, which collapses a hot key.
+    A dimension that passes the size check is broadcast, and the facts stay where they are. Otherwise they
+    must be shuffled, so they are first summed over their other columns, which collapses a hot key.
     """
-    if not fits_broadcast(dimension):
-        facts = summed(facts, [name for name in facts.columns if name not in measures], measures)
-    return facts.join(dimension, list(on))
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(on))
+    keys = [name for name in facts.columns if name not in measures]
+    return summed(facts, keys, measures).join(dimension, list(on))
+
+
+def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join rows that may have a hot key to a table that was just aggregated on those keys.
+
+    A plain join would reuse that aggregation's partitioning, and adaptive execution splits a skewed join only
+    if both sides come straight from a shuffle. Joining on the keys packed into a struct brings that about.
+    """
+    key = F.struct(*keys).alias("lookup_key")
+    return rows.select("*", key).join(lookup.select("*", key).drop(*keys), "lookup_key", "left").drop("lookup_key")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -49,15 +60,18 @@ def with_group_values(
 ) -> DataFrame:
     """Give every row aggregates of its group, as a window would, without sending a group to one task.
 
-    `values` maps each new column to (F.sum, F.min or F.max; its input). Groups are cut into at most `SALTS`
-    slices by `spread_by`; only one partial result per slice is brought together. Keys must not be null.
+    `values` maps each new column to (F.sum, F.min or F.max; its input). `spread_by` cuts a large group into a few
+    slices per shuffle partition, and only one partial result per slice is brought together. Keys must not be null.
     """
+    salts = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_keys = [*keys, "salt"]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     slices = salted.groupBy(*slice_keys).agg(*(combine(of).alias(name) for name, (combine, of) in values.items()))
     group = Window.partitionBy(*keys)
     combined = slices.withColumns({name: combine(name).over(group) for name, (combine, _) in values.items()})
-    return salted.join(combined, slice_keys).drop("salt")
+
+    # Both sides grow with the rows, and well-compressed input can look small enough to broadcast when it is not.
+    return salted.join(combined.hint("merge"), slice_keys).drop("salt")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

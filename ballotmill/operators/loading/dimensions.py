@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotmill.functions.numbers import parsed_number
 from ballotmill.functions.paths import load_priority
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.grouping import first_per_group, looked_up
 from ballotmill.operators.loading.party_names import resolve_parties
 from ballotmill.operators.loading.records import numbered_records, with_records
 from ballotmill.schemas import SCHEMAS
@@ -60,7 +60,7 @@ def stored_candidate_ids(stored: DataFrame) -> DataFrame:
 def _offered_parties(mentions: DataFrame, parties: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Per name and number, the `pid` of the first mention in `order` whose party resolves; null if none does."""
     spellings = checkpoint(first_per_group(mentions, [*CANDIDATE_KEY, "party_text"], order))
-    resolved = spellings.join(resolve_parties(spellings, parties), "party_text", "left")
+    resolved = looked_up(spellings, resolve_parties(spellings, parties), ["party_text"])
     return first_per_group(resolved, CANDIDATE_KEY, [F.isnull("pid"), *order]).select(*CANDIDATE_KEY, "pid")
 
 

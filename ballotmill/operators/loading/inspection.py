@@ -124,9 +124,10 @@ def triage_outcomes(listing: DataFrame, ledger: DataFrame, inspected: DataFrame)
         .when(F.expr("file_path > first_sound"), "duplicate")
         .otherwise("loaded")
     )
+    judged = with_group_values(inspected, ["filename"], "file_path", first_sound)
     known = csv_files(listing).join(ledger.select("filename"), "filename", "left_semi")
     return union_all(
-        with_group_values(inspected, ["filename"], "file_path", first_sound).select("file_path", outcome.alias("outcome")),
+        judged.select("file_path", outcome.alias("outcome")),
         known.select("file_path", F.lit("known").alias("outcome")),
         listing.where(~is_csv()).select("file_path", F.lit("ignored").alias("outcome")),
     ).select("file_path", base_name("file_path").alias("filename"), "outcome")

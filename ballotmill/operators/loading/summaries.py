@@ -36,7 +36,9 @@ def ledger_summary(election: Election) -> DataFrame:
         join_summed(named, with_party, ["candidate_key"], ["party_votes"]),
     )
     sums = (F.sum(name).alias(name) for name in (*FACT_TOTALS, "party_votes"))
-    totals = rows.groupBy(F.col("source_file").alias("filename")).agg(F.min("location_key").alias("location_key"), *sums)
+    totals = rows.groupBy(F.col("source_file").alias("filename")).agg(
+        F.min("location_key").alias("location_key"), *sums
+    )
     return election.ledger.select("filename").join(totals, "filename", "left").fillna(0)
 
 
@@ -56,7 +58,9 @@ def table_changes(before: Election, after: Election) -> DataFrame:
     """Each table's rows before and after and, for the facts, the source files and the total that are left."""
     contents = (
         summed(after.table(name), ["source_file"], [measure]).selectExpr(
-            f"'{name}' AS table_name", "count(source_file) AS files_after", f"coalesce(sum({measure}), 0) AS total_after"
+            f"'{name}' AS table_name",
+            "count(source_file) AS files_after",
+            f"coalesce(sum({measure}), 0) AS total_after",
         )
         for name, measure in _FACT_MEASURE.items()
     )

@@ -35,7 +35,9 @@ def misread_risks(checked: DataFrame) -> DataFrame:
     """Per entry with a readable `digit`: whether it was `misread` (null if nobody checked), and the `risk` of it."""
     signals = (f"{signal} AS {name}" for name, signal in SIGNALS.items())
     readable = with_fold(with_form_verdict(checked)).where("digit IS NOT NULL")
-    examples = checkpoint(readable.selectExpr("entry_id", "digit", "checked_count != digit AS misread", "fold", *signals))
+    examples = checkpoint(
+        readable.selectExpr("entry_id", "digit", "checked_count != digit AS misread", "fold", *signals)
+    )
 
     risk = F.lit(PRIOR_RISK)
     for depth in range(1, len(SIGNALS) + 1):

@@ -55,7 +55,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
         if sizes.all() and moved <= SETTLED_SHARE * sizes.sum():
             break
         centres, sizes, means = means, next_sizes, next_means
-    return profiles.mapInArrow(partial(_assigned, centres, means), "lid string, votes bigint, cluster_no int, distance double")
+    return profiles.mapInArrow(
+        partial(_assigned, centres, means), "lid string, votes bigint, cluster_no int, distance double"
+    )
 
 
 def _seeding_sample(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
@@ -93,7 +95,9 @@ def _assigned(centres: np.ndarray, means: np.ndarray, batches: Iterator[pa.Recor
         points = _shares(batch)
         cluster = _nearest(points, centres).astype(np.int32)
         distance = np.square(points - means[cluster]).sum(axis=1)
-        yield pa.record_batch({"lid": batch["lid"], "votes": batch["votes"], "cluster_no": cluster, "distance": distance})
+        yield pa.record_batch(
+            {"lid": batch["lid"], "votes": batch["votes"], "cluster_no": cluster, "distance": distance}
+        )
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

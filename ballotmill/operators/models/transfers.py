@@ -111,16 +111,19 @@ def _fit_constituency(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _least_squares_shares(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
-    """Accelerated projected gradient descent. A row sum of the moments bounds the curvature along that party."""
+    """Projected gradient descent with restarted momentum. A row sum of the moments bounds that party's curvature."""
     overall = xy.sum(axis=0) / xy.sum()
     xx, xy = xx + PRIOR_VOTERS * np.eye(len(xx)), xy + PRIOR_VOTERS * overall
     curvature = xx.sum(axis=1, keepdims=True)
     shares = ahead = np.tile(overall, (len(xx), 1))
-    for step in range(MAX_STEPS):
+    run = 0
+    for _ in range(MAX_STEPS):
         earlier, shares = shares, _onto_simplex(ahead - (xx @ ahead - xy) / curvature)
         if np.abs(shares - ahead).max() < TOLERANCE:
             break
-        ahead = shares + step / (step + 3) * (shares - earlier)
+        overshot = np.vdot(curvature * (ahead - shares), shares - earlier) > 0
+        run = 0 if overshot else run + 1
+        ahead = shares + run / (run + 3) * (shares - earlier)
     return shares
 
 

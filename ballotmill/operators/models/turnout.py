@@ -12,7 +12,7 @@ SMALLEST_DEVIATION = 1e-6
 
 
 def turnout_outliers(election: Election, ballot: str = LIST, deviations: float = 3) -> DataFrame:
-    """Each plausible domestic ballot_stats row with its turnout `rate`, the `expected` one, and whether it is an `outlier`.
+    """Each plausible domestic ballot_stats row with its turnout `rate`, the `expected` one and an `outlier` flag.
 
     The model is least squares with an intercept per constituency and one slope on the logarithm of the
     eligible voters. Centring both on their constituency's means removes the intercepts, however many there
@@ -43,4 +43,5 @@ def turnout_outliers(election: Election, ballot: str = LIST, deviations: float =
     slope = xy / xx if xx else 0.0
     limit = max(deviations * max(yy - slope * xy, 0.0) ** 0.5, SMALLEST_DEVIATION)
     residual = F.col("y") - slope * F.col("x")
-    return centred.withColumns({"expected": F.col("rate") - residual, "outlier": F.abs(residual) > limit}).drop("x", "y")
+    fit = {"expected": F.col("rate") - residual, "outlier": F.abs(residual) > limit}
+    return centred.withColumns(fit).drop("x", "y")

@@ -20,7 +20,9 @@ from ballotmill.sources.workspace import checkpoint
 
 # Syllables of the numerals that a polling unit's counts need, those in most numerals first; then the others.
 _TEN, _HUNDRED, _THOUSAND = numerals.POWERS[1:4]
-_COMMON = (_TEN, _HUNDRED, numerals.ZERO, *numerals.DIGITS, numerals.TWENTY.removesuffix(_TEN), numerals.FINAL_ONE, _THOUSAND)
+_COMMON = (
+    _TEN, _HUNDRED, numerals.ZERO, *numerals.DIGITS, numerals.TWENTY.removesuffix(_TEN), numerals.FINAL_ONE, _THOUSAND
+)
 _SYLLABLES = (*_COMMON, *numerals.POWERS[4:], numerals.MILLION)
 
 
@@ -72,14 +74,19 @@ def predict_word_values(entries: DataFrame) -> DataFrame:
     """Per misspelled entry: its `misspelling`, `checked_count` and the `predicted` count, from the word alone."""
     garbled = checkpoint(with_fold(misspelled(entries)).select("entry_id", "misspelling", "checked_count", "fold"))
     word_key = ["misspelling", "fold"]
-    labelled = garbled.dropna(subset="checked_count").groupBy(*word_key, "checked_count").agg(F.count("*").alias("entries"))
+    checked = garbled.where("checked_count IS NOT NULL")
+    labelled = checked.groupBy(*word_key, "checked_count").agg(F.count("*").alias("entries"))
 
     pieces = _with_pieces(garbled.select(*word_key).distinct()).drop("pieces")
     fragments = pieces.where("is_fragment").join(checkpoint(_learned_repairs(labelled)), ["fold", "piece"], "left")
     repaired = union_all(
-        pieces.where("NOT is_fragment"), fragments.withColumn("piece", F.coalesce("repair", _nearest_syllable(F.col("piece"))))
+        pieces.where("NOT is_fragment"), fragments.withColumn(
+            "piece", F.coalesce("repair", _nearest_syllable(F.col("piece")))
+        )
+    )
+    words = repaired.groupBy(*word_key).agg(
+        F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word")
     )
-    words = repaired.groupBy(*word_key).agg(F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word"))
     predictions = checkpoint(words.select(*word_key, _loose_value("word").alias("predicted")))
     return garbled.join(predictions, word_key, "left").select("entry_id", "misspelling", "checked_count", "predicted")
 

@@ -21,7 +21,9 @@ def _per_measure(measures: Sequence[str], amount: str) -> Column:
     return one_row_each({"measure": measure, amount: F.expr(ABSTENTION[measure])} for measure in measures)
 
 
-def abstention_by_level(election: Election, levels: Sequence[str] = RANKED_LEVELS, qualified: bool = False) -> DataFrame:
+def abstention_by_level(
+    election: Election, levels: Sequence[str] = RANKED_LEVELS, qualified: bool = False
+) -> DataFrame:
     """`blanks` and `no_shows` per ballot, level and label, each with its position within the level."""
     labelled, level_rows = per_level(election, levels, qualified)
     level = ["election_type", "level_name"]

@@ -14,7 +14,9 @@ def turnout_quantiles(election: Election, rank_error: float = 0.001) -> DataFram
     """Quantiles of the turnout rate over domestic ballot_stats rows, per ballot and province; null is the country."""
     domestic = election.where(location_type=[DOMESTIC]).locations.selectExpr("lid AS location_key", "province")
     rows = election.ballot_stats.where("total_voters > 0").join(domestic, "location_key")
-    quantiles = F.percentile_approx(F.expr("voters_turnout / total_voters"), list(QUANTILES.values()), int(1 / rank_error))
+    quantiles = F.percentile_approx(
+        F.expr("voters_turnout / total_voters"), list(QUANTILES.values()), int(1 / rank_error)
+    )
     return rows.groupingSets([["election_type", "province"], ["election_type"]], "election_type", "province").agg(
         F.count("*").alias("stats_rows"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES))
     )

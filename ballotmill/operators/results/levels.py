@@ -48,4 +48,6 @@ def all_level_choices(election: Election) -> DataFrame:
         *(F.when(depth > at, F.col(parent)).alias(parent) for at, parent in enumerate(parents)),
         _choice("value").alias("choice"),
     )
-    return choices.distinct().groupBy("level_name", *parents).agg(F.sort_array(F.collect_list("choice")).alias("choices"))
+    return choices.distinct().groupBy("level_name", *parents).agg(
+        F.sort_array(F.collect_list("choice")).alias("choices")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.grouping import looked_up, summed, with_group_values
 from ballotmill.operators.results.ballots import RATES, place_rates, place_supply, with_supply
 from ballotmill.operators.results.rankings import place_winners
 from ballotmill.operators.results.totals import ballot_sums
@@ -55,10 +55,7 @@ def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
     named = F.expr("district IS NOT NULL AND subdistrict IS NOT NULL")
     known_places = election.at_places().locations.select(*PLACE).distinct()
     used = _sheet_by_place(sheet).join(known_places, list(PLACE), "left_semi")
-
-    # Under a new key the counts are shuffled afresh, which lets adaptive execution split a much-repeated place.
-    place = F.struct(*PLACE).alias("place")
-    drawable = rows.where(named & is_point()).select("*", place).join(used.select(place, "points"), "place", "left")
+    drawable = looked_up(rows.where(named & is_point()), used.select(*PLACE, "points"), PLACE)
     status = (
         F.when(~named, "no_name")
         .when(~is_point(), "no_point")
@@ -97,7 +94,9 @@ def turnout_map_centers(election: Election, sheet: DataFrame, within: Sequence[s
     return map_centers(ballot_sums(election.at_places(), [*within, *PLACE]), sheet, [*within, "election_type"])
 
 
-def map_coverage(layers: DataFrame, sheet: DataFrame, ballots: Sequence[str], names: Sequence[str] = LAYERS) -> DataFrame:
+def map_coverage(
+    layers: DataFrame, sheet: DataFrame, ballots: Sequence[str], names: Sequence[str] = LAYERS
+) -> DataFrame:
     """Per ballot and named layer, the rows left after each stage of building the map, and the `lost_places`."""
     every_map = label_rows(layers.sparkSession, election_type=ballots, layer=names)
     matched = layers.where(F.col("layer").isin(*names)).join(_sheet_by_place(sheet), list(PLACE), "left")

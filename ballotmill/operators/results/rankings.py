@@ -96,7 +96,9 @@ def constituency_winners(election: Election) -> DataFrame:
 def split_ticket_gaps(election: Election) -> DataFrame:
     """Per constituency and party with a candidate there: votes and share on each ballot, and the `vote_gap`."""
     ballots = {"const": CONST, "list": LIST}
-    sides = (F.expr(f"sum(IF(election_type = '{ballot}', votes, 0)) AS {side}_votes") for side, ballot in ballots.items())
+    sides = (
+        F.expr(f"sum(IF(election_type = '{ballot}', votes, 0)) AS {side}_votes") for side, ballot in ballots.items()
+    )
     parties = party_sums(election, CONSTITUENCY, ["pid"]).groupBy(*CONSTITUENCY, "pid")
     parties = parties.agg(*sides, F.max(F.col("election_type") == CONST).alias("has_candidate"))
 

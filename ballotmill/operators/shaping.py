@@ -47,7 +47,7 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal a freshly read table out to all cores if it has too few splits for the costly work ahead.
 
     Text and images compress so well that one split can hold minutes of parsing. A table with enough splits,

@@ -12,7 +12,8 @@ WITH facts AS (
     UNION ALL
     SELECT 'votes', 'bad_keys', source_file FROM votes WHERE (candidate_key IS NULL) = (party_key IS NULL)
     UNION ALL
-    SELECT 'votes', 'unknown_party', source_file FROM votes ANTI JOIN parties ON pid = party_key WHERE party_key IS NOT NULL
+    SELECT 'votes', 'unknown_party', source_file
+    FROM votes ANTI JOIN parties ON pid = party_key WHERE party_key IS NOT NULL
     UNION ALL
     SELECT 'votes', 'unknown_candidate', source_file
     FROM votes ANTI JOIN candidates ON cid = candidate_key WHERE candidate_key IS NOT NULL

@@ -1,7 +1,8 @@
 -- DuckDB's levenshtein counts bytes, so a single edit is spelled out here by position.
 WITH RECURSIVE people AS (
     SELECT cid, name, candidate_number, translate(name, $white_space, '') AS spelling,
-           (SELECT coalesce(sum(votes_received), 0) FROM votes WHERE candidate_key = cid AND election_type = $const)::BIGINT
+           (SELECT coalesce(sum(votes_received), 0)::BIGINT
+            FROM votes WHERE candidate_key = cid AND election_type = $const)
                AS own_votes
     FROM candidates
 ), one_way AS (
@@ -19,7 +20,8 @@ WITH RECURSIVE people AS (
     UNION
     SELECT cid, there FROM reached JOIN links ON here = member
 )
-SELECT p.cid, min(m.cid) AS cluster_cid, count(*) AS cluster_size, p.own_votes, sum(m.own_votes)::BIGINT AS cluster_votes,
+SELECT p.cid, min(m.cid) AS cluster_cid, count(*) AS cluster_size,
+       p.own_votes, sum(m.own_votes)::BIGINT AS cluster_votes,
        first(m.name ORDER BY m.own_votes DESC, m.cid) AS main_name
 FROM people p JOIN reached USING (cid) JOIN people m ON m.cid = member
 GROUP BY p.cid, p.own_votes

@@ -2,47 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election
 from ballotmill.operators.audits import lineage, namesakes, reconciliation, sampling
-from ballotmill.plans.inputs import inspected_new_files
+from ballotmill.plans.inputs import inspected_new_files, open_election
 
 
 def reconcile_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted votes against valid ballots, by district, subdistrict and unit label."""
-    return reconciliation.reconcile_by_level(Election.from_folder(spark, data_dir))
+    return reconciliation.reconcile_by_level(open_election(spark, data_dir))
 
 
 def reconcile_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units whose votes, ballots and voters do not add up, with their problems."""
-    return reconciliation.unit_problems(Election.from_folder(spark, data_dir))
+    return reconciliation.unit_problems(open_election(spark, data_dir))
 
 
 def cross_ballot_turnout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per constituency, how far turnout differs between the two ballots, which the same voters cast."""
-    return reconciliation.cross_ballot_turnout_gaps(Election.from_folder(spark, data_dir))
+    return reconciliation.cross_ballot_turnout_gaps(open_election(spark, data_dir))
 
 
 def missing_unit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its four files each stored unit lacks, and whether a sound one is waiting to be loaded."""
     loadable = inspected_new_files(spark, data_dir).where("error IS NULL")
-    return lineage.missing_files(Election.from_folder(spark, data_dir), loadable)
+    return lineage.missing_files(open_election(spark, data_dir), loadable)
 
 
 def double_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score files loaded a second time under another name, and the votes that they double."""
-    return lineage.double_loaded_files(Election.from_folder(spark, data_dir))
+    return lineage.double_loaded_files(open_election(spark, data_dir))
 
 
 def audit_store_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken links between facts, dimensions and ledger, counted per source file to show what to reload."""
-    return lineage.broken_links(Election.from_folder(spark, data_dir))
+    return lineage.broken_links(open_election(spark, data_dir))
 
 
 def recheck_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One in twenty units of every constituency, drawn by a rule that anyone can repeat."""
-    return sampling.recheck_sample(Election.from_folder(spark, data_dir))
+    return sampling.recheck_sample(open_election(spark, data_dir))
 
 
 def candidate_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings under which one candidate is stored, and the votes split between them."""
-    return namesakes.candidate_clusters(Election.from_folder(spark, data_dir))
+    return namesakes.candidate_clusters(open_election(spark, data_dir))

@@ -8,7 +8,8 @@ FROM (
     SELECT location_key, election_type, sum(valid_ballots)::BIGINT AS valid,
            sum(total_voters) AS eligible, sum(voters_turnout) AS turnout,
            sum(valid_ballots) + sum(invalid_ballots) + sum(blank_ballots) AS counted,
-           min(least(total_voters, voters_turnout, valid_ballots, invalid_ballots, blank_ballots, remaining_ballots)) < 0
+           min(least(total_voters, voters_turnout, valid_ballots,
+                     invalid_ballots, blank_ballots, remaining_ballots)) < 0
                AS negative_stats
     FROM ballot_stats
     GROUP BY ALL

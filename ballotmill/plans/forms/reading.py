@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotmill.jobs.forms import digitize_forms, prepare_pages
+from ballotmill.jobs.forms import digitize_forms, prepare_pages, unpack_replies
 from ballotmill.jobs.ingest import load_new_files
 from ballotmill.operators.forms import coverage, extraction, replies, scans
 from ballotmill.operators.results.totals import party_vote_rows
@@ -48,13 +48,15 @@ def catalog_form_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_form_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the counted pages of chosen forms as black-and-white images for OCR, and describe each."""
     report = prepare_pages(read_table(spark, data_dir, "form_scans"), out_dir or new_folder(spark, "pages"))
-    return report.read("pages").selectExpr("form_id", "page_no", "problem IS NULL AS usable", "height", "width", "black_pixels")
+    return report.read("pages").selectExpr(
+        "form_id", "page_no", "problem IS NULL AS usable", "height", "width", "black_pixels"
+    )
 
 
-def decode_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct OCR reply with its outcome and text, and whether it is its page's current reading."""
-    decoded = checkpoint(replies.distinct_replies(replies.decode_replies(ocr_responses(spark, data_dir))))
-    return replies.mark_current(decoded).select(
+def decode_ocr_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every distinct OCR reply with its text or errors, and mark each page's current reading."""
+    report = unpack_replies(ocr_responses(spark, data_dir), out_dir or new_folder(spark, "replies"))
+    return replies.mark_current(report.read("replies")).select(
         "response_id", "form_id", "page_no", "outcome", "page_text", "failed_results", "is_current"
     )
 
@@ -90,7 +92,8 @@ def assemble_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digitize_list_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract, validate and export every fully read party-list form. One row per form."""
-    return _digitize(spark, data_dir, out_dir, "parties").read("forms").selectExpr(*_DIGITIZED, "check_path", "score_path")
+    forms = _digitize(spark, data_dir, out_dir, "parties").read("forms")
+    return forms.selectExpr(*_DIGITIZED, "check_path", "score_path")
 
 
 def digitize_constituency_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

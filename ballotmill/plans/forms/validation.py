@@ -64,7 +64,7 @@ def repairs_closing_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work list for rechecking: one row per spelling fix, recovery, unreadable count, mismatch and suspect score."""
+    """The work list for rechecking: every spelling fix, recovery, unreadable count, mismatch and suspect score."""
     return findings.list_findings(checked_entries(spark, data_dir, *BALLOTS))
 
 

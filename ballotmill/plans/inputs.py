@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotmill.election import Election
 from ballotmill.operators.forms.entries import check_entries, with_digits
 from ballotmill.operators.loading.inspection import inspect_files, new_files
 from ballotmill.operators.shaping import spread
@@ -14,12 +15,18 @@ from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 
 
+def open_election(spark: SparkSession, data_dir: str) -> Election:
+    """The tables of a store, or else of a plain folder of Parquet tables."""
+    store = Store(spark, data_dir)
+    return store.election() if store.exists() else Election.from_folder(spark, data_dir)
+
+
 def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
 
 
 def form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "form_entries"), "entry_id")
+    return spread(read_table(spark, data_dir, "form_entries"), F.shiftright("entry_id", 10))
 
 
 def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:

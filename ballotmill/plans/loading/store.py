@@ -34,7 +34,9 @@ def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None
         created = F.col("table_name").isin(store.initialise()).alias("created")
         store.initialise()
         sizes = summaries.table_sizes(store.election())
-        reports.append(sizes.select(F.lit(name).alias("store"), "table_name", created, F.col("rows").alias("row_count")))
+        reports.append(
+            sizes.select(F.lit(name).alias("store"), "table_name", created, F.col("rows").alias("row_count"))
+        )
     return union_all(*reports)
 
 
@@ -97,7 +99,9 @@ def relink_candidate_parties(spark: SparkSession, data_dir: str, out_dir: str |
     store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties"))
     orphans = store.read("candidates").selectExpr("cid", "party_number IS NULL AS was_partyless")
     after = maintenance.relink_candidates(store, _packed(spark, data_dir)).read("candidates")
-    return after.join(orphans, "cid").selectExpr("cid", "party_number", "was_partyless AND isnotnull(party_number) AS relinked")
+    return after.join(orphans, "cid").selectExpr(
+        "cid", "party_number", "was_partyless AND isnotnull(party_number) AS relinked"
+    )
 
 
 def upsert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,12 +123,16 @@ def upsert_parties(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def upsert_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the candidates that new files mention, and fill missing parties. Returns all, with what happened to each."""
+    """Store the candidates that new files mention, and fill missing parties. Returns all, each with its `action`."""
     store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties", "processed_files"))
     before = store.read("candidates").selectExpr("cid", "cid AS stored_cid", "party_number AS stored_party")
     with ingest.begin_load(store, _packed(spark, data_dir)) as load:
         load.write_parties_and_candidates()
-    action = F.when(F.isnull("stored_cid"), "inserted").when(F.expr("party_number <=> stored_party"), "kept").otherwise("filled")
+    action = (
+        F.when(F.isnull("stored_cid"), "inserted")
+        .when(F.expr("party_number <=> stored_party"), "kept")
+        .otherwise("filled")
+    )
     after = load.commit().read("candidates").join(before, "cid", "left")
     return after.select("stored_cid", "name", "candidate_number", "party_number", action.alias("action"))
 

@@ -5,9 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election
 from ballotmill.operators.models import misreads, profiles, transfers, turnout, word_values
-from ballotmill.plans.inputs import checked_entries
+from ballotmill.plans.inputs import checked_entries, open_election
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
@@ -40,14 +39,14 @@ def learn_word_values(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cluster_unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polling units in five clusters by their party-list vote shares."""
-    return profiles.cluster_profiles(profiles.unit_profiles(Election.from_folder(spark, data_dir)))
+    return profiles.cluster_profiles(profiles.unit_profiles(open_election(spark, data_dir)))
 
 
 def turnout_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's turnout against what its constituency and size would suggest."""
-    return turnout.turnout_outliers(Election.from_folder(spark, data_dir))
+    return turnout.turnout_outliers(open_election(spark, data_dir))
 
 
 def vote_transfer_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each party's list voters probably divided their constituency votes among the candidates."""
-    return transfers.vote_transfers(Election.from_folder(spark, data_dir))
+    return transfers.vote_transfers(open_election(spark, data_dir))

@@ -10,7 +10,8 @@ WITH units AS (
     GROUP BY ALL
 ), fitted AS (
     SELECT stat_id, location_key, rate,
-           mean_rate + (size - mean_size) * (SELECT if(sum(sxx) > 0, sum(sxy) / sum(sxx), 0) FROM constituencies) AS expected
+           mean_rate + (size - mean_size) * (SELECT if(sum(sxx) > 0, sum(sxy) / sum(sxx), 0) FROM constituencies)
+               AS expected
     FROM units JOIN constituencies USING (province, area)
 )
 SELECT *, abs(rate - expected) > greatest(0.000001, 3 * sqrt(avg((rate - expected) ^ 2) OVER ())) AS outlier FROM fitted

@@ -1,6 +1,8 @@
 -- with: area_party_votes, area_rates, trimmed_sheet
 WITH mapped AS (
-    SELECT election_type, 'winner' AS map_kind, district, subdistrict, count(*) AS grouped FROM area_party_votes GROUP BY ALL
+    SELECT election_type, 'winner' AS map_kind, district, subdistrict, count(*) AS grouped
+    FROM area_party_votes
+    GROUP BY ALL
     UNION ALL
     SELECT election_type, 'ballots', district, subdistrict, 1 FROM area_rates
 ), matched AS (

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election
 from ballotmill.jobs.publish import publish_maps
 from ballotmill.operators.results import maps, regions
+from ballotmill.plans.inputs import open_election
 from ballotmill.sources.tables import read_coordinate_sheet, table_path
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import BALLOTS, PLACE
@@ -16,33 +16,33 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_coordinate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the coordinate sheet, and whether it would be lost or doubled on a map."""
-    return maps.sheet_status(_sheet(spark, data_dir), Election.from_folder(spark, data_dir))
+    return maps.sheet_status(_sheet(spark, data_dir), open_election(spark, data_dir))
 
 
 def supply_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot surpluses and shortages with coordinates, each scaled against the largest one shown."""
-    gaps = maps.supply_gap_map(Election.from_folder(spark, data_dir), _sheet(spark, data_dir))
+    gaps = maps.supply_gap_map(open_election(spark, data_dir), _sheet(spark, data_dir))
     return gaps.select("election_type", *PLACE, "lat", "lon", "diff", "gap")
 
 
 def map_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to centre each province's turnout map."""
-    return maps.turnout_map_centers(Election.from_folder(spark, data_dir), _sheet(spark, data_dir), ["province"])
+    return maps.turnout_map_centers(open_election(spark, data_dir), _sheet(spark, data_dir), ["province"])
 
 
 def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows survive each stage of the winner map and of the ballot maps, which all have the same places."""
-    layers = maps.map_layers(Election.from_folder(spark, data_dir))
+    layers = maps.map_layers(open_election(spark, data_dir))
     coverage = maps.map_coverage(layers, _sheet(spark, data_dir), BALLOTS, ["winner", "turnout"])
     return coverage.replace("turnout", "ballots", "layer").withColumnRenamed("layer", "map_kind")
 
 
 def publish_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the winner, four rates and the ballot supply of every place for both ballots. Returns the points."""
-    report = publish_maps(Election.from_folder(spark, data_dir), _sheet(spark, data_dir), out_dir or new_folder(spark, "maps"))
+    report = publish_maps(open_election(spark, data_dir), _sheet(spark, data_dir), out_dir or new_folder(spark, "maps"))
     return report.read("points").select("election_type", "layer", *PLACE, "lat", "lon", "party", "amount")
 
 
 def winner_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places merged into strongholds: chains of neighbours, at most 6 km apart, with the same list winner."""
-    return regions.winner_regions(Election.from_folder(spark, data_dir), _sheet(spark, data_dir))
+    return regions.winner_regions(open_election(spark, data_dir), _sheet(spark, data_dir))

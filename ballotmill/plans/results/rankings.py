@@ -2,53 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election
 from ballotmill.operators.results import estimates, rankings
+from ballotmill.plans.inputs import open_election
 from ballotmill.vocabulary import CONST, LIST
 
 
 def party_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All parties ranked by list votes: overall, at domestic units and at outside counting sets."""
-    return rankings.party_leaderboard_by_scope(Election.from_folder(spark, data_dir).where(LIST)).drop("election_type")
+    return rankings.party_leaderboard_by_scope(open_election(spark, data_dir).where(LIST)).drop("election_type")
 
 
 def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All constituency candidates of the country who have a party, ranked by votes."""
-    ranked = rankings.leaderboard(Election.from_folder(spark, data_dir).where(CONST))
+    ranked = rankings.leaderboard(open_election(spark, data_dir).where(CONST))
     return ranked.select("candidate", "party", "votes", "position")
 
 
 def top_results_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's ten leading parties and ten leading candidates."""
-    top = rankings.top_results(Election.from_folder(spark, data_dir), ["province"])
+    top = rankings.top_results(open_election(spark, data_dir), ["province"])
     return top.select("province", "election_type", "position", "candidate", "party", "votes")
 
 
 def area_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's votes in every place, on both ballots."""
-    return rankings.place_party_votes(Election.from_folder(spark, data_dir))
+    return rankings.place_party_votes(open_election(spark, data_dir))
 
 
 def area_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning party of every place, on both ballots."""
-    return rankings.place_winners(Election.from_folder(spark, data_dir)).drop("parties")
+    return rankings.place_winners(open_election(spark, data_dir)).drop("parties")
 
 
 def constituency_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's leading candidate, flagged if the margin is within the counting discrepancy."""
-    return rankings.constituency_winners(Election.from_folder(spark, data_dir))
+    return rankings.constituency_winners(open_election(spark, data_dir))
 
 
 def split_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each party's candidates ran ahead of or behind its list, per constituency."""
-    return rankings.split_ticket_gaps(Election.from_folder(spark, data_dir))
+    return rankings.split_ticket_gaps(open_election(spark, data_dir))
 
 
 def count_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each party's list total and rank developed, hour by hour, as files were loaded."""
-    return rankings.count_progress(Election.from_folder(spark, data_dir))
+    return rankings.count_progress(open_election(spark, data_dir))
 
 
 def approx_party_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """In about how many polling units and places each party won any votes."""
-    return estimates.party_reach(Election.from_folder(spark, data_dir))
+    return estimates.party_reach(open_election(spark, data_dir))

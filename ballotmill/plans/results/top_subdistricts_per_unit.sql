@@ -7,7 +7,9 @@ WITH sums AS (
     GROUP BY ALL
 )
 SELECT province, election_type, measure,
-       row_number() OVER (PARTITION BY province, election_type, measure ORDER BY per_unit DESC, subdistrict)::INT AS position,
+       row_number() OVER (
+           PARTITION BY province, election_type, measure ORDER BY per_unit DESC, subdistrict
+       )::INT AS position,
        subdistrict, units, total, per_unit
 FROM (SELECT *, round_even(total * 100 / units, 0) / 100 AS per_unit FROM sums)
 QUALIFY position <= 10

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election, Filters
+from ballotmill.election import Filters
 from ballotmill.jobs.publish import publish_overview
 from ballotmill.operators.results import abstention, ballots, estimates, levels, overview
 from ballotmill.operators.results.totals import ballot_sums
+from ballotmill.plans.inputs import open_election
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, DOMESTIC, OUTSIDE, PLACE
 
@@ -26,75 +27,79 @@ _PAGE = (*_COUNTS, *_RATES, "recheck_pct", "ranked_votes", "diff", "match_pct")
 
 def location_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of every filter drop-down, under each combination of the levels above it."""
-    return levels.all_level_choices(Election.from_folder(spark, data_dir))
+    return levels.all_level_choices(open_election(spark, data_dir))
 
 
 def filtered_ballot_summary(
     spark: SparkSession, data_dir: str, filter_sets: Mapping[str, Filters] = STANDARD_FILTERS, ballot: str | None = None
 ) -> DataFrame:
     """Ballot totals under each named filter set, for one ballot or both."""
-    return ballots.totals_by_filter(Election.from_folder(spark, data_dir).where(ballot), filter_sets).drop("remaining")
+    return ballots.totals_by_filter(open_election(spark, data_dir).where(ballot), filter_sets).drop("remaining")
 
 
 def selection_results_page(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Totals, rates and the vote check of one selection, by default the whole country, computed on demand."""
-    election = Election.from_folder(spark, data_dir).where(**(filters or {}))
+    election = open_election(spark, data_dir).where(**(filters or {}))
     return overview.results_page(election).select("election_type", *_PAGE)
 
 
 def publish_results_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the results page of every scope, province and ballot. Returns the pages' figures."""
-    report = publish_overview(Election.from_folder(spark, data_dir), out_dir or new_folder(spark, "overview"))
+    report = publish_overview(open_election(spark, data_dir), out_dir or new_folder(spark, "overview"))
     return report.read("overview").select(*overview.SELECTION, *_PAGE)
 
 
 def ballot_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's valid, invalid and blank ballots, as rows for a chart."""
-    sums = ballot_sums(Election.from_folder(spark, data_dir), CONSTITUENCY)
+    sums = ballot_sums(open_election(spark, data_dir), CONSTITUENCY)
     return ballots.ballot_distribution(sums, [*CONSTITUENCY, "election_type"])
 
 
 def area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout and valid, invalid and blank ballots of every place, as counts and rates."""
-    return ballots.place_rates(Election.from_folder(spark, data_dir)).select("election_type", *PLACE, *_COUNTS, *_RATES)
+    return ballots.place_rates(open_election(spark, data_dir)).select("election_type", *PLACE, *_COUNTS, *_RATES)
 
 
 def ballot_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each place had more or fewer ballots prepared than it has eligible voters."""
-    supply = ballots.place_supply(Election.from_folder(spark, data_dir))
+    supply = ballots.place_supply(open_election(spark, data_dir))
     return supply.select("election_type", *PLACE, "eligible", "prepared", "diff", "abs_diff", "outcome_text")
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals at every level from the country down to subdistricts, for drilling down."""
-    totals = ballots.geography_rollup(Election.from_folder(spark, data_dir))
-    return totals.select("election_type", "depth", *CONSTITUENCY, *PLACE, "units", "eligible", "turnout", "valid", "votes")
+    totals = ballots.geography_rollup(open_election(spark, data_dir))
+    return totals.select(
+        "election_type", "depth", *CONSTITUENCY, *PLACE, "units", "eligible", "turnout", "valid", "votes"
+    )
 
 
 def blanks_and_no_shows_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, district, subdistrict and unit labels ranked by blank ballots and by voters who stayed away."""
-    return abstention.abstention_by_level(Election.from_folder(spark, data_dir))
+    return abstention.abstention_by_level(open_election(spark, data_dir))
 
 
 def top_units_in_subdistrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's ten polling units with most blank ballots, and its ten with most no-shows."""
-    domestic = Election.from_folder(spark, data_dir).where(location_type=[DOMESTIC]).at_places()
-    return abstention.top_units(domestic, PLACE).select("election_type", *PLACE, "measure", "position", "unit", "amount")
+    domestic = open_election(spark, data_dir).where(location_type=[DOMESTIC]).at_places()
+    return abstention.top_units(domestic, PLACE).select(
+        "election_type", *PLACE, "measure", "position", "unit", "amount"
+    )
 
 
 def top_outside_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's ten outside counting sets with most blank ballots."""
-    outside = Election.from_folder(spark, data_dir).where(location_type=[OUTSIDE])
+    outside = open_election(spark, data_dir).where(location_type=[OUTSIDE])
     top = abstention.top_units(outside, ["province"], ["blank"])
     return top.selectExpr("province", "election_type", "position", "unit", "amount AS blanks")
 
 
 def top_subdistricts_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's ten subdistricts with most blank ballots, and most no-shows, per polling unit."""
-    top = abstention.top_subdistricts(Election.from_folder(spark, data_dir).where(location_type=[DOMESTIC]), ["province"])
+    top = abstention.top_subdistricts(open_election(spark, data_dir).where(location_type=[DOMESTIC]), ["province"])
     return top.select("province", "election_type", "measure", "position", "subdistrict", "units", "total", "per_unit")
 
 
 def approx_turnout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How turnout is spread over the polling units of each province and of the country."""
-    return estimates.turnout_quantiles(Election.from_folder(spark, data_dir))
+    return estimates.turnout_quantiles(open_election(spark, data_dir))

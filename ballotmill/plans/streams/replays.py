@@ -7,9 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.election import Election
 from ballotmill.operators.loading.summaries import with_fact_totals
-from ballotmill.plans.inputs import adopting_store
+from ballotmill.plans.inputs import adopting_store, open_election
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.streaming import live
@@ -20,7 +19,9 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the tally files in order of modification. One row per file that the stream added, with its facts."""
     store = adopting_store(spark, data_dir, out_dir)
     known = store.read("processed_files")
-    replay(spark, data_dir, ["tally_files"], partial(live.ingest_arriving_files, store=store), in_order_of="modified_at")
+    replay(
+        spark, data_dir, ["tally_files"], partial(live.ingest_arriving_files, store=store), in_order_of="modified_at"
+    )
     election = store.election()
     added = election.ledger.select("filename").join(known, "filename", "left_anti")
     return with_fact_totals(added, "filename", election, "source_file")
@@ -29,7 +30,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_party_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Party totals per province and ballot, kept current while vote rows arrive."""
     totals = live.PartyTotals(spark, out_dir or new_folder(spark, "party-totals"))
-    replay(spark, data_dir, ["votes"], partial(totals.follow, election=Election.from_folder(spark, data_dir)))
+    replay(spark, data_dir, ["votes"], partial(totals.follow, election=open_election(spark, data_dir)))
     return totals.read()
 
 

@@ -22,6 +22,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def names_in(self, name: str) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 

@@ -68,7 +68,9 @@ def rasterize_pdfs(files: DataFrame, render: Renderer = render_pdf) -> DataFrame
     return pdfs.mapInArrow(partial(_rendered_batches, render, to_arrow_schema(schema)), schema)
 
 
-def _rendered_batches(render: Renderer, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rendered_batches(
+    render: Renderer, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A page is megabytes of pixels, so each is handed on by itself."""
     for file in (file for batch in batches for file in batch.to_pylist()):
         try:

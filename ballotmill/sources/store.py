@@ -39,7 +39,6 @@ class Store(TableSet):
 
     def election(self) -> Election:
         """A consistent view of all tables, for results and audits."""
-        snapshot = self.snapshot()
-        if snapshot.version == 0:
+        if not self.exists():
             raise FileNotFoundError(f"there is no store at {self.folder.path}")
-        return Election(cache(snapshot.read))
+        return Election(cache(self.snapshot().read))

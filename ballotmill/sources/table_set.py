@@ -39,6 +39,9 @@ class TableSet:
         self.folder = Folder(spark, root)
         self.schemas = schemas or {}
 
+    def exists(self) -> bool:
+        return self.folder.exists(_commit_file(1))
+
     def snapshot(self) -> Snapshot:
         """The tables as of the newest commit. Later changes do not affect it."""
         version = self._newest_version()
@@ -88,6 +91,13 @@ class Snapshot:
         paths = (f"{root}/{part.removeprefix(_OWN)}" if part.startswith(_OWN) else part for part in parts)
         return spark.read.schema(self.schemas[name]).parquet(*map(literal_path, paths))
 
+    def unused_parts(self) -> list[str]:
+        """Data folders that this version does not read: those of older versions and of unfinished changes."""
+        folder = self.tables.folder
+        used = {tuple(part.split("/")[1:3]) for parts in self.parts.values() for part in parts if part.startswith(_OWN)}
+        present = {(name, part) for name in self.schemas if folder.exists(name) for part in folder.names_in(name)}
+        return [f"{folder.path}/{name}/{part}" for name, part in sorted(present - used)]
+
 
 class Change:
     """Writes on top of the snapshot `base`, which readers see only after `commit`.

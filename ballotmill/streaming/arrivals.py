@@ -27,9 +27,12 @@ def file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Folder(spark, folder).path
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(literal_path(root))
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.schema(schema).load(literal_path(root))
     return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
     )
 
 

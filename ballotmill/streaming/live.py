@@ -81,7 +81,12 @@ class FormVerdicts(ResultTable):
         super().__init__(spark, root, ["form_id"])
 
     def follow(
-        self, responses: DataFrame, form_scans: DataFrame, parties: DataFrame, rosters: DataFrame, every: str | None = None
+        self,
+        responses: DataFrame,
+        form_scans: DataFrame,
+        parties: DataFrame,
+        rosters: DataFrame,
+        every: str | None = None,
     ) -> StreamingQuery:
         chosen = scans.chosen_forms(form_scans)
 

@@ -11,10 +11,36 @@ from ballotmill.vocabulary import CHECK, CONST, DOMESTIC, HEADER_LABELS, LIST, O
 from tests.plain.words import numeral
 from tests.support import at_minute
 
-PARTIES = [(1, "พรรคกข"), (2, "พรรคก"), (3, "พรรคกข"), (4, " พรรคก\xa0"), (5, "พรรค_%"), (6, "พรรคยาวมากมาย"), (7, ""), (9, "พรรค")]
+PARTIES = [
+    (1, "พรรคกข"),
+    (2, "พรรคก"),
+    (3, "พรรคกข"),
+    (4, " พรรคก\xa0"),
+    (5, "พรรค_%"),
+    (6, "พรรคยาวมากมาย"),
+    (7, ""),
+    (9, "พรรค"),
+]
 TYPED_PARTIES = ["พรรคก", " พรรคกข\t", "ก", "ข", "มากมาย", "พรรค มาก", "_", "%%", "", "พรรค", "พรรคพรรค", "ไม่มี", "ใหม่"]
 NAMES = ["นาย กา", "นายกา", "นายกาง", "นายขาง", "นายขางง", "นาง ข,ค", 'นาง "ง"', "nan", "", "A", "a", "𝒜b", "ｚb"]
-JUNK_NUMBERS = ["", "-", "12d", "nan", "1,234", " ๑๒ ", "1.9", "-1.9", "1e2", ".5e1", "5.", "+7", "1 2", "0x1", "1_0", "2147483647.9"]
+JUNK_NUMBERS = [
+    "",
+    "-",
+    "12d",
+    "nan",
+    "1,234",
+    " ๑๒ ",
+    "1.9",
+    "-1.9",
+    "1e2",
+    ".5e1",
+    "5.",
+    "+7",
+    "1 2",
+    "0x1",
+    "1_0",
+    "2147483647.9",
+]
 OVERFLOWS = ["2147483648", "-Inf", "1e400", "infinity"]
 
 
@@ -45,28 +71,51 @@ def _file_name(dice):
 def _store(dice):
     districts, subdistricts = ["ด", " ด\t", "", "NaN", None, "ｚ", "𝒜"], ["ต", "ต\xa0", "น", "nan", None]
     units = ["1", "2", "10", " 2", "๕", "07", "3ก", "ก", "", "9" * 25, *map(str, range(11, 20))]
-    locations = [("2566-ก-1-ด-ต-1", "2566", "ก", "1", "ด", "ต", "1", DOMESTIC), ("idle", "2500", "ว่าง", "1", "ด", "ต", "1", None)]
+    locations = [
+        ("2566-ก-1-ด-ต-1", "2566", "ก", "1", "ด", "ต", "1", DOMESTIC),
+        ("idle", "2500", "ว่าง", "1", "ด", "ต", "1", None),
+    ]
     for number in range(120):
         place = (dice.choice(districts), dice.choice(subdistricts)) if number % 2 else ("ด", "ต")
         geography = dice.choice(["ก", "ก", " ก", "ข"]), dice.choice(["1", "10", "2 "]), *place, dice.choice(units)
-        locations.append((f"l{number}", "2566", *geography, dice.choice([DOMESTIC] * 4 + [OUTSIDE] * 2 + [None, "all"])))
-    candidates = [(f"c{n:02}", dice.randint(1, 3), dice.choice(NAMES), dice.choice([None, 1, 2, 3, 4, 99])) for n in range(30)]
+        locations.append(
+            (f"l{number}", "2566", *geography, dice.choice([DOMESTIC] * 4 + [OUTSIDE] * 2 + [None, "all"]))
+        )
+    candidates = [
+        (f"c{n:02}", dice.randint(1, 3), dice.choice(NAMES), dice.choice([None, 1, 2, 3, 4, 99])) for n in range(30)
+    ]
     ledger = {_file_name(dice): dice.choice([None, *map(at_minute, (5, 59, 60, 400, -10**7))]) for _ in range(150)}
 
     def lineage():
-        lid = dice.choice(["l0", "l0", None, "gone", *(dice.choice(locations[2:])[0] for _ in range(6)), locations[0][0]])
+        lid = dice.choice(
+            ["l0", "l0", None, "gone", *(dice.choice(locations[2:])[0] for _ in range(6)), locations[0][0]]
+        )
         return lid, dice.choice([LIST] * 5 + [CONST] * 5 + ["แบ่งเขต"])
 
     def count():
         return dice.choice([0, 0, 1, 1, 2, 8, 160, -3, dice.randint(0, 900), 2**31 - 1 if dice.random() < 0.1 else 5])
 
     sources = [None, "unlisted.csv", *list(ledger)[:100]]
-    candidate_keys, party_keys = [None, "nobody", *(row[0] for row in candidates)], [None, 99, *(pid for pid, _ in PARTIES)]
-    votes = [(*lineage(), dice.choice(candidate_keys), dice.choice(party_keys), count(), dice.choice(sources)) for _ in range(1200)]
-    twins = {"a": [(1, 2), (2, 1)], "b": [(2, 1), (1, 2)], "c": [(1, 1), (2, 2)], "d": [(1, 2), (2, 1)] * 2, "e": [(None, 1)], "f": [(None, 1)]}
+    candidate_keys = [None, "nobody", *(row[0] for row in candidates)]
+    party_keys = [None, 99, *(pid for pid, _ in PARTIES)]
+    votes = [
+        (*lineage(), dice.choice(candidate_keys), dice.choice(party_keys), count(), dice.choice(sources))
+        for _ in range(1200)
+    ]
+    twins = {
+        "a": [(1, 2), (2, 1)],
+        "b": [(2, 1), (1, 2)],
+        "c": [(1, 1), (2, 2)],
+        "d": [(1, 2), (2, 1)] * 2,
+        "e": [(None, 1)],
+        "f": [(None, 1)],
+    }
     votes += [("l1", LIST, None, *row, name) for name, rows in twins.items() for row in rows]
     degrees = [13.0, 13.03, 13.06, 13.2, 100.0, None, math.nan]
-    sheet = [(dice.choice(districts), dice.choice([*subdistricts, "ไกล"]), "1", dice.choice(degrees), 100.0) for _ in range(70)]
+    sheet = [
+        (dice.choice(districts), dice.choice([*subdistricts, "ไกล"]), "1", dice.choice(degrees), 100.0)
+        for _ in range(70)
+    ]
     return {
         "locations": locations,
         "parties": PARTIES,
@@ -96,7 +145,9 @@ def _csv(dice, name):
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') or dice.random() < 0.05 else text
 
     records = [[header for header, _ in columns]]
-    records += [[dice.choice(texts) if texts else number() for _, texts in columns] for _ in range(dice.choice([0, 3, 12]))]
+    records += [
+        [dice.choice(texts) if texts else number() for _, texts in columns] for _ in range(dice.choice([0, 3, 12]))
+    ]
     lines = [",".join(map(field, record)) for record in records]
     oddities = ["", "", "", "", " ", "1", '""', '2,a"b', '3,"a"b"', "1,a\rb", '1,"open', "1,2,3,4,5,6,7"]
     lines.insert(dice.randint(0 if dice.random() < 0.2 else 1, len(lines)), dice.choice(oddities))
@@ -107,20 +158,31 @@ def _csv(dice, name):
 def _tally_files(dice):
     names = [_file_name(dice) for _ in range(260)]
     names += names[:20] * 2 + ["notes.csv", ".csv", names[0].upper(), names[1] + ".bak"]
-    files = [(f"{n % 7}/{n}/{name}", at_minute(dice.randint(0, 12) * 30), _csv(dice, name)) for n, name in enumerate(names)]
+    files = [
+        (f"{n % 7}/{n}/{name}", at_minute(dice.randint(0, 12) * 30), _csv(dice, name)) for n, name in enumerate(names)
+    ]
     return [*files, (_file_name(dice), at_minute(1), b""), ("0/" + _file_name(dice), at_minute(1), b"\xef\xbb\xbf")]
 
 
 def _word(dice, count):
     word = numeral(count)
     at = dice.randrange(len(word))
-    garbled = [word[:at] + word[at + 1 :], word[:at] + "ธ" + word[at + 1 :], word[:at] + "\xa0" + word[at:], f"( {word})"]
-    return dice.choice([word] * 8 + garbled + [word + " คะแนน...", "", "...", "ศูนธ์", "หมึ่ง", numeral(count + 1), word * 40])
+    garbled = [
+        word[:at] + word[at + 1 :],
+        word[:at] + "ธ" + word[at + 1 :],
+        word[:at] + "\xa0" + word[at:],
+        f"( {word})",
+    ]
+    return dice.choice(
+        [word] * 8 + garbled + [word + " คะแนน...", "", "...", "ศูนธ์", "หมึ่ง", numeral(count + 1), word * 40]
+    )
 
 
 def _digits(dice, count):
     thai = str(count).translate(str.maketrans("0123456789", "๐๑๒๓๔๕๖๗๘๙"))
-    return dice.choice([str(count)] * 16 + [thai, f" 0{count}\xa0", f"{count}7", f"{count}x", "", "1,234", "ศูนธ์", "1" * 12, "1" * 13])
+    return dice.choice(
+        [str(count)] * 16 + [thai, f" 0{count}\xa0", f"{count}7", f"{count}x", "", "1,234", "ศูนธ์", "1" * 12, "1" * 13]
+    )
 
 
 def _true_counts(dice, lines):
@@ -137,14 +199,17 @@ def _entries(dice):
         for ballot in (LIST, CONST, "แบ่งเขต")[: dice.choice([2, 2, 3])]:
             for kind, counts in zip(("header", "score"), _true_counts(dice, 5)):
                 for line_no, count in enumerate(counts if dice.random() < 0.95 else [], 1):
-                    read = [None if dice.random() < 0.03 else text for text in (_digits(dice, count), _word(dice, count))]
+                    read = [
+                        None if dice.random() < 0.03 else text for text in (_digits(dice, count), _word(dice, count))
+                    ]
                     names = dice.choice([*NAMES, " two\nlines "]), dice.choice([None, "พรรคก"])
                     rows.append((folder, ballot, kind, line_no, *names, *read, dice.choice([None, count])))
     return [(entry_id, *row) for entry_id, row in zip(dice.sample(range(-(10**6), 10**6), len(rows)), rows)]
 
 
 def _raster(dice, page_no):
-    height, width, channels = dice.choice([401, 402, 440, 440, 300]), dice.choice([1, 2, 37, 37, 0]), dice.choice([1, 3, 3, 4])
+    height, width = dice.choice([401, 402, 440, 440, 300]), dice.choice([1, 2, 37, 37, 0])
+    channels = dice.choice([1, 3, 3, 4])
     raster = {"page_no": page_no, "height": height, "width": width, "channels": channels}
     raster["pixels"] = dice.randbytes(height * width * channels + dice.choice([0] * 8 + [1]))
     return raster | ({dice.choice(list(raster)): None} if dice.random() < 0.1 else {})
@@ -163,7 +228,9 @@ def _scans(dice):
 
 def _table_row(dice, ballot_no, count, names):
     digits, word = _digits(dice, count), _word(dice, count)
-    number = dice.choice([f"{ballot_no}"] * 6 + [f"<b> {ballot_no}.</b>", f"&#{48 + ballot_no};", "๑", "รวม", "1 .", "1" * 10])
+    number = dice.choice(
+        [f"{ballot_no}"] * 6 + [f"<b> {ballot_no}.</b>", f"&#{48 + ballot_no};", "๑", "รวม", "1 .", "1" * 10]
+    )
     score = dice.choice(
         [f"<td>{digits}</td><td>({word})</td>"] * 4
         + [
@@ -182,15 +249,22 @@ def _table_row(dice, ballot_no, count, names):
 
 def _page(dice, page_no, is_list):
     header, scores = _true_counts(dice, 6)
-    phrases = [f"จำนวน\xa0{_digits(dice, count)} {dice.choice(['คน', 'บัตร '])}({_word(dice, count)})" for count in header]
+    phrases = [
+        f"จำนวน\xa0{_digits(dice, count)} {dice.choice(['คน', 'บัตร '])}({_word(dice, count)})" for count in header
+    ]
     rows = [_table_row(dice, line + page_no, count, 1 if is_list else 2) for line, count in enumerate(scores)]
     start = dice.choice(["<table>"] * 5 + ["<TABLE\tborder=1><thead></thead>", "<tablet>", ""])
-    return "\n".join(phrases * dice.choice([1, 1, 1, 2])) + start + "".join(rows * dice.choice([1, 1, 1, 0, 30])) + phrases[0]
+    prose = "\n".join(phrases * dice.choice([1, 1, 1, 2]))
+    return prose + start + "".join(rows * dice.choice([1, 1, 1, 0, 30])) + phrases[0]
 
 
 def _body(dice, text):
     def result(content, success=True):
-        return {"filename": "p.jpg", "success": success, "message": {"choices": [{"message": {"content": content}}, {}]}}
+        return {
+            "filename": "p.jpg",
+            "success": success,
+            "message": {"choices": [{"message": {"content": content}}, {}]},
+        }
 
     wrapped = json.dumps({"natural_text": text})
     results = dice.choice(
@@ -206,7 +280,9 @@ def _body(dice, text):
         ]
     )
     body = json.dumps({"results": results, "seconds": 1.5}, ensure_ascii=dice.random() < 0.5)
-    return dice.choice([body] * 30 + [f"\n {body} ", body[:-1], body + "}", body + body, f"[{body}]", "{'results': []}", "", None])
+    return dice.choice(
+        [body] * 30 + [f"\n {body} ", body[:-1], body + "}", body + body, f"[{body}]", "{'results': []}", "", None]
+    )
 
 
 def _responses(dice, scans):

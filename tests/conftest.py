@@ -16,12 +16,13 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Not a whole number of hours from UTC, to expose results that depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

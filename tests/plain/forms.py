@@ -89,8 +89,12 @@ def read_forms(tables):
     for form in forms:
         keys = [(form["form_id"], page_no) for page_no in range(1, form["needed_pages"] + 1)]
         form["pages"] = {key[1]: current[key] for key in keys if key in current}
-        roster = [line for line in tables["rosters"] if all(line[level] == form[level] for level in ("province", "area"))]
-        form["lines"] = sorted(party_list if form["election_type"] == LIST else roster, key=lambda line: line["ballot_no"])
+        roster = [
+            line for line in tables["rosters"] if all(line[level] == form[level] for level in ("province", "area"))
+        ]
+        form["lines"] = sorted(
+            party_list if form["election_type"] == LIST else roster, key=lambda line: line["ballot_no"]
+        )
     return forms
 
 
@@ -171,7 +175,9 @@ def files_of(folder, ballot, entries):
     )
     files = []
     for kind, entry_kind, columns in layouts:
-        lines = sorted((entry for entry in entries if entry["entry_kind"] == entry_kind), key=lambda line: line["line_no"])
+        lines = sorted(
+            (entry for entry in entries if entry["entry_kind"] == entry_kind), key=lambda line: line["line_no"]
+        )
         text = io.StringIO()
         csv.DictWriter(text, columns, extrasaction="ignore").writerows([columns, *lines])
         path = f"{district}/{subdistrict}/{name}_{kind}.csv"
@@ -186,7 +192,9 @@ def digitized(tables):
     for form in read_forms(tables):
         if len(form["pages"]) < form["needed_pages"] or (form["election_type"] == CONST and not form["lines"]):
             continue
-        slots = [checked(s | {"entry_kind": "header", "line_no": s["slot"], "name": n}) for s, n in zip(header(form), labels)]
+        slots = [
+            checked(s | {"entry_kind": "header", "line_no": s["slot"], "name": n}) for s, n in zip(header(form), labels)
+        ]
         lines = [checked(line | {"entry_kind": "score", "line_no": line["ballot_no"]}) for line in scores(form)]
         files = files_of(form["unit_folder"], form["election_type"], slots + lines)
         summary = {

@@ -18,7 +18,9 @@ def parse_name(filename):
         case [province, area, marker, *_, ballot, kind] if marker == OUTSIDE_MARKER:
             place = ["", "", pieces[-3].replace("ชุดที่", "")]
         case [province, area, district, subdistrict, unit, *_, ballot, kind]:
-            place = [text.replace(word, "") for text, word in zip((district, subdistrict, unit), ("อำเภอ", "ตำบล", "หน่วยที่"))]
+            place = [
+                text.replace(word, "") for text, word in zip((district, subdistrict, unit), ("อำเภอ", "ตำบล", "หน่วยที่"))
+            ]
         case _:
             return None
     for caption in ("เขตเลือกตั้งที่", "เขตเลือกตั้ง", "เขต"):
@@ -94,7 +96,12 @@ def _vote(row_no, row, ballot):
     vote = {"row_no": row_no, "votes_received": number(row["คะแนน"]) or 0}
     line = number(row["หมายเลข"]) or 0
     if ballot == LIST:
-        return vote | {"party_key": line, "candidate_name": None, "candidate_number": None, "party": trim(row["ชื่อพรรค"])}
+        return vote | {
+            "party_key": line,
+            "candidate_name": None,
+            "candidate_number": None,
+            "party": trim(row["ชื่อพรรค"]),
+        }
     candidate = {"candidate_name": trim(row["ชื่อผู้สมัคร"]), "candidate_number": line}
     return vote | candidate | {"party_key": None, "party": trim(row["พรรค"])}
 
@@ -159,7 +166,10 @@ class Store(dict):
         lids = {location["lid"] for location in self["locations"]}
         by_cid = sorted(self["candidates"], key=lambda candidate: candidate["cid"], reverse=True)
         people = {(candidate["name"], candidate["candidate_number"]): candidate for candidate in by_cid}
-        order = {file["filename"]: (f"{LIST}_{SCORES}" not in file["filename"], LIST not in file["filename"]) for file in files}
+        order = {
+            file["filename"]: (f"{LIST}_{SCORES}" not in file["filename"], LIST not in file["filename"])
+            for file in files
+        }
         files = sorted(files, key=lambda file: (order[file["filename"]], file["file_path"]))
         for file in files:
             if file["lid"] not in lids:
@@ -183,7 +193,9 @@ class Store(dict):
         return self
 
     def delete(self, names):
-        for table, column in (("ballot_stats", "source_file"), ("votes", "source_file"), ("processed_files", "filename")):
+        for table, column in (
+            ("ballot_stats", "source_file"), ("votes", "source_file"), ("processed_files", "filename")
+        ):
             self[table] = [row for row in self[table] if row[column] not in names]
         return self
 

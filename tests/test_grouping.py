@@ -86,13 +86,16 @@ def test_chains_are_exact_in_crowds_at_a_pole_and_across_the_date_line(spark):
 
     places = scatter(89.8, -180, 0.2, 360, 60) + scatter(0, 179.9, 0.3, 0.1, 20) + scatter(0, -180, 0.3, 0.1, 20)
     for step, degrees in enumerate((0.0455, 0.046, 0.0465, 0.047, 0.0475, 0.048)):
-        places += scatter(step, 100, 0.008, 0.008, 70) + scatter(step + degrees, 100 + degrees - 0.002, 0.008, 0.008, 70)
+        places += scatter(step, 100, 0.008, 0.008, 70) + scatter(
+            step + degrees, 100 + degrees - 0.002, 0.008, 0.008, 70
+        )
     places += [(50.0, 50.0)] * 40
     kinds = [n % 2 if lat == 50 else 0 for n, (lat, _) in enumerate(places)]
 
     def km(a, b):
         lat_a, lon_a, lat_b, lon_b = map(math.radians, (*places[a], *places[b]))
-        half = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+        north, east = math.sin((lat_a - lat_b) / 2), math.sin((lon_a - lon_b) / 2)
+        half = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
         return 2 * 6371 * math.asin(math.sqrt(half))
 
     ids = range(len(places))

@@ -24,7 +24,9 @@ def csv_files(tables):
 @pytest.fixture
 def records(csv_files):
     return [
-        {"file_path": file["file_path"], "row_no": row_no} | {name: row.get(header) for name, header in CSV_HEADERS.items()}
+        {"file_path": file["file_path"], "row_no": row_no} | {
+            name: row.get(header) for name, header in CSV_HEADERS.items()
+        }
         for file in csv_files
         for row_no, row in enumerate((loader.read_csv(file["content"]) or ([], []))[1], 1)
     ]
@@ -67,11 +69,14 @@ def test_triage_and_its_failure_log(spark, data_dir, tables, tmp_path):
     judged = loader.triage(tables["tally_files"], tables["processed_files"])
     assert_same_rows(files.triage_tally_files(spark, data_dir, str(tmp_path)), judged)
     failed = [file["file_path"].rpartition("/")[::2] for file in judged if file["outcome"] in ("bad_name", "failed")]
-    assert values_of(TableSet(spark, str(tmp_path)).read("load_failures").dropna(), "folder", "filename") == sorted(failed)
+    logged = TableSet(spark, str(tmp_path)).read("load_failures")
+    assert values_of(logged.dropna(), "folder", "filename") == sorted(failed)
 
 
 def test_fact_rows(spark, data_dir, loadable):
-    assert_same_rows(files.load_ballot_stats(spark, data_dir), [row for file in loadable for row in file["ballot_stats"]])
+    assert_same_rows(
+        files.load_ballot_stats(spark, data_dir), [row for file in loadable for row in file["ballot_stats"]]
+    )
     assert_same_rows(files.load_vote_rows(spark, data_dir), [row for file in loadable for row in file["votes"]])
 
 
@@ -88,14 +93,23 @@ def test_missing_files(spark, data_dir, tables, loadable):
     facts = {CHECK: "ballot_stats", SCORES: "votes"}
     stored = {(row["location_key"], row["election_type"], kind) for kind, name in facts.items() for row in tables[name]}
     waiting = {(file["lid"], file["election_type"], file["file_kind"]) for file in loadable}
-    wanted = {(location["lid"], ballot, kind) for location in tables["locations"] for ballot in BALLOTS for kind in facts}
-    expected = [dict(zip(("lid", "election_type", "file_kind"), key), waiting=key in waiting) for key in wanted - stored]
+    wanted = {
+        (location["lid"], ballot, kind) for location in tables["locations"] for ballot in BALLOTS for kind in facts
+    }
+    expected = [
+        dict(zip(("lid", "election_type", "file_kind"), key), waiting=key in waiting) for key in wanted - stored
+    ]
     assert_same_rows(missing_unit_files(spark, data_dir), expected)
 
 
 def test_initialising_creates_only_absent_tables(spark, data_dir, tables):
     expected = [
-        {"store": name, "table_name": table, "created": table not in kept, "row_count": len(tables[table]) * (table in kept)}
+        {
+            "store": name,
+            "table_name": table,
+            "created": table not in kept,
+            "row_count": len(tables[table]) * (table in kept),
+        }
         for name, kept in {"fresh": (), "partial": ("locations", "parties", "votes")}.items()
         for table in STORE_TABLES
     ]
@@ -150,8 +164,12 @@ def test_delete(spark, data_dir, tables):
 
 
 def test_reload(spark, data_dir, tables, csv_files):
-    loaded_at = {entry["filename"]: entry["processed_at"] for entry in tables["processed_files"] if entry["processed_at"]}
-    edits = [file for file in csv_files if file["modified_at"] > loaded_at.get(loader.base_name(file), file["modified_at"])]
+    loaded_at = {
+        entry["filename"]: entry["processed_at"] for entry in tables["processed_files"] if entry["processed_at"]
+    }
+    edits = [
+        file for file in csv_files if file["modified_at"] > loaded_at.get(loader.base_name(file), file["modified_at"])
+    ]
     edits.sort(key=lambda file: (-file["modified_at"].timestamp(), file["file_path"]), reverse=True)
     corrections = {file["filename"]: file for file in map(loader.sound, edits) if file}
     states = {"old": loader.Store(tables), "new": loader.Store(tables).delete(corrections).add(corrections.values())}
@@ -172,7 +190,13 @@ def test_commands_perform_one_action_each(spark, data_dir, tables):
     state, tree = loader.Store(tables), tables["tally_files"]
     known = sorted({entry["filename"] for entry in tables["processed_files"]} & set(map(loader.base_name, tree)))
     load = "load", lambda: state.load(tree)
-    calls = [("init", lambda: state), load, ("delete", lambda: state.delete(known[:1])), ("relink", lambda: state.relink(tree)), load]
+    calls = [
+        ("init", lambda: state),
+        load,
+        ("delete", lambda: state.delete(known[:1])),
+        ("relink", lambda: state.relink(tree)),
+        load,
+    ]
     expected = [
         {
             "call_no": call_no,

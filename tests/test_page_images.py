@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, columns_frame, rows_of, values_of, w
 
 def white_pixels(raster):
     """The processed page from full two-dimensional kernels, or None if the raster is unusable."""
-    height, width, channels, crop = raster["height"], raster["width"], raster["channels"], 400 if raster["page_no"] == 1 else 300
+    height, width, channels = raster["height"], raster["width"], raster["channels"]
+    crop = 400 if raster["page_no"] == 1 else 300
     if None in raster.values() or channels not in (1, 3) or height <= crop:
         return None
     if not 0 < len(raster["pixels"]) == height * width * channels:
@@ -57,7 +58,9 @@ def test_prepared_pages_equal_a_direct_convolution(spark, data_dir, tables, tmp_
             if raster["page_no"] in range(1, form["needed_pages"] + 1):
                 images[form["form_id"], raster["page_no"]] = white_pixels(raster)
     result = prepare_form_pages(spark, data_dir, str(tmp_path))
-    figures = {key: [False, None, None, None] if w is None else [True, *w.shape, int((~w).sum())] for key, w in images.items()}
+    figures = {
+        key: [False, None, None, None] if w is None else [True, *w.shape, int((~w).sum())] for key, w in images.items()
+    }
     assert_same_rows(result, [dict(zip(result.columns, [*key, *values])) for key, values in figures.items()])
     for page in rows_of(TableSet(spark, str(tmp_path)).read("pages").where("problem IS NULL")):
         assert np.array_equal(decoded_png(page["png"]), images[page["form_id"], page["page_no"]])
@@ -76,7 +79,13 @@ def scanned_pdf(*images):
 def test_a_tree_of_pdfs_becomes_scans_and_then_pages(spark, tmp_path):
     images = [np.random.default_rng(n).integers(0, 256, (410, 9, 1 + n % 2 * 2), np.uint8) for n in range(4)]
     whole = scanned_pdf(*images)
-    pdfs = {"list.pdf": whole, "one.pdf": scanned_pdf(images[0]), "cut.pdf": whole[:500], "empty.pdf": b"", "x.jpg": whole}
+    pdfs = {
+        "list.pdf": whole,
+        "one.pdf": scanned_pdf(images[0]),
+        "cut.pdf": whole[:500],
+        "empty.pdf": b"",
+        "x.jpg": whole,
+    }
     write_files(tmp_path / "scans/p/1/d/s/1", pdfs)
 
     report = rasterize_scans(FileTree(spark, f"{tmp_path}/scans"), f"{tmp_path}/report", embedded_scans)

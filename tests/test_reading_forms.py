@@ -63,7 +63,9 @@ def test_pages_to_reread(spark, data_dir, tables):
 
 
 @pytest.mark.parametrize(
-    "ballot, plan", [(LIST, reading.digitize_list_forms), (CONST, reading.digitize_constituency_forms)], ids=["list", "const"]
+    "ballot, plan",
+    [(LIST, reading.digitize_list_forms), (CONST, reading.digitize_constituency_forms)],
+    ids=["list", "const"],
 )
 def test_digitizing_exports_complete_forms_and_reports_the_rest(spark, data_dir, tables, tmp_path, ballot, plan):
     expected = [form for form in forms.digitized(tables) if form["election_type"] == ballot]
@@ -81,7 +83,9 @@ def test_digitizing_exports_complete_forms_and_reports_the_rest(spark, data_dir,
 
 
 def test_whole_chain_from_replies_to_rankings(spark, data_dir, tables):
-    files = [file | {"content": file["csv_text"].encode()} for form in forms.digitized(tables) for file in form["files"]]
+    files = [
+        file | {"content": file["csv_text"].encode()} for form in forms.digitized(tables) for file in form["files"]
+    ]
     store = loader.Store().load(files)
     names = {party["pid"]: party["name"] for party in store["parties"]}
     party_of = {candidate["cid"]: candidate["party_number"] for candidate in store["candidates"]}
@@ -91,8 +95,16 @@ def test_whole_chain_from_replies_to_rankings(spark, data_dir, tables):
             totals[vote["election_type"], names[pid]] += vote["votes_received"]
             units[vote["election_type"], names[pid]].add(vote["location_key"])
     expected = [
-        {"election_type": ballot, "party": party, "votes": -behind, "units": len(units[ballot, party]), "position": position}
+        {
+            "election_type": ballot,
+            "party": party,
+            "votes": -behind,
+            "units": len(units[ballot, party]),
+            "position": position,
+        }
         for ballot in (LIST, CONST)
-        for position, (behind, party) in enumerate(sorted((-n, key[1]) for key, n in totals.items() if key[0] == ballot), 1)
+        for position, (behind, party) in enumerate(
+            sorted((-n, key[1]) for key, n in totals.items() if key[0] == ballot), 1
+        )
     ]
     assert_same_rows(reading.forms_to_leaderboard(spark, data_dir), expected)

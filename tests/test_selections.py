@@ -65,7 +65,8 @@ def test_drop_downs_follow_their_parents(election):
 
 def test_rankings(election, domestic):
     assert values_of(rankings.leaderboard(election), "position", "party", "votes") == [(1, "B", 350), (2, "A", 330)]
-    assert values_of(rankings.top_results(election.where(location_type=[OUTSIDE]), k=1), "party", "votes") == [("A", 25)]
+    outside = election.where(location_type=[OUTSIDE])
+    assert values_of(rankings.top_results(outside, k=1), "party", "votes") == [("A", 25)]
     winners = values_of(rankings.place_winners(domestic), "subdistrict", "party", "votes", "tied")
     assert winners == [("North", "A", 275, True), ("South", "B", 55, False)]
 
@@ -87,7 +88,9 @@ def test_abstention(election, domestic):
 
 def test_published_side_tables(spark, election, tmp_path):
     publish_overview(election, str(tmp_path), top=1)
-    sheet = frame(spark, "coordinates", [("D", "North", "1", 10.0, 100.0), ("D", "North ", "2", 12.0, 101.0), ("D", "South")])
+    sheet = frame(
+        spark, "coordinates", [("D", "North", "1", 10.0, 100.0), ("D", "North ", "2", 12.0, 101.0), ("D", "South")]
+    )
     site = publish_maps(election, sheet, str(tmp_path))
 
     country = "scope = 'all' AND province IS NULL"

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,6 +12,7 @@ from ballotmill.jobs import ingest, maintenance
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources import workspace
 from ballotmill.sources.file_tree import FileTree
+from ballotmill.sources.filesystem import Folder, path_of_uri
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import TableSet
 from ballotmill.streaming.arrivals import file_stream
@@ -68,7 +70,11 @@ def test_a_failed_file_is_retried_and_an_edited_one_reloaded(store, tree, folder
     assert (first.loaded_files, first.failed_files, first.snapshot.read("ballot_stats").count()) == (2, 1, 0)
     assert values_of(store.read("candidates"), "name", "party_number") == [("นาย ก", 1)]
 
-    edits = {CHECK_FILE: UNIT[CHECK_FILE], f"b/c/d/e/{LIST_FILE}": "คะแนน,ชื่อพรรค,หมายเลข\n9,พรรคสาม,3", f"a/{CONST_FILE}": ""}
+    edits = {
+        CHECK_FILE: UNIT[CHECK_FILE],
+        f"b/c/d/e/{LIST_FILE}": "คะแนน,ชื่อพรรค,หมายเลข\n9,พรรคสาม,3",
+        f"a/{CONST_FILE}": "",
+    }
     write_files(folder / "files", edits)
     for name in edits.keys() - {CHECK_FILE}:
         os.utime(folder / "files" / name, (time.time() + 60,) * 2)
@@ -100,13 +106,14 @@ def test_removal_rewrites_only_the_files_it_touches_and_a_copy_still_reads(spark
     tables = TableSet(spark, str(folder))
     change = tables.begin()
     untouched = change.append("numbers", spark.range(0, 3, numPartitions=1)).inputFiles()
-    change.append("numbers", spark.range(3, 6, numPartitions=1))
+    (touched,) = change.append("numbers", spark.range(3, 6, numPartitions=1)).inputFiles()
     change.commit()
     for _ in range(2):
         change = tables.begin()
         change.remove("numbers", spark.range(4, 9))
         assert change.commit().version == 2
     assert set(untouched) < set(tables.read("numbers").inputFiles())
+    assert tables.snapshot().unused_parts() == [os.path.dirname(path_of_uri(touched))]
 
     copy = TableSet(spark, shutil.copytree(folder, tmp_path / "copy")).read("numbers")
     assert values_of(copy, "id") == [0, 1, 2, 3]
@@ -130,7 +137,9 @@ def test_compaction_keeps_every_row_and_adopted_files_stay_untouched(store, awkw
     before = maintenance.delete_file(store.adopt(awkward_dir), "unlisted.csv")
     after = maintenance.compact(store)
     for name in STORE_TABLES:
-        assert values_of(after.read(name), *after.schemas[name].names) == values_of(before.read(name), *before.schemas[name].names)
+        assert values_of(after.read(name), *after.schemas[name].names) == values_of(
+            before.read(name), *before.schemas[name].names
+        )
     assert files_below(awkward_dir) == adopted
 
 
@@ -161,10 +170,15 @@ def test_command_line(spark, store, tree, folder, monkeypatch, capsys):
 
 
 def test_work_folders_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert workspace.new_folder(spark, "x").startswith(shared)
-    before = set(os.listdir(shared))
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())).path
+    assert Folder(spark, workspace.new_folder(spark, "x")).path.startswith(f"{shared}/")
     with workspace.scratch_folder(spark) as scratch:
+        assert scratch.startswith(f"{shared}/")
         assert workspace.written(spark.range(3), f"{scratch}/rows").count() == 3
-        assert len(set(os.listdir(shared)) - before) == 1
-    assert set(os.listdir(shared)) == before
+    assert Folder(spark, shared).exists() and not Folder(spark, scratch).exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -12,9 +12,13 @@ def test_ocr_health_counts_each_reply_once_in_its_own_hour(spark, data_dir, tabl
     hours = defaultdict(Counter)
     for reply in forms.replies(tables["ocr_responses"]):
         counts = hours[reply["answered_at"].replace(minute=0, second=0, microsecond=0)]
-        counts.update(["replies", reply["outcome"].replace("error", "errors")], throttled=int(reply["http_status"] == 429))
+        counts.update(
+            ["replies", reply["outcome"].replace("error", "errors")], throttled=int(reply["http_status"] == 429)
+        )
     result = replays.stream_ocr_health(spark, data_dir)
-    assert_same_rows(result, [{name: n[name] for name in result.columns} | {"hour_start": hour} for hour, n in hours.items()])
+    assert_same_rows(
+        result, [{name: n[name] for name in result.columns} | {"hour_start": hour} for hour, n in hours.items()]
+    )
 
 
 def test_form_verdicts_equal_those_of_digitizing(spark, data_dir, tables):

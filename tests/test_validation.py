@@ -108,7 +108,8 @@ def test_repairs_that_close_the_total(spark, data_dir, forms):
                 "digits": proposed in words.fragments(entry["final_count"] or 0),
                 "gap": gaps == [entry] and proposed >= 0,
             }
-            repairs += [entry | {"proposed": proposed, "evidence": name} for name, holds in evidence.items() if holds][:1]
+            first = [name for name, holds in evidence.items() if holds][:1]
+            repairs += [entry | {"proposed": proposed, "evidence": name} for name in first]
         expected += [repair | {"only_repair": len(repairs) == 1} for repair in repairs]
     assert_same_rows(validation.repairs_closing_total(spark, data_dir), expected)
 
