@@ -63,6 +63,10 @@ class Election:
         """Stand other rows in for some tables, such as one batch of a stream for `votes`."""
         return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
 
+    def positive_votes(self) -> Election:
+        """Leave out the vote rows that are zero or negative."""
+        return self.with_tables(votes=self.table("votes").where("votes_received > 0"))
+
     def with_location_columns(self, **columns: Column) -> Election:
         """Add or replace columns to group by. They are computed once per location, not once per fact."""
         return replace(self, selected_locations=self.locations.withColumns(columns))

@@ -15,7 +15,7 @@ from ballotmill.operators.loading import dimensions, facts, inspection
 from ballotmill.sources.file_tree import FileSource
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Change, Snapshot
-from ballotmill.sources.workspace import run_together, scratch_folder, written
+from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
 from ballotmill.vocabulary import DEFAULT_YEAR
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,12 @@ class Load:
         return stored.unionByName(self.change.append("parties", dimensions.new_parties(self.accepted, stored)))
 
     def write_parties_and_candidates(self) -> None:
-        merged = dimensions.merged_candidates(self.accepted, self._stored("candidates"), self.write_parties())
-        self.change.replace("candidates", merged)
+        """Candidates are linked to parties that the same batch may have brought."""
+        list_mentions = partial(checkpoint, dimensions.candidate_mentions(self.accepted))
+        parties, mentions = run_together(self.change.spark, self.write_parties, list_mentions)
+        self.change.upsert(
+            "candidates", dimensions.candidate_changes(mentions, self._stored("candidates"), parties), "cid"
+        )
 
     def write_ballot_stats(self) -> None:
         self._append_with_ids("ballot_stats", "stat_id", facts.ballot_stats_rows(self.accepted))

@@ -30,12 +30,10 @@ def delete_file(store: Store, name: str) -> Snapshot:
 def relink_candidates(store: Store, source: FileSource) -> Snapshot:
     """Fill the party of candidates stored without one, by rescanning all score files, loaded or not."""
     change = store.begin()
-    stored = change.base.read("candidates")
     score_files = source.with_content(csv_files(source.listing()).where(F.col("filename").contains(SCORES)))
-    repairs = checkpoint(party_repairs(score_files, stored, change.base.read("parties")))
+    repairs = checkpoint(party_repairs(score_files, change.base.read("candidates"), change.base.read("parties")))
     if not repairs.isEmpty():
-        repaired = stored.join(repairs, "cid", "left").withColumn("party_number", F.coalesce("party_number", "pid"))
-        change.replace("candidates", repaired)
+        change.upsert("candidates", repairs, "cid")
     return change.commit()
 
 

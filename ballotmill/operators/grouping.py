@@ -35,6 +35,22 @@ def join_summed(facts: DataFrame, dimension: DataFrame, on: Sequence[str], measu
     return summed(facts, keys, measures).join(dimension, list(on))
 
 
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large table a shuffle when it is about to be joined with a small batch.
+
+    An anti or outer join cannot broadcast the batch. If the batch's keys pass the size check, they filter the
+    table as it is scanned; otherwise, or if the table is small itself, the table is returned whole.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a stored table lacks."""
+    return rows.join(narrowed_to(stored.select(key), rows.select(key)), key, "left_anti")
+
+
 def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join rows that may have a hot key to a table that was just aggregated on those keys.
 

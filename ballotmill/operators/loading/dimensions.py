@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotmill.functions.numbers import parsed_number
 from ballotmill.functions.paths import load_priority
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import first_per_group, looked_up
+from ballotmill.operators.grouping import first_per_group, looked_up, narrowed_to, not_in
 from ballotmill.operators.loading.party_names import resolve_parties
 from ballotmill.operators.loading.records import numbered_records, with_records
 from ballotmill.schemas import SCHEMAS
@@ -35,7 +35,7 @@ def new_locations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The locations that are not stored yet, each as its first file names it."""
     columns = SCHEMAS["locations"].names
     first = first_per_group(_prioritised(accepted).select(*columns, *_FILE_ORDER), ["lid"], _FILE_ORDER)
-    return first.join(stored.select("lid"), "lid", "left_anti").select(*columns)
+    return not_in(first, stored, "lid").select(*columns)
 
 
 def new_parties(accepted: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,39 +46,48 @@ def new_parties(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     return first_per_group(unseen, ["pid"], _RECORD_ORDER).select("pid", "name")
 
 
-def new_candidate_id() -> Column:
+def _new_candidate_id() -> Column:
     """A name-based (version 3) UUID, so that a retried task or load gives a candidate the same id."""
     digest = F.md5(F.concat_ws(":", "candidate_number", "name"))
     return F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
 
 
-def stored_candidate_ids(stored: DataFrame) -> DataFrame:
-    """The `cid` to which each name and number belongs: the smallest, if the pair is stored more than once."""
-    return stored.groupBy(*CANDIDATE_KEY).agg(F.min("cid").alias("cid"))
+def with_candidate_id(mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each name and number its `cid`, and say whether that candidate `is_stored` and with which party.
+
+    A pair that is stored more than once belongs to the smallest cid.
+    """
+    known = first_per_group(narrowed_to(stored, mentions.select(CANDIDATE_KEY)), CANDIDATE_KEY, ["cid"])
+    identity = {"is_stored": F.isnotnull("cid"), "cid": F.coalesce("cid", _new_candidate_id())}
+    return looked_up(mentions, known, CANDIDATE_KEY).withColumns(identity)
+
+
+def _party_spellings(mentions: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return first_per_group(mentions, [*CANDIDATE_KEY, "party_text"], order)
 
 
-def _offered_parties(mentions: DataFrame, parties: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Per name and number, the `pid` of the first mention in `order` whose party resolves; null if none does."""
-    spellings = checkpoint(first_per_group(mentions, [*CANDIDATE_KEY, "party_text"], order))
+def _offered_parties(spellings: DataFrame, parties: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Per name and number, the `pid` of the first spelling in `order` that resolves; null if none does."""
     resolved = looked_up(spellings, resolve_parties(spellings, parties), ["party_text"])
     return first_per_group(resolved, CANDIDATE_KEY, [F.isnull("pid"), *order]).select(*CANDIDATE_KEY, "pid")
 
 
-def merged_candidates(accepted: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
-    """All candidates after the merge. Unseen ones are added; a missing party is filled, a known one is kept."""
-    mentions = _score_records(accepted.where(F.col("election_type") != LIST))
-    mentions = mentions.selectExpr("name", "number AS candidate_number", "party_text", *_RECORD_ORDER)
-    offers = (
-        _offered_parties(mentions, parties, _RECORD_ORDER)
-        .join(stored_candidate_ids(stored), CANDIDATE_KEY, "left")
-        .withColumn("cid", F.coalesce("cid", new_candidate_id()))
-    )
-    merged = stored.join(offers, ["cid", *CANDIDATE_KEY], "full")
-    return merged.selectExpr("cid", "candidate_number", "name", "coalesce(party_number, pid) AS party_number")
+def candidate_mentions(accepted: DataFrame) -> DataFrame:
+    """The first record of each candidate under each spelling of a party."""
+    records = _score_records(accepted.where(F.col("election_type") != LIST))
+    mentions = records.selectExpr("name", "number AS candidate_number", "party_text", *_RECORD_ORDER)
+    return _party_spellings(mentions, _RECORD_ORDER)
+
+
+def candidate_changes(mentions: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
+    """The unseen candidates, and the stored ones whose missing party can now be filled. A known party stays."""
+    offers = with_candidate_id(_offered_parties(mentions, parties, _RECORD_ORDER), stored)
+    changes = offers.where("NOT is_stored OR (party_number IS NULL AND pid IS NOT NULL)")
+    return changes.selectExpr("cid", "candidate_number", "name", "pid AS party_number")
 
 
 def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
-    """(cid, pid) for each partyless candidate that some record links to a party; the last such record wins.
+    """The partyless candidates that some record links to a party, now with that party; the last such record wins.
 
     Any readable file with the columns for number, candidate and party counts, sound or not. A record whose
     number is empty, junk or too large is skipped.
@@ -96,5 +105,7 @@ def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame)
         )
         .join(orphans, CANDIDATE_KEY, "left_semi")
     )
-    offers = _offered_parties(mentions, parties, [F.desc("file_path"), F.desc("row_no")])
-    return orphans.join(offers.where("pid IS NOT NULL"), CANDIDATE_KEY).select("cid", "pid")
+    last_first = [F.desc("file_path"), F.desc("row_no")]
+    offers = _offered_parties(checkpoint(_party_spellings(mentions, last_first)), parties, last_first)
+    repaired = orphans.join(offers.where("pid IS NOT NULL"), CANDIDATE_KEY)
+    return repaired.selectExpr("cid", "candidate_number", "name", "pid AS party_number")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.grouping import looked_up
-from ballotmill.operators.loading.dimensions import CANDIDATE_KEY, new_candidate_id, stored_candidate_ids
+from ballotmill.operators.loading.dimensions import with_candidate_id
 from ballotmill.operators.loading.records import numbered_records
 from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CHECK, LIST, SCORES
@@ -36,5 +35,5 @@ def vote_rows(accepted: DataFrame) -> DataFrame:
 def keyed_vote_rows(accepted: DataFrame, stored_candidates: DataFrame) -> DataFrame:
     """Vote rows with the `candidate_key` of their stored or new candidate. Party-list rows skip the join."""
     votes = vote_rows(accepted).withColumnRenamed("candidate_name", "name")
-    named = looked_up(votes.where(f"NOT {_IS_LIST}"), stored_candidate_ids(stored_candidates), CANDIDATE_KEY)
-    return union_all(votes.where(_IS_LIST), named.withColumn("candidate_key", F.coalesce("cid", new_candidate_id())))
+    named = with_candidate_id(votes.where(f"NOT {_IS_LIST}"), stored_candidates)
+    return union_all(votes.where(_IS_LIST), named.selectExpr(*votes.columns, "cid AS candidate_key"))

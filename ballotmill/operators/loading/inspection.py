@@ -10,7 +10,7 @@ from ballotmill import vocabulary as V
 from ballotmill.functions.numbers import lenient_int
 from ballotmill.functions.paths import base_name, folder_of
 from ballotmill.functions.text import text_array, trim
-from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.grouping import first_per_group, not_in, with_group_values
 from ballotmill.operators.loading.names import csv_files, is_csv, with_name_fields
 from ballotmill.operators.loading.records import with_records
 from ballotmill.operators.shaping import evaluated_once, union_all
@@ -92,7 +92,7 @@ def inspect_files(files: DataFrame, year: str = V.DEFAULT_YEAR) -> DataFrame:
 
 def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The CSV files whose base name is not in the ledger. Folder and content play no part."""
-    return csv_files(listing).join(ledger.select("filename"), "filename", "left_anti")
+    return not_in(csv_files(listing), ledger, "filename")
 
 
 def edited_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:

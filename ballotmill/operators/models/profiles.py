@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
-from ballotmill.operators.results.totals import party_sums
+from ballotmill.operators.results.totals import line_sums, with_party
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import LIST
 
@@ -27,8 +27,8 @@ SETTLED_SHARE = 0.002
 
 def unit_profiles(election: Election) -> DataFrame:
     """Per location with positive list votes: their sum, and `shares` with an element for each party."""
-    election = election.where(LIST)
-    by_party = party_sums(election.with_tables(votes=election.votes.where("votes_received > 0")), ["lid"], ["pid"])
+    election = election.where(LIST).positive_votes()
+    by_party = with_party(election, line_sums(election, ["lid"]))
     units = by_party.groupBy("lid").agg(
         F.sum("votes").alias("votes"), F.expr("map_from_entries(collect_list(struct(pid, votes))) AS by_party")
     )

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
-from ballotmill.operators.grouping import summed
-from ballotmill.operators.results.totals import line_vote_rows
+from ballotmill.operators.results.totals import line_sums, with_line
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, CONSTITUENCY, LIST
 
@@ -40,9 +39,8 @@ def vote_transfers(election: Election) -> DataFrame:
 
     Only the `units` with positive votes on both ballots are used.
     """
-    positive = election.with_tables(votes=election.votes.where("votes_received > 0"))
     unit = [*CONSTITUENCY, "lid"]
-    lines = summed(line_vote_rows(positive, unit), [*unit, "election_type", "line"], ["votes"])
+    lines = with_line(election, line_sums(election.positive_votes(), unit))
     results = (
         F.expr(f"map_from_entries(collect_list(IF(election_type = '{ballot}', struct(line, votes), NULL))) AS {name}")
         for name, ballot in (("pids", LIST), ("cids", CONST))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
-from ballotmill.operators.results.totals import party_vote_rows
+from ballotmill.operators.results.totals import located_votes, with_party
 from ballotmill.vocabulary import DOMESTIC, PLACE
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -32,7 +32,7 @@ def party_reach(election: Election, sketch_bits: int = 14) -> DataFrame:
         units=F.xxhash64("lid"), places=F.when(has_place, F.xxhash64(*PLACE))
     )
     reaches = ["units", "places"]
-    votes = party_vote_rows(hashed.with_tables(votes=election.votes.where("votes_received > 0")), reaches)
+    votes = with_party(election, located_votes(hashed.positive_votes(), reaches))
     return votes.groupBy("election_type", "pid").agg(
         F.sum("votes").alias("votes"),
         *(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).alias(name) for name in reaches),

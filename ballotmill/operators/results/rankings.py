@@ -9,7 +9,7 @@ from ballotmill.election import Election
 from ballotmill.functions.numbers import utc_hour
 from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import join_summed, numbered, summed, top_per_group
-from ballotmill.operators.results.totals import ballot_sums, locate, party_sums
+from ballotmill.operators.results.totals import ballot_sums, line_sums, locate, party_sums
 from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
@@ -71,8 +71,7 @@ def constituency_winners(election: Election) -> DataFrame:
     `discrepancy` is its votes less its valid ballots. A race is `in_doubt` if that could cover the margin.
     """
     election = election.where(CONST)
-    votes = election.votes.selectExpr("location_key", "candidate_key AS cid", "votes_received AS votes")
-    sums = checkpoint(summed(locate(election, votes, CONSTITUENCY, ["votes"]), [*CONSTITUENCY, "cid"], ["votes"]))
+    sums = checkpoint(line_sums(election, CONSTITUENCY).selectExpr(*CONSTITUENCY, "candidate_key AS cid", "votes"))
     runners = sums.join(election.candidates.selectExpr("cid", "name AS candidate", "party_number AS pid"), "cid")
     leaders = top_per_group(runners, CONSTITUENCY, [F.desc("votes"), "candidate", "cid"], 2)
     races = union_all(

@@ -12,6 +12,7 @@ from ballotmill.schemas import MEASURES
 from ballotmill.vocabulary import CONST, LIST
 
 UNIT_KEY = ("location_key", "election_type")
+LINE_KEYS = ("party_key", "candidate_key")
 BALLOT_SUMS = ("stats_rows", *MEASURES)
 VOTE_SUMS = ("vote_rows", "votes")
 
@@ -37,39 +38,54 @@ def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
     return summed(located_ballots(election, levels), ["election_type", *levels], BALLOT_SUMS)
 
 
-def _ballot_lines(election: Election) -> DataFrame:
-    """What a vote can be for, with its `pid`. One key for both ballots spares a join on a mostly null column."""
-    lines = []
-    if LIST in election.ballots or not election.ballots:
-        columns = ("CAST(pid AS string) AS line", "pid", "CAST(NULL AS string) AS candidate")
-        lines.append(election.parties.selectExpr(f"'{LIST}' AS election_type", *columns))
-    if CONST in election.ballots:
-        columns = ("cid AS line", "party_number AS pid", "name AS candidate")
-        lines.append(election.candidates.selectExpr(f"'{CONST}' AS election_type", *columns))
-    return union_all(*lines)
+def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
+    """Additive rows of the levels, `LINE_KEYS` and `VOTE_SUMS`.
+
+    Only the key of the vote's own ballot is kept. That tells the ballots apart, so the long election_type need
+    not be hashed or shuffled with every vote.
+    """
+    votes = election.votes.selectExpr(
+        "location_key",
+        f"IF(election_type = '{LIST}', party_key, NULL) AS party_key",
+        f"IF(election_type = '{CONST}', candidate_key, NULL) AS candidate_key",
+        "1 AS vote_rows",
+        "votes_received AS votes",
+    )
+    return locate(election, votes, levels, VOTE_SUMS)
+
 
+def line_sums(election: Election, levels: Sequence[str]) -> DataFrame:
+    """`located_votes` summed per combination of levels and line on a ballot."""
+    return summed(located_votes(election, levels), [*levels, *LINE_KEYS], VOTE_SUMS)
 
-def line_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
-    """Additive rows of located votes for a known party or candidate.
 
-    The columns are election_type, the levels, `line` (the party's or candidate's key), pid, candidate and
-    `VOTE_SUMS`. A list vote's pid is its party_key, and a constituency vote's is its candidate's party_number.
+def with_line(election: Election, votes: DataFrame) -> DataFrame:
+    """Keep the additive votes for a known party or candidate, with election_type, `line`, pid and candidate.
+
+    `line` is either key as text, which spares a join on a mostly null column. A candidate's pid may be null.
     """
-    line = f"IF(election_type = '{LIST}', CAST(party_key AS string), candidate_key) AS line"
-    votes = election.votes.selectExpr(*UNIT_KEY, line, "1 AS vote_rows", "votes_received AS votes")
-    located = locate(election, votes, levels, VOTE_SUMS)
-    return join_summed(located, _ballot_lines(election), ["election_type", "line"], VOTE_SUMS)
+    lines = election.parties.selectExpr(
+        f"'{LIST}' AS election_type", "CAST(pid AS string) AS line", "pid", "CAST(NULL AS string) AS candidate"
+    )
+    if CONST in election.ballots:
+        lines = lines.union(election.candidates.selectExpr(f"'{CONST}'", "cid", "party_number", "name"))
+    votes = votes.selectExpr(
+        "* EXCEPT (party_key, candidate_key)",
+        f"IF(candidate_key IS NULL, '{LIST}', '{CONST}') AS election_type",
+        "coalesce(candidate_key, CAST(party_key AS string)) AS line",
+    )
+    return join_summed(votes, lines, ["election_type", "line"], VOTE_SUMS)
 
 
-def party_vote_rows(election: Election, levels: Sequence[str]) -> DataFrame:
-    """The `line_vote_rows` that have a party, with its name as `party`."""
+def with_party(election: Election, votes: DataFrame) -> DataFrame:
+    """Keep the additive votes that have a party, with election_type, pid, candidate and the name of the `party`."""
     names = election.parties.selectExpr("pid", "name AS party")
-    return join_summed(line_vote_rows(election, levels).drop("line"), names, ["pid"], VOTE_SUMS)
+    return join_summed(with_line(election, votes).drop("line"), names, ["pid"], VOTE_SUMS)
 
 
 def party_sums(election: Election, levels: Sequence[str] = (), per: Sequence[str] = ("party",)) -> DataFrame:
     """`votes` and `vote_rows` per ballot, combination of levels and any of pid, party and candidate."""
-    return summed(party_vote_rows(election, levels), ["election_type", *levels, *per], VOTE_SUMS)
+    return summed(with_party(election, line_sums(election, levels)), ["election_type", *levels, *per], VOTE_SUMS)
 
 
 def unit_sums(votes: DataFrame, ballot_stats: DataFrame) -> DataFrame:

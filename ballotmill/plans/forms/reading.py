@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ballotmill.jobs.forms import digitize_forms, prepare_pages, unpack_replies
 from ballotmill.jobs.ingest import load_new_files
 from ballotmill.operators.forms import coverage, extraction, replies, scans
-from ballotmill.operators.results.totals import party_vote_rows
+from ballotmill.operators.results.totals import located_votes, with_party
 from ballotmill.plans.inputs import ocr_responses
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.store import Store
@@ -107,8 +107,9 @@ def forms_to_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "count")
     _digitize(spark, data_dir, out_dir, "parties", "rosters")
     store = Store(spark, f"{out_dir}/store")
-    load_new_files(store, FileTree(spark, f"{out_dir}/csv", split_depth=1))
-    parties = party_vote_rows(store.election(), ["lid"]).groupBy("election_type", "party")
+    load_new_files(store, FileTree(spark, f"{out_dir}/csv"))
+    election = store.election()
+    parties = with_party(election, located_votes(election, ["lid"])).groupBy("election_type", "party")
     ranking = Window.partitionBy("election_type").orderBy(F.desc("votes"), "party")
     return parties.agg(F.sum("votes").alias("votes"), F.count_distinct("lid").alias("units")).withColumn(
         "position", F.row_number().over(ranking)

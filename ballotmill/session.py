@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long repeated keys make these tables far larger in memory than on disk, which broadcasts must allow for.
     "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # A load generates more classes than the default cache holds, and a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",

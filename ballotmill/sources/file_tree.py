@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 from uuid import uuid4
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import Folder, literal_path
+from ballotmill.sources.workspace import new_folder, written
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,28 +55,27 @@ class PackedFiles:
 
 
 class FileTree:
-    """The files below `root`, at any depth.
+    """The files below `root`, at any depth."""
 
-    The top `split_depth` levels are listed one level per stage, each stage dealing its folders out to all
-    tasks. The folders below are walked by the task that holds them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, split_depth: int = 2):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._split_depth = split_depth
-        self._tasks = spark.sparkContext.defaultParallelism
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def listing(self) -> DataFrame:
+        """Walk the tree one level at a time, with the folders of each level dealt out to all tasks.
+
+        Every level is written to the shared folder, so the listing stays the same while files keep arriving.
+        """
         if not self._folder.exists():
             raise FileNotFoundError(f"the folder {self._folder.path} does not exist")
-        root = ("'' AS file_path", "CAST(NULL AS timestamp) AS modified_at", "true AS is_folder")
-        entries = self._spark.range(1, numPartitions=1).selectExpr(*root)
-        for _ in range(self._split_depth):
-            entries = entries.mapInArrow(partial(_open_folders, self._folder.path, False), _ENTRY)
-            entries = entries.repartition(self._tasks, "file_path")
-        entries = entries.mapInArrow(partial(_open_folders, self._folder.path, True), _ENTRY)
-        return entries.where("NOT is_folder").drop("is_folder")
+        saved, levels = new_folder(self._spark, "listing"), []
+        folders = self._spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+        while not levels or not levels[-1].where("is_folder").isEmpty():
+            entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)
+            levels.append(written(entries, f"{saved}/{len(levels)}"))
+            folders = levels[-1].where("is_folder").repartition(self._tasks, "file_path")
+        return reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder").drop("is_folder")
 
     def with_content(self, files: DataFrame) -> DataFrame:
         schema = files.withColumn("content", F.lit(None).cast("binary")).schema
@@ -119,14 +119,11 @@ def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, base.rstrip("/") + "/"
 
 
-def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
-    """Replace every folder by its entries, and pass files through."""
+def _open_folders(root: str, batches: Batches) -> Batches:
     system, base = _connect(root)
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(_ARROW_ENTRY)
-        for folder in batch["file_path"].filter(is_folder).to_pylist():
-            found = system.get_file_info(arrow_fs.FileSelector(base + folder, recursive=recursive))
+        for folder in batch["file_path"].to_pylist():
+            found = system.get_file_info(arrow_fs.FileSelector(base + folder))
             found = [entry for entry in found if entry.is_file or entry.type == arrow_fs.FileType.Directory]
             columns = {
                 "file_path": [entry.path.removeprefix(base) for entry in found],

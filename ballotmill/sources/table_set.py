@@ -139,7 +139,10 @@ class Change:
         self._added.setdefault(name, []).append(Folder(self.spark, path).path)
 
     def remove(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows of `base` that match `keys`, rewriting only the data files that hold any."""
+        """Take out the rows of `base` that match `keys`, rewriting only the data files that hold any.
+
+        Only the names of data files are collected, which Spark holds in this process anyway.
+        """
         table = self.base.read(name)
         files = {path_of_uri(uri) for uri in table.inputFiles()}
         if not files:
@@ -151,6 +154,10 @@ class Change:
             self.append(name, self.base.read_parts(name, touched).join(keys, keys.columns, "left_anti"))
             self._kept[name] = sorted(map(self._as_part, files.difference(touched)))
 
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Add rows, and take out those of `base` that have one of their keys."""
+        self.remove(name, self.append(name, rows).select(key))
+
     def commit(self) -> Snapshot:
         """Publish all steps at once. Raises FileExistsError if another change was committed since `base`."""
         names = sorted({*self._kept, *self._added})

@@ -70,6 +70,24 @@ def test_facts_are_collapsed_only_for_a_dimension_too_large_to_broadcast(spark,
     assert_same_rows(collapsed, rows_of(grouping.summed(facts, ["key"], ["amount"])))
 
 
+def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    stored, small, large = spark.range(10_000), spark.range(9_998, 10_002), spark.range(5_000, 10_002)
+    assert values_of(grouping.narrowed_to(stored, small), "id") == [9_998, 9_999]
+    assert grouping.narrowed_to(stored, large) is stored
+    assert all(values_of(grouping.not_in(batch, stored, "id"), "id") == [10_000, 10_001] for batch in (small, large))
+
+
+def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings({f"spark.sql.adaptive.{name}": "100" for name in sizes})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
+    rows = skewed.repartition(8, "id")
+    totals = skewed.groupBy("key").count()
+    assert largest_task_share(rows.join(totals, "key", "left").where("count > 0 OR id < 0")) > 0.33
+    assert largest_task_share(grouping.looked_up(rows, totals, ["key"]).where("count > 0 OR id < 0")) < 0.2
+
+
 def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
     dice = random.Random(3)
     links = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2001, 3500)] + [(7, 7), (1, 0)]
