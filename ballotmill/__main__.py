@@ -84,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ballotmill").setLevel(logging.INFO)
     try:
         options.command(options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         sys.exit(str(error))
 
 

@@ -50,11 +50,10 @@ class Load:
 
     def write_parties_and_candidates(self) -> None:
         """Candidates are linked to parties that the same batch may have brought."""
-        list_mentions = partial(checkpoint, dimensions.candidate_mentions(self.accepted))
-        parties, mentions = run_together(self.change.spark, self.write_parties, list_mentions)
-        self.change.upsert(
-            "candidates", dimensions.candidate_changes(mentions, self._stored("candidates"), parties), "cid"
-        )
+        gather_mentions = partial(checkpoint, dimensions.candidate_mentions(self.accepted))
+        parties, mentions = run_together(self.change.spark, self.write_parties, gather_mentions)
+        changes = dimensions.candidate_changes(mentions, self._stored("candidates"), parties)
+        self.change.upsert("candidates", changes, "cid")
 
     def write_ballot_stats(self) -> None:
         self._append_with_ids("ballot_stats", "stat_id", facts.ballot_stats_rows(self.accepted))

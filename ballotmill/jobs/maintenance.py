@@ -24,7 +24,7 @@ def delete_files(store: Store, names: DataFrame) -> Snapshot:
 
 
 def delete_file(store: Store, name: str) -> Snapshot:
-    return delete_files(store, store.spark.range(1, numPartitions=1).select(F.lit(name)))
+    return delete_files(store, store.spark.range(1, numPartitions=1).select(F.explode(F.array(F.lit(name)))))
 
 
 def relink_candidates(store: Store, source: FileSource) -> Snapshot:

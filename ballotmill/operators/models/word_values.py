@@ -13,7 +13,7 @@ from ballotmill.functions import numerals
 from ballotmill.functions.spelling import MAX_EDITS
 from ballotmill.functions.text import THAI, longest_first, text_array
 from ballotmill.operators.forms.entries import misspelled
-from ballotmill.operators.grouping import first_per_group, summed
+from ballotmill.operators.grouping import first_per_group, looked_up, summed
 from ballotmill.operators.models.folds import FOLDS, with_fold
 from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
@@ -25,6 +25,9 @@ _COMMON = (
 )
 _SYLLABLES = (*_COMMON, *numerals.POWERS[4:], numerals.MILLION)
 
+# Pieces travel under a digest of their word, since a looping word can be very long.
+_WORD_KEY = ("word_id", "fold")
+
 
 def _with_pieces(words: DataFrame) -> DataFrame:
     """One row per `piece` of each misspelling, with its index `at` among all its `pieces`. Only Thai is kept."""
@@ -70,25 +73,25 @@ def _loose_value(column: str) -> Column:
     return F.coalesce(numerals.value_of(column), F.when(F.size(terms) > 0, numerals.sum_of_terms(terms)))
 
 
+def _repaired_words(words: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Per `word_id` and fold, the `word` with all its fragments replaced."""
+    pieces = _with_pieces(words).drop("misspelling", "pieces")
+    fragments = pieces.where("is_fragment").join(repairs, ["fold", "piece"], "left")
+    replaced = fragments.withColumn("piece", F.coalesce("repair", _nearest_syllable(F.col("piece"))))
+    word = F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word")
+    return union_all(pieces.where("NOT is_fragment"), replaced).groupBy(*_WORD_KEY).agg(word)
+
+
 def predict_word_values(entries: DataFrame) -> DataFrame:
     """Per misspelled entry: its `misspelling`, `checked_count` and the `predicted` count, from the word alone."""
-    garbled = checkpoint(with_fold(misspelled(entries)).select("entry_id", "misspelling", "checked_count", "fold"))
-    word_key = ["misspelling", "fold"]
-    checked = garbled.where("checked_count IS NOT NULL")
-    labelled = checked.groupBy(*word_key, "checked_count").agg(F.count("*").alias("entries"))
-
-    pieces = _with_pieces(garbled.select(*word_key).distinct()).drop("pieces")
-    fragments = pieces.where("is_fragment").join(checkpoint(_learned_repairs(labelled)), ["fold", "piece"], "left")
-    repaired = union_all(
-        pieces.where("NOT is_fragment"), fragments.withColumn(
-            "piece", F.coalesce("repair", _nearest_syllable(F.col("piece")))
-        )
-    )
-    words = repaired.groupBy(*word_key).agg(
-        F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word")
-    )
-    predictions = checkpoint(words.select(*word_key, _loose_value("word").alias("predicted")))
-    return garbled.join(predictions, word_key, "left").select("entry_id", "misspelling", "checked_count", "predicted")
+    columns = ("entry_id", "misspelling", "checked_count")
+    garbled = with_fold(misspelled(entries)).withColumn("word_id", F.md5("misspelling"))
+    garbled = checkpoint(garbled.select(*columns, *_WORD_KEY))
+    checked = garbled.where("checked_count IS NOT NULL").groupBy("misspelling", "fold", "checked_count")
+    repairs = checkpoint(_learned_repairs(checked.agg(F.count("*").alias("entries"))))
+    words = _repaired_words(garbled.select("misspelling", *_WORD_KEY).distinct(), repairs)
+    predictions = words.select(*_WORD_KEY, _loose_value("word").alias("predicted"))
+    return looked_up(garbled, predictions, _WORD_KEY).select(*columns, "predicted")
 
 
 def word_value_quality(predicted: DataFrame) -> DataFrame:

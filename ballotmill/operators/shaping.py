@@ -45,13 +45,3 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
-def spread(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Deal a freshly read table out to all cores if it has too few splits for the costly work ahead.
-
-    Text and images compress so well that one split can hold minutes of parsing. A table with enough splits,
-    as any large one has, is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

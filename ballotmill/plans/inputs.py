@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ballotmill.election import Election
 from ballotmill.operators.forms.entries import check_entries, with_digits
 from ballotmill.operators.loading.inspection import inspect_files, new_files
-from ballotmill.operators.shaping import spread
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources.store import Store
-from ballotmill.sources.tables import read_table
+from ballotmill.sources.tables import read_table, spread
 from ballotmill.sources.workspace import new_folder
 
 

@@ -11,7 +11,7 @@ from ballotmill.jobs import ingest, maintenance
 from ballotmill.jobs.commands import StoreConfig, run_store_command
 from ballotmill.operators.loading import summaries
 from ballotmill.operators.shaping import union_all
-from ballotmill.plans.inputs import adopting_store, tally_files
+from ballotmill.plans.inputs import adopting_store
 from ballotmill.sources.file_tree import PackedFiles
 from ballotmill.sources.store import Store
 from ballotmill.sources.tables import read_table, table_path
@@ -19,24 +19,22 @@ from ballotmill.sources.workspace import checkpoint, new_folder
 
 
 def _packed(spark: SparkSession, data_dir: str) -> PackedFiles:
-    return PackedFiles(tally_files(spark, data_dir))
+    return PackedFiles(read_table(spark, data_dir, "tally_files"))
 
 
 def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Initialise an empty store and one with three tables, twice each: which tables were made, and their rows."""
     out_dir = out_dir or new_folder(spark, "stores")
-    reports = []
     stores = {
         "fresh": Store(spark, f"{out_dir}/fresh"),
         "partial": adopting_store(spark, data_dir, f"{out_dir}/partial", ("locations", "parties", "votes")),
     }
+    reports = []
     for name, store in stores.items():
         created = F.col("table_name").isin(store.initialise()).alias("created")
         store.initialise()
-        sizes = summaries.table_sizes(store.election())
-        reports.append(
-            sizes.select(F.lit(name).alias("store"), "table_name", created, F.col("rows").alias("row_count"))
-        )
+        sizes = summaries.table_sizes(store.election()).withColumnRenamed("rows", "row_count")
+        reports.append(sizes.select(F.lit(name).alias("store"), "table_name", created, "row_count"))
     return union_all(*reports)
 
 

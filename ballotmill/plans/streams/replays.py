@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.operators.loading.summaries import with_fact_totals
 from ballotmill.plans.inputs import adopting_store, open_election
+from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.streaming import live
 from ballotmill.streaming.arrivals import replay
 
 
+def _unused(spark: SparkSession, out_dir: str | None) -> str:
+    """A replay delivers every row anew, so a table that has had them once would count them twice."""
+    if out_dir and TableSet(spark, out_dir).exists():
+        raise FileExistsError(f"{out_dir} already holds a result; replay into a new folder")
+    return out_dir or new_folder(spark, "replay")
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the tally files in order of modification. One row per file that the stream added, with its facts."""
     store = adopting_store(spark, data_dir, out_dir)
@@ -29,28 +37,28 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_party_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Party totals per province and ballot, kept current while vote rows arrive."""
-    totals = live.PartyTotals(spark, out_dir or new_folder(spark, "party-totals"))
+    totals = live.PartyTotals(spark, _unused(spark, out_dir))
     replay(spark, data_dir, ["votes"], partial(totals.follow, election=open_election(spark, data_dir)))
     return totals.read()
 
 
 def stream_unit_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each unit's status, kept current while its votes and its ballot accounting arrive separately."""
-    status = live.UnitStatus(spark, out_dir or new_folder(spark, "unit-status"))
+    status = live.UnitStatus(spark, _unused(spark, out_dir))
     replay(spark, data_dir, ["votes", "ballot_stats"], status.follow)
     return status.read()
 
 
 def stream_ocr_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The OCR service's hourly volume and failures, from replies that come late and repeatedly."""
-    health = live.OcrHealth(spark, out_dir or new_folder(spark, "ocr-health"))
+    health = live.OcrHealth(spark, _unused(spark, out_dir))
     replay(spark, data_dir, ["ocr_responses"], health.follow)
     return health.read()
 
 
 def stream_form_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each form's verdict as soon as its pages are all back from OCR, and again when one is reread."""
-    verdicts = live.FormVerdicts(spark, out_dir or new_folder(spark, "form-verdicts"))
+    verdicts = live.FormVerdicts(spark, _unused(spark, out_dir))
     static = {name: read_table(spark, data_dir, name) for name in ("form_scans", "parties", "rosters")}
     replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
     return verdicts.read()

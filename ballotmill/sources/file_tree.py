@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import Folder, literal_path
+from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder, written
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,7 +46,7 @@ class PackedFiles:
     """Files kept as the rows (file_path, modified_at, content) of a table: the cheap way to keep billions."""
 
     def __init__(self, files: DataFrame):
-        self._files = files
+        self._files = spread(files, "file_path")
 
     def listing(self) -> DataFrame:
         return self._files

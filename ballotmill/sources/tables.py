@@ -1,6 +1,6 @@
 """Parquet tables under their explicit schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballotmill.schemas import SCHEMAS
@@ -16,10 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Deal a freshly read table out to all cores if it has too few splits for the costly work ahead.
+
+    Text and images compress so well that one split can hold minutes of parsing. A table with enough splits,
+    as any large one has, is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins against it cost nothing."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(0).selectExpr(*columns).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
+    return spark.sql(f"VALUES ({nulls}) LIMIT 0").toDF(*schema.names)
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from ballotmill.plans.streams import replays
 from ballotmill.streaming.result_table import ResultTable
 from tests.plain import forms
@@ -33,8 +35,10 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         assert values_of(table.read(), "key", "value") == sorted(expected.items())
 
 
-def test_a_replayed_batch_is_not_added_twice(spark, tmp_path):
+def test_a_replayed_batch_is_not_added_twice(spark, empty_dir, tmp_path):
     for batch_id, total in ((0, 5), (0, 5), (1, 10), (1, 10)):
         table = ResultTable(spark, str(tmp_path), ["key"])
         table.accumulate(columns_frame(spark, key=["a"], value=[5]), batch_id)
         assert values_of(table.read(), "key", "value") == [("a", total)]
+    with pytest.raises(FileExistsError, match="replay into a new folder"):
+        replays.stream_party_totals(spark, empty_dir, str(tmp_path))
