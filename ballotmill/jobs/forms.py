@@ -1,5 +1,6 @@
 """Jobs over tally forms. Each publishes its tables to a report folder in one commit, so it can be run again."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from ballotmill.sources.table_set import Change, Snapshot, TableSet
 from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
 from ballotmill.vocabulary import BALLOTS, CHECK, CONST, LIST, SCORES
 
+log = logging.getLogger(__name__)
+
 
 def rasterize_scans(scan_tree: FileSource, report_dir: str, render: Renderer = render_pdf) -> Snapshot:
     """Publish every page of every PDF as `rasters`, and the files as `form_scans` for the jobs that follow."""
@@ -81,6 +84,8 @@ def export_forms(checked: DataFrame, csv_dir: str) -> DataFrame:
     files = export.render_tally_files(checked)
     files = checkpoint(files.withColumn("written", is_writable(F.col("file_path"))))
     FileTree(checked.sparkSession, csv_dir).write(export.as_file_contents(files.where("written")))
+    if refused := files.where("NOT written").count():
+        log.warning("%d files were not written to %s: their paths are too long or lead outside it", refused, csv_dir)
     return files
 
 

@@ -9,9 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One counting set or file name can hold a large share of the rows: split it even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Long repeated keys make these tables far larger in memory than on disk, which broadcasts must allow for.
+    # Long repeated keys make these tables far larger in memory than on disk. Broadcasts and splits allow for that.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # A load generates more classes than the default cache holds, and a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",

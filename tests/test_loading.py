@@ -4,16 +4,19 @@ from collections import Counter
 
 import pytest
 
+from ballotmill.jobs.ingest import load_new_files
+from ballotmill.operators.loading.summaries import ledger_summary
 from ballotmill.plans.audits.checks import missing_unit_files
 from ballotmill.plans.loading import files, store
 from ballotmill.plans.streams.replays import stream_ingest_files
 from ballotmill.schemas import STORE_TABLES
+from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import BALLOTS, CHECK, CSV_HEADERS, SCORES
 from tests.plain import loader
 from tests.plain.words import trim
-from tests.support import assert_same_rows, values_of
+from tests.support import assert_same_rows, read_tables, rows_of, values_of, write_files
 
 
 @pytest.fixture
@@ -144,6 +147,14 @@ def test_first_load(spark, data_dir, tables):
     assert_same_rows(store.ingest_first_load(spark, data_dir), expected)
 
 
+def test_a_real_folder_tree_loads_like_its_packed_table(spark, sample_dir, tmp_path):
+    packed = read_tables(sample_dir)["tally_files"]
+    write_files(tmp_path / "files", {file["file_path"]: file["content"] for file in packed})
+    from_tree = Store(spark, f"{tmp_path}/store")
+    load_new_files(from_tree, FileTree(spark, f"{tmp_path}/files"))
+    assert_same_rows(ledger_summary(from_tree.election()), rows_of(store.ingest_first_load(spark, sample_dir)))
+
+
 def test_incremental_load_run_twice(spark, data_dir, loaded, tmp_path):
     totals = loaded.totals("location_key")
     expected = [{"is_new": False} | location | totals(location["lid"]) for location in loaded["locations"]]
