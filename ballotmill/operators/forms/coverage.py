@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.operators.forms.extraction import header_counts, score_rows
 from ballotmill.operators.forms.replies import PAGE_KEY
-from ballotmill.operators.grouping import looked_up
+from ballotmill.operators.joining import looked_up
 from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS
 

@@ -1,4 +1,4 @@
-"""Grouping, joining and ranking that hold up when one key has a large share of all rows."""
+"""Grouping and ranking that hold up when one key has a large share of all rows."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -17,50 +17,6 @@ def summed(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def join_summed(facts: DataFrame, dimension: DataFrame, on: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Inner-join additive facts to a dimension, for a caller that goes on to sum them.
-
-    A dimension that passes the size check is broadcast, and the facts stay where they are. Otherwise they
-    must be shuffled, so they are first summed over their other columns, which collapses a hot key.
-    """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on))
-    keys = [name for name in facts.columns if name not in measures]
-    return summed(facts, keys, measures).join(dimension, list(on))
-
-
-def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a large table a shuffle when it is about to be joined with a small batch.
-
-    An anti or outer join cannot broadcast the batch. If the batch's keys pass the size check, they filter the
-    table as it is scanned; otherwise, or if the table is small itself, the table is returned whole.
-    """
-    if fits_broadcast(stored) or not fits_broadcast(keys):
-        return stored
-    return stored.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
-
-
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key a stored table lacks."""
-    return rows.join(narrowed_to(stored.select(key), rows.select(key)), key, "left_anti")
-
-
-def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join rows that may have a hot key to a table that was just aggregated on those keys.
-
-    A plain join would reuse that aggregation's partitioning, and adaptive execution splits a skewed join only
-    if both sides come straight from a shuffle. Joining on the keys packed into a struct brings that about.
-    """
-    key = F.struct(*keys).alias("lookup_key")
-    return rows.select("*", key).join(lookup.select("*", key).drop(*keys), "lookup_key", "left").drop("lookup_key")
-
-
 def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows of each group with their `position`. Each task cuts to k per group before the shuffle."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

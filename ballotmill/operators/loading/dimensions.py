@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ballotmill.functions.numbers import parsed_number
 from ballotmill.functions.paths import load_priority
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import first_per_group, looked_up, narrowed_to, not_in
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.joining import looked_up, narrowed_to, not_in
 from ballotmill.operators.loading.party_names import resolve_parties
 from ballotmill.operators.loading.records import numbered_records, with_records
 from ballotmill.schemas import SCHEMAS

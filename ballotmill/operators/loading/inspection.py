@@ -10,7 +10,8 @@ from ballotmill import vocabulary as V
 from ballotmill.functions.numbers import lenient_int
 from ballotmill.functions.paths import base_name, folder_of
 from ballotmill.functions.text import text_array, trim
-from ballotmill.operators.grouping import first_per_group, not_in, with_group_values
+from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.joining import not_in
 from ballotmill.operators.loading.names import csv_files, is_csv, with_name_fields
 from ballotmill.operators.loading.records import with_records
 from ballotmill.operators.shaping import evaluated_once, union_all

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
-from ballotmill.operators.grouping import join_summed, summed
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.joining import join_summed
 from ballotmill.operators.shaping import label_rows, union_all
 from ballotmill.schemas import STORE_TABLES
 

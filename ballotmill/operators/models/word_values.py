@@ -13,7 +13,8 @@ from ballotmill.functions import numerals
 from ballotmill.functions.spelling import MAX_EDITS
 from ballotmill.functions.text import THAI, longest_first, text_array
 from ballotmill.operators.forms.entries import misspelled
-from ballotmill.operators.grouping import first_per_group, looked_up, summed
+from ballotmill.operators.grouping import first_per_group, summed
+from ballotmill.operators.joining import looked_up
 from ballotmill.operators.models.folds import FOLDS, with_fold
 from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint

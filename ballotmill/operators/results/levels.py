@@ -22,8 +22,9 @@ def per_level(election: Election, levels: Sequence[str], qualified: bool) -> tup
         raise ValueError(f"unknown levels {sorted(unknown)}; choose from {', '.join(LEVELS)}")
 
     def label(level: str) -> Column:
-        path = [trim(name) for name in LEVELS[: LEVELS.index(level) + 1]] if qualified else None
-        return F.array_join(F.array(*path), "/", "") if path else trim(level)
+        if not qualified:
+            return trim(level)
+        return F.array_join(F.array(*map(trim, LEVELS[: LEVELS.index(level) + 1])), "/", "")
 
     labelled = election.with_location_columns(**{level: label(level) for level in levels})
     return labelled, one_row_each({"level_name": level, "label": F.col(level)} for level in levels)

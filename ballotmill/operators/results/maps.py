@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import looked_up, summed, with_group_values
+from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.joining import looked_up
 from ballotmill.operators.results.ballots import RATES, place_rates, place_supply, with_supply
 from ballotmill.operators.results.rankings import place_winners
 from ballotmill.operators.results.totals import ballot_sums

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ballotmill.operators import grouping
+from ballotmill.operators import grouping, joining
 from ballotmill.operators.components import connected_components
 from ballotmill.operators.proximity import with_chain
 from tests.support import assert_same_rows, columns_frame, rows_of, values_of
@@ -64,18 +64,24 @@ def test_group_values_equal_a_window_and_split_the_hot_group(skewed, settings):
 
 def test_facts_are_collapsed_only_for_a_dimension_too_large_to_broadcast(spark, skewed, settings):
     facts, dimension = skewed.drop("id"), spark.range(500).toDF("key")
-    assert grouping.join_summed(facts, dimension, ["key"], ["amount"]).count() == 6000
+    assert joining.join_summed(facts, dimension, ["key"], ["amount"]).count() == 6000
     settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    collapsed = grouping.join_summed(facts, dimension, ["key"], ["amount"])
+    collapsed = joining.join_summed(facts, dimension, ["key"], ["amount"])
     assert_same_rows(collapsed, rows_of(grouping.summed(facts, ["key"], ["amount"])))
 
 
+def test_the_size_check_sees_through_filters_and_compression(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert joining.fits_broadcast(spark.range(10**6).where("id < 10"))
+    assert not joining.fits_broadcast(spark.range(20).selectExpr("repeat(string(id), 10000) AS text"))
+
+
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     stored, small, large = spark.range(10_000), spark.range(9_998, 10_002), spark.range(5_000, 10_002)
-    assert values_of(grouping.narrowed_to(stored, small), "id") == [9_998, 9_999]
-    assert grouping.narrowed_to(stored, large) is stored
-    assert all(values_of(grouping.not_in(batch, stored, "id"), "id") == [10_000, 10_001] for batch in (small, large))
+    assert values_of(joining.narrowed_to(stored, small), "id") == [9_998, 9_999]
+    assert joining.narrowed_to(stored, large) is stored
+    assert all(values_of(joining.not_in(batch, stored, "id"), "id") == [10_000, 10_001] for batch in (small, large))
 
 
 def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
@@ -85,7 +91,7 @@ def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
     rows = skewed.repartition(8, "id")
     totals = skewed.groupBy("key").count()
     assert largest_task_share(rows.join(totals, "key", "left").where("count > 0 OR id < 0")) > 0.33
-    assert largest_task_share(grouping.looked_up(rows, totals, ["key"]).where("count > 0 OR id < 0")) < 0.2
+    assert largest_task_share(joining.looked_up(rows, totals, ["key"]).where("count > 0 OR id < 0")) < 0.2
 
 
 def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
