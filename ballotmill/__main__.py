@@ -10,6 +10,7 @@ from ballotmill.jobs.commands import DATA_VARIABLE, STORE_VARIABLE, StoreConfig,
 from ballotmill.jobs.publish import publish_maps, publish_overview
 from ballotmill.plans.catalog import all_plans
 from ballotmill.session import build_session
+from ballotmill.sources.filesystem import Folder
 from ballotmill.sources.store import Store
 from ballotmill.sources.tables import read_coordinate_sheet
 from ballotmill.vocabulary import DEFAULT_YEAR
@@ -33,7 +34,10 @@ def _run(options: argparse.Namespace) -> None:
     plan = all_plans()[options.plan]
     if options.out_dir and "out_dir" not in inspect.signature(plan).parameters:
         sys.exit(f"{options.plan} writes nothing by itself; use --save to keep its result")
-    result = plan(build_session(), options.data_dir, **({"out_dir": options.out_dir} if options.out_dir else {}))
+    spark = build_session()
+    if not Folder(spark, options.data_dir).exists():
+        raise FileNotFoundError(f"the folder {options.data_dir} does not exist")
+    result = plan(spark, options.data_dir, **({"out_dir": options.out_dir} if options.out_dir else {}))
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -84,7 +84,7 @@ class Load:
             steps.append(self.remove_earlier_versions)
         run_together(self.change.spark, *steps)
         snapshot = self.commit()
-        log.info("loaded %d files; %d failed and are listed in load_failures", loaded, failed)
+        log.info("files loaded: %d; failed and logged in load_failures: %d", loaded, failed)
         return LoadReport(loaded, failed, snapshot)
 
     def _append_with_ids(self, table: str, id_column: str, rows: DataFrame) -> None:

@@ -40,7 +40,7 @@ def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFr
 
 def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that the ledger does not have, read and judged."""
-    return inspect_files(new_files(tally_files(spark, data_dir), read_table(spark, data_dir, "processed_files")))
+    return inspect_files(new_files(tally_files(spark, data_dir), open_election(spark, data_dir).ledger))
 
 
 def adopting_store(

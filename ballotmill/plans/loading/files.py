@@ -7,7 +7,7 @@ from ballotmill.functions.paths import LEVELS
 from ballotmill.functions.text import trim
 from ballotmill.operators.loading import facts, inspection, names, records
 from ballotmill.operators.loading.party_names import resolve_parties
-from ballotmill.plans.inputs import inspected_new_files, tally_files
+from ballotmill.plans.inputs import inspected_new_files, open_election, tally_files
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import checkpoint, new_folder
@@ -32,8 +32,8 @@ def triage_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     log = TableSet(spark, out_dir or new_folder(spark, "triage")).begin()
     log.append("load_failures", inspection.failure_log(inspected))
     log.commit()
-    listing, ledger = (read_table(spark, data_dir, name) for name in ("tally_files", "processed_files"))
-    return inspection.triage_outcomes(listing, ledger, inspected)
+    listing = read_table(spark, data_dir, "tally_files")
+    return inspection.triage_outcomes(listing, open_election(spark, data_dir).ledger, inspected)
 
 
 def load_ballot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

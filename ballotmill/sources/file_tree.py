@@ -56,12 +56,12 @@ class PackedFiles:
 
 
 class FileTree:
-    """The files below `root`, at any depth."""
+    """The files below `root`, at any depth, handled by so many `tasks`: by default one per core of the cluster."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tasks: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = tasks or spark.sparkContext.defaultParallelism
 
     def listing(self) -> DataFrame:
         """Walk the tree one level at a time, with the folders of each level dealt out to all tasks.

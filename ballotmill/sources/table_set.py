@@ -136,7 +136,10 @@ class Change:
 
     def adopt(self, name: str, path: str) -> None:
         """Let existing Parquet data be part of a table where it lies. It is only ever read."""
-        self._added.setdefault(name, []).append(Folder(self.spark, path).path)
+        data = Folder(self.spark, path)
+        if not data.exists():
+            raise FileNotFoundError(f"{data.path} does not exist")
+        self._added.setdefault(name, []).append(data.path)
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Take out the rows of `base` that match `keys`, rewriting only the data files that hold any.

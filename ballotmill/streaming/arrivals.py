@@ -1,6 +1,7 @@
 """Input streams, and the replay of a table at rest as one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def replay(
     The job runs after each delivery, stops, and continues from its checkpoint. Rows are dealt to the
     deliveries in turn, unless they are to come `in_order_of` a timestamp column.
     """
-    folder = scratch_folder(spark)
     tables = {name: read_table(spark, data_dir, name) for name in names}
+    splits = sum(rows.rdd.getNumPartitions() for rows in tables.values())
+    folder = scratch_folder(spark)
     with folder as root:
         for name, rows in tables.items():
             turn = F.monotonically_increasing_id() % deliveries
@@ -64,7 +66,21 @@ def replay(
                     folder.move(waiting, f"{name}/{number}")
                 else:
                     rows.limit(0).write.parquet(f"{root}/{name}/{number}")
-            start(*streams).awaitTermination()
+            with _state_partitions_at_most(spark, max(splits, spark.sparkContext.defaultParallelism)):
+                query = start(*streams)
+            query.awaitTermination()
+
+
+@contextmanager
+def _state_partitions_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream keeps a state store per shuffle partition and never coalesces them, which is slow for small tables."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def _period(rows: DataFrame, time: str, periods: int) -> Column:

@@ -169,6 +169,16 @@ def test_command_line(spark, store, tree, folder, monkeypatch, capsys):
     assert set(values_of(site.read("top_results"), "position", "party")) == {(1, "พรรคหนึ่ง"), (2, "พรรคสอง")}
 
 
+def test_running_a_plan_from_the_command_line(spark, store, tree, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        store.adopt(f"{tmp_path}/nowhere")
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["run", "area_winners", store.folder.path])
+    ingest.load_new_files(store, tree)
+    main(["run", "area_winners", store.folder.path, "--save", f"{tmp_path}/winners"])
+    assert values_of(spark.read.parquet(f"{tmp_path}/winners"), "election_type", "votes") == [(LIST, 7), (CONST, 5)]
+
+
 def test_work_folders_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
     shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())).path
     assert Folder(spark, workspace.new_folder(spark, "x")).path.startswith(f"{shared}/")
