@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.results.totals import UNIT_KEY
 from ballotmill.operators.shaping import for_each, labels_that_apply, union_all
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CHECK, SCORES
@@ -76,29 +77,28 @@ def missing_files(election: Election, loadable: DataFrame) -> DataFrame:
     return evidence.groupBy(*key).agg(*flags).where("expected AND NOT loaded").select(*key, "waiting")
 
 
-def _multiset_hash(seed: int) -> Column:
-    """A sum of row hashes: blind to order, sensitive to repeats, and computable in parts."""
-    row = ("candidate_key IS NULL", "candidate_key", "party_key IS NULL", "party_key", "votes_received")
-    return F.expr(f"sum(CAST(xxhash64({seed}, {', '.join(row)}) AS decimal(28, 0)))")
+def _fingerprint() -> dict[str, Column]:
+    """Sums of row hashes: blind to order, sensitive to repeats, and computable in parts.
+
+    Two hashes are cut into six pieces of 21 bits, whose sums cannot overflow.
+    """
+    row = "candidate_key IS NULL, candidate_key, party_key IS NULL, party_key, votes_received"
+    return {
+        f"piece_{seed}_{shift}": F.expr(f"sum(shiftright(xxhash64({seed}, {row}), {shift}) & {2**21 - 1})")
+        for seed in (1, 2)
+        for shift in (0, 21, 42)
+    }
 
 
 def double_loaded_files(election: Election) -> DataFrame:
     """Score files whose rows equal those of a smaller-named `kept_file` of the same location and election_type.
 
-    Files are compared by a 128-bit fingerprint of their rows, so none is gathered and no two are paired.
+    Files are compared by a 126-bit fingerprint of their rows, so none is gathered and no two are paired.
     """
-    unit = ("location_key", "election_type")
-    content = {
-        "vote_rows": F.count("*"),
-        "excess_votes": F.sum("votes_received"),
-        "fingerprint_a": _multiset_hash(1),
-        "fingerprint_b": _multiset_hash(2),
-    }
-    votes = election.table("votes").dropna(subset=["location_key", "source_file"])
-    files = votes.groupBy(*unit, "source_file").agg(*(value.alias(name) for name, value in content.items()))
-    twins = with_group_values(
-        checkpoint(files), [*unit, *content], "source_file", {"kept_file": (F.min, "source_file")}
-    )
-    return twins.where("source_file != kept_file").select(
-        *unit, "source_file", "kept_file", "vote_rows", "excess_votes"
-    )
+    content = {"vote_rows": F.count("*"), "excess_votes": F.sum("votes_received"), **_fingerprint()}
+    votes = election.table("votes").where("location_key IS NOT NULL AND source_file IS NOT NULL")
+    files = votes.groupBy(*UNIT_KEY, "source_file").agg(*(value.alias(name) for name, value in content.items()))
+    kept = {"kept_file": (F.min, "source_file")}
+    twins = with_group_values(checkpoint(files), [*UNIT_KEY, *content], "source_file", kept)
+    doubles = twins.where("source_file != kept_file")
+    return doubles.select(*UNIT_KEY, "source_file", "kept_file", "vote_rows", "excess_votes")

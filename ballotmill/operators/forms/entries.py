@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ballotmill.functions.numbers import clean_count
 from ballotmill.functions.numerals import numeral_of, value_of
 from ballotmill.functions.spelling import corrected_spelling, is_misspelling, unbracketed
+from ballotmill.operators.grouping import summed
 from ballotmill.operators.shaping import evaluated_once
+from ballotmill.sources.workspace import checkpoint
 
 
 def correct_words(words: DataFrame) -> DataFrame:
@@ -25,6 +27,13 @@ def with_digits(entries: DataFrame) -> DataFrame:
     return entries.withColumn("digit", clean_count(F.col("digit_text")))
 
 
+def settle_counts(entries: DataFrame) -> DataFrame:
+    """Add just the `final_count` of `check_entries`, for which only words beside unreadable digits are read."""
+    needed = entries.withColumn("word", F.when(F.isnull("digit"), F.col("word")))
+    kept = [name for name in entries.columns if name != "word"]
+    return correct_words(needed).select(*kept, F.coalesce("digit", "word_value").alias("final_count"))
+
+
 def check_entries(entries: DataFrame) -> DataFrame:
     """Settle the count of every entry that has a `digit` and a `word`.
 
@@ -71,6 +80,7 @@ def misspelled(entries: DataFrame) -> DataFrame:
 
 def frequent_misspellings(entries: DataFrame, min_percent: float = 1) -> DataFrame:
     """Misspellings that make up at least `min_percent` of all misspelled entries, with exact `occurrences`."""
-    counts = misspelled(entries).groupBy("misspelling").agg(F.count("*").alias("occurrences"))
+    words = entries.groupBy("word").agg(F.count("*").alias("occurrences"))
+    counts = summed(misspelled(checkpoint(words)), ["misspelling"], ["occurrences"])
     total = counts.agg(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") * 100 >= total * min_percent)

@@ -17,7 +17,9 @@ from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
-SPARSE_POINTS = 16
+
+# Two cells are compared point by point if that takes at most this many comparisons, and halved otherwise.
+DIRECT_COMPARISONS = 1024
 
 # Lengths are measured in cell sides. The reach is a little more than a cell's diagonal, the root of 3.
 _REACH = 1.75
@@ -82,7 +84,7 @@ def _cell_links(positions: DataFrame, within: str) -> DataFrame:
     """The pairs (a, b) of whole cells that have points within reach of each other."""
     may_reach = _in_reach("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0)")
     must_reach = _in_reach("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
-    is_sparse = F.least("a.points", "b.points") <= SPARSE_POINTS
+    is_sparse = F.col("a.points") <= DIRECT_COMPARISONS / F.col("b.points")
 
     found = []
     pairs = _adjacent_boxes(_boxes(positions, within, 0))

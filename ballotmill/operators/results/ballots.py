@@ -49,10 +49,8 @@ def place_rates(election: Election) -> DataFrame:
 
 def with_supply(sums: DataFrame) -> DataFrame:
     """Add the ballots `prepared` (cast or left over) and their `diff` to the eligible voters, also in words."""
-    return (
-        sums.selectExpr("*", "turnout + remaining AS prepared", "turnout + remaining - eligible AS diff")
-        .withColumns({"abs_diff": F.abs("diff"), "outcome_text": supply_label(F.col("diff"))})
-    )
+    supply = sums.selectExpr("*", "turnout + remaining AS prepared", "turnout + remaining - eligible AS diff")
+    return supply.withColumns({"abs_diff": F.abs("diff"), "outcome_text": supply_label(F.col("diff"))})
 
 
 def place_supply(election: Election) -> DataFrame:

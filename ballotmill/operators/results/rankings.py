@@ -114,21 +114,31 @@ def split_ticket_gaps(election: Election) -> DataFrame:
     )
 
 
+def _hourly_list_votes(election: Election) -> DataFrame:
+    """List votes per party and hour of loading. Location and ledger are looked up per file, not per vote."""
+    origin = ["location_key", "source_file"]
+    votes = election.where(LIST).votes.selectExpr(*origin, "party_key AS pid", "votes_received AS hour_votes")
+    loaded = election.ledger.where("processed_at IS NOT NULL")
+    files = (
+        votes.select(origin)
+        .distinct()
+        .join(election.locations.selectExpr("lid AS location_key"), "location_key", "left_semi")
+        .join(loaded.withColumnRenamed("filename", "source_file"), "source_file")
+        .select(*origin, utc_hour("processed_at").alias("hour_start"))
+    )
+    timed = join_summed(votes, checkpoint(files), origin, ["hour_votes"])
+    return summed(timed, ["hour_start", "pid"], ["hour_votes"]).join(election.parties, "pid", "left_semi")
+
+
 def count_progress(election: Election) -> DataFrame:
     """Each party's list votes, running total and `position` in every UTC hour in which such votes were loaded."""
-    election = election.where(LIST)
-    votes = election.votes.selectExpr("location_key", "source_file", "party_key AS pid", "votes_received AS hour_votes")
-    measure = ["hour_votes"]
-    loaded = election.ledger.where("processed_at IS NOT NULL")
-    loaded = loaded.select(F.col("filename").alias("source_file"), utc_hour("processed_at").alias("hour_start"))
-    timed = join_summed(locate(election, votes, [], measure), loaded, ["source_file"], measure)
-    hourly = checkpoint(summed(timed, ["hour_start", "pid"], measure).join(election.parties, "pid", "left_semi"))
+    hourly = checkpoint(_hourly_list_votes(election))
 
     # From here on the rows number at most parties x hours of the count, however many votes there are.
     hours = hourly.agg(F.collect_set("hour_start")).scalar()
     quiet_hours = hourly.select("pid").distinct().select("pid", F.explode(hours).alias("hour_start"))
-    grid = summed(union_all(hourly, quiet_hours), ["hour_start", "pid"], measure).fillna(0)
+    grid = summed(union_all(hourly, quiet_hours), ["hour_start", "pid"], ["hour_votes"]).fillna(0)
+    so_far = Window.partitionBy("pid").orderBy("hour_start")
+    running = grid.withColumn("running_votes", F.sum("hour_votes").over(so_far))
     standing = Window.partitionBy("hour_start").orderBy(F.desc("running_votes"), "pid")
-    return grid.withColumn(
-        "running_votes", F.sum("hour_votes").over(Window.partitionBy("pid").orderBy("hour_start"))
-    ).withColumn("position", F.row_number().over(standing))
+    return running.withColumn("position", F.row_number().over(standing))

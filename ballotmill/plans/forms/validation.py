@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.jobs.forms import export_forms, validate_entries
 from ballotmill.operators.forms import entries, findings, verdicts
-from ballotmill.plans.inputs import checked_entries, form_entries
+from ballotmill.plans.inputs import checked_entries, form_entries, settled_entries
 from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import BALLOTS, CONST, LIST
@@ -42,17 +42,17 @@ def cross_check_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnose_list_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each party-list form's header, scores, both or neither are wrong."""
-    return verdicts.diagnose_forms(checked_entries(spark, data_dir, LIST)).select(*_DIAGNOSIS)
+    return verdicts.diagnose_forms(settled_entries(spark, data_dir, LIST)).select(*_DIAGNOSIS)
 
 
 def diagnose_constituency_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency form's verdict, with a suggested valid count where that one was misread."""
-    return verdicts.diagnose_forms(checked_entries(spark, data_dir, CONST)).select(*_DIAGNOSIS, "suggested_valid")
+    return verdicts.diagnose_forms(settled_entries(spark, data_dir, CONST)).select(*_DIAGNOSIS, "suggested_valid")
 
 
 def suspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party scores above their form's valid ballots, with the shorter numbers hidden in them."""
-    suspects = verdicts.suspect_scores(checked_entries(spark, data_dir))
+    suspects = verdicts.suspect_scores(settled_entries(spark, data_dir))
     return suspects.select("entry_id", "unit_folder", "line_no", "final_count", "valid", "repairs")
 
 
@@ -82,4 +82,4 @@ def validate_forms(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def export_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each form's check and score CSV under the names and layouts that the loader reads. One row per file."""
-    return export_forms(checked_entries(spark, data_dir), out_dir or new_folder(spark, "export")).drop("written")
+    return export_forms(settled_entries(spark, data_dir), out_dir or new_folder(spark, "export")).drop("written")

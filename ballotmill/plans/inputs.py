@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
-from ballotmill.operators.forms.entries import check_entries, with_digits
+from ballotmill.operators.forms.entries import check_entries, settle_counts, with_digits
 from ballotmill.operators.loading.inspection import inspect_files, new_files
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources.store import Store
@@ -24,18 +24,24 @@ def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
 
 
-def form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "form_entries"), F.shiftright("entry_id", 10))
+def form_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    """The entries as read; of the given ballots only, if any are named."""
+    entries = read_table(spark, data_dir, "form_entries")
+    if ballots:
+        entries = entries.where(F.col("election_type").isin(*ballots))
+    return spread(entries, F.shiftright("entry_id", 10))
 
 
 def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "tally_files"), "file_path")
 
 
+def settled_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    return settle_counts(with_digits(form_entries(spark, data_dir, *ballots)))
+
+
 def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
-    """The entries with their settled counts; of the given ballots only, if any are named."""
-    entries = form_entries(spark, data_dir)
-    return check_entries(with_digits(entries.where(F.col("election_type").isin(*ballots)) if ballots else entries))
+    return check_entries(with_digits(form_entries(spark, data_dir, *ballots)))
 
 
 def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
     assert groups_of(values_of(found, "node", "component")) == connected({n for link in links for n in link}, links)
 
 
-def test_chains_are_exact_in_crowds_at_a_pole_and_across_the_date_line(spark):
+def test_chains_are_exact_in_crowds_at_a_pole_and_across_the_date_line(spark, monkeypatch):
+    monkeypatch.setattr("ballotmill.operators.proximity.DIRECT_COMPARISONS", 30)
     dice = random.Random(5)
 
     def scatter(lat, lon, lat_spread, lon_spread, size):
