@@ -10,7 +10,7 @@ from ballotmill.functions.numbers import utc_hour
 from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import numbered, summed, top_per_group
 from ballotmill.operators.joining import join_summed
-from ballotmill.operators.results.totals import ballot_sums, line_sums, locate, party_sums
+from ballotmill.operators.results.totals import ballot_sums, line_sums, party_sums
 from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
