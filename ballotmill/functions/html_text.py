@@ -29,6 +29,7 @@ def row_cells(row: Column | str) -> Column:
 
 
 def is_heading(row: Column) -> Column:
+    """Whether a row has a th cell."""
     return row.rlike(rf"(?i)<th[{SPACE}/>]")
 
 

@@ -47,10 +47,12 @@ def tally_stem(folder: Column | str, election_type: Column | str) -> Column:
 
 
 def tally_path(stem: Column | str, kind: str) -> Column:
+    """The path of a form's check file or score file."""
     return F.concat(stem, F.lit(f"_{kind}.csv"))
 
 
 def name_pieces(filename: Column | str) -> Column:
+    """A base name cut at its underscores, with every ".csv" removed."""
     return F.split(F.replace(filename, F.lit(".csv")), "_")
 
 

@@ -37,6 +37,7 @@ def is_misspelling(word: Column) -> Column:
 
 
 def apply_known_fixes(word: Column) -> Column:
+    """Replace the misreadings of `KNOWN_FIXES` wherever they occur."""
     for wrong, right in KNOWN_FIXES:
         word = F.replace(word, F.lit(wrong), F.lit(right))
     return word

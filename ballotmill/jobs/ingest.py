@@ -26,6 +26,8 @@ LINEAGE_COLUMNS = {"ballot_stats": "source_file", "votes": "source_file", "proce
 
 @dataclass(frozen=True)
 class LoadReport:
+    """How many files a load took and refused, and the store as it left it."""
+
     loaded_files: int
     failed_files: int
     snapshot: Snapshot

@@ -24,6 +24,7 @@ def delete_files(store: Store, names: DataFrame) -> Snapshot:
 
 
 def delete_file(store: Store, name: str) -> Snapshot:
+    """`delete_files` for one base name. An unknown name changes nothing."""
     return delete_files(store, store.spark.range(1, numPartitions=1).select(F.explode(F.array(F.lit(name)))))
 
 

@@ -43,6 +43,7 @@ def review_forms(checked: DataFrame, keys: Sequence[str] = FORM_KEY, also: Seque
 
 
 def with_suspect_counts(forms: DataFrame, findings: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
+    """Add to each form its number of `suspects` among the findings."""
     suspects = findings.where("finding = 'suspect_score'").groupBy(*keys).agg(F.count("*").alias("suspects"))
     return forms.join(suspects, list(keys), "left").fillna({"suspects": 0})
 

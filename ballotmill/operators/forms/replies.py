@@ -77,6 +77,7 @@ def distinct_replies(decoded: DataFrame) -> DataFrame:
 
 
 def reply_order() -> Column:
+    """Sort key of replies from the earliest to the latest."""
     return F.struct("answered_at", "response_id")
 
 

@@ -24,6 +24,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group. `order` must leave no ties between rows that differ."""
     return top_per_group(rows, keys, order, 1).drop("position")
 
 

@@ -9,4 +9,5 @@ FOLDS = 5
 
 
 def with_fold(entries: DataFrame) -> DataFrame:
+    """Add the `fold`, which all entries of a form share."""
     return entries.withColumn("fold", F.pmod(F.xxhash64(*FORM_KEY), F.lit(FOLDS)))

@@ -24,6 +24,7 @@ _STAGE_COUNTS = ("grouped_rows", "places", "matched_rows", "final_rows", "lost_p
 
 
 def is_point() -> Column:
+    """Whether a row of the sheet has both coordinates."""
     return F.expr("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
 
 

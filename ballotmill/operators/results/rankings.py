@@ -27,6 +27,7 @@ def scopes_of_location() -> Column:
 
 
 def leading_first() -> list[Column | str]:
+    """The order of a leaderboard: most votes first, then by name."""
     return [F.desc("votes"), *CONTENDER]
 
 

@@ -21,6 +21,7 @@ def open_election(spark: SparkSession, data_dir: str) -> Election:
 
 
 def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored replies, dealt out for decoding."""
     return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
 
 
@@ -33,14 +34,17 @@ def form_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame
 
 
 def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed tally files, dealt out for parsing."""
     return spread(read_table(spark, data_dir, "tally_files"), "file_path")
 
 
 def settled_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    """The entries with their final counts."""
     return settle_counts(with_digits(form_entries(spark, data_dir, *ballots)))
 
 
 def checked_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
+    """The entries with their final counts and all that their words say."""
     return check_entries(with_digits(form_entries(spark, data_dir, *ballots)))
 
 
