@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 
 from ballotmill.sources.workspace import checkpoint
 
+LINKS_PER_TASK = 1_000_000
 _BATCHES_AT_ONCE = 200
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node that `links` (a, b) connect to another. A component is named by a member."""
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """(node, component) for every node that `links` (a, b) connect to another. A component is named by a member.
+
+    A pass uses one task per `links_per_task` links, since a task that sees more of them contracts more.
+    """
     node_type = links.schema["a"].dataType.simpleString()
     levels = []
     for level in count():
-        ranked = links.where("a != b").select("a", "b").distinct()
-        ranked = ranked.selectExpr("a", "b", f"xxhash64({level}, a) AS a_rank", f"xxhash64({level}, b) AS b_rank")
+        links = checkpoint(links.where("a != b").select("a", "b").distinct())
+        links = links.coalesce(links.count() // links_per_task + 1)
+        ranked = links.selectExpr("a", "b", f"xxhash64({level}, a) AS a_rank", f"xxhash64({level}, b) AS b_rank")
         stars = checkpoint(ranked.mapInArrow(_local_stars, f"node {node_type}, root {node_type}, root_rank bigint"))
         leaders = stars.groupBy("node").agg(
             F.expr("min(struct(root_rank, root)).root AS component"), F.expr("min(root) != max(root) AS is_bridge")
@@ -53,11 +58,11 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks[codes] = np.concatenate([links["a_rank"].to_numpy(), links["b_rank"].to_numpy()])
         by_rank = np.argsort(ranks)
         place = np.argsort(by_rank)
-        roots = by_rank[_lowest_connected(*place[codes].reshape(2, -1), len(nodes))[place]]
+        roots = by_rank[lowest_connected(*place[codes].reshape(2, -1), len(nodes))[place]]
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots), "root_rank": ranks[roots]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes 0, 1, ..., the lowest node connected to each, by hooking trees together and flattening them."""
     parent = np.arange(nodes)
     while len(a):

@@ -8,7 +8,6 @@ Tasks here use Arrow's file systems, so the tree may be a shared mount or lie on
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from typing import Protocol
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.schemas import SCHEMAS
-from ballotmill.sources.filesystem import Folder, literal_path
+from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder, written
 
@@ -113,10 +112,7 @@ def is_writable(path: Column) -> Column:
 
 def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system for a Hadoop path, and the prefix of everything below that path."""
-    if root.startswith("file:"):
-        system, base = arrow_fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        system, base = arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
+    system, base = arrow_location(root)
     return system, base.rstrip("/") + "/"
 
 

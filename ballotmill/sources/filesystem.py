@@ -4,6 +4,7 @@ import re
 from urllib.parse import unquote
 from uuid import uuid4
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -65,6 +66,13 @@ class ScratchFolder(Folder):
         self._fs.delete(self._at(""), True)
 
 
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop path, and the path within it: how a Python task reaches a file."""
+    if path.startswith(("file:", "/")):
+        return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
+
+
 def path_of_uri(uri: str) -> str:
     """A file URI as Spark reports it, in the form of `Folder.path`."""
     return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))

@@ -94,11 +94,13 @@ def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
     assert largest_task_share(joining.looked_up(rows, totals, ["key"]).where("count > 0 OR id < 0")) < 0.2
 
 
-def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("links_per_task", [400, 1_000_000])
+def test_components_of_a_long_path_a_hub_and_scattered_links(spark, settings, links_per_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     dice = random.Random(3)
     links = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2001, 3500)] + [(7, 7), (1, 0)]
     links += [tuple(dice.sample(range(4000, 5000), 2)) for _ in range(450)]
-    found = connected_components(columns_frame(spark, **dict(zip("ab", zip(*links)))))
+    found = connected_components(columns_frame(spark, **dict(zip("ab", zip(*links)))), links_per_task)
     assert groups_of(values_of(found, "node", "component")) == connected({n for link in links for n in link}, links)
 
 
