@@ -1,0 +1 @@
+"""From texts to token ids, and from token ids to files with random access."""

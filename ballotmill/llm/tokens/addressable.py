@@ -1,0 +1,161 @@
+"""A token file in directly addressable codes (Brisaboa, Ladra and Navarro, 2013).
+
+An id is split into chunks, lowest bits first. Level 0 has the first chunk of every id, level 1 the second chunk of
+those that need one, and so on. A level's continuation bitmap says which of its ids go on, and the number of ones
+before an id's bit is its place in the next level. A rank directory gives that number after reading one block of the
+bitmap, so any token costs a few small reads per level and no other token is decoded.
+
+The layout is little-endian, and every section is padded to 8 bytes:
+
+    header      magic, documents (u64), levels (u64); per level: bits per chunk (u64), chunks (u64)
+    documents   ids (i64), a bitmap of the ids that are not null, token offsets (i64, one more than documents)
+    per level   packed chunks; and except in the last: the bitmap, and the ones before each 512 bits of it (u32)
+"""
+
+import struct
+from dataclasses import dataclass
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+
+from ballotmill.llm.blocks import offsets_of
+
+MAGIC = b"DACTOK01"
+RANK_BLOCK_BITS = 512
+
+_HEADER, _LEVEL = "<8sQQ", "<QQ"
+_BITS_TO_CONTINUE = 1 + 32 / RANK_BLOCK_BITS
+
+
+def chunk_widths(ids: np.ndarray) -> list[int]:
+    """The bits per level that make the file smallest, by dynamic programming over where levels start."""
+    bits = max(int(ids.max(initial=0)).bit_length(), 1)
+    best: dict[int, tuple[float, list[int]]] = {bits: (0.0, [])}
+    for low in reversed(range(bits)):
+        reaching = np.count_nonzero(ids >= 1 << low) if low else len(ids)
+        best[low] = min(
+            (reaching * (high - low + _BITS_TO_CONTINUE * (high < bits)) + best[high][0], [high - low, *best[high][1]])
+            for high in range(low + 1, bits + 1)
+        )
+    return best[0][1]
+
+
+def write_tokens(stream: BinaryIO, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
+    """Write documents with these ids and token counts, whose unsigned 32-bit token `ids` lie end to end."""
+    sections = [
+        doc_ids.fill_null(0).to_numpy().astype("<i8"),
+        np.packbits(doc_ids.is_valid().to_numpy(zero_copy_only=False), bitorder="little"),
+        offsets_of(sizes).astype("<i8"),
+    ]
+    widths = chunk_widths(ids)
+    stream.write(struct.pack(_HEADER, MAGIC, len(doc_ids), len(widths)))
+    for level, width in enumerate(widths, start=1):
+        stream.write(struct.pack(_LEVEL, width, len(ids)))
+        sections.append(_packed(ids, width))
+        if level < len(widths):
+            goes_on = ids >= 1 << width
+            bitmap = np.packbits(goes_on, bitorder="little")
+            blocks = np.arange(0, len(bitmap), RANK_BLOCK_BITS // 8)
+            ones = np.add.reduceat(np.bitwise_count(bitmap), blocks, dtype=np.int64)
+            sections += [bitmap, offsets_of(ones).astype("<u4")]
+            ids = ids[goes_on] >> width
+    for section in sections:
+        stream.write(section.tobytes() + bytes(-section.nbytes % 8))
+
+
+def _packed(ids: np.ndarray, width: int) -> np.ndarray:
+    """The low `width` bits of each id in 64-bit words. Any 64 ids fill exactly `width` words."""
+    words = np.zeros((width, -(-len(ids) // 64)), "<u8")
+    for lane in range(64):
+        chunks = ids[lane::64].astype(np.uint64) & ((1 << width) - 1)
+        word, shift = divmod(lane * width, 64)
+        words[word, : len(chunks)] |= chunks << shift
+        if shift + width > 64:
+            words[word + 1, : len(chunks)] |= chunks >> (64 - shift)
+    return words.T.ravel()[: -(-len(ids) * width // 64)]
+
+
+@dataclass(frozen=True)
+class _Level:
+    width: int
+    chunks_at: int
+    bitmap_at: int | None = None
+    ranks_at: int | None = None
+
+
+class TokenFile:
+    """Random access to an open token file. Raises ValueError if it is of another kind or is not whole."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self._end = 0
+        magic, self.n_docs, levels = self._next_fields(_HEADER)
+        if magic != MAGIC:
+            raise ValueError("not a token file")
+        shapes = [self._next_fields(_LEVEL) for _ in range(levels)]
+        self.n_tokens = shapes[0][1]
+
+        self._doc_ids_at = self._next_section(64 * self.n_docs)
+        self._known_ids_at = self._next_section(self.n_docs)
+        self._offsets_at = self._next_section(64 * (self.n_docs + 1))
+        self._levels = []
+        for level, (width, chunks) in enumerate(shapes, start=1):
+            continuation = (chunks, 32 * (-(-chunks // RANK_BLOCK_BITS) + 1)) if level < levels else ()
+            self._levels.append(_Level(width, *map(self._next_section, (width * chunks, *continuation))))
+        if self._end != file.size():
+            raise ValueError(f"the token file has {file.size()} bytes instead of {self._end}")
+
+    def doc_ids(self) -> pa.Array:
+        """The ids of the file's documents, in order."""
+        known = self._read(self._known_ids_at, -(-self.n_docs // 8))
+        ids = self._read(self._doc_ids_at, 8 * self.n_docs)
+        return pa.Array.from_buffers(pa.int64(), self.n_docs, [pa.py_buffer(known), pa.py_buffer(ids)])
+
+    def doc_offsets(self) -> np.ndarray:
+        """The position of each document's first token, followed by the number of tokens."""
+        return np.frombuffer(self._read(self._offsets_at, 8 * (self.n_docs + 1)), "<i8")
+
+    def __getitem__(self, position: int) -> int:
+        return int(self.tokens(position, position + 1)[0])
+
+    def tokens(self, start: int, stop: int) -> np.ndarray:
+        """The ids from `start` up to `stop`. Only their own chunks and bits are read."""
+        if not 0 <= start <= stop <= self.n_tokens:
+            raise IndexError(f"tokens {start} to {stop} are not among the file's {self.n_tokens}")
+        return self._from_level(0, int(start), int(stop - start))
+
+    def _from_level(self, number: int, start: int, count: int) -> np.ndarray:
+        level = self._levels[number]
+        ids = self._chunks(level, start, count)
+        if level.bitmap_at is not None and count:
+            block, before = divmod(start, RANK_BLOCK_BITS)
+            bitmap = self._read(level.bitmap_at + block * RANK_BLOCK_BITS // 8, -(-(before + count) // 8))
+            bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=before + count, bitorder="little").view(bool)
+            if len(going_on := np.flatnonzero(bits[before:])):
+                rank = int.from_bytes(self._read(level.ranks_at + 4 * block, 4), "little") + int(bits[:before].sum())
+                ids[going_on] |= self._from_level(number + 1, rank, len(going_on)) << level.width
+        return ids
+
+    def _chunks(self, level: _Level, start: int, count: int) -> np.ndarray:
+        first_byte, first_bit = divmod(start * level.width, 8)
+        end_bit = first_bit + count * level.width
+        data = self._read(level.chunks_at + first_byte, -(-end_bit // 8))
+        word_at_byte = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+        bits = np.arange(first_bit, end_bit, level.width)
+        return ((word_at_byte[bits >> 3] >> (bits & 7).view(np.uint64)) & ((1 << level.width) - 1)).astype("<u4")
+
+    def _next_fields(self, layout: str) -> tuple:
+        size = struct.calcsize(layout)
+        return struct.unpack(layout, self._read(self._next_section(8 * size), size))
+
+    def _next_section(self, bits: int) -> int:
+        start = self._end
+        self._end += 8 * -(-bits // 64)
+        return start
+
+    def _read(self, offset: int, size: int) -> bytes:
+        data = self._file.read_at(size, offset)
+        if len(data) != size:
+            raise ValueError("the token file is cut short")
+        return data

@@ -1,0 +1,67 @@
+"""Fast encoding with a tokenizer of the `tokenizers` library."""
+
+import json
+from array import array
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import regex
+from tokenizers import Tokenizer
+
+from ballotmill.llm.blocks import Characters
+from ballotmill.llm.tokens.segments import SegmentEncoder, framed
+
+_SEGMENTS_AT_ONCE = 2048
+_OTHER, _SPACE, _LETTER, _STOP = range(4)
+
+
+class TextEncoder:
+    """Gives the ids that the library gives for whole texts without special tokens added, then `end_id` if any.
+
+    The byte-level split pattern always ends a token where white space begins and where a letter meets sentence
+    punctuation, so texts are cut there and the library sees each distinct segment once. A tokenizer for which
+    that cannot be relied on gets whole texts. Truncation and padding are turned off.
+    """
+
+    def __init__(self, tokenizer_json: str, end_id: int | None):
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._may_cut = _has_only_the_byte_level_split(self._tokenizer)
+        self._end_id = end_id
+        self._segments = SegmentEncoder(self._encode_segments)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        characters = Characters(texts)
+        kinds = characters.mapped(_kind, np.uint8)
+        left, right = kinds[:-1], kinds[1:]
+        cuts = ((left != _SPACE) & (right == _SPACE)) | ((left == _LETTER) & (right == _STOP))
+        return framed(*self._segments.encode(characters, cuts & self._may_cut), None, self._end_id)
+
+    def _encode_segments(self, segments: list[str]) -> list[bytes]:
+        return [
+            array("i", encoding.ids).tobytes()
+            for some in batched(segments, _SEGMENTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+
+
+def _kind(character: str) -> int:
+    """Only Latin letters count as letters: for those, all Unicode versions agree."""
+    if regex.match(r"\p{White_Space}", character):
+        return _SPACE
+    if character in ".,;:!?":
+        return _STOP
+    return _LETTER if character < "ɐ" and character.isalpha() else _OTHER
+
+
+def _has_only_the_byte_level_split(tokenizer: Tokenizer) -> bool:
+    split = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(_kind(character) in (_SPACE, _STOP) for token in added for character in token.content)
+    )

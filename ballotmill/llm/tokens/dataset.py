@@ -1,0 +1,167 @@
+"""A tokenized corpus as a folder of directly addressable token files and a manifest.
+
+Documents are range-sorted by id, and each task tokenizes its range and writes its own files. The manifest gives
+each file the position of its first token in the corpus, which is the only thing that tasks cannot know alone.
+"""
+
+import zlib
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ballotmill.llm.blocks import Batches, blocks_of, run_starts, strings_of, whole_text
+from ballotmill.llm.staging import new_task_file, shuffle_partitions, staged
+from ballotmill.llm.tokens.addressable import TokenFile, write_tokens
+from ballotmill.llm.tokens.byte_bpe import TextEncoder
+from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
+from ballotmill.sources.workspace import scratch_folder
+
+FILE_TOKENS = 8 << 20
+
+_TOKENS_AT_ONCE = 1 << 20
+_TASKS_PER_SHELF = 1024
+_POSITIONS_PER_BUCKET = 1 << 23
+
+
+class TokenDataset:
+    """The token files in a folder that all executors share."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def write(
+        self,
+        docs: DataFrame,
+        tokenizer_path: str,
+        end_id: int | None,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        file_tokens: int = FILE_TOKENS,
+    ) -> "TokenDataset":
+        """Tokenize every whole text, append `end_id` unless it is None, and store the ids by ascending document id.
+
+        A null text is empty. Ids are integers; null comes first, and rows that share an id are all stored, in an
+        order that their texts fix. A file ends with the block of documents that brings it to `file_tokens`. Other
+        columns are ignored, and no rows give no files. A folder that already has a dataset is refused.
+        """
+        if self._folder.exists("manifest"):
+            raise FileExistsError(f"{self._folder.path} already holds a dataset")
+        self._folder.make()
+        rows = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
+        rows = rows.withColumn("text_key", F.xxhash64("text"))
+        ordered = rows.repartitionByRange(shuffle_partitions(docs), "id", "text_key")
+        ordered = ordered.sortWithinPartitions("id", "text_key")
+        tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
+        writer = partial(_write_files, self._folder.path, tokenizer, end_id, file_tokens)
+        files = ordered.mapInArrow(writer, "task int, number int, file string, n_docs long, n_tokens long, bytes long")
+        with scratch_folder(self._spark) as scratch:
+            _with_starts(staged(files, scratch)).write.parquet(f"{self._folder.path}/manifest")
+        return self
+
+    def manifest(self) -> DataFrame:
+        """One row per file: its name in `file`, the `start` of its tokens, `n_docs`, `n_tokens` and `bytes`."""
+        return self._spark.read.parquet(literal_path(f"{self._folder.path}/manifest"))
+
+    def documents(self, with_ids: bool = True) -> DataFrame:
+        """Decode every document: doc_id, `start`, `n_tokens`, `ids_crc32` and, if wanted, the `ids` themselves.
+
+        The checksum is the unsigned CRC-32 of the ids as little-endian 32-bit integers.
+        """
+        schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+        files = self.manifest().select("file", "start")
+        files = files.repartition(shuffle_partitions(files), "file")
+        return files.mapInArrow(partial(_read_documents, self._folder.path, with_ids), schema)
+
+    def tokens_at(self, positions: DataFrame, position_column: str = "position") -> DataFrame:
+        """(position, token_id) per row, by random access. The id is null for a position outside the corpus."""
+        bucket = f"div {_POSITIONS_PER_BUCKET}"
+        files = self.manifest().where("n_tokens > 0").selectExpr(
+            "file", "start", "n_tokens", f"explode(sequence(start {bucket}, (start + n_tokens - 1) {bucket})) AS bucket"
+        )
+        wanted = positions.select(F.col(position_column).cast("long").alias("position"))
+        holds = F.expr(f"position {bucket} = bucket AND position >= start AND position < start + n_tokens")
+        located = wanted.join(files, holds, "left").select("file", "start", "position")
+        located = located.sortWithinPartitions("position")
+        return located.mapInArrow(partial(_read_positions, self._folder.path), "position long, token_id long")
+
+
+def _with_starts(files: DataFrame) -> DataFrame:
+    """Sum the tokens before each file: within its shelf of neighbouring tasks, and over the shelves before it."""
+    files = files.withColumn("shelf", F.expr(f"task div {_TASKS_PER_SHELF}"))
+    shelves = files.groupBy("shelf").agg(F.sum("n_tokens").alias("size"))
+    shelves = shelves.select("shelf", (F.sum("size").over(Window.orderBy("shelf")) - F.col("size")).alias("before"))
+    so_far = F.sum("n_tokens").over(Window.partitionBy("shelf").orderBy("task", "number"))
+    start = F.col("before") + so_far - F.col("n_tokens")
+    return files.join(shelves, "shelf").select("file", start.alias("start"), "n_docs", "n_tokens", "bytes")
+
+
+def _write_files(folder: str, tokenizer: str, end_id: int | None, file_tokens: int, batches: Batches) -> Batches:
+    encoder = TextEncoder(tokenizer, end_id)
+    encoded = ((block["id"], encoder.encode(strings_of(block["text"]))) for block in blocks_of(batches, "text"))
+    for number, (doc_ids, tokens) in enumerate(_file_loads(encoded, file_tokens)):
+        ids = tokens.values.to_numpy().view(np.uint32)
+        name, stream = new_task_file(folder, number, ".dac")
+        with stream:
+            write_tokens(stream, doc_ids, tokens.value_lengths().to_numpy(), ids)
+            size = stream.tell()
+        task, number = np.int32([[TaskContext.get().partitionId()], [number]])
+        counts = {"n_docs": [len(doc_ids)], "n_tokens": [len(ids)], "bytes": [size]}
+        yield pa.record_batch({"task": task, "number": number, "file": [name], **counts})
+
+
+def _file_loads(blocks: Iterator[tuple[pa.Array, pa.ListArray]], file_tokens: int) -> Iterator[list[pa.Array]]:
+    """Join consecutive blocks of (document ids, tokens) until they fill a file."""
+    while True:
+        waiting, size = [], 0
+        while size < file_tokens and (block := next(blocks, None)):
+            waiting.append(block)
+            size += len(block[1].values) + len(block[0])
+        if not waiting:
+            return
+        waiting = [pa.concat_arrays(column) for column in zip(*waiting)]
+        yield waiting
+
+
+def _open(folder: str, name: str) -> pa.NativeFile:
+    system, path = arrow_location(f"{folder}/{name}")
+    return system.open_input_file(path)
+
+
+def _read_documents(folder: str, with_ids: bool, batches: Batches) -> Batches:
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with _open(folder, entry["file"]) as opened:
+            file = TokenFile(opened)
+            doc_ids, offsets = file.doc_ids(), file.doc_offsets()
+            for first, last in pairwise([*run_starts(offsets[:-1] // _TOKENS_AT_ONCE), file.n_docs]):
+                ids = file.tokens(offsets[first], offsets[last])
+                bounds = offsets[first : last + 1] - offsets[first]
+                columns = {
+                    "doc_id": doc_ids[first:last],
+                    "start": entry["start"] + offsets[first:last],
+                    "n_tokens": np.diff(bounds),
+                    "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())],
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
+                yield pa.record_batch(columns)
+
+
+def _read_positions(folder: str, batches: Batches) -> Batches:
+    for batch in batches:
+        ids = []
+        for name, wanted in groupby(batch.to_pylist(), lambda row: row["file"]):
+            if name is None:
+                ids += [None for _ in wanted]
+                continue
+            with _open(folder, name) as opened:
+                file = TokenFile(opened)
+                ids += [file[row["position"] - row["start"]] for row in wanted]
+        yield pa.record_batch({"position": batch["position"], "token_id": pa.array(ids, pa.int64())})

@@ -1,0 +1,59 @@
+"""Encoding each distinct segment of text once.
+
+A merge-type vocabulary never merges across certain places, so a text's ids are those of the segments between these
+places, one after the other. Segments are mostly words, and a corpus repeats its words all the time.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from ballotmill.llm.blocks import Characters, strings_of
+
+ID = np.dtype("<i4")
+MEMO_BYTES = 96 << 20
+
+_ENTRY_BYTES = 140
+
+
+class SegmentEncoder:
+    """Encodes blocks of text, given a function from new segments to their ids as little-endian 32-bit bytes.
+
+    Results are remembered until they fill `memo_bytes`. By then the frequent segments are all among them.
+    """
+
+    def __init__(self, encode_segments: Callable[[list[str]], list[bytes]], memo_bytes: int = MEMO_BYTES):
+        self._encode_segments = encode_segments
+        self._memo: dict[str, bytes] = {}
+        self._room = memo_bytes
+
+    def encode(self, characters: Characters, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of the texts in them."""
+        segments, starts = characters.cut(cuts)
+        segments = segments.dictionary_encode()
+        encoded = pa.array(self._ids_of(strings_of(segments.dictionary)), pa.large_binary()).take(segments.indices)
+        _, offsets, ids = encoded.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID.itemsize
+        return np.frombuffer(ids or b"", ID, offsets[-1]), offsets[np.searchsorted(starts, characters.bounds)]
+
+    def _ids_of(self, segments: list[str]) -> list[bytes]:
+        found = list(map(self._memo.get, segments))
+        places = [place for place, ids in enumerate(found) if ids is None]
+        new = [segments[place] for place in places]
+        encoded = self._encode_segments(new)
+        for place, ids in zip(places, encoded):
+            found[place] = ids
+        if self._room > 0:
+            self._memo.update(zip(new, encoded))
+            self._room -= _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return found
+
+
+def framed(ids: np.ndarray, bounds: np.ndarray, begin_id: int | None, end_id: int | None) -> pa.ListArray:
+    """One list per text, with the begin and end ids that are not None."""
+    if begin_id is not None:
+        ids, bounds = np.insert(ids, bounds[:-1], begin_id), bounds + np.arange(len(bounds))
+    if end_id is not None:
+        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
