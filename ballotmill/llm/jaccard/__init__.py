@@ -1,0 +1 @@
+"""An exact similarity join of documents by the Jaccard index of their word n-grams."""

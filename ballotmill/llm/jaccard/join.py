@@ -1,0 +1,193 @@
+"""A Jaccard self-join with prefix filters under multiple global orders (Rong et al., TKDE 2013).
+
+Two sets that reach the threshold share a shingle among their first few, under any order of the shingles. Candidates
+come from the prefixes in the order of rising frequency, must also share a prefix shingle under each other order, and
+only then are their sets intersected. No filter loses a link.
+
+Equal sets are joined once, through a representative. When only groups are wanted, pairs that are already known to
+be connected are never formed, so a group of near copies costs work in proportion to its size, not its square.
+"""
+
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.llm.jaccard.profiles import document_profiles
+from ballotmill.llm.staging import staged, whole_row, with_lookup
+from ballotmill.operators.components import connected_components
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.joining import looked_up
+from ballotmill.sources.workspace import new_folder, scratch_folder
+
+# Pivot rounds go on until what is left to look at is at most this many times the inverted index.
+_LEFTOVER_FACTOR = 32
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Links documents whose sets of `width`-word shingles have a Jaccard index of at least `threshold`.
+
+    The threshold is taken as the exact decimal that it is written as, and shingles are compared by 64-bit hashes.
+    A null text or one without words has an empty set and links with nothing. Every row is a document, also if its
+    id is null or repeated. Other columns are ignored, and no rows give no rows.
+    """
+
+    width: int = 5
+    threshold: float = 0.8
+    orders: int = 3
+    id_column: str = "doc_id"
+    text_column: str = "text"
+
+    def __post_init__(self):
+        if self.width < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("width and orders must be positive, and the threshold above 0 and at most 1")
+
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """One row per input row: its id, `n_shingles`, and the smallest id that links lead to as `component_id`."""
+        return self._grouped(docs).selectExpr(f"id AS `{self.id_column}`", "size AS n_shingles", "first.id AS component_id")
+
+    def one_per_group(self, docs: DataFrame) -> DataFrame:
+        """The whole rows that stay: exactly one of each group, that with the smallest id. Null ids come last."""
+        linked = self._grouped(docs).where("linked")
+        verdicts = linked.groupBy("id", "text_key").agg(F.expr("any(node = first.node) AS stays"), F.count("*").alias("rows"))
+        verdicts = staged(verdicts.where("NOT stays OR rows > 1").drop("rows"), new_folder(docs.sparkSession, "dropped"))
+        key = F.col(self.id_column).alias("id"), F.xxhash64(self.text_column).alias("text_key")
+        rows = with_lookup(docs.select(*key, whole_row(docs)), verdicts, ["id", "text_key"])
+        kept = rows.where("stays IS NULL")
+        if not verdicts.where("stays").isEmpty():
+            kept = kept.union(first_per_group(rows.where("stays"), ["id", "text_key"], [F.to_json("row")]))
+        return kept.select("row.*")
+
+    def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All links between different sets, and the membership that expands them to documents.
+
+        The links are (a, b, similarity) with a < b, where a and b number sets. The membership has one row per
+        input row: its id, `n_shingles` and `set_number`.
+        """
+        results = new_folder(docs.sparkSession, "jaccard-pairs")
+        with scratch_folder(docs.sparkSession) as scratch:
+            search = self._search(docs, scratch)
+            links = search.verified(_across_components(search.postings.withColumn("component", F.col("node"))))
+            members = search.profiles.join(search.members, "node", "left").selectExpr(
+                f"id AS `{self.id_column}`", "size AS n_shingles", "coalesce(representative, node) AS set_number"
+            )
+            links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
+            return staged(links, results), staged(members, results)
+
+    def _search(self, docs: DataFrame, scratch: str) -> "_Search":
+        threshold = Fraction(str(self.threshold)).limit_denominator(10**6)
+        profiles = document_profiles(docs, self.id_column, self.text_column, self.width, threshold, self.orders)
+        return _Search(staged(profiles, scratch), threshold, scratch)
+
+    def _grouped(self, docs: DataFrame) -> DataFrame:
+        """Per row: id, text_key, size, node, whether it is `linked`, and the id and node of its group's `first`."""
+        with scratch_folder(docs.sparkSession) as scratch:
+            search = self._search(docs, scratch)
+            rows = search.profiles.select("id", "text_key", "size", "node").join(search.components(), "node", "left")
+            rows = rows.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")})
+            firsts = rows.groupBy("component").agg(F.expr("min(struct(id IS NULL AS last, id, node)) AS first"))
+            return staged(looked_up(rows, firsts, ["component"]), new_folder(docs.sparkSession, "jaccard-groups"))
+
+
+class _Search:
+    """The inverted index over the distinct sets, and the verification of pairs drawn from it."""
+
+    def __init__(self, profiles: DataFrame, threshold: Fraction, scratch: str):
+        self.profiles = profiles
+        self._sets = profiles.where("set_key IS NOT NULL")
+        self._part, self._whole = threshold.as_integer_ratio()
+        self._scratch = scratch
+        representatives = self._sets.groupBy("set_key").agg(F.min("node").alias("representative"))
+        members = looked_up(self._sets.select("node", "set_key"), representatives, ["set_key"]).drop("set_key")
+        self.members = staged(members, scratch)
+        self.postings = staged(self._inverted_index(), scratch)
+
+    def _inverted_index(self) -> DataFrame:
+        """(shingle, node, size, reach, centrality) for the prefix shingles that several sets have.
+
+        `reach` is the size of the largest partner that is possible if this is the first shingle that they share.
+        Of shingles that list exactly the same sets, only the first can be that, so the others are left out.
+        """
+        sets = self._sets.selectExpr("node", "size", "centrality", "size(shared) AS shared", "prefix")
+        sets = sets.join(self.members.where("node = representative"), "node", "left_semi")
+        reach = f"(shared - place) * {self._part + self._whole}L div {self._part} - size AS reach"
+        postings = sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        postings = postings.selectExpr("shingle", "node", "size", reach, "centrality")
+        lists = postings.groupBy("shingle").agg(
+            F.expr("struct(count(*) AS sets, min(node) AS first, bit_xor(xxhash64(node)) AS digest) AS listed"),
+            F.sum("reach").alias("reach"),
+        )
+        needed = lists.where("listed.sets > 1").groupBy("listed").agg(F.max_by("shingle", "reach").alias("shingle"))
+        return postings.join(needed, "shingle", "left_semi")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that pass the other orders' filters and then reach the threshold, with their similarity."""
+
+        def side(name: str, *columns: str) -> DataFrame:
+            return self._sets.selectExpr(f"node AS {name}", *(f"{c} AS {name}_{c}" for c in columns)).hint("merge")
+
+        pairs = pairs.select("a", "b").distinct().join(side("a", "other_prefixes"), "a")
+        pairs = pairs.join(side("b", "other_prefixes", "size", "shared"), "b")
+        pairs = pairs.where("forall(zip_with(a_other_prefixes, b_other_prefixes, (a, b) -> arrays_overlap(a, b)), x -> x)")
+        pairs = pairs.join(side("a", "size", "shared"), "a")
+        sizes = "struct(bigint(size(array_intersect(a_shared, b_shared))) AS common, a_size + b_size AS both)"
+        pairs = pairs.selectExpr("a", "b", f"inline(array({sizes}))")
+        pairs = pairs.where(f"common * {self._whole} >= (both - common) * {self._part}")
+        return pairs.selectExpr("a", "b", "common / (both - common) AS similarity")
+
+    def components(self) -> DataFrame:
+        """(node, component) for every linked node.
+
+        In a pivot round each posting is compared with one set of its list, at first the most central. That joins
+        up the large groups at a linear cost. Then all candidates that still lie in different components are checked.
+        """
+        links = self.members.where("node != representative").selectExpr("representative AS a", "node AS b")
+        postings, leftover = self.postings.withColumn("component", F.col("node")), float("inf")
+        enough = _LEFTOVER_FACTOR * postings.count()
+        for attempt in count():
+            merit = F.xxhash64(F.lit(attempt), "node") if attempt else F.col("centrality")
+            found = staged(self.verified(_with_pivots(postings, merit)), self._scratch)
+            components = connected_components(links.union(found.select("a", "b")))
+            links = components.toDF("a", "b")
+            postings = self.postings.join(components, "node", "left")
+            postings = staged(postings.withColumn("component", F.coalesce("component", "node")), self._scratch)
+            before, leftover = leftover, _leftover_work(postings)
+            if leftover <= enough or leftover > 0.75 * before:
+                break
+        if not leftover or (found := staged(self.verified(_across_components(postings)), self._scratch)).isEmpty():
+            return components
+        return connected_components(links.union(found.select("a", "b")))
+
+
+def _with_pivots(postings: DataFrame, merit: Column) -> DataFrame:
+    """Pair the set of highest merit in each list with those of the list that might link with it."""
+    pivot = F.max(F.struct(merit.alias("merit"), "node", "size", "reach", "component")).alias("pivot")
+    paired = looked_up(postings, postings.where("reach >= size").groupBy("shingle").agg(pivot), ["shingle"])
+    paired = paired.where("pivot.component != component AND pivot.size <= reach AND size <= pivot.reach")
+    return paired.selectExpr("pivot.node AS a", "node AS b")
+
+
+def _leftover_work(postings: DataFrame) -> float:
+    """An upper bound on the meetings of a posting with another component in its list."""
+    parts = postings.groupBy("shingle", "component").agg(
+        F.expr("double(count(*)) AS sets"), F.expr("max(int(reach >= size)) AS indexed")
+    )
+    lists = parts.groupBy("shingle").agg(F.expr("sum(sets) * sum(indexed) - sum(sets * indexed) AS meetings"))
+    return lists.agg(F.sum("meetings")).first()[0] or 0
+
+
+def _across_components(postings: DataFrame) -> DataFrame:
+    """All candidates (a, b) from different components, where a is the smaller set.
+
+    The smaller set of a link reaches at least its own size. A posting is first held against the bounds of each
+    other component in its list, and meets the members only of those that it cannot rule out as a whole.
+    """
+    smaller = postings.where("reach >= size")
+    smaller = smaller.selectExpr("shingle", "component AS other", "node AS a", "size AS a_size", "reach AS a_reach")
+    bounds = smaller.groupBy("shingle", "other").agg(F.min("a_size").alias("least"), F.max("a_reach").alias("most"))
+    met = postings.join(bounds, "shingle").where("other != component AND least <= least(size, reach) AND size <= most")
+    pairs = met.join(smaller, ["shingle", "other"]).where("a_size <= reach AND size <= a_reach")
+    return pairs.where("a_size < size OR (a_size = size AND a < node)").selectExpr("a", "node AS b")

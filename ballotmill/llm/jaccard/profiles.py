@@ -1,0 +1,184 @@
+"""Each document's shared shingles, and its prefixes under several global orders.
+
+Prefix filtering needs the document frequency of every shingle, and there are about as many shingles as words. They
+travel as packed records rather than rows, and the texts do not travel at all:
+
+1. A block of documents sends each of its distinct shingles once to the slice of the hash space that counts it. A
+   shingle that a third of the corpus has thus arrives once per block, not once per document.
+2. A slice answers only for shingles that two or more documents have. The others, which are most, can be in no
+   intersection, so all that matters about them is how many a document has. They come first in every order.
+3. The block orders each document's shared shingles. One that has too few of them can have no partner.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
+
+from ballotmill.llm.blocks import Batches, blocks_of, offsets_of, run_starts, whole_text
+from ballotmill.llm.jaccard.shingles import distinct_shingles, scrambled
+from ballotmill.llm.staging import shuffle_partitions
+
+TEXT_BYTES_PER_BLOCK = 4 << 20
+TEXT_BYTES_PER_SLICE = 8 << 20
+
+# `holder` is a document's number within its block or, if negative, minus the number of the block's documents that
+# have the shingle. `rarity` is a logarithm of the document frequency.
+_POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i2")])
+_ANSWER = np.dtype([("shingle", "<u8"), ("holder", "<i2"), ("rarity", "u1")])
+_RARITIES_PER_DOUBLING = 6
+_HOLDER_BITS, _BLOCK_BITS = 15, 20
+
+
+def document_profiles(
+    docs: DataFrame, id_column: str, text_column: str, width: int, threshold: Fraction, orders: int
+) -> DataFrame:
+    """One row per input row: id, `text_key`, a unique `node` number, and the `size` of its shingle set.
+
+    Documents that may have a partner also get a digest `set_key` that only equal sets share, their `shared`
+    shingles, their `prefix` in the order of rising frequency, their `other_prefixes`, and a `centrality` that is
+    highest for the member of a group that has most of what the others have.
+    """
+    key = F.xxhash64(text_column).alias("text_key")
+    rows = docs.select(F.col(id_column).alias("id"), key, whole_text(text_column).alias("text"))
+    text_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    slices = max(shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_SLICE)
+    document = f"id {rows.dtypes[0][1]}, text_key long, size long"
+    message = f"slice long, block long, records binary, roster array<struct<{document}>>"
+    profile = "set_key binary, shared array<long>, prefix array<long>, other_prefixes array<array<long>>"
+
+    # Sorting makes a retried task form the very blocks that other tasks have already answered.
+    sent = rows.sortWithinPartitions("id", "text_key").mapInArrow(partial(_send, width, slices), message)
+    answered = sent.groupBy("slice").applyInArrow(_answer, message)
+
+    def build(messages: pa.Table) -> pa.Table:
+        return _profiles(messages, threshold, orders)
+
+    return answered.groupBy("block").applyInArrow(build, f"{document}, node long, {profile}, centrality long")
+
+
+def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields[0]), kind)
+    for name, values in zip(kind.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each run of records."""
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())])
+
+
+def _unpacked(messages: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all messages, and the number of the message that each came in."""
+    values = messages["records"].to_numpy()
+    counts = np.fromiter(map(len, values), np.int64) // kind.itemsize
+    return np.frombuffer(b"".join(values), kind), np.repeat(np.arange(len(values), dtype=np.int32), counts)
+
+
+def _send(width: int, slices: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Per block, a message to each slice, and one to itself: its roster and who has the shingles that it repeats."""
+    for number, block in enumerate(blocks_of(batches, "text", TEXT_BYTES_PER_BLOCK)):
+        shingles, holders = distinct_shingles(block["text"], width)
+        firsts = run_starts(shingles)
+        counts = np.diff(firsts, append=len(shingles))
+        reports = _records(_POSTING, shingles[firsts], np.where(counts == 1, holders[firsts], -counts))
+        repeated = _records(_POSTING, shingles, holders)[np.repeat(counts > 1, counts)]
+
+        block_id = (TaskContext.get().partitionId() << _BLOCK_BITS) + number
+        slice_of = (((reports["shingle"] >> 32) * slices) >> 32).astype(np.int64)
+        starts = run_starts(slice_of)
+        own_slice = int(scrambled(np.uint64([block_id]))[0]) % slices
+        sizes = np.bincount(holders, minlength=block.num_rows)
+        roster = block.drop_columns("text").append_column("size", pa.array(sizes)).to_struct_array()
+        yield pa.record_batch({
+            "slice": np.append(slice_of[starts], own_slice),
+            "block": np.full(len(starts) + 1, block_id),
+            "records": _packed(np.concatenate([reports, repeated]), np.append(starts, len(reports))),
+            "roster": pa.ListArray.from_arrays([0] * (len(starts) + 1) + [len(roster)], roster),
+        })
+
+
+def _rosters_apart(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    has_roster = messages["roster"].combine_chunks().value_lengths().to_numpy() > 0
+    return messages.filter(has_roster), messages.filter(~has_roster)
+
+
+def _answer(messages: pa.Table) -> pa.Table:
+    """Count one slice's shingles over all blocks and tell each block about its shared ones. Rosters pass through."""
+    rosters, messages = _rosters_apart(messages)
+    reports, senders = _unpacked(messages, _POSTING)
+    _, kinds = np.unique(reports["shingle"], return_inverse=True)
+    frequency = np.bincount(kinds, np.maximum(-reports["holder"], 1))[kinds]
+    shared = frequency > 1
+    rarity = np.minimum(_RARITIES_PER_DOUBLING * np.log2(frequency[shared]), 255)
+    answers = _records(_ANSWER, reports["shingle"][shared], reports["holder"][shared], rarity)
+    senders = senders[shared]
+    starts = run_starts(senders)
+    replies = messages.take(senders[starts])
+    replies = replies.set_column(replies.column_names.index("records"), "records", _packed(answers, starts))
+    return pa.concat_tables([replies, rosters])
+
+
+def _shared_postings(roster: pa.Table, replies: pa.Table) -> np.ndarray:
+    """One answer for each shared shingle of each of a block's documents, sorted by document and shingle."""
+    (repeated, _), (answers, _) = _unpacked(roster, _POSTING), _unpacked(replies, _ANSWER)
+    of_repeated = answers[answers["holder"] < 0]
+    of_repeated = of_repeated[np.argsort(of_repeated["shingle"])]
+    rarity = of_repeated["rarity"][np.searchsorted(of_repeated["shingle"], repeated["shingle"])]
+    repeated = _records(_ANSWER, repeated["shingle"], repeated["holder"], rarity)
+    postings = np.concatenate([answers[answers["holder"] >= 0], repeated])
+    return postings[np.lexsort((postings["shingle"], postings["holder"]))]
+
+
+def _in_order(postings: np.ndarray, order: int) -> np.ndarray:
+    """Each document's shingles in a global order: by frequency, ever more coarsely, then by that order's own hash."""
+    ties = scrambled(postings["shingle"] + order)
+    return postings["shingle"][np.lexsort((ties, postings["rarity"] >> min(3 * order, 7), postings["holder"]))]
+
+
+def _profiles(messages: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
+    roster, replies = _rosters_apart(messages)
+    documents = pa.Table.from_struct_array(roster["roster"][0].values)
+    nodes = (roster["block"][0].as_py() << _HOLDER_BITS) + np.arange(documents.num_rows)
+    sizes = documents["size"].to_numpy()
+    postings = _shared_postings(roster, replies)
+
+    # A partner has at least this many of a document's shingles, so it cannot miss all of those before the last.
+    least_overlap = np.maximum(-(-sizes * threshold.numerator // threshold.denominator), 1)
+    shared = np.bincount(postings["holder"], minlength=len(sizes))
+    lonely = shared < least_overlap
+    shared[lonely] = 0
+    postings = postings[~lonely[postings["holder"]]]
+    bounds, prefix_sizes = offsets_of(shared), np.maximum(shared - least_overlap + 1, 0)
+    in_prefix = np.arange(len(postings)) < (bounds[:-1] + prefix_sizes)[postings["holder"]]
+
+    def lists(shingles: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), shingles.astype(np.int64))
+
+    prefix, *others = (lists(_in_order(postings, order)[in_prefix], prefix_sizes) for order in range(orders))
+    by_document = np.arange(len(others) * len(sizes)).reshape(len(others), len(sizes)).T.ravel()
+    other_prefixes = pa.concat_arrays([prefix[:0], *others]).take(by_document)
+
+    # A set with a shingle of its own equals no other, so its digest takes in the node number.
+    shingles, set_keys = np.ascontiguousarray(postings["shingle"]), [None] * len(sizes)
+    for row in np.flatnonzero(~lonely):
+        own = nodes[row].tobytes() if shared[row] < sizes[row] else b""
+        set_keys[row] = xxh3_128_digest(shingles[bounds[row] : bounds[row + 1]]) + own
+
+    return pa.table({
+        **dict(zip(documents.column_names, documents.columns)),
+        "node": nodes,
+        "set_key": pa.array(set_keys, pa.binary()),
+        "shared": lists(shingles, shared),
+        "prefix": prefix,
+        "other_prefixes": pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * len(others), other_prefixes),
+        "centrality": np.bincount(postings["holder"], postings["rarity"], len(sizes)).astype(np.int64),
+    })

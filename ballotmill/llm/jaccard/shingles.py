@@ -1,0 +1,48 @@
+"""The distinct word n-grams of a block of texts, as 64-bit hashes."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
+
+from ballotmill.llm.blocks import offsets_of
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a one-to-one map of 64-bit integers that mixes all their bits."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, as parallel arrays of hashes and text numbers, sorted by both.
+
+    A to Z are lower-cased and words end at ASCII white space. A text with fewer words than `width` has their whole
+    sequence as its one shingle, and a text without words has none.
+    """
+    words, owners = _word_hashes(texts)
+    bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
+    places = np.arange(len(words))
+    words_left = bounds[owners + 1] - places
+
+    shingles = scrambled(words)
+    for step in range(1, width):
+        shingles = np.where(words_left > step, scrambled(shingles + np.roll(words, -step)), shingles)
+    whole = (words_left >= width) | (places == bounds[owners])
+    shingles, owners = shingles[whole], owners[whole]
+
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
+    return shingles[is_new], owners[is_new]
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = split.flatten().cast(pa.binary())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    words = words.dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes[words.indices.to_numpy()[is_word]], pc.list_parent_indices(split).to_numpy()[is_word]
