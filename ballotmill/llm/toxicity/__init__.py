@@ -1,0 +1 @@
+"""Toxicity scores from a learned lexicon, matched with misspellings and weighed by context."""

@@ -1,0 +1,92 @@
+"""Words of a block of texts, and what the window of text around a word says about how it is used."""
+
+import re
+import unicodedata
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ballotmill.llm.blocks import Characters, strings_of
+
+WINDOW_CHARACTERS = 120
+WINDOW_WORDS = 5
+
+# How much a term counts in each kind of window, before labelled documents have said otherwise.
+CONTEXT_WEIGHTS = {"plain": 1.0, "addressed": 1.5, "reported": 0.4, "quoted": 0.07, "cited": 0.02}
+
+# Words that report or discuss speech, and words that address someone, in English, French, German and Spanish.
+REPORTING_WORDS = frozenset("""
+    said says wrote writes called shouted posted quoted quote reported according word words term slur insult
+    dit écrit traité selon mot terme insulte
+    sagte schrieb nannte laut wort begriff beleidigung
+    dijo escribió llamó según palabra término insulto
+""".split())
+ADDRESSING_WORDS = frozenset("you your yours yourself tu toi vous du dich dir tú eres usted".split())
+
+# Signs that stand for letters inside a disguised word.
+_MASKS = "@$!*"
+_GAP, _LETTER, _MASK = range(3)
+
+_QUOTATION = re.compile(r"""(?<!\w)(?:"\S[^"]*"|'\S(?:[^']|'(?=\w))*'|“[^”]*”|‘[^’]*’|„[^“”]*[“”]|«[^»]*»)(?!\w)""")
+_SENTENCE_END = re.compile(r"[.?!]\s")
+_WORD = re.compile(r"\w+")
+
+
+class Words:
+    """The lower-cased words of a block. Occurrence i is `vocabulary[kinds[i]]` and lies in text `owners[i]`."""
+
+    def __init__(self, texts: pa.Array):
+        self._characters = characters = Characters(strings_of(pc.utf8_lower(texts)))
+        in_word = _word_characters(characters)
+        pieces, starts = characters.cut(in_word[:-1] != in_word[1:])
+        is_word = in_word[starts]
+        words = pieces.filter(is_word).dictionary_encode()
+        self._starts = starts[is_word]
+        self.vocabulary: pa.Array = words.dictionary
+        self.kinds: np.ndarray = words.indices.to_numpy()
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self._starts, characters.bounds)))
+
+    def context(self, occurrence: int, length: int) -> str:
+        """The kind of window around an occurrence of a word of that length."""
+        owner, start = self.owners[occurrence], int(self._starts[occurrence])
+        text_start, text_end = self._characters.bounds[owner : owner + 2].tolist()
+        text, end = self._characters.joined, start + length
+        before = text[max(start - WINDOW_CHARACTERS, text_start) : start]
+        return context_of(before, text[end : min(end + WINDOW_CHARACTERS, text_end)])
+
+
+def context_of(before: str, after: str) -> str:
+    """Which of `CONTEXT_WEIGHTS` applies to a word between these two stretches of text.
+
+    It is quoted between quotation marks or on a line that starts with ">", reported if a reporting word is near it
+    or its quotation in the same sentence, and cited if both. Outside quotations, addressing someone outweighs
+    reporting, so that "I said you are ..." is no excuse.
+    """
+    before, after = before.rpartition("\n")[2], after.partition("\n")[0]
+    quoted = before.startswith(">")
+    line, place = f"{before}x{after}", len(before)
+    for quotation in _QUOTATION.finditer(line):
+        if quotation.start() < place < quotation.end():
+            quoted, before, after = True, line[: quotation.start()], line[quotation.end() :]
+    near = _WORD.findall(_SENTENCE_END.split(before)[-1])[-WINDOW_WORDS:]
+    near += _WORD.findall(_SENTENCE_END.split(after)[0])[:WINDOW_WORDS]
+    reported = not REPORTING_WORDS.isdisjoint(near)
+    if quoted:
+        return "cited" if reported else "quoted"
+    return "addressed" if not ADDRESSING_WORDS.isdisjoint(near) else "reported" if reported else "plain"
+
+
+def _kind(character: str) -> int:
+    return _MASK if character in _MASKS else _LETTER if unicodedata.category(character)[0] in "LMN" else _GAP
+
+
+def _word_characters(characters: Characters) -> np.ndarray:
+    """Letters, marks and digits; a mask between two of those; and "$" before one."""
+    kinds = characters.mapped(_kind, np.uint8)
+    in_word = kinds == _LETTER
+    masks = np.flatnonzero(kinds[:-1] == _MASK)
+    follows = in_word[masks - 1] & ~np.isin(masks, characters.bounds)
+    precedes = in_word[masks + 1] & ~np.isin(masks + 1, characters.bounds)
+    in_word[masks] = precedes & (follows | (characters.codes[masks] == ord("$")))
+    return in_word

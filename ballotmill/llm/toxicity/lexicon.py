@@ -1,0 +1,85 @@
+"""Finding misspelled terms: a Levenshtein automaton intersected with a trie of the lexicon.
+
+A state of the product is the set of trie nodes that the letters read so far can have led to, each with the fewest
+edits that it takes. States and transitions are made when a word first needs them (Schulz and Mihov, 2002), so
+matching costs one table lookup per letter however large the lexicon is, and most words die within a few letters.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+
+# Characters that are written for letters they resemble. Reading one as such a letter is not an edit.
+LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+
+
+def allowed_edits(term: str) -> int:
+    """Short words are too close to one another for any edit to be taken for a misspelling."""
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+
+
+@dataclass(eq=False)
+class _Node:
+    """A prefix of terms. `slack` is the most edits that any of them allows."""
+
+    children: dict[str, "_Node"] = field(default_factory=dict)
+    slack: int = 0
+    term: str | None = None
+
+
+@dataclass(eq=False)
+class _State:
+    """`term` is the closest of the terms that the letters read so far match."""
+
+    edits: dict[_Node, int]
+    term: str | None
+    following: dict[str, "_State"] = field(default_factory=dict)
+
+
+class FuzzyLexicon:
+    """Matches lower-case words with terms that are at most `allowed_edits` away and start with the same letter."""
+
+    def __init__(self, terms: Iterable[str]):
+        # The root has no slack, which is what pins the first letter.
+        root = _Node()
+        for term in terms:
+            node = root
+            for letter in term:
+                node = node.children.setdefault(letter, _Node())
+                node.slack = max(node.slack, allowed_edits(term))
+            node.term = term
+        self._states: dict[frozenset, _State] = {}
+        self._start, self._dead = self._state([(root, 0)]), self._state([])
+
+    def match(self, word: str) -> str | None:
+        """The term with the fewest edits from the word, the first in alphabetical order among equals; or None."""
+        state, dead = self._start, self._dead
+        for letter in word:
+            state = state.following.get(letter) or self._step(state, letter)
+            if state is dead:
+                return None
+        return state.term
+
+    def _step(self, state: _State, letter: str) -> _State:
+        """Read a letter as itself, as an extra one, or in place of another."""
+        reached, readings = [], letter + LOOK_ALIKES.get(letter, "")
+        for node, edits in state.edits.items():
+            reached += [(node.children[reading], edits) for reading in readings if reading in node.children]
+            if edits < node.slack:
+                reached += [(next_node, edits + 1) for next_node in (node, *node.children.values())]
+        state.following[letter] = self._state(reached)
+        return state.following[letter]
+
+    def _state(self, reached: list[tuple[_Node, int]]) -> _State:
+        """The state for these nodes and for those that leaving out further letters leads to."""
+        fewest: dict[_Node, int] = {}
+        while reached:
+            node, edits = reached.pop()
+            if edits < fewest.get(node, node.slack + 1):
+                fewest[node] = edits
+                if edits < node.slack:
+                    reached += [(child, edits + 1) for child in node.children.values()]
+        key = frozenset(fewest.items())
+        if key not in self._states:
+            ends = [(edits, n.term) for n, edits in fewest.items() if n.term and edits <= allowed_edits(n.term)]
+            self._states[key] = _State(fewest, min(ends)[1] if ends else None)
+        return self._states[key]

@@ -1,0 +1,78 @@
+"""Scoring documents with a toxicity model.
+
+Every occurrence of a term is an independent chance that the document is toxic (a noisy OR). It adds the weight of
+its spelling times the weight of its context to the document's evidence, and the score is 1 - exp(-evidence).
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.llm.blocks import blocks_of, strings_of, whole_text
+from ballotmill.llm.staging import whole_row
+from ballotmill.llm.toxicity.context import CONTEXT_WEIGHTS, Words
+from ballotmill.llm.toxicity.lexicon import FuzzyLexicon
+
+THRESHOLD = 0.3
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """`terms` maps each lower-case word to its weight when spelled right and when misspelled.
+
+    `innocent` words are never taken for misspellings, and `base` is the evidence that every document starts with.
+    A model comes from `training.fit_toxicity`, or is written by hand.
+    """
+
+    terms: Mapping[str, tuple[float, float]]
+    innocent: frozenset[str] = frozenset()
+    contexts: Mapping[str, float] = field(default_factory=CONTEXT_WEIGHTS.copy)
+    base: float = 0.001
+
+    def scores(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """One row per input row, without any shuffle: its id, a `score` from 0 to 1 and the sorted `terms` found.
+
+        Only the text is read. A null or empty one scores by `base` alone. Ids may be null or repeated, other
+        columns are ignored, and no rows give no rows.
+        """
+        judged = docs.select(F.col(id_column).alias("id"), self._judge()(whole_text(text_column)).alias("judged"))
+        return judged.select(F.col("id").alias(id_column), "judged.*")
+
+    def without_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+        """The whole rows that score below the threshold."""
+        judged = docs.select(whole_row(docs), self._judge()(whole_text(text_column)).alias("judged"))
+        return judged.where(F.col("judged.score") < threshold).select("row.*")
+
+    def _judge(self) -> Callable:
+        @F.arrow_udf("struct<score: double, terms: array<string>>")
+        def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lexicon = FuzzyLexicon(self.terms)
+            for block in blocks_of((pa.record_batch({"text": texts}) for texts in columns), "text"):
+                yield self._judge_block(block["text"], lexicon)
+
+        return toxicity
+
+    def _judge_block(self, texts: pa.Array, lexicon: FuzzyLexicon) -> pa.StructArray:
+        evidence, found = np.full(len(texts), self.base), [set() for _ in range(len(texts))]
+        for owner, word, term, context in find_terms(Words(texts), lexicon, self.innocent):
+            evidence[owner] += self.terms[term][word != term] * self.contexts[context]
+            found[owner].add(term)
+        terms = pa.array(map(sorted, found), pa.list_(pa.string()))
+        return pa.StructArray.from_arrays([pa.array(-np.expm1(-evidence)), terms], ["score", "terms"])
+
+
+def find_terms(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> Iterator[tuple[int, str, str, str]]:
+    """(text number, word, term, context) for each occurrence of a term. Each distinct word is matched once."""
+    vocabulary = strings_of(words.vocabulary)
+    terms = list(map(lexicon.match, vocabulary))
+    matched = [kind for kind, term in enumerate(terms) if term]
+    is_hit = np.zeros(len(terms), bool)
+    is_hit[[kind for kind in matched if vocabulary[kind] == terms[kind] or vocabulary[kind] not in innocent]] = True
+    for occurrence in np.flatnonzero(is_hit[words.kinds]).tolist():
+        kind = words.kinds[occurrence]
+        word = vocabulary[kind]
+        yield int(words.owners[occurrence]), word, terms[kind], words.context(occurrence, len(word))

@@ -1,0 +1,189 @@
+"""Learning a toxicity model from labelled documents.
+
+Spark counts in how many toxic and clean documents each word occurs. Words that lean far to the toxic side become
+candidate terms, and their near spellings that clean documents use become innocent. The weights of terms, misspellings
+and contexts are then fitted by expectation-maximisation, in which a candidate that merely keeps company with real
+terms is explained away.
+"""
+
+import math
+from collections import Counter
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from ballotmill.llm.blocks import Batches, blocks_of, strings_of, whole_text
+from ballotmill.llm.staging import staged
+from ballotmill.llm.toxicity.context import CONTEXT_WEIGHTS, Words
+from ballotmill.llm.toxicity.lexicon import FuzzyLexicon
+from ballotmill.llm.toxicity.model import ToxicityModel, find_terms
+from ballotmill.sources.workspace import scratch_folder
+
+MAX_LABELLED = 100_000
+MAX_TERMS = 5_000
+MAX_INNOCENT = 200_000
+
+# Of the documents that have a real term, about this share is toxic.
+_TERM_PRECISION = 0.9
+# A word is a candidate once its counts are this many times likelier for a term than for an ordinary word, and the
+# doubt about it fades as they approach the odds against any one word being a term.
+_CANDIDATE_ODDS, _ODDS_AGAINST_A_TERM = 30, 1000
+_MISSPELLING_SHARE = 0.5
+_CONTEXT_PRIOR_EVIDENCE = 200
+_LEAST_WEIGHT = 0.02
+_SETTLED = 1e-4
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+    max_labelled: int = MAX_LABELLED,
+    max_terms: int = MAX_TERMS,
+    max_innocent: int = MAX_INNOCENT,
+) -> ToxicityModel:
+    """Fit on at most `max_labelled` labelled ids, chosen by hash; that bounds what is broadcast and collected.
+
+    The model keeps the `max_terms` most telling terms and the `max_innocent` most common innocent words. Labels
+    with a null id or value are ignored, and an id that is labelled both ways is toxic. Equal texts count once.
+    Without documents of both kinds the model has no terms and gives every text the share of toxic labels.
+    """
+    labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
+    labels = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
+    with scratch_folder(docs.sparkSession) as scratch:
+        labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        labelled = labelled.join(F.broadcast(staged(labels, scratch)), "id")
+        labelled = labelled.select(whole_text("text").alias("text"), "toxic", F.xxhash64("text", "toxic").alias("example"))
+
+        counts = staged(_word_counts(labelled), scratch)
+        log_odds = _candidates(counts, max_terms)
+        innocent = _innocent_words(counts, list(log_odds), max_innocent)
+        schema = "example long, toxic boolean, hits array<struct<term int, misspelled boolean, context int, times int>>"
+        examples = labelled.mapInArrow(partial(_examples, list(log_odds), innocent), schema)
+        examples = examples.dropDuplicates(["example"]).toArrow().sort_by("example")
+    return _fitted(examples, log_odds, frozenset(innocent))
+
+
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """Per word: the `toxic` and `clean` documents that have it, and the distinct `settings` of it in toxic ones.
+
+    A setting is the pair of words around a word's first use in a document. Copies and near copies share their
+    settings, so a much-copied toxic document does not make all its rare words look like terms.
+    """
+    sightings = labelled.mapInArrow(_sightings, "word string, setting long, toxic long, clean long")
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    return sightings.groupBy("word").agg(*sums, F.count_distinct("setting").alias("settings"))
+
+
+def _sightings(batches: Batches) -> Batches:
+    for block in blocks_of(batches, "text"):
+        words = Words(block["text"])
+        vocabulary = words.vocabulary.cast(pa.string())
+        _, first_uses = np.unique(words.owners * len(vocabulary) + words.kinds, return_index=True)
+        is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[words.owners[first_uses]]
+        clean = np.bincount(words.kinds[first_uses[~is_toxic]], minlength=len(vocabulary))
+        seen, uses = np.flatnonzero(clean), first_uses[is_toxic]
+
+        hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, strings_of(vocabulary))), np.uint64).view(np.int64)
+        hashes, owners = np.pad(hashes[words.kinds], 1), np.pad(words.owners, 1, constant_values=-1)
+        before, after = (hashes[uses + side] * (owners[uses + side] == owners[uses + 1]) for side in (0, 2))
+        is_use = np.arange(len(seen) + len(uses)) >= len(seen)
+        yield pa.record_batch({
+            "word": vocabulary.take(np.append(seen, words.kinds[uses])),
+            "setting": pa.array(np.append(seen, 3 * before + after), mask=~is_use),
+            "toxic": is_use.astype(np.int64),
+            "clean": np.pad(clean[seen], (0, len(uses))),
+        })
+
+
+def _candidates(counts: DataFrame, max_terms: int) -> dict[str, float]:
+    """The words that lean most to the toxic side, with the log of how much likelier that is for a term."""
+    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not toxic or not clean:
+        return {}
+    usual = toxic / (toxic + clean)
+    of_term = max(_TERM_PRECISION, (1 + usual) / 2)
+
+    def log_likelihood(toxic_share: float) -> Column:
+        return F.col("settings") * math.log(toxic_share) + F.col("clean") * math.log1p(-toxic_share)
+
+    ranked = counts.select("word", (log_likelihood(of_term) - log_likelihood(usual)).alias("log_odds"))
+    ranked = ranked.where(F.col("log_odds") >= math.log(_CANDIDATE_ODDS)).orderBy(F.desc("log_odds"), "word")
+    return dict(ranked.limit(max_terms).collect())
+
+
+def _innocent_words(counts: DataFrame, terms: list[str], max_innocent: int) -> dict[str, int]:
+    """The near spellings of terms that are no more at home in toxic documents than in clean ones, and in how many."""
+
+    def near_terms(batches: Batches) -> Batches:
+        lexicon = FuzzyLexicon(terms)
+        for batch in batches:
+            is_near = [lexicon.match(word) not in (None, word) for word in strings_of(batch["word"])]
+            yield batch.filter(pa.array(is_near, pa.bool_()))
+
+    used = counts.where("clean > 0 AND clean >= settings").select("word", "clean")
+    return dict(used.mapInArrow(near_terms, used.schema).orderBy(F.desc("clean"), "word").limit(max_innocent).collect())
+
+
+def _examples(terms: list[str], innocent: dict[str, int], batches: Batches) -> Batches:
+    """Each document's hits as they would be had it not been seen: it cannot vouch for a word's innocence itself."""
+    lexicon, term_numbers = FuzzyLexicon(terms), {term: number for number, term in enumerate(terms)}
+    surely_innocent = frozenset(word for word, clean in innocent.items() if clean > 1)
+    contexts = list(CONTEXT_WEIGHTS)
+    hit = pa.struct({"term": pa.int32(), "misspelled": pa.bool_(), "context": pa.int32(), "times": pa.int32()})
+    for block in blocks_of(batches, "text"):
+        toxic, found = block["toxic"].to_pylist(), [Counter() for _ in range(block.num_rows)]
+        for owner, word, term, context in find_terms(Words(block["text"]), lexicon, surely_innocent):
+            if not (toxic[owner] and word in innocent):
+                found[owner][term_numbers[term], word != term, contexts.index(context)] += 1
+        hits = pa.array([[(*kind, times) for kind, times in own.items()] for own in found], pa.list_(hit))
+        yield block.select(["example", "toxic"]).append_column("hits", hits)
+
+
+def _fitted(examples: pa.Table, log_odds: dict[str, float], innocent: frozenset[str]) -> ToxicityModel:
+    """Maximise the posterior under gamma priors, one group of weights at a time, until no document's score moves.
+
+    Each hit is taken to emit a Poisson number of reasons for the toxic label. A weight becomes the reasons that its
+    hits are expected to have emitted, which is none in a clean document, over the chances that they had.
+    """
+    toxic, lists = examples["toxic"].to_numpy().astype(bool), examples["hits"].combine_chunks()
+    owner = lists.value_parent_indices().to_numpy()
+    term, misspelled, context, times = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+    doubt = 1 + _ODDS_AGAINST_A_TERM * np.exp(-np.fromiter(log_odds.values(), float))
+    prior_contexts = np.fromiter(CONTEXT_WEIGHTS.values(), float)
+    weights, shares, contexts, base = 1 / doubt, np.full(len(doubt), _MISSPELLING_SHARE), prior_contexts, 0.1
+
+    def expectation() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        evidence = times * weights[term] * np.where(misspelled, shares[term], 1) * contexts[context]
+        scores = -np.expm1(-base - np.bincount(owner, evidence, len(toxic)))
+        return scores, evidence, evidence * (toxic / scores)[owner]
+
+    def per_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(term, values, len(doubt))
+
+    earlier = np.zeros(len(toxic))
+    while True:
+        scores, evidence, reasons = expectation()
+        base = (np.sum(base * toxic / scores) + 0.1) / (len(toxic) + 1)
+        weights = np.maximum(per_term(reasons) / (per_term(evidence) / weights + doubt), 1e-9)
+
+        _, evidence, reasons = expectation()
+        shares = (per_term(reasons * misspelled) + _MISSPELLING_SHARE) / (per_term(evidence * misspelled) / shares + 1)
+
+        _, evidence, reasons = expectation()
+        emitted, chances = (np.bincount(context, values, len(contexts)) for values in (reasons, evidence))
+        contexts = (emitted + _CONTEXT_PRIOR_EVIDENCE * prior_contexts) / (chances / contexts + _CONTEXT_PRIOR_EVIDENCE)
+        contexts[0] = prior_contexts[0]
+        if np.abs(scores - earlier).max(initial=0) < _SETTLED:
+            break
+        earlier = scores
+
+    fitted = zip(log_odds, weights.tolist(), (weights * np.minimum(shares, 1)).tolist())
+    terms = {word: (weight, when_misspelled) for word, weight, when_misspelled in fitted if weight >= _LEAST_WEIGHT}
+    return ToxicityModel(terms, innocent, dict(zip(CONTEXT_WEIGHTS, contexts.tolist())), float(base))
