@@ -1,0 +1 @@
+"""Conversations as training text, with the place of every turn and a loss mask."""

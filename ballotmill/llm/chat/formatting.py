@@ -1,0 +1,111 @@
+"""Formatting a table of turns with any chat template.
+
+Rendering every prefix costs the square of a conversation's length, and one conversation may be too large for a task.
+Long conversations are therefore cut into parts that different tasks render, each after a lead-in of the opening
+turns and the turns just before it.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.llm.blocks import Batches, whole_text
+from ballotmill.llm.chat.spans import Rendering, Template, render_incrementally
+from ballotmill.llm.chat.template import Message, render
+from ballotmill.llm.staging import with_lookup
+from ballotmill.operators.grouping import numbered
+from ballotmill.sources.workspace import checkpoint
+
+PART_TURNS = 256
+
+# Both are even, as is a part, so that a template which expects roles to alternate still sees them do so.
+_OPENING_TURNS, _RECENT_TURNS = 2, 6
+_PARTS_AT_ONCE = 256
+
+_OFFSETS = ("start", "end", "content_start", "content_end")
+_SPAN = pa.struct({"role": pa.string(), "loss": pa.bool_(), **dict.fromkeys(_OFFSETS, pa.int64())})
+_FORMATTED = {"text": pa.string(), "spans": pa.list_(_SPAN), "rewrites_history": pa.bool_(), "continues": pa.bool_()}
+
+
+def format_chats(
+    turns: DataFrame,
+    template: Template = render,
+    loss_roles: Sequence[str] = ("assistant",),
+    id_column: str = "conv_id",
+    turn_column: str = "turn",
+    role_column: str = "role",
+    text_column: str = "text",
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """One row per part of up to `part_turns` turns: id, `part` (from 0), `parts`, `text`, `spans` and two flags.
+
+    A span has its turn's role, `start` and `end`, `content_start` and `content_end` in code points, and `loss` if
+    the content is under the loss mask. `rewrites_history` reports a template that changed its earlier output. A
+    part that `continues` is meant to be appended to the one before. If the template rewrites history or is seen to
+    depend on more than the lead-in, a later part instead stands alone, with its lead-in as unmasked context.
+
+    A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
+    repeated turns. Null is an id like any other, other columns are ignored, and no rows give no rows.
+    """
+    if part_turns % 2 or part_turns < _OPENING_TURNS + _RECENT_TURNS:
+        raise ValueError(f"part_turns must be even and at least {_OPENING_TURNS + _RECENT_TURNS}")
+    turn = F.struct(
+        F.isnull(turn_column).alias("unnumbered"),
+        F.col(turn_column).alias("number"),
+        whole_text(role_column).alias("role"),
+        whole_text(text_column).alias("content"),
+    )
+    rows = turns.select(F.col(id_column).alias("id"), turn.alias("turn"))
+    parts = _in_parts(rows, part_turns).groupBy("id", "part", "parts")
+    parts = parts.agg(F.expr("transform(sort_array(collect_list(turn)), t -> struct(t.role, t.content)) AS messages"))
+    span = f"struct<role string, loss boolean, {', '.join(f'{name} long' for name in _OFFSETS)}>"
+    schema = f"id {rows.dtypes[0][1]}, part long, parts long, text string, spans array<{span}>"
+    formatter = partial(_format_parts, template, frozenset(loss_roles))
+    formatted = parts.mapInArrow(formatter, f"{schema}, rewrites_history boolean, continues boolean")
+    return formatted.withColumnRenamed("id", id_column)
+
+
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn once for its own part, and once for every later part whose lead-in it belongs to."""
+    long = checkpoint(rows.groupBy("id").agg(F.expr(f"ceil(count(*) / {part_turns}) AS parts")).where("parts > 1"))
+    whole = ("id", "turn", "1L AS parts", "0L AS part")
+    if long.isEmpty():
+        return rows.selectExpr(*whole)
+    rows = with_lookup(rows, long, ["id"])
+    own = f"(position - 1) div {part_turns}"
+    last = f"IF(position <= {_OPENING_TURNS}, parts - 1, (position - 1 + {_RECENT_TURNS}) div {part_turns})"
+    cut = numbered(rows.where("parts IS NOT NULL"), ["id"], ["turn"])
+    cut = cut.selectExpr("id", "turn", "parts", f"explode(sequence({own}, least({last}, parts - 1))) AS part")
+    return rows.where("parts IS NULL").selectExpr(*whole).union(cut)
+
+
+def _format_parts(template: Template, loss_roles: frozenset[str], batches: Batches) -> Batches:
+    for batch in batches:
+        for some in (batch.slice(start, _PARTS_AT_ONCE) for start in range(0, batch.num_rows, _PARTS_AT_ONCE)):
+            parts = zip(some["part"].to_pylist(), some["messages"].to_pylist())
+            formatted = zip(*(_format_part(template, loss_roles, *part) for part in parts))
+            columns = {name: pa.array(values, kind) for (name, kind), values in zip(_FORMATTED.items(), formatted)}
+            yield pa.record_batch({name: some[name] for name in ("id", "part", "parts")} | columns)
+
+
+def _format_part(template: Template, loss_roles: frozenset[str], part: int, messages: list[Message]) -> tuple:
+    rendering = render_incrementally(template, messages)
+    lead_in = _OPENING_TURNS + _RECENT_TURNS if part else 0
+    continues = part > 0 and not rendering.rewrites_history and _lead_in_suffices(template, messages, rendering)
+    skipped = rendering.turns[lead_in][0] if continues else 0
+    spans = [
+        (message["role"], message["role"] in loss_roles and content[0] is not None)
+        + tuple(None if offset is None else offset - skipped for offset in (*turn, *content))
+        for message, turn, content in zip(messages, rendering.turns, rendering.contents)
+    ]
+    return rendering.text[skipped:], spans[lead_in:], rendering.rewrites_history, continues
+
+
+def _lead_in_suffices(template: Template, messages: list[Message], rendering: Rendering) -> bool:
+    """Whether the part's own turns come out the same after a lead-in that is two turns shorter."""
+    shorter = messages[:_OPENING_TURNS] + messages[_OPENING_TURNS + 2 :]
+    own_start = rendering.turns[_OPENING_TURNS + _RECENT_TURNS][0]
+    return template(shorter).endswith(rendering.text[own_start:])

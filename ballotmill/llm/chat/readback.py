@@ -1,0 +1,69 @@
+"""Reading formatted conversations back, to prove that the text and the loss mask say what the turns said."""
+
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ballotmill.llm.blocks import Batches, blocks_of
+from ballotmill.llm.chat.template import parse, unescape
+
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_SUMMARY = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_TYPES = {name: pa.int64() if kind == "long" else pa.string() for name, kind in map(str.split, _SUMMARY.split(","))}
+_ROWS_AT_ONCE = 4096
+
+
+def chat_digests(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:
+    """One row per conversation that `format_chats` gave under its default template, from that output alone.
+
+    `n_turns` and `turns_sha256`, the digest of role, line feed, text and line feed per turn, come from parsing the
+    text. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A digest has to be computed
+    in order, so the parts of a long conversation stream through one task; other texts are not shuffled.
+    """
+    parts = formatted.withColumnRenamed(id_column, "id").select("id", "part", "parts", "text", "spans")
+    key = f"id {parts.dtypes[0][1]}"
+    read = parts.mapInArrow(_read_parts, f"{key}, part long, {_SUMMARY}, turns binary, loss binary")
+    in_order = read.repartition("id").sortWithinPartitions("id", "part")
+    return in_order.mapInArrow(_join_parts, f"{key}, {_SUMMARY}").withColumnRenamed("id", id_column)
+
+
+def _read_part(part: dict) -> dict:
+    text, turns = part["text"], list(parse(part["text"]))
+    loss = "".join(unescape(text[span["content_start"] : span["content_end"]]) for span in part["spans"] if span["loss"])
+    read = {"turns": "".join(f"{role}\n{content}\n" for role, content in turns).encode(), "loss": loss.encode()}
+    if part["parts"] == 1:
+        read = {f"{name}_sha256": sha256(data).hexdigest() for name, data in read.items()} | dict.fromkeys(read, b"")
+    return part | read | dict(zip(_COUNTS, (len(turns), len(loss), len(text))))
+
+
+def _read_parts(batches: Batches) -> Batches:
+    for block in blocks_of(batches, "text"):
+        types = {"id": block["id"].type, "part": pa.int64(), **_TYPES, "turns": pa.binary(), "loss": pa.binary()}
+        yield pa.RecordBatch.from_pylist(list(map(_read_part, block.to_pylist())), pa.schema(types))
+
+
+def _joined(parts: Iterable[dict]) -> dict:
+    counts, digests = dict.fromkeys(_COUNTS, 0), {"turns": sha256(), "loss": sha256()}
+    for part in parts:
+        counts = {name: total + part[name] for name, total in counts.items()}
+        for name, digest in digests.items():
+            digest.update(part[name])
+    hexes = {f"{name}_sha256": part[f"{name}_sha256"] or digest.hexdigest() for name, digest in digests.items()}
+    return {"id": part["id"], **counts, **hexes}
+
+
+def _join_parts(batches: Batches) -> Batches:
+    types = {"id": None, **_TYPES}
+
+    def parts() -> Iterator[dict]:
+        for block in blocks_of(batches, "turns"):
+            types["id"] = block["id"].type
+            yield from block.to_pylist()
+
+    conversations = (_joined(own) for _, own in groupby(parts(), itemgetter("id")))
+    for some in batched(conversations, _ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(some), pa.schema(types))

@@ -1,0 +1,63 @@
+"""Locating turns in the output of a template that is known only by calling it.
+
+The conversation is rendered with one turn, then two, and so on. What an output adds to the one before is that turn's
+span. If it changes anything of the one before, the template rewrites history, as those do that drop earlier
+reasoning: its text was then never the context in which the earlier turns were produced.
+"""
+
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from ballotmill.llm.chat.template import Message
+
+Template = Callable[[Sequence[Message]], str]
+Span = tuple[int, int] | tuple[None, None]
+
+NOWHERE = (None, None)
+
+
+@dataclass(frozen=True)
+class Rendering:
+    """A text, and for each message the code points of its whole turn and of just its content."""
+
+    text: str
+    turns: list[Span]
+    contents: list[Span]
+    rewrites_history: bool
+
+
+def render_incrementally(template: Template, messages: Sequence[Message]) -> Rendering:
+    """If history is rewritten, turns have no spans, and contents are located in the final text where they survive."""
+    text, turns, contents = "", [], []
+    for last in range(len(messages)):
+        prefix = messages[: last + 1]
+        before, text = text, template(prefix)
+        if not text.startswith(before):
+            text = template(messages)
+            contents = [_content_span(template, messages, number, text) for number in range(len(messages))]
+            return Rendering(text, [NOWHERE] * len(messages), contents, rewrites_history=True)
+        turns.append((len(before), len(text)))
+        contents.append(_content_span(template, prefix, last, text))
+    return Rendering(text, turns, contents, rewrites_history=False)
+
+
+def _content_span(template: Template, messages: Sequence[Message], number: int, text: str) -> Span:
+    """Render with two stand-ins for one content: what all three outputs share at either end is not that content.
+
+    Unlike a search for the content, this cannot be misled by what it says or by how the template escapes it.
+    """
+    one, other = (
+        template([*messages[:number], {**messages[number], "content": stand_in}, *messages[number + 1 :]])
+        for stand_in in "ab"
+    )
+    if one == other:
+        return NOWHERE
+    shortest = min(len(text), len(one), len(other))
+    head = _longest(shortest, lambda size: text[:size] == one[:size] == other[:size])
+    tail = _longest(shortest - head, lambda size: text[-size:] == one[-size:] == other[-size:])
+    return head, len(text) - tail
+
+
+def _longest(limit: int, agree: Callable[[int], bool]) -> int:
+    return bisect_left(range(1, limit + 1), True, key=lambda size: not agree(size))

@@ -1,0 +1,45 @@
+"""A chat template whose output can be parsed back exactly, whatever the turns say."""
+
+import re
+from collections.abc import Iterator, Mapping, Sequence
+
+Message = Mapping[str, str]
+
+BEGIN = "<s>"
+# What opens and closes a turn of each common role. Any other role is spelled out.
+FRAMES = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
+ROLE, TURN, TURN_END = "[ROLE]", "[TURN]", "[/TURN]"
+CONTROL_STRINGS = (BEGIN, ROLE, TURN, TURN_END, *(mark for frame in FRAMES.values() for mark in frame))
+
+_CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
+_ROLE_OF = {opening: role for role, (opening, _) in FRAMES.items()}
+
+
+def escape(text: str) -> str:
+    """Double each backslash, and break each control string with a backslash after its first character."""
+    return _CONTROL.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text.replace("\\", "\\\\"))
+
+
+def unescape(text: str) -> str:
+    """The inverse of `escape`."""
+    return re.sub(r"\\(.)", r"\1", text)
+
+
+def render(messages: Sequence[Message]) -> str:
+    """The text of a conversation whose messages each have a `role` and a `content`."""
+    pieces = [BEGIN]
+    for message in messages:
+        opening, closing = FRAMES.get(message["role"]) or (ROLE + escape(message["role"]) + TURN, TURN_END)
+        pieces += opening, escape(message["content"]), closing
+    return "".join(pieces)
+
+
+def parse(text: str) -> Iterator[tuple[str, str]]:
+    """The (role, content) of each turn in rendered text."""
+    _, *pieces = _CONTROL.split(text)
+    role = None
+    for mark, following in zip(pieces[::2], pieces[1::2]):
+        if mark == ROLE:
+            role = unescape(following)
+        elif mark == TURN or mark in _ROLE_OF:
+            yield _ROLE_OF.get(mark, role), unescape(following)

@@ -1,0 +1 @@
+"""Web pages in WARC 1.1 archives (ISO 28500), with revisit records, segmented records and chunked bodies."""

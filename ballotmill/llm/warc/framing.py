@@ -1,0 +1,88 @@
+"""The bytes of WARC records, and of the HTTP messages inside them."""
+
+import re
+from base64 import b32decode, b32encode
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
+
+CRLF = b"\r\n"
+
+_LONGEST_LINE = 16 << 20
+_CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+_LINE_END = re.compile(rb"\r?\n")
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*\bchunked\b")
+
+
+class BrokenFraming(ValueError):
+    """Bytes that do not have the structure that they announce."""
+
+
+def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
+    """A whole record. Fields whose value is None are left out."""
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + 2 * CRLF
+
+
+def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, under lower-case names, and the block of each record. Only one record is held at a time."""
+    while line := stream.readline(_LONGEST_LINE):
+        if line.isspace():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise BrokenFraming("a record does not start with its version")
+        fields, name = {}, None
+        while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip():
+            if line[0] in " \t" and name:
+                fields[name] += " " + line.lstrip()
+            else:
+                name, _, value = line.partition(":")
+                fields[name := name.lower()] = value.lstrip()
+        length = fields.get("content-length", "")
+        if not length.isdecimal() or len(block := _read_up_to(stream, int(length))) != int(length):
+            raise BrokenFraming("a record is cut short")
+        yield fields, block
+
+
+def _read_up_to(stream: BinaryIO, size: int) -> bytes:
+    """Read in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
+    pieces = []
+    while size and (piece := stream.read(min(size, _LONGEST_LINE))):
+        pieces.append(piece)
+        size -= len(piece)
+    return b"".join(pieces)
+
+
+def chunked(payload: bytes, chunk_bytes: int) -> bytes:
+    """A payload in HTTP's chunked transfer coding."""
+    chunks = (payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes))
+    return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in (*chunks, b""))
+
+
+def http_payload(message: bytes) -> bytes:
+    """The body of an HTTP message without its chunk framing, chunk extensions and trailers, if it has any."""
+    if not (head_end := _HEAD_END.search(message)):
+        raise BrokenFraming("the HTTP header does not end")
+    position, chunks = head_end.end(), []
+    if not _IS_CHUNKED.search(message, 0, position):
+        return message[position:]
+    while head := _CHUNK_HEAD.match(message, position):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        if size > len(message) or not (end := _LINE_END.match(message, head.end() + size)):
+            break
+        chunks.append(message[head.end() : end.start()])
+        position = end.end()
+    raise BrokenFraming("the chunk framing is broken")
+
+
+def digest_field(sha1: bytes) -> str:
+    """A SHA-1 digest as records state it."""
+    return "sha1:" + b32encode(sha1).decode()
+
+
+def stated_sha1(field: str) -> str | None:
+    """The lower-case hex of a digest field, or None unless it is a SHA-1 in base 32 or base 16."""
+    if not (found := re.fullmatch(r"(?ai)sha-?1:(?:([a-z2-7]{32})|([0-9a-f]{40}))", field)):
+        return None
+    return b32decode(found[1], casefold=True).hex() if found[1] else found[2].lower()

@@ -1,0 +1,173 @@
+"""Reading WARC files, with segmented records put together again.
+
+Tasks stream through the files once. A whole record is decoded where it is read. Segments, which may lie in any
+file, are grouped by the id of their origin record, ordered by number, checked against the total length that the last
+one states, and only then decoded, since a segment may end in the middle of a chunk or its header.
+"""
+
+import gzip
+import io
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from hashlib import sha1
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from ballotmill.llm.blocks import BLOCK_BYTES, Batches, strings_of
+from ballotmill.llm.staging import shuffle_partitions, staged
+from ballotmill.llm.warc.framing import BrokenFraming, http_payload, read_records, stated_sha1
+from ballotmill.operators.joining import looked_up
+from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
+from ballotmill.sources.workspace import new_folder
+
+_RECORD = pa.schema({
+    **dict.fromkeys(("file", "record_id", "record_type", "url", "content_type", "refers_to_record"), pa.string()),
+    "page_id": pa.int64(),
+    "payload_bytes": pa.int64(),
+    "payload_digest": pa.string(),
+    "payload": pa.binary(),
+    "problem": pa.string(),
+})
+_SEGMENT = pa.schema({"origin": pa.string(), "number": pa.int64(), "total_length": pa.int64(), "block": pa.binary()})
+_SCANNED = pa.schema([*_RECORD, *_SEGMENT])
+_ROW_BYTES = 500
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each archive in a folder: those of its manifest if it has one, else all .warc and .warc.gz."""
+    folder = Folder(spark, path)
+    if folder.exists("manifest"):
+        manifest = spark.read.parquet(literal_path(f"{folder.path}/manifest"))
+        return manifest.select(F.concat(F.lit(f"{folder.path}/"), "file").alias("path"))
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True)
+    return listing.load(literal_path(folder.path)).select("path")
+
+
+def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
+    """One row per logical record of the files in the column `path`, plain or gzipped.
+
+    `payload_bytes` and the hex SHA-1 `payload_digest` describe the payload without transfer framing; a revisit has
+    only the digest that it states. Damage never fails the job: a record with missing or conflicting segments, a
+    wrong total length, broken chunks or a wrong digest has its `problem` and no payload, and a file that breaks
+    off gives its records so far and one row with the problem. A record that occurs twice gives two rows.
+    """
+    files = files.select("path").repartition(shuffle_partitions(files), "path")
+    scanned = files.mapInArrow(partial(_scan_files, with_payloads), from_arrow_schema(_SCANNED))
+    scanned = staged(scanned, new_folder(files.sparkSession, "warc-records"))
+
+    # Repeats of a segment are combined first, so a group holds no more than one record's bytes.
+    head = F.when(F.col("number") == 1, F.struct(*_RECORD.names))
+    segments = scanned.where("origin IS NOT NULL").groupBy(*_SEGMENT.names)
+    segments = segments.agg(F.min(head).alias("head"), F.count(head).alias("copies"))
+    groups = segments.groupBy("origin").agg(
+        F.min("head").alias("head"),
+        F.max("copies").alias("copies"),
+        F.expr("sort_array(collect_list(struct(number, total_length, block))) AS segments"),
+    )
+    reassembled = groups.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD))
+    return scanned.where("origin IS NULL").select(*_RECORD.names).union(reassembled)
+
+
+def captured_pages(records: DataFrame) -> DataFrame:
+    """The responses and revisits without payloads. A revisit gets its response's size, and page id as `refers_to`.
+
+    One whose response is absent, damaged or has another digest gets neither, but a `problem`.
+    """
+    records = records.drop("payload")
+    responses = records.where("record_type = 'response'")
+    keys = ["refers_to_record", "payload_digest"]
+    originals = responses.where("problem IS NULL").groupBy(F.col("record_id").alias(keys[0]), keys[1])
+    originals = originals.agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
+    revisits = looked_up(records.where("record_type = 'revisit'").drop("payload_bytes"), originals, keys)
+    revisits = revisits.withColumn("problem", F.when(F.isnull("payload_bytes"), "the revisited record is missing"))
+    return responses.unionByName(revisits, allowMissingColumns=True)
+
+
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += _ROW_BYTES + len(row.get("payload") or row.get("block") or b"")
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _scan_files(with_payloads: bool, batches: Batches) -> Batches:
+    paths = (path for batch in batches for path in strings_of(batch["path"]))
+    return _batched((row for path in paths for row in _scan_file(path, with_payloads)), _SCANNED)
+
+
+def _scan_file(path: str, with_payloads: bool) -> Iterator[dict]:
+    system, location = arrow_location(path)
+    with io.BufferedReader(system.open_input_stream(location, compression=None), BLOCK_BYTES) as stream:
+        try:
+            for fields, block in read_records(gzip.open(stream) if path.endswith(".gz") else stream):
+                yield _scanned_row(path, fields, block, with_payloads)
+        except (BrokenFraming, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            yield {"file": path, "problem": str(error)}
+
+
+def _scanned_row(path: str, fields: dict[str, str], block: bytes, with_payloads: bool) -> dict:
+    def integer(name: str) -> int | None:
+        value = fields.get(name, "")
+        is_long = len(value) <= 20 and value.removeprefix("-").isdecimal() and -(1 << 63) <= int(value) < 1 << 63
+        return int(value) if is_long else None
+
+    record = {
+        "file": path,
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "url": fields.get("warc-target-uri"),
+        "content_type": fields.get("content-type"),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "page_id": integer("page-id"),
+        "payload_digest": stated_sha1(fields.get("warc-payload-digest", "")),
+    }
+    if "warc-segment-number" not in fields:
+        return _decoded(record, block, with_payloads)
+    return record | {
+        "origin": fields.get("warc-segment-origin-id", record["record_id"]),
+        "number": integer("warc-segment-number"),
+        "total_length": integer("warc-segment-total-length"),
+        "block": block,
+    }
+
+
+def _decoded(record: dict, block: bytes, with_payloads: bool) -> dict:
+    if record["record_type"] == "revisit":
+        return record
+    try:
+        payload = http_payload(block) if (record["content_type"] or "").lower().startswith("application/http") else block
+    except BrokenFraming as error:
+        return record | {"problem": str(error)}
+    digest = sha1(payload).hexdigest()
+    if record["payload_digest"] not in (None, digest):
+        return record | {"problem": "the payload does not have the stated digest"}
+    return record | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload if with_payloads else None}
+
+
+def _reassemble(with_payloads: bool, batches: Batches) -> Batches:
+    def records() -> Iterator[dict]:
+        for group in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            record = _reassembled(group["head"] or {"record_id": group["origin"]}, group["segments"], with_payloads)
+            yield from (record for _ in range(max(group["copies"], 1)))
+
+    return _batched(records(), _RECORD)
+
+
+def _reassembled(record: dict, segments: list[dict], with_payloads: bool) -> dict:
+    numbers, total_length = [segment["number"] for segment in segments], segments[-1]["total_length"]
+    if len(set(numbers)) < len(numbers):
+        return record | {"problem": "two different segments have one number"}
+    if numbers != list(range(1, len(numbers) + 1)) or total_length is None:
+        return record | {"problem": "a segment is missing"}
+    block = b"".join(segment["block"] for segment in segments)
+    if len(block) != total_length:
+        return record | {"problem": "the segments do not have the stated total length"}
+    return _decoded(record, block, with_payloads)
