@@ -1,0 +1,128 @@
+"""Ready-made corpus jobs: functions of (spark, data_dir) over the Parquet tables in that folder.
+
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `embeddings` (vec_id,
+embedding) and `pages` (page_id, url, html). Tokenizer files are looked for in `tokenizer_dir`, by default the folder
+that the environment variable TOKENIZER_DIR names. A job that writes files takes an `out_dir`, and otherwise writes
+below spark.checkpoint.dir.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotmill.llm.embedding_dedup import near_duplicate_vectors
+from ballotmill.llm.exact_dedup import exact_duplicates
+from ballotmill.llm.jaccard.join import JaccardJoin
+from ballotmill.llm.line_dedup import remove_repeated_lines
+from ballotmill.llm.mixing import Margin, keyword_topic, mixing_decisions, word_count
+from ballotmill.llm.tokens.dataset import TokenDataset
+from ballotmill.llm.tokens.sentence_pieces import encode_pieces
+from ballotmill.llm.toxicity.model import THRESHOLD, ToxicityModel
+from ballotmill.llm.toxicity.training import fit_toxicity
+from ballotmill.llm.warc.reading import archive_files, captured_pages, read_archives
+from ballotmill.llm.warc.writing import WarcWriter
+from ballotmill.sources.filesystem import literal_path
+from ballotmill.sources.tables import spread, table_path
+from ballotmill.sources.workspace import new_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# What marks a document as belonging to a topic. The first topic that fits counts.
+TOPIC_KEYWORDS = {
+    "legal": ("License", "license", "rights reserved"),
+    "technical": ("password", "token =", "api_key"),
+    "tabular": (" | ",),
+}
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`."""
+    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a tokenizer's file on the machine that submits the job."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted on those of the documents that have a label and are not held out."""
+    return fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def balanced_margins() -> dict[str, Margin]:
+    """Targets that flatten the shares of sources strongly, of languages moderately and of topics slightly."""
+    return {
+        "source": Margin("source", exponent=0.5),
+        "lang": Margin("lang", exponent=0.7),
+        "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS), exponent=0.95),
+    }
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, each ended by id 0, and read back its place, length and checksum."""
+    dataset = TokenDataset(spark, out_dir or new_folder(spark, "tokens"))
+    dataset.write(corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
+    return dataset.documents(with_ids=False)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard index of 0.85 or more."""
+    return JaccardJoin(width=4, threshold=0.85).groups(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    docs = _documents(spark, data_dir)
+    scores = toxicity_model(spark, docs, data_dir).scores(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "terms")
+
+
+def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of three or more lines that occur earlier in the corpus."""
+    return remove_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with begin and end ids, decode it again, and give digests of both results."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = encode_pieces(_documents(spark, data_dir), model, outputs=("n_tokens", "ids_sha256", "decoded"))
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.95 or more."""
+    return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document which of those with exactly its text stays."""
+    return exact_duplicates(corpus_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probability of entering a mix with the `balanced_margins`, and whether it does."""
+    decisions = mixing_decisions(_documents(spark, data_dir), balanced_margins(), word_count("text"))
+    return decisions.selectExpr("row.doc_id", "cell.*", "n_tokens", "rate AS probability", "copies > 0 AS sampled")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages in records of at most 16 KiB, with revisits for repeated payloads, and read them back."""
+    folder = out_dir or new_folder(spark, "archives")
+    WarcWriter(segment_bytes=16 << 10).write(corpus_table(spark, data_dir, "pages"), folder)
+    pages = captured_pages(read_archives(archive_files(spark, folder), with_payloads=False))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(corpus_table(spark, data_dir, "documents"), "doc_id")

@@ -1,0 +1,70 @@
+"""What some of the plans return, stated in DuckDB SQL over views named after the tables."""
+
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 4 <= n_words
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), intersections AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM intersections JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+    WHERE 100 * common >= 85 * (x.n_shingles + y.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+LINE_DEDUPLICATED_TEXTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number FROM split
+), windows AS (
+    SELECT doc_id, number, lead(number, 2) OVER w AS last, [line, lead(line) OVER w, lead(line, 2) OVER w] AS content
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW w AS (PARTITION BY doc_id ORDER BY number)
+), later AS (
+    SELECT doc_id, number, last FROM windows WHERE last IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS goes FROM later
+), rebuilt AS (
+    SELECT doc_id, count(goes) AS removed_lines,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS rest
+    FROM lines LEFT JOIN covered USING (doc_id, number) GROUP BY doc_id
+)
+SELECT doc_id, rest AS text, coalesce(removed_lines, 0) AS removed_lines FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), revisits AS (
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, NULL::VARCHAR AS problem
+FROM revisits
+"""
