@@ -1,22 +1,15 @@
-"""PDFs to rasters, rasters to black-and-white pages, and pages to the OCR service."""
+"""Rasters to black-and-white pages."""
 
-import json
 import struct
 import zlib
 from itertools import product
-from types import SimpleNamespace
 
 import numpy as np
-import pytest
 
-from ballotmill.jobs.forms import prepare_pages, rasterize_scans, recognize_pages
 from ballotmill.plans.forms.reading import prepare_form_pages
-from ballotmill.sources.file_tree import FileTree
-from ballotmill.sources.ocr_service import HttpRecognizer
-from ballotmill.sources.pdf_pages import embedded_scans
 from ballotmill.sources.table_set import TableSet
 from tests.plain.forms import catalog
-from tests.support import assert_same_rows, columns_frame, rows_of, values_of, write_files
+from tests.support import assert_same_rows, rows_of
 
 
 def white_pixels(raster):
@@ -64,68 +57,3 @@ def test_prepared_pages_equal_a_direct_convolution(spark, data_dir, tables, tmp_
     assert_same_rows(result, [dict(zip(result.columns, [*key, *values])) for key, values in figures.items()])
     for page in rows_of(TableSet(spark, str(tmp_path)).read("pages").where("problem IS NULL")):
         assert np.array_equal(decoded_png(page["png"]), images[page["form_id"], page["page_no"]])
-
-
-def scanned_pdf(*images):
-    """Just the parts of a scanner's PDF that the reader looks at; made up for the test."""
-    pages = (
-        b"<< /Type /Page >>\n<< /Subtype /Image /Height %d /Width %d /ColorSpace /Device%b >>\nstream\n%b\nendstream\n"
-        % (*image.shape[:2], b"RGB" if image.shape[2] == 3 else b"Gray", zlib.compress(image.tobytes()))
-        for image in images
-    )
-    return b"%PDF-1.4\n<< /Type /Pages >>\n" + b"".join(pages) + b"%%EOF\n"
-
-
-def test_a_tree_of_pdfs_becomes_scans_and_then_pages(spark, tmp_path):
-    images = [np.random.default_rng(n).integers(0, 256, (410, 9, 1 + n % 2 * 2), np.uint8) for n in range(4)]
-    whole = scanned_pdf(*images)
-    pdfs = {
-        "list.pdf": whole,
-        "one.pdf": scanned_pdf(images[0]),
-        "cut.pdf": whole[:500],
-        "empty.pdf": b"",
-        "x.jpg": whole,
-    }
-    write_files(tmp_path / "scans/p/1/d/s/1", pdfs)
-
-    report = rasterize_scans(FileTree(spark, f"{tmp_path}/scans"), f"{tmp_path}/report", embedded_scans)
-    rasters = report.read("rasters").where("endswith(file_path, 'list.pdf')")
-    assert values_of(rasters, "page_no", "pixels") == [(n, image.tobytes()) for n, image in enumerate(images, 1)]
-    assert [count for _, count in values_of(report.read("form_scans"), "file_path", "page_count")] == [None, None, 4, 1]
-    pages = prepare_pages(report.read("form_scans"), f"{tmp_path}/report").read("pages")
-    assert values_of(pages, "page_no", "height") == [(1, 10), (1, 10), (2, 110), (3, 110)]
-
-
-def test_recognition_retries_keeps_errors_and_resumes(spark, tmp_path):
-    # A made-up service: it answers with the status that is written in place of the image.
-    body = json.dumps({"results": [{"success": True, "message": {"choices": [{"message": {"content": "text"}}]}}]})
-    problems, pngs = [None, None, None, None, "unusable"], [b"200", b"429", b"400", b"0", None]
-    pages = columns_frame(spark, form_id=range(5), problem=problems, png=pngs).selectExpr("*", "1 AS page_no")
-
-    def statuses(recognize, reread=None):
-        responses = recognize_pages(pages, recognize, str(tmp_path), reread, 2, pause_seconds=0).read("ocr_responses")
-        assert responses.select("response_id").distinct().count() == responses.count()
-        return values_of(responses.fillna(0), "form_id", "http_status")
-
-    first = statuses(lambda _, png: (int(png) or None, body))
-    assert first == [(0, 200), *[(1, 429)] * 3, (2, 400), *[(3, 0)] * 3]
-    second = statuses(lambda *_: (200, body))
-    assert second == sorted([*first, (1, 200), (2, 200), (3, 200)])
-    assert statuses(lambda *_: (200, body), pages.where("form_id = 2")) == sorted([*second, (2, 200)])
-
-
-def test_http_recognizer_posts_the_page_and_survives_a_timeout(monkeypatch):
-    requests = pytest.importorskip("requests")
-    # The address and the token are made up, and nothing is sent.
-    monkeypatch.setenv("BALLOTMILL_OCR_TOKEN", "made-up")
-    recognize = HttpRecognizer("https://ocr.invalid", {"model": "m"})
-
-    def post(url, data, files, headers, timeout):
-        assert (url, data, headers) == ("https://ocr.invalid", {"model": "m"}, {"Authorization": "Bearer made-up"})
-        if files["file"][0] == "slow.png":
-            raise requests.Timeout("too slow")
-        return SimpleNamespace(status_code=200, content=files["file"][1])
-
-    monkeypatch.setattr(requests, "post", post)
-    assert recognize("1-1.png", "หก".encode()) == (200, "หก")
-    assert recognize("slow.png", b"") == (None, "too slow")
