@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.operators.grouping import summed, with_group_values
+from ballotmill.operators.joining import join_rows
 from ballotmill.operators.results.totals import UNIT_KEY
 from ballotmill.operators.shaping import for_each, labels_that_apply, union_all
 from ballotmill.sources.workspace import checkpoint
@@ -38,7 +39,7 @@ def broken_links(election: Election) -> DataFrame:
         )
     )
     of_files = _problems(
-        files.join(locations, "location_key", "left").join(ledger, "source_file", "left"),
+        join_rows(files, locations, "location_key", "source_file", "left").join(ledger, "source_file", "left"),
         {
             "no_source": "source_file IS NULL",
             "not_in_ledger": "source_file IS NOT NULL AND in_ledger IS NULL",

@@ -28,6 +28,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequen
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
+def salt_of(rows: DataFrame, spread_by: Column | str) -> Column:
+    """A number that cuts a large group of these rows into a few slices per shuffle partition."""
+    salts = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(spread_by), F.lit(salts))
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: Column | str, values: Mapping[str, Aggregate]
 ) -> DataFrame:
@@ -36,9 +42,8 @@ def with_group_values(
     `values` maps each new column to (F.sum, F.min or F.max; its input). `spread_by` cuts a large group into a few
     slices per shuffle partition, and only one partial result per slice is brought together. Keys must not be null.
     """
-    salts = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_keys = [*keys, "salt"]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", salt_of(rows, spread_by))
     slices = salted.groupBy(*slice_keys).agg(*(combine(of).alias(name) for name, (combine, of) in values.items()))
     group = Window.partitionBy(*keys)
     combined = slices.withColumns({name: combine(name).over(group) for name, (combine, _) in values.items()})

@@ -1,11 +1,13 @@
 """Joins that broadcast only what is known to be small, and hold up under a hot key otherwise."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.grouping import summed
+from ballotmill.operators.grouping import salt_of, summed
 
 # Spark's broadcast threshold is meant for compressed sizes. Measured rows may take this multiple, up to a ceiling.
 THRESHOLD_MULTIPLE, MAX_BROADCAST_BYTES = 16, 256 << 20
@@ -23,7 +25,18 @@ def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _measured_bytes(table: DataFrame) -> int:
+@dataclass(frozen=True)
+class _Contents:
+    """Stands for a table in a cache: equal if the plan and the size of the files behind it are."""
+
+    plan: int
+    estimated_bytes: int
+    table: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _measured_bytes(contents: _Contents) -> int:
+    table = contents.table
     texts = (f"coalesce(octet_length(`{name}`), 0)" for name, data_type in table.dtypes if data_type == "string")
     row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *texts])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
@@ -34,21 +47,47 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     The optimizer knows only compressed file sizes and ignores filters, so its estimate can be far off either
     way. The rows are measured instead: one scan, which lets a few selected locations spare the facts a shuffle.
+    Later joins and later batches of a stream reuse the measurement.
     """
     limit = min(THRESHOLD_MULTIPLE * _threshold(table), MAX_BROADCAST_BYTES)
-    return limit > 0 and (_SAFETY_FACTOR * _estimated_bytes(table) <= limit or _measured_bytes(table) <= limit)
+    if limit <= 0:
+        return False
+    contents = _Contents(table.semanticHash(), _estimated_bytes(table), table)
+    return _SAFETY_FACTOR * contents.estimated_bytes <= limit or _measured_bytes(contents) <= limit
 
 
-def join_summed(facts: DataFrame, dimension: DataFrame, on: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Inner-join additive facts to a dimension, for a caller that goes on to sum them.
+def join_summed(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], measures: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join additive facts to a dimension, for a caller that goes on to sum them.
 
     A dimension that passes the size check is broadcast, and the facts stay where they are. Otherwise they
     must be shuffled, so they are first summed over their other columns, which collapses a hot key.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on))
+        return facts.join(F.broadcast(dimension), list(on), how)
     keys = [name for name in facts.columns if name not in measures]
-    return summed(facts, keys, measures).join(dimension.hint("merge"), list(on))
+    return summed(facts, keys, measures).join(dimension.hint("merge"), list(on), how)
+
+
+def join_rows(
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows that cannot be summed first, and may have a hot key, to a dimension with unique keys.
+
+    A dimension that passes the size check is broadcast. Otherwise `spread_by` cuts each key's rows into slices,
+    the slices look the key up, and the rows are joined to their slice.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    salted = rows.withColumn("salt", salt_of(rows, spread_by))
+    slices = salted.select(key, "salt").distinct().join(dimension.hint("merge"), key)
+    return looked_up(salted, slices.hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of these keys. They are not shuffled if the keys pass the size check."""
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge"), keys.columns, "left_semi")
 
 
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -67,11 +106,11 @@ def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(narrowed_to(stored.select(key), rows.select(key)), key, "left_anti")
 
 
-def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join rows that may have a hot key to a table that was just aggregated on those keys.
+def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that may have a hot key to a table that was just aggregated on those keys.
 
     A plain join would reuse that aggregation's partitioning, and adaptive execution splits a skewed join only
     if both sides come straight from a shuffle. Joining on the keys packed into a struct brings that about.
     """
     key = F.struct(*keys).alias("lookup_key")
-    return rows.select("*", key).join(lookup.select("*", key).drop(*keys), "lookup_key", "left").drop("lookup_key")
+    return rows.select("*", key).join(lookup.select("*", key).drop(*keys), "lookup_key", how).drop("lookup_key")

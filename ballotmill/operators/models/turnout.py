@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.operators.grouping import with_group_values
+from ballotmill.operators.joining import join_rows
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONSTITUENCY, DOMESTIC, LIST
 
@@ -19,11 +20,11 @@ def turnout_outliers(election: Election, ballot: str = LIST, deviations: float =
     are, and leaves a slope that three sums determine.
     """
     domestic = election.where(ballot, location_type=[DOMESTIC])
-    rows = (
-        domestic.ballot_stats.where("voters_turnout BETWEEN 1 AND total_voters")
-        .selectExpr("stat_id", "location_key", "voters_turnout / total_voters AS rate", "ln(total_voters) AS log_size")
-        .join(domestic.locations.selectExpr("lid AS location_key", *CONSTITUENCY), "location_key")
+    rows = domestic.ballot_stats.where("voters_turnout BETWEEN 1 AND total_voters").selectExpr(
+        "stat_id", "location_key", "voters_turnout / total_voters AS rate", "ln(total_voters) AS log_size"
     )
+    constituencies = domestic.locations.selectExpr("lid AS location_key", *CONSTITUENCY)
+    rows = join_rows(rows, constituencies, "location_key", "stat_id")
     sums = {
         "rows": (F.sum, F.lit(1)),
         "rate_sum": (F.sum, "rate"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
+from ballotmill.operators.joining import join_rows
 from ballotmill.operators.results.totals import located_votes, with_party
 from ballotmill.vocabulary import DOMESTIC, PLACE
 
@@ -13,7 +14,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def turnout_quantiles(election: Election, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of the turnout rate over domestic ballot_stats rows, per ballot and province; null is the country."""
     domestic = election.where(location_type=[DOMESTIC]).locations.selectExpr("lid AS location_key", "province")
-    rows = election.ballot_stats.where("total_voters > 0").join(domestic, "location_key")
+    rows = join_rows(election.ballot_stats.where("total_voters > 0"), domestic, "location_key", "stat_id")
     quantiles = F.percentile_approx(
         F.expr("voters_turnout / total_voters"), list(QUANTILES.values()), int(1 / rank_error)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.operators.grouping import summed
-from ballotmill.operators.joining import join_summed
+from ballotmill.operators.joining import fits_broadcast, join_summed
 from ballotmill.operators.shaping import union_all
 from ballotmill.schemas import MEASURES
 from ballotmill.vocabulary import CONST, LIST
@@ -39,20 +39,23 @@ def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
     return summed(located_ballots(election, levels), ["election_type", *levels], BALLOT_SUMS)
 
 
-def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
-    """Additive rows of the levels, `LINE_KEYS` and `VOTE_SUMS`.
-
-    Only the key of the vote's own ballot is kept. That tells the ballots apart, so the long election_type need
-    not be hashed or shuffled with every vote.
-    """
-    votes = election.votes.selectExpr(
-        "location_key",
+def vote_lines(election: Election) -> DataFrame:
+    """Additive rows of `UNIT_KEY`, `LINE_KEYS` and `VOTE_SUMS`. Only the key of the vote's own ballot is kept."""
+    return election.votes.selectExpr(
+        *UNIT_KEY,
         f"IF(election_type = '{LIST}', party_key, NULL) AS party_key",
         f"IF(election_type = '{CONST}', candidate_key, NULL) AS candidate_key",
         "1 AS vote_rows",
         "votes_received AS votes",
     )
-    return locate(election, votes, levels, VOTE_SUMS)
+
+
+def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
+    """Additive rows of the levels, `LINE_KEYS` and `VOTE_SUMS`.
+
+    The keys tell the ballots apart, so the long election_type need not be hashed or shuffled with every vote.
+    """
+    return locate(election, vote_lines(election).drop("election_type"), levels, VOTE_SUMS)
 
 
 def line_sums(election: Election, levels: Sequence[str]) -> DataFrame:
@@ -64,18 +67,28 @@ def with_line(election: Election, votes: DataFrame) -> DataFrame:
     """Keep the additive votes for a known party or candidate, with election_type, `line`, pid and candidate.
 
     `line` is either key as text, which spares a join on a mostly null column. A candidate's pid may be null.
+    If the candidates are too many to broadcast, only constituency votes are shuffled to meet them: list votes
+    have just a few dozen keys, and are joined to the parties alone.
     """
-    lines = election.parties.selectExpr(
+    parties = election.parties.selectExpr(
         f"'{LIST}' AS election_type", "CAST(pid AS string) AS line", "pid", "CAST(NULL AS string) AS candidate"
     )
-    if CONST in election.ballots:
-        lines = lines.union(election.candidates.selectExpr(f"'{CONST}'", "cid", "party_number", "name"))
-    votes = votes.selectExpr(
-        "* EXCEPT (party_key, candidate_key)",
-        f"IF(candidate_key IS NULL, '{LIST}', '{CONST}') AS election_type",
-        "coalesce(candidate_key, CAST(party_key AS string)) AS line",
-    )
-    return join_summed(votes, lines, ["election_type", "line"], VOTE_SUMS)
+
+    def joined(rows: DataFrame, lines: DataFrame) -> DataFrame:
+        rows = rows.selectExpr(
+            "* EXCEPT (party_key, candidate_key)",
+            f"IF(candidate_key IS NULL, '{LIST}', '{CONST}') AS election_type",
+            "coalesce(candidate_key, CAST(party_key AS string)) AS line",
+        )
+        return join_summed(rows, lines, ["election_type", "line"], VOTE_SUMS)
+
+    if CONST not in election.ballots:
+        return joined(votes, parties)
+    candidates = election.candidates.selectExpr(f"'{CONST}'", "cid", "party_number", "name").toDF(*parties.columns)
+    if fits_broadcast(lines := parties.union(candidates)):
+        return joined(votes, lines)
+    for_parties = joined(votes.where("party_key IS NOT NULL"), parties)
+    return for_parties.unionByName(joined(votes.where("candidate_key IS NOT NULL"), candidates))
 
 
 def with_party(election: Election, votes: DataFrame) -> DataFrame:
