@@ -1,16 +1,19 @@
 """Polling units grouped by how they voted, with k-means on their party-list vote shares.
 
 One k-means run often ends in a poor optimum, and MLlib cannot be given its starting centres, so each restart
-there would cost many passes. Here a small sample picks the best of many starts (Bradley and Fayyad, "Refining
-initial points for k-means clustering", 1998), and Lloyd's iterations over all units then take a few passes.
+there would cost many passes. Here many k-means++ starts (Arthur and Vassilvitskii, 2007) share every pass. They are
+drawn from all units, improved on all units and judged by their cost on all units, and the worse half is dropped
+every few passes.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
@@ -18,8 +21,7 @@ from ballotmill.operators.results.totals import line_sums, with_party
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import LIST
 
-SEEDING_SAMPLE, STARTS, SEEDING_STEPS = 2000, 20, 10
-MAX_PASSES = 100
+STARTS, PASSES_PER_HALVING = 24, 3
 
 # Lloyd's iterations stop once no more than this share of the units changed cluster.
 SETTLED_SHARE = 0.002
@@ -38,56 +40,102 @@ def unit_profiles(election: Election) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class _Run:
+    """A clustering: units belong to the nearest of `centres`. Its `means` are the centres of the next pass."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    cost: float = np.inf
+    settled: bool = False
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0, starts: int = STARTS) -> DataFrame:
     """Give each profile its `cluster_no` and its squared `distance` to that cluster's mean.
 
-    All clusters are non-empty; there are fewer only if there are fewer distinct profiles.
+    All clusters are non-empty; there are fewer only if there are fewer distinct profiles. Passes go on until the
+    best run has settled, which Lloyd's iterations always do.
     """
     profiles = checkpoint(profiles)
-    sample = _seeding_sample(profiles, clusters, seed)
-    if not len(sample):
+    if (first := profiles.first()) is None:
         return profiles.selectExpr("lid", "votes", "0 AS cluster_no", "0D AS distance")
 
-    centres = _best_start(sample, min(clusters, len(np.unique(sample, axis=0))), np.random.default_rng(seed))
-    sizes, means, _ = _lloyd_pass(profiles, centres, centres, sample)
-    for _ in range(MAX_PASSES):
-        next_sizes, next_means, moved = _lloyd_pass(profiles, means, centres, sample)
-        if sizes.all() and moved <= SETTLED_SHARE * sizes.sum():
+    draws = (F.xxhash64("lid", F.lit(seed), F.lit(draw)) for draw in count())
+    seeds = _topped_up(profiles, [np.empty((0, len(first.shares)))] * starts, clusters, draws)
+    runs = [_Run(centres, centres) for centres in seeds]
+    for passes in count(1):
+        moving = [run for run in runs if not run.settled]
+        runs = [run for run in runs if run.settled] + _advanced(profiles, moving, draws)
+        runs.sort(key=lambda run: run.cost)
+        if passes % PASSES_PER_HALVING == 0:
+            del runs[(len(runs) + 1) // 2 :]
+        if all(run.settled for run in runs):
+            schema = "lid string, votes bigint, cluster_no int, distance double"
+            return profiles.mapInArrow(partial(_assigned, runs[0].centres, runs[0].means), schema)
+
+
+def _topped_up(
+    profiles: DataFrame, starts: list[np.ndarray], clusters: int, draws: Iterator[Column]
+) -> list[np.ndarray]:
+    """Complete each set of centres with profiles drawn in proportion to their squared distance from it."""
+    starts = list(starts)
+    while short := {number: centres for number, centres in enumerate(starts) if len(centres) < clusters}:
+        luck = F.transform(F.lit(list(short)), lambda number: F.xxhash64(next(draws), number)).alias("luck")
+        entrants = profiles.select("shares", luck)
+        entrants = entrants.mapInArrow(partial(_race, short), "start bigint, time double, shares array<double>")
+        if not (winners := entrants.groupBy("start").agg(F.min_by("shares", "time")).collect()):
             break
-        centres, sizes, means = means, next_sizes, next_means
-    return profiles.mapInArrow(
-        partial(_assigned, centres, means), "lid string, votes bigint, cluster_no int, distance double"
-    )
+        for number, shares in winners:
+            starts[number] = np.vstack([starts[number], shares])
+    return starts
 
 
-def _seeding_sample(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """A uniform sample, topped up with distinct profiles if it has too few to start every cluster."""
-    drawn = profiles.orderBy(F.xxhash64("lid", F.lit(seed))).limit(SEEDING_SAMPLE).select("shares").collect()
-    if len({tuple(row.shares) for row in drawn}) < clusters:
-        drawn += profiles.select("shares").distinct().orderBy("shares").limit(clusters).collect()
-    return np.array([row.shares for row in drawn])
-
-
-def _lloyd_pass(
-    profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray, sample: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sizes and means of the clusters around `centres`, and how many units the `earlier` centres placed otherwise."""
-    parts = profiles.select("shares").mapInArrow(partial(_task_sums, centres, earlier), "cell bigint, amount double")
-    cells = sorted(parts.groupBy("cell").sum("amount").collect())
-    *sums, moved = (amount for _, amount in cells)
-    sums = np.reshape(sums, (len(centres), -1))
-    return sums[:, 0], _means(sums, sample), moved
+def _race(starts: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each profile takes an exponential time at a rate of its squared distance; the fastest is a fair draw."""
+    for batch in batches:
+        points, luck = _shares(batch), batch["luck"].flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+        for (number, centres), own_luck in zip(starts.items(), luck.T):
+            gaps = _gaps(points, centres) if len(centres) else np.ones(len(points))
+            if len(apart := np.flatnonzero(gaps)):
+                times = -np.log(((own_luck[apart] >> 11) + 0.5) / 2**53) / gaps[apart]
+                fastest = points[apart[times.argmin()]]
+                yield pa.record_batch({"start": [number], "time": [times.min()], "shares": [fastest]})
+
+
+def _advanced(profiles: DataFrame, runs: list[_Run], draws: Iterator[Column]) -> list[_Run]:
+    """One of Lloyd's iterations for all runs in one pass. A run that loses a cluster draws a new centre for it."""
+    parts = profiles.select("shares").mapInArrow(partial(_task_sums, runs), "cell bigint, amount double")
+    amounts = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow().sort_by("cell")["amount"].to_numpy()
+    advanced = []
+    for run, own in zip(runs, amounts.reshape(len(runs), -1)):
+        (moved, cost), sums = own[:2], own[2:].reshape(len(run.means), -1)
+        filled = sums[sums[:, 0] > 0]
+        means = filled[:, 1:] / filled[:, :1]
+        if run.cost < np.inf and (moved <= SETTLED_SHARE * sums[:, 0].sum() or cost >= run.cost):
+            advanced.append(_Run(run.centres, run.means, cost, settled=True))
+        elif len(means) < len(run.means):
+            (means,) = _topped_up(profiles, [means], len(run.means), draws)
+            advanced.append(_Run(means, means))
+        else:
+            advanced.append(_Run(run.means, means, cost))
+    return advanced
 
 
 def _shares(batch: pa.RecordBatch) -> np.ndarray:
     return batch["shares"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def _task_sums(centres: np.ndarray, earlier: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for points in map(_shares, batches):
-        moved = np.sum(_nearest(points, centres) != _nearest(points, earlier))
-        amounts = np.append(_cluster_sums(points, centres), moved)
-        yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
+def _task_sums(runs: list[_Run], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per run: the units that its means would move, the cost around the means, and each cluster's size and sum."""
+
+    def of_run(points: np.ndarray, run: _Run) -> np.ndarray:
+        nearest = _nearest(points, run.means)
+        members = np.eye(len(run.means))[nearest]
+        totals = np.sum(nearest != _nearest(points, run.centres)), np.square(points - run.means[nearest]).sum()
+        return np.append(totals, np.column_stack([members.sum(axis=0), members.T @ points]))
+
+    amounts = np.ravel(sum((np.array([of_run(points, run) for run in runs]) for points in map(_shares, batches)), 0.0))
+    yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
 
 
 def _assigned(centres: np.ndarray, means: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,32 +154,3 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
-
-
-def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per cluster: its number of points, then their sum."""
-    members = np.eye(len(centres))[_nearest(points, centres)]
-    return np.column_stack([members.sum(axis=0), members.T @ points])
-
-
-def _means(sums: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Cluster means. An empty cluster starts again at the sampled profile that lies farthest from all others."""
-    placed = sums[:, 0] > 0
-    means = sums[:, 1:] / np.maximum(sums[:, :1], 1)
-    for empty in np.flatnonzero(~placed):
-        means[empty] = sample[_gaps(sample, means[placed]).argmax()]
-        placed[empty] = True
-    return means
-
-
-def _best_start(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    def refined_start() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters:
-            gaps = _gaps(sample, centres)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(SEEDING_STEPS):
-            centres = _means(_cluster_sums(sample, centres), sample)
-        return centres
-
-    return min((refined_start() for _ in range(STARTS)), key=lambda centres: _gaps(sample, centres).sum())

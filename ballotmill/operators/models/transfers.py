@@ -27,7 +27,7 @@ from ballotmill.vocabulary import CONST, CONSTITUENCY, LIST
 
 # The pull toward the overall result is as strong as this many voters of a party seen directly.
 PRIOR_VOTERS = 10.0
-TOLERANCE, MAX_STEPS = 1e-6, 5000
+TOLERANCE = 1e-6
 
 _UNITS_AT_ONCE = 5000
 _MOMENTS = "province string, area string, pids array<string>, cids array<string>, moments array<double>"
@@ -109,20 +109,22 @@ def _fit_constituency(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _least_squares_shares(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
-    """Projected gradient descent with restarted momentum. A row sum of the moments bounds that party's curvature."""
+    """Projected gradient descent with restarted momentum. A row sum of the moments bounds that party's curvature.
+
+    The prior makes the problem strongly convex, so the descent converges and runs until it has.
+    """
     overall = xy.sum(axis=0) / xy.sum()
     xx, xy = xx + PRIOR_VOTERS * np.eye(len(xx)), xy + PRIOR_VOTERS * overall
     curvature = xx.sum(axis=1, keepdims=True)
     shares = ahead = np.tile(overall, (len(xx), 1))
     run = 0
-    for _ in range(MAX_STEPS):
+    while True:
         earlier, shares = shares, _onto_simplex(ahead - (xx @ ahead - xy) / curvature)
         if np.abs(shares - ahead).max() < TOLERANCE:
-            break
+            return shares
         overshot = np.vdot(curvature * (ahead - shares), shares - earlier) > 0
         run = 0 if overshot else run + 1
         ahead = shares + run / (run + 3) * (shares - earlier)
-    return shares
 
 
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:
