@@ -1,16 +1,22 @@
 """The flat HTML tables in OCR text, which are too often cut or unbalanced for Spark's XPath functions."""
 
+import html
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ballotmill.functions.text import SPACE, trim
 
 _TAG = "<[A-Za-z/!?][^>]*+>"
+# The entities that `cell_text` decodes, the ampersand last so that nothing is decoded twice.
+_BASIC_ENTITIES = {"&nbsp;": "\xa0", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
 
-def _closed_element(tag: str) -> str:
-    inside = rf"(?:[^<]++|<(?!/?{tag}[{SPACE}>]))*+"
-    return rf"(?i)<{tag}(?:{SPACE}[^>]*+)?>{inside}</{tag}{SPACE}*+>"
+def _element(tag: str, ended_by: str) -> str:
+    """An opening tag and all that follows it, up to one of the tags `ended_by` or the end of the text."""
+    return rf"(?i)<{tag}(?:{SPACE}[^>]*+)?>(?:[^<]++|<(?!(?:{ended_by})[{SPACE}>]))*+"
 
 
 def cut_at_table(text: Column | str) -> Column:
@@ -18,14 +24,14 @@ def cut_at_table(text: Column | str) -> Column:
     return F.split(text, rf"(?i)<table[{SPACE}>]", 2)
 
 
-def table_rows(markup: Column) -> Column:
-    """Every closed tr element, in order."""
-    return F.regexp_extract_all(markup, F.lit(_closed_element("tr")), 0)
+def table_rows(markup: Column | str) -> Column:
+    """Every tr element, in order. An unclosed one ends at the next, or where the table or the text does."""
+    return F.regexp_extract_all(markup, F.lit(_element("tr", "/?tr|/table")), 0)
 
 
 def row_cells(row: Column | str) -> Column:
-    """Every closed td element of a row, in order."""
-    return F.regexp_extract_all(row, F.lit(_closed_element("td")), 0)
+    """Every td element of a row, in order. An unclosed one ends at the next cell or with the row."""
+    return F.regexp_extract_all(row, F.lit(_element("td", "/?td|th")), 0)
 
 
 def is_heading(row: Column) -> Column:
@@ -38,15 +44,33 @@ def spans_columns(cell: Column) -> Column:
     return cell.rlike(rf"""(?i)\A<td[^>]*?{SPACE}colspan{SPACE}*+=[{SPACE}"']*+(?!0*1[{SPACE}"'/>])""")
 
 
+def _reduce_entities(markups: pa.Array) -> pa.Array:
+    def reduced(markup: str) -> str:
+        pieces = re.split(f"({_TAG})", markup)
+        pieces[::2] = (html.escape(html.unescape(text), quote=False) for text in pieces[::2])
+        return "".join(pieces)
+
+    return pa.array([markup and reduced(markup) for markup in markups.to_pylist()], pa.string())
+
+
+def with_basic_entities(markup: Column) -> Column:
+    """The same markup with every HTML5 character reference decoded, except those that `cell_text` decodes.
+
+    Only markup that has such a reference is sent to Python.
+    """
+    has_others = markup.rlike(f"(?!{'|'.join(_BASIC_ENTITIES)})&")
+    reduced = F.arrow_udf(_reduce_entities, "string")(F.when(markup.contains("&") & has_others, markup))
+    return F.coalesce(reduced, markup)
+
+
 def _decoded(piece: Column) -> Column:
-    """Decode entities with the Commons Text library that ships with Spark, whose HTML 4 table lacks &apos;."""
-    escaped = F.replace(piece, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), escaped)
-    return trim(F.coalesce(decoded, piece))
+    for entity, character in _BASIC_ENTITIES.items():
+        piece = F.replace(piece, F.lit(entity), F.lit(character))
+    return trim(piece)
 
 
 def cell_text(cell: Column) -> Column:
-    """The pieces between the tags of a td element, entities decoded, each trimmed, joined with nothing."""
+    """The pieces between the tags of a td `with_basic_entities`, those decoded, each trimmed, joined with nothing."""
     with_entities = F.array_join(F.transform(F.split(cell, _TAG), _decoded), "")
-    plain = F.regexp_replace(cell, rf"(?<!{SPACE}){SPACE}*+(?:{_TAG}{SPACE}*+)++", "")
+    plain = trim(F.regexp_replace(cell, rf"(?<!{SPACE}){SPACE}*+(?:{_TAG}{SPACE}*+)++", ""))
     return F.when(cell.contains("&"), with_entities).otherwise(plain)

@@ -4,15 +4,46 @@
 to the schema keeps a broken document apart from a sound one in which a field has an unexpected type.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def looks_like_object(text: Column) -> Column:
+    """Whether a text starts and ends as a JSON object does."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return bare.startswith("{") & bare.endswith("}")
+
+
 def json_object(text: Column, schema: str) -> Column:
-    """The text as a struct of `schema`; null unless it is one complete JSON object. Misfit fields are null."""
-    # The parser stops after the first value; inside an envelope, anything after that value is an error.
-    enveloped = F.try_parse_json(F.concat(F.lit('[[{"value":'), text, F.lit("}]]")))
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_variant_get(enveloped, "$[0][0].value", schema))
+    """The text as a struct of `schema`; null unless it is one complete JSON object. Misfit fields are null.
+
+    Spark's parser also refuses some valid objects: those with a repeated key, a huge string or very deep
+    nesting. `exact_json_object` decides the texts that are null here although they look like objects.
+    """
+    # The parser stops after the first value. A text cannot end the envelope early and supply its own digest.
+    seal = F.md5(text)
+    enveloped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+
+    def opened(envelope: Column) -> Column:
+        is_sealed = F.try_variant_get(envelope, "$[1]", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(envelope, "$[0]", schema))
+
+    return F.when(looks_like_object(text), F.transform(F.array(enveloped), opened)[0])
+
+
+def exact_json_object(text: str) -> dict | None:
+    """The text as a dict, or None unless it is one complete JSON object. Of repeated keys the last counts."""
+
+    def refuse(literal: str) -> None:
+        raise ValueError(f"{literal} is not JSON")
+
+    try:
+        parsed = json.loads(text, parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
 
 
 def json_string(value: Column) -> Column:

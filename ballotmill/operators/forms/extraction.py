@@ -1,8 +1,10 @@
 """Counts read out of page texts and fitted to the lines printed on each form.
 
-Throughout, `forms` are chosen forms that carry their current `pages`, as `with_pages` gives them.
+Throughout, `forms` are chosen forms that carry their current `pages`, as `with_pages` gives them. A page has either
+its text or what `parse_pages` has made of it.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS, LIST
 HEADER_PHRASE = rf"จำนวน{SPACE}+([0-9{THAI_DIGITS},]+){SPACE}+(?:คน|บัตร){SPACE}*\(([^)]+)\)"
 
 SCANNED_FORM_KEY = ("form_id", "unit_folder", "election_type")
+PARSED_CONTENT = ("slots", "scores")
+
+Fields = Callable[[str], Column]
 
 
 def with_pages(chosen: DataFrame, readings: DataFrame, how: str = "left") -> DataFrame:
@@ -27,76 +32,118 @@ def with_pages(chosen: DataFrame, readings: DataFrame, how: str = "left") -> Dat
     return chosen.join(readings, "form_id", how).withColumn("pages", F.coalesce(pages, F.array())).drop("readings")
 
 
-def header_counts(forms: DataFrame) -> DataFrame:
-    """Eight rows (slot, digit, word) per first page, and the number of `phrases` found there.
+def header_slots(page_text: Column | str) -> Column:
+    """A first page's eight (slot, digit, word), each with the number of `phrases` found on the page.
 
     The n-th phrase before the table fills slot n whatever its caption, so a missed phrase shifts the later
     ones. An unfilled slot has digit 0 and an empty word.
     """
-    phrase = F.lit(HEADER_PHRASE)
-    index = F.col("slot") - 1
-    digits = ascii_digits(F.coalesce(F.get("digits", index), F.lit("0")), dropping=",")
-    return (
-        forms.where("get(pages, 0).page_no = 1")
-        .select(*SCANNED_FORM_KEY, F.get(html_text.cut_at_table(F.get("pages", 0).page_text), 0).alias("prose"))
-        .select(
-            *SCANNED_FORM_KEY,
-            F.regexp_extract_all("prose", phrase, 1).alias("digits"),
-            F.regexp_extract_all("prose", phrase, 2).alias("words"),
-        )
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(len(HEADER_LABELS)))))
-        .select(
-            *SCANNED_FORM_KEY,
-            "slot",
-            plain_count(digits).alias("digit"),
-            F.coalesce(F.get("words", index), F.lit("")).alias("word"),
-            F.size("words").alias("phrases"),
-        )
-    )
 
+    def slots(phrases: Column) -> Column:
+        def filled(slot: Column) -> Column:
+            digits, word = (F.regexp_extract(F.get(phrases, slot - 1), HEADER_PHRASE, group) for group in (1, 2))
+            return F.struct(
+                slot.alias("slot"),
+                plain_count(ascii_digits(F.coalesce(digits, F.lit("0")), dropping=",")).alias("digit"),
+                F.coalesce(word, F.lit("")).alias("word"),
+                F.size(phrases).alias("phrases"),
+            )
 
-@cache
-def _row_reading_steps() -> tuple[dict[str, Column], ...]:
+        return F.transform(F.sequence(F.lit(1), F.lit(len(HEADER_LABELS))), filled)
+
+    prose = F.get(html_text.cut_at_table(page_text), 0)
+    return F.transform(F.array(F.regexp_extract_all(prose, F.lit(HEADER_PHRASE), 0)), slots)[0]
+
+
+def header_counts(forms: DataFrame) -> DataFrame:
+    """One row for each of the `header_slots` of every form that has a first page."""
+    first_page = F.get("pages", 0)
+    slots = first_page.slots if _is_parsed(forms) else header_slots(first_page.page_text)
+    return forms.where(first_page.page_no == 1).select(*SCANNED_FORM_KEY, F.inline(slots))
+
+
+def _split_row(field: Fields) -> dict[str, Column]:
+    return {"cells": F.when(~html_text.is_heading(field("row")), html_text.row_cells(field("row")))}
+
+
+def _read_cells(field: Fields) -> dict[str, Column]:
     score_at = F.when(F.col("election_type") == LIST, 2).otherwise(3)
-    score_cell, word_cell = F.get("cells", score_at), F.get("cells", score_at + 1)
-    number, score = F.col("number"), F.col("score")
+    score_cell, word_cell = F.get(field("cells"), score_at), F.get(field("cells"), score_at + 1)
+    return {
+        "number": ascii_digits(html_text.cell_text(F.get(field("cells"), 0)), dropping="."),
+        "score": F.regexp_replace(ascii_digits(html_text.cell_text(score_cell)), r"\A\D++", ""),
+        "beside": F.when(~html_text.spans_columns(score_cell), F.btrim(html_text.cell_text(word_cell), F.lit("()"))),
+    }
 
+
+def _read_score(field: Fields) -> dict[str, Column]:
+    number, score = field("number"), field("score")
     merged = rf"\A(\d++){SPACE}*+\(([^)]++)\)"
     is_merged = score.rlike(merged)
-    word_beside = F.when(~html_text.spans_columns(score_cell), F.btrim(html_text.cell_text(word_cell), F.lit("()")))
-    word = F.when(is_merged, F.regexp_extract(score, merged, 2)).otherwise(F.coalesce(word_beside, F.lit("")))
-    return (
-        {"cells": html_text.row_cells("row")},
-        {
-            "number": ascii_digits(html_text.cell_text(F.get("cells", 0)), dropping="."),
-            "score": F.regexp_replace(ascii_digits(html_text.cell_text(score_cell)), r"\A\D++", ""),
-        },
-        {
-            "ballot_no": F.when(score.isNotNull() & number.rlike(r"\A\d{1,9}\z"), number.cast("int")),
-            "digit_text": F.when(is_merged, F.regexp_extract(score, merged, 1)).otherwise(score),
-            "word": trim(word),
-        },
-    )
+    word = F.when(is_merged, F.regexp_extract(score, merged, 2)).otherwise(F.coalesce(field("beside"), F.lit("")))
+    return {
+        "ballot_no": F.when(score.isNotNull() & number.rlike(r"\A\d{1,9}\z"), number.cast("int")),
+        "digit_text": F.when(is_merged, F.regexp_extract(score, merged, 1)).otherwise(score),
+        "word": trim(word),
+    }
+
+
+# Each step makes new fields of a table row from those of the step before, be they columns or fields of a struct.
+_ROW_STEPS = (_split_row, _read_cells, _read_score)
+
+
+@cache
+def _row_columns() -> tuple[dict[str, Column], ...]:
+    return tuple(step(F.col) for step in _ROW_STEPS)
+
+
+def _with_markup(pages: DataFrame) -> DataFrame:
+    """Add the part of each page that is table. A later page may continue the table without a table tag."""
+    continued = F.when(F.col("page_no") > 1, F.col("page_text"))
+    pages = pages.withColumn("markup", F.coalesce(F.get(html_text.cut_at_table("page_text"), 1), continued))
+    return evaluated_once(pages, "markup").withColumn("markup", html_text.with_basic_entities(F.col("markup")))
 
 
 def score_rows(forms: DataFrame) -> DataFrame:
     """One row (ballot_no, digit_text, word) per numbered table row; score and word may share a cell.
 
-    Heading rows and short rows are skipped. A later page may continue the table without a table tag.
+    Heading rows and short rows are skipped, though they count for `row_no`.
     """
-    continued = F.when(F.col("page_no") > 1, F.col("page_text"))
-    markup = F.coalesce(F.get(html_text.cut_at_table("page_text"), 1), continued)
-    rows = (
-        forms.select("form_id", "election_type", F.inline("pages"))
-        .select("form_id", "election_type", "page_no", F.posexplode(html_text.table_rows(markup)).alias("index", "row"))
-        .where(~html_text.is_heading(F.col("row")))
-    )
-    for columns in _row_reading_steps():
+    pages = forms.select("form_id", "election_type", F.inline("pages"))
+    if _is_parsed(forms):
+        return pages.select("form_id", "page_no", F.inline("scores"))
+    table_rows = F.posexplode(html_text.table_rows("markup")).alias("index", "row")
+    rows = _with_markup(pages).select("form_id", "election_type", "page_no", table_rows)
+    for columns in _row_columns():
         rows = rows.withColumns(columns)
     rows = rows.selectExpr("form_id", "page_no", "index + 1 AS row_no", "ballot_no", "digit_text", "word")
     return evaluated_once(rows, "ballot_no", "digit_text", "word").where("ballot_no IS NOT NULL")
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Swap the page_text of replies that know their election_type for the much smaller `PARSED_CONTENT`.
+
+    That is the header's `slots` and, in `scores`, the last row for each ballot number. It needs no shuffle.
+    """
+
+    def applied(step: Callable[[Fields], dict[str, Column]]) -> Callable[[Column], Column]:
+        return lambda row: F.struct(row.row_no.alias("row_no"), *(c.alias(n) for n, c in step(row.getField).items()))
+
+    rows = html_text.table_rows("markup")
+    rows = F.transform(rows, lambda row, index: F.struct((index + 1).alias("row_no"), row.alias("row")))
+    for step in _ROW_STEPS:
+        rows = F.transform(rows, applied(step))
+    parsed = {"slots": F.when(F.col("page_no") == 1, header_slots("page_text")), "scores": F.reverse(rows)}
+    pages = evaluated_once(_with_markup(pages).withColumns(parsed).drop("page_text", "markup"), "scores")
+    pages = evaluated_once(pages.withColumn("numbers", F.col("scores.ballot_no")), "numbers")
+    last = "transform(array_compact(array_distinct(numbers)), number -> scores[array_position(numbers, number) - 1])"
+    return pages.withColumn("scores", F.expr(last)).drop("numbers")
+
+
+def _is_parsed(forms: DataFrame) -> bool:
+    return "page_text" not in forms.schema["pages"].dataType.elementType.names
+
+
 def template_lines(forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None) -> DataFrame:
     """The score lines printed on each form: all parties, or the roster of its constituency.
 

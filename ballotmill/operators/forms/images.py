@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.forms.scans import NEEDED_PAGES, chosen_forms
+from ballotmill.operators.forms.scans import chosen_forms, is_form_scan, needed_pages, scanned_ballot
 
 # Pixel rows of letterhead cut from the top of the first page and of later pages.
 FIRST_PAGE_CROP, LATER_PAGE_CROP = 400, 300
@@ -32,15 +32,23 @@ _ARROW_PAGE = pa.schema(
 )
 
 
+def prepared_pages(scans: DataFrame) -> DataFrame:
+    """`binarize_pages` for the needed pages of the chosen forms.
+
+    Raw pixels are the largest bytes there are, so they are reduced where they are read. Only the 1-bit images
+    meet the choice of forms, at the price of also processing the few scans that a rescan has replaced.
+    """
+    return binarize_pages(counted_rasters(scans)).join(chosen_forms(scans), "form_id", "left_semi")
+
+
 def counted_rasters(scans: DataFrame) -> DataFrame:
-    """One row per needed page of a chosen form that has a raster; of a repeated page number, the first."""
-    page_numbers = F.sequence(F.lit(1), F.lit(max(NEEDED_PAGES.values())))
+    """One row per needed page of a scanned form that has a raster; of a repeated page number, the first."""
     first_of_each = F.transform(
-        page_numbers, lambda page_no: F.get(F.filter("rasters", lambda raster: raster.page_no == page_no), 0)
+        F.sequence(F.lit(1), needed_pages(scanned_ballot())),
+        lambda page_no: F.get(F.filter("rasters", lambda raster: raster.page_no == page_no), 0),
     )
-    rasters = scans.where("rasters IS NOT NULL").select("form_id", F.inline(F.array_compact(first_of_each)))
-    chosen = rasters.join(chosen_forms(scans).select("form_id", "needed_pages"), "form_id")
-    return chosen.where("page_no <= needed_pages").drop("needed_pages")
+    forms = scans.where(is_form_scan() & F.isnotnull("rasters"))
+    return forms.select("form_id", F.inline(F.array_compact(first_of_each)))
 
 
 def crop_rasters(rasters: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The OCR service's stored replies, unpacked into page texts and errors."""
 
+from collections.abc import Sequence
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.functions.json_text import is_json_true, json_object, json_string
+from ballotmill.functions.json_text import exact_json_object, is_json_true, json_object, json_string, looks_like_object
 from ballotmill.functions.numbers import utc_hour
 from ballotmill.operators.forms.scans import NEEDED_PAGES
 from ballotmill.operators.grouping import first_per_group, with_group_values
@@ -21,53 +23,96 @@ CONTENT_SCHEMA = "struct<natural_text: variant>"
 
 PAGE_KEY = ("form_id", "page_no")
 HTTP_OK, HTTP_THROTTLED = 200, 429
+NO_REASON = "no reason given"
 
 
-def _result_texts(results: Column) -> Column:
-    """The text of each successful result. A content that is itself JSON holds its text in natural_text."""
+def _contents(results: Column) -> Column:
+    """The content of each successful result, `plain` and `parsed`: one that is itself JSON holds a natural_text."""
     successful = F.filter(results, lambda result: is_json_true(result.success))
     contents = F.transform(successful, lambda result: json_string(F.get(result.message.choices, 0).message.content))
-    both = F.transform(
+    return F.transform(
         F.array_compact(contents),
         lambda content: F.struct(content.alias("plain"), json_object(content, CONTENT_SCHEMA).alias("parsed")),
     )
-    return F.transform(both, lambda content: F.coalesce(json_string(content.parsed.natural_text), content.plain))
 
 
 def _result_errors(results: Column) -> Column:
     failed = F.filter(results, lambda result: ~is_json_true(result.success))
-    return F.transform(
-        failed, lambda result: F.concat_ws(": ", result.filename, F.coalesce(result.error, F.lit("no reason given")))
-    )
+    return F.transform(failed, lambda one: F.concat_ws(": ", one.filename, F.coalesce(one.error, F.lit(NO_REASON))))
+
+
+def _field(value: object, *path: str | int) -> object:
+    for step in path:
+        if not isinstance(value, list if step == 0 else dict) or not value:
+            return None
+        value = value[0] if step == 0 else value.get(step)
+    return value
+
+
+def _unpacked_exactly(body: str | None) -> dict | None:
+    """The texts and errors of one body, by the same rules as the expressions above."""
+    if body is None or (reply := exact_json_object(body)) is None:
+        return None
+    unpacked = {"texts": [], "errors": []}
+    for result in results if isinstance(results := reply.get("results"), list) else ():
+        if _field(result, "success") is not True:
+            reason = _field(result, "filename"), _field(result, "error") or NO_REASON
+            unpacked["errors"].append(": ".join(str(part) for part in reason if part is not None))
+        elif isinstance(content := _field(result, "message", "choices", 0, "message", "content"), str):
+            natural = _field(exact_json_object(content), "natural_text")
+            unpacked["texts"].append(natural if isinstance(natural, str) else content)
+    return {name: [text.encode(errors="replace") for text in texts] for name, texts in unpacked.items()}
+
+
+def _unpack_exactly(bodies: pa.Array) -> pa.Array:
+    texts = pa.list_(pa.string())
+    return pa.array(map(_unpacked_exactly, bodies.to_pylist()), pa.struct({"texts": texts, "errors": texts}))
 
 
 @cache
-def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    reply = F.col("reply")
-    has_text = F.size("texts") > 0
-    outcome = F.when(~answered, "http_error").when(reply.isNull(), "bad_json").when(has_text, "ok").otherwise("no_text")
+def _unpacking_steps() -> tuple[dict[str, Column], ...]:
+    """Unpack in the JVM, and keep the body only if the parser refused something that may be valid."""
+    body, reply = F.col("body"), F.col("reply")
+    texts = F.transform("contents", lambda content: F.coalesce(json_string(content.parsed.natural_text), content.plain))
+    errors = F.coalesce(_result_errors(reply.results), F.array())
+    content_refused = F.exists("contents", lambda content: content.parsed.isNull() & looks_like_object(content.plain))
     return (
-        {"reply": F.when(answered, json_object(F.col("body"), REPLY_SCHEMA))},
-        {"texts": _result_texts(reply.results), "errors": F.coalesce(_result_errors(reply.results), F.array())},
+        {"reply": F.when(_answered(), json_object(body, REPLY_SCHEMA))},
+        {"contents": _contents(reply.results)},
         {
-            "outcome": outcome,
-            "page_text": F.when(has_text, F.array_join("texts", "\n")),
-            "failed_results": F.size("errors"),
-            "errors": F.when(reply.isNull(), F.array_compact(F.array("body"))).otherwise(F.col("errors")),
+            "unpacked": F.when(reply.isNotNull(), F.struct(texts.alias("texts"), errors.alias("errors"))),
+            "doubtful": F.when(reply.isNull(), _answered() & looks_like_object(body)).otherwise(content_refused),
         },
+        {"body": F.when(reply.isNull() | F.col("doubtful"), body)},
     )
 
 
+def _answered() -> Column:
+    return F.col("http_status").eqNullSafe(HTTP_OK)
+
+
 def decode_replies(responses: DataFrame) -> DataFrame:
     """Decode each row by itself, so this also works on a stream.
 
     `outcome` is ok, no_text, bad_json or http_error, and only ok has a `page_text`. `errors` holds the
-    message of each failed result, or the body of a reply that could not be read at all.
+    message of each failed result, or the body of a reply that could not be read at all. Python sees only the
+    rare bodies that Spark's parser leaves in doubt.
     """
-    for columns in _decoding_steps():
+    others = [name for name in responses.columns if name != "body"]
+    for columns in _unpacking_steps():
         responses = responses.withColumns(columns)
-    decoded = responses.drop("body", "reply", "texts")
+    responses = evaluated_once(responses.drop("reply", "contents"), "unpacked", "doubtful", "body")
+    exactly = F.arrow_udf(_unpack_exactly, "struct<texts: array<string>, errors: array<string>>")
+    unpacked = F.coalesce(exactly(F.when(F.col("doubtful"), F.col("body"))), "unpacked")
+    has_text = F.size("unpacked.texts") > 0
+    outcome = F.when(~_answered(), "http_error").when(F.isnull("unpacked"), "bad_json").when(has_text, "ok")
+    decoded = responses.withColumn("unpacked", unpacked).select(
+        *others,
+        outcome.otherwise("no_text").alias("outcome"),
+        F.when(has_text, F.array_join("unpacked.texts", "\n")).alias("page_text"),
+        F.coalesce(F.array_size("unpacked.errors"), F.lit(0)).alias("failed_results"),
+        F.coalesce("unpacked.errors", F.array_compact(F.array("body"))).alias("errors"),
+    )
     return evaluated_once(decoded, "outcome", "page_text", "failed_results", "errors")
 
 
@@ -88,13 +133,14 @@ def mark_current(replies: DataFrame) -> DataFrame:
     return marked.withColumn("is_current", F.col("latest_ok").eqNullSafe(reply_order())).drop("latest_ok")
 
 
-def latest_readings(decoded: DataFrame) -> DataFrame:
+def latest_readings(decoded: DataFrame, content: Sequence[str] = ("page_text",)) -> DataFrame:
     """One row per form with `readings`: the latest ok reply for each page that can carry counts, or null.
 
-    The row has a fixed size however many replies there are, so it serves as the state of a stream too.
+    A reading keeps the `content` columns. The row has a fixed size however many replies there are, so it serves
+    as the state of a stream too.
     """
     page_numbers = range(1, max(NEEDED_PAGES.values()) + 1)
-    reading = F.struct("answered_at", "response_id", "page_no", "page_text")
+    reading = F.struct("answered_at", "response_id", "page_no", *content)
     latest = (F.max(F.when(F.col("page_no") == page_no, reading)) for page_no in page_numbers)
     texts = decoded.where("outcome = 'ok'").where(F.col("page_no").isin(*page_numbers))
     return texts.groupBy("form_id").agg(F.array(*latest).alias("readings"))

@@ -1,6 +1,6 @@
 """Which scanned files are tally forms, of which ballot, and which of several scans counts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotmill.functions.paths import LEVELS, folder_levels, folder_of, is_unit_folder
@@ -11,24 +11,32 @@ LIST_PAGE_COUNT = 4
 NEEDED_PAGES = {LIST: 3, CONST: 1}
 
 
+def is_form_scan() -> Column:
+    """Whether a file is a readable PDF that lies directly in a unit's folder."""
+    return F.col("file_path").endswith(".pdf") & F.isnotnull("page_count") & is_unit_folder(folder_of("file_path"))
+
+
+def scanned_ballot() -> Column:
+    """The ballot of a scanned form, by its page count."""
+    return F.when(F.col("page_count") == LIST_PAGE_COUNT, LIST).otherwise(CONST)
+
+
+def needed_pages(election_type: Column) -> Column:
+    """How many of a form's first pages carry counts."""
+    return F.when(election_type == LIST, NEEDED_PAGES[LIST]).otherwise(NEEDED_PAGES[CONST])
+
+
 def classify_scans(scans: DataFrame) -> DataFrame:
-    """The readable PDFs that lie directly in a unit's folder, with their geography and election_type."""
-    path = F.col("file_path")
-    election_type = F.when(F.col("page_count") == LIST_PAGE_COUNT, LIST).otherwise(CONST)
-    return (
-        scans.where(path.endswith(".pdf") & F.col("page_count").isNotNull())
-        .select("form_id", path, folder_of(path).alias("unit_folder"), election_type.alias("election_type"))
-        .where(is_unit_folder("unit_folder"))
-        .withColumns(folder_levels("unit_folder"))
-    )
+    """The scanned forms with their geography and election_type."""
+    form = folder_of("file_path").alias("unit_folder"), scanned_ballot().alias("election_type")
+    return scans.where(is_form_scan()).select("form_id", "file_path", *form).withColumns(folder_levels("unit_folder"))
 
 
 def chosen_forms(scans: DataFrame) -> DataFrame:
     """One scan per unit folder and ballot, the one with the greatest path, with its number of `needed_pages`."""
     rescans = Window.partitionBy("unit_folder", "election_type").orderBy(F.desc("file_path"))
-    needed = F.when(F.col("election_type") == LIST, NEEDED_PAGES[LIST]).otherwise(NEEDED_PAGES[CONST])
     ranked = classify_scans(scans).withColumn("rank", F.rank().over(rescans))
-    return ranked.where("rank = 1").drop("rank").withColumn("needed_pages", needed)
+    return ranked.where("rank = 1").drop("rank").withColumn("needed_pages", needed_pages(F.col("election_type")))
 
 
 def catalog_scans(scans: DataFrame) -> DataFrame:

@@ -44,6 +44,39 @@ JUNK_NUMBERS = [
 OVERFLOWS = ["2147483648", "-Inf", "1e400", "infinity"]
 
 
+def reply_body(content, more_keys=""):
+    """A good reply with one result."""
+    result = {"success": True, "message": {"choices": [{"message": {"content": content}}]}}
+    return json.dumps({"results": [result]})[:-1] + more_keys + "}"
+
+
+# Each body with its outcome and page text.
+HARD_BODIES = {
+    reply_body("T", ',"id":1,"id":2'): ("ok", "T"),
+    reply_body("T", ',"results":[]'): ("no_text", None),
+    reply_body("T", f',"deep":{"[" * 1500}{"]" * 1500},"long":{"9" * 5000}'): ("ok", "T"),
+    reply_body("x" * 21_000_000): ("ok", "x" * 21_000_000),
+    reply_body('{"natural_text":"T","a":1,"a":2}'): ("ok", "T"),
+    reply_body('{"natural_text":"T"},"x":{}'): ("ok", '{"natural_text":"T"},"x":{}'),
+    reply_body("T") + ',"x":1': ("bad_json", None),
+    reply_body("T") + "}]] junk": ("bad_json", None),
+    reply_body("T") + ',"x"] {}': ("bad_json", None),
+    reply_body("T") + ",{}": ("bad_json", None),
+    reply_body("T", ',"seconds":NaN'): ("bad_json", None),
+}
+
+# The rows of one party-list table, each with the ballot number, digits and word that it gives.
+HARD_ROWS = {
+    "<tr><td>1</td><td>A</td><td>12 &lpar;สิบสอง&rpar;</td></tr>": (1, "12", "สิบสอง"),
+    "<tr><td>2</td><td>B<td>34</td><td>(สามสิบสี่)</td></tr>": (2, "34", "สามสิบสี่"),
+    "<tr><td>3&period;</td><td>C</td><td>7&nbsp</td></tr>": (3, "7", ""),
+    "<tr><th>4<td>4<td>D<td>9": None,
+    "<tr><td>4<td>D<td>&#x35; <td> (&lt;td&gt;&amp;lt;) ": (4, "5", "<td>&lt;"),
+    "<TR><TD>5<TD>E<TD>6</table> (หก) <td>x": (5, "6", ""),
+    "<tr><td>6</td><td>F</td><td>8 </td>between<td>(แปด": (6, "8", "แปด"),
+}
+
+
 def tables(seed=0):
     dice = random.Random(seed)
     scans = _scans(dice)

@@ -114,30 +114,28 @@ def header(form):
     return slots
 
 
-def _closed_rows(markup):
-    """Walk over tags and texts, and yield the cells of each closed tr; none if it has a th."""
-    cells = cell = None
-    heading = False
-    for piece in re.split("(<[A-Za-z/!?][^>]*>)", markup):
-        tag = re.match(rf"<(/?t[rdh])(?:{SPACE}[^>]*)?>\Z", piece, re.I)
+def _table_rows(markup):
+    """Walk over tags and texts, and give the cells of each tr, closed or not; none if it has a th."""
+    rows, row, cell = [], None, None
+    for at, piece in enumerate(re.split("(<[A-Za-z/!?][^>]*>)", markup)):
+        tag = re.match(rf"<(/?t[rdh]|/table)(?:{SPACE}[^>]*)?>\Z", piece, re.I)
         name = tag.group(1).lower() if tag else None
-        if name == "tr":
-            cells, cell, heading = [], None, False
-        elif cells is None:
+        if name in ("tr", "/tr", "/table"):
+            row, cell = {"cells": [], "heading": False} if name == "tr" else None, None
+            rows += [row] if row else []
+        elif row is None:
             continue
-        elif name == "/tr":
-            yield [] if heading else cells
-            cells = None
         elif name == "th":
-            heading = True
+            row["heading"] = True
         elif name == "td":
             span = re.search(r"""\scolspan\s*=["'\s]*(\w*)""", piece, re.I)
             cell = {"text": "", "wide": bool(span) and span.group(1) != "1"}
-        elif name == "/td" and cell:
-            cells.append(cell)
+            row["cells"].append(cell)
+        elif name == "/td":
             cell = None
-        elif cell and not re.match("<[A-Za-z/!?]", piece):
+        elif cell and at % 2 == 0:
             cell["text"] += trim(html.unescape(piece))
+    return [[] if row["heading"] else row["cells"] for row in rows]
 
 
 def score_rows(form):
@@ -146,7 +144,7 @@ def score_rows(form):
     for page_no, reply in sorted(form["pages"].items()):
         start = _table_start(reply["page_text"])
         markup = "" if start is None and page_no == 1 else reply["page_text"][start:]
-        for row_no, cells in enumerate(_closed_rows(markup), 1):
+        for row_no, cells in enumerate(_table_rows(markup), 1):
             if len(cells) <= column or not re.fullmatch("[0-9๐-๙]{1,9}", number := cells[0]["text"].replace(".", "")):
                 continue
             rest = re.search("(?s)[0-9].*|\\Z", to_ascii(cells[column]["text"])).group()

@@ -5,14 +5,19 @@ import re
 import pytest
 
 from ballotmill import Election
+from ballotmill.operators.forms.images import prepared_pages
+from ballotmill.operators.joining import fits_broadcast
 from ballotmill.operators.results.rankings import top_results
+from ballotmill.operators.results.totals import vote_lines, with_line
 from ballotmill.plans.catalog import all_plans
+from ballotmill.sources.tables import read_table
 from ballotmill.vocabulary import LIST
 
 PLANS = all_plans()
 ROW_BY_ROW = ("recover_entry_counts", "word_mismatches", "cross_check_entries", "parse_tally_names", "read_tally_rows")
 TOP_K = ("catalog_form_scans", "load_vote_rows", "top_results_by_province", "top_units_in_subdistrict")
 JOINING = ("assemble_form_scores", "resolve_party_names", "count_progress", "supply_gap_map", "candidate_leaderboard")
+RARE_CASES_IN_PYTHON = {"_unpack_exactly", "_reduce_entities"}
 
 
 @pytest.fixture
@@ -29,7 +34,9 @@ def explained(settings, capsys):
 @pytest.mark.parametrize("name", ROW_BY_ROW + TOP_K + JOINING)
 def test_shape(spark, sample_dir, explained, name):
     plan = explained(PLANS[name](spark, sample_dir))
-    assert not re.search("Python|MapInArrow|CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange", plan)
+    assert not re.search("BatchEvalPython|MapInArrow|CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange", plan)
+    calls = re.findall(r"\) ArrowEvalPython\n.*\nArguments: \[(\w+)\(CASE WHEN", plan)
+    assert len(calls) == plan.count(") ArrowEvalPython") and set(calls) <= RARE_CASES_IN_PYTHON
     assert ("Exchange" not in plan) == (name in ROW_BY_ROW)
     assert name not in TOP_K or re.search(r"(row_number|rank)\(.*\), \d+, Partial", plan)
 
@@ -44,3 +51,24 @@ def test_selections_reach_the_scans(spark, sample_dir, explained):
     assert f"EqualTo(election_type,{LIST})" in plan and "In(area, [1,2])" in plan
     assert "ReadSchema: struct<lid:string,area:string>" in plan
     assert "source_file" not in plan and "candidates.parquet" not in plan
+
+
+def test_list_votes_are_not_shuffled_when_only_the_candidates_are_too_many(spark, sample_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    election = Election.from_folder(spark, sample_dir)
+    assert fits_broadcast(election.parties) and not fits_broadcast(election.candidates)
+    with_line(election, vote_lines(election).drop("election_type")).explain()
+    for_parties, for_candidates = re.split(r"(?m)^   \+- ", capsys.readouterr().out)
+    assert "party_key" in for_parties and "BroadcastHashJoin" in for_parties and "hashpartitioning" not in for_parties
+    assert "SortMergeJoin" in for_candidates and re.search(r"Filter .*isnotnull\(.*candidate_key", for_candidates)
+
+
+def test_raw_pixels_are_never_shuffled(spark, sample_dir, explained):
+    plan = explained(prepared_pages(read_table(spark, sample_dir, "form_scans")))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any(re.search(r"\b(pixels|rasters)#", columns) for columns in shuffled)
+
+
+def test_a_reply_is_parsed_once_however_it_is_filtered(spark, sample_dir, explained):
+    for name in ("failed_ocr_replies", "extract_score_rows"):
+        assert explained(PLANS[name](spark, sample_dir)).count("parseJson(concat([, body") == 1
