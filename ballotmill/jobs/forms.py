@@ -1,8 +1,5 @@
 """Jobs over tally forms. Each publishes its tables to a report folder in one commit, so it can be run again."""
 
-import logging
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +7,17 @@ from ballotmill.functions.paths import tally_path, tally_stem
 from ballotmill.operators.forms import coverage, entries, export, extraction, findings, images, replies, scans
 from ballotmill.operators.forms.extraction import SCANNED_FORM_KEY
 from ballotmill.operators.forms.verdicts import FORM_KEY
-from ballotmill.sources.file_tree import FileTree, is_writable
-from ballotmill.sources.table_set import Change, Snapshot, TableSet
+from ballotmill.operators.joining import matching
+from ballotmill.sources.file_tree import FileTree
+from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
 from ballotmill.vocabulary import BALLOTS, CHECK, CONST, LIST, SCORES
 
-log = logging.getLogger(__name__)
-
 
 def prepare_pages(form_scans: DataFrame, report_dir: str) -> Snapshot:
     """Publish `pages`: the needed pages of chosen forms as black-and-white PNGs, or the `problem` with each."""
     report = TableSet(form_scans.sparkSession, report_dir).begin()
-    report.replace("pages", images.binarize_pages(images.counted_rasters(form_scans)))
+    report.replace("pages", images.prepared_pages(form_scans))
     return report.commit()
 
 
@@ -45,14 +41,12 @@ def validate_entries(form_entries: DataFrame, report_dir: str) -> Snapshot:
 def export_forms(checked: DataFrame, csv_dir: str) -> DataFrame:
     """Write both CSV files of every form below `csv_dir`, replacing earlier ones, and return the files.
 
-    A file whose name no file system would take, or that would lie outside `csv_dir`, is not `written`.
+    A file that the file system refuses, as for the length of its name, is `packed` into the tree's table instead,
+    where the loader finds it under the same path.
     """
-    files = export.render_tally_files(checked)
-    files = checkpoint(files.withColumn("written", is_writable(F.col("file_path"))))
-    FileTree(checked.sparkSession, csv_dir).write(export.as_file_contents(files.where("written")))
-    if refused := files.where("NOT written").count():
-        log.warning("%d files were not written to %s: their paths are too long or lead outside it", refused, csv_dir)
-    return files
+    files = checkpoint(export.render_tally_files(checked))
+    stored = FileTree(checked.sparkSession, csv_dir).write(export.as_file_contents(files))
+    return files.join(stored, "file_path")
 
 
 def digitize_forms(
@@ -66,38 +60,34 @@ def digitize_forms(
 ) -> Snapshot:
     """Take forms from stored OCR replies to their CSV files. A bad verdict never holds a file back.
 
-    Party-list forms are read if `parties` is given, and constituency forms if `rosters` is. The report has
-    `failed_replies`, `skipped_forms`, the checked `entries`, their `findings`, a row per form in `forms`,
-    and the exported `files`.
+    Party-list forms are read if `parties` is given, and constituency forms if `rosters` is. Only the replies for
+    those forms are decoded, and each once. The report has their `failed_replies`, the `skipped_forms`, the checked
+    `entries`, their `findings`, a row per form in `forms`, and the exported `files`.
     """
     ballots = [ballot for ballot, template in ((LIST, parties), (CONST, rosters)) if template is not None]
     if not ballots:
         raise ValueError("give parties, rosters or both")
     spark = form_scans.sparkSession
     report = TableSet(spark, report_dir).begin()
-    decoded = replies.decode_replies(responses)
-    chosen = scans.chosen_forms(form_scans).where(F.col("election_type").isin(ballots))
-    forms = coverage.form_readiness(extraction.with_pages(chosen, replies.latest_readings(decoded)), rosters)
-
-    def digitize() -> None:
-        checked = _write_entries(report, forms, parties, rosters)
-        run_together(
-            spark,
-            lambda: report.replace("findings", findings.list_findings(checked, SCANNED_FORM_KEY)),
-            lambda: report.replace("forms", _form_summaries(checked)),
-            lambda: report.replace("files", export_forms(checked, csv_dir).drop("csv_text")),
-        )
-
-    run_together(spark, digitize, partial(report.replace, "failed_replies", replies.failed_replies(decoded)))
-    return report.commit()
-
-
-def _write_entries(report: Change, forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None) -> DataFrame:
-    with scratch_folder(report.spark) as scratch:
+    with scratch_folder(spark) as scratch:
+        chosen = scans.chosen_forms(form_scans).where(F.col("election_type").isin(ballots))
+        chosen = written(chosen, f"{scratch}/chosen")
+        needed = matching(responses, chosen.select("form_id"))
+        decoded = written(replies.decode_replies(needed), f"{scratch}/decoded")
+        forms = coverage.form_readiness(extraction.with_pages(chosen, replies.latest_readings(decoded)), rosters)
         forms = written(forms, f"{scratch}/forms")
-        skipped = forms.where("problem IS NOT NULL").select("form_id", "file_path", "problem", "missing_pages")
-        checked = entries.check_entries(extraction.extract_entries(forms.where("problem IS NULL"), parties, rosters))
-        return report.replace_all(entries=checked, skipped_forms=skipped)["entries"]
+        checked = report.replace_all(
+            entries=entries.check_entries(extraction.extract_entries(forms.where("problem IS NULL"), parties, rosters)),
+            skipped_forms=forms.where("problem IS NOT NULL").select("form_id", "file_path", "problem", "missing_pages"),
+            failed_replies=replies.failed_replies(decoded),
+        )["entries"]
+    run_together(
+        spark,
+        lambda: report.replace("findings", findings.list_findings(checked, SCANNED_FORM_KEY)),
+        lambda: report.replace("forms", _form_summaries(checked)),
+        lambda: report.replace("files", export_forms(checked, csv_dir).drop("csv_text")),
+    )
+    return report.commit()
 
 
 def _form_summaries(checked: DataFrame) -> DataFrame:

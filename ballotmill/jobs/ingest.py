@@ -11,7 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotmill.election import Election
+from ballotmill.functions.paths import folder_of
 from ballotmill.operators.loading import dimensions, facts, inspection
+from ballotmill.operators.loading.records import UNOPENED
+from ballotmill.operators.loading.summaries import with_fact_totals
 from ballotmill.sources.file_tree import FileSource
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Change, Snapshot
@@ -23,6 +27,9 @@ log = logging.getLogger(__name__)
 # The column that ties each table's rows to the file they were loaded from.
 LINEAGE_COLUMNS = {"ballot_stats": "source_file", "votes": "source_file", "processed_files": "filename"}
 
+# Up to this many names are pushed into the scans as a filter; more are joined.
+NAMES_IN_A_FILTER = 10
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -101,9 +108,11 @@ class Load:
         notes[note] = max(last, highest(added))
 
 
-def remove_files(change: Change, names: DataFrame) -> None:
-    """Remove the facts and ledger entries of the base names in the one column of `names`."""
-    removals = (partial(change.remove, table, names.toDF(column)) for table, column in LINEAGE_COLUMNS.items())
+def remove_files(change: Change, names: DataFrame | list[str]) -> None:
+    """Remove the facts and ledger entries of these base names, given as a list or as a table of one column."""
+    if isinstance(names, DataFrame) and len(few := names.take(NAMES_IN_A_FILTER + 1)) <= NAMES_IN_A_FILTER:
+        names = [name for (name,) in few if name is not None]
+    removals = (partial(change.remove, table, column, names) for table, column in LINEAGE_COLUMNS.items())
     run_together(change.spark, *removals)
 
 
@@ -134,6 +143,39 @@ def load_new_files(
         return load.finish()
 
 
+def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> DataFrame:
+    """`load_new_files`, with an account of every listed file.
+
+    Its `outcome` is ignored, known, bad_name, failed, duplicate or loaded. `fact_rows` are the facts that the store
+    then has under its base name, and `logged` its entries in the failure log, those of earlier runs included.
+    """
+    change, listing = store.begin(), source.listing()
+    ledger = change.base.read("processed_files")
+    with _staged(change, source.with_content(inspection.new_files(listing, ledger)), year, ("file_path",)) as load:
+        outcomes = checkpoint(inspection.load_outcomes(listing, ledger, load.batch))
+        stored = load.finish().snapshot
+    logged = stored.read("load_failures").groupBy("folder", "filename").agg(F.expr("int(count(*)) AS logged"))
+    outcomes = outcomes.withColumn("folder", folder_of("file_path")).join(logged, ["folder", "filename"], "left")
+    return with_fact_totals(outcomes, "filename", Election(stored.read), "source_file").selectExpr(
+        "file_path", "outcome", "stats_rows + vote_rows AS fact_rows", "coalesce(logged, 0) AS logged"
+    )
+
+
+def load_arrivals(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> LoadReport:
+    """`load_new_files` for a source that is looked at again and again. Of sound namesakes the earliest counts.
+
+    A file that fails for its name or content is logged once and left alone until it is modified.
+    """
+    change, version = store.begin(), ["file_path", "modified_at"]
+    files = inspection.new_files(source.listing(), change.base.read("processed_files"))
+    if "refused_versions" in change.base.parts:
+        files = files.join(change.base.read("refused_versions"), version, "left_anti")
+    with _staged(change, source.with_content(files), year, version[::-1]) as load:
+        if not (refused := load.batch.where(~F.col("error").startswith(UNOPENED))).isEmpty():
+            change.append("refused_versions", refused.select(version))
+        return load.finish()
+
+
 @contextmanager
 def begin_reload(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> Iterator[Load]:
     """Inspect the files edited since they were loaded. Of sound edits of one name, the latest counts."""

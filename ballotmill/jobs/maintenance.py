@@ -1,22 +1,25 @@
 """Repairs and upkeep of a store."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.jobs.ingest import LINEAGE_COLUMNS, remove_files
+from ballotmill.jobs.ingest import remove_files
 from ballotmill.operators.loading.dimensions import party_repairs
 from ballotmill.operators.loading.names import csv_files
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources.file_tree import FileSource
-from ballotmill.sources.store import Store
+from ballotmill.sources.store import FACTS, Store, ballot_shelf
 from ballotmill.sources.table_set import Snapshot
-from ballotmill.sources.workspace import checkpoint
+from ballotmill.sources.workspace import checkpoint, run_together
 from ballotmill.vocabulary import SCORES
 
+ROWS_PER_FILE = 10_000_000
 
-def delete_files(store: Store, names: DataFrame) -> Snapshot:
+
+def delete_files(store: Store, names: DataFrame | list[str]) -> Snapshot:
     """Remove everything loaded from these base names, so that they can be loaded again. Dimensions stay."""
     change = store.begin()
     remove_files(change, names)
@@ -25,7 +28,7 @@ def delete_files(store: Store, names: DataFrame) -> Snapshot:
 
 def delete_file(store: Store, name: str) -> Snapshot:
     """`delete_files` for one base name. An unknown name changes nothing."""
-    return delete_files(store, store.spark.range(1, numPartitions=1).select(F.explode(F.array(F.lit(name)))))
+    return delete_files(store, [name])
 
 
 def relink_candidates(store: Store, source: FileSource) -> Snapshot:
@@ -38,18 +41,20 @@ def relink_candidates(store: Store, source: FileSource) -> Snapshot:
     return change.commit()
 
 
-def compact(store: Store, names: Sequence[str] = STORE_TABLES) -> Snapshot:
-    """Rewrite tables that many small loads have scattered.
+def compact(store: Store, names: Sequence[str] = STORE_TABLES, rows_per_file: int = ROWS_PER_FILE) -> Snapshot:
+    """Rewrite the tables that many small loads have scattered over more data files than their rows call for.
 
-    Facts are sorted by ballot and source file, so that a query of one ballot skips the other's data and
-    deleting a file rewrites few data files.
+    Facts are ranged by ballot and source file, so that deleting a file afterwards rewrites a single data file.
     """
     change = store.begin()
 
-    def clustered(name: str) -> DataFrame:
+    def rewrite(name: str) -> None:
         table = change.base.read(name)
-        is_fact = LINEAGE_COLUMNS.get(name) == "source_file"
-        return table.orderBy(*(("election_type", "source_file") if is_fact else ()), table.columns[0])
+        order = [ballot_shelf(), "source_file"] if name in FACTS else [F.lit(0)]
+        rows, shelves = table.agg(F.count("*"), F.count_distinct(order[0])).first()
+        tasks = rows // rows_per_file + 1
+        if len(table.inputFiles()) > tasks + max(shelves - 1, 0):
+            change.replace(name, table.repartitionByRange(tasks, *order, table.columns[0]))
 
-    change.replace_all(**{name: clustered(name) for name in names})
+    run_together(store.spark, *(partial(rewrite, name) for name in names))
     return change.commit()

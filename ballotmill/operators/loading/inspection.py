@@ -10,11 +10,11 @@ from ballotmill import vocabulary as V
 from ballotmill.functions.numbers import lenient_int
 from ballotmill.functions.paths import base_name, folder_of
 from ballotmill.functions.text import text_array, trim
-from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.grouping import first_per_group
 from ballotmill.operators.joining import not_in
 from ballotmill.operators.loading.names import csv_files, is_csv, with_name_fields
 from ballotmill.operators.loading.records import with_records
-from ballotmill.operators.shaping import evaluated_once, union_all
+from ballotmill.operators.shaping import evaluated_once
 from ballotmill.schemas import MEASURES
 
 
@@ -116,22 +116,23 @@ def accepted_files(inspected: DataFrame, kind: str) -> DataFrame:
     return without_duplicates(inspected.where(F.isnull("error") & (F.col("file_kind") == kind)))
 
 
-def triage_outcomes(listing: DataFrame, ledger: DataFrame, inspected: DataFrame) -> DataFrame:
-    """Every file's `outcome`: ignored, known, bad_name, failed, duplicate or loaded. `inspected` has the new ones."""
-    first_sound = {"first_sound": (F.min, F.when(F.isnull("error"), F.col("file_path")))}
+def load_outcomes(listing: DataFrame, ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every file's `outcome`: ignored, known, bad_name, failed, duplicate or loaded.
+
+    `batch` has the inspected new files `without_duplicates`, so a new file that it lacks lost to a namesake.
+    """
+    known = ledger.selectExpr("filename", "true AS known")
+    files = listing.select("file_path", base_name("file_path").alias("filename")).join(known, "filename", "left")
     outcome = (
-        F.when(~F.col("name_parses"), "bad_name")
+        F.when(~is_csv(), "ignored")
+        .when(F.col("known"), "known")
+        .when(F.isnull("name_parses"), "duplicate")
+        .when(~F.col("name_parses"), "bad_name")
         .when(F.isnotnull("error"), "failed")
-        .when(F.expr("file_path > first_sound"), "duplicate")
         .otherwise("loaded")
     )
-    judged = with_group_values(inspected, ["filename"], "file_path", first_sound)
-    known = csv_files(listing).join(ledger.select("filename"), "filename", "left_semi")
-    return union_all(
-        judged.select("file_path", outcome.alias("outcome")),
-        known.select("file_path", F.lit("known").alias("outcome")),
-        listing.where(~is_csv()).select("file_path", F.lit("ignored").alias("outcome")),
-    ).select("file_path", base_name("file_path").alias("filename"), "outcome")
+    files = files.join(batch.select("file_path", "name_parses", "error"), "file_path", "left")
+    return files.select("file_path", "filename", outcome.alias("outcome"))
 
 
 def failure_log(inspected: DataFrame) -> DataFrame:

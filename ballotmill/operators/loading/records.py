@@ -10,12 +10,15 @@ from ballotmill.functions.text import text_array
 from ballotmill.operators.shaping import evaluated_once
 from ballotmill.vocabulary import CSV_HEADERS
 
+UNOPENED = "the file cannot be opened"
+
 
 @cache
 def _reading_steps() -> tuple[dict[str, Column], ...]:
     text, lines, header = F.col("text"), F.col("lines"), F.col("header")
     read_error = (
-        F.when(text.isNull(), "not valid UTF-8")
+        F.when(F.isnull("content"), F.concat_ws(": ", F.lit(UNOPENED), "open_error"))
+        .when(text.isNull(), "not valid UTF-8")
         .when(lines.isNull(), "a quoted field is never closed")
         .when(header.isNull(), "no header record")
         .when(F.exists(lines, lambda line: F.size(line) > F.size(header)), "a record is longer than the header")
@@ -44,9 +47,12 @@ def with_records(files: DataFrame) -> DataFrame:
     A record has a text field for every known column: null if the file lacks that column, empty if the record
     is short. A file stays one row, so it can be judged as a whole without a shuffle.
     """
+    if "open_error" not in files.columns:
+        files = files.withColumn("open_error", F.lit(None).cast("string"))
     for columns in _reading_steps():
         files = files.withColumns(columns)
-    return evaluated_once(files.drop("content", "text", "lines", "indexes"), "header", "read_error", "records")
+    files = files.drop("content", "open_error", "text", "lines", "indexes")
+    return evaluated_once(files, "header", "read_error", "records")
 
 
 def numbered_records(files: DataFrame, records: str, *columns: str) -> DataFrame:

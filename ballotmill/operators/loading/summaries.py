@@ -83,3 +83,30 @@ def store_status(election: Election) -> DataFrame:
     }
     rows = union_all(*(table.selectExpr(f"1 AS {name}") for name, table in counted.items()))
     return rows.selectExpr(*(f"count({name}) AS {name}" for name in counted))
+
+
+def table_checksums(election: Election) -> DataFrame:
+    """Per store table, the sum of its rows' CRC-32 modulo 2^63, which no reordering changes.
+
+    A row is its values joined by "|", with null as "<null>" and a timestamp as microseconds since 1970.
+    """
+
+    def checksum(name: str) -> DataFrame:
+        table = election.table(name)
+        values = (F.unix_micros(column) if kind == "timestamp" else F.col(column) for column, kind in table.dtypes)
+        text = F.concat_ws("|", *(F.coalesce(value.cast("string"), F.lit("<null>")) for value in values))
+        total = F.coalesce(F.sum(F.crc32(text).cast("decimal(20, 0)")), F.lit(0)) % F.expr(f"{2**63}BD")
+        return table.select(F.lit(name).alias("table_name"), total.cast("bigint").alias("checksum"))
+
+    return union_all(*map(checksum, STORE_TABLES))
+
+
+def compaction_report(before: Election, after: Election) -> DataFrame:
+    """Each table's rows and data files before and after, and the `checksum` of what it now holds."""
+    report = table_checksums(after)
+    for when, election in {"before": before, "after": after}.items():
+        counts = [len(election.table(name).inputFiles()) for name in STORE_TABLES]
+        files = F.map_from_arrays(F.lit(list(STORE_TABLES)), F.lit(counts))
+        sizes = table_sizes(election).withColumnRenamed("rows", f"rows_{when}")
+        report = union_all(report, sizes.withColumn(f"files_{when}", files[F.col("table_name")]))
+    return summed(report, ["table_name"], ["rows_before", "rows_after", "checksum", "files_before", "files_after"])

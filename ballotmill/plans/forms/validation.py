@@ -82,4 +82,4 @@ def validate_forms(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def export_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each form's check and score CSV under the names and layouts that the loader reads. One row per file."""
-    return export_forms(settled_entries(spark, data_dir), out_dir or new_folder(spark, "export")).drop("written")
+    return export_forms(settled_entries(spark, data_dir), out_dir or new_folder(spark, "export")).drop("packed")

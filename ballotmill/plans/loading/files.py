@@ -32,8 +32,8 @@ def triage_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     log = TableSet(spark, out_dir or new_folder(spark, "triage")).begin()
     log.append("load_failures", inspection.failure_log(inspected))
     log.commit()
-    listing = read_table(spark, data_dir, "tally_files")
-    return inspection.triage_outcomes(listing, open_election(spark, data_dir).ledger, inspected)
+    listing, ledger = read_table(spark, data_dir, "tally_files"), open_election(spark, data_dir).ledger
+    return inspection.load_outcomes(listing, ledger, inspection.without_duplicates(inspected))
 
 
 def load_ballot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,32 +3,42 @@
 Spark's binaryFile source holds the whole listing in one process, reads a file before a join can rule it
 out, and passes over empty files and names that start with "_" or "."; its writers cannot name their files.
 Tasks here use Arrow's file systems, so the tree may be a shared mount or lie on HDFS, S3 or GCS.
+
+A Thai letter takes three bytes, so an ordinary tally file's name can exceed what a file system allows. Such a file is
+kept as a row of a table in the tree's folder `_packed`, and is listed and read like any other.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial, reduce
+from itertools import batched
 from typing import Protocol
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
+from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import spread
-from ballotmill.sources.workspace import new_folder, written
+from ballotmill.sources.workspace import checkpoint, new_folder, written
 
 Batches = Iterator[pa.RecordBatch]
 
+PACKED_FOLDER = "_packed"
+
 _ENTRY = "file_path string, modified_at timestamp, is_folder boolean"
 _ARROW_ENTRY = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 _BATCH_BYTES = 32 << 20
-_LONGEST_NAME_BYTES = 255
+_BATCH_ENTRIES = 10_000
 
 
 class FileSource(Protocol):
@@ -38,7 +48,7 @@ class FileSource(Protocol):
         """One row per file, with at least its relative file_path and modified_at."""
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        """Rows of the listing with their bytes in `content`."""
+        """Rows of the listing with their bytes in `content`, which is null if a file cannot be opened."""
 
 
 class PackedFiles:
@@ -60,6 +70,7 @@ class FileTree:
     def __init__(self, spark: SparkSession, root: str, tasks: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, root)
+        self._packed = TableSet(spark, f"{self._folder.path}/{PACKED_FOLDER}", {"files": SCHEMAS["tally_files"]})
         self._tasks = tasks or spark.sparkContext.defaultParallelism
 
     def listing(self) -> DataFrame:
@@ -75,23 +86,32 @@ class FileTree:
             entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)
             levels.append(written(entries, f"{saved}/{len(levels)}"))
             folders = levels[-1].where("is_folder").repartition(self._tasks, "file_path")
-        return reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder").drop("is_folder")
+        files = reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder").drop("is_folder")
+        packed = self._packed.read("files")
+        return files.join(packed, "file_path", "left_anti").unionByName(packed, allowMissingColumns=True)
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+        """A file that has vanished or cannot be read gets the reason in `open_error`, and the others go on."""
+        schema = files.withColumn("open_error", F.lit(None).cast("string")).schema
         return files.repartition(self._tasks, "file_path").mapInArrow(partial(_fetch, self._folder.path), schema)
 
-    def write(self, files: DataFrame) -> int:
-        """Write each row's content to its file_path, replacing a file of that name, and return their number.
+    def write(self, files: DataFrame) -> DataFrame:
+        """Write each row's content to its file_path, replacing a file of that name. No file is ever left out.
 
-        A path for which `is_writable` is false fails the job.
+        Returns each file_path, and whether it is `packed` because the file system refused it or the path leads
+        out of the tree.
         """
         self._folder.make()
-        path = F.col("file_path")
-        refusal = F.raise_error(F.concat(F.lit("cannot write a file named "), path))
-        checked = files.select(F.when(is_writable(path), path).otherwise(refusal).alias("file_path"), "content")
-        spread = checked.repartition(self._tasks, "file_path")
-        return spread.mapInArrow(partial(_store, self._folder.path), "file_path string").count()
+        files = files.select("file_path", "content").repartition(self._tasks, "file_path")
+        left = checkpoint(files.mapInArrow(partial(_store, self._folder.path), "file_path string, content binary"))
+        change = self._packed.begin()
+        change.remove("files", "file_path", left.select("file_path"))
+        if not (refused := left.where("content IS NOT NULL")).isEmpty():
+            change.append("files", refused.withColumn("modified_at", F.now()))
+            change.commit()
+        elif change.base.version:
+            change.commit()
+        return left.selectExpr("file_path", "content IS NOT NULL AS packed")
 
 
 def open_files(spark: SparkSession, location: str) -> FileSource:
@@ -104,56 +124,86 @@ def open_files(spark: SparkSession, location: str) -> FileSource:
     return FileTree(spark, location)
 
 
-def is_writable(path: Column) -> Column:
-    """Whether a relative path taken from data stays inside its tree and has names that file systems accept."""
-    misfit = F.exists(F.split(path, "/"), lambda name: (name == "..") | (F.octet_length(name) > _LONGEST_NAME_BYTES))
-    return ~misfit & ~path.contains("\0")
-
-
 def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system for a Hadoop path, and the prefix of everything below that path."""
     system, base = arrow_location(root)
     return system, base.rstrip("/") + "/"
 
 
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, dt.datetime, bool]]:
+    """(name, modified_at, is_folder). A mounted folder is streamed; Arrow can only list one whole."""
+    if not isinstance(system, arrow_fs.LocalFileSystem):
+        for entry in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
+            yield entry.base_name, entry.mtime, not entry.is_file
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                status = entry.stat(follow_symlinks=entry.is_file())
+                yield entry.name, dt.datetime.fromtimestamp(status.st_mtime, dt.UTC), entry.is_dir()
+
+
 def _open_folders(root: str, batches: Batches) -> Batches:
     system, base = _connect(root)
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            found = system.get_file_info(arrow_fs.FileSelector(base + folder))
-            found = [entry for entry in found if entry.is_file or entry.type == arrow_fs.FileType.Directory]
-            columns = {
-                "file_path": [entry.path.removeprefix(base) for entry in found],
-                "modified_at": [entry.mtime for entry in found],
-                "is_folder": [not entry.is_file for entry in found],
-            }
-            yield pa.record_batch(columns, schema=_ARROW_ENTRY)
+    entries = (
+        (posixpath.join(folder, name), *details)
+        for batch in batches
+        for folder in batch["file_path"].to_pylist()
+        for name, *details in _entries(system, base + folder)
+        if folder or name != PACKED_FOLDER
+    )
+    for some in batched(entries, _BATCH_ENTRIES):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ARROW_ENTRY)
 
 
 def _fetch(root: str, batches: Batches) -> Batches:
     system, base = _connect(root)
-    for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
+
+    def read(path: str) -> tuple[bytes | None, str | None]:
+        try:
             with system.open_input_stream(base + path, compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
+                return stream.read(), None
+        except OSError as error:
+            return None, os.strerror(error.errno) if error.errno else str(error)
+
+    for batch in batches:
+        fetched, size = [], 0
+        for done, (path, packed) in enumerate(zip(batch["file_path"].to_pylist(), batch["content"]), start=1):
+            fetched.append((packed.as_py(), None) if packed.is_valid else read(path))
+            size += len(fetched[-1][0] or b"")
             if size >= _BATCH_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+                contents, errors = zip(*fetched)
+                rows = batch.slice(done - len(fetched), len(fetched))
+                rows = rows.set_column(rows.column_names.index("content"), "content", pa.array(contents, pa.binary()))
+                yield rows.append_column("open_error", pa.array(errors, pa.string()))
+                fetched, size = [], 0
 
 
 def _store(root: str, batches: Batches) -> Batches:
-    """Each file is written under a draft name and then renamed, so a lost task never leaves half of one."""
+    """Write the files, and give back the content of only those that could not be written."""
     system, base = _connect(root)
     for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            target = posixpath.normpath(base + path)
-            folder = posixpath.dirname(target)
-            system.create_dir(folder)
-            draft = f"{folder}/.{uuid4().hex}.draft"
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(draft, target)
-        yield batch.select(["file_path"])
+        files = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
+        left = [None if _try_to_write(system, base, path, content) else content for path, content in files]
+        yield pa.record_batch({"file_path": batch["file_path"], "content": pa.array(left, pa.binary())})
+
+
+def _try_to_write(system: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> bool:
+    """The file is written under a draft name and then renamed, so a lost task never leaves half of one."""
+    if ".." in path.split("/") or "\0" in path:
+        return False
+    target = posixpath.normpath(base + path)
+    folder = posixpath.dirname(target)
+    try:
+        system.create_dir(folder)
+    except OSError:
+        return False
+    draft = f"{folder}/.{uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    try:
+        system.move(draft, target)
+    except OSError:
+        system.delete_file(draft)
+        return False
+    return True

@@ -26,6 +26,9 @@ class Folder:
     def names_in(self, name: str) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or ())
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 

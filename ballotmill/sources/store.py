@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.schemas import SCHEMAS, STORE_TABLES
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import empty_table, table_path
+from ballotmill.vocabulary import BALLOTS
+
+FACTS = ("ballot_stats", "votes")
+
+
+def ballot_shelf() -> Column:
+    """A number for each ballot, and 0 for any other election_type."""
+    return F.array_position(F.lit(list(BALLOTS)), F.col("election_type"))
 
 
 class Store(TableSet):
@@ -19,8 +28,21 @@ class Store(TableSet):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, {name: SCHEMAS[name] for name in (*STORE_TABLES, "load_failures")})
 
+    def write_part(self, name: str, rows: DataFrame, path: str) -> None:
+        """Facts go into one data file per task and ballot, sorted by source file.
+
+        Parquet's statistics then let a query of one ballot skip the other, and a correction find its few pages.
+        """
+        if name not in FACTS:
+            return super().write_part(name, rows, path)
+        shelved = rows.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
+        return shelved.write.partitionBy("shelf").parquet(path)
+
     def initialise(self) -> list[str]:
-        """Create the tables that are absent, empty, and return their names. Existing tables stay as they are."""
+        """Create the tables that are absent, empty, and return their names.
+
+        Existing tables stay as they are, also plain `<name>.parquet` ones that already lie in the folder.
+        """
         change = self.begin()
         absent = [name for name in STORE_TABLES if name not in change.base.parts]
         change.replace_all(**{name: empty_table(self.spark, SCHEMAS[name]) for name in absent})

@@ -1,8 +1,8 @@
 """Parquet tables that change together or not at all.
 
-A change writes new Parquet folders and then one small commit file, which lists the parts of every table.
-Readers follow the newest commit file, so they never see what an unfinished change wrote. Nothing is
-overwritten or removed. There must be one writer at a time.
+A change writes new Parquet folders and then one small commit file, which lists these parts of every table, and
+the few data files in them that have since been rewritten. Readers follow the newest commit file, so they never
+see what an unfinished change wrote. Nothing is overwritten or deleted. There must be one writer at a time.
 
     <root>/<table>/<id>/part-*.parquet
     <root>/_commits/<version>.json
@@ -16,13 +16,13 @@ from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotmill.sources.filesystem import Folder, literal_path, path_of_uri
 from ballotmill.sources.tables import conformed, empty_table
-from ballotmill.sources.workspace import run_together, written
+from ballotmill.sources.workspace import run_together
 
 _OWN = "./"
 
@@ -31,6 +31,11 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def data_file() -> Column:
+    """The data file that a row was read from, by the last two levels of its URI, which a move does not change."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
 class TableSet:
     """The tables below `root`. Those named in `schemas` keep that schema and read as empty until written."""
 
@@ -42,14 +47,22 @@ class TableSet:
     def exists(self) -> bool:
         return self.folder.exists(_commit_file(1))
 
-    def snapshot(self) -> Snapshot:
-        """The tables as of the newest commit. Later changes do not affect it."""
-        version = self._newest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a commit, by default the newest. Later changes do not affect it."""
+        version = self._newest_version() if version is None else version
         if version == 0:
-            return Snapshot(self, schemas=self.schemas)
+            return Snapshot(self, parts=self.first_parts(), schemas=self.schemas)
         commit = json.loads(self.folder.read_text(_commit_file(version)))
-        schemas = {name: StructType.fromJson(schema) for name, schema in commit["schemas"].items()}
-        return Snapshot(self, version, commit["parts"], self.schemas | schemas, commit["notes"])
+        schemas = self.schemas | {name: StructType.fromJson(schema) for name, schema in commit["schemas"].items()}
+        return Snapshot(self, version, commit["parts"], schemas, commit["notes"], commit.get("removed", {}))
+
+    def first_parts(self) -> dict[str, list[str]]:
+        """Before the first commit, the tables are the plain `<name>.parquet` that lie in the root."""
+        return {name: [f"{_OWN}{name}.parquet"] for name in self.schemas if self.folder.exists(f"{name}.parquet")}
+
+    def write_part(self, name: str, rows: DataFrame, path: str) -> None:
+        """Write a new part of the named table."""
+        rows.write.parquet(path)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -71,13 +84,17 @@ class TableSet:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table set. `notes` are small values that writers keep in step with the data."""
+    """One version of a table set. `notes` are small values that writers keep in step with the data.
+
+    `removed` names, per part, each `data_file` that no longer counts.
+    """
 
     tables: TableSet
     version: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
+    removed: dict[str, list[str]] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         if name not in self.schemas:
@@ -85,11 +102,15 @@ class Snapshot:
         return self.read_parts(name, self.parts.get(name, []))
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        spark, root = self.tables.spark, self.tables.folder.path
         if not parts:
-            return empty_table(spark, self.schemas[name])
-        paths = (f"{root}/{part.removeprefix(_OWN)}" if part.startswith(_OWN) else part for part in parts)
-        return spark.read.schema(self.schemas[name]).parquet(*map(literal_path, paths))
+            return empty_table(self.tables.spark, self.schemas[name])
+        reader = self.tables.spark.read.schema(self.schemas[name]).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(literal_path(self.path_of(part)) for part in parts))
+        removed = [file for part in parts for file in self.removed.get(part, ())]
+        return rows.where(~data_file().isin(removed)) if removed else rows
+
+    def path_of(self, part: str) -> str:
+        return f"{self.tables.folder.path}/{part.removeprefix(_OWN)}" if part.startswith(_OWN) else part
 
     def unused_parts(self) -> list[str]:
         """Data folders that this version does not read: those of older versions and of unfinished changes."""
@@ -112,16 +133,18 @@ class Change:
         self._folder = base.tables.folder
         self._schemas = dict(base.schemas)
         self._kept = dict(base.parts)
+        self._removed = dict(base.removed)
         self._added: dict[str, list[str]] = {}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, for later steps to read."""
         if name in self.base.tables.schemas:
             rows = conformed(rows, self.base.tables.schemas[name])
-        part = f"{name}/{uuid4().hex}"
-        rows = written(rows, f"{self._folder.path}/{part}")
+        part = f"{_OWN}{name}/{uuid4().hex}"
+        self.base.tables.write_part(name, rows, self.base.path_of(part))
+        rows = Snapshot(self.base.tables, schemas={name: rows.schema}).read_parts(name, [part])
         self._schemas[name] = rows.schema
-        self._added.setdefault(name, []).append(_OWN + part)
+        self._added.setdefault(name, []).append(part)
         return rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -141,25 +164,35 @@ class Change:
             raise FileNotFoundError(f"{data.path} does not exist")
         self._added.setdefault(name, []).append(data.path)
 
-    def remove(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows of `base` that match `keys`, rewriting only the data files that hold any.
+    def remove(self, name: str, column: str, values: DataFrame | list) -> None:
+        """Take out the rows of `base` that have one of the values, rewriting only the data files that hold any.
 
-        Only the names of data files are collected, which Spark holds in this process anyway.
+        A list of values is pushed into the scan. Only the names of the rewritten files are collected.
         """
-        table = self.base.read(name)
-        files = {path_of_uri(uri) for uri in table.inputFiles()}
-        if not files:
+        if not (parts := self.base.parts.get(name)):
             return
-        keys_by_file = table.select(*keys.columns, F.col("_metadata.file_path").alias("data_file")).distinct()
-        hits = keys_by_file.join(keys, keys.columns, "left_semi").select("data_file").distinct()
-        touched = sorted(path_of_uri(hit.data_file) for hit in hits.collect())
+
+        def having(rows: DataFrame, wanted: bool) -> DataFrame:
+            if isinstance(values, list):
+                listed = F.col(column).isin(values)
+                return rows.where(listed if wanted else F.isnull(column) | ~listed)
+            return rows.join(values.toDF(column), column, "left_semi" if wanted else "left_anti")
+
+        by_file = self.base.read(name).select(column, "_metadata.file_path", data_file().alias("data_file")).distinct()
+        hits = having(by_file.toDF(column, "data_uri", "data_file"), True).drop(column).distinct().collect()
+        touched = {path_of_uri(uri): file for uri, file in sorted(hits)}
         if touched:
-            self.append(name, self.base.read_parts(name, touched).join(keys, keys.columns, "left_anti"))
-            self._kept[name] = sorted(map(self._as_part, files.difference(touched)))
+            self.append(name, having(self.base.read_parts(name, list(touched)), False))
+        for part in parts:
+            path = self.base.path_of(part)
+            if own := [file for place, file in touched.items() if f"{place}/".startswith(f"{path}/")]:
+                self._removed[part] = self._removed.get(part, []) + own
+                if path in touched or (part.startswith(f"{_OWN}{name}/") and self._is_used_up(part)):
+                    self._kept[name] = [other for other in self._kept[name] if other != part]
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Add rows, and take out those of `base` that have one of their keys."""
-        self.remove(name, self.append(name, rows).select(key))
+        self.remove(name, key, self.append(name, rows).select(key))
 
     def commit(self) -> Snapshot:
         """Publish all steps at once. Raises FileExistsError if another change was committed since `base`."""
@@ -169,11 +202,10 @@ class Change:
             return self.base
         version = self.base.version + 1
         schemas = {name: self._schemas[name].jsonValue() for name in names}
-        commit = {"parts": parts, "schemas": schemas, "notes": self.notes}
+        removed = {part: self._removed[part] for own in parts.values() for part in own if part in self._removed}
+        commit = {"parts": parts, "removed": removed, "schemas": schemas, "notes": self.notes}
         self._folder.create_text(_commit_file(version), json.dumps(commit))
-        return Snapshot(self.base.tables, version, parts, dict(self._schemas), dict(self.notes))
+        return Snapshot(self.base.tables, version, parts, dict(self._schemas), dict(self.notes), removed)
 
-    def _as_part(self, path: str) -> str:
-        """Own files are listed relative to the root, so that the folder can be moved."""
-        root = f"{self._folder.path}/"
-        return _OWN + path.removeprefix(root) if path.startswith(root) else path
+    def _is_used_up(self, part: str) -> bool:
+        return len(self._removed[part]) == self._folder.count_matches(f"{part.removeprefix(_OWN)}/{{part-*,*/part-*}}")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotmill.election import Election
-from ballotmill.jobs.ingest import load_new_files
+from ballotmill.jobs.ingest import load_arrivals, load_new_files
 from ballotmill.operators.audits.reconciliation import unit_status
 from ballotmill.operators.forms import coverage, entries, extraction, replies, scans, verdicts
 from ballotmill.operators.results.totals import UNIT_KEY, party_sums
-from ballotmill.sources.file_tree import PackedFiles
+from ballotmill.sources.file_tree import FileTree, PackedFiles
 from ballotmill.sources.store import Store
-from ballotmill.sources.workspace import scratch_folder, written
+from ballotmill.sources.workspace import new_folder, scratch_folder, written
 from ballotmill.streaming.result_table import ResultTable, start_batches
 from ballotmill.vocabulary import DEFAULT_YEAR
 
@@ -31,6 +31,17 @@ def ingest_arriving_files(
     return start_batches(files, load, f"{store.folder.path}/_stream", every)
 
 
+def follow_folder(folder: str, store: Store, year: str = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
+    """Load the CSV files that arrive at any depth below a folder.
+
+    Spark's file source would pass over empty files and names that start with "_" or ".", and never deliver a
+    mended file again. So the stream is only a clock, and on each tick the executors list the tree.
+    """
+    tree = FileTree(store.spark, folder)
+    clock = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_batches(clock, lambda *_: load_arrivals(store, tree, year), new_folder(store.spark, "clock"), every)
+
+
 class OcrHealth(ResultTable):
     """Hourly volume and failures of the OCR service. A late reply updates its own hour; a repeat counts once."""
 
@@ -73,8 +84,8 @@ class PartyTotals(ResultTable):
 class FormVerdicts(ResultTable):
     """The verdict of each form whose pages are all read, renewed whenever a page is read again.
 
-    The state holds the latest text of at most three pages per form. Only forms that a batch touches are
-    extracted and diagnosed again.
+    A reply is parsed when it arrives, and the state holds just the counts of at most three pages per chosen form.
+    Only forms that a batch touches are diagnosed again. The choice of forms is made once, when the job starts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -88,7 +99,7 @@ class FormVerdicts(ResultTable):
         rosters: DataFrame,
         every: str | None = None,
     ) -> StreamingQuery:
-        chosen = scans.chosen_forms(form_scans)
+        chosen = written(scans.chosen_forms(form_scans), new_folder(form_scans.sparkSession, "chosen-forms"))
 
         def diagnose(readings: DataFrame, batch_id: int) -> None:
             with scratch_folder(readings.sparkSession) as scratch:
@@ -101,5 +112,8 @@ class FormVerdicts(ResultTable):
                 columns = ("form_id", "election_type", "total", "valid", "verdict", "completed_at")
                 self.upsert(judged.join(completion, "form_id").select(*columns), batch_id)
 
-        readings = replies.latest_readings(replies.decode_replies(responses))
+        pages = replies.decode_replies(responses).where("outcome = 'ok'")
+        pages = pages.join(chosen.select("form_id", "election_type", "needed_pages"), "form_id")
+        pages = extraction.parse_pages(pages.where("page_no <= needed_pages"))
+        readings = replies.latest_readings(pages, extraction.PARSED_CONTENT)
         return start_batches(readings, diagnose, self.checkpoint_dir, every)

@@ -5,20 +5,22 @@ import shutil
 import time
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill.__main__ import main
 from ballotmill.jobs import ingest, maintenance
+from ballotmill.plans.results.rankings import party_leaderboard
 from ballotmill.schemas import STORE_TABLES
-from ballotmill.sources import workspace
+from ballotmill.sources import file_tree, workspace
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.filesystem import Folder, path_of_uri
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import TableSet
-from ballotmill.streaming.arrivals import file_stream
-from ballotmill.streaming.live import ingest_arriving_files
+from ballotmill.streaming.live import follow_folder
 from ballotmill.vocabulary import CHECK, CONST, LIST, SCORES
-from tests.support import columns_frame, files_below, values_of, write_files
+from tests.support import assert_same_rows, columns_frame, files_below, values_of, write_files
 
 # Made-up files of one unit.
 LIST_FILE, CONST_FILE = (f"ก_เขต1_ด_ต_1_{ballot}_{SCORES}.csv" for ballot in (LIST, CONST))
@@ -54,14 +56,62 @@ def votes_in(tables):
 def test_a_tree_gives_back_every_file_that_was_written(spark, folder):
     files = {"top.csv.gz": b"plain", "_a/.b/c:d/ก %20/_empty.csv": b"", "x/[y]*.csv": b"\xff" * 100_000}
     tree = FileTree(spark, str(folder))
-    assert tree.write(columns_frame(spark, file_path=list(files), content=list(files.values()))) == 3
+    stored = tree.write(columns_frame(spark, file_path=list(files), content=list(files.values())))
+    assert values_of(stored, "packed") == [False] * 3
     assert dict(values_of(tree.with_content(tree.listing()), "file_path", "content")) == files_below(folder) == files
 
 
-def test_a_tree_refuses_a_path_that_leaves_it(spark, tmp_path):
-    with pytest.raises(Exception, match="cannot write a file named"):
-        FileTree(spark, f"{tmp_path}/tree").write(columns_frame(spark, file_path=["a/../../x"], content=[b""]))
-    assert files_below(tmp_path) == {}
+def test_files_that_cannot_lie_in_the_tree_are_packed_and_replaced_there(spark, tmp_path):
+    tree, paths = FileTree(spark, f"{tmp_path}/tree"), ["a/../../x", "ยาว" * 100, "ยาว" * 100 + "/x", "nul\0"]
+    for content in (b"first", b"second"):
+        stored = tree.write(columns_frame(spark, file_path=paths, content=[content] * 4))
+        assert values_of(stored, "packed") == [True] * 4
+        read = values_of(tree.with_content(tree.listing()), "file_path", "content")
+        assert read == [(path, content) for path in sorted(paths)]
+    assert all(path.startswith("tree/_packed/") for path in files_below(tmp_path))
+
+
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "_BATCH_ENTRIES", 10)
+    write_files(tmp_path, {f"{number}.csv": b"" for number in range(25)})
+    batches = file_tree._open_folders(str(tmp_path), iter([pa.record_batch({"file_path": [""]})]))
+    assert [batch.num_rows for batch in batches] == [10, 10, 5]
+
+
+def test_a_file_that_vanishes_is_logged_and_loaded_when_it_is_back(store, tree, folder):
+    listing = tree.listing()
+    (folder / "files" / CHECK_FILE).unlink()
+    report = ingest.load_new_files(store, SimpleNamespace(listing=lambda: listing, with_content=tree.with_content))
+    assert (report.loaded_files, votes_in(store)) == (2, [0, 5, 7])
+    logged = values_of(store.read("load_failures"), "filename", "error")
+    assert logged == [(CHECK_FILE, "the file cannot be opened: No such file or directory")]
+
+    write_files(folder / "files", UNIT)
+    account = values_of(ingest.load_with_outcomes(store, tree), "outcome", "fact_rows", "logged")
+    assert account == [("known", 1, 0), ("known", 2, 0), ("loaded", 1, 1)]
+
+
+def test_initialising_a_folder_of_plain_tables_keeps_their_rows(spark, awkward_dir, store, folder):
+    os.makedirs(folder / "store")
+    for name in ("locations", "parties", "votes"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", folder / "store")
+    assert store.initialise() == ["candidates", "ballot_stats", "processed_files"]
+    assert_same_rows(party_leaderboard(spark, store.folder.path), party_leaderboard(spark, awkward_dir))
+
+
+def test_a_correction_costs_what_it_touches(spark, store, tree, monkeypatch, capsys):
+    loaded = ingest.load_new_files(store, tree).snapshot
+    ballots = loaded.read("votes").groupBy("_metadata.file_path").agg(F.collect_set("election_type").alias("ballots"))
+    assert values_of(ballots, "ballots") == [[LIST], [CONST]]
+
+    frame, collect = type(ballots), type(ballots).collect
+    with monkeypatch.context() as watching:
+        watching.setattr(frame, "collect", lambda rows: rows.explain("formatted") or collect(rows))
+        corrected = maintenance.delete_file(store, CONST_FILE)
+    assert f"EqualTo(source_file,{CONST_FILE})" in capsys.readouterr().out
+    assert votes_in(store) == [0, 7]
+    assert corrected.parts["votes"][:1] == loaded.parts["votes"]
+    assert store.folder.read_text("_commits/0000000002.json").count(".parquet") == 1
 
 
 def test_a_failed_file_is_retried_and_an_edited_one_reloaded(store, tree, folder):
@@ -110,7 +160,7 @@ def test_removal_rewrites_only_the_files_it_touches_and_a_copy_still_reads(spark
     change.commit()
     for _ in range(2):
         change = tables.begin()
-        change.remove("numbers", spark.range(4, 9))
+        change.remove("numbers", "id", spark.range(4, 9))
         assert change.commit().version == 2
     assert set(untouched) < set(tables.read("numbers").inputFiles())
     assert tables.snapshot().unused_parts() == [os.path.dirname(path_of_uri(touched))]
@@ -134,8 +184,12 @@ def test_versions_advance_one_by_one_and_a_stale_writer_is_refused(spark, folder
 
 def test_compaction_keeps_every_row_and_adopted_files_stay_untouched(store, awkward_dir):
     adopted = files_below(awkward_dir)
-    before = maintenance.delete_file(store.adopt(awkward_dir), "unlisted.csv")
+    maintenance.delete_file(store.adopt(awkward_dir), "unlisted.csv")
+    files = file_tree.open_files(store.spark, f"{awkward_dir}/tally_files.parquet")
+    before = ingest.load_new_files(store, files).snapshot
     after = maintenance.compact(store)
+    assert [len(after.read(name).inputFiles()) for name in STORE_TABLES] == [1, 1, 1, 3, 3, 1]
+    assert maintenance.compact(store).version == after.version
     for name in STORE_TABLES:
         assert values_of(after.read(name), *after.schemas[name].names) == values_of(
             before.read(name), *before.schemas[name].names
@@ -143,11 +197,17 @@ def test_compaction_keeps_every_row_and_adopted_files_stay_untouched(store, awkw
     assert files_below(awkward_dir) == adopted
 
 
-def test_arriving_csv_files_are_loaded_once_across_restarts(spark, store, folder):
-    for arrivals in (UNIT, {f"late/{LIST_FILE}": "หมายเลข,ชื่อพรรค,คะแนน\n1,x,99\n"}):
-        write_files(folder / "files", arrivals)
-        ingest_arriving_files(file_stream(spark, f"{folder}/files"), store).awaitTermination()
-        assert votes_in(store) == [0, 5, 7]
+def test_arriving_files_are_judged_once_whatever_their_name_or_size(store, folder):
+    def arrive(files):
+        write_files(folder / "files", files)
+        follow_folder(f"{folder}/files", store).awaitTermination()
+        assert values_of(store.read("load_failures"), "filename", "error") == [(f".{LIST_FILE}", "no header record")]
+        return votes_in(store)
+
+    assert arrive(UNIT | {f".{LIST_FILE}": ""}) == [0, 5, 7]
+    late = "หมายเลข,ชื่อพรรค,คะแนน\n1,x,99\n"
+    assert arrive({f"late/{LIST_FILE}": late, f"_late/_{LIST_FILE}": late}) == [0, 5, 7, 99]
+    assert arrive({f".{LIST_FILE}": late}) == [0, 5, 7, 99, 99]
 
 
 def test_command_line(spark, store, tree, folder, monkeypatch, capsys):

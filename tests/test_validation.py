@@ -1,10 +1,12 @@
 """Validation and export of read entries against their plain-Python versions."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
 
 from ballotmill.plans.forms import validation
+from ballotmill.sources.file_tree import PACKED_FOLDER, FileTree
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import BALLOTS, CONST, LIST
 from tests.plain import words
@@ -146,5 +148,9 @@ def test_export_writes_exact_files_and_a_rerun_replaces_them(spark, data_dir, by
     for path in tmp_path.rglob("*.csv"):
         path.write_text("stale")
     validation.export_tally_files(spark, data_dir, f"{tmp_path}/csv")
-    writable = [path for path in files if not path.startswith("../") and len(path.split("/")[-1].encode()) <= 255]
-    assert files_below(tmp_path) == {f"csv/{path}": files[path]["csv_text"].encode("utf-8-sig") for path in writable}
+    contents = {path: file["csv_text"].encode("utf-8-sig") for path, file in files.items()}
+    tree = FileTree(spark, f"{tmp_path}/csv")
+    assert values_of(tree.with_content(tree.listing()), "file_path", "content") == sorted(contents.items())
+    on_disk = {path: content for path, content in files_below(tmp_path).items() if f"csv/{PACKED_FOLDER}/" not in path}
+    fitting = (path for path in files if len(path.split("/")[-1].encode()) <= os.pathconf(tmp_path, "PC_NAME_MAX"))
+    assert on_disk == {f"csv/{path}": contents[path] for path in fitting if not path.startswith("../")}
