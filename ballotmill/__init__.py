@@ -1,7 +1,7 @@
 """Thai election tallies on Spark: from scanned forms to a checked store and its results."""
 
-from ballotmill.election import Election
+from ballotmill.election import Election, Selection
 from ballotmill.session import build_session
 from ballotmill.sources.store import Store
 
-__all__ = ["Election", "Store", "build_session"]
+__all__ = ["Election", "Selection", "Store", "build_session"]

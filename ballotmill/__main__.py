@@ -6,14 +6,23 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
+from ballotmill.election import EVERYTHING, Selection
 from ballotmill.jobs.commands import DATA_VARIABLE, STORE_VARIABLE, StoreConfig, run_store_command
-from ballotmill.jobs.publish import publish_maps, publish_overview
+from ballotmill.jobs.publish import VIEWS, publish_maps, publish_overview, publish_views
+from ballotmill.jobs.totals import refresh_totals
 from ballotmill.plans.catalog import all_plans
+from ballotmill.plans.inputs import open_election
 from ballotmill.session import build_session
 from ballotmill.sources.filesystem import Folder
 from ballotmill.sources.store import Store
-from ballotmill.sources.tables import read_coordinate_sheet
-from ballotmill.vocabulary import DEFAULT_YEAR
+from ballotmill.sources.tables import read_coordinate_sheet, table_path
+from ballotmill.sources.workspace import new_folder
+from ballotmill.vocabulary import CONST, DEFAULT_YEAR, DOMESTIC, FILTER_LEVELS, LIST, OUTSIDE, PLACE
+
+_BALLOTS = {"list": LIST, "constituency": CONST}
+_LOCATION_TYPES = {"domestic": DOMESTIC, "outside": OUTSIDE}
 
 
 def _store(options: argparse.Namespace) -> None:
@@ -24,26 +33,59 @@ def _store(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     config, spark = StoreConfig.from_environment(options.store), build_session()
-    election = Store(spark, config.store).election()
+    store = Store(spark, config.store)
+    election = store.election()
+    refresh_totals(store, options.out_dir)
     publish_overview(election, options.out_dir)
     if options.coordinates:
         publish_maps(election, read_coordinate_sheet(spark, options.coordinates), options.out_dir)
 
 
-def _run(options: argparse.Namespace) -> None:
-    plan = all_plans()[options.plan]
-    if options.out_dir and "out_dir" not in inspect.signature(plan).parameters:
-        sys.exit(f"{options.plan} writes nothing by itself; use --save to keep its result")
+def _selection(options: argparse.Namespace) -> Selection:
+    filters = {level: values for level in FILTER_LEVELS if (values := getattr(options, level))}
+    if "location_type" in filters:
+        filters["location_type"] = [_LOCATION_TYPES.get(name, name) for name in filters["location_type"]]
+    return Selection(_BALLOTS.get(options.ballot), filters)
+
+
+def _open_session(data_dir: str) -> SparkSession:
     spark = build_session()
-    if not Folder(spark, options.data_dir).exists():
-        raise FileNotFoundError(f"the folder {options.data_dir} does not exist")
-    result = plan(spark, options.data_dir, **({"out_dir": options.out_dir} if options.out_dir else {}))
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"the folder {data_dir} does not exist")
+    return spark
+
+
+def _run(options: argparse.Namespace) -> None:
+    plan, arguments = all_plans()[options.plan], {}
+    parameters = inspect.signature(plan).parameters
+    if options.out_dir:
+        if "out_dir" not in parameters:
+            sys.exit(f"{options.plan} writes nothing by itself; use --save to keep its result")
+        arguments["out_dir"] = options.out_dir
+    if (selection := _selection(options)) != EVERYTHING:
+        if "selection" not in parameters:
+            sys.exit(f"{options.plan} always covers all its data, and takes no ballot or filters")
+        arguments["selection"] = selection
+    result = plan(_open_session(options.data_dir), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=60)
 
 
+def _view(options: argparse.Namespace) -> None:
+    spark, is_map = _open_session(options.data_dir), options.view != "leaderboard"
+    election = open_election(spark, options.data_dir, _selection(options))
+    sheet_path = options.coordinates or table_path(options.data_dir, "coordinates")
+    sheet = read_coordinate_sheet(spark, sheet_path) if is_map else None
+    out_dir = options.out_dir or new_folder(spark, "view")
+    report = publish_views(election, sheet, {"selection": {}}, [options.view], out_dir)
+    columns = ["election_type", *((*PLACE, "lat", "lon") if is_map else ("position", "candidate")), "party", "amount"]
+    report.read("rows").select(columns).orderBy(columns).show(options.rows, truncate=60)
+    if is_map:
+        report.read("centers").selectExpr("election_type", "lat AS center_lat", "lon AS center_lon").show()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, plan in all_plans().items():
         print(f"{name:30} {inspect.getdoc(plan).splitlines()[0]}")
@@ -70,12 +112,26 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--coordinates", help="coordinate sheet as CSV or Parquet; without it, no maps")
     publish.set_defaults(command=_publish)
 
-    run = commands.add_parser("run", help="run one plan over a folder of Parquet tables")
+    selecting = argparse.ArgumentParser(add_help=False)
+    selecting.add_argument("--rows", type=int, default=20, help="rows to show")
+    selecting.add_argument("--ballot", choices=_BALLOTS, help="only this ballot (default: both)")
+    for level in FILTER_LEVELS:
+        values = " or ".join(_LOCATION_TYPES) if level == "location_type" else "one of these values"
+        option = f"--{level.replace('_', '-')}"
+        selecting.add_argument(option, nargs="+", action="extend", metavar="VALUE", help=f"locations with {values}")
+
+    view = commands.add_parser("view", parents=[selecting], help="show the leaderboard or a map for your own filters")
+    view.add_argument("view", choices=VIEWS)
+    view.add_argument("data_dir", help="a store, or a folder of Parquet tables")
+    view.add_argument("--coordinates", help="coordinate sheet as CSV or Parquet (default: that in the folder)")
+    view.add_argument("--out-dir", help="keep the view's rows and centre in this report folder")
+    view.set_defaults(command=_view)
+
+    run = commands.add_parser("run", parents=[selecting], help="run one plan over a folder of Parquet tables")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir")
     run.add_argument("--out-dir", help="where a plan that writes puts its store, report or files")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
-    run.add_argument("--rows", type=int, default=20, help="rows to show if the result is not saved")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the plans").set_defaults(command=_list)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cache, partial
+from dataclasses import dataclass, field, replace
+from functools import cache, cached_property, partial, reduce
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.functions.text import trim
+from ballotmill.operators.shaping import labels_that_apply
 from ballotmill.sources.tables import read_table
 from ballotmill.vocabulary import BALLOTS, FILTER_LEVELS, PLACE
 
@@ -29,6 +31,26 @@ def passes(filters: Filters) -> Column:
     return condition
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a user has chosen to see: one ballot or both, and lists of values for any of the filter levels."""
+
+    ballot: str | None = None
+    filters: Filters = field(default_factory=dict)
+
+
+EVERYTHING = Selection()
+
+
+@dataclass(frozen=True)
+class _Step:
+    """Something done to the locations. A filter remembers its `level` and `values`."""
+
+    apply: Callable[[DataFrame], DataFrame]
+    level: str | None = None
+    values: Sequence[str] = ()
+
+
 @dataclass(frozen=True, eq=False)
 class Election:
     """What every result and audit takes as input.
@@ -39,7 +61,7 @@ class Election:
 
     table: Callable[[str], DataFrame]
     ballots: tuple[str, ...] = BALLOTS
-    selected_locations: DataFrame | None = None
+    steps: tuple[_Step, ...] = ()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Election:
@@ -56,8 +78,22 @@ class Election:
         if ballot is not None and ballot not in BALLOTS:
             raise ValueError(f"unknown ballot {ballot!r}")
         ballots = tuple(selected for selected in self.ballots if ballot in (None, selected))
-        locations = self.locations.where(passes(filters)) if filters else self.selected_locations
-        return replace(self, ballots=ballots, selected_locations=locations)
+        conditions = {level: passes({level: values}) for level, values in filters.items()}
+        steps = (_Step(methodcaller("where", conditions[level]), level, values) for level, values in filters.items())
+        return replace(self, ballots=ballots)._then(*steps)
+
+    def filtered_values(self, level: str) -> set[str]:
+        """The values that filters name for a level; none if it is not filtered."""
+        return {value for step in self.steps if step.level == level for value in step.values}
+
+    def without_filter(self, level: str) -> Election:
+        """The same selection as if that level had never been filtered."""
+        return replace(self, steps=tuple(step for step in self.steps if step.level != level))
+
+    def per_filter_set(self, filter_sets: Mapping[str, Filters]) -> Election:
+        """Count each location once for every named set that it passes, with that name as `filter_name`."""
+        passed = labels_that_apply({name: passes(filters) for name, filters in filter_sets.items()})
+        return self.with_location_columns(filter_name=F.explode(passed))
 
     def with_tables(self, **tables: DataFrame) -> Election:
         """Stand other rows in for some tables, such as one batch of a stream for `votes`."""
@@ -69,7 +105,7 @@ class Election:
 
     def with_location_columns(self, **columns: Column) -> Election:
         """Add or replace columns to group by. They are computed once per location, not once per fact."""
-        return replace(self, selected_locations=self.locations.withColumns(columns))
+        return self._then(_Step(methodcaller("withColumns", columns)))
 
     def trimmed(self, *levels: str) -> Election:
         """Trim these levels, so that padded spellings of a name group together."""
@@ -77,11 +113,11 @@ class Election:
 
     def at_places(self) -> Election:
         """Keep the locations that lie in a place: a trimmed district and subdistrict, neither null."""
-        return replace(self, selected_locations=self.locations.dropna(subset=list(PLACE))).trimmed(*PLACE)
+        return self._then(_Step(methodcaller("dropna", subset=list(PLACE)))).trimmed(*PLACE)
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
-        return self.table("locations") if self.selected_locations is None else self.selected_locations
+        return reduce(lambda rows, step: step.apply(rows), self.steps, self.table("locations"))
 
     @property
     def parties(self) -> DataFrame:
@@ -103,5 +139,8 @@ class Election:
     def ballot_stats(self) -> DataFrame:
         return self._of_selected_ballots("ballot_stats")
 
+    def _then(self, *steps: _Step) -> Election:
+        return replace(self, steps=self.steps + steps)
+
     def _of_selected_ballots(self, name: str) -> DataFrame:
         return self.table(name).where(F.col("election_type").isin(list(self.ballots)))

@@ -1,14 +1,24 @@
 """Precomputed tables for a results site. Each job replaces its tables in one commit, so pages always agree."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ballotmill.election import Election
-from ballotmill.operators.results import maps, overview
+from ballotmill.election import Election, Filters
+from ballotmill.operators.results import maps, overview, rankings
 from ballotmill.operators.results.ballots import ballot_distribution
+from ballotmill.operators.shaping import union_all
 from ballotmill.sources.table_set import Snapshot, TableSet
+from ballotmill.sources.tables import empty_table
 from ballotmill.sources.workspace import checkpoint
 
+VIEWS = ("leaderboard", *maps.LAYERS)
+
+_VIEW_ROW = """filter_name string, election_type string, view_name string, position bigint, candidate string,
+    party string, district string, subdistrict string, lat double, lon double, amount double"""
+
 
 def publish_overview(election: Election, report_dir: str, top: int = 10) -> Snapshot:
     """Publish every selection's `leaderboards`, `top_results`, `overview` figures and `ballot_split`."""
@@ -32,3 +42,31 @@ def publish_maps(election: Election, sheet: DataFrame, report_dir: str) -> Snaps
         coverage=maps.map_coverage(layers, sheet, election.ballots),
     )
     return report.commit()
+
+
+def publish_views(
+    election: Election,
+    sheet: DataFrame | None,
+    filter_sets: Mapping[str, Filters],
+    views: Sequence[str],
+    report_dir: str,
+) -> Snapshot:
+    """Publish the `rows` of some `VIEWS` under each named filter set and, if any is a map, the maps' `centers`.
+
+    All sets share one pass over the facts per kind of view. Only maps need the coordinate `sheet`.
+    """
+    if unknown := set(views).difference(VIEWS):
+        raise ValueError(f"unknown views {sorted(unknown)}; choose from {', '.join(VIEWS)}")
+    spark, election = election.locations.sparkSession, election.per_filter_set(filter_sets)
+    tables, rows = {}, [empty_table(spark, StructType.fromDDL(_VIEW_ROW))]
+    if "leaderboard" in views:
+        ranked = rankings.leaderboard(election, ["filter_name"])
+        rows.append(ranked.selectExpr("*", "'leaderboard' AS view_name", "double(votes) AS amount"))
+    if drawn := [view for view in views if view in maps.LAYERS]:
+        layers = maps.map_layers(election, ["filter_name"]).where(F.col("layer").isin(drawn))
+        layers = checkpoint(layers.withColumnRenamed("layer", "view_name"))
+        rows.append(maps.on_map(layers, sheet))
+        tables["centers"] = maps.map_centers(layers, sheet, ["filter_name", "election_type", "view_name"])
+    report = TableSet(spark, report_dir).begin()
+    report.replace_all(rows=union_all(*rows).select(rows[0].columns), **tables)
+    return report.commit()

@@ -1,0 +1,82 @@
+"""Published party totals that follow a store at the cost of what has changed in it.
+
+Beside the totals, the report keeps the votes per constituency and ballot line, and the store version that they
+reflect. A refresh adds the vote rows that have come since and subtracts those that have gone. Parties are attached
+last, so relinking a candidate reads no votes at all; votes whose location is not known yet wait under its key.
+"""
+
+from collections.abc import Mapping
+from functools import cache
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.joining import join_summed
+from ballotmill.operators.results.totals import LINE_KEYS, VOTE_SUMS, vote_lines, with_party
+from ballotmill.operators.shaping import union_all
+from ballotmill.sources.store import Store
+from ballotmill.sources.table_set import Snapshot, TableSet, data_file
+from ballotmill.vocabulary import CONSTITUENCY
+
+TOTAL_KEY = (*CONSTITUENCY, "election_type", "pid")
+
+
+def refresh_totals(store: Store, report_dir: str) -> Snapshot:
+    """Bring `party_totals`, the located votes per `TOTAL_KEY`, up to date. Votes without a party have a null pid.
+
+    A report must always be refreshed from the same store.
+    """
+    report, now = TableSet(store.spark, report_dir).begin(), store.snapshot()
+    published = report.notes.get("store_version")
+    if published == now.version:
+        return report.base
+    election = Election(cache(now.read))
+    if published is None:
+        rows = vote_lines(election)
+    else:
+        then = store.snapshot(published)
+        come = vote_lines(election.with_tables(votes=_votes_only_in(now, then)))
+        gone = vote_lines(election.with_tables(votes=_votes_only_in(then, now)))
+        waiting = report.base.read("line_totals").where("province IS NULL").select(come.columns)
+        rows = union_all(come, _negated(gone), waiting)
+
+    locations = election.locations.selectExpr("lid AS location_key", *CONSTITUENCY)
+    rows = join_summed(rows.where("location_key IS NOT NULL"), locations, ["location_key"], VOTE_SUMS, "left")
+    rows = rows.withColumn("location_key", F.when(F.isnull("province"), F.col("location_key")))
+    if published is not None:
+        rows = rows.unionByName(report.base.read("line_totals").where("province IS NOT NULL"))
+    lines = summed(rows, [*CONSTITUENCY, "location_key", "election_type", *LINE_KEYS], VOTE_SUMS)
+    located = report.replace("line_totals", lines.where("vote_rows > 0")).where("province IS NOT NULL")
+
+    of_parties = with_party(election, located.select(*CONSTITUENCY, *LINE_KEYS, *VOTE_SUMS))
+    without_party = union_all(located, _negated(of_parties.drop("pid")))
+    totals = summed(union_all(of_parties, without_party), TOTAL_KEY, VOTE_SUMS)
+    report.replace("party_totals", totals.where("vote_rows > 0"))
+    report.notes["store_version"] = now.version
+    return report.commit()
+
+
+def movements(first: DataFrame, later: Mapping[str, DataFrame]) -> DataFrame:
+    """Per key that any of these successive totals has: `votes_before`, each named step's change, and `votes_after`."""
+    moments = [f"moment_{number}" for number in range(len(later) + 1)]
+    tables = zip(moments, (first, *later.values()))
+    rows = (totals.select(*TOTAL_KEY, F.col("votes").alias(moment)) for moment, totals in tables)
+    changes = (f"{after} - {before} AS {name}" for name, (before, after) in zip(later, pairwise(moments)))
+    sums = summed(union_all(*rows), TOTAL_KEY, moments).fillna(0, subset=moments)
+    return sums.selectExpr(*TOTAL_KEY, f"{moments[0]} AS votes_before", *changes, f"{moments[-1]} AS votes_after")
+
+
+def _negated(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: -F.col(name).cast("bigint") for name in VOTE_SUMS})
+
+
+def _votes_only_in(one: Snapshot, other: Snapshot) -> DataFrame:
+    """The rows of the vote files that one version reads and the other does not."""
+    parts, shared = one.parts.get("votes", []), set(other.parts.get("votes", []))
+    rows = one.read_parts("votes", [part for part in parts if part not in shared])
+    thinned = [part for part in parts if part in shared and other.removed.get(part) != one.removed.get(part)]
+    files = [file for part in thinned for file in set(other.removed.get(part, ())) - set(one.removed.get(part, ()))]
+    return rows.union(one.read_parts("votes", thinned).where(data_file().isin(files))) if files else rows

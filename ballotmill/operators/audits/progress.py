@@ -1,0 +1,55 @@
+"""How far each form has come on its way from the scanner to the store."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.functions.paths import LEVELS, folder_levels, is_unit_folder
+from ballotmill.functions.text import trim
+from ballotmill.operators.forms import extraction, replies, scans
+from ballotmill.operators.results.totals import unit_sums
+from ballotmill.operators.shaping import union_all
+from ballotmill.vocabulary import BALLOTS, CHECK, CONSTITUENCY, SCORES
+
+STAGES = ("scanned", "recognized", "extracted", "exported", "half_stored", "stored")
+
+
+def form_stages(
+    form_scans: DataFrame, responses: DataFrame, entries: DataFrame, loadable: DataFrame, election: Election
+) -> DataFrame:
+    """One row per form, that is per five trimmed levels and ballot, with the last `stage` that it shows a trace of.
+
+    `loadable` has the inspected files that the next load would accept. Every source becomes rows of one table, so
+    a single aggregation takes the place of five outer joins.
+    """
+
+    def traces(rows: DataFrame, **flags: Column | bool) -> DataFrame:
+        form = (*(trim(level).alias(level) for level in LEVELS), "election_type")
+        return rows.select(*form, *(F.lit(flag).alias(name) for name, flag in flags.items()))
+
+    readings = replies.latest_readings(replies.decode_replies(responses), content=())
+    scanned = extraction.with_pages(scans.chosen_forms(form_scans), readings)
+    read = entries.select("unit_folder", "election_type").distinct().where(is_unit_folder("unit_folder"))
+    stored = unit_sums(election.votes, election.ballot_stats).withColumnRenamed("location_key", "lid")
+    evidence = union_all(
+        traces(scanned, whole=F.expr("size(pages) = needed_pages")),
+        traces(read.withColumns(folder_levels("unit_folder")), read=True),
+        traces(loadable.where(F.col("file_kind").isin(CHECK, SCORES)), filed=True),
+        traces(stored.join(election.locations, "lid"), has_stats=F.isnotnull("valid"), has_votes=F.isnotnull("votes")),
+    )
+    stage = (
+        F.when(F.bool_or("has_stats") & F.bool_or("has_votes"), "stored")
+        .when(F.bool_or("has_stats") | F.bool_or("has_votes"), "half_stored")
+        .when(F.bool_or("filed"), "exported")
+        .when(F.bool_or("read"), "extracted")
+        .when(F.bool_or("whole"), "recognized")
+        .otherwise("scanned")
+    )
+    forms = evidence.where(F.col("election_type").isin(*BALLOTS)).groupBy(*LEVELS, "election_type")
+    return forms.agg(stage.alias("stage"))
+
+
+def stage_counts(stages: DataFrame) -> DataFrame:
+    """Per constituency and ballot, the number of `forms`, and of those at each of the `STAGES`."""
+    counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES)
+    return stages.groupBy(*CONSTITUENCY, "election_type").agg(F.count("*").alias("forms"), *counts)

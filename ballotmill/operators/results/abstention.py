@@ -12,6 +12,7 @@ from ballotmill.operators.grouping import numbered, summed, top_per_group
 from ballotmill.operators.results.levels import per_level
 from ballotmill.operators.results.totals import ballot_sums, located_ballots
 from ballotmill.operators.shaping import one_row_each
+from ballotmill.vocabulary import OUTSIDE
 
 ABSTENTION = {"blank": "blank", "no_show": "eligible - turnout"}
 RANKED_LEVELS = ("area", "district", "subdistrict", "unit")
@@ -40,9 +41,12 @@ def abstention_by_level(
 def top_units(
     election: Election, within: Sequence[str] = (), measures: Sequence[str] = tuple(ABSTENTION), k: int = 10
 ) -> DataFrame:
-    """The k unit labels with the greatest `amount` per ballot, measure and group. On a tie "2" precedes "10"."""
+    """The k unit labels with the greatest `amount` per ballot, measure and group. On a tie "2" precedes "10".
+
+    A unit filter is ignored, so that the selected units can be seen among their neighbours.
+    """
     group = ["election_type", *within]
-    sums = ballot_sums(election.trimmed("unit"), [*within, "unit"])
+    sums = ballot_sums(election.without_filter("unit").trimmed("unit"), [*within, "unit"])
     amounts = sums.select(*group, "unit", _per_measure(measures, "amount"))
     return top_per_group(amounts, [*group, "measure"], [F.desc("amount"), unit_order("unit"), "unit"], k)
 
@@ -64,3 +68,17 @@ def top_subdistricts(
     )
     averages = totals.withColumn("per_unit", average(F.col("total"), F.col("units")))
     return top_per_group(averages, [*group, "measure"], [F.desc("per_unit"), F.asc_nulls_last("subdistrict")], k)
+
+
+def drill_down(election: Election, k: int = 10) -> DataFrame:
+    """The top k labels at the level that the selection calls for: units within named subdistricts or outside
+    counting sets, and otherwise subdistricts per unit. Counting sets have no roll, and so no no-shows.
+    """
+    types = election.filtered_values("location_type")
+    measures = ["blank"] if types == {OUTSIDE} else list(ABSTENTION)
+    if OUTSIDE in types or election.filtered_values("subdistrict"):
+        level, amount, top = "unit", "amount", top_units
+    else:
+        level, amount, top = "subdistrict", "per_unit", top_subdistricts
+    label = (f"'{level}' AS level_name", f"{level} AS label", f"double({amount}) AS amount")
+    return top(election, measures=measures, k=k).selectExpr("election_type", "measure", "position", *label)

@@ -42,9 +42,9 @@ def ballot_distribution(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.select(*keys, one_row_each(kinds))
 
 
-def place_rates(election: Election) -> DataFrame:
-    """Sums and rates per ballot and place."""
-    return with_rates(ballot_sums(election.at_places(), PLACE))
+def place_rates(election: Election, within: Sequence[str] = ()) -> DataFrame:
+    """Sums and rates per ballot, group and place."""
+    return with_rates(ballot_sums(election.at_places(), [*within, *PLACE]))
 
 
 def with_supply(sums: DataFrame) -> DataFrame:

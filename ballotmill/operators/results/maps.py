@@ -68,19 +68,19 @@ def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
     return union_all(drawable, rows.where(~(named & is_point()))).select(*sheet.columns, status.alias("status"))
 
 
-def map_layers(election: Election) -> DataFrame:
-    """All six layers per ballot and place, as (layer, party, amount), before they meet the coordinates.
+def map_layers(election: Election, within: Sequence[str] = ()) -> DataFrame:
+    """All six layers per ballot, group and place, as (layer, party, amount), before they meet the coordinates.
 
     `grouped_rows` is the number of rows that the place had before its winner was picked.
     """
-    keys = ("election_type", *PLACE)
+    keys = ("election_type", *within, *PLACE)
     amounts = {name: f"{name}_pct" for name in RATES} | {"supply": "diff"}
     layers = ({"layer": layer, "amount": F.col(amount).cast("double")} for layer, amount in amounts.items())
     return union_all(
-        place_winners(election).selectExpr(
+        place_winners(election, within).selectExpr(
             *keys, "'winner' AS layer", "party", "CAST(votes AS double) AS amount", "parties AS grouped_rows"
         ),
-        with_supply(place_rates(election)).select(*keys, one_row_each(layers), F.lit(1).alias("grouped_rows")),
+        with_supply(place_rates(election, within)).select(*keys, one_row_each(layers), F.lit(1).alias("grouped_rows")),
     )
 
 

@@ -49,17 +49,17 @@ def party_leaderboard_by_scope(election: Election) -> DataFrame:
     return sums.withColumn("position", F.row_number().over(ranking))
 
 
-def place_party_votes(election: Election) -> DataFrame:
-    """Votes per ballot, place and trimmed party name. Several candidates of one party add up."""
+def place_party_votes(election: Election, within: Sequence[str] = ()) -> DataFrame:
+    """Votes per ballot, group, place and trimmed party name. Several candidates of one party add up."""
     trimmed_names = election.with_tables(parties=election.parties.withColumn("name", trim("name")))
-    return party_sums(trimmed_names.at_places(), PLACE).drop("vote_rows")
+    return party_sums(trimmed_names.at_places(), [*within, *PLACE]).drop("vote_rows")
 
 
-def place_winners(election: Election) -> DataFrame:
+def place_winners(election: Election, within: Sequence[str] = ()) -> DataFrame:
     """The leading party per ballot and place, whether it `tied`, and the number of `parties` with votes there."""
     winner = F.min(F.struct((-F.col("votes")).alias("behind"), "party"))
     last_of_the_best = F.max(F.struct("votes", "party"))
-    return place_party_votes(election).groupBy("election_type", *PLACE).agg(
+    return place_party_votes(election, within).groupBy("election_type", *within, *PLACE).agg(
         winner.party.alias("party"),
         F.max("votes").alias("votes"),
         (winner.party != last_of_the_best.party).alias("tied"),
@@ -84,7 +84,7 @@ def constituency_winners(election: Election) -> DataFrame:
     return (
         races.groupBy(*CONSTITUENCY)
         .agg(
-            F.expr("max(IF(position = 1, struct(cid, candidate, party, votes), NULL)) AS winner"),
+            F.expr("max(IF(position = 1, struct(cid, candidate, pid, party, votes), NULL)) AS winner"),
             F.expr("max(IF(position = 2, votes, NULL)) AS second_votes"),
             F.sum("surplus").alias("discrepancy"),
         )

@@ -1,0 +1,40 @@
+"""From votes to seats."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballotmill.election import Election
+from ballotmill.operators.grouping import summed
+from ballotmill.operators.results.rankings import constituency_winners
+from ballotmill.operators.results.totals import party_sums
+from ballotmill.operators.shaping import union_all
+from ballotmill.vocabulary import LIST
+
+_COUNTS = ("list_votes", "list_seats", "constituency_seats", "doubtful_seats")
+
+
+def allocate_seats(election: Election, list_seats: int = 100) -> DataFrame:
+    """Every party's list seats, constituencies won, those of them still in doubt, and all its `seats`.
+
+    Winners without a party share one further row with a null pid.
+    """
+    votes = party_sums(election.where(LIST), per=["pid", "party"]).selectExpr("pid", "party", "votes AS list_votes")
+    winners = constituency_winners(election).selectExpr(
+        "IF(party IS NULL, NULL, pid) AS pid", "party", "1 AS constituency_seats", "int(in_doubt) AS doubtful_seats"
+    )
+    rows = union_all(election.parties.selectExpr("pid", "name AS party"), largest_remainder(votes, list_seats), winners)
+    counts = summed(rows, ["pid", "party"], _COUNTS).fillna(0, subset=list(_COUNTS))
+    return counts.withColumn("seats", F.expr("list_seats + constituency_seats"))
+
+
+def largest_remainder(votes: DataFrame, seats: int) -> DataFrame:
+    """Share seats among the parties with positive `list_votes`, in exact arithmetic and without a threshold.
+
+    Equal remainders go to more votes, then to the lower pid. The windows hold one row per party on the ballot.
+    """
+    scaled = f"greatest(list_votes, 0) * CAST({int(seats)} AS decimal(10, 0))"
+    shares = votes.selectExpr("*", f"{scaled} AS scaled", "greatest(sum(greatest(list_votes, 0)) OVER (), 1) AS total")
+    shares = shares.selectExpr(*votes.columns, "scaled div total AS whole", "scaled % total AS remainder")
+    claim = F.row_number().over(Window.orderBy(F.desc("remainder"), F.desc("list_votes"), "pid"))
+    gets_one_more = (F.col("list_votes") > 0) & (claim <= seats - F.expr("sum(whole) OVER ()"))
+    return shares.select(*votes.columns, (F.col("whole") + gets_one_more.cast("int")).alias("list_seats"))

@@ -2,29 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.operators.audits import lineage, namesakes, reconciliation, sampling
-from ballotmill.plans.inputs import inspected_new_files, open_election
+from ballotmill.election import EVERYTHING, Selection
+from ballotmill.operators.audits import lineage, namesakes, progress, reconciliation, sampling
+from ballotmill.plans.inputs import inspected_new_files, ocr_responses, open_election
+from ballotmill.sources.tables import read_table
 
 
-def reconcile_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_by_level(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Counted votes against valid ballots, by district, subdistrict and unit label."""
-    return reconciliation.reconcile_by_level(open_election(spark, data_dir))
+    return reconciliation.reconcile_by_level(open_election(spark, data_dir, selection))
 
 
-def reconcile_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_units(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The units whose votes, ballots and voters do not add up, with their problems."""
-    return reconciliation.unit_problems(open_election(spark, data_dir))
+    return reconciliation.unit_problems(open_election(spark, data_dir, selection))
 
 
-def cross_ballot_turnout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_ballot_turnout_gaps(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per constituency, how far turnout differs between the two ballots, which the same voters cast."""
-    return reconciliation.cross_ballot_turnout_gaps(open_election(spark, data_dir))
+    return reconciliation.cross_ballot_turnout_gaps(open_election(spark, data_dir, selection))
 
 
-def missing_unit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_unit_files(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Which of its four files each stored unit lacks, and whether a sound one is waiting to be loaded."""
     loadable = inspected_new_files(spark, data_dir).where("error IS NULL")
-    return lineage.missing_files(open_election(spark, data_dir), loadable)
+    return lineage.missing_files(open_election(spark, data_dir, selection), loadable)
 
 
 def double_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +39,23 @@ def audit_store_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.broken_links(open_election(spark, data_dir))
 
 
-def recheck_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def recheck_sample(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """One in twenty units of every constituency, drawn by a rule that anyone can repeat."""
-    return sampling.recheck_sample(open_election(spark, data_dir))
+    return sampling.recheck_sample(open_election(spark, data_dir, selection))
 
 
 def candidate_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings under which one candidate is stored, and the votes split between them."""
     return namesakes.candidate_clusters(open_election(spark, data_dir))
+
+
+def track_form_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many forms of each constituency and ballot wait at each stage between scan and store."""
+    stages = progress.form_stages(
+        read_table(spark, data_dir, "form_scans"),
+        ocr_responses(spark, data_dir),
+        read_table(spark, data_dir, "form_entries"),
+        inspected_new_files(spark, data_dir).where("error IS NULL"),
+        open_election(spark, data_dir),
+    )
+    return progress.stage_counts(stages)

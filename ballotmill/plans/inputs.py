@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.election import Election
+from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.operators.forms.entries import check_entries, settle_counts, with_digits
 from ballotmill.operators.loading.inspection import inspect_files, new_files
 from ballotmill.schemas import STORE_TABLES
@@ -14,10 +14,11 @@ from ballotmill.sources.tables import read_table, spread
 from ballotmill.sources.workspace import new_folder
 
 
-def open_election(spark: SparkSession, data_dir: str) -> Election:
-    """The tables of a store, or else of a plain folder of Parquet tables."""
+def open_election(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> Election:
+    """The selected part of the tables of a store, or else of a plain folder of Parquet tables."""
     store = Store(spark, data_dir)
-    return store.election() if store.exists() else Election.from_folder(spark, data_dir)
+    election = store.election() if store.exists() else Election.from_folder(spark, data_dir)
+    return election.where(selection.ballot, **selection.filters)
 
 
 def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.functions.paths import base_name
-from ballotmill.jobs import ingest, maintenance
+from ballotmill.jobs import ingest, maintenance, totals
 from ballotmill.jobs.commands import StoreConfig, run_store_command
 from ballotmill.operators.loading import summaries
 from ballotmill.operators.shaping import union_all
@@ -154,3 +154,19 @@ def run_store_commands(spark: SparkSession, data_dir: str, out_dir: str | None =
         status = summaries.store_status(store.election())
         reports.append(status.select(F.lit(call_no).alias("call_no"), F.lit(action).alias("action"), "*"))
     return union_all(*reports)
+
+
+def refresh_published_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep published party totals current through corrections, new files and relinking, and show what each moved."""
+    out_dir = out_dir or new_folder(spark, "refresh")
+    store, files = adopting_store(spark, data_dir, f"{out_dir}/store"), _packed(spark, data_dir)
+    steps = {
+        "corrected": ingest.reload_edited_files,
+        "added": ingest.load_new_files,
+        "relinked": maintenance.relink_candidates,
+    }
+    first, later = totals.refresh_totals(store, f"{out_dir}/site").read("party_totals"), {}
+    for name, step in steps.items():
+        step(store, files)
+        later[name] = totals.refresh_totals(store, f"{out_dir}/site").read("party_totals")
+    return totals.movements(first, later)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotmill.election import EVERYTHING, Selection
 from ballotmill.operators.models import misreads, profiles, transfers, turnout, word_values
 from ballotmill.plans.inputs import checked_entries, open_election
 from ballotmill.sources.table_set import TableSet
@@ -37,16 +38,16 @@ def learn_word_values(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _published(predicted, word_values.word_value_quality, out_dir)
 
 
-def cluster_unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_unit_profiles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Polling units in five clusters by their party-list vote shares."""
-    return profiles.cluster_profiles(profiles.unit_profiles(open_election(spark, data_dir)))
+    return profiles.cluster_profiles(profiles.unit_profiles(open_election(spark, data_dir, selection)))
 
 
-def turnout_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnout_outliers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each unit's turnout against what its constituency and size would suggest."""
-    return turnout.turnout_outliers(open_election(spark, data_dir))
+    return turnout.turnout_outliers(open_election(spark, data_dir, selection))
 
 
-def vote_transfer_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_transfer_estimate(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How each party's list voters probably divided their constituency votes among the candidates."""
-    return transfers.vote_transfers(open_election(spark, data_dir))
+    return transfers.vote_transfers(open_election(spark, data_dir, selection))

@@ -1,48 +1,72 @@
 """Results on the map."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.jobs.publish import publish_maps
+from ballotmill.election import EVERYTHING, Selection
+from ballotmill.jobs.publish import VIEWS, publish_maps, publish_views
 from ballotmill.operators.results import maps, regions
 from ballotmill.plans.inputs import open_election
+from ballotmill.plans.results.turnout import STANDARD_FILTERS
 from ballotmill.sources.tables import read_coordinate_sheet, table_path
 from ballotmill.sources.workspace import new_folder
-from ballotmill.vocabulary import BALLOTS, PLACE
+from ballotmill.vocabulary import PLACE
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_coordinate_sheet(spark, table_path(data_dir, "coordinates"))
 
 
-def load_coordinate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_coordinate_sheet(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every row of the coordinate sheet, and whether it would be lost or doubled on a map."""
-    return maps.sheet_status(_sheet(spark, data_dir), open_election(spark, data_dir))
+    return maps.sheet_status(_sheet(spark, data_dir), open_election(spark, data_dir, selection))
 
 
-def supply_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_gap_map(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Ballot surpluses and shortages with coordinates, each scaled against the largest one shown."""
-    gaps = maps.supply_gap_map(open_election(spark, data_dir), _sheet(spark, data_dir))
+    gaps = maps.supply_gap_map(open_election(spark, data_dir, selection), _sheet(spark, data_dir))
     return gaps.select("election_type", *PLACE, "lat", "lon", "diff", "gap")
 
 
-def map_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_centers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Where to centre each province's turnout map."""
-    return maps.turnout_map_centers(open_election(spark, data_dir), _sheet(spark, data_dir), ["province"])
+    return maps.turnout_map_centers(open_election(spark, data_dir, selection), _sheet(spark, data_dir), ["province"])
 
 
-def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_coverage(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How many rows survive each stage of the winner map and of the ballot maps, which all have the same places."""
-    layers = maps.map_layers(open_election(spark, data_dir))
-    coverage = maps.map_coverage(layers, _sheet(spark, data_dir), BALLOTS, ["winner", "turnout"])
+    election, sheet = open_election(spark, data_dir, selection), _sheet(spark, data_dir)
+    coverage = maps.map_coverage(maps.map_layers(election), sheet, election.ballots, ["winner", "turnout"])
     return coverage.replace("turnout", "ballots", "layer").withColumnRenamed("layer", "map_kind")
 
 
-def publish_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_map_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Publish the winner, four rates and the ballot supply of every place for both ballots. Returns the points."""
-    report = publish_maps(open_election(spark, data_dir), _sheet(spark, data_dir), out_dir or new_folder(spark, "maps"))
+    election = open_election(spark, data_dir, selection)
+    report = publish_maps(election, _sheet(spark, data_dir), out_dir or new_folder(spark, "maps"))
     return report.read("points").select("election_type", "layer", *PLACE, "lat", "lon", "party", "amount")
 
 
-def winner_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_regions(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Places merged into strongholds: chains of neighbours, at most 6 km apart, with the same list winner."""
-    return regions.winner_regions(open_election(spark, data_dir), _sheet(spark, data_dir))
+    return regions.winner_regions(open_election(spark, data_dir, selection), _sheet(spark, data_dir))
+
+
+def run_result_views(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    views: Sequence[str] = VIEWS,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """The leaderboard or any of the six maps for the user's filters and ballot; each map's centre is published too.
+
+    Without filters of the user's own, the views are given for each of the standard filter sets.
+    """
+    filter_sets = {"selection": {}} if any(selection.filters.values()) else STANDARD_FILTERS
+    sheet = _sheet(spark, data_dir) if set(views) & set(maps.LAYERS) else None
+    election = open_election(spark, data_dir, selection)
+    return publish_views(election, sheet, filter_sets, views, out_dir or new_folder(spark, "views")).read("rows")

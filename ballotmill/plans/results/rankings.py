@@ -2,53 +2,62 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.operators.results import estimates, rankings
+from ballotmill.election import EVERYTHING, Selection
+from ballotmill.operators.results import estimates, rankings, seats
 from ballotmill.plans.inputs import open_election
 from ballotmill.vocabulary import CONST, LIST
 
 
-def party_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_leaderboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """All parties ranked by list votes: overall, at domestic units and at outside counting sets."""
-    return rankings.party_leaderboard_by_scope(open_election(spark, data_dir).where(LIST)).drop("election_type")
+    election = open_election(spark, data_dir, selection).where(LIST)
+    return rankings.party_leaderboard_by_scope(election).drop("election_type")
 
 
-def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_leaderboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """All constituency candidates of the country who have a party, ranked by votes."""
-    ranked = rankings.leaderboard(open_election(spark, data_dir).where(CONST))
+    ranked = rankings.leaderboard(open_election(spark, data_dir, selection).where(CONST))
     return ranked.select("candidate", "party", "votes", "position")
 
 
-def top_results_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_results_by_province(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each province's ten leading parties and ten leading candidates."""
-    top = rankings.top_results(open_election(spark, data_dir), ["province"])
+    top = rankings.top_results(open_election(spark, data_dir, selection), ["province"])
     return top.select("province", "election_type", "position", "candidate", "party", "votes")
 
 
-def area_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_party_votes(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each party's votes in every place, on both ballots."""
-    return rankings.place_party_votes(open_election(spark, data_dir))
+    return rankings.place_party_votes(open_election(spark, data_dir, selection))
 
 
-def area_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_winners(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The winning party of every place, on both ballots."""
-    return rankings.place_winners(open_election(spark, data_dir)).drop("parties")
+    return rankings.place_winners(open_election(spark, data_dir, selection)).drop("parties")
 
 
-def constituency_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def constituency_winners(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each constituency's leading candidate, flagged if the margin is within the counting discrepancy."""
-    return rankings.constituency_winners(open_election(spark, data_dir))
+    return rankings.constituency_winners(open_election(spark, data_dir, selection)).drop("pid")
 
 
-def split_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_seats(
+    spark: SparkSession, data_dir: str, list_seats: int = 100, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Each party's seats: the constituencies that it won, plus list seats shared by largest remainder."""
+    return seats.allocate_seats(open_election(spark, data_dir, selection), list_seats)
+
+
+def split_ticket_gaps(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How far each party's candidates ran ahead of or behind its list, per constituency."""
-    return rankings.split_ticket_gaps(open_election(spark, data_dir))
+    return rankings.split_ticket_gaps(open_election(spark, data_dir, selection))
 
 
-def count_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_progress(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How each party's list total and rank developed, hour by hour, as files were loaded."""
-    return rankings.count_progress(open_election(spark, data_dir))
+    return rankings.count_progress(open_election(spark, data_dir, selection))
 
 
-def approx_party_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_party_reach(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """In about how many polling units and places each party won any votes."""
-    return estimates.party_reach(open_election(spark, data_dir))
+    return estimates.party_reach(open_election(spark, data_dir, selection))

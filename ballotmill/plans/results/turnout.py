@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ballotmill.election import Filters
+from ballotmill.election import EVERYTHING, Election, Filters, Selection
 from ballotmill.jobs.publish import publish_overview
 from ballotmill.operators.results import abstention, ballots, estimates, levels, overview
 from ballotmill.operators.results.totals import ballot_sums
+from ballotmill.operators.shaping import union_all
 from ballotmill.plans.inputs import open_election
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, DOMESTIC, OUTSIDE, PLACE
@@ -25,81 +27,110 @@ _RATES = ("turnout_pct", "valid_pct", "invalid_pct", "blank_pct")
 _PAGE = (*_COUNTS, *_RATES, "recheck_pct", "ranked_votes", "diff", "match_pct")
 
 
-def location_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_facets(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The choices of every filter drop-down, under each combination of the levels above it."""
-    return levels.all_level_choices(open_election(spark, data_dir))
+    return levels.all_level_choices(open_election(spark, data_dir, selection))
 
 
 def filtered_ballot_summary(
-    spark: SparkSession, data_dir: str, filter_sets: Mapping[str, Filters] = STANDARD_FILTERS, ballot: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    filter_sets: Mapping[str, Filters] = STANDARD_FILTERS,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Ballot totals under each named filter set, for one ballot or both."""
-    return ballots.totals_by_filter(open_election(spark, data_dir).where(ballot), filter_sets).drop("remaining")
+    """Ballot totals under each named filter set."""
+    return ballots.totals_by_filter(open_election(spark, data_dir, selection), filter_sets).drop("remaining")
 
 
-def selection_results_page(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
+def selection_results_page(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Totals, rates and the vote check of one selection, by default the whole country, computed on demand."""
-    election = open_election(spark, data_dir).where(**(filters or {}))
-    return overview.results_page(election).select("election_type", *_PAGE)
+    return overview.results_page(open_election(spark, data_dir, selection)).select("election_type", *_PAGE)
 
 
-def publish_results_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_results_overview(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Publish the results page of every scope, province and ballot. Returns the pages' figures."""
-    report = publish_overview(open_election(spark, data_dir), out_dir or new_folder(spark, "overview"))
+    report = publish_overview(open_election(spark, data_dir, selection), out_dir or new_folder(spark, "overview"))
     return report.read("overview").select(*overview.SELECTION, *_PAGE)
 
 
-def ballot_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ballot_distribution(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each constituency's valid, invalid and blank ballots, as rows for a chart."""
-    sums = ballot_sums(open_election(spark, data_dir), CONSTITUENCY)
+    sums = ballot_sums(open_election(spark, data_dir, selection), CONSTITUENCY)
     return ballots.ballot_distribution(sums, [*CONSTITUENCY, "election_type"])
 
 
-def area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_rates(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Turnout and valid, invalid and blank ballots of every place, as counts and rates."""
-    return ballots.place_rates(open_election(spark, data_dir)).select("election_type", *PLACE, *_COUNTS, *_RATES)
+    rates = ballots.place_rates(open_election(spark, data_dir, selection))
+    return rates.select("election_type", *PLACE, *_COUNTS, *_RATES)
 
 
-def ballot_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def ballot_supply(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Whether each place had more or fewer ballots prepared than it has eligible voters."""
-    supply = ballots.place_supply(open_election(spark, data_dir))
+    supply = ballots.place_supply(open_election(spark, data_dir, selection))
     return supply.select("election_type", *PLACE, "eligible", "prepared", "diff", "abs_diff", "outcome_text")
 
 
-def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Totals at every level from the country down to subdistricts, for drilling down."""
-    totals = ballots.geography_rollup(open_election(spark, data_dir))
+    totals = ballots.geography_rollup(open_election(spark, data_dir, selection))
     return totals.select(
         "election_type", "depth", *CONSTITUENCY, *PLACE, "units", "eligible", "turnout", "valid", "votes"
     )
 
 
-def blanks_and_no_shows_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def blanks_and_no_shows_by_level(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Area, district, subdistrict and unit labels ranked by blank ballots and by voters who stayed away."""
-    return abstention.abstention_by_level(open_election(spark, data_dir))
+    return abstention.abstention_by_level(open_election(spark, data_dir, selection))
 
 
-def top_units_in_subdistrict(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_units_in_subdistrict(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each place's ten polling units with most blank ballots, and its ten with most no-shows."""
-    domestic = open_election(spark, data_dir).where(location_type=[DOMESTIC]).at_places()
+    domestic = open_election(spark, data_dir, selection).where(location_type=[DOMESTIC]).at_places()
     return abstention.top_units(domestic, PLACE).select(
         "election_type", *PLACE, "measure", "position", "unit", "amount"
     )
 
 
-def top_outside_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_outside_sets(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each province's ten outside counting sets with most blank ballots."""
-    outside = open_election(spark, data_dir).where(location_type=[OUTSIDE])
+    outside = open_election(spark, data_dir, selection).where(location_type=[OUTSIDE])
     top = abstention.top_units(outside, ["province"], ["blank"])
     return top.selectExpr("province", "election_type", "position", "unit", "amount AS blanks")
 
 
-def top_subdistricts_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_subdistricts_per_unit(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each province's ten subdistricts with most blank ballots, and most no-shows, per polling unit."""
-    top = abstention.top_subdistricts(open_election(spark, data_dir).where(location_type=[DOMESTIC]), ["province"])
+    domestic = open_election(spark, data_dir, selection).where(location_type=[DOMESTIC])
+    top = abstention.top_subdistricts(domestic, ["province"])
     return top.select("province", "election_type", "measure", "position", "subdistrict", "units", "total", "per_unit")
 
 
-def approx_turnout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_turnout_quantiles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How turnout is spread over the polling units of each province and of the country."""
-    return estimates.turnout_quantiles(open_election(spark, data_dir))
+    return estimates.turnout_quantiles(open_election(spark, data_dir, selection))
+
+
+def drill_down_abstention(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Blank ballots and no-shows, ranked at the level that the filters call for.
+
+    Without filters of the user's own it gives three typical views: domestic units, the three largest
+    subdistricts, and outside counting sets, each with units 1 and 2 selected.
+    """
+    election = open_election(spark, data_dir, selection)
+    filter_sets = {"selection": {}} if any(selection.filters.values()) else _typical_drill_downs(election)
+    rankings = {name: abstention.drill_down(election.where(**filters)) for name, filters in filter_sets.items()}
+    return union_all(*(ranking.select(F.lit(name).alias("filter_name"), "*") for name, ranking in rankings.items()))
+
+
+def _typical_drill_downs(election: Election) -> dict[str, Filters]:
+    sizes = election.where(location_type=[DOMESTIC]).locations.groupBy("subdistrict").count().dropna()
+    largest = [row.subdistrict for row in sizes.orderBy(F.desc("count"), "subdistrict").take(3)]
+    domestic = {"location_type": [DOMESTIC], "unit": ["1", "2"]}
+    return {
+        "domestic": domestic,
+        "drilled": domestic | {"subdistrict": largest},
+        "outside": domestic | {"location_type": [OUTSIDE]},
+    }
