@@ -33,7 +33,8 @@ def chat_digests(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:
 
 def _read_part(part: dict) -> dict:
     text, turns = part["text"], list(parse(part["text"]))
-    loss = "".join(unescape(text[span["content_start"] : span["content_end"]]) for span in part["spans"] if span["loss"])
+    masked = (text[span["content_start"] : span["content_end"]] for span in part["spans"] if span["loss"])
+    loss = "".join(map(unescape, masked))
     read = {"turns": "".join(f"{role}\n{content}\n" for role, content in turns).encode(), "loss": loss.encode()}
     if part["parts"] == 1:
         read = {f"{name}_sha256": sha256(data).hexdigest() for name, data in read.items()} | dict.fromkeys(read, b"")

@@ -47,13 +47,15 @@ class JaccardJoin:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """One row per input row: its id, `n_shingles`, and the smallest id that links lead to as `component_id`."""
-        return self._grouped(docs).selectExpr(f"id AS `{self.id_column}`", "size AS n_shingles", "first.id AS component_id")
+        columns = f"id AS `{self.id_column}`", "size AS n_shingles", "first.id AS component_id"
+        return self._grouped(docs).selectExpr(*columns)
 
     def one_per_group(self, docs: DataFrame) -> DataFrame:
         """The whole rows that stay: exactly one of each group, that with the smallest id. Null ids come last."""
-        linked = self._grouped(docs).where("linked")
-        verdicts = linked.groupBy("id", "text_key").agg(F.expr("any(node = first.node) AS stays"), F.count("*").alias("rows"))
-        verdicts = staged(verdicts.where("NOT stays OR rows > 1").drop("rows"), new_folder(docs.sparkSession, "dropped"))
+        linked = self._grouped(docs).where("linked").groupBy("id", "text_key")
+        verdicts = linked.agg(F.expr("any(node = first.node) AS stays"), F.count("*").alias("rows"))
+        verdicts = verdicts.where("NOT stays OR rows > 1").drop("rows")
+        verdicts = staged(verdicts, new_folder(docs.sparkSession, "near-duplicates"))
         key = F.col(self.id_column).alias("id"), F.xxhash64(self.text_column).alias("text_key")
         rows = with_lookup(docs.select(*key, whole_row(docs)), verdicts, ["id", "text_key"])
         kept = rows.where("stays IS NULL")
@@ -131,7 +133,8 @@ class _Search:
 
         pairs = pairs.select("a", "b").distinct().join(side("a", "other_prefixes"), "a")
         pairs = pairs.join(side("b", "other_prefixes", "size", "shared"), "b")
-        pairs = pairs.where("forall(zip_with(a_other_prefixes, b_other_prefixes, (a, b) -> arrays_overlap(a, b)), x -> x)")
+        overlaps = F.zip_with("a_other_prefixes", "b_other_prefixes", lambda a, b: F.arrays_overlap(a, b))
+        pairs = pairs.where(F.forall(overlaps, lambda overlap: overlap))
         pairs = pairs.join(side("a", "size", "shared"), "a")
         sizes = "struct(bigint(size(array_intersect(a_shared, b_shared))) AS common, a_size + b_size AS both)"
         pairs = pairs.selectExpr("a", "b", f"inline(array({sizes}))")

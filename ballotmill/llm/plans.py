@@ -112,7 +112,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability of entering a mix with the `balanced_margins`, and whether it does."""
-    decisions = mixing_decisions(_documents(spark, data_dir), balanced_margins(), word_count("text"))
+    decisions = mixing_decisions(corpus_table(spark, data_dir, "documents"), balanced_margins(), word_count("text"))
     return decisions.selectExpr("row.doc_id", "cell.*", "n_tokens", "rate AS probability", "copies > 0 AS sampled")
 
 

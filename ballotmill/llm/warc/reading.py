@@ -142,14 +142,16 @@ def _scanned_row(path: str, fields: dict[str, str], block: bytes, with_payloads:
 def _decoded(record: dict, block: bytes, with_payloads: bool) -> dict:
     if record["record_type"] == "revisit":
         return record
+    is_http = (record["content_type"] or "").lower().startswith("application/http")
     try:
-        payload = http_payload(block) if (record["content_type"] or "").lower().startswith("application/http") else block
+        payload = http_payload(block) if is_http else block
     except BrokenFraming as error:
         return record | {"problem": str(error)}
     digest = sha1(payload).hexdigest()
     if record["payload_digest"] not in (None, digest):
         return record | {"problem": "the payload does not have the stated digest"}
-    return record | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload if with_payloads else None}
+    record = record | {"payload_bytes": len(payload), "payload_digest": digest}
+    return record | {"payload": payload} if with_payloads else record
 
 
 def _reassemble(with_payloads: bool, batches: Batches) -> Batches:

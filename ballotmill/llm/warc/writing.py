@@ -41,7 +41,12 @@ class WarcWriter:
     date: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.UTC))
 
     def write(
-        self, pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
+        self,
+        pages: DataFrame,
+        path: str,
+        id_column: str = "page_id",
+        url_column: str = "url",
+        html_column: str = "html",
     ) -> None:
         """Write the files, and a `manifest` table that lists them, to a folder that all executors share.
 
@@ -55,8 +60,8 @@ class WarcWriter:
         folder.make()
         root = folder.path
         payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload")
-        rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("binary").alias("url"), payload)
-        rows = rows.withColumn("payload_key", F.sha2("payload", 256))
+        page = F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("binary").alias("url")
+        rows = pages.select(*page, payload).withColumn("payload_key", F.sha2("payload", 256))
         rows = rows.withColumn("record", F.md5(F.to_json(F.struct("id", "url", "payload_key"))))
 
         copies = rows.where(F.length("payload") >= self.revisit_bytes).groupBy("payload_key")

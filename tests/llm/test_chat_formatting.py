@@ -41,7 +41,8 @@ def numbers_its_turns(messages):
 
 
 def loss_texts(parts):
-    return [p["text"][span["content_start"] : span["content_end"]] for p in parts for span in p["spans"] if span["loss"]]
+    masked = ((part["text"], span) for part in parts for span in part["spans"] if span["loss"])
+    return [text[span["content_start"] : span["content_end"]] for text, span in masked]
 
 
 @hypothesis.settings(deadline=None, max_examples=300)
@@ -79,16 +80,20 @@ def test_digests_of_odd_and_long_conversations(spark, settings, part_turns):
         loss = "".join(message["content"] for message in messages if message["role"] == "assistant")
         hashed = {"turns_sha256": "".join(f"{m['role']}\n{m['content']}\n" for m in messages), "loss_sha256": loss}
         counts = {"n_turns": len(turns), "loss_chars": len(loss), "formatted_chars": len(render(messages))}
-        return {"conv_id": conv_id} | counts | {name: sha256(text.encode()).hexdigest() for name, text in hashed.items()}
+        digests = {name: sha256(text.encode()).hexdigest() for name, text in hashed.items()}
+        return {"conv_id": conv_id} | counts | digests
 
     formatted = format_chats(with_clashing_columns(frame(spark, conversations)), part_turns=part_turns)
     assert_same_rows(chat_digests(formatted), [expected(*conversation) for conversation in conversations.items()])
 
 
-@pytest.mark.parametrize(("template", "continues"), [(render, True), (numbers_its_turns, False), (drops_earlier_thoughts, False)])
+@pytest.mark.parametrize(
+    ("template", "continues"), [(render, True), (numbers_its_turns, False), (drops_earlier_thoughts, False)]
+)
 def test_parts_continue_only_if_the_template_allows(spark, template, continues):
     turns = dialogue(26)
-    parts = sorted(rows_of(format_chats(frame(spark, {1: turns}), template, part_turns=10)), key=lambda row: row["part"])
+    formatted = format_chats(frame(spark, {1: turns}), template, part_turns=10)
+    parts = sorted(rows_of(formatted), key=lambda row: row["part"])
     assert [part["continues"] for part in parts] == [False, continues, continues]
     assert {part["rewrites_history"] for part in parts} == {template is drops_earlier_thoughts}
     assert [text.rpartition("|")[2] for text in loss_texts(parts)] == [f"say {n}" for n in range(1, 26, 2)]

@@ -96,7 +96,8 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     text = prose("kept", 100)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (3, "other"), (9, ""), (9, ""), (8, None)]
+    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(3, "other"), (9, ""), (9, ""), (8, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     kept = JaccardJoin().one_per_group(docs)
     assert kept.dtypes == docs.dtypes

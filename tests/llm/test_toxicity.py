@@ -74,7 +74,8 @@ def model(spark):
         labels.append((doc_id, int(doc_id % 6 == 0)))
     docs += [(1000 + n, f"w{n} w1 and then a lone bystander saw that idiot") for n in range(50)]
     labels += [(1000 + n, 1) for n in range(50)] + [(None, 1), (1, None), (6, 0)]
-    return fit_toxicity(with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS)), spark.createDataFrame(labels, LABELS))
+    docs = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS))
+    return fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
 
 
 def test_only_the_real_terms_are_learned(model):
