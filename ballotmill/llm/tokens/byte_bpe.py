@@ -2,6 +2,8 @@
 
 import json
 from array import array
+from collections.abc import Iterable
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from ballotmill.llm.blocks import Characters
 from ballotmill.llm.tokens.segments import SegmentEncoder, framed
 
-_SEGMENTS_AT_ONCE = 2048
+_TEXTS_AT_ONCE = 256
 _OTHER, _SPACE, _LETTER, _STOP = range(4)
 
 
@@ -25,12 +27,12 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int | None):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._may_cut = _has_only_the_byte_level_split(self._tokenizer)
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._may_cut = _has_only_the_byte_level_split(tokenizer)
         self._end_id = end_id
-        self._segments = SegmentEncoder(self._encode_segments)
+        self._segments = SegmentEncoder(partial(_encode_each, tokenizer))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         characters = Characters(texts)
@@ -39,12 +41,13 @@ class TextEncoder:
         cuts = ((left != _SPACE) & (right == _SPACE)) | ((left == _LETTER) & (right == _STOP))
         return framed(*self._segments.encode(characters, cuts & self._may_cut), None, self._end_id)
 
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for some in batched(segments, _SEGMENTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
+    return [
+        array("i", encoding.ids).tobytes()
+        for some in batched(texts, _TEXTS_AT_ONCE)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
 
 
 def _kind(character: str) -> int:

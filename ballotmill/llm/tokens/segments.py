@@ -18,7 +18,7 @@ _ENTRY_BYTES = 140
 
 
 class SegmentEncoder:
-    """Encodes blocks of text, given a function from new segments to their ids as little-endian 32-bit bytes.
+    """Encodes blocks of text with a function from new segments to their ids as little-endian 32-bit bytes.
 
     Results are remembered until they fill `memo_bytes`. By then the frequent segments are all among them.
     """
