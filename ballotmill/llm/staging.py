@@ -19,6 +19,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def text_bytes(docs: DataFrame, text_column: str) -> int:
+    """The size of all texts, measured by one scan. File sizes say too little about it to plan tasks by."""
+    return docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+
+
 def staged(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new table below a shared folder and read them from there.
 

@@ -4,17 +4,19 @@ import json
 from array import array
 from collections.abc import Iterable
 from functools import partial
-from itertools import batched
+from itertools import batched, compress, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from ballotmill.llm.blocks import Characters
-from ballotmill.llm.tokens.segments import SegmentEncoder, framed
+from ballotmill.llm.blocks import Characters, offsets_of
+from ballotmill.llm.tokens.segments import ID, SegmentEncoder, framed
 
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE, _WORDS_PER_RUN = 256, 64
 _OTHER, _SPACE, _LETTER, _STOP = range(4)
 
 
@@ -32,7 +34,8 @@ class TextEncoder:
         tokenizer.no_padding()
         self._may_cut = _has_only_the_byte_level_split(tokenizer)
         self._end_id = end_id
-        self._segments = SegmentEncoder(partial(_encode_each, tokenizer))
+        encode = partial(_encode_in_runs, _token_bytes(tokenizer)) if self._may_cut else _encode_each
+        self._segments = SegmentEncoder(partial(encode, tokenizer))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         characters = Characters(texts)
@@ -50,6 +53,31 @@ def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
     ]
 
 
+def _encode_in_runs(token_bytes: np.ndarray, tokenizer: Tokenizer, segments: list[str]) -> list[bytes]:
+    """A call of the library costs as much as the word in it, so words go in runs and are parted by their lengths.
+
+    Only a space with letters after it goes into a run: such words have a cut between them in any order.
+    """
+    is_word = [segment[0] == " " and segment[1:].isalpha() for segment in segments]
+    words = list(compress(segments, is_word))
+    ids = b"".join(_encode_each(tokenizer, map("".join, batched(words, _WORDS_PER_RUN))))
+    token_starts = offsets_of(token_bytes[np.frombuffer(ids, ID)])
+    word_starts = offsets_of(pc.binary_length(pa.array(words, pa.string())).to_numpy())
+    if token_starts[-1] != word_starts[-1]:
+        return _encode_each(tokenizer, segments)
+    bounds = (np.searchsorted(token_starts, word_starts) * ID.itemsize).tolist()
+    of_words = iter([ids[start:stop] for start, stop in pairwise(bounds)])
+    of_others = iter(_encode_each(tokenizer, compress(segments, map(not_, is_word))))
+    return [next(of_words if word else of_others) for word in is_word]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level token has one character for each."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 def _kind(character: str) -> int:
     """Only Latin letters count as letters: for those, all Unicode versions agree."""
     if regex.match(r"\p{White_Space}", character):

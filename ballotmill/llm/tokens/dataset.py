@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.blocks import Batches, blocks_of, run_starts, strings_of, whole_text
-from ballotmill.llm.staging import new_task_file, shuffle_partitions, staged
+from ballotmill.llm.staging import new_task_file, shuffle_partitions, staged, text_bytes
 from ballotmill.llm.tokens.addressable import TokenFile, write_tokens
 from ballotmill.llm.tokens.byte_bpe import TextEncoder
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.workspace import scratch_folder
 
-FILE_TOKENS = 8 << 20
+FILE_TOKENS = 4 << 20
+# The more text a task has, the more of its words it has seen before.
+TEXT_BYTES_PER_TASK = 128 << 20
 
 _TOKENS_AT_ONCE = 1 << 20
 _TASKS_PER_SHELF = 1024
@@ -57,8 +59,9 @@ class TokenDataset:
         self._folder.make()
         rows = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
         rows = rows.withColumn("text_key", F.xxhash64("text"))
-        ordered = rows.repartitionByRange(shuffle_partitions(docs), "id", "text_key")
-        ordered = ordered.sortWithinPartitions("id", "text_key")
+        cores = self._spark.sparkContext.defaultParallelism
+        waves = text_bytes(docs, text_column) // (TEXT_BYTES_PER_TASK * cores) + 1
+        ordered = rows.repartitionByRange(waves * cores, "id", "text_key").sortWithinPartitions("id", "text_key")
         tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
         writer = partial(_write_files, self._folder.path, tokenizer, end_id, file_tokens)
         files = ordered.mapInArrow(writer, "task int, number int, file string, n_docs long, n_tokens long, bytes long")
