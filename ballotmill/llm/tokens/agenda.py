@@ -1,0 +1,131 @@
+"""Merging symbols by a score-ordered agenda, as SentencePiece does for merge-type (BPE) vocabularies.
+
+A normalised text starts as single characters. The agenda holds every adjacent pair of symbols that is a piece of the
+vocabulary, best score first and leftmost among equals. The top pair is merged, its two new neighbour pairs join the
+agenda, and so on until it is empty. A symbol that is no piece falls back to its bytes, or to the unknown id.
+
+A long segment keeps its agenda in a heap. The agendas of short ones are rows of one matrix and advance together.
+"""
+
+import struct
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
+
+import numpy as np
+from sentencepiece import SentencePieceProcessor
+
+from ballotmill.llm.blocks import Characters, offsets_of
+from ballotmill.llm.tokens.segments import ID
+
+SHORT_SEGMENT = 32
+
+_PLACE_BITS = 32
+# Marks after a segment's last symbol, with which nothing merges: a lone surrogate, and an id that no piece has.
+_END, _NO_ID = "\ud800", -1
+_NEVER = np.iinfo(np.int32).max
+
+
+class MergeVocabulary:
+    """The pieces of a model with their ranks by score, and the merging that they define."""
+
+    def __init__(self, library: SentencePieceProcessor):
+        numbers = range(library.piece_size())
+        special = library.is_control, library.is_unknown, library.is_byte, library.is_unused
+        self._ids = {library.id_to_piece(n): n for n in numbers if not any(is_special(n) for is_special in special)}
+        self._byte_ids = {int(library.id_to_piece(n)[1:-1], 16): n for n in numbers if library.is_byte(n)}
+        self._unknown_id = library.unk_id()
+        _, ranks = np.unique([-library.get_score(number) for number in self._ids.values()], return_inverse=True)
+        self._ranks = dict(zip(self._ids, (ranks + 1).tolist()))
+
+        merges = sorted(
+            ((self._ids[piece[:cut]] << 32) | self._ids[piece[cut:]], self._ranks[piece], number)
+            for piece, number in self._ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in self._ids and piece[cut:] in self._ids
+        )
+        self._pairs, self._pair_ranks, self._pair_pieces = np.array([*merges, (1 << 62, _NEVER, _NO_ID)]).T.copy()
+
+        neighbours = {pair for piece in self._ids for pair in pairwise(piece)}
+        letters = sorted({letter for pair in neighbours for letter in pair})
+        self._letters = {letter: number for number, letter in enumerate(letters, start=1)}
+        self._neighbours = np.array([[self._letters[pair[side]] for pair in neighbours] for side in (0, 1)], np.int64)
+
+    def cuts(self, characters: Characters) -> np.ndarray:
+        """Where no merge can reach across: between two characters that are not adjacent in any piece."""
+        letters = characters.mapped(lambda character: self._letters.get(character, 0), np.int32)
+        adjacent = np.zeros((len(self._letters) + 1,) * 2, bool)
+        adjacent[tuple(self._neighbours)] = True
+        return ~adjacent.take(letters[:-1] * len(adjacent) + letters[1:])
+
+    def encode_segments(self, segments: list[str]) -> list[bytes]:
+        """Each segment's ids as little-endian 32-bit bytes."""
+        characters, encoded = Characters(segments), {}
+        letters = characters.mapped(lambda character: self._ids.get(character, _NO_ID), ID)
+        lengths = np.diff(characters.bounds)
+        for length in np.unique(lengths[lengths <= SHORT_SEGMENT]):
+            numbers = np.flatnonzero(lengths == length)
+            symbols = letters[characters.bounds[numbers, None] + np.arange(length)]
+            all_pieces = (symbols != _NO_ID).all(axis=1)
+            encoded.update(zip(numbers[all_pieces].tolist(), self._merged_together(symbols[all_pieces])))
+        return [encoded.get(number) or self.merged_alone(segment) for number, segment in enumerate(segments)]
+
+    def merged_alone(self, segment: str) -> bytes:
+        """One segment's ids. A symbol sits at the place of its first character.
+
+        An entry of the heap is a rank and a place in one integer, and is stale unless that rank is still `due` there.
+        """
+        symbols, previous = [*segment, _END], list(range(-1, len(segment)))
+        due = [self._ranks.get(left + right) for left, right in pairwise(symbols)]
+        agenda = [rank << _PLACE_BITS | place for place, rank in enumerate(due) if rank]
+        heapify(agenda)
+        while agenda:
+            rank, left = divmod(heappop(agenda), 1 << _PLACE_BITS)
+            if due[left] != rank:
+                continue
+            right = left + len(symbols[left])
+            symbols[left] += symbols[right]
+            symbols[right] = due[right] = None
+            after = left + len(symbols[left])
+            previous[after] = left
+            for place, following in [(left, after), (previous[left], left)] if left else [(left, after)]:
+                due[place] = self._ranks.get(symbols[place] + symbols[following])
+                if due[place]:
+                    heappush(agenda, due[place] << _PLACE_BITS | place)
+        ids = [number for symbol in filter(None, symbols[:-1]) for number in self._ids_of(symbol)]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def with_unknowns_fused(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A run of unknown symbols within a text is one token."""
+        unknown = ids == self._unknown_id
+        repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)
+        return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+
+    def _merged_together(self, letters: np.ndarray) -> list[bytes]:
+        """The ids of segments of one length. In each round, every row merges the top pair of its own agenda."""
+        table = np.pad(letters, ((0, 0), (0, 1)), constant_values=_NO_ID)
+        symbols, rows = table.reshape(-1), np.arange(len(table))
+        previous, following = np.arange(-1, table.size - 1), np.arange(1, table.size + 1)
+        due, merged = self._looked_up(symbols, np.roll(symbols, -1))
+        while len(rows):
+            left = rows * table.shape[1] + due.reshape(table.shape)[rows].argmin(axis=1)
+            rows, left = rows[due[left] != _NEVER], left[due[left] != _NEVER]
+            right = following[left]
+            symbols[left], symbols[right], due[right] = merged[left], _NO_ID, _NEVER
+            following[left] = following[right]
+            previous[following[left]] = left
+            for place in (left, previous[left]):
+                due[place], merged[place] = self._looked_up(symbols[place], symbols[following[place] % table.size])
+        ids = table[table != _NO_ID].tobytes()
+        bounds = offsets_of((table != _NO_ID).sum(axis=1)) * ID.itemsize
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+    def _looked_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair of ids, and the piece that it merges into if it has one."""
+        pairs = (left.astype(np.int64) << 32) | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], _NEVER), self._pair_pieces[places]
+
+    def _ids_of(self, symbol: str) -> list[int]:
+        if symbol in self._ids:
+            return [self._ids[symbol]]
+        return [self._byte_ids[byte] for byte in symbol.encode()] if self._byte_ids else [self._unknown_id]

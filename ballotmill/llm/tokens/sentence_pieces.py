@@ -1,16 +1,12 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A normalised text starts as single characters. An agenda holds every adjacent pair of symbols that is a piece of the
-vocabulary, best score first and leftmost among equals; the top pair is merged and its two new neighbour pairs join
-the agenda, until it is empty. A symbol that is no piece falls back to its bytes, or to the unknown id.
+Texts are normalised by the model's own rules, cut into segments and merged by the agenda of `agenda.py`. The
+sentencepiece library checks every block of results, and decodes.
 """
 
 import hashlib
-import struct
 from collections.abc import Sequence
 from functools import partial
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +16,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ballotmill.llm.blocks import Batches, Characters, blocks_of, strings_of, whole_text
+from ballotmill.llm.tokens.agenda import MergeVocabulary
 from ballotmill.llm.tokens.segments import SegmentEncoder, framed
 
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string", "decoded": "string"}
 
-_PLACE_BITS = 32
-# A lone surrogate is in no piece, so nothing merges with this mark after a segment's last symbol.
-_END = "\ud800"
-
 
 def encode_pieces(
     docs: DataFrame,
@@ -68,80 +61,6 @@ def decode_pieces(rows: DataFrame, model_path: str, id_column: str = "doc_id", i
     return decoded.withColumnRenamed("id", id_column)
 
 
-class MergeVocabulary:
-    """The pieces of a model with their ranks by score, and the merging that they define."""
-
-    def __init__(self, library: SentencePieceProcessor):
-        numbers = range(library.piece_size())
-        special = library.is_control, library.is_unknown, library.is_byte, library.is_unused
-        pieces = {library.id_to_piece(n): n for n in numbers if not any(is_special(n) for is_special in special)}
-        scores = sorted({library.get_score(number) for number in pieces.values()}, reverse=True)
-        rank_of = {score: rank << _PLACE_BITS for rank, score in enumerate(scores, start=1)}
-        self._ranks = {piece: rank_of[library.get_score(number)] for piece, number in pieces.items()}
-        self._ids = {piece: struct.pack("<i", number) for piece, number in pieces.items()}
-        self._byte_ids = {int(library.id_to_piece(n)[1:-1], 16): n for n in numbers if library.is_byte(n)}
-        self._unknown_id = library.unk_id()
-
-        neighbours = {pair for piece in pieces for pair in pairwise(piece)}
-        letters = sorted({letter for pair in neighbours for letter in pair})
-        self._letters = {letter: number for number, letter in enumerate(letters, start=1)}
-        self._neighbours = np.array([[self._letters[pair[side]] for pair in neighbours] for side in (0, 1)], np.int64)
-
-    def cuts(self, characters: Characters) -> np.ndarray:
-        """Where no merge can reach across: between two characters that are not adjacent in any piece."""
-        letters = characters.mapped(lambda character: self._letters.get(character, 0), np.int32)
-        adjacent = np.zeros((len(self._letters) + 1,) * 2, bool)
-        adjacent[tuple(self._neighbours)] = True
-        return ~adjacent[letters[:-1], letters[1:]]
-
-    def merged(self, segment: str) -> list[str]:
-        """The symbols that are left when the agenda is empty.
-
-        A symbol sits at the place of its first character. An agenda entry is a rank and a place in one integer,
-        and it is stale unless that rank is still `due` at that place.
-        """
-        rank_of = self._ranks.get
-        symbols = [*segment, _END]
-        due = [rank_of(left + right) for left, right in pairwise(symbols)]
-        previous = list(range(-1, len(segment)))
-        agenda = [rank | place for place, rank in enumerate(due) if rank]
-        heapify(agenda)
-        place_mask = (1 << _PLACE_BITS) - 1
-        while agenda:
-            entry = heappop(agenda)
-            left = entry & place_mask
-            if due[left] != entry - left:
-                continue
-            right = left + len(symbols[left])
-            piece = symbols[left] = symbols[left] + symbols[right]
-            symbols[right] = due[right] = None
-            before, after = previous[left], left + len(piece)
-            previous[after] = left
-            rank = due[left] = rank_of(piece + symbols[after])
-            if rank:
-                heappush(agenda, rank | left)
-            if left:
-                rank = due[before] = rank_of(symbols[before] + piece)
-                if rank:
-                    heappush(agenda, rank | before)
-        return list(filter(None, symbols[:-1]))
-
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
-        """Each segment's ids as little-endian 32-bit bytes."""
-        id_of = self._ids.get
-        return [b"".join([id_of(symbol) or self._fallback(symbol) for symbol in self.merged(s)]) for s in segments]
-
-    def with_unknowns_fused(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A run of unknown symbols within a text is one token."""
-        unknown = ids == self._unknown_id
-        repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)
-        return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
-
-    def _fallback(self, symbol: str) -> bytes:
-        ids = [self._byte_ids[byte] for byte in symbol.encode()] if self._byte_ids else [self._unknown_id]
-        return struct.pack(f"<{len(ids)}i", *ids)
-
-
 def _encode_blocks(
     model: bytes,
     vocabulary: MergeVocabulary,

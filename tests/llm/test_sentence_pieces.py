@@ -9,8 +9,9 @@ from sentencepiece import SentencePieceProcessor
 
 from ballotmill.llm import plans
 from ballotmill.llm.blocks import Characters
+from ballotmill.llm.tokens.agenda import MergeVocabulary
 from ballotmill.llm.tokens.segments import SegmentEncoder, framed
-from ballotmill.llm.tokens.sentence_pieces import MergeVocabulary, decode_pieces, encode_pieces
+from ballotmill.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import DOCUMENTS, odd_rows, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -38,6 +39,8 @@ def test_the_agenda_merges_as_the_library_does(library, vocabulary, texts):
     characters = Characters(library.normalize(texts))
     encoded = SegmentEncoder(vocabulary.encode_segments).encode(characters, vocabulary.cuts(characters))
     assert framed(*encoded, None, None).to_pylist() == library.encode(texts)
+    uncut = [vocabulary.merged_alone(text) for text in library.normalize(texts)]
+    assert uncut == [ids.tobytes() for ids in library.encode_as_numpy(texts)]
 
 
 def test_sample_round_trip(spark, sample_dir, library):
@@ -53,7 +56,8 @@ def test_sample_round_trip(spark, sample_dir, library):
 @pytest.mark.parametrize("framing", [True, False])
 def test_odd_rows_encode_and_decode(spark, model, library, framing):
     docs = with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS))
-    expected = [{"doc_id": n, "ids": library.encode(text or "", add_bos=framing, add_eos=framing)} for n, text in odd_rows()]
+    frame = {"add_bos": framing, "add_eos": framing}
+    expected = [{"doc_id": doc_id, "ids": library.encode(text or "", **frame)} for doc_id, text in odd_rows()]
     expected = [row | {"decoded": library.decode(row["ids"])} for row in expected]
     encoded = encode_pieces(docs, model, add_begin=framing, add_end=framing, outputs=("ids", "decoded"), check=framing)
     assert_same_rows(encoded, expected)
