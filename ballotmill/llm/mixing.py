@@ -5,6 +5,7 @@ cells' weights are then raked: scaled to each margin's targets in turn until all
 Stephan, 1940). A cell's fitted weight over its tokens is the rate at which its documents are sampled.
 """
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,11 +29,15 @@ class Margin:
     With `weights`, shares are in proportion to them among the values that have tokens, and a value that is not
     listed gets none; None is the key of null. Otherwise they are in proportion to the value's tokens raised to
     `exponent`: 1 keeps the shares as they are and 0 makes them equal.
+
+    A share above `max_boost` times the value's natural one is cut to that, and the shares are scaled to sum to 1
+    again. Without such a limit, one tiny source decides how large a mix without repeats can be.
     """
 
     value: Column | str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
+    max_boost: float = math.inf
 
 
 class TargetsNotMet(UserWarning):
@@ -140,16 +145,20 @@ class _Raking:
         for key, margin in self.margins.items():
             if margin.weights is not None:
                 cells = cells.where(_listed_weight(key, margin.weights) > 0)
-        sums = []
+        cells = cells.withColumn("share", F.col("tokens") / cells.agg(F.sum("tokens")).first()[0])
+        limits = {}
         for key, margin in self.margins.items():
             weight = F.pow("total", margin.exponent) if margin.weights is None else _listed_weight(key, margin.weights)
-            columns = {f"{key}_target": weight, f"{key}_part": F.col("tokens") / F.col("total")}
-            cells = self._with_sum(cells, key, "tokens").withColumns(columns)
-            sums.append(F.sum(F.col(f"{key}_target") * F.col(f"{key}_part")))
-        cells = checkpoint(cells)
-        tokens, *weights = cells.agg(F.sum("tokens"), *sums).first()
-        targets = ((F.col(f"{key}_target") / total).alias(f"{key}_target") for key, total in zip(self.margins, weights))
-        return cells.select(*self.margins, *targets, "tokens", (F.col("tokens") / tokens).alias("share"))
+            columns = {f"{key}_target": weight, f"{key}_natural": F.col("total")}
+            cells = self._with_sum(cells, key, "share").withColumns(columns)
+            limits[f"{key}_target"] = F.least(f"{key}_target", margin.max_boost * F.col(f"{key}_natural"))
+        return self._normalised(self._normalised(checkpoint(cells)).withColumns(limits))
+
+    def _normalised(self, cells: DataFrame) -> DataFrame:
+        """Make each margin's targets sum to 1. A cell counts for its part of its value, so each value counts once."""
+        sums = cells.agg(*(F.expr(f"sum({key}_target * share / {key}_natural)") for key in self.margins)).first()
+        targets = (f"{key}_target" for key in self.margins)
+        return cells.withColumns({target: F.col(target) / total for target, total in zip(targets, sums)})
 
     def _sweep(self, cells: DataFrame) -> DataFrame:
         """Scale to each margin in turn, noting in `error` how far any of them was off."""

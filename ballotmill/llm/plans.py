@@ -60,9 +60,9 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def balanced_margins() -> dict[str, Margin]:
     """Targets that flatten the shares of sources strongly, of languages moderately and of topics slightly."""
     return {
-        "source": Margin("source", exponent=0.5),
-        "lang": Margin("lang", exponent=0.7),
-        "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS), exponent=0.95),
+        "source": Margin("source", exponent=0.5, max_boost=1.5),
+        "lang": Margin("lang", exponent=0.7, max_boost=1.5),
+        "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS), exponent=0.95, max_boost=1.5),
     }
 
 

@@ -58,6 +58,12 @@ def test_many_cells_and_other_partitions_give_the_same_mix(docs, settings):
     assert values_of(mix(docs.repartition(3), MARGINS, "tokens", tolerance=0.05, cells_per_task=1), "doc_id") == few
 
 
+def test_a_limited_boost_keeps_a_tiny_source_from_shrinking_the_mix(spark):
+    docs = spark.createDataFrame([(1, "", "web", "en", "news", 9999), (2, "", "tiny", "en", "news", 1)], SCHEMA)
+    for margin, rate in ((Margin("source", exponent=0), 1 / 9999), (Margin("source", exponent=0, max_boost=2), 0.25)):
+        assert values_of(mixing_decisions(docs, {"source": margin}, "tokens"), "rate") == pytest.approx([rate, 1], 1e-3)
+
+
 def test_conflicting_margins_are_reported(spark):
     docs = spark.createDataFrame([(1, "", "web", "en", "news", 5), (2, "", "books", "th", "law", 5)], SCHEMA)
     with pytest.warns(TargetsNotMet):
