@@ -22,7 +22,7 @@ from ballotmill.operators.grouping import first_per_group
 from ballotmill.operators.joining import looked_up
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
-# Pivot rounds go on until what is left to look at is at most this many times the inverted index.
+# Pivot passes go on until what is left to look at is at most this many times the inverted index.
 _LEFTOVER_FACTOR = 32
 
 
@@ -144,7 +144,7 @@ class _Search:
     def components(self) -> DataFrame:
         """(node, component) for every linked node.
 
-        In a pivot round each posting is compared with one set of its list, at first the most central. That joins
+        In a pivot pass each posting is compared with one set of its list, at first the most central. That joins
         up the large groups at a linear cost. Then all candidates that still lie in different components are checked.
         """
         links = self.members.where("node != representative").selectExpr("representative AS a", "node AS b")

@@ -101,7 +101,7 @@ class MergeVocabulary:
         return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
 
     def _merged_together(self, letters: np.ndarray) -> list[bytes]:
-        """The ids of segments of one length. In each round, every row merges the top pair of its own agenda."""
+        """The ids of segments of one length. In each step, every row merges the top pair of its own agenda."""
         table = np.pad(letters, ((0, 0), (0, 1)), constant_values=_NO_ID)
         symbols, rows = table.reshape(-1), np.arange(len(table))
         previous, following = np.arange(-1, table.size - 1), np.arange(1, table.size + 1)
