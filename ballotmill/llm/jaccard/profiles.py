@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,16 @@ from xxhash import xxh3_128_digest
 
 from ballotmill.llm.blocks import Batches, blocks_of, offsets_of, run_starts, whole_text
 from ballotmill.llm.jaccard.shingles import distinct_shingles, scrambled
-from ballotmill.llm.staging import shuffle_partitions
+from ballotmill.llm.staging import shuffle_partitions, text_bytes
 
 TEXT_BYTES_PER_BLOCK = 4 << 20
 TEXT_BYTES_PER_SLICE = 8 << 20
 
 # `holder` is a document's number within its block or, if negative, minus the number of the block's documents that
 # have the shingle. `rarity` is a logarithm of the document frequency.
-_POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i2")])
-_ANSWER = np.dtype([("shingle", "<u8"), ("holder", "<i2"), ("rarity", "u1")])
+_POSTING = np.dtype([("holder", "<i2"), ("shingle", "<u8")])
+_ANSWER = np.dtype([("rarity", "u1"), ("holder", "<i2"), ("shingle", "<u8")])
+_TOP_BYTES = 2
 _RARITIES_PER_DOUBLING = 6
 _HOLDER_BITS, _BLOCK_BITS = 15, 20
 
@@ -47,10 +49,9 @@ def document_profiles(
     """
     key = F.xxhash64(text_column).alias("text_key")
     rows = docs.select(F.col(id_column).alias("id"), key, whole_text(text_column).alias("text"))
-    text_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    slices = max(shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_SLICE)
+    slices = max(shuffle_partitions(docs), text_bytes(docs, text_column) // TEXT_BYTES_PER_SLICE)
     document = f"id {rows.dtypes[0][1]}, text_key long, size long"
-    message = f"slice long, block long, records binary, roster array<struct<{document}>>"
+    message = f"slice long, block long, bodies binary, tops binary, roster array<struct<{document}>>"
     profile = "set_key binary, shared array<long>, prefix array<long>, other_prefixes array<array<long>>"
 
     # Sorting makes a retried task form the very blocks that other tasks have already answered.
@@ -63,24 +64,31 @@ def document_profiles(
     return answered.groupBy("block").applyInArrow(build, f"{document}, node long, {profile}, centrality long")
 
 
-def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields[0]), kind)
-    for name, values in zip(kind.names, fields, strict=True):
-        records[name] = values
+def _records(kind: np.dtype, shingles: np.ndarray, holders: np.ndarray, rarity: np.ndarray | None = None) -> np.ndarray:
+    records = np.empty(len(shingles), kind)
+    records["shingle"], records["holder"] = shingles, holders
+    if rarity is not None:
+        records["rarity"] = rarity
     return records
 
 
-def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """One binary value for each run of records."""
-    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())])
+def _packed(records: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
+    """Each run of records as two binary values. The top bytes of sorted shingles repeat, and compress if kept apart."""
+
+    def values(table: np.ndarray) -> pa.Array:
+        offsets = (np.append(starts, len(table)) * table.shape[1]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, table.tobytes()))])
+
+    table = records.view(np.uint8).reshape(-1, records.itemsize)
+    return {"bodies": values(table[:, :-_TOP_BYTES]), "tops": values(table[:, -_TOP_BYTES:])}
 
 
 def _unpacked(messages: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all messages, and the number of the message that each came in."""
-    values = messages["records"].to_numpy()
-    counts = np.fromiter(map(len, values), np.int64) // kind.itemsize
-    return np.frombuffer(b"".join(values), kind), np.repeat(np.arange(len(values), dtype=np.int32), counts)
+    bodies, tops = (np.frombuffer(b"".join(messages[name].to_numpy()), np.uint8) for name in ("bodies", "tops"))
+    table = np.hstack([bodies.reshape(-1, kind.itemsize - _TOP_BYTES), tops.reshape(-1, _TOP_BYTES)])
+    counts = pc.binary_length(messages["tops"]).to_numpy() // _TOP_BYTES
+    return table.ravel().view(kind), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
 
 def _send(width: int, slices: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -101,7 +109,7 @@ def _send(width: int, slices: int, batches: Batches) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({
             "slice": np.append(slice_of[starts], own_slice),
             "block": np.full(len(starts) + 1, block_id),
-            "records": _packed(np.concatenate([reports, repeated]), np.append(starts, len(reports))),
+            **_packed(np.concatenate([reports, repeated]), np.append(starts, len(reports))),
             "roster": pa.ListArray.from_arrays([0] * (len(starts) + 1) + [len(roster)], roster),
         })
 
@@ -123,8 +131,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     senders = senders[shared]
     starts = run_starts(senders)
     replies = messages.take(senders[starts])
-    replies = replies.set_column(replies.column_names.index("records"), "records", _packed(answers, starts))
-    return pa.concat_tables([replies, rosters])
+    replies = dict(zip(replies.column_names, replies.columns)) | _packed(answers, starts)
+    return pa.concat_tables([pa.table(replies, rosters.schema), rosters])
 
 
 def _shared_postings(roster: pa.Table, replies: pa.Table) -> np.ndarray:
