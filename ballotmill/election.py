@@ -86,6 +86,11 @@ class Election:
         """The values that filters name for a level; none if it is not filtered."""
         return {value for step in self.steps if step.level == level for value in step.values}
 
+    @property
+    def is_filtered(self) -> bool:
+        """Whether any filter narrows the locations."""
+        return any(step.values for step in self.steps)
+
     def without_filter(self, level: str) -> Election:
         """The same selection as if that level had never been filtered."""
         return replace(self, steps=tuple(step for step in self.steps if step.level != level))

@@ -16,7 +16,7 @@ from ballotmill.functions.paths import folder_of
 from ballotmill.operators.loading import dimensions, facts, inspection
 from ballotmill.operators.loading.records import UNOPENED
 from ballotmill.operators.loading.summaries import with_fact_totals
-from ballotmill.sources.file_tree import FileSource
+from ballotmill.sources.file_tree import FileSource, FileTree
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Change, Snapshot
 from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
@@ -161,19 +161,20 @@ def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEA
     )
 
 
-def load_arrivals(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> LoadReport:
-    """`load_new_files` for a source that is looked at again and again. Of sound namesakes the earliest counts.
+def load_arrivals(store: Store, tree: FileTree, year: str = DEFAULT_YEAR) -> LoadReport:
+    """`load_new_files` for a tree that is looked at again and again. Of sound namesakes the earliest counts.
 
     A file that fails for its name or content is logged once and left alone until it is modified.
     """
-    change, version = store.begin(), ["file_path", "modified_at"]
-    files = inspection.new_files(source.listing(), change.base.read("processed_files"))
-    if "refused_versions" in change.base.parts:
-        files = files.join(change.base.read("refused_versions"), version, "left_anti")
-    with _staged(change, source.with_content(files), year, version[::-1]) as load:
-        if not (refused := load.batch.where(~F.col("error").startswith(UNOPENED))).isEmpty():
-            change.append("refused_versions", refused.select(version))
-        return load.finish()
+    change, version = store.begin(), ["modified_at", "file_path"]
+    with scratch_folder(store.spark) as scratch:
+        files = inspection.new_files(tree.listing(scratch), change.base.read("processed_files"))
+        if "refused_versions" in change.base.parts:
+            files = files.join(change.base.read("refused_versions"), version, "left_anti")
+        with _staged(change, tree.with_content(files), year, version) as load:
+            if not (refused := load.batch.where(~F.col("error").startswith(UNOPENED))).isEmpty():
+                change.append("refused_versions", refused.select(version))
+            return load.finish()
 
 
 @contextmanager

@@ -38,6 +38,8 @@ def unit_problems(election: Election) -> DataFrame:
     """Each location_key and ballot whose sums show any of `UNIT_PROBLEMS`, located or not."""
     problems = labels_that_apply({name: F.expr(test) for name, test in UNIT_PROBLEMS.items()})
     units = unit_sums(election.votes, election.ballot_stats)
+    if election.is_filtered:
+        units = units.join(election.locations.selectExpr("lid AS location_key"), "location_key", "left_semi")
     return units.select(*UNIT_KEY, "votes", "valid", problems.alias("problems")).where("size(problems) > 0")
 
 

@@ -73,14 +73,15 @@ class FileTree:
         self._packed = TableSet(spark, f"{self._folder.path}/{PACKED_FOLDER}", {"files": SCHEMAS["tally_files"]})
         self._tasks = tasks or spark.sparkContext.defaultParallelism
 
-    def listing(self) -> DataFrame:
+    def listing(self, work_dir: str | None = None) -> DataFrame:
         """Walk the tree one level at a time, with the folders of each level dealt out to all tasks.
 
-        Every level is written to the shared folder, so the listing stays the same while files keep arriving.
+        Every level is written to a new shared folder, by default one that is kept, so the listing stays the same
+        while files keep arriving.
         """
         if not self._folder.exists():
             raise FileNotFoundError(f"the folder {self._folder.path} does not exist")
-        saved, levels = new_folder(self._spark, "listing"), []
+        saved, levels = work_dir or new_folder(self._spark, "listing"), []
         folders = self._spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
         while not levels or not levels[-1].where("is_folder").isEmpty():
             entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from copy import deepcopy
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,7 +135,8 @@ class Change:
         self._folder = base.tables.folder
         self._schemas = dict(base.schemas)
         self._kept = dict(base.parts)
-        self._removed = dict(base.removed)
+        self._removed = deepcopy(base.removed)
+        self._written_files = cache(self._count_written_files)
         self._added: dict[str, list[str]] = {}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -183,12 +186,13 @@ class Change:
         touched = {path_of_uri(uri): file for uri, file in sorted(hits)}
         if touched:
             self.append(name, having(self.base.read_parts(name, list(touched)), False))
-        for part in parts:
-            path = self.base.path_of(part)
-            if own := [file for place, file in touched.items() if f"{place}/".startswith(f"{path}/")]:
-                self._removed[part] = self._removed.get(part, []) + own
-                if path in touched or (part.startswith(f"{_OWN}{name}/") and self._is_used_up(part)):
-                    self._kept[name] = [other for other in self._kept[name] if other != part]
+        part_at, used_up = {PurePosixPath(self.base.path_of(part)): part for part in parts}, set()
+        for path, file in zip(map(PurePosixPath, touched), touched.values()):
+            part = next(part_at[place] for place in (path, *path.parents) if place in part_at)
+            self._removed.setdefault(part, []).append(file)
+            if path in part_at or len(self._removed[part]) == self._written_files(name, part):
+                used_up.add(part)
+        self._kept[name] = [part for part in self._kept[name] if part not in used_up]
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Add rows, and take out those of `base` that have one of their keys."""
@@ -207,5 +211,8 @@ class Change:
         self._folder.create_text(_commit_file(version), json.dumps(commit))
         return Snapshot(self.base.tables, version, parts, dict(self._schemas), dict(self.notes), removed)
 
-    def _is_used_up(self, part: str) -> bool:
-        return len(self._removed[part]) == self._folder.count_matches(f"{part.removeprefix(_OWN)}/{{part-*,*/part-*}}")
+    def _count_written_files(self, name: str, part: str) -> int | None:
+        """How many data files a part was written with; unknown for one that was adopted."""
+        if not part.startswith(f"{_OWN}{name}/"):
+            return None
+        return self._folder.count_matches(f"{part.removeprefix(_OWN)}/{{part-*,*/part-*}}")

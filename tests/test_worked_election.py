@@ -245,6 +245,11 @@ def test_unit_rankings_ignore_the_unit_filter_and_no_other(spark, worked_dir):
     assert values_of(drilled, "position", "label", "amount") == [(1, "2", 4), (2, "10", 2)]
 
 
+def test_unit_problems_follow_a_selection(spark, worked_dir):
+    problems = PLANS["reconcile_units"](spark, worked_dir, Selection(LIST, {"area": ["2"]}))
+    assert values_of(problems, "location_key") == ["o2", "s1"]
+
+
 def test_filtered_leaderboard_and_map_from_the_command_line(spark, worked_dir, tmp_path, capsys):
     main(["run", "party_leaderboard", worked_dir, "--area", "2", "7", "--save", f"{tmp_path}/saved"])
     assert set(values_of(spark.read.parquet(f"{tmp_path}/saved"), "party", "votes")) == {("A", 30), ("B", 10)}
