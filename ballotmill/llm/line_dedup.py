@@ -54,7 +54,9 @@ def remove_repeated_lines(
     spans = repeated_spans(docs, id_column, text_column, window_lines)
     cuts = spans.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list(struct(first_line, last_line))) AS cuts"))
     rows = docs.select(*_document_key(id_column, text_column), whole_row(docs))
-    rows = looked_up(rows, cuts, _DOCUMENT)
+
+    # The cuts grow with the corpus and compress too well for the optimizer to judge, so they are never broadcast.
+    rows = looked_up(rows, cuts.hint("shuffle_hash"), _DOCUMENT)
 
     text = F.col("row")[text_column]
     rows = evaluated_once(rows.select("row", "cuts", F.when(F.isnotnull("cuts"), _lines(text)).alias("lines")), "lines")
