@@ -11,7 +11,12 @@ from ballotmill.operators.joining import fits_broadcast, looked_up
 from ballotmill.sources.filesystem import arrow_location
 from ballotmill.sources.workspace import written
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    # Nothing can need the shuffles behind a written table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, where it is cut into small blocks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,17 +30,16 @@ def text_bytes(docs: DataFrame, text_column: str) -> int:
 
 
 def staged(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to a new table below a shared folder and read them from there.
-
-    Nothing can need the shuffles behind a written table again, so their files are released at once.
-    """
+    """Write the rows to a new table below a shared folder, release their shuffles, and read them from there."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    earlier = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
+        for name, value in _STAGE_SETTINGS.items():
+            settings.set(name, value)
         return written(rows, f"{folder}/{uuid4().hex}")
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            settings.set(name, value)
 
 
 def with_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

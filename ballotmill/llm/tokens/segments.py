@@ -8,46 +8,67 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ballotmill.llm.blocks import Characters, strings_of
 
 ID = np.dtype("<i4")
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 32 << 20
 
-_ENTRY_BYTES = 140
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(0, 1 << 64, 64, np.uint64)
 
 
 class SegmentEncoder:
     """Encodes blocks of text with a function from new segments to their ids as little-endian 32-bit bytes.
 
-    Results are remembered until they fill `memo_bytes`. By then the frequent segments are all among them.
+    Results are remembered until they fill `memo_bytes`. By then the frequent segments are all among them. The memo
+    is a pair of arrays with a sorted index of hashes, which takes a quarter of the memory of a dict.
     """
 
     def __init__(self, encode_segments: Callable[[list[str]], list[bytes]], memo_bytes: int = MEMO_BYTES):
         self._encode_segments = encode_segments
-        self._memo: dict[str, bytes] = {}
-        self._room = memo_bytes
+        self._memo_bytes = memo_bytes
+        self._segments, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, characters: Characters, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         segments, starts = characters.cut(cuts)
         segments = segments.dictionary_encode()
-        encoded = pa.array(self._ids_of(strings_of(segments.dictionary)), pa.large_binary()).take(segments.indices)
-        _, offsets, ids = encoded.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID.itemsize
-        return np.frombuffer(ids or b"", ID, offsets[-1]), offsets[np.searchsorted(starts, characters.bounds)]
-
-    def _ids_of(self, segments: list[str]) -> list[bytes]:
-        found = list(map(self._memo.get, segments))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new = [segments[place] for place in places]
-        encoded = self._encode_segments(new)
-        for place, ids in zip(places, encoded):
-            found[place] = ids
-        if self._room > 0:
-            self._memo.update(zip(new, encoded))
-            self._room -= _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return found
+        offsets, ids = _buffers(self._ids_of(segments.dictionary).take(segments.indices))
+        return ids.view(ID), offsets[np.searchsorted(starts, characters.bounds)] // ID.itemsize
+
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        """A hash only says where to look; a segment is known if the text there equals it."""
+        hashes = _hashes(segments)
+        order = np.argsort(hashes)
+        hashes, segments = hashes[order], segments.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = pc.not_equal(self._segments.take(self._rows[places]), segments).to_numpy(zero_copy_only=False)
+        new, known_ids = segments.filter(is_new), self._ids.take(self._rows[places[~is_new]])
+        new_ids = pa.array(self._encode_segments(strings_of(new)), pa.large_binary())
+        if self._segments.nbytes + self._ids.nbytes < self._memo_bytes:
+            self._rows = np.insert(self._rows, places[is_new], len(self._ids) + np.arange(len(new)))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+            self._segments = pa.concat_arrays([self._segments, new])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        sources = np.empty(len(order), np.int64)
+        sources[np.append(order[~is_new], order[is_new])] = np.arange(len(order))
+        return pa.concat_arrays([known_ids, new_ids]).take(sources)
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of a newly made array of large strings or binaries."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets or bytes(8), np.int64, len(values) + 1)
+    return offsets, np.frombuffer(data or b"", np.uint8, offsets[-1])
+
+
+def _hashes(segments: pa.Array) -> np.ndarray:
+    """A weighted sum of each segment's bytes. No segment is empty."""
+    offsets, data = _buffers(segments)
+    places = np.arange(len(data), dtype=np.uint8) - np.repeat(offsets[:-1].astype(np.uint8), np.diff(offsets))
+    return np.add.reduceat(_BYTE_WEIGHTS[places % len(_BYTE_WEIGHTS)] * data, offsets[:-1])
 
 
 def framed(ids: np.ndarray, bounds: np.ndarray, begin_id: int | None, end_id: int | None) -> pa.ListArray:

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ballotmill.llm import plans
+from ballotmill.llm.blocks import Characters
+from ballotmill.llm.tokens import segments
 from ballotmill.llm.tokens.addressable import TokenFile, chunk_widths, write_tokens
 from ballotmill.llm.tokens.byte_bpe import TextEncoder
 from ballotmill.llm.tokens.dataset import TokenDataset
@@ -45,6 +47,15 @@ def test_segments_encode_as_whole_texts_do(encoders, texts):
     assert encoder.encode(texts).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 10**6])
+def test_a_full_memo_or_colliding_hashes_change_no_result(monkeypatch, memo_bytes):
+    monkeypatch.setattr(segments, "_BYTE_WEIGHTS", np.zeros(1, np.uint64))
+    encoder = segments.SegmentEncoder(lambda new: [segment.encode("utf-32-le") for segment in new], memo_bytes)
+    for text in ("to be or not to be", "be not é or", ""):
+        characters = Characters([text])
+        assert encoder.encode(characters, characters.codes[1:] == ord(" "))[0].tolist() == list(map(ord, text))
+
+
 @hypothesis.settings(deadline=None, max_examples=60)
 @hypothesis.given(st.integers(0, 1500), st.integers(1, 32), st.randoms())
 def test_every_token_and_range_is_read_directly(size, bits, dice):
