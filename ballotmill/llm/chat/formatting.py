@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ballotmill.llm.blocks import Batches, whole_text
 from ballotmill.llm.chat.spans import Rendering, Template, render_incrementally
 from ballotmill.llm.chat.template import Message, render
-from ballotmill.llm.staging import with_lookup
+from ballotmill.llm.skew import with_lookup
 from ballotmill.operators.grouping import numbered
 from ballotmill.sources.workspace import checkpoint
 
@@ -74,7 +74,7 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     whole = ("id", "turn", "1L AS parts", "0L AS part")
     if long.isEmpty():
         return rows.selectExpr(*whole)
-    rows = with_lookup(rows, long, ["id"])
+    rows = with_lookup(rows, long, ["id"], "turn")
     own = f"(position - 1) div {part_turns}"
     last = f"IF(position <= {_OPENING_TURNS}, parts - 1, (position - 1 + {_RECENT_TURNS}) div {part_turns})"
     cut = numbered(rows.where("parts IS NOT NULL"), ["id"], ["turn"])

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ballotmill.llm.blocks import Batches, run_starts
-from ballotmill.llm.staging import shuffle_partitions, staged, with_lookup
+from ballotmill.llm.skew import with_lookup
+from ballotmill.llm.staging import shuffle_partitions, staged
 from ballotmill.operators.components import connected_components, lowest_connected
 from ballotmill.operators.joining import looked_up
 from ballotmill.sources.workspace import new_folder, scratch_folder

@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import staged, whole_row
-from ballotmill.operators.joining import looked_up
 from ballotmill.sources.workspace import new_folder
 
 SALTS = 256
@@ -46,10 +46,10 @@ def exact_duplicates(
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     groups = groups.withColumn("content", F.when(collides, F.col("content")))
     groups = staged(groups, new_folder(docs.sparkSession, "copies"))
-    members = looked_up(rows.drop("content"), groups.where("content IS NULL").drop("content"), ["digest"])
+    hot = HotKeys(groups, ["digest"], "group_size")
+    members = hot.join(rows.drop("content"), groups.where("content IS NULL").drop("content"), "id", "inner")
     if not (collided := groups.where("content IS NOT NULL")).isEmpty():
-        members = members.where("group_size IS NOT NULL")
-        members = members.unionByName(rows.join(collided.hint("merge"), ["digest", "content"]).drop("content"))
+        members = members.unionByName(hot.join(rows, collided, "id", "inner", also_on=["content"]).drop("content"))
     kept = F.col("id").eqNullSafe(F.col("winner"))
     return members.select(
         F.col("id").alias(id_column), F.col("winner").alias("keep_id"), "group_size", kept.alias("kept"), "digest"

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.llm.jaccard.profiles import document_profiles
-from ballotmill.llm.staging import staged, whole_row, with_lookup
+from ballotmill.llm.skew import HotKeys, with_lookup
+from ballotmill.llm.staging import staged, whole_row
 from ballotmill.operators.components import connected_components
-from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.joining import looked_up
+from ballotmill.operators.grouping import first_per_group, with_group_values
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 # Pivot passes go on until what is left to look at is at most this many times the inverted index.
@@ -57,7 +57,7 @@ class JaccardJoin:
         verdicts = verdicts.where("NOT stays OR rows > 1").drop("rows")
         verdicts = staged(verdicts, new_folder(docs.sparkSession, "near-duplicates"))
         key = F.col(self.id_column).alias("id"), F.xxhash64(self.text_column).alias("text_key")
-        rows = with_lookup(docs.select(*key, whole_row(docs)), verdicts, ["id", "text_key"])
+        rows = with_lookup(docs.select(*key, whole_row(docs)), verdicts, ["id", "text_key"], "id")
         kept = rows.where("stays IS NULL")
         if not verdicts.where("stays").isEmpty():
             kept = kept.union(first_per_group(rows.where("stays"), ["id", "text_key"], [F.to_json("row")]))
@@ -72,7 +72,7 @@ class JaccardJoin:
         results = new_folder(docs.sparkSession, "jaccard-pairs")
         with scratch_folder(docs.sparkSession) as scratch:
             search = self._search(docs, scratch)
-            links = search.verified(_across_components(search.postings.withColumn("component", F.col("node"))))
+            links = search.verified(search.across_components(search.postings.withColumn("component", F.col("node"))))
             members = search.profiles.join(search.members, "node", "left").selectExpr(
                 f"id AS `{self.id_column}`", "size AS n_shingles", "coalesce(representative, node) AS set_number"
             )
@@ -90,8 +90,9 @@ class JaccardJoin:
             search = self._search(docs, scratch)
             rows = search.profiles.select("id", "text_key", "size", "node").join(search.components(), "node", "left")
             rows = rows.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")})
-            firsts = rows.groupBy("component").agg(F.expr("min(struct(id IS NULL AS last, id, node)) AS first"))
-            return staged(looked_up(rows, firsts, ["component"]), new_folder(docs.sparkSession, "jaccard-groups"))
+            first = {"first": (F.min, F.expr("struct(id IS NULL AS last, id, node)"))}
+            grouped = with_group_values(rows, ["component"], "node", first)
+            return staged(grouped, new_folder(docs.sparkSession, "jaccard-groups"))
 
 
 class _Search:
@@ -102,9 +103,10 @@ class _Search:
         self._sets = profiles.where("set_key IS NOT NULL")
         self._part, self._whole = threshold.as_integer_ratio()
         self._scratch = scratch
-        representatives = self._sets.groupBy("set_key").agg(F.min("node").alias("representative"))
-        members = looked_up(self._sets.select("node", "set_key"), representatives, ["set_key"]).drop("set_key")
-        self.members = staged(members, scratch)
+        first = {"representative": (F.min, "node")}
+        members = with_group_values(self._sets.select("node", "set_key"), ["set_key"], "node", first)
+        self.members = staged(members.drop("set_key"), scratch)
+        self._hot_shingles = HotKeys(self._sets.selectExpr("explode(prefix) AS shingle"), ["shingle"])
         self.postings = staged(self._inverted_index(), scratch)
 
     def _inverted_index(self) -> DataFrame:
@@ -123,19 +125,21 @@ class _Search:
             F.sum("reach").alias("reach"),
         )
         needed = lists.where("listed.sets > 1").groupBy("listed").agg(F.max_by("shingle", "reach").alias("shingle"))
-        return postings.join(needed, "shingle", "left_semi")
+        return self._hot_shingles.join(postings, needed.select("shingle"), "node", "left_semi")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that pass the other orders' filters and then reach the threshold, with their similarity."""
 
         def side(name: str, *columns: str) -> DataFrame:
-            return self._sets.selectExpr(f"node AS {name}", *(f"{c} AS {name}_{c}" for c in columns)).hint("merge")
+            return self._sets.selectExpr(f"node AS {name}", *(f"{column} AS {name}_{column}" for column in columns))
 
-        pairs = pairs.select("a", "b").distinct().join(side("a", "other_prefixes"), "a")
-        pairs = pairs.join(side("b", "other_prefixes", "size", "shared"), "b")
+        pairs = staged(pairs.select("a", "b").distinct(), self._scratch)
+        hot_a, hot_b = HotKeys(pairs, ["a"]), HotKeys(pairs, ["b"])
+        pairs = hot_a.join(pairs, side("a", "other_prefixes"), "b", "inner")
+        pairs = hot_b.join(pairs, side("b", "other_prefixes", "size", "shared"), "a", "inner")
         overlaps = F.zip_with("a_other_prefixes", "b_other_prefixes", lambda a, b: F.arrays_overlap(a, b))
         pairs = pairs.where(F.forall(overlaps, lambda overlap: overlap))
-        pairs = pairs.join(side("a", "size", "shared"), "a")
+        pairs = hot_a.join(pairs, side("a", "size", "shared"), "b", "inner")
         sizes = "struct(bigint(size(array_intersect(a_shared, b_shared))) AS common, a_size + b_size AS both)"
         pairs = pairs.selectExpr("a", "b", f"inline(array({sizes}))")
         pairs = pairs.where(f"common * {self._whole} >= (both - common) * {self._part}")
@@ -152,7 +156,7 @@ class _Search:
         enough = _LEFTOVER_FACTOR * postings.count()
         for attempt in count():
             merit = F.xxhash64(F.lit(attempt), "node") if attempt else F.col("centrality")
-            found = staged(self.verified(_with_pivots(postings, merit)), self._scratch)
+            found = staged(self.verified(self._with_pivots(postings, merit)), self._scratch)
             components = connected_components(links.union(found.select("a", "b")))
             links = components.toDF("a", "b")
             postings = self.postings.join(components, "node", "left")
@@ -160,17 +164,33 @@ class _Search:
             before, leftover = leftover, _leftover_work(postings)
             if leftover <= enough or leftover > 0.75 * before:
                 break
-        if not leftover or (found := staged(self.verified(_across_components(postings)), self._scratch)).isEmpty():
-            return components
-        return connected_components(links.union(found.select("a", "b")))
+        if leftover and not (found := staged(self.verified(self.across_components(postings)), self._scratch)).isEmpty():
+            return connected_components(links.union(found.select("a", "b")))
+        return components
 
+    def across_components(self, postings: DataFrame) -> DataFrame:
+        """All candidates (a, b) from different components, where a is the smaller set.
 
-def _with_pivots(postings: DataFrame, merit: Column) -> DataFrame:
-    """Pair the set of highest merit in each list with those of the list that might link with it."""
-    pivot = F.max(F.struct(merit.alias("merit"), "node", "size", "reach", "component")).alias("pivot")
-    paired = looked_up(postings, postings.where("reach >= size").groupBy("shingle").agg(pivot), ["shingle"])
-    paired = paired.where("pivot.component != component AND pivot.size <= reach AND size <= pivot.reach")
-    return paired.selectExpr("pivot.node AS a", "node AS b")
+        The smaller set of a link reaches at least its own size. A posting is first held against the bounds of each
+        other component in its list, and meets the members only of those that it cannot rule out as a whole.
+        """
+        smaller = postings.where("reach >= size").selectExpr(
+            "shingle", "component AS other", "node AS a", "size AS a_size", "reach AS a_reach"
+        )
+        bounds = smaller.groupBy("shingle", "other").agg(F.min("a_size").alias("least"), F.max("a_reach").alias("most"))
+        met = self._hot_shingles.join(postings, bounds, "node", "inner")
+        met = met.where("other != component AND least <= least(size, reach) AND size <= most")
+        pairs = self._hot_shingles.join(smaller, met, "a", "inner", also_on=["other"])
+        pairs = pairs.where("a_size <= reach AND size <= a_reach AND (a_size < size OR (a_size = size AND a < node))")
+        return pairs.selectExpr("a", "node AS b")
+
+    def _with_pivots(self, postings: DataFrame, merit: Column) -> DataFrame:
+        """Pair the set of highest merit in each list with those of the list that might link with it."""
+        pivot = F.max(F.struct(merit.alias("merit"), "node", "size", "reach", "component")).alias("pivot")
+        pivots = postings.where("reach >= size").groupBy("shingle").agg(pivot)
+        paired = self._hot_shingles.join(postings, pivots, "node", "inner")
+        paired = paired.where("pivot.component != component AND pivot.size <= reach AND size <= pivot.reach")
+        return paired.selectExpr("pivot.node AS a", "node AS b")
 
 
 def _leftover_work(postings: DataFrame) -> float:
@@ -180,17 +200,3 @@ def _leftover_work(postings: DataFrame) -> float:
     )
     lists = parts.groupBy("shingle").agg(F.expr("sum(sets) * sum(indexed) - sum(sets * indexed) AS meetings"))
     return lists.agg(F.sum("meetings")).first()[0] or 0
-
-
-def _across_components(postings: DataFrame) -> DataFrame:
-    """All candidates (a, b) from different components, where a is the smaller set.
-
-    The smaller set of a link reaches at least its own size. A posting is first held against the bounds of each
-    other component in its list, and meets the members only of those that it cannot rule out as a whole.
-    """
-    smaller = postings.where("reach >= size")
-    smaller = smaller.selectExpr("shingle", "component AS other", "node AS a", "size AS a_size", "reach AS a_reach")
-    bounds = smaller.groupBy("shingle", "other").agg(F.min("a_size").alias("least"), F.max("a_reach").alias("most"))
-    met = postings.join(bounds, "shingle").where("other != component AND least <= least(size, reach) AND size <= most")
-    pairs = met.join(smaller, ["shingle", "other"]).where("a_size <= reach AND size <= a_reach")
-    return pairs.where("a_size < size OR (a_size = size AND a < node)").selectExpr("a", "node AS b")

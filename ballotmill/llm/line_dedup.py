@@ -2,12 +2,14 @@
 
 Every run of consecutive lines is hashed, the first place of each window in the whole corpus is found by an
 aggregate, and the lines that later occurrences cover are merged into spans and cut out. Only fixed-size hashes are
-shuffled to find the repeats, and a window that a third of the corpus shares is reduced to one row per task first.
+shuffled to find the repeats. A window that a third of the corpus shares is reduced to one row per task for the
+aggregate, and salted when its occurrences learn the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import staged, whole_row
 from ballotmill.operators.joining import looked_up
 from ballotmill.operators.shaping import evaluated_once
@@ -35,7 +37,9 @@ def repeated_spans(
         windows = staged(_windows(docs, id_column, text_column, window_lines), scratch)
         place = F.struct(*_DOCUMENT, "first_line")
         repeated = windows.groupBy(*_WINDOW).agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
-        later = looked_up(windows, repeated.where("places > 1"), _WINDOW).where(place > F.col("earliest"))
+        repeated = staged(repeated.where("places > 1"), scratch)
+        occurrences = HotKeys(repeated, _WINDOW, "places").join(windows, repeated, place, "inner")
+        later = occurrences.where(place > F.col("earliest"))
         return staged(_merged(later), new_folder(docs.sparkSession, "repeated-spans"))
 
 

@@ -15,7 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotmill.llm.staging import whole_row, with_lookup
+from ballotmill.llm.skew import with_lookup
+from ballotmill.llm.staging import whole_row
 from ballotmill.operators.grouping import with_group_values
 from ballotmill.sources.workspace import checkpoint
 
@@ -90,7 +91,7 @@ def mixing_decisions(
     raking = _Raking(dict(zip(keys, margins.values())), in_one_task=cells.count() <= cells_per_task)
     rates = _rates(raking.fit(cells, tolerance, max_sweeps), token_budget).select(*keys, "rate")
 
-    rows = with_lookup(rows, rates, keys).fillna({"rate": 0.0})
+    rows = with_lookup(rows, rates, keys, "draw").fillna({"rate": 0.0})
     cell = F.struct(*(F.col(key).alias(name) for key, name in zip(keys, margins))).alias("cell")
     return rows.select("row", cell, "n_tokens", "rate", F.expr("int(ceil(rate - draw)) AS copies"))
 

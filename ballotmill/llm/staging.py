@@ -7,7 +7,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.joining import fits_broadcast, looked_up
 from ballotmill.sources.filesystem import arrow_location
 from ballotmill.sources.workspace import written
 
@@ -42,14 +41,6 @@ def staged(rows: DataFrame, folder: str) -> DataFrame:
             settings.set(name, value)
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join large rows to a stored flat table, null keys matching each other.
-
-    The rows stay where they are if the table passes the size check, and take a skew-splitting shuffle otherwise.
-    """
-    return looked_up(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge"), keys)
-
-
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct named `row`, so that their names cannot clash with an operator's own."""
     return F.struct(rows["*"]).alias("row")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ballotmill.llm.blocks import BLOCK_BYTES, Batches, strings_of
+from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import shuffle_partitions, staged
 from ballotmill.llm.warc.framing import BrokenFraming, http_payload, read_records, stated_sha1
-from ballotmill.operators.joining import looked_up
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.workspace import new_folder
 
@@ -57,7 +57,8 @@ def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
     """
     files = files.select("path").repartition(shuffle_partitions(files), "path")
     scanned = files.mapInArrow(partial(_scan_files, with_payloads), from_arrow_schema(_SCANNED))
-    scanned = staged(scanned, new_folder(files.sparkSession, "warc-records"))
+    folder = new_folder(files.sparkSession, "warc-records")
+    scanned = staged(scanned, folder)
 
     # Repeats of a segment are combined first, so a group holds no more than one record's bytes.
     head = F.when(F.col("number") == 1, F.struct(*_RECORD.names))
@@ -68,7 +69,7 @@ def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
         F.max("copies").alias("copies"),
         F.expr("sort_array(collect_list(struct(number, total_length, block))) AS segments"),
     )
-    reassembled = groups.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD))
+    reassembled = staged(groups.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD)), folder)
     return scanned.where("origin IS NULL").select(*_RECORD.names).union(reassembled)
 
 
@@ -82,7 +83,8 @@ def captured_pages(records: DataFrame) -> DataFrame:
     keys = ["refers_to_record", "payload_digest"]
     originals = responses.where("problem IS NULL").groupBy(F.col("record_id").alias(keys[0]), keys[1])
     originals = originals.agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
-    revisits = looked_up(records.where("record_type = 'revisit'").drop("payload_bytes"), originals, keys)
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
+    revisits = HotKeys(revisits, keys).join(revisits, originals, "record_id")
     revisits = revisits.withColumn("problem", F.when(F.isnull("payload_bytes"), "the revisited record is missing"))
     return responses.unionByName(revisits, allowMissingColumns=True)
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.llm.blocks import Batches, blocks_of
-from ballotmill.llm.staging import new_task_file, staged, with_lookup
+from ballotmill.llm.skew import with_lookup
+from ballotmill.llm.staging import new_task_file, staged
 from ballotmill.llm.warc.framing import chunked, digest_field, record_bytes
 from ballotmill.sources.filesystem import Folder
 from ballotmill.sources.workspace import scratch_folder
@@ -69,7 +70,7 @@ class WarcWriter:
         originals = copies.where("pages > 1")
         originals = originals.selectExpr("payload_key", "last.record AS original", "string(last.url) AS original_url")
         with scratch_folder(pages.sparkSession) as scratch:
-            rows = with_lookup(rows, staged(originals, scratch), ["payload_key"])
+            rows = with_lookup(rows, staged(originals, scratch), ["payload_key"], "record")
             rows = rows.selectExpr("id", "url", "payload", "record", "original", "binary(original_url) AS original_url")
             files = rows.mapInArrow(lambda batches: self._write_files(root, batches), "file string, bytes long")
             files.write.parquet(f"{root}/manifest")
