@@ -29,9 +29,10 @@ MAX_INNOCENT = 200_000
 
 # Of the documents that have a real term, about this share is toxic.
 _TERM_PRECISION = 0.9
-# A word is a candidate once its counts are this many times likelier for a term than for an ordinary word, and the
-# doubt about it fades as they approach the odds against any one word being a term.
-_CANDIDATE_ODDS, _ODDS_AGAINST_A_TERM = 30, 1000
+# About so many words of a vocabulary are terms. A word is a candidate once its counts give it these odds to be one.
+_EXPECTED_TERMS, _CANDIDATE_ODDS = 50, 0.1
+# A term is sure at these odds. If no clean document has it, it keeps this weight even if it never stands alone.
+_SURE_ODDS, _SURE_WEIGHT = 10_000, 1.5
 _MISSPELLING_SHARE = 0.5
 _CONTEXT_PRIOR_EVIDENCE = 200
 _LEAST_WEIGHT = 0.02
@@ -55,19 +56,27 @@ def fit_toxicity(
     Without documents of both kinds the model has no terms and gives every text the share of toxic labels.
     """
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
-    labels = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
+    labels = _smallest_hashes(labels.groupBy("id").agg(F.max("toxic").alias("toxic")), max_labelled)
     with scratch_folder(docs.sparkSession) as scratch:
         labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         labelled = labelled.join(F.broadcast(staged(labels, scratch)), "id")
-        labelled = labelled.select(whole_text("text").alias("text"), "toxic", F.xxhash64("text", "toxic").alias("example"))
+        example = F.xxhash64("text", "toxic").alias("example")
+        labelled = labelled.select(whole_text("text").alias("text"), "toxic", example)
 
         counts = staged(_word_counts(labelled), scratch)
-        log_odds = _candidates(counts, max_terms)
-        innocent = _innocent_words(counts, list(log_odds), max_innocent)
+        candidates = _candidates(counts, max_terms)
+        terms = candidates["word"].to_pylist()
+        innocent = _innocent_words(counts, terms, max_innocent)
         schema = "example long, toxic boolean, hits array<struct<term int, misspelled boolean, context int, times int>>"
-        examples = labelled.mapInArrow(partial(_examples, list(log_odds), innocent), schema)
+        examples = labelled.mapInArrow(partial(_examples, terms, innocent), schema)
         examples = examples.dropDuplicates(["example"]).toArrow().sort_by("example")
-    return _fitted(examples, log_odds, frozenset(innocent))
+    return _fitted(examples, candidates, frozenset(innocent))
+
+
+def _smallest_hashes(labels: DataFrame, size: int) -> DataFrame:
+    """Hashes are uniform, so a bound on them leaves only about twice `size` rows for the one task that cuts."""
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
+    return labels.where(draw < 2 * size / max(labels.count(), 1)).orderBy(draw, "id").limit(size)
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -102,20 +111,25 @@ def _sightings(batches: Batches) -> Batches:
         })
 
 
-def _candidates(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words that lean most to the toxic side, with the log of how much likelier that is for a term."""
-    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+def _candidates(counts: DataFrame, max_terms: int) -> pa.Table:
+    """The words that lean most to the toxic side, with the `log_odds` that each is a term.
+
+    Only a sure term has a `floor` weight, and a word is less sure if its toxic documents copy one another.
+    """
+    toxic, clean, words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not toxic or not clean:
-        return {}
+        return counts.selectExpr("word", "0D AS log_odds", "0D AS floor").limit(0).toArrow()
     usual = toxic / (toxic + clean)
-    of_term = max(_TERM_PRECISION, (1 + usual) / 2)
 
     def log_likelihood(toxic_share: float) -> Column:
         return F.col("settings") * math.log(toxic_share) + F.col("clean") * math.log1p(-toxic_share)
 
-    ranked = counts.select("word", (log_likelihood(of_term) - log_likelihood(usual)).alias("log_odds"))
-    ranked = ranked.where(F.col("log_odds") >= math.log(_CANDIDATE_ODDS)).orderBy(F.desc("log_odds"), "word")
-    return dict(ranked.limit(max_terms).collect())
+    evidence = log_likelihood(max(_TERM_PRECISION, (1 + usual) / 2)) - log_likelihood(usual)
+    prior = -math.log1p(words / _EXPECTED_TERMS)
+    unsure = _SURE_ODDS * F.exp(-prior - evidence * F.try_divide("settings", "toxic"))
+    odds = {"log_odds": prior + evidence, "floor": _SURE_WEIGHT / (1 + unsure) / (1 + F.col("clean"))}
+    ranked = counts.withColumns(odds).where((F.col("settings") > 1) & (F.col("log_odds") >= math.log(_CANDIDATE_ODDS)))
+    return ranked.orderBy(F.desc("log_odds"), "word").limit(max_terms).select("word", *odds).toArrow()
 
 
 def _innocent_words(counts: DataFrame, terms: list[str], max_innocent: int) -> dict[str, int]:
@@ -146,7 +160,7 @@ def _examples(terms: list[str], innocent: dict[str, int], batches: Batches) -> B
         yield block.select(["example", "toxic"]).append_column("hits", hits)
 
 
-def _fitted(examples: pa.Table, log_odds: dict[str, float], innocent: frozenset[str]) -> ToxicityModel:
+def _fitted(examples: pa.Table, candidates: pa.Table, innocent: frozenset[str]) -> ToxicityModel:
     """Maximise the posterior under gamma priors, one group of weights at a time, until no document's score moves.
 
     Each hit is taken to emit a Poisson number of reasons for the toxic label. A weight becomes the reasons that its
@@ -155,7 +169,7 @@ def _fitted(examples: pa.Table, log_odds: dict[str, float], innocent: frozenset[
     toxic, lists = examples["toxic"].to_numpy().astype(bool), examples["hits"].combine_chunks()
     owner = lists.value_parent_indices().to_numpy()
     term, misspelled, context, times = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
-    doubt = 1 + _ODDS_AGAINST_A_TERM * np.exp(-np.fromiter(log_odds.values(), float))
+    doubt, floor = 1 + np.exp(-candidates["log_odds"].to_numpy()), candidates["floor"].to_numpy()
     prior_contexts = np.fromiter(CONTEXT_WEIGHTS.values(), float)
     weights, shares, contexts, base = 1 / doubt, np.full(len(doubt), _MISSPELLING_SHARE), prior_contexts, 0.1
 
@@ -171,7 +185,7 @@ def _fitted(examples: pa.Table, log_odds: dict[str, float], innocent: frozenset[
     while True:
         scores, evidence, reasons = expectation()
         base = (np.sum(base * toxic / scores) + 0.1) / (len(toxic) + 1)
-        weights = np.maximum(per_term(reasons) / (per_term(evidence) / weights + doubt), 1e-9)
+        weights = (per_term(reasons) + floor) / (per_term(evidence) / weights + doubt)
 
         _, evidence, reasons = expectation()
         shares = (per_term(reasons * misspelled) + _MISSPELLING_SHARE) / (per_term(evidence * misspelled) / shares + 1)
@@ -184,6 +198,6 @@ def _fitted(examples: pa.Table, log_odds: dict[str, float], innocent: frozenset[
             break
         earlier = scores
 
-    fitted = zip(log_odds, weights.tolist(), (weights * np.minimum(shares, 1)).tolist())
+    fitted = zip(candidates["word"].to_pylist(), weights.tolist(), (weights * np.minimum(shares, 1)).tolist())
     terms = {word: (weight, when_misspelled) for word, weight, when_misspelled in fitted if weight >= _LEAST_WEIGHT}
     return ToxicityModel(terms, innocent, dict(zip(CONTEXT_WEIGHTS, contexts.tolist())), float(base))
