@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 def looks_like_object(text: Column) -> Column:
     """Whether a text starts and ends as a JSON object does."""
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    return bare.startswith("{") & bare.endswith("}")
+    return text.rlike(r"\A[ \t\r\n]*+\{") & (text.endswith("}") | text.rlike(r"\}[ \t\r\n]++\z"))
 
 
 def json_object(text: Column, schema: str) -> Column:

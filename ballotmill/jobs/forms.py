@@ -10,7 +10,7 @@ from ballotmill.operators.forms.verdicts import FORM_KEY
 from ballotmill.operators.joining import matching
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.table_set import Snapshot, TableSet
-from ballotmill.sources.workspace import checkpoint, run_together, scratch_folder, written
+from ballotmill.sources.workspace import run_together, scratch_folder, written
 from ballotmill.vocabulary import BALLOTS, CHECK, CONST, LIST, SCORES
 
 
@@ -44,9 +44,7 @@ def export_forms(checked: DataFrame, csv_dir: str) -> DataFrame:
     A file that the file system refuses, as for the length of its name, is `packed` into the tree's table instead,
     where the loader finds it under the same path.
     """
-    files = checkpoint(export.render_tally_files(checked))
-    stored = FileTree(checked.sparkSession, csv_dir).write(export.as_file_contents(files))
-    return files.join(stored, "file_path")
+    return FileTree(checked.sparkSession, csv_dir).write(export.with_content(export.render_tally_files(checked)))
 
 
 def digitize_forms(

@@ -56,6 +56,6 @@ def render_tally_files(checked: DataFrame) -> DataFrame:
     return first_per_group(forms, ["stem"], ["unit_folder"]).select(one_row_each(files))
 
 
-def as_file_contents(files: DataFrame) -> DataFrame:
-    """The bytes of rendered files: UTF-8 with a BOM, without which spreadsheets garble Thai."""
-    return files.select("file_path", F.concat(F.lit(BOM), "csv_text").cast("binary").alias("content"))
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the bytes of rendered files: UTF-8 with a BOM, without which spreadsheets garble Thai."""
+    return files.withColumn("content", F.concat(F.lit(BOM), "csv_text").cast("binary"))

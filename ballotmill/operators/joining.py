@@ -1,5 +1,6 @@
 """Joins that broadcast only what is known to be small, and hold up under a hot key otherwise."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -18,7 +19,9 @@ _FIELD_BYTES = 16
 
 
 def _threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
@@ -99,20 +100,20 @@ class FileTree:
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's content to its file_path, replacing a file of that name. No file is ever left out.
 
-        Returns each file_path, and whether it is `packed` because the file system refused it or the path leads
-        out of the tree.
+        Returns the rows without content, and whether each is `packed` because the file system refused it or its path
+        leads out of the tree.
         """
         self._folder.make()
-        files = files.select("file_path", "content").repartition(self._tasks, "file_path")
-        left = checkpoint(files.mapInArrow(partial(_store, self._folder.path), "file_path string, content binary"))
-        change = self._packed.begin()
-        change.remove("files", "file_path", left.select("file_path"))
-        if not (refused := left.where("content IS NOT NULL")).isEmpty():
-            change.append("files", refused.withColumn("modified_at", F.now()))
+        schema = StructType([StructField(field.name, field.dataType) for field in files.schema])
+        files = files.repartition(self._tasks, "file_path").mapInArrow(partial(_store, self._folder.path), schema)
+        files = checkpoint(files).withColumn("packed", F.isnotnull("content"))
+        if (some_refused := not files.where("packed").isEmpty()) or self._packed.exists():
+            change = self._packed.begin()
+            change.remove("files", "file_path", files.select("file_path"))
+            if some_refused:
+                change.append("files", files.where("packed").withColumn("modified_at", F.now()))
             change.commit()
-        elif change.base.version:
-            change.commit()
-        return left.selectExpr("file_path", "content IS NOT NULL AS packed")
+        return files.drop("content")
 
 
 def open_files(spark: SparkSession, location: str) -> FileSource:
@@ -186,7 +187,7 @@ def _store(root: str, batches: Batches) -> Batches:
     for batch in batches:
         files = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
         left = [None if _try_to_write(system, base, path, content) else content for path, content in files]
-        yield pa.record_batch({"file_path": batch["file_path"], "content": pa.array(left, pa.binary())})
+        yield batch.set_column(batch.column_names.index("content"), "content", pa.array(left, pa.binary()))
 
 
 def _try_to_write(system: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> bool:
