@@ -12,4 +12,5 @@ def test_a_third_of_all_rows_is_spread_without_help_from_the_optimizer(spark, se
     lookup = rows.where("key IS NULL OR key % 2 = 1").groupBy("key").agg(F.min("id").alias("first"))
     joined = with_lookup(rows, lookup, ["key"], "id")
     assert_same_rows(joined, rows.selectExpr("*", f"IF(key <=> {hot_key}, 0, IF(key % 2 = 1, id, NULL)) AS first"))
-    assert max(values_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("first")), "n")) < 6000
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("first"))
+    assert max(values_of(tasks, "rows")) < 6000
