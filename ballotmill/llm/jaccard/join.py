@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.llm.jaccard.profiles import document_profiles
-from ballotmill.llm.skew import HotKeys, with_lookup
+from ballotmill.llm.skew import HotKeys, with_group_minimum, with_lookup
 from ballotmill.llm.staging import staged, whole_row
 from ballotmill.operators.components import connected_components
-from ballotmill.operators.grouping import first_per_group, with_group_values
+from ballotmill.operators.grouping import first_per_group
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 # Pivot passes go on until what is left to look at is at most this many times the inverted index.
@@ -90,8 +90,8 @@ class JaccardJoin:
             search = self._search(docs, scratch)
             rows = search.profiles.select("id", "text_key", "size", "node").join(search.components(), "node", "left")
             rows = rows.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")})
-            first = {"first": (F.min, F.expr("struct(id IS NULL AS last, id, node)"))}
-            grouped = with_group_values(rows, ["component"], "node", first)
+            first = F.expr("struct(id IS NULL AS last, id, node)")
+            grouped = with_group_minimum(staged(rows, scratch), "component", "first", first, "node")
             return staged(grouped, new_folder(docs.sparkSession, "jaccard-groups"))
 
 
@@ -103,8 +103,7 @@ class _Search:
         self._sets = profiles.where("set_key IS NOT NULL")
         self._part, self._whole = threshold.as_integer_ratio()
         self._scratch = scratch
-        first = {"representative": (F.min, "node")}
-        members = with_group_values(self._sets.select("node", "set_key"), ["set_key"], "node", first)
+        members = with_group_minimum(self._sets.select("node", "set_key"), "set_key", "representative", "node", "node")
         self.members = staged(members.drop("set_key"), scratch)
         self._hot_shingles = HotKeys(self._sets.selectExpr("explode(prefix) AS shingle"), ["shingle"])
         self.postings = staged(self._inverted_index(), scratch)

@@ -57,3 +57,8 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     if fits_broadcast(lookup):
         return looked_up(rows, F.broadcast(lookup), keys)
     return HotKeys(rows, keys).join(rows, lookup, spread_by)
+
+
+def with_group_minimum(rows: DataFrame, key: str, name: str, value: Column | str, spread_by: Column | str) -> DataFrame:
+    """Give every row the smallest `value` of its group, without bringing a group together."""
+    return HotKeys(rows, [key]).join(rows, rows.groupBy(key).agg(F.min(value).alias(name)), spread_by, "inner")
