@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ballotmill.llm.blocks import Batches, run_starts
-from ballotmill.llm.skew import with_lookup
+from ballotmill.llm.skew import HotKeys, with_group_minimum, with_lookup
 from ballotmill.llm.staging import shuffle_partitions, staged
 from ballotmill.operators.components import connected_components, lowest_connected
-from ballotmill.operators.joining import looked_up
+from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 CELL_VECTORS = 512
@@ -37,6 +37,7 @@ PROJECTIONS = 32
 
 # Half a window, as a multiple of the distance between two unit vectors whose cosine is the threshold.
 _WINDOW_RADII = 2.0
+_TABLES_AT_ONCE = 4
 _PAIRS_AT_ONCE_BYTES = 32 << 20
 
 
@@ -91,26 +92,25 @@ def near_duplicate_vectors(
     different lengths. Every row is a vector, also if its id is null or repeated; `kept` says that the id is the
     component's. Other columns are ignored, and no rows give no rows.
     """
-    spark = rows.sparkSession
+    spark, plan = rows.sparkSession, Calibration.of(rows.count(), threshold, recall, cell_vectors, projections, seed)
     rows = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     (_, id_type), (_, vector_type) = rows.dtypes
+    rows = rows.mapInArrow(_with_nodes, f"id {id_type}, vector {vector_type}, node binary")
     with scratch_folder(spark) as scratch:
-        rows = staged(rows.mapInArrow(_with_nodes, f"id {id_type}, vector {vector_type}, node binary"), scratch)
-        distinct = rows.where("node IS NOT NULL").groupBy("node")
-        distinct = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least"))
-        distinct = staged(distinct, scratch)
-
-        plan = Calibration.of(distinct.count(), threshold, recall, cell_vectors, projections, seed)
-        tiles = _tiles(distinct.drop("least"), plan, tile_vectors, scratch)
-        found = staged(tiles.mapInArrow(partial(_search_tiles, plan), "node binary, links long, root binary"), scratch)
+        merged = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least")
+        distinct = rows.where("node IS NOT NULL").groupBy("node").agg(*merged)
+        schema = distinct.withColumn("cells", F.lit(None).cast("array<long>")).schema
+        distinct = staged(distinct.mapInArrow(partial(_with_cells, plan), schema), scratch)
+        found = _links_by_vector(distinct, plan, tile_vectors, scratch)
 
         nodes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         nodes = nodes.join(connected_components(found.selectExpr("node AS a", "root AS b")), "node", "left").selectExpr(
             "node", "least", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS component"
         )
-        nodes = looked_up(nodes, nodes.groupBy("component").agg(F.min("least").alias("first")), ["component"])
+        nodes = with_group_minimum(staged(nodes, scratch), "component", "first", "least", "node")
+        members = staged(rows.drop("vector"), scratch)
         first = F.when(F.isnull("node"), F.col("id")).otherwise(F.col("first"))
-        result = looked_up(rows.drop("vector"), nodes, ["node"]).select(
+        result = HotKeys(members, ["node"]).join(members, nodes, "id").select(
             F.col("id").alias(id_column),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             first.alias("component_id"),
@@ -175,16 +175,24 @@ def _with_cells(plan: Calibration, batches: Batches) -> Batches:
         yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
 
-def _tiles(distinct: DataFrame, plan: Calibration, tile_vectors: int, scratch: str) -> DataFrame:
-    """The vectors of each tile, one tile after another. A tile is a cell, or two of the parts of a crowded cell."""
-    schema = distinct.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    placed = staged(distinct.mapInArrow(partial(_with_cells, plan), schema), scratch)
-    placed = placed.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
+def _links_by_vector(distinct: DataFrame, plan: Calibration, tile_vectors: int, scratch: str) -> DataFrame:
+    """Search all tiles. Every table shuffles every vector, so only a few tables are on disk at a time."""
+    placed = distinct.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
     cell = ["table", "cell", "length"]
     crowded = placed.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {tile_vectors})) AS parts")).where("parts > 1")
-    placed = with_lookup(placed, staged(crowded, scratch), cell).fillna({"parts": 1})
-    placed = placed.selectExpr("*", "int(pmod(xxhash64(node), parts)) AS part", "explode(sequence(0, parts - 1)) AS other")
-    tiles = placed.selectExpr(
+    placed = with_lookup(placed, staged(crowded, scratch), cell, "node").fillna({"parts": 1})
+
+    def search(tables: tuple[int, ...]) -> DataFrame:
+        tiles = _tiles(placed.where(F.col("table").isin(*tables)))
+        return staged(tiles.mapInArrow(partial(_search_tiles, plan), "node binary, links long, root binary"), scratch)
+
+    return union_all(*map(search, batched(range(plan.tables), _TABLES_AT_ONCE)))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """The vectors of each tile, one tile after another. A tile is a cell, or two of the parts of a crowded cell."""
+    parts = "int(pmod(xxhash64(node), parts)) AS part", "explode(sequence(0, parts - 1)) AS other"
+    tiles = placed.selectExpr("*", *parts).selectExpr(
         "concat_ws(' ', table, cell, length, least(part, other), greatest(part, other)) AS tile",
         "table",
         "int(sign(part - other)) AS side",
@@ -193,7 +201,7 @@ def _tiles(distinct: DataFrame, plan: Calibration, tile_vectors: int, scratch: s
         "copies",
         "vector",
     )
-    return tiles.repartition(shuffle_partitions(distinct), "tile").sortWithinPartitions("tile")
+    return tiles.repartition(shuffle_partitions(placed), "tile").sortWithinPartitions("tile")
 
 
 def _search_tiles(plan: Calibration, batches: Batches) -> Batches:
