@@ -21,7 +21,7 @@ from ballotmill.llm.tokens.sentence_pieces import encode_pieces
 from ballotmill.llm.toxicity.model import THRESHOLD, ToxicityModel
 from ballotmill.llm.toxicity.training import fit_toxicity
 from ballotmill.llm.warc.reading import archive_files, captured_pages, read_archives
-from ballotmill.llm.warc.writing import WarcWriter
+from ballotmill.llm.warc.writing import WarcLayout, write_archives
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.tables import spread, table_path
 from ballotmill.sources.workspace import new_folder
@@ -119,7 +119,7 @@ def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages in records of at most 16 KiB, with revisits for repeated payloads, and read them back."""
     folder = out_dir or new_folder(spark, "archives")
-    WarcWriter(segment_bytes=16 << 10).write(corpus_table(spark, data_dir, "pages"), folder)
+    write_archives(corpus_table(spark, data_dir, "pages"), folder, WarcLayout(segment_bytes=16 << 10))
     pages = captured_pages(read_archives(archive_files(spark, folder), with_payloads=False))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 

@@ -4,6 +4,7 @@ import datetime as dt
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from hashlib import sha1
 from itertools import chain, count
 from urllib.parse import quote
@@ -26,8 +27,8 @@ _GZIP = 31
 
 
 @dataclass(frozen=True)
-class WarcWriter:
-    """Writes one HTTP response with a chunked body per page, as one gzip member per record.
+class WarcLayout:
+    """A page is one HTTP response with a chunked body, and a record is one gzip member.
 
     Of equal payloads with at least `revisit_bytes`, the largest page id gets the response and the others a revisit
     record. A message longer than `segment_bytes` goes on in continuation records. A file is closed after the record
@@ -41,89 +42,91 @@ class WarcWriter:
     compression_level: int = 1
     date: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.UTC))
 
-    def write(
-        self,
-        pages: DataFrame,
-        path: str,
-        id_column: str = "page_id",
-        url_column: str = "url",
-        html_column: str = "html",
-    ) -> None:
-        """Write the files, and a `manifest` table that lists them, to a folder that all executors share.
-
-        A null payload is empty, a null URL is about:blank, and a null id loses to any other. Ties between ids go
-        by record id. A record's id follows from its row, so repeated rows give repeated records. Other columns
-        are ignored, and no rows give no files. A folder that already has a manifest is refused.
-        """
-        folder = Folder(pages.sparkSession, path)
-        if folder.exists("manifest"):
-            raise FileExistsError(f"{folder.path} already holds archives")
-        folder.make()
-        root = folder.path
-        payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload")
-        page = F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("binary").alias("url")
-        rows = pages.select(*page, payload).withColumn("payload_key", F.sha2("payload", 256))
-        rows = rows.withColumn("record", F.md5(F.to_json(F.struct("id", "url", "payload_key"))))
-
-        copies = rows.where(F.length("payload") >= self.revisit_bytes).groupBy("payload_key")
-        copies = copies.agg(F.max(F.struct("id", "record", "url")).alias("last"), F.count("*").alias("pages"))
-        originals = copies.where("pages > 1")
-        originals = originals.selectExpr("payload_key", "last.record AS original", "string(last.url) AS original_url")
-        with scratch_folder(pages.sparkSession) as scratch:
-            rows = with_lookup(rows, staged(originals, scratch), ["payload_key"], "record")
-            rows = rows.selectExpr("id", "url", "payload", "record", "original", "binary(original_url) AS original_url")
-            files = rows.mapInArrow(lambda batches: self._write_files(root, batches), "file string, bytes long")
-            files.write.parquet(f"{root}/manifest")
-
-    def _write_files(self, folder: str, batches: Batches) -> Batches:
-        date = self.date.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        pages = (page for block in blocks_of(batches, "payload") for page in block.to_pylist())
-        records = (record for page in pages for record in self._records(page, date))
-        for number, first in zip(count(), records):
-            name, stream = new_task_file(folder, number, ".warc.gz")
-            with stream:
-                stream.write(zlib.compress(_warcinfo(name, date), self.compression_level, _GZIP))
-                for record in chain([first], records):
-                    stream.write(zlib.compress(record, self.compression_level, _GZIP))
-                    if (size := stream.tell()) >= self.file_bytes:
-                        break
-            yield pa.record_batch({"file": [name], "bytes": [size]})
-
-    def _records(self, page: dict, date: str) -> Iterator[bytes]:
-        record_id = UUID(page["record"], version=3)
-        capture = {"WARC-Date": date, "WARC-Target-URI": _uri(page["url"])}
-        fields = {
-            "WARC-Type": "response",
-            "WARC-Record-ID": f"<{record_id.urn}>",
+
+def write_archives(
+    pages: DataFrame,
+    path: str,
+    layout: WarcLayout | None = None,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
+) -> None:
+    """Write the files, and a `manifest` table that lists them, to a folder that all executors share.
+
+    A null payload is empty, a null URL is about:blank, and a null id loses to any other. Ties between ids go
+    by record id. A record's id follows from its row, so repeated rows give repeated records. Other columns
+    are ignored, and no rows give no files. A folder that already has a manifest is refused.
+    """
+    folder, layout = Folder(pages.sparkSession, path), layout or WarcLayout()
+    if folder.exists("manifest"):
+        raise FileExistsError(f"{folder.path} already holds archives")
+    folder.make()
+    payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload")
+    page = F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("binary").alias("url")
+    rows = pages.select(*page, payload).withColumn("payload_key", F.sha2("payload", 256))
+    rows = rows.withColumn("record", F.md5(F.to_json(F.struct("id", "url", "payload_key"))))
+
+    copies = rows.where(F.length("payload") >= layout.revisit_bytes).groupBy("payload_key")
+    copies = copies.agg(F.max(F.struct("id", "record", "url")).alias("last"), F.count("*").alias("pages"))
+    originals = copies.where("pages > 1")
+    originals = originals.selectExpr("payload_key", "last.record AS original", "string(last.url) AS original_url")
+    with scratch_folder(pages.sparkSession) as scratch:
+        rows = with_lookup(rows, staged(originals, scratch), ["payload_key"], "record")
+        rows = rows.selectExpr("id", "url", "payload", "record", "original", "binary(original_url) AS original_url")
+        files = rows.mapInArrow(partial(_write_files, layout, folder.path), "file string, bytes long")
+        files.write.parquet(f"{folder.path}/manifest")
+
+
+def _write_files(layout: WarcLayout, folder: str, batches: Batches) -> Batches:
+    date = layout.date.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    pages = (page for block in blocks_of(batches, "payload") for page in block.to_pylist())
+    records = (record for page in pages for record in _records(layout, page, date))
+    for number, first in zip(count(), records):
+        name, stream = new_task_file(folder, number, ".warc.gz")
+        with stream:
+            stream.write(zlib.compress(_warcinfo(name, date), layout.compression_level, _GZIP))
+            for record in chain([first], records):
+                stream.write(zlib.compress(record, layout.compression_level, _GZIP))
+                if (size := stream.tell()) >= layout.file_bytes:
+                    break
+        yield pa.record_batch({"file": [name], "bytes": [size]})
+
+
+def _records(layout: WarcLayout, page: dict, date: str) -> Iterator[bytes]:
+    record_id = UUID(page["record"], version=3)
+    capture = {"WARC-Date": date, "WARC-Target-URI": _uri(page["url"])}
+    fields = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": f"<{record_id.urn}>",
+        **capture,
+        "WARC-Payload-Digest": digest_field(sha1(page["payload"]).digest()),
+        "Content-Type": "application/http;msgtype=response",
+        "Page-ID": page["id"],
+    }
+    if page["original"] not in (None, page["record"]):
+        revisit = {
+            "WARC-Type": "revisit",
+            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            "WARC-Refers-To": f"<{UUID(page['original'], version=3).urn}>",
+            "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
+            "WARC-Refers-To-Date": date,
+        }
+        yield record_bytes(fields | revisit, _HTTP_HEAD)
+        return
+
+    message = _HTTP_HEAD + chunked(page["payload"], layout.chunk_bytes)
+    starts = range(0, len(message), layout.segment_bytes)
+    yield record_bytes(fields | {"WARC-Segment-Number": 1 if starts[1:] else None}, message[: layout.segment_bytes])
+    for number, start in enumerate(starts[1:], start=2):
+        continuation = {
+            "WARC-Type": "continuation",
+            "WARC-Record-ID": f"<{uuid5(record_id, str(number)).urn}>",
             **capture,
-            "WARC-Payload-Digest": digest_field(sha1(page["payload"]).digest()),
-            "Content-Type": "application/http;msgtype=response",
-            "Page-ID": page["id"],
+            "WARC-Segment-Origin-ID": fields["WARC-Record-ID"],
+            "WARC-Segment-Number": number,
+            "WARC-Segment-Total-Length": len(message) if start == starts[-1] else None,
         }
-        if page["original"] not in (None, page["record"]):
-            revisit = {
-                "WARC-Type": "revisit",
-                "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                "WARC-Refers-To": f"<{UUID(page['original'], version=3).urn}>",
-                "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
-                "WARC-Refers-To-Date": date,
-            }
-            yield record_bytes(fields | revisit, _HTTP_HEAD)
-            return
-
-        message = _HTTP_HEAD + chunked(page["payload"], self.chunk_bytes)
-        starts = range(0, len(message), self.segment_bytes)
-        yield record_bytes(fields | {"WARC-Segment-Number": 1 if starts[1:] else None}, message[: self.segment_bytes])
-        for number, start in enumerate(starts[1:], start=2):
-            continuation = {
-                "WARC-Type": "continuation",
-                "WARC-Record-ID": f"<{uuid5(record_id, str(number)).urn}>",
-                **capture,
-                "WARC-Segment-Origin-ID": fields["WARC-Record-ID"],
-                "WARC-Segment-Number": number,
-                "WARC-Segment-Total-Length": len(message) if start == starts[-1] else None,
-            }
-            yield record_bytes(continuation, message[start : start + self.segment_bytes])
+        yield record_bytes(continuation, message[start : start + layout.segment_bytes])
 
 
 def _uri(url: bytes | None) -> str:
