@@ -1,23 +1,40 @@
 """The bytes of WARC records, and of the HTTP messages inside them."""
 
+import io
 import re
 from base64 import b32decode, b32encode
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 CRLF = b"\r\n"
 
 _LONGEST_LINE = 16 << 20
+_PIECE_BYTES = 1 << 20
 _CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
-_HEAD_END = re.compile(rb"\r?\n\r?\n")
-_IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*\bchunked\b")
+_LINE_ENDS = (CRLF, b"\n")
+_IS_CHUNKED = re.compile(rb"(?i)transfer-encoding:[^\r\n]*\bchunked\b")
 
 
 class BrokenFraming(ValueError):
     """Bytes that do not have the structure that they announce."""
 
 
+class JoinedBlocks(io.RawIOBase):
+    """Consecutive blocks as one stream. Only the block that is being read is held."""
+
+    def __init__(self, blocks: Iterator[bytes]):
+        self._blocks, self._current = blocks, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (block := next(self._blocks, None)) is not None:
+            self._current = io.BytesIO(block)
+        return size
+
+
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields whose value is None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -38,19 +55,24 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.lstrip()
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := _read_up_to(stream, int(length))) != int(length):
+        length = integer_field(fields, "content-length")
+        if length is None or len(block := b"".join(_pieces(stream, length))) != length:
             raise BrokenFraming("a record is cut short")
         yield fields, block
 
 
-def _read_up_to(stream: BinaryIO, size: int) -> bytes:
-    """Read in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
-    pieces = []
-    while size and (piece := stream.read(min(size, _LONGEST_LINE))):
-        pieces.append(piece)
+def integer_field(fields: Mapping[str, str], name: str) -> int | None:
+    """A field's value, or None unless it is a 64-bit integer."""
+    value = fields.get(name, "")
+    is_long = len(value) <= 20 and value.removeprefix("-").isdecimal() and -(1 << 63) <= int(value) < 1 << 63
+    return int(value) if is_long else None
+
+
+def _pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """Read up to `size` bytes in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
+    while size > 0 and (piece := stream.read(min(size, _PIECE_BYTES))):
+        yield piece
         size -= len(piece)
-    return b"".join(pieces)
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -59,23 +81,31 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in (*chunks, b""))
 
 
-def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message without its chunk framing, chunk extensions and trailers, if it has any."""
-    if not (head_end := _HEAD_END.search(message)):
-        raise BrokenFraming("the HTTP header does not end")
-    position, chunks = head_end.end(), []
-    if not _IS_CHUNKED.search(message, 0, position):
-        return message[position:]
-    while head := _CHUNK_HEAD.match(message, position):
+def payload_pieces(message: BinaryIO, is_http: bool = True) -> Iterator[bytes]:
+    """A block's payload, piece by piece: of an HTTP message, the body without chunk framing and trailers."""
+    if not (is_http and _announces_chunks(message)):
+        yield from iter(partial(message.read, _PIECE_BYTES), b"")
+        return
+    while head := _CHUNK_HEAD.fullmatch(message.readline(_LONGEST_LINE)):
         if not (size := int(head[1], 16)):
-            return b"".join(chunks)
-        if size > len(message) or not (end := _LINE_END.match(message, head.end() + size)):
+            return
+        yield from _pieces(message, size)
+        if message.readline(len(CRLF)) not in _LINE_ENDS:
             break
-        chunks.append(message[head.end() : end.start()])
-        position = end.end()
     raise BrokenFraming("the chunk framing is broken")
 
 
+def _announces_chunks(message: BinaryIO) -> bool:
+    """Read an HTTP header to its end."""
+    is_chunked = False
+    message.readline(_LONGEST_LINE)
+    while (line := message.readline(_LONGEST_LINE)) not in _LINE_ENDS:
+        if not line:
+            raise BrokenFraming("the HTTP header does not end")
+        is_chunked |= bool(_IS_CHUNKED.match(line))
+    return is_chunked
+
+
 def digest_field(sha1: bytes) -> str:
     """A SHA-1 digest as records state it."""
     return "sha1:" + b32encode(sha1).decode()

@@ -1,26 +1,38 @@
 """Reading WARC files, with segmented records put together again.
 
 Tasks stream through the files once. A whole record is decoded where it is read. Segments, which may lie in any
-file, are grouped by the id of their origin record, ordered by number, checked against the total length that the last
-one states, and only then decoded, since a segment may end in the middle of a chunk or its header.
+file, are grouped by the id of their origin record, sorted by number, and decoded as one stream, since a segment may end
+in the middle of a chunk or its header. The stream must have the total length that the last segment states. Unless its
+payload is asked for, a record is never held whole, so it may be larger than a task's memory.
 """
 
 import gzip
 import io
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha1
+from itertools import chain, groupby, repeat
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ballotmill.llm.blocks import BLOCK_BYTES, Batches, strings_of
+from ballotmill.llm.blocks import BLOCK_BYTES, Batches, blocks_of, strings_of
 from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import shuffle_partitions, staged
-from ballotmill.llm.warc.framing import BrokenFraming, http_payload, read_records, stated_sha1
+from ballotmill.llm.warc.framing import (
+    BrokenFraming,
+    JoinedBlocks,
+    integer_field,
+    payload_pieces,
+    read_records,
+    stated_sha1,
+)
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.workspace import new_folder
 
@@ -64,12 +76,9 @@ def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
     head = F.when(F.col("number") == 1, F.struct(*_RECORD.names))
     segments = scanned.where("origin IS NOT NULL").groupBy(*_SEGMENT.names)
     segments = segments.agg(F.min(head).alias("head"), F.count(head).alias("copies"))
-    groups = segments.groupBy("origin").agg(
-        F.min("head").alias("head"),
-        F.max("copies").alias("copies"),
-        F.expr("sort_array(collect_list(struct(number, total_length, block))) AS segments"),
-    )
-    reassembled = staged(groups.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD)), folder)
+    order = "origin", F.asc_nulls_last("number"), "head", "copies"
+    ordered = segments.repartition("origin").sortWithinPartitions(*order)
+    reassembled = staged(ordered.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD)), folder)
     return scanned.where("origin IS NULL").select(*_RECORD.names).union(reassembled)
 
 
@@ -116,11 +125,6 @@ def _scan_file(path: str, with_payloads: bool) -> Iterator[dict]:
 
 
 def _scanned_row(path: str, fields: dict[str, str], block: bytes, with_payloads: bool) -> dict:
-    def integer(name: str) -> int | None:
-        value = fields.get(name, "")
-        is_long = len(value) <= 20 and value.removeprefix("-").isdecimal() and -(1 << 63) <= int(value) < 1 << 63
-        return int(value) if is_long else None
-
     record = {
         "file": path,
         "record_id": fields.get("warc-record-id"),
@@ -128,50 +132,73 @@ def _scanned_row(path: str, fields: dict[str, str], block: bytes, with_payloads:
         "url": fields.get("warc-target-uri"),
         "content_type": fields.get("content-type"),
         "refers_to_record": fields.get("warc-refers-to"),
-        "page_id": integer("page-id"),
+        "page_id": integer_field(fields, "page-id"),
         "payload_digest": stated_sha1(fields.get("warc-payload-digest", "")),
     }
     if "warc-segment-number" not in fields:
-        return _decoded(record, block, with_payloads)
+        return _decoded(record, io.BytesIO(block), with_payloads)
+    if not (origin := fields.get("warc-segment-origin-id", record["record_id"])):
+        return record | {"problem": "a segment names no origin"}
     return record | {
-        "origin": fields.get("warc-segment-origin-id", record["record_id"]),
-        "number": integer("warc-segment-number"),
-        "total_length": integer("warc-segment-total-length"),
+        "origin": origin,
+        "number": integer_field(fields, "warc-segment-number"),
+        "total_length": integer_field(fields, "warc-segment-total-length"),
         "block": block,
     }
 
 
-def _decoded(record: dict, block: bytes, with_payloads: bool) -> dict:
-    if record["record_type"] == "revisit":
+def _decoded(record: dict, block: BinaryIO, with_payloads: bool) -> dict:
+    if record.get("record_type") == "revisit":
         return record
-    is_http = (record["content_type"] or "").lower().startswith("application/http")
+    is_http = (record.get("content_type") or "").lower().startswith("application/http")
+    digest, size, pieces = sha1(), 0, []
     try:
-        payload = http_payload(block) if is_http else block
+        for piece in payload_pieces(block, is_http):
+            digest.update(piece)
+            size += len(piece)
+            if with_payloads:
+                pieces.append(piece)
     except BrokenFraming as error:
         return record | {"problem": str(error)}
-    digest = sha1(payload).hexdigest()
-    if record["payload_digest"] not in (None, digest):
+    if record.get("payload_digest") not in (None, digest.hexdigest()):
         return record | {"problem": "the payload does not have the stated digest"}
-    record = record | {"payload_bytes": len(payload), "payload_digest": digest}
-    return record | {"payload": payload} if with_payloads else record
+    record = record | {"payload_bytes": size, "payload_digest": digest.hexdigest()}
+    return record | {"payload": b"".join(pieces)} if with_payloads else record
 
 
 def _reassemble(with_payloads: bool, batches: Batches) -> Batches:
     def records() -> Iterator[dict]:
-        for group in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            record = _reassembled(group["head"] or {"record_id": group["origin"]}, group["segments"], with_payloads)
-            yield from (record for _ in range(max(group["copies"], 1)))
+        rows = (row for block in blocks_of(batches, "block") for row in block.to_pylist())
+        for origin, segments in groupby(rows, itemgetter("origin")):
+            first = next(segments)
+            record = _reassembled(first["head"] or {"record_id": origin}, chain([first], segments), with_payloads)
+            yield from repeat(record, max(first["copies"], 1))
 
     return _batched(records(), _RECORD)
 
 
-def _reassembled(record: dict, segments: list[dict], with_payloads: bool) -> dict:
-    numbers, total_length = [segment["number"] for segment in segments], segments[-1]["total_length"]
-    if len(set(numbers)) < len(numbers):
-        return record | {"problem": "two different segments have one number"}
-    if numbers != list(range(1, len(numbers) + 1)) or total_length is None:
-        return record | {"problem": "a segment is missing"}
-    block = b"".join(segment["block"] for segment in segments)
-    if len(block) != total_length:
-        return record | {"problem": "the segments do not have the stated total length"}
-    return _decoded(record, block, with_payloads)
+def _reassembled(record: dict, segments: Iterable[dict], with_payloads: bool) -> dict:
+    """Decoding may stop early. The other segments are checked too, since a fault there explains one in the payload."""
+    blocks = _checked_blocks(segments)
+    decoded = _decoded(record, io.BufferedReader(JoinedBlocks(blocks)), with_payloads)
+    try:
+        deque(blocks, maxlen=0)
+    except BrokenFraming as error:
+        return record | {"problem": str(error)}
+    return decoded
+
+
+def _checked_blocks(segments: Iterable[dict]) -> Iterator[bytes]:
+    """The blocks of a record's sorted segments, which must count up from 1 and add up to the stated length."""
+    number, length, total_length = 0, 0, None
+    for segment in segments:
+        if number and segment["number"] == number:
+            raise BrokenFraming("two different segments have one number")
+        if segment["number"] != number + 1:
+            raise BrokenFraming("a segment is missing")
+        number, length, total_length = number + 1, length + len(segment["block"]), segment["total_length"]
+        yield segment["block"]
+    if total_length is None:
+        raise BrokenFraming("a segment is missing")
+    if length != total_length:
+        raise BrokenFraming("the segments do not have the stated total length")
