@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.llm.blocks import Batches, whole_text
-from ballotmill.llm.chat.spans import Rendering, Template, render_incrementally
+from ballotmill.llm.chat.spans import REFUSALS, Refusals, Rendering, Template, render_incrementally, unless_refused
 from ballotmill.llm.chat.template import Message, render
 from ballotmill.llm.skew import with_lookup
 from ballotmill.operators.grouping import numbered
@@ -27,7 +27,8 @@ _PARTS_AT_ONCE = 256
 
 _OFFSETS = ("start", "end", "content_start", "content_end")
 _SPAN = pa.struct({"role": pa.string(), "loss": pa.bool_(), **dict.fromkeys(_OFFSETS, pa.int64())})
-_FORMATTED = {"text": pa.string(), "spans": pa.list_(_SPAN), "rewrites_history": pa.bool_(), "continues": pa.bool_()}
+_FLAGS = ("rewrites_history", "continues", "refused")
+_FORMATTED = {"text": pa.string(), "spans": pa.list_(_SPAN), **dict.fromkeys(_FLAGS, pa.bool_())}
 
 
 def format_chats(
@@ -39,14 +40,18 @@ def format_chats(
     role_column: str = "role",
     text_column: str = "text",
     part_turns: int = PART_TURNS,
+    refusals: Refusals = REFUSALS,
 ) -> DataFrame:
-    """One row per part of up to `part_turns` turns: id, `part` (from 0), `parts`, `text`, `spans` and two flags.
+    """One row per part of up to `part_turns` turns: id, `part` (from 0), `parts`, `text`, `spans` and three flags.
 
     A span has its turn's role, `start` and `end`, `content_start` and `content_end` in code points, and `loss` if
     the content is under the loss mask. `rewrites_history` reports a template that changed its earlier output. A
     part that `continues` is meant to be appended to the one before. If the template rewrites history or is seen to
     depend on more than the lead-in, a later part instead stands alone, with its lead-in as unmasked context.
 
+    A template refuses messages by raising one of `refusals`, as many do when roles do not alternate. A part that is
+    `refused` has a null text and no spans. Any other error fails the job.
+
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Null is an id like any other, other columns are ignored, and no rows give no rows.
     """
@@ -63,8 +68,8 @@ def format_chats(
     parts = parts.agg(F.expr("transform(sort_array(collect_list(turn)), t -> struct(t.role, t.content)) AS messages"))
     span = f"struct<role string, loss boolean, {', '.join(f'{name} long' for name in _OFFSETS)}>"
     schema = f"id {rows.dtypes[0][1]}, part long, parts long, text string, spans array<{span}>"
-    formatter = partial(_format_parts, template, frozenset(loss_roles))
-    formatted = parts.mapInArrow(formatter, f"{schema}, rewrites_history boolean, continues boolean")
+    formatter = partial(_format_parts, template, refusals, frozenset(loss_roles))
+    formatted = parts.mapInArrow(formatter, ", ".join([schema, *(f"{flag} boolean" for flag in _FLAGS)]))
     return formatted.withColumnRenamed("id", id_column)
 
 
@@ -82,30 +87,34 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     return rows.where("parts IS NULL").selectExpr(*whole).union(cut)
 
 
-def _format_parts(template: Template, loss_roles: frozenset[str], batches: Batches) -> Batches:
+def _format_parts(template: Template, refusals: Refusals, loss_roles: frozenset[str], batches: Batches) -> Batches:
     for batch in batches:
         for some in (batch.slice(start, _PARTS_AT_ONCE) for start in range(0, batch.num_rows, _PARTS_AT_ONCE)):
             parts = zip(some["part"].to_pylist(), some["messages"].to_pylist())
-            formatted = zip(*(_format_part(template, loss_roles, *part) for part in parts))
+            formatted = zip(*(_format_part(template, refusals, loss_roles, *part) for part in parts))
             columns = {name: pa.array(values, kind) for (name, kind), values in zip(_FORMATTED.items(), formatted)}
             yield pa.record_batch({name: some[name] for name in ("id", "part", "parts")} | columns)
 
 
-def _format_part(template: Template, loss_roles: frozenset[str], part: int, messages: list[Message]) -> tuple:
-    rendering = render_incrementally(template, messages)
+def _format_part(
+    template: Template, refusals: Refusals, loss_roles: frozenset[str], part: int, messages: list[Message]
+) -> tuple:
+    if (rendering := render_incrementally(template, messages, refusals)) is None:
+        return None, [], False, False, True
     lead_in = _OPENING_TURNS + _RECENT_TURNS if part else 0
-    continues = part > 0 and not rendering.rewrites_history and _lead_in_suffices(template, messages, rendering)
+    attempt = partial(unless_refused, template, refusals)
+    continues = part > 0 and not rendering.rewrites_history and _lead_in_suffices(attempt, messages, rendering)
     skipped = rendering.turns[lead_in][0] if continues else 0
     spans = [
         (message["role"], message["role"] in loss_roles and content[0] is not None)
         + tuple(None if offset is None else offset - skipped for offset in (*turn, *content))
         for message, turn, content in zip(messages, rendering.turns, rendering.contents)
     ]
-    return rendering.text[skipped:], spans[lead_in:], rendering.rewrites_history, continues
+    return rendering.text[skipped:], spans[lead_in:], rendering.rewrites_history, continues, False
 
 
 def _lead_in_suffices(template: Template, messages: list[Message], rendering: Rendering) -> bool:
     """Whether the part's own turns come out the same after a lead-in that is two turns shorter."""
     shorter = messages[:_OPENING_TURNS] + messages[_OPENING_TURNS + 2 :]
     own_start = rendering.turns[_OPENING_TURNS + _RECENT_TURNS][0]
-    return template(shorter).endswith(rendering.text[own_start:])
+    return (template(shorter) or "").endswith(rendering.text[own_start:])

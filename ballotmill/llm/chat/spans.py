@@ -3,17 +3,24 @@
 The conversation is rendered with one turn, then two, and so on. What an output adds to the one before is that turn's
 span. If it changes anything of the one before, the template rewrites history, as those do that drop earlier
 reasoning: its text was then never the context in which the earlier turns were produced.
+
+A turn may add nothing at first: some templates fold a system turn into the next one, and some refuse a conversation
+until it has a user turn. Such a turn has an empty span, and its content is located in the next output that grows.
 """
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from ballotmill.llm.chat.template import Message
 
-Template = Callable[[Sequence[Message]], str]
+# A template refuses messages by giving None, or by raising one of the errors that count as refusals.
+Template = Callable[[Sequence[Message]], str | None]
+Refusals = tuple[type[Exception], ...]
 Span = tuple[int, int] | tuple[None, None]
 
+REFUSALS = (ValueError,)
 NOWHERE = (None, None)
 
 
@@ -27,18 +34,35 @@ class Rendering:
     rewrites_history: bool
 
 
-def render_incrementally(template: Template, messages: Sequence[Message]) -> Rendering:
-    """If history is rewritten, turns have no spans, and contents are located in the final text where they survive."""
+def unless_refused(template: Template, refusals: Refusals, messages: Sequence[Message]) -> str | None:
+    """The template's text, or None if it refuses the messages."""
+    try:
+        return template(messages)
+    except refusals:
+        return None
+
+
+def render_incrementally(
+    template: Template, messages: Sequence[Message], refusals: Refusals = REFUSALS
+) -> Rendering | None:
+    """None if the template refuses the whole conversation.
+
+    If history is rewritten, turns have no spans, and contents are located in the final text where they survive.
+    """
+    template = partial(unless_refused, template, refusals)
+    if (whole := template(messages)) is None:
+        return None
     text, turns, contents = "", [], []
-    for last in range(len(messages)):
-        prefix = messages[: last + 1]
-        before, text = text, template(prefix)
+    for size in range(1, len(messages) + 1):
+        prefix = messages[:size]
+        output = template(prefix) if size < len(messages) else whole
+        before, text = text, text if output is None else output
         if not text.startswith(before):
-            text = template(messages)
-            contents = [_content_span(template, messages, number, text) for number in range(len(messages))]
-            return Rendering(text, [NOWHERE] * len(messages), contents, rewrites_history=True)
+            contents = [_content_span(template, messages, number, whole) for number in range(len(messages))]
+            return Rendering(whole, [NOWHERE] * len(messages), contents, rewrites_history=True)
         turns.append((len(before), len(text)))
-        contents.append(_content_span(template, prefix, last, text))
+        if len(text) > len(before) or size == len(messages):
+            contents += [_content_span(template, prefix, number, text) for number in range(len(contents), size)]
     return Rendering(text, turns, contents, rewrites_history=False)
 
 
@@ -51,7 +75,7 @@ def _content_span(template: Template, messages: Sequence[Message], number: int,
         template([*messages[:number], {**messages[number], "content": stand_in}, *messages[number + 1 :]])
         for stand_in in "ab"
     )
-    if one == other:
+    if one == other or None in (one, other):
         return NOWHERE
     shortest = min(len(text), len(one), len(other))
     head = _longest(shortest, lambda size: text[:size] == one[:size] == other[:size])

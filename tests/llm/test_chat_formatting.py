@@ -5,6 +5,7 @@ from hashlib import sha256
 import hypothesis
 import pytest
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from ballotmill.llm.chat.formatting import format_chats
 from ballotmill.llm.chat.readback import chat_digests
@@ -40,6 +41,19 @@ def numbers_its_turns(messages):
     return "".join(f"{number}. {message['content']}\n" for number, message in enumerate(messages))
 
 
+def folds_the_system_turn(messages):
+    system = "".join(f"<<{message['content']}>>" for message in messages if message["role"] == "system")
+    others = [message for message in messages if message["role"] != "system"]
+    return "".join(f"[{system * (number == 0)}{message['content']}]" for number, message in enumerate(others))
+
+
+def insists_on_alternating(messages):
+    roles = [message["role"] for message in messages if message["role"] != "system"]
+    if not roles or roles != [role for role, _ in dialogue(len(roles))]:
+        raise ValueError("user and assistant must take turns")
+    return folds_the_system_turn(messages)
+
+
 def loss_texts(parts):
     masked = ((part["text"], span) for part in parts for span in part["spans"] if span["loss"])
     return [text[span["content_start"] : span["content_end"]] for text, span in masked]
@@ -69,6 +83,23 @@ def test_a_turn_that_the_template_leaves_out_has_no_content():
     assert (rendering.turns, rendering.contents) == ([(0, 0), (0, 4)], [(None, None), (1, 3)])
 
 
+@pytest.mark.parametrize("template", [folds_the_system_turn, insists_on_alternating])
+def test_a_turn_that_appears_only_with_the_next_is_located(template):
+    turns = [("system", "be brief"), *dialogue(2)]
+    rendering = render_incrementally(template, messages_of(turns))
+    assert rendering.turns[0] == (0, 0) and not rendering.rewrites_history
+    assert [rendering.text[start:end] for start, end in rendering.contents] == [text for _, text in turns]
+
+
+def test_a_refused_conversation_is_reported_and_the_others_are_formatted(spark):
+    turns = frame(spark, {1: [("system", "be brief"), *dialogue(2)], 2: dialogue(1) * 2})
+    good, bad = sorted(rows_of(format_chats(turns, insists_on_alternating)), key=lambda row: row["conv_id"])
+    assert not good["refused"] and loss_texts([good]) == ["think 1|say 1"]
+    assert (bad["refused"], bad["text"], bad["spans"]) == (True, None, [])
+    with pytest.raises(PythonException, match="must take turns"):
+        format_chats(turns, insists_on_alternating, refusals=()).collect()
+
+
 @pytest.mark.parametrize("part_turns", [8, 256])
 def test_digests_of_odd_and_long_conversations(spark, settings, part_turns):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
