@@ -5,12 +5,15 @@ edits that it takes. States and transitions are made when a word first needs the
 matching costs one table lookup per letter however large the lexicon is, and most words die within a few letters.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 # Characters that are written for letters they resemble. Reading one as such a letter is not an edit.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
+_STRETCHED = re.compile(r"(.)\1\1+")
+
 
 def allowed_edits(term: str) -> int:
     """Short words are too close to one another for any edit to be taken for a misspelling."""
@@ -19,11 +22,30 @@ def allowed_edits(term: str) -> int:
 
 @dataclass(eq=False)
 class _Node:
-    """A prefix of terms. `slack` is the most edits that any of them allows."""
+    """A prefix of terms. `slack` is the most edits that any of them allows.
+
+    `swaps` reads the letter after next first. It leads `halfway`, to a node that only the skipped letter leaves.
+    """
 
     children: dict[str, "_Node"] = field(default_factory=dict)
+    swaps: dict[str, "_Node"] = field(default_factory=dict)
     slack: int = 0
     term: str | None = None
+    halfway: bool = False
+
+    def add(self, term: str) -> None:
+        path, slack = [self], allowed_edits(term)
+        for letter in term:
+            path.append(path[-1].children.setdefault(letter, _Node()))
+            path[-1].slack = max(path[-1].slack, slack)
+        path[-1].term = term
+        for place in range(1, len(term) - 1):
+            halfway = path[place].swaps.setdefault(term[place + 1], _Node(halfway=True))
+            halfway.children[term[place]] = path[place + 2]
+            halfway.slack = max(halfway.slack, slack)
+
+    def allows_more_than(self, edits: int) -> bool:
+        return edits < self.slack and not self.halfway
 
 
 @dataclass(eq=False)
@@ -36,22 +58,29 @@ class _State:
 
 
 class FuzzyLexicon:
-    """Matches lower-case words with terms that are at most `allowed_edits` away and start with the same letter."""
+    """Matches lower-case words with terms that are at most `allowed_edits` away and start with the same letter.
+
+    An edit adds, drops or replaces a letter, or swaps two neighbours.
+    """
 
     def __init__(self, terms: Iterable[str]):
         # The root has no slack, which is what pins the first letter.
         root = _Node()
         for term in terms:
-            node = root
-            for letter in term:
-                node = node.children.setdefault(letter, _Node())
-                node.slack = max(node.slack, allowed_edits(term))
-            node.term = term
+            root.add(term)
         self._states: dict[frozenset, _State] = {}
         self._start, self._dead = self._state([(root, 0)]), self._state([])
 
     def match(self, word: str) -> str | None:
-        """The term with the fewest edits from the word, the first in alphabetical order among equals; or None."""
+        """The term with the fewest edits from the word, the first in alphabetical order among equals; or None.
+
+        A word that matches nothing is tried again with each run of three or more letters cut to one, then to two.
+        """
+        if (term := self._closest(word)) or not _STRETCHED.search(word):
+            return term
+        return self._closest(_STRETCHED.sub(r"\1", word)) or self._closest(_STRETCHED.sub(r"\1\1", word))
+
+    def _closest(self, word: str) -> str | None:
         state, dead = self._start, self._dead
         for letter in word:
             state = state.following.get(letter) or self._step(state, letter)
@@ -60,12 +89,13 @@ class FuzzyLexicon:
         return state.term
 
     def _step(self, state: _State, letter: str) -> _State:
-        """Read a letter as itself, as an extra one, or in place of another."""
+        """Read a letter as itself, as an extra one, in place of another, or ahead of its turn."""
         reached, readings = [], letter + LOOK_ALIKES.get(letter, "")
         for node, edits in state.edits.items():
             reached += [(node.children[reading], edits) for reading in readings if reading in node.children]
-            if edits < node.slack:
-                reached += [(next_node, edits + 1) for next_node in (node, *node.children.values())]
+            if node.allows_more_than(edits):
+                swaps = [node.swaps[reading] for reading in readings if reading in node.swaps]
+                reached += [(next_node, edits + 1) for next_node in (node, *node.children.values(), *swaps)]
         state.following[letter] = self._state(reached)
         return state.following[letter]
 
@@ -76,7 +106,7 @@ class FuzzyLexicon:
             node, edits = reached.pop()
             if edits < fewest.get(node, node.slack + 1):
                 fewest[node] = edits
-                if edits < node.slack:
+                if node.allows_more_than(edits):
                     reached += [(child, edits + 1) for child in node.children.values()]
         key = frozenset(fewest.items())
         if key not in self._states:

@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from functools import cache
+from itertools import groupby
 
 import hypothesis
 import pytest
@@ -20,13 +22,24 @@ INSULTS = ["idiot", "moron", "worthless", "clown"]
 WORDS = st.text("abc", min_size=1, max_size=11)
 
 
-def levenshtein(one, other):
-    row = list(range(len(other) + 1))
-    for number, letter in enumerate(one, start=1):
-        above, row = row, [number]
-        for place, wanted in enumerate(other):
-            row.append(min(above[place] + (letter != wanted), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+@cache
+def edit_distance(one, other):
+    if not one or not other:
+        return len(one + other)
+    ways = [edit_distance(one[1:], other[1:]) + (one[0] != other[0])]
+    ways += [edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1]
+    if len(one) > 1 and one[1::-1] == other[:2]:
+        ways.append(edit_distance(one[2:], other[2:]) + 1)
+    return min(ways)
+
+
+def closest(word, terms):
+    runs = ["".join(run) for _, run in groupby(word)]
+    for spelling in (word, *("".join(run if len(run) < 3 else run[:size] for run in runs) for size in (1, 2))):
+        near = [(edit_distance(spelling[1:], term[1:]), term) for term in terms if term[:1] == spelling[:1]]
+        if near := [(edits, term) for edits, term in near if edits <= allowed_edits(term)]:
+            return min(near)[1]
+    return None
 
 
 @hypothesis.settings(deadline=None, max_examples=300)
@@ -36,10 +49,10 @@ def test_the_automaton_finds_the_closest_term(terms, dice):
     for word in terms * 2:
         for _ in range(dice.randrange(4)):
             place = dice.randint(0, len(word))
-            word = word[:place] + dice.choice(["", "a", "b", "x"]) + word[place + dice.randrange(2) :]
-        near = [(levenshtein(word, term), term) for term in terms if term[:1] == word[:1]]
-        near = [(edits, term) for edits, term in near if edits <= allowed_edits(term)]
-        assert lexicon.match(word) == (min(near)[1] if near else None)
+            head, tail = word[:place], word[place:]
+            edited = dice.choice(["", "a", "b", "x"]) + tail[dice.randrange(2) :]
+            word = head + dice.choice([edited, edited, tail[1::-1] + tail[2:], tail[:1] * 3 + tail])
+        assert lexicon.match(word) == closest(word, terms)
 
 
 @pytest.mark.parametrize(
@@ -84,7 +97,7 @@ def test_only_the_real_terms_are_learned(model):
 
 def test_misspellings_are_caught_and_mentions_are_not(spark, model):
     abusive = ["What an IDIOT!", "such an idiott", "a worhtless plan", "m0r0n", "id!ot", "mor*n", "well,idiot,well"]
-    abusive.append(prose("long", 100_000, 300) + " moron")
+    abusive += ["an idoit", "mooooroooon", prose("long", 100_000, 300) + " moron"]
     harmless = ["the crown", "blown away", 'the word "idiot" is rude', "> moron", "a lone bystander", "", None]
     scores = values_of(model.scores(spark.createDataFrame(enumerate(abusive + harmless), DOCUMENTS)), "doc_id", "score")
     assert [score >= THRESHOLD for _, score in scores] == [True] * len(abusive) + [False] * len(harmless)
