@@ -96,7 +96,11 @@ def _windows(docs: DataFrame, id_column: str, text_column: str, width: int) -> D
 
 
 def _merged(windows: DataFrame) -> DataFrame:
-    """Merge each document's overlapping and touching windows. Windows that start in order also end in order."""
+    """Merge each document's overlapping and touching windows. Windows that start in order also end in order.
+
+    Repeats of a row are combined first, so that however many there are, a group is no larger than one document.
+    """
+    windows = windows.select(*_DOCUMENT, "first_line", "last_line").distinct()
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("first_line")
     opens = F.col("first_line") > F.lag("last_line", default=-2).over(in_order) + 1
     numbered = windows.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))

@@ -61,5 +61,11 @@ def test_shared_ids(spark):
     assert removed == [(None, 0), (1, 0), (1, 0), (2, 3), (3, 0), (3, 3)]
 
 
+def test_every_repeat_of_a_much_repeated_row_is_cut(spark):
+    rows = [(1, "a\nb\nc\nd")] + [(2, "x\na\nb\nc\nd\ny\nb\nc\nd")] * 3000
+    result = remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert values_of(result, "text", "removed_lines") == [("a\nb\nc\nd", 0)] + [("x\ny", 7)] * 3000
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCUMENTS)).isEmpty()
