@@ -37,16 +37,24 @@ class _Contents:
     table: DataFrame = field(compare=False)
 
 
+def _field_bytes(name: str, data_type: str) -> str:
+    """SQL for a value's size in memory. A nested one goes by its JSON, where an element takes two bytes or more."""
+    if data_type.startswith(("array", "map", "struct")):
+        return f"{_FIELD_BYTES // 2}L * coalesce(octet_length(to_json(`{name}`)), 2)"
+    if data_type.startswith(("string", "binary")):
+        return f"{_FIELD_BYTES}L + coalesce(octet_length(`{name}`), 0)"
+    return f"{_FIELD_BYTES}L"
+
+
 @lru_cache(maxsize=64)
 def _measured_bytes(contents: _Contents) -> int:
     table = contents.table
-    texts = (f"coalesce(octet_length(`{name}`), 0)" for name, data_type in table.dtypes if data_type == "string")
-    row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *texts])
+    row_bytes = " + ".join(_field_bytes(name, data_type) for name, data_type in table.dtypes)
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table is small enough to broadcast; never, if the session has broadcasts turned off.
+    """Whether a table is small enough to broadcast; never, if the session has broadcasts turned off.
 
     The optimizer knows only compressed file sizes and ignores filters, so its estimate can be far off either
     way. The rows are measured instead: one scan, which lets a few selected locations spare the facts a shuffle.

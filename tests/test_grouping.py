@@ -76,6 +76,13 @@ def test_the_size_check_sees_through_filters_and_compression(spark, settings):
     assert not joining.fits_broadcast(spark.range(20).selectExpr("repeat(string(id), 10000) AS text"))
 
 
+@pytest.mark.parametrize("value", ["binary(repeat('x', {}))", "sequence(0, {})", "struct(id, repeat('x', {}))"])
+def test_the_size_check_measures_binary_and_nested_values(spark, settings, value):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    small, large = (spark.range(20).selectExpr(f"{value.format(size)} AS value") for size in (3, 10_000))
+    assert joining.fits_broadcast(small) and not joining.fits_broadcast(large)
+
+
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     stored, small, large = spark.range(10_000), spark.range(9_998, 10_002), spark.range(5_000, 10_002)
