@@ -65,7 +65,9 @@ def format_chats(
     )
     rows = turns.select(F.col(id_column).alias("id"), turn.alias("turn"))
     parts = _in_parts(rows, part_turns).groupBy("id", "part", "parts")
-    parts = parts.agg(F.expr("transform(sort_array(collect_list(turn)), t -> struct(t.role, t.content)) AS messages"))
+    in_order = F.sort_array(F.collect_list("turn"))
+    messages = F.transform(in_order, lambda turn: F.struct(turn.role.alias("role"), turn.content.alias("content")))
+    parts = parts.agg(messages.alias("messages"))
     span = f"struct<role string, loss boolean, {', '.join(f'{name} long' for name in _OFFSETS)}>"
     schema = f"id {rows.dtypes[0][1]}, part long, parts long, text string, spans array<{span}>"
     formatter = partial(_format_parts, template, refusals, frozenset(loss_roles))
@@ -75,16 +77,18 @@ def format_chats(
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Each turn once for its own part, and once for every later part whose lead-in it belongs to."""
-    long = checkpoint(rows.groupBy("id").agg(F.expr(f"ceil(count(*) / {part_turns}) AS parts")).where("parts > 1"))
-    whole = ("id", "turn", "1L AS parts", "0L AS part")
+    lengths = rows.groupBy("id").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
+    long = checkpoint(lengths.where(F.col("parts") > 1))
+    whole = "id", "turn", F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("part")
     if long.isEmpty():
-        return rows.selectExpr(*whole)
+        return rows.select(*whole)
     rows = with_lookup(rows, long, ["id"], "turn")
-    own = f"(position - 1) div {part_turns}"
-    last = f"IF(position <= {_OPENING_TURNS}, parts - 1, (position - 1 + {_RECENT_TURNS}) div {part_turns})"
-    cut = numbered(rows.where("parts IS NOT NULL"), ["id"], ["turn"])
-    cut = cut.selectExpr("id", "turn", "parts", f"explode(sequence({own}, least({last}, parts - 1))) AS part")
-    return rows.where("parts IS NULL").selectExpr(*whole).union(cut)
+    before, final_part = F.col("position") - 1, F.col("parts") - 1
+    own = F.floor(before / part_turns)
+    last = F.when(before < _OPENING_TURNS, final_part).otherwise(F.floor((before + _RECENT_TURNS) / part_turns))
+    cut = numbered(rows.where(F.col("parts").isNotNull()), ["id"], ["turn"])
+    cut = cut.select("id", "turn", "parts", F.explode(F.sequence(own, F.least(last, final_part))).alias("part"))
+    return rows.where(F.col("parts").isNull()).select(*whole).union(cut)
 
 
 def _format_parts(template: Template, refusals: Refusals, loss_roles: frozenset[str], batches: Batches) -> Batches:

@@ -14,7 +14,7 @@ number of tables is part of the calibration. Equal vectors are counted once, and
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby, pairwise
 
 import numpy as np
@@ -28,7 +28,6 @@ from ballotmill.llm.blocks import Batches, run_starts
 from ballotmill.llm.skew import HotKeys, with_group_minimum, with_lookup
 from ballotmill.llm.staging import shuffle_partitions, staged
 from ballotmill.operators.components import connected_components, lowest_connected
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 CELL_VECTORS = 512
@@ -98,14 +97,18 @@ def near_duplicate_vectors(
     rows = rows.mapInArrow(_with_nodes, f"id {id_type}, vector {vector_type}, node binary")
     with scratch_folder(spark) as scratch:
         merged = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least")
-        distinct = rows.where("node IS NOT NULL").groupBy("node").agg(*merged)
+        distinct = rows.where(F.col("node").isNotNull()).groupBy("node").agg(*merged)
         schema = distinct.withColumn("cells", F.lit(None).cast("array<long>")).schema
         distinct = staged(distinct.mapInArrow(partial(_with_cells, plan), schema), scratch)
         found = _links_by_vector(distinct, plan, tile_vectors, scratch)
 
         nodes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        nodes = nodes.join(connected_components(found.selectExpr("node AS a", "root AS b")), "node", "left").selectExpr(
-            "node", "least", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS component"
+        components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        nodes = nodes.join(components, "node", "left").select(
+            "node",
+            "least",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "node").alias("component"),
         )
         nodes = with_group_minimum(staged(nodes, scratch), "component", "first", "least", "node")
         members = staged(rows.drop("vector"), scratch)
@@ -177,26 +180,29 @@ def _with_cells(plan: Calibration, batches: Batches) -> Batches:
 
 def _links_by_vector(distinct: DataFrame, plan: Calibration, tile_vectors: int, scratch: str) -> DataFrame:
     """Search all tiles. Every table shuffles every vector, so only a few tables are on disk at a time."""
-    placed = distinct.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
+    placed = distinct.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("table", "cell"))
     cell = ["table", "cell", "length"]
-    crowded = placed.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {tile_vectors})) AS parts")).where("parts > 1")
+    sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_vectors).cast("int").alias("parts"))
+    crowded = sizes.where(F.col("parts") > 1)
     placed = with_lookup(placed, staged(crowded, scratch), cell, "node").fillna({"parts": 1})
 
     def search(tables: tuple[int, ...]) -> DataFrame:
         tiles = _tiles(placed.where(F.col("table").isin(*tables)))
         return staged(tiles.mapInArrow(partial(_search_tiles, plan), "node binary, links long, root binary"), scratch)
 
-    return union_all(*map(search, batched(range(plan.tables), _TABLES_AT_ONCE)))
+    return reduce(DataFrame.unionByName, map(search, batched(range(plan.tables), _TABLES_AT_ONCE)))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
     """The vectors of each tile, one tile after another. A tile is a cell, or two of the parts of a crowded cell."""
-    parts = "int(pmod(xxhash64(node), parts)) AS part", "explode(sequence(0, parts - 1)) AS other"
-    tiles = placed.selectExpr("*", *parts).selectExpr(
-        "concat_ws(' ', table, cell, length, least(part, other), greatest(part, other)) AS tile",
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = F.concat_ws(" ", "table", "cell", "length", F.least("part", "other"), F.greatest("part", "other"))
+    tiles = placed.select(
+        tile.alias("tile"),
         "table",
-        "int(sign(part - other)) AS side",
-        "slice(cells, 1, table) AS earlier_cells",
+        F.sign(F.col("part") - F.col("other")).cast("int").alias("side"),
+        F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
         "node",
         "copies",
         "vector",

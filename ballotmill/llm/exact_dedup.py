@@ -47,8 +47,8 @@ def exact_duplicates(
     groups = groups.withColumn("content", F.when(collides, F.col("content")))
     groups = staged(groups, new_folder(docs.sparkSession, "copies"))
     hot = HotKeys(groups, ["digest"], "group_size")
-    members = hot.join(rows.drop("content"), groups.where("content IS NULL").drop("content"), "id", "inner")
-    if not (collided := groups.where("content IS NOT NULL")).isEmpty():
+    members = hot.join(rows.drop("content"), groups.where(F.col("content").isNull()).drop("content"), "id", "inner")
+    if not (collided := groups.where(F.col("content").isNotNull())).isEmpty():
         members = members.unionByName(hot.join(rows, collided, "id", "inner", also_on=["content"]).drop("content"))
     kept = F.col("id").eqNullSafe(F.col("winner"))
     return members.select(

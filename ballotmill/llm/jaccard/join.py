@@ -47,20 +47,25 @@ class JaccardJoin:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """One row per input row: its id, `n_shingles`, and the smallest id that links lead to as `component_id`."""
-        columns = f"id AS `{self.id_column}`", "size AS n_shingles", "first.id AS component_id"
-        return self._grouped(docs).selectExpr(*columns)
+        return self._grouped(docs).select(
+            F.col("id").alias(self.id_column),
+            F.col("size").alias("n_shingles"),
+            F.col("first.id").alias("component_id"),
+        )
 
     def one_per_group(self, docs: DataFrame) -> DataFrame:
         """The whole rows that stay: exactly one of each group, that with the smallest id. Null ids come last."""
-        linked = self._grouped(docs).where("linked").groupBy("id", "text_key")
-        verdicts = linked.agg(F.expr("any(node = first.node) AS stays"), F.count("*").alias("rows"))
-        verdicts = verdicts.where("NOT stays OR rows > 1").drop("rows")
+        linked = self._grouped(docs).where(F.col("linked")).groupBy("id", "text_key")
+        verdicts = linked.agg(
+            F.bool_or(F.col("node") == F.col("first.node")).alias("stays"), F.count("*").alias("rows")
+        )
+        verdicts = verdicts.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows")
         verdicts = staged(verdicts, new_folder(docs.sparkSession, "near-duplicates"))
         key = F.col(self.id_column).alias("id"), F.xxhash64(self.text_column).alias("text_key")
         rows = with_lookup(docs.select(*key, whole_row(docs)), verdicts, ["id", "text_key"], "id")
-        kept = rows.where("stays IS NULL")
-        if not verdicts.where("stays").isEmpty():
-            kept = kept.union(first_per_group(rows.where("stays"), ["id", "text_key"], [F.to_json("row")]))
+        kept = rows.where(F.col("stays").isNull())
+        if not verdicts.where(F.col("stays")).isEmpty():
+            kept = kept.union(first_per_group(rows.where(F.col("stays")), ["id", "text_key"], [F.to_json("row")]))
         return kept.select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,10 +78,12 @@ class JaccardJoin:
         with scratch_folder(docs.sparkSession) as scratch:
             search = self._search(docs, scratch)
             links = search.verified(search.across_components(search.postings.withColumn("component", F.col("node"))))
-            members = search.profiles.join(search.members, "node", "left").selectExpr(
-                f"id AS `{self.id_column}`", "size AS n_shingles", "coalesce(representative, node) AS set_number"
+            members = search.profiles.join(search.members, "node", "left").select(
+                F.col("id").alias(self.id_column),
+                F.col("size").alias("n_shingles"),
+                F.coalesce("representative", "node").alias("set_number"),
             )
-            links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
+            links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
             return staged(links, results), staged(members, results)
 
     def _search(self, docs: DataFrame, scratch: str) -> "_Search":
@@ -90,7 +97,7 @@ class JaccardJoin:
             search = self._search(docs, scratch)
             rows = search.profiles.select("id", "text_key", "size", "node").join(search.components(), "node", "left")
             rows = rows.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")})
-            first = F.expr("struct(id IS NULL AS last, id, node)")
+            first = F.struct(F.col("id").isNull().alias("last"), "id", "node")
             grouped = with_group_minimum(staged(rows, scratch), "component", "first", first, "node")
             return staged(grouped, new_folder(docs.sparkSession, "jaccard-groups"))
 
@@ -100,12 +107,12 @@ class _Search:
 
     def __init__(self, profiles: DataFrame, threshold: Fraction, scratch: str):
         self.profiles = profiles
-        self._sets = profiles.where("set_key IS NOT NULL")
+        self._sets = profiles.where(F.col("set_key").isNotNull())
         self._part, self._whole = threshold.as_integer_ratio()
         self._scratch = scratch
         members = with_group_minimum(self._sets.select("node", "set_key"), "set_key", "representative", "node", "node")
         self.members = staged(members.drop("set_key"), scratch)
-        self._hot_shingles = HotKeys(self._sets.selectExpr("explode(prefix) AS shingle"), ["shingle"])
+        self._hot_shingles = HotKeys(self._sets.select(F.explode("prefix").alias("shingle")), ["shingle"])
         self.postings = staged(self._inverted_index(), scratch)
 
     def _inverted_index(self) -> DataFrame:
@@ -114,23 +121,29 @@ class _Search:
         `reach` is the size of the largest partner that is possible if this is the first shingle that they share.
         Of shingles that list exactly the same sets, only the first can be that, so the others are left out.
         """
-        sets = self._sets.selectExpr("node", "size", "centrality", "size(shared) AS shared", "prefix")
-        sets = sets.join(self.members.where("node = representative"), "node", "left_semi")
-        reach = f"(shared - place) * {self._part + self._whole}L div {self._part} - size AS reach"
-        postings = sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        postings = postings.selectExpr("shingle", "node", "size", reach, "centrality")
-        lists = postings.groupBy("shingle").agg(
-            F.expr("struct(count(*) AS sets, min(node) AS first, bit_xor(xxhash64(node)) AS digest) AS listed"),
-            F.sum("reach").alias("reach"),
+        sets = self._sets.select("node", "size", "centrality", F.size("shared").alias("shared"), "prefix")
+        sets = sets.join(self.members.where(F.col("node") == F.col("representative")), "node", "left_semi")
+        most_in_common = (F.col("shared") - F.col("place")).cast("long")
+        reach = F.floor(most_in_common * (self._part + self._whole) / self._part) - F.col("size")
+        postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        postings = postings.select("shingle", "node", "size", reach.alias("reach"), "centrality")
+        digest = F.bit_xor(F.xxhash64("node"))
+        listed = F.struct(F.count("*").alias("sets"), F.min("node").alias("first"), digest.alias("digest"))
+        lists = postings.groupBy("shingle").agg(listed.alias("listed"), F.sum("reach").alias("reach"))
+        needed = (
+            lists.where(F.col("listed.sets") > 1)
+            .groupBy("listed")
+            .agg(F.max_by("shingle", "reach").alias("shingle"))
         )
-        needed = lists.where("listed.sets > 1").groupBy("listed").agg(F.max_by("shingle", "reach").alias("shingle"))
         return self._hot_shingles.join(postings, needed.select("shingle"), "node", "left_semi")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that pass the other orders' filters and then reach the threshold, with their similarity."""
 
         def side(name: str, *columns: str) -> DataFrame:
-            return self._sets.selectExpr(f"node AS {name}", *(f"{column} AS {name}_{column}" for column in columns))
+            return self._sets.select(
+                F.col("node").alias(name), *(F.col(column).alias(f"{name}_{column}") for column in columns)
+            )
 
         pairs = staged(pairs.select("a", "b").distinct(), self._scratch)
         hot_a, hot_b = HotKeys(pairs, ["a"]), HotKeys(pairs, ["b"])
@@ -139,10 +152,12 @@ class _Search:
         overlaps = F.zip_with("a_other_prefixes", "b_other_prefixes", lambda a, b: F.arrays_overlap(a, b))
         pairs = pairs.where(F.forall(overlaps, lambda overlap: overlap))
         pairs = hot_a.join(pairs, side("a", "size", "shared"), "b", "inner")
-        sizes = "struct(bigint(size(array_intersect(a_shared, b_shared))) AS common, a_size + b_size AS both)"
-        pairs = pairs.selectExpr("a", "b", f"inline(array({sizes}))")
-        pairs = pairs.where(f"common * {self._whole} >= (both - common) * {self._part}")
-        return pairs.selectExpr("a", "b", "common / (both - common) AS similarity")
+        intersection = F.size(F.array_intersect("a_shared", "b_shared")).cast("long")
+        sizes = F.struct(intersection.alias("common"), (F.col("a_size") + F.col("b_size")).alias("both"))
+        pairs = pairs.select("a", "b", F.inline(F.array(sizes)))
+        common, union = F.col("common"), F.col("both") - F.col("common")
+        links = pairs.where(common * self._whole >= union * self._part)
+        return links.select("a", "b", (common / union).alias("similarity"))
 
     def components(self) -> DataFrame:
         """(node, component) for every linked node.
@@ -150,7 +165,9 @@ class _Search:
         In a pivot pass each posting is compared with one set of its list, at first the most central. That joins
         up the large groups at a linear cost. Then all candidates that still lie in different components are checked.
         """
-        links = self.members.where("node != representative").selectExpr("representative AS a", "node AS b")
+        links = self.members.where(F.col("node") != F.col("representative")).select(
+            F.col("representative").alias("a"), F.col("node").alias("b")
+        )
         postings, leftover = self.postings.withColumn("component", F.col("node")), float("inf")
         enough = _LEFTOVER_FACTOR * postings.count()
         for attempt in count():
@@ -173,29 +190,45 @@ class _Search:
         The smaller set of a link reaches at least its own size. A posting is first held against the bounds of each
         other component in its list, and meets the members only of those that it cannot rule out as a whole.
         """
-        smaller = postings.where("reach >= size").selectExpr(
-            "shingle", "component AS other", "node AS a", "size AS a_size", "reach AS a_reach"
+        smaller = postings.where(F.col("reach") >= F.col("size")).select(
+            "shingle",
+            F.col("component").alias("other"),
+            F.col("node").alias("a"),
+            F.col("size").alias("a_size"),
+            F.col("reach").alias("a_reach"),
         )
         bounds = smaller.groupBy("shingle", "other").agg(F.min("a_size").alias("least"), F.max("a_reach").alias("most"))
         met = self._hot_shingles.join(postings, bounds, "node", "inner")
-        met = met.where("other != component AND least <= least(size, reach) AND size <= most")
+        met = met.where(
+            (F.col("other") != F.col("component"))
+            & (F.col("least") <= F.least("size", "reach"))
+            & (F.col("size") <= F.col("most"))
+        )
         pairs = self._hot_shingles.join(smaller, met, "a", "inner", also_on=["other"])
-        pairs = pairs.where("a_size <= reach AND size <= a_reach AND (a_size < size OR (a_size = size AND a < node))")
-        return pairs.selectExpr("a", "node AS b")
+        size, a_size = F.col("size"), F.col("a_size")
+        a_is_smaller = (a_size < size) | ((a_size == size) & (F.col("a") < F.col("node")))
+        pairs = pairs.where((a_size <= F.col("reach")) & (size <= F.col("a_reach")) & a_is_smaller)
+        return pairs.select("a", F.col("node").alias("b"))
 
     def _with_pivots(self, postings: DataFrame, merit: Column) -> DataFrame:
         """Pair the set of highest merit in each list with those of the list that might link with it."""
         pivot = F.max(F.struct(merit.alias("merit"), "node", "size", "reach", "component")).alias("pivot")
-        pivots = postings.where("reach >= size").groupBy("shingle").agg(pivot)
+        pivots = postings.where(F.col("reach") >= F.col("size")).groupBy("shingle").agg(pivot)
         paired = self._hot_shingles.join(postings, pivots, "node", "inner")
-        paired = paired.where("pivot.component != component AND pivot.size <= reach AND size <= pivot.reach")
-        return paired.selectExpr("pivot.node AS a", "node AS b")
+        paired = paired.where(
+            (F.col("pivot.component") != F.col("component"))
+            & (F.col("pivot.size") <= F.col("reach"))
+            & (F.col("size") <= F.col("pivot.reach"))
+        )
+        return paired.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
 
 
 def _leftover_work(postings: DataFrame) -> float:
     """An upper bound on the meetings of a posting with another component in its list."""
     parts = postings.groupBy("shingle", "component").agg(
-        F.expr("double(count(*)) AS sets"), F.expr("max(int(reach >= size)) AS indexed")
+        F.count("*").cast("double").alias("sets"), F.max((F.col("reach") >= F.col("size")).cast("int")).alias("indexed")
+    )
+    lists = parts.groupBy("shingle").agg(
+        (F.sum("sets") * F.sum("indexed") - F.sum(F.col("sets") * F.col("indexed"))).alias("meetings")
     )
-    lists = parts.groupBy("shingle").agg(F.expr("sum(sets) * sum(indexed) - sum(sets * indexed) AS meetings"))
     return lists.agg(F.sum("meetings")).first()[0] or 0

@@ -37,7 +37,7 @@ def repeated_spans(
         windows = staged(_windows(docs, id_column, text_column, window_lines), scratch)
         place = F.struct(*_DOCUMENT, "first_line")
         repeated = windows.groupBy(*_WINDOW).agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
-        repeated = staged(repeated.where("places > 1"), scratch)
+        repeated = staged(repeated.where(F.col("places") > 1), scratch)
         occurrences = HotKeys(repeated, _WINDOW, "places").join(windows, repeated, place, "inner")
         later = occurrences.where(place > F.col("earliest"))
         return staged(_merged(later), new_folder(docs.sparkSession, "repeated-spans"))
@@ -56,18 +56,22 @@ def remove_repeated_lines(
     copy becomes empty. Other columns pass through, except that one named `count_column` is replaced.
     """
     spans = repeated_spans(docs, id_column, text_column, window_lines)
-    cuts = spans.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list(struct(first_line, last_line))) AS cuts"))
+    cuts = spans.groupBy(*_DOCUMENT).agg(
+        F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("cuts")
+    )
     rows = docs.select(*_document_key(id_column, text_column), whole_row(docs))
 
     # The cuts grow with the corpus and compress too well for the optimizer to judge, so they are never broadcast.
     rows = looked_up(rows, cuts.hint("shuffle_hash"), _DOCUMENT)
 
     text = F.col("row")[text_column]
-    rows = evaluated_once(rows.select("row", "cuts", F.when(F.isnotnull("cuts"), _lines(text)).alias("lines")), "lines")
-    kept = F.expr("""flatten(zip_with(
-        concat(array(-1), cuts.last_line), concat(cuts.first_line, array(size(lines))),
-        (before, after) -> slice(lines, before + 2, after - before - 1)))""")
-    removed = F.expr("aggregate(cuts, 0L, (so_far, cut) -> so_far + cut.last_line - cut.first_line + 1)")
+    rows = rows.select("row", "cuts", F.when(F.isnotnull("cuts"), F.split(text, "\n")).alias("lines"))
+    rows = evaluated_once(rows, "lines")
+    kept_after = F.concat(F.array(F.lit(-1)), "cuts.last_line")
+    kept_until = F.concat("cuts.first_line", F.array(F.size("lines")))
+    stretches = F.zip_with(kept_after, kept_until, lambda after, until: F.slice("lines", after + 2, until - after - 1))
+    kept = F.flatten(stretches)
+    removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut.last_line - cut.first_line + 1)
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns[text_column] = F.when(F.isnull("cuts"), text).otherwise(F.array_join(kept, "\n"))
     columns[count_column] = F.coalesce(removed, F.lit(0))
@@ -78,21 +82,27 @@ def _document_key(id_column: str, text_column: str) -> list[Column]:
     return [F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key")]
 
 
-def _lines(text: Column | str) -> Column:
-    return F.split(text, "\n")
-
-
 def _windows(docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
     """One row per window. Each line is hashed once, under two seeds, and a window is hashed from those."""
-    texts = docs.select(*_document_key(id_column, text_column), _lines(text_column).alias("lines"))
-    hashed = r"""array_compact(transform(lines, (line, number) ->
-        IF(line RLIKE '\\S', named_struct('number', number, 'a', xxhash64(1, line), 'b', xxhash64(2, line)), NULL)))"""
-    texts = evaluated_once(texts.withColumn("lines", F.expr(hashed)), "text_key", "lines")
-    a, b = (", ".join(f"lines[i + {step}].{seed}" for step in range(width)) for seed in "ab")
-    windows = f"""inline(transform(slice(lines, 1, greatest(size(lines) - {width - 1}, 0)), (line, i) -> named_struct(
-        'hash_a', xxhash64({a}), 'hash_b', xxhash64({b}),
-        'first_line', line.number, 'last_line', lines[i + {width - 1}].number)))"""
-    return texts.selectExpr(*_DOCUMENT, windows)
+
+    def hashed_unless_blank(line: Column, number: Column) -> Column:
+        a, b = F.xxhash64(F.lit(1), line), F.xxhash64(F.lit(2), line)
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), a.alias("a"), b.alias("b")))
+
+    def window_from(first: Column, index: Column) -> Column:
+        lines = [first, *(F.col("lines")[index + step] for step in range(1, width))]
+        return F.struct(
+            F.xxhash64(*(line.a for line in lines)).alias("hash_a"),
+            F.xxhash64(*(line.b for line in lines)).alias("hash_b"),
+            first.number.alias("first_line"),
+            lines[-1].number.alias("last_line"),
+        )
+
+    texts = docs.select(*_document_key(id_column, text_column), F.split(text_column, "\n").alias("lines"))
+    texts = texts.withColumn("lines", F.array_compact(F.transform("lines", hashed_unless_blank)))
+    texts = evaluated_once(texts, "text_key", "lines")
+    first_lines = F.slice("lines", 1, F.greatest(F.size("lines") - (width - 1), F.lit(0)))
+    return texts.select(*_DOCUMENT, F.inline(F.transform(first_lines, window_from)))
 
 
 def _merged(windows: DataFrame) -> DataFrame:

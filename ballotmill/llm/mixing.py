@@ -87,13 +87,14 @@ def mixing_decisions(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
     rows = docs.select(whole_row(docs), *values, n_tokens, draw.alias("draw"))
 
-    cells = checkpoint(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
+    cells = checkpoint(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).where(F.col("tokens") > 0))
     raking = _Raking(dict(zip(keys, margins.values())), in_one_task=cells.count() <= cells_per_task)
     rates = _rates(raking.fit(cells, tolerance, max_sweeps), token_budget).select(*keys, "rate")
 
     rows = with_lookup(rows, rates, keys, "draw").fillna({"rate": 0.0})
     cell = F.struct(*(F.col(key).alias(name) for key, name in zip(keys, margins))).alias("cell")
-    return rows.select("row", cell, "n_tokens", "rate", F.expr("int(ceil(rate - draw)) AS copies"))
+    copies = F.ceil(F.col("rate") - F.col("draw")).cast("int")
+    return rows.select("row", cell, "n_tokens", "rate", copies.alias("copies"))
 
 
 def mix(docs: DataFrame, margins: Mapping[str, Margin], tokens: Column | str, **options) -> DataFrame:
@@ -157,7 +158,8 @@ class _Raking:
 
     def _normalised(self, cells: DataFrame) -> DataFrame:
         """Make each margin's targets sum to 1. A cell counts for its part of its value, so each value counts once."""
-        sums = cells.agg(*(F.expr(f"sum({key}_target * share / {key}_natural)") for key in self.margins)).first()
+        parts = (F.col(f"{key}_target") * F.col("share") / F.col(f"{key}_natural") for key in self.margins)
+        sums = cells.agg(*map(F.sum, parts)).first()
         targets = (f"{key}_target" for key in self.margins)
         return cells.withColumns({target: F.col(target) / total for target, total in zip(targets, sums)})
 

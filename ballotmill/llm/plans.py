@@ -23,7 +23,7 @@ from ballotmill.llm.toxicity.training import fit_toxicity
 from ballotmill.llm.warc.reading import archive_files, captured_pages, read_archives
 from ballotmill.llm.warc.writing import WarcLayout, write_archives
 from ballotmill.sources.filesystem import literal_path
-from ballotmill.sources.tables import spread, table_path
+from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -39,7 +39,7 @@ TOPIC_KEYWORDS = {
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -113,7 +113,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability of entering a mix with the `balanced_margins`, and whether it does."""
     decisions = mixing_decisions(corpus_table(spark, data_dir, "documents"), balanced_margins(), word_count("text"))
-    return decisions.selectExpr("row.doc_id", "cell.*", "n_tokens", "rate AS probability", "copies > 0 AS sampled")
+    return decisions.select(
+        "row.doc_id", "cell.*", "n_tokens", F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
+    )
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ class HotKeys:
         if self._hot is not None:
             rows, table = (self._with_salts(side) for side in (rows, table))
             rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts"))).drop("salts")
-            table = table.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
+            table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
             keys.append("salt")
         return looked_up(rows, table.hint("merge"), keys, how).drop("salt")
 

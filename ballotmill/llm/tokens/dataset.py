@@ -85,12 +85,12 @@ class TokenDataset:
 
     def tokens_at(self, positions: DataFrame, position_column: str = "position") -> DataFrame:
         """(position, token_id) per row, by random access. The id is null for a position outside the corpus."""
-        bucket = f"div {_POSITIONS_PER_BUCKET}"
-        files = self.manifest().where("n_tokens > 0").selectExpr(
-            "file", "start", "n_tokens", f"explode(sequence(start {bucket}, (start + n_tokens - 1) {bucket})) AS bucket"
-        )
+        start, end, position = F.col("start"), F.col("start") + F.col("n_tokens"), F.col("position")
+        buckets = F.sequence(F.floor(start / _POSITIONS_PER_BUCKET), F.floor((end - 1) / _POSITIONS_PER_BUCKET))
+        files = self.manifest().where(F.col("n_tokens") > 0)
+        files = files.select("file", "start", "n_tokens", F.explode(buckets).alias("bucket"))
         wanted = positions.select(F.col(position_column).cast("long").alias("position"))
-        holds = F.expr(f"position {bucket} = bucket AND position >= start AND position < start + n_tokens")
+        holds = (F.floor(position / _POSITIONS_PER_BUCKET) == F.col("bucket")) & (position >= start) & (position < end)
         located = wanted.join(files, holds, "left").select("file", "start", "position")
         located = located.sortWithinPartitions("position")
         return located.mapInArrow(partial(_read_positions, self._folder.path), "position long, token_id long")
@@ -98,7 +98,7 @@ class TokenDataset:
 
 def _with_starts(files: DataFrame) -> DataFrame:
     """Sum the tokens before each file: within its shelf of neighbouring tasks, and over the shelves before it."""
-    files = files.withColumn("shelf", F.expr(f"task div {_TASKS_PER_SHELF}"))
+    files = files.withColumn("shelf", F.floor(F.col("task") / _TASKS_PER_SHELF))
     shelves = files.groupBy("shelf").agg(F.sum("n_tokens").alias("size"))
     shelves = shelves.select("shelf", (F.sum("size").over(Window.orderBy("shelf")) - F.col("size")).alias("before"))
     so_far = F.sum("n_tokens").over(Window.partitionBy("shelf").orderBy("task", "number"))

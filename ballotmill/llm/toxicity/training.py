@@ -118,7 +118,7 @@ def _candidates(counts: DataFrame, max_terms: int) -> pa.Table:
     """
     toxic, clean, words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not toxic or not clean:
-        return counts.selectExpr("word", "0D AS log_odds", "0D AS floor").limit(0).toArrow()
+        return counts.select("word", F.lit(0.0).alias("log_odds"), F.lit(0.0).alias("floor")).limit(0).toArrow()
     usual = toxic / (toxic + clean)
 
     def log_likelihood(toxic_share: float) -> Column:
@@ -141,7 +141,7 @@ def _innocent_words(counts: DataFrame, terms: list[str], max_innocent: int) -> d
             is_near = [lexicon.match(word) not in (None, word) for word in strings_of(batch["word"])]
             yield batch.filter(pa.array(is_near, pa.bool_()))
 
-    used = counts.where("clean > 0 AND clean >= settings").select("word", "clean")
+    used = counts.where((F.col("clean") > 0) & (F.col("clean") >= F.col("settings"))).select("word", "clean")
     return dict(used.mapInArrow(near_terms, used.schema).orderBy(F.desc("clean"), "word").limit(max_innocent).collect())
 
 

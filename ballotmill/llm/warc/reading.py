@@ -74,12 +74,12 @@ def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     # Repeats of a segment are combined first, so a group holds no more than one record's bytes.
     head = F.when(F.col("number") == 1, F.struct(*_RECORD.names))
-    segments = scanned.where("origin IS NOT NULL").groupBy(*_SEGMENT.names)
+    segments = scanned.where(F.col("origin").isNotNull()).groupBy(*_SEGMENT.names)
     segments = segments.agg(F.min(head).alias("head"), F.count(head).alias("copies"))
     order = "origin", F.asc_nulls_last("number"), "head", "copies"
     ordered = segments.repartition("origin").sortWithinPartitions(*order)
     reassembled = staged(ordered.mapInArrow(partial(_reassemble, with_payloads), from_arrow_schema(_RECORD)), folder)
-    return scanned.where("origin IS NULL").select(*_RECORD.names).union(reassembled)
+    return scanned.where(F.col("origin").isNull()).select(*_RECORD.names).union(reassembled)
 
 
 def captured_pages(records: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ def captured_pages(records: DataFrame) -> DataFrame:
     One whose response is absent, damaged or has another digest gets neither, but a `problem`.
     """
     records = records.drop("payload")
-    responses = records.where("record_type = 'response'")
+    responses = records.where(F.col("record_type") == "response")
     keys = ["refers_to_record", "payload_digest"]
-    originals = responses.where("problem IS NULL").groupBy(F.col("record_id").alias(keys[0]), keys[1])
+    originals = responses.where(F.col("problem").isNull()).groupBy(F.col("record_id").alias(keys[0]), keys[1])
     originals = originals.agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
-    revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
+    revisits = records.where(F.col("record_type") == "revisit").drop("payload_bytes")
     revisits = HotKeys(revisits, keys).join(revisits, originals, "record_id")
     revisits = revisits.withColumn("problem", F.when(F.isnull("payload_bytes"), "the revisited record is missing"))
     return responses.unionByName(revisits, allowMissingColumns=True)

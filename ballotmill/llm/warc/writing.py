@@ -68,11 +68,15 @@ def write_archives(
 
     copies = rows.where(F.length("payload") >= layout.revisit_bytes).groupBy("payload_key")
     copies = copies.agg(F.max(F.struct("id", "record", "url")).alias("last"), F.count("*").alias("pages"))
-    originals = copies.where("pages > 1")
-    originals = originals.selectExpr("payload_key", "last.record AS original", "string(last.url) AS original_url")
+    originals = copies.where(F.col("pages") > 1)
+    originals = originals.select(
+        "payload_key", F.col("last.record").alias("original"), F.col("last.url").cast("string").alias("original_url")
+    )
     with scratch_folder(pages.sparkSession) as scratch:
         rows = with_lookup(rows, staged(originals, scratch), ["payload_key"], "record")
-        rows = rows.selectExpr("id", "url", "payload", "record", "original", "binary(original_url) AS original_url")
+        rows = rows.select(
+            "id", "url", "payload", "record", "original", F.col("original_url").cast("binary").alias("original_url")
+        )
         files = rows.mapInArrow(partial(_write_files, layout, folder.path), "file string, bytes long")
         files.write.parquet(f"{folder.path}/manifest")
 

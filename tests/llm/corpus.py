@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -42,7 +43,7 @@ def odd_rows():
 
 
 def with_clashing_columns(rows):
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING if name not in rows.columns))
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING if name not in rows.columns))
 
 
 def tokenizer_file(name):

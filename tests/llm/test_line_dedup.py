@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill.llm import plans
 from ballotmill.llm.line_dedup import remove_repeated_lines, repeated_spans
@@ -52,7 +53,7 @@ def test_random_lines_agree_with_brute_force(spark, settings, width):
 
 def test_odd_rows_and_other_columns_pass_through(spark):
     docs = with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS))
-    assert_same_rows(remove_repeated_lines(docs), docs.selectExpr("*", "0 AS removed_lines"))
+    assert_same_rows(remove_repeated_lines(docs), docs.select("*", F.lit(0).alias("removed_lines")))
 
 
 def test_shared_ids(spark):

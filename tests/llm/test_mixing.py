@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill.llm import plans
 from ballotmill.llm.mixing import Margin, TargetsNotMet, keyword_topic, mix, mixing_decisions, word_count
@@ -79,7 +80,9 @@ def test_sample_is_flattened_by_its_exponents(spark, sample_dir):
 
 
 def test_odd_rows_keep_their_columns(spark):
-    docs = with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS)).selectExpr("*", "string(NULL) AS source")
+    docs = with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS)).select(
+        "*", F.lit(None).cast("string").alias("source")
+    )
     margins = {"source": Margin("source"), "topic": Margin(keyword_topic("text", {"counted": ["one", "two"]}))}
     mixed = mix(docs, margins, word_count("text"))
     assert mixed.dtypes == docs.dtypes and values_of(mixed, "doc_id", "text") == values_of(docs, "doc_id", "text")

@@ -1,6 +1,7 @@
 """The documents and insults here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -35,7 +36,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     assert set(raw) - set(clean) == set(range(100, 400, 5))
     assert set(clean) - set(cut) == {502}
-    assert values_of(stages[2].where("doc_id = 501"), "text", "n_chars") == [("second", 6)]
+    assert values_of(stages[2].where(F.col("doc_id") == 501), "text", "n_chars") == [("second", 6)]
     assert set(cut) - set(distinct) == {503} and (cut.count(4), distinct.count(4)) == (3, 2)
     assert set() < set(mixed) < set(distinct)
     library = SentencePieceProcessor(model_file=tokenizer_file(plans.PIECE_MODEL), add_bos=True, add_eos=True)
