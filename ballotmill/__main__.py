@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ballotmill.election import EVERYTHING, Selection
 from ballotmill.jobs.commands import DATA_VARIABLE, STORE_VARIABLE, StoreConfig, run_store_command
@@ -17,7 +18,7 @@ from ballotmill.plans.inputs import open_election
 from ballotmill.session import build_session
 from ballotmill.sources.filesystem import Folder
 from ballotmill.sources.store import Store
-from ballotmill.sources.tables import read_coordinate_sheet, table_path
+from ballotmill.sources.tables import read_coordinate_sheet
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import CONST, DEFAULT_YEAR, DOMESTIC, FILTER_LEVELS, LIST, OUTSIDE, PLACE
 
@@ -76,14 +77,16 @@ def _run(options: argparse.Namespace) -> None:
 def _view(options: argparse.Namespace) -> None:
     spark, is_map = _open_session(options.data_dir), options.view != "leaderboard"
     election = open_election(spark, options.data_dir, _selection(options))
-    sheet_path = options.coordinates or table_path(options.data_dir, "coordinates")
+    sheet_path = options.coordinates or f"{options.data_dir}/coordinates.parquet"
     sheet = read_coordinate_sheet(spark, sheet_path) if is_map else None
     out_dir = options.out_dir or new_folder(spark, "view")
     report = publish_views(election, sheet, {"selection": {}}, [options.view], out_dir)
     columns = ["election_type", *((*PLACE, "lat", "lon") if is_map else ("position", "candidate")), "party", "amount"]
     report.read("rows").select(columns).orderBy(columns).show(options.rows, truncate=60)
     if is_map:
-        report.read("centers").selectExpr("election_type", "lat AS center_lat", "lon AS center_lon").show()
+        report.read("centers").select(
+            "election_type", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon")
+        ).show()
 
 
 def _list(_: argparse.Namespace) -> None:

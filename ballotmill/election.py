@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, cached_property, partial, reduce
+from functools import cache, cached_property, reduce
 from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ballotmill.functions.text import trim
 from ballotmill.operators.shaping import labels_that_apply
-from ballotmill.sources.tables import read_table
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.vocabulary import BALLOTS, FILTER_LEVELS, PLACE
 
 Filters = Mapping[str, Sequence[str]]
@@ -66,7 +67,12 @@ class Election:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Election:
         """Tables kept as `<data_dir>/<name>.parquet`; each is opened when it is first needed."""
-        return cls(cache(partial(read_table, spark, data_dir)))
+
+        @cache
+        def table(name: str) -> DataFrame:
+            return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+        return cls(table)
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> Election:
@@ -106,7 +112,7 @@ class Election:
 
     def positive_votes(self) -> Election:
         """Leave out the vote rows that are zero or negative."""
-        return self.with_tables(votes=self.table("votes").where("votes_received > 0"))
+        return self.with_tables(votes=self.table("votes").where(F.col("votes_received") > 0))
 
     def with_location_columns(self, **columns: Column) -> Election:
         """Add or replace columns to group by. They are computed once per location, not once per fact."""

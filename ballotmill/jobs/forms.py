@@ -7,7 +7,7 @@ from ballotmill.functions.paths import tally_path, tally_stem
 from ballotmill.operators.forms import coverage, entries, export, extraction, findings, images, replies, scans
 from ballotmill.operators.forms.extraction import SCANNED_FORM_KEY
 from ballotmill.operators.forms.verdicts import FORM_KEY
-from ballotmill.operators.joining import matching
+from ballotmill.operators.joining import fits_broadcast
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.workspace import run_together, scratch_folder, written
@@ -70,13 +70,19 @@ def digitize_forms(
     with scratch_folder(spark) as scratch:
         chosen = scans.chosen_forms(form_scans).where(F.col("election_type").isin(ballots))
         chosen = written(chosen, f"{scratch}/chosen")
-        needed = matching(responses, chosen.select("form_id"))
+        form_ids = chosen.select("form_id")
+        form_ids = F.broadcast(form_ids) if fits_broadcast(form_ids) else form_ids.hint("merge")
+        needed = responses.join(form_ids, "form_id", "left_semi")
         decoded = written(replies.decode_replies(needed), f"{scratch}/decoded")
         forms = coverage.form_readiness(extraction.with_pages(chosen, replies.latest_readings(decoded)), rosters)
         forms = written(forms, f"{scratch}/forms")
         checked = report.replace_all(
-            entries=entries.check_entries(extraction.extract_entries(forms.where("problem IS NULL"), parties, rosters)),
-            skipped_forms=forms.where("problem IS NOT NULL").select("form_id", "file_path", "problem", "missing_pages"),
+            entries=entries.check_entries(
+                extraction.extract_entries(forms.where(F.col("problem").isNull()), parties, rosters)
+            ),
+            skipped_forms=forms.where(F.col("problem").isNotNull()).select(
+                "form_id", "file_path", "problem", "missing_pages"
+            ),
             failed_replies=replies.failed_replies(decoded),
         )["entries"]
     run_together(

@@ -46,7 +46,7 @@ class Load:
     def __init__(self, change: Change, batch: DataFrame):
         self.change = change
         self.batch = batch
-        self.accepted = batch.where("error IS NULL")
+        self.accepted = batch.where(F.col("error").isNull())
         self._stored = change.base.read
 
     def write_locations(self) -> None:
@@ -84,7 +84,7 @@ class Load:
 
     def finish(self, replacing: bool = False) -> LoadReport:
         """Make all writes and commit. With `replacing`, rows loaded under the same names before are removed."""
-        loaded, failed = self.batch.selectExpr("count_if(error IS NULL)", "count(error)").first()
+        loaded, failed = self.batch.select(F.count_if(F.col("error").isNull()), F.count("error")).first()
         steps = [self.write_failures] if failed else []
         if loaded:
             steps += [self.write_locations, self.write_parties_and_candidates]
@@ -154,10 +154,13 @@ def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEA
     with _staged(change, source.with_content(inspection.new_files(listing, ledger)), year, ("file_path",)) as load:
         outcomes = checkpoint(inspection.load_outcomes(listing, ledger, load.batch))
         stored = load.finish().snapshot
-    logged = stored.read("load_failures").groupBy("folder", "filename").agg(F.expr("int(count(*)) AS logged"))
+    logged = stored.read("load_failures").groupBy("folder", "filename").agg(F.count("*").cast("int").alias("logged"))
     outcomes = outcomes.withColumn("folder", folder_of("file_path")).join(logged, ["folder", "filename"], "left")
-    return with_fact_totals(outcomes, "filename", Election(stored.read), "source_file").selectExpr(
-        "file_path", "outcome", "stats_rows + vote_rows AS fact_rows", "coalesce(logged, 0) AS logged"
+    return with_fact_totals(outcomes, "filename", Election(stored.read), "source_file").select(
+        "file_path",
+        "outcome",
+        (F.col("stats_rows") + F.col("vote_rows")).alias("fact_rows"),
+        F.coalesce("logged", F.lit(0)).alias("logged"),
     )
 
 

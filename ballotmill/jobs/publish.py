@@ -1,6 +1,7 @@
 """Precomputed tables for a results site. Each job replaces its tables in one commit, so pages always agree."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 from ballotmill.election import Election, Filters
 from ballotmill.operators.results import maps, overview, rankings
 from ballotmill.operators.results.ballots import ballot_distribution
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.tables import empty_table
 from ballotmill.sources.workspace import checkpoint
@@ -61,12 +61,15 @@ def publish_views(
     tables, rows = {}, [empty_table(spark, StructType.fromDDL(_VIEW_ROW))]
     if "leaderboard" in views:
         ranked = rankings.leaderboard(election, ["filter_name"])
-        rows.append(ranked.selectExpr("*", "'leaderboard' AS view_name", "double(votes) AS amount"))
+        rows.append(
+            ranked.select("*", F.lit("leaderboard").alias("view_name"), F.col("votes").cast("double").alias("amount"))
+        )
     if drawn := [view for view in views if view in maps.LAYERS]:
         layers = maps.map_layers(election, ["filter_name"]).where(F.col("layer").isin(drawn))
         layers = checkpoint(layers.withColumnRenamed("layer", "view_name"))
         rows.append(maps.on_map(layers, sheet))
         tables["centers"] = maps.map_centers(layers, sheet, ["filter_name", "election_type", "view_name"])
     report = TableSet(spark, report_dir).begin()
-    report.replace_all(rows=union_all(*rows).select(rows[0].columns), **tables)
+    all_rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+    report.replace_all(rows=all_rows.select(rows[0].columns), **tables)
     return report.commit()

@@ -6,7 +6,7 @@ last, so relinking a candidate reads no votes at all; votes whose location is no
 """
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from ballotmill.election import Election
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.joining import join_summed
 from ballotmill.operators.results.totals import LINE_KEYS, VOTE_SUMS, vote_lines, with_party
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Snapshot, TableSet, data_file
 from ballotmill.vocabulary import CONSTITUENCY
@@ -40,21 +39,21 @@ def refresh_totals(store: Store, report_dir: str) -> Snapshot:
         then = store.snapshot(published)
         come = vote_lines(election.with_tables(votes=_votes_only_in(now, then)))
         gone = vote_lines(election.with_tables(votes=_votes_only_in(then, now)))
-        waiting = report.base.read("line_totals").where("province IS NULL").select(come.columns)
-        rows = union_all(come, _negated(gone), waiting)
+        waiting = report.base.read("line_totals").where(F.col("province").isNull()).select(come.columns)
+        rows = come.unionByName(_negated(gone), allowMissingColumns=True).unionByName(waiting, allowMissingColumns=True)
 
-    locations = election.locations.selectExpr("lid AS location_key", *CONSTITUENCY)
-    rows = join_summed(rows.where("location_key IS NOT NULL"), locations, ["location_key"], VOTE_SUMS, "left")
+    locations = election.locations.select(F.col("lid").alias("location_key"), *CONSTITUENCY)
+    rows = join_summed(rows.where(F.col("location_key").isNotNull()), locations, ["location_key"], VOTE_SUMS, "left")
     rows = rows.withColumn("location_key", F.when(F.isnull("province"), F.col("location_key")))
     if published is not None:
-        rows = rows.unionByName(report.base.read("line_totals").where("province IS NOT NULL"))
+        rows = rows.unionByName(report.base.read("line_totals").where(F.col("province").isNotNull()))
     lines = summed(rows, [*CONSTITUENCY, "location_key", "election_type", *LINE_KEYS], VOTE_SUMS)
-    located = report.replace("line_totals", lines.where("vote_rows > 0")).where("province IS NOT NULL")
+    located = report.replace("line_totals", lines.where(F.col("vote_rows") > 0)).where(F.col("province").isNotNull())
 
     of_parties = with_party(election, located.select(*CONSTITUENCY, *LINE_KEYS, *VOTE_SUMS))
-    without_party = union_all(located, _negated(of_parties.drop("pid")))
-    totals = summed(union_all(of_parties, without_party), TOTAL_KEY, VOTE_SUMS)
-    report.replace("party_totals", totals.where("vote_rows > 0"))
+    without_party = located.unionByName(_negated(of_parties.drop("pid")), allowMissingColumns=True)
+    totals = summed(of_parties.unionByName(without_party, allowMissingColumns=True), TOTAL_KEY, VOTE_SUMS)
+    report.replace("party_totals", totals.where(F.col("vote_rows") > 0))
     report.notes["store_version"] = now.version
     return report.commit()
 
@@ -64,9 +63,13 @@ def movements(first: DataFrame, later: Mapping[str, DataFrame]) -> DataFrame:
     moments = [f"moment_{number}" for number in range(len(later) + 1)]
     tables = zip(moments, (first, *later.values()))
     rows = (totals.select(*TOTAL_KEY, F.col("votes").alias(moment)) for moment, totals in tables)
-    changes = (f"{after} - {before} AS {name}" for name, (before, after) in zip(later, pairwise(moments)))
-    sums = summed(union_all(*rows), TOTAL_KEY, moments).fillna(0, subset=moments)
-    return sums.selectExpr(*TOTAL_KEY, f"{moments[0]} AS votes_before", *changes, f"{moments[-1]} AS votes_after")
+    steps = zip(later, pairwise(moments))
+    changes = ((F.col(after) - F.col(before)).alias(name) for name, (before, after) in steps)
+    side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+    sums = summed(side_by_side, TOTAL_KEY, moments).fillna(0, subset=moments)
+    return sums.select(
+        *TOTAL_KEY, F.col(moments[0]).alias("votes_before"), *changes, F.col(moments[-1]).alias("votes_after")
+    )
 
 
 def _negated(rows: DataFrame) -> DataFrame:

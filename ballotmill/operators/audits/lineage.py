@@ -9,57 +9,66 @@ from ballotmill.election import Election
 from ballotmill.operators.grouping import summed, with_group_values
 from ballotmill.operators.joining import join_rows
 from ballotmill.operators.results.totals import UNIT_KEY
-from ballotmill.operators.shaping import for_each, labels_that_apply, union_all
+from ballotmill.operators.shaping import for_each, labels_that_apply
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CHECK, SCORES
 
 
-def _problems(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
-    found = labels_that_apply({problem: F.expr(test) for problem, test in tests.items()})
+def _problems(rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+    found = labels_that_apply(tests)
     return rows.select("table_name", F.explode(found).alias("problem"), "source_file", "bad_rows")
 
 
-def _counted(election: Election, table: str, *columns: str, where: str = "true") -> DataFrame:
+def _counted(election: Election, table: str, *columns: Column | str) -> DataFrame:
     """Rows per source file and these columns. Counting first shrinks a hot key to one row per file."""
-    rows = election.table(table).where(where).selectExpr(f"'{table}' AS table_name", "source_file", *columns)
+    rows = election.table(table).select(F.lit(table).alias("table_name"), "source_file", *columns)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("bad_rows"))
 
 
 def broken_links(election: Election) -> DataFrame:
     """The number of `bad_rows` per table, `problem` and source file, over facts of every election_type."""
-    ledger = election.ledger.selectExpr("filename AS source_file", "true AS in_ledger")
-    locations = election.table("locations").selectExpr("lid AS location_key", "true AS located")
-    parties = election.parties.selectExpr("pid", "true AS has_party")
-    candidates = election.candidates.selectExpr("cid AS candidate_key", "party_number AS pid", "true AS known")
-
-    files = checkpoint(
-        union_all(
-            _counted(election, "votes", "location_key", "isnull(candidate_key) = isnull(party_key) AS bad_keys"),
-            _counted(election, "ballot_stats", "location_key"),
-        )
+    ledger = election.ledger.select(F.col("filename").alias("source_file"), F.lit(True).alias("in_ledger"))
+    locations = election.table("locations").select(F.col("lid").alias("location_key"), F.lit(True).alias("located"))
+    parties = election.parties.select("pid", F.lit(True).alias("has_party"))
+    candidates = election.candidates.select(
+        F.col("cid").alias("candidate_key"), F.col("party_number").alias("pid"), F.lit(True).alias("known")
     )
+
+    bad_keys = F.col("candidate_key").isNull() == F.col("party_key").isNull()
+    score_files = _counted(election, "votes", "location_key", bad_keys.alias("bad_keys"))
+    check_files = _counted(election, "ballot_stats", "location_key")
+    files = checkpoint(score_files.unionByName(check_files, allowMissingColumns=True))
     of_files = _problems(
         join_rows(files, locations, "location_key", "source_file", "left").join(ledger, "source_file", "left"),
         {
-            "no_source": "source_file IS NULL",
-            "not_in_ledger": "source_file IS NOT NULL AND in_ledger IS NULL",
-            "no_location": "located IS NULL",
-            "bad_keys": "bad_keys",
+            "no_source": F.col("source_file").isNull(),
+            "not_in_ledger": F.col("source_file").isNotNull() & F.col("in_ledger").isNull(),
+            "no_location": F.col("located").isNull(),
+            "bad_keys": F.col("bad_keys"),
         },
     )
-    by_candidate = _counted(election, "votes", "candidate_key", where="candidate_key IS NOT NULL")
+    by_candidate = _counted(election, "votes", "candidate_key").where(F.col("candidate_key").isNotNull())
     of_candidates = _problems(
         by_candidate.join(candidates.join(parties, "pid", "left"), "candidate_key", "left"),
-        {"unknown_candidate": "known IS NULL", "partyless_candidate": "known AND has_party IS NULL"},
+        {
+            "unknown_candidate": F.col("known").isNull(),
+            "partyless_candidate": F.col("known") & F.col("has_party").isNull(),
+        },
     )
-    list_votes = election.table("votes").where("party_key IS NOT NULL").withColumnRenamed("party_key", "pid")
-    of_parties = list_votes.join(parties, "pid", "left_anti").selectExpr(
-        "'votes' AS table_name", "'unknown_party' AS problem", "source_file", "1 AS bad_rows"
+    list_votes = election.table("votes").where(F.col("party_key").isNotNull()).withColumnRenamed("party_key", "pid")
+    of_parties = list_votes.join(parties, "pid", "left_anti").select(
+        F.lit("votes").alias("table_name"),
+        F.lit("unknown_party").alias("problem"),
+        "source_file",
+        F.lit(1).alias("bad_rows"),
     )
-    of_ledger = ledger.join(files.select("source_file").distinct(), "source_file", "left_anti").selectExpr(
-        "'processed_files' AS table_name", "'no_facts' AS problem", "source_file", "1 AS bad_rows"
+    of_ledger = ledger.join(files.select("source_file").distinct(), "source_file", "left_anti").select(
+        F.lit("processed_files").alias("table_name"),
+        F.lit("no_facts").alias("problem"),
+        "source_file",
+        F.lit(1).alias("bad_rows"),
     )
-    problems = union_all(of_files, of_candidates, of_parties, of_ledger)
+    problems = of_files.unionByName(of_candidates).unionByName(of_parties).unionByName(of_ledger)
     return summed(problems, ["table_name", "problem", "source_file"], ["bad_rows"])
 
 
@@ -68,14 +77,19 @@ def missing_files(election: Election, loadable: DataFrame) -> DataFrame:
     key = ("lid", "election_type", "file_kind")
     expected = for_each(election.locations.select("lid"), election_type=election.ballots, file_kind=(CHECK, SCORES))
     loaded = (
-        facts.selectExpr("location_key AS lid", "election_type", f"'{kind}' AS file_kind", "true AS loaded")
+        facts.select(
+            F.col("location_key").alias("lid"),
+            "election_type",
+            F.lit(kind).alias("file_kind"),
+            F.lit(True).alias("loaded"),
+        )
         for kind, facts in ((CHECK, election.ballot_stats), (SCORES, election.votes))
     )
-    evidence = union_all(
-        expected.selectExpr(*key, "true AS expected"), loadable.selectExpr(*key, "true AS waiting"), *loaded
-    )
-    flags = (F.expr(f"count({flag}) > 0 AS {flag}") for flag in ("expected", "loaded", "waiting"))
-    return evidence.groupBy(*key).agg(*flags).where("expected AND NOT loaded").select(*key, "waiting")
+    evidence = expected.select(*key, F.lit(True).alias("expected"))
+    for found in (loadable.select(*key, F.lit(True).alias("waiting")), *loaded):
+        evidence = evidence.unionByName(found, allowMissingColumns=True)
+    flags = ((F.count(flag) > 0).alias(flag) for flag in ("expected", "loaded", "waiting"))
+    return evidence.groupBy(*key).agg(*flags).where(F.col("expected") & ~F.col("loaded")).select(*key, "waiting")
 
 
 def _fingerprint() -> dict[str, Column]:
@@ -83,9 +97,9 @@ def _fingerprint() -> dict[str, Column]:
 
     Two hashes are cut into six pieces of 21 bits, whose sums cannot overflow.
     """
-    row = "candidate_key IS NULL, candidate_key, party_key IS NULL, party_key, votes_received"
+    row = F.isnull("candidate_key"), "candidate_key", F.isnull("party_key"), "party_key", "votes_received"
     return {
-        f"piece_{seed}_{shift}": F.expr(f"sum(shiftright(xxhash64({seed}, {row}), {shift}) & {2**21 - 1})")
+        f"piece_{seed}_{shift}": F.sum(F.shiftright(F.xxhash64(F.lit(seed), *row), shift).bitwiseAND(2**21 - 1))
         for seed in (1, 2)
         for shift in (0, 21, 42)
     }
@@ -97,9 +111,9 @@ def double_loaded_files(election: Election) -> DataFrame:
     Files are compared by a 126-bit fingerprint of their rows, so none is gathered and no two are paired.
     """
     content = {"vote_rows": F.count("*"), "excess_votes": F.sum("votes_received"), **_fingerprint()}
-    votes = election.table("votes").where("location_key IS NOT NULL AND source_file IS NOT NULL")
+    votes = election.table("votes").where(F.col("location_key").isNotNull() & F.col("source_file").isNotNull())
     files = votes.groupBy(*UNIT_KEY, "source_file").agg(*(value.alias(name) for name, value in content.items()))
     kept = {"kept_file": (F.min, "source_file")}
     twins = with_group_values(checkpoint(files), [*UNIT_KEY, *content], "source_file", kept)
-    doubles = twins.where("source_file != kept_file")
+    doubles = twins.where(F.col("source_file") != F.col("kept_file"))
     return doubles.select(*UNIT_KEY, "source_file", "kept_file", "vote_rows", "excess_votes")

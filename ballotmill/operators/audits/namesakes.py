@@ -7,7 +7,6 @@ from ballotmill.election import Election
 from ballotmill.functions.text import squeeze
 from ballotmill.operators.components import connected_components
 from ballotmill.operators.grouping import summed, with_group_values
-from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CONST
 
 
@@ -24,14 +23,19 @@ def _spelling_links(candidates: DataFrame) -> DataFrame:
     gaps = (
         names.groupBy(*spelling_key)
         .agg(F.min("cid").alias("cid"))
-        .selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS cut")
-        .selectExpr(
-            "cid", "candidate_number", "left(spelling, cut DIV 2) AS head", "substr(spelling, (cut + 3) DIV 2) AS tail"
+        .select("*", F.explode(F.sequence(F.lit(0), 2 * F.length("spelling"))).alias("cut"))
+        .select(
+            "cid",
+            "candidate_number",
+            F.left("spelling", F.floor(F.col("cut") / 2)).alias("head"),
+            F.substr("spelling", F.floor((F.col("cut") + 3) / 2)).alias("tail"),
         )
-        .selectExpr("cid", "unhex(md5(concat_ws(' ', candidate_number, head, tail))) AS gap")
+        .select("cid", F.unhex(F.md5(F.concat_ws(" ", "candidate_number", "head", "tail"))).alias("gap"))
     )
     neighbours = gaps.withColumn("first", F.min("cid").over(Window.partitionBy("gap")))
-    return union_all(copies, neighbours).selectExpr("cid AS a", "first AS b")
+    return copies.unionByName(neighbours, allowMissingColumns=True).select(
+        F.col("cid").alias("a"), F.col("first").alias("b")
+    )
 
 
 def candidate_clusters(election: Election) -> DataFrame:
@@ -41,18 +45,25 @@ def candidate_clusters(election: Election) -> DataFrame:
     """
     candidates = election.candidates
     clusters = connected_components(_spelling_links(candidates)).withColumnRenamed("node", "cid")
-    votes = election.where(CONST).votes.selectExpr("candidate_key AS cid", "votes_received AS own_votes")
+    votes = election.where(CONST).votes.select(
+        F.col("candidate_key").alias("cid"), F.col("votes_received").alias("own_votes")
+    )
     members = (
         candidates.join(clusters, "cid", "left")
         .join(summed(votes, ["cid"], ["own_votes"]), "cid", "left")
-        .selectExpr("cid", "name", "coalesce(component, cid) AS component", "coalesce(own_votes, 0) AS own_votes")
+        .select(
+            "cid",
+            "name",
+            F.coalesce("component", "cid").alias("component"),
+            F.coalesce("own_votes", F.lit(0)).alias("own_votes"),
+        )
     )
     totals = {
         "cluster_cid": (F.min, "cid"),
         "cluster_size": (F.sum, F.lit(1)),
         "cluster_votes": (F.sum, "own_votes"),
-        "main": (F.min, F.expr("struct(-own_votes, cid, name)")),
+        "main": (F.min, F.struct(-F.col("own_votes"), "cid", "name")),
     }
-    return with_group_values(members, ["component"], "cid", totals).selectExpr(
-        "cid", "cluster_cid", "cluster_size", "own_votes", "cluster_votes", "main.name AS main_name"
+    return with_group_values(members, ["component"], "cid", totals).select(
+        "cid", "cluster_cid", "cluster_size", "own_votes", "cluster_votes", F.col("main.name").alias("main_name")
     )

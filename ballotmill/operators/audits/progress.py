@@ -8,7 +8,6 @@ from ballotmill.functions.paths import LEVELS, folder_levels, is_unit_folder
 from ballotmill.functions.text import trim
 from ballotmill.operators.forms import extraction, replies, scans
 from ballotmill.operators.results.totals import unit_sums
-from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import BALLOTS, CHECK, CONSTITUENCY, SCORES
 
 STAGES = ("scanned", "recognized", "extracted", "exported", "half_stored", "stored")
@@ -31,11 +30,16 @@ def form_stages(
     scanned = extraction.with_pages(scans.chosen_forms(form_scans), readings)
     read = entries.select("unit_folder", "election_type").distinct().where(is_unit_folder("unit_folder"))
     stored = unit_sums(election.votes, election.ballot_stats).withColumnRenamed("location_key", "lid")
-    evidence = union_all(
-        traces(scanned, whole=F.expr("size(pages) = needed_pages")),
-        traces(read.withColumns(folder_levels("unit_folder")), read=True),
-        traces(loadable.where(F.col("file_kind").isin(CHECK, SCORES)), filed=True),
-        traces(stored.join(election.locations, "lid"), has_stats=F.isnotnull("valid"), has_votes=F.isnotnull("votes")),
+    of_scans = traces(scanned, whole=F.size("pages") == F.col("needed_pages"))
+    of_entries = traces(read.withColumns(folder_levels("unit_folder")), read=True)
+    of_files = traces(loadable.where(F.col("file_kind").isin(CHECK, SCORES)), filed=True)
+    of_store = traces(
+        stored.join(election.locations, "lid"), has_stats=F.isnotnull("valid"), has_votes=F.isnotnull("votes")
+    )
+    evidence = (
+        of_scans.unionByName(of_entries, allowMissingColumns=True)
+        .unionByName(of_files, allowMissingColumns=True)
+        .unionByName(of_store, allowMissingColumns=True)
     )
     stage = (
         F.when(F.bool_or("has_stats") & F.bool_or("has_votes"), "stored")

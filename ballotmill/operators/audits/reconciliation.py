@@ -15,15 +15,6 @@ from ballotmill.vocabulary import CONST, CONSTITUENCY, LIST
 
 RECONCILED_LEVELS = ("district", "subdistrict", "unit")
 
-UNIT_PROBLEMS = {
-    "no_stats": "valid IS NULL",
-    "no_votes": "votes IS NULL",
-    "votes_differ": "votes != valid",
-    "ballots_differ": "valid + invalid + blank != turnout",
-    "over_turnout": "turnout > eligible",
-    "negative": "lowest < 0",
-}
-
 
 def reconcile_by_level(
     election: Election, levels: Sequence[str] = RECONCILED_LEVELS, qualified: bool = False
@@ -35,12 +26,21 @@ def reconcile_by_level(
 
 
 def unit_problems(election: Election) -> DataFrame:
-    """Each location_key and ballot whose sums show any of `UNIT_PROBLEMS`, located or not."""
-    problems = labels_that_apply({name: F.expr(test) for name, test in UNIT_PROBLEMS.items()})
+    """Each location_key and ballot whose sums are missing or do not agree, located or not."""
+    problems = labels_that_apply(
+        {
+            "no_stats": F.col("valid").isNull(),
+            "no_votes": F.col("votes").isNull(),
+            "votes_differ": F.col("votes") != F.col("valid"),
+            "ballots_differ": F.col("valid") + F.col("invalid") + F.col("blank") != F.col("turnout"),
+            "over_turnout": F.col("turnout") > F.col("eligible"),
+            "negative": F.col("lowest") < 0,
+        }
+    )
     units = unit_sums(election.votes, election.ballot_stats)
     if election.is_filtered:
-        units = units.join(election.locations.selectExpr("lid AS location_key"), "location_key", "left_semi")
-    return units.select(*UNIT_KEY, "votes", "valid", problems.alias("problems")).where("size(problems) > 0")
+        units = units.join(election.locations.select(F.col("lid").alias("location_key")), "location_key", "left_semi")
+    return units.select(*UNIT_KEY, "votes", "valid", problems.alias("problems")).where(F.size("problems") > 0)
 
 
 def unit_status(election: Election) -> DataFrame:
@@ -48,7 +48,7 @@ def unit_status(election: Election) -> DataFrame:
     status = (
         F.when(F.isnull("valid"), "awaiting_stats")
         .when(F.isnull("votes"), "awaiting_votes")
-        .when(F.expr("votes = valid"), "balanced")
+        .when(F.col("votes") == F.col("valid"), "balanced")
         .otherwise("unbalanced")
     )
     return unit_sums(election.votes, election.ballot_stats).select(*UNIT_KEY, "votes", "valid", status.alias("status"))
@@ -56,18 +56,24 @@ def unit_status(election: Election) -> DataFrame:
 
 def cross_ballot_turnout_gaps(election: Election) -> DataFrame:
     """Per constituency, how far turnout differs between the two ballots at units that report both, and where most."""
-    turnout = {ballot: f"sum(IF(election_type = '{ballot}', voters_turnout, NULL))" for ballot in (CONST, LIST)}
+    turnout = {
+        ballot: F.sum(F.when(F.col("election_type") == ballot, F.col("voters_turnout"))) for ballot in (CONST, LIST)
+    }
     gaps = (
         election.ballot_stats.groupBy(F.col("location_key").alias("lid"))
-        .agg(F.expr(f"{turnout[CONST]} - {turnout[LIST]} AS gap"))
-        .where("gap IS NOT NULL")
+        .agg((turnout[CONST] - turnout[LIST]).alias("gap"))
+        .where(F.col("gap").isNotNull())
     )
-    worst = F.expr("min(IF(gap != 0, struct(-abs(gap), lid, gap), NULL))")
-    return gaps.join(election.locations, "lid").groupBy(*CONSTITUENCY).agg(
-        F.count("*").alias("paired_units"),
-        F.expr("count_if(gap != 0) AS uneven_units"),
-        F.expr("sum(gap) AS net_gap"),
-        F.expr("sum(abs(gap)) AS gross_gap"),
-        worst.lid.alias("worst_lid"),
-        worst.gap.alias("worst_gap"),
+    worst = F.min(F.when(F.col("gap") != 0, F.struct(-F.abs("gap"), "lid", "gap")))
+    return (
+        gaps.join(election.locations, "lid")
+        .groupBy(*CONSTITUENCY)
+        .agg(
+            F.count("*").alias("paired_units"),
+            F.count_if(F.col("gap") != 0).alias("uneven_units"),
+            F.sum("gap").alias("net_gap"),
+            F.sum(F.abs("gap")).alias("gross_gap"),
+            worst.lid.alias("worst_lid"),
+            worst.gap.alias("worst_gap"),
+        )
     )

@@ -16,7 +16,7 @@ def recheck_sample(election: Election, one_in: int = 20) -> DataFrame:
     Hashes are uniform, so their leading digits cut a constituency of any size into up to 4096 even ranges.
     Counting the ranges gives each its starting rank, and only those that reach into the sample are sorted.
     """
-    with_votes = election.table("votes").selectExpr("location_key AS lid").distinct()
+    with_votes = election.table("votes").select(F.col("location_key").alias("lid")).distinct()
     tickets = election.locations.join(with_votes, "lid", "left_semi")
     tickets = tickets.select("lid", *CONSTITUENCY, F.sha2("lid", 256).alias("ticket"))
     tickets = checkpoint(tickets.withColumn("hash_range", F.left("ticket", F.lit(_RANGE_DIGITS))))
@@ -29,12 +29,12 @@ def recheck_sample(election: Election, one_in: int = 20) -> DataFrame:
         .withColumn("population", F.sum("count").over(constituency))
         .withColumn("earlier", F.sum("count").over(constituency.orderBy("hash_range")) - F.col("count"))
         .withColumn("drawn", F.ceil(F.col("population") / one_in))
-        .where("earlier < drawn")
+        .where(F.col("earlier") < F.col("drawn"))
     )
     draw_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*range_key).orderBy("ticket"))
     return (
         tickets.join(ranges, range_key)
         .withColumn("draw_no", draw_no.cast("int"))
-        .where("draw_no <= drawn")
-        .selectExpr("lid", *CONSTITUENCY, "draw_no", "population", "population / drawn AS weight")
+        .where(F.col("draw_no") <= F.col("drawn"))
+        .select("lid", *CONSTITUENCY, "draw_no", "population", (F.col("population") / F.col("drawn")).alias("weight"))
     )

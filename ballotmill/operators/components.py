@@ -28,23 +28,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     node_type = links.schema["a"].dataType.simpleString()
     levels = []
     for level in count():
-        links = checkpoint(links.where("a != b").select("a", "b").distinct())
+        links = checkpoint(links.where(F.col("a") != F.col("b")).select("a", "b").distinct())
         links = links.coalesce(links.count() // links_per_task + 1)
-        ranked = links.selectExpr("a", "b", f"xxhash64({level}, a) AS a_rank", f"xxhash64({level}, b) AS b_rank")
+        ranked = links.select(
+            "a", "b", F.xxhash64(F.lit(level), "a").alias("a_rank"), F.xxhash64(F.lit(level), "b").alias("b_rank")
+        )
         stars = checkpoint(ranked.mapInArrow(_local_stars, f"node {node_type}, root {node_type}, root_rank bigint"))
         leaders = stars.groupBy("node").agg(
-            F.expr("min(struct(root_rank, root)).root AS component"), F.expr("min(root) != max(root) AS is_bridge")
+            F.min(F.struct("root_rank", "root"))["root"].alias("component"),
+            (F.min("root") != F.max("root")).alias("is_bridge"),
         )
         leaders = checkpoint(leaders)
         levels.append(leaders.drop("is_bridge"))
-        if leaders.where("is_bridge").isEmpty():
+        if leaders.where(F.col("is_bridge")).isEmpty():
             break
         links = stars.join(levels[-1].toDF("node", "a"), "node").join(levels[-1].toDF("root", "b"), "root")
 
     components = levels.pop()
     for leaders in reversed(levels):
         followed = leaders.join(components.toDF("component", "merged"), "component", "left")
-        components = followed.selectExpr("node", "coalesce(merged, component) AS component")
+        components = followed.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
 

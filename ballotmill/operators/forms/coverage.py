@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from ballotmill.operators.forms.extraction import header_counts, score_rows
 from ballotmill.operators.forms.replies import PAGE_KEY
 from ballotmill.operators.joining import looked_up
-from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS
 
 
 def form_readiness(forms: DataFrame, rosters: DataFrame | None) -> DataFrame:
     """Add to forms with pages their `missing_pages` and a `problem`, which is null if a form can be digitized."""
-    forms = forms.withColumn("missing_pages", F.expr("array_except(sequence(1, needed_pages), pages.page_no)"))
+    forms = forms.withColumn("missing_pages", F.array_except(F.sequence(F.lit(1), "needed_pages"), "pages.page_no"))
     problem = F.when(F.size("missing_pages") > 0, "missing_pages")
     if rosters is not None:
         printed = rosters.select(*CONSTITUENCY, F.lit(True).alias("has_roster")).distinct()
@@ -27,12 +26,18 @@ def pages_to_reread(forms: DataFrame, responses: DataFrame) -> DataFrame:
     Every source of evidence becomes rows of one table, so a single aggregation replaces four joins.
     """
     replies = responses.select(*PAGE_KEY, "answered_at", "response_id", "http_status").distinct()
-    evidence = union_all(
-        forms.selectExpr("form_id", "explode(sequence(1, needed_pages)) AS page_no", "true AS needed"),
-        replies.selectExpr(*PAGE_KEY, "struct(answered_at, response_id, http_status) AS reply"),
-        forms.selectExpr("form_id", "explode(pages.page_no) AS page_no", "true AS has_text"),
-        header_counts(forms).selectExpr("form_id", "1 AS page_no", "phrases"),
-        score_rows(forms).selectExpr(*PAGE_KEY, "true AS has_rows"),
+    needed_pages = forms.select(
+        "form_id", F.explode(F.sequence(F.lit(1), "needed_pages")).alias("page_no"), F.lit(True).alias("needed")
+    )
+    with_reply = replies.select(*PAGE_KEY, F.struct("answered_at", "response_id", "http_status").alias("reply"))
+    with_text = forms.select("form_id", F.explode("pages.page_no").alias("page_no"), F.lit(True).alias("has_text"))
+    with_phrases = header_counts(forms).select("form_id", F.lit(1).alias("page_no"), "phrases")
+    with_rows = score_rows(forms).select(*PAGE_KEY, F.lit(True).alias("has_rows"))
+    evidence = (
+        needed_pages.unionByName(with_reply, allowMissingColumns=True)
+        .unionByName(with_text, allowMissingColumns=True)
+        .unionByName(with_phrases, allowMissingColumns=True)
+        .unionByName(with_rows, allowMissingColumns=True)
     )
     status = evidence.groupBy(*PAGE_KEY).agg(
         F.count("reply").alias("attempts"),
@@ -45,7 +50,7 @@ def pages_to_reread(forms: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.isnull("has_rows"), "no_rows")
     )
     return (
-        status.where("needed")
+        status.where(F.col("needed"))
         .select(*PAGE_KEY, reason.alias("reason"), "attempts", F.col("reply.http_status").alias("last_status"))
-        .where("reason IS NOT NULL")
+        .where(F.col("reason").isNotNull())
     )

@@ -18,7 +18,9 @@ from ballotmill.sources.workspace import checkpoint
 def correct_words(words: DataFrame) -> DataFrame:
     """Add to each `word` its `corrected` spelling, whether that `changed` it, and its `word_value`."""
     corrected = words.withColumn("written", unbracketed("word")).withColumn("corrected", corrected_spelling("written"))
-    valued = corrected.withColumns({"changed": F.expr("corrected != written"), "word_value": value_of("corrected")})
+    valued = corrected.withColumns(
+        {"changed": F.col("corrected") != F.col("written"), "word_value": value_of("corrected")}
+    )
     return evaluated_once(valued.drop("written"), "corrected", "changed", "word_value")
 
 
@@ -49,14 +51,16 @@ def check_entries(entries: DataFrame) -> DataFrame:
         .withColumn("word_value", F.when(corrected == digit_word, F.col("digit")).otherwise(value_of("corrected")))
     )
     entries = evaluated_once(entries, "digit", "written", "digit_word", "corrected", "word_value")
-    return entries.selectExpr(
-        "* EXCEPT (written, digit_word)",
-        "NOT (corrected <=> written) AS changed",
-        "coalesce(digit, word_value) AS final_count",
-        "digit IS NULL AND word_value IS NOT NULL AS recovered",
-        "coalesce(digit_word, CASE WHEN word_value IS NOT NULL THEN corrected END) AS expected_word",
-        "coalesce(digit, 0) != 0 AND NOT (corrected <=> digit_word) AS word_differs",
+    digit, word_value = F.col("digit"), F.col("word_value")
+    checked = entries.select(
+        "*",
+        (~corrected.eqNullSafe(written)).alias("changed"),
+        F.coalesce(digit, word_value).alias("final_count"),
+        (digit.isNull() & word_value.isNotNull()).alias("recovered"),
+        F.coalesce(digit_word, F.when(word_value.isNotNull(), corrected)).alias("expected_word"),
+        ((F.coalesce(digit, F.lit(0)) != 0) & ~corrected.eqNullSafe(digit_word)).alias("word_differs"),
     )
+    return checked.drop("written", "digit_word")
 
 
 def cross_check(checked: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def cross_check(checked: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("recovered"), "recovered")
         .when(F.isnull("digit"), "unreadable")
-        .when(F.expr("digit != word_value"), "conflict")
+        .when(F.col("digit") != F.col("word_value"), "conflict")
         .otherwise("ok")
     )
     return checked.withColumns({"status": status, "mismatch": status.isin("unreadable", "conflict")})

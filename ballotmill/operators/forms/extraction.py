@@ -5,7 +5,7 @@ its text or what `parse_pages` has made of it.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ballotmill.functions import html_text
 from ballotmill.functions.numbers import clean_count, plain_count
 from ballotmill.functions.text import SPACE, THAI_DIGITS, ascii_digits, text_array, trim
 from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.shaping import evaluated_once, union_all
+from ballotmill.operators.shaping import evaluated_once
 from ballotmill.vocabulary import CONST, CONSTITUENCY, HEADER_LABELS, LIST
 
 # How a header count is printed: "amount", its digits, "persons" or "ballots", and its word in brackets.
@@ -116,8 +116,8 @@ def score_rows(forms: DataFrame) -> DataFrame:
     rows = _with_markup(pages).select("form_id", "election_type", "page_no", table_rows)
     for columns in _row_columns():
         rows = rows.withColumns(columns)
-    rows = rows.selectExpr("form_id", "page_no", "index + 1 AS row_no", "ballot_no", "digit_text", "word")
-    return evaluated_once(rows, "ballot_no", "digit_text", "word").where("ballot_no IS NOT NULL")
+    rows = rows.select("form_id", "page_no", (F.col("index") + 1).alias("row_no"), "ballot_no", "digit_text", "word")
+    return evaluated_once(rows, "ballot_no", "digit_text", "word").where(F.col("ballot_no").isNotNull())
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -136,8 +136,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = {"slots": F.when(F.col("page_no") == 1, header_slots("page_text")), "scores": F.reverse(rows)}
     pages = evaluated_once(_with_markup(pages).withColumns(parsed).drop("page_text", "markup"), "scores")
     pages = evaluated_once(pages.withColumn("numbers", F.col("scores.ballot_no")), "numbers")
-    last = "transform(array_compact(array_distinct(numbers)), number -> scores[array_position(numbers, number) - 1])"
-    return pages.withColumn("scores", F.expr(last)).drop("numbers")
+    distinct_numbers = F.array_compact(F.array_distinct("numbers"))
+    last = F.transform(distinct_numbers, lambda number: F.col("scores")[F.array_position("numbers", number) - 1])
+    return pages.withColumn("scores", last).drop("numbers")
 
 
 def _is_parsed(forms: DataFrame) -> bool:
@@ -158,7 +159,7 @@ def template_lines(forms: DataFrame, parties: DataFrame | None, rosters: DataFra
     if rosters is not None:
         candidates = forms.where(F.col("election_type") == CONST).join(rosters, list(CONSTITUENCY))
         lines.append(candidates.select(*SCANNED_FORM_KEY, F.col("ballot_no").cast("bigint"), "name", "party"))
-    return union_all(*lines)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines)
 
 
 def assemble_scores(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -166,11 +167,11 @@ def assemble_scores(lines: DataFrame, rows: DataFrame) -> DataFrame:
     key = ["form_id", "ballot_no"]
     rows = rows.withColumn("ballot_no", F.col("ballot_no").cast("bigint"))
     last = first_per_group(rows, key, [F.desc("page_no"), F.desc("row_no")])
-    return lines.join(last, key, "left").selectExpr(
+    return lines.join(last, key, "left").select(
         *lines.columns,
-        "coalesce(digit_text, '0') AS digit_text",
-        "coalesce(word, '') AS word",
-        "digit_text IS NOT NULL AS seen",
+        F.coalesce("digit_text", F.lit("0")).alias("digit_text"),
+        F.coalesce("word", F.lit("")).alias("word"),
+        F.col("digit_text").isNotNull().alias("seen"),
     )
 
 
@@ -194,4 +195,4 @@ def extract_entries(forms: DataFrame, parties: DataFrame | None, rosters: DataFr
         clean_count(F.col("digit_text")).alias("digit"),
         "word",
     )
-    return union_all(headers, scores)
+    return headers.unionByName(scores, allowMissingColumns=True)

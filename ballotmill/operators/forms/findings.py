@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.functions.paths import folder_levels, is_unit_folder
 from ballotmill.operators.forms.verdicts import FORM_KEY, diagnose_forms, suspect_scores
-from ballotmill.operators.shaping import labels_that_apply, union_all
+from ballotmill.operators.shaping import labels_that_apply
 from ballotmill.vocabulary import CONSTITUENCY
 
 _DETAILS = ("entry_kind", "line_no", "name", "digit", "word", "corrected", "final_count", "expected_word")
@@ -24,10 +24,9 @@ def list_findings(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFra
             "mismatch": F.col("word_differs"),
         }
     )
-    return union_all(
-        checked.select(*columns, F.explode(found).alias("finding")),
-        suspect_scores(checked, keys).select(*columns, F.lit("suspect_score").alias("finding"), "repairs"),
-    )
+    of_entries = checked.select(*columns, F.explode(found).alias("finding"))
+    of_totals = suspect_scores(checked, keys).select(*columns, F.lit("suspect_score").alias("finding"), "repairs")
+    return of_entries.unionByName(of_totals, allowMissingColumns=True)
 
 
 def review_forms(checked: DataFrame, keys: Sequence[str] = FORM_KEY, also: Sequence[Column] = ()) -> DataFrame:
@@ -44,7 +43,7 @@ def review_forms(checked: DataFrame, keys: Sequence[str] = FORM_KEY, also: Seque
 
 def with_suspect_counts(forms: DataFrame, findings: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
     """Add to each form its number of `suspects` among the findings."""
-    suspects = findings.where("finding = 'suspect_score'").groupBy(*keys).agg(F.count("*").alias("suspects"))
+    suspects = findings.where(F.col("finding") == "suspect_score").groupBy(*keys).agg(F.count("*").alias("suspects"))
     return forms.join(suspects, list(keys), "left").fillna({"suspects": 0})
 
 
@@ -56,9 +55,11 @@ def quality_by_constituency(forms: DataFrame) -> DataFrame:
         .groupBy(*(levels[name].alias(name) for name in CONSTITUENCY), "election_type")
         .agg(
             F.count("*").alias("forms"),
-            F.expr("count_if(verdict = 0) AS balanced_forms"),
-            F.expr("count_if(verdict != 0 OR unreadable > 0 OR mismatches > 0) AS review_forms"),
+            F.count_if(F.col("verdict") == 0).alias("balanced_forms"),
+            F.count_if(
+                (F.col("verdict") != 0) | (F.col("unreadable") > 0) | (F.col("mismatches") > 0)
+            ).alias("review_forms"),
             *(F.sum(name).alias(name) for name in ("entries", "recovered", "unreadable", "mismatches")),
         )
-        .withColumn("review_share", F.expr("review_forms / forms"))
+        .withColumn("review_share", F.col("review_forms") / F.col("forms"))
     )

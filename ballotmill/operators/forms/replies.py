@@ -142,13 +142,13 @@ def latest_readings(decoded: DataFrame, content: Sequence[str] = ("page_text",))
     page_numbers = range(1, max(NEEDED_PAGES.values()) + 1)
     reading = F.struct("answered_at", "response_id", "page_no", *content)
     latest = (F.max(F.when(F.col("page_no") == page_no, reading)) for page_no in page_numbers)
-    texts = decoded.where("outcome = 'ok'").where(F.col("page_no").isin(*page_numbers))
+    texts = decoded.where(F.col("outcome") == "ok").where(F.col("page_no").isin(*page_numbers))
     return texts.groupBy("form_id").agg(F.array(*latest).alias("readings"))
 
 
 def failed_replies(decoded: DataFrame) -> DataFrame:
     """The replies that gave no text or in which some result failed, with their error messages."""
-    return distinct_replies(decoded.where("outcome != 'ok' OR failed_results > 0").drop("page_text"))
+    return distinct_replies(decoded.where((F.col("outcome") != "ok") | (F.col("failed_results") > 0)).drop("page_text"))
 
 
 def hourly_health(decoded: DataFrame) -> DataFrame:

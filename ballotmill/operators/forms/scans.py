@@ -36,7 +36,11 @@ def chosen_forms(scans: DataFrame) -> DataFrame:
     """One scan per unit folder and ballot, the one with the greatest path, with its number of `needed_pages`."""
     rescans = Window.partitionBy("unit_folder", "election_type").orderBy(F.desc("file_path"))
     ranked = classify_scans(scans).withColumn("rank", F.rank().over(rescans))
-    return ranked.where("rank = 1").drop("rank").withColumn("needed_pages", needed_pages(F.col("election_type")))
+    return (
+        ranked.where(F.col("rank") == 1)
+        .drop("rank")
+        .withColumn("needed_pages", needed_pages(F.col("election_type")))
+    )
 
 
 def catalog_scans(scans: DataFrame) -> DataFrame:

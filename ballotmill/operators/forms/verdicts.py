@@ -22,35 +22,40 @@ from ballotmill.vocabulary import HEADER_SLOTS, LIST
 
 FORM_KEY = ("unit_folder", "election_type")
 
-_IS_LIST = f"election_type = '{LIST}'"
-_VERDICT = f"""CASE
-    WHEN header_ok THEN IF(total = valid, 0, 2)
-    WHEN {_IS_LIST} THEN IF(total = valid, 1, 3)
-    WHEN total = expected_valid THEN 1
-    WHEN total = valid THEN 3
-    ELSE 4
-END"""
-
 
 def _form_counts() -> dict[str, Aggregate]:
     """The header slots and the score total of a form. Unreadable and missing counts are 0."""
 
-    def count_where(condition: str) -> Column:
-        return F.expr(f"IF({condition}, coalesce(final_count, 0), 0)")
+    def count_where(condition: Column) -> Column:
+        return F.when(condition, F.coalesce("final_count", F.lit(0))).otherwise(0)
 
-    slots = {name: count_where(f"entry_kind = 'header' AND line_no = {slot}") for name, slot in HEADER_SLOTS.items()}
-    return {name: (F.max, count) for name, count in slots.items()} | {
-        "total": (F.sum, count_where("entry_kind = 'score'")),
-        "gaps": (F.sum, F.expr("IF(entry_kind = 'score' AND final_count IS NULL, 1, 0)")),
-    }
+    is_header, is_score = F.col("entry_kind") == "header", F.col("entry_kind") == "score"
+    slots = {name: count_where(is_header & (F.col("line_no") == slot)) for name, slot in HEADER_SLOTS.items()}
+    return (
+        {name: (F.max, count) for name, count in slots.items()}
+        | {
+            "total": (F.sum, count_where(is_score)),
+            "gaps": (F.sum, F.when(is_score & F.col("final_count").isNull(), 1).otherwise(0)),
+        }
+    )
 
 
 def _with_verdict(counts: DataFrame) -> DataFrame:
+    is_list = F.col("election_type") == LIST
+    total, valid, expected_valid = F.col("total"), F.col("valid"), F.col("expected_valid")
+    header_ok = (expected_valid == valid) & (F.col("used") + F.col("remaining") == F.col("allocated"))
+    verdict = (
+        F.when(F.col("header_ok"), F.when(total == valid, 0).otherwise(2))
+        .when(is_list, F.when(total == valid, 1).otherwise(3))
+        .when(total == expected_valid, 1)
+        .when(total == valid, 3)
+        .otherwise(4)
+    )
     return (
-        counts.selectExpr("*", "used - invalid - blank AS expected_valid", "eligible >= turnout AS turnout_ok")
-        .selectExpr("*", "expected_valid = valid AND used + remaining = allocated AS header_ok")
-        .selectExpr("*", f"{_VERDICT} AS verdict")
-        .selectExpr("*", f"IF(verdict = 1 AND NOT {_IS_LIST}, expected_valid, NULL) AS suggested_valid")
+        counts.withColumn("expected_valid", F.col("used") - F.col("invalid") - F.col("blank"))
+        .withColumns({"turnout_ok": F.col("eligible") >= F.col("turnout"), "header_ok": header_ok})
+        .withColumn("verdict", verdict)
+        .withColumn("suggested_valid", F.when((F.col("verdict") == 1) & ~is_list, expected_valid))
     )
 
 
@@ -76,8 +81,10 @@ def with_form_verdict(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> Dat
 
 def suspect_scores(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
     """Party scores above the valid ballots of a form that does not add up, with the `repairs` that would fit."""
-    judged = with_form_verdict(checked.where(_IS_LIST), keys)
-    suspects = judged.where("verdict IN (2, 3) AND entry_kind = 'score' AND final_count > valid")
+    judged = with_form_verdict(checked.where(F.col("election_type") == LIST), keys)
+    suspects = judged.where(
+        F.col("verdict").isin(2, 3) & (F.col("entry_kind") == "score") & (F.col("final_count") > F.col("valid"))
+    )
     fragments = digit_fragments(F.col("final_count"))
     return suspects.withColumn("repairs", F.filter(fragments, lambda fragment: fragment <= F.col("valid")))
 
@@ -92,14 +99,14 @@ def closing_repairs(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataF
     evidence = (
         F.when(F.col("word_value") == proposed, "word")
         .when(F.array_contains(digit_fragments(F.col("final_count")), proposed), "digits")
-        .when(F.expr("final_count IS NULL AND gaps = 1"), "gap")
+        .when(F.col("final_count").isNull() & (F.col("gaps") == 1), "gap")
     )
     repairs = checkpoint(
         with_form_verdict(checked, keys)
-        .where("verdict = 2 AND entry_kind = 'score'")
-        .withColumn("proposed", F.expr("coalesce(final_count, 0) + valid - total"))
+        .where((F.col("verdict") == 2) & (F.col("entry_kind") == "score"))
+        .withColumn("proposed", F.coalesce("final_count", F.lit(0)) + F.col("valid") - F.col("total"))
         .select(*checked.columns, proposed, evidence.alias("evidence"))
-        .where("proposed >= 0 AND evidence IS NOT NULL")
+        .where((F.col("proposed") >= 0) & F.col("evidence").isNotNull())
     )
     counted = with_group_values(repairs, keys, _entry_block(repairs), {"form_repairs": (F.sum, F.lit(1))})
     return counted.withColumn("only_repair", F.col("form_repairs") == 1).drop("form_repairs")

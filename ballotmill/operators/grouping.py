@@ -14,7 +14,7 @@ Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
 def summed(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum each measure per key, under its own name."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:

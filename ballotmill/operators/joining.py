@@ -37,20 +37,20 @@ class _Contents:
     table: DataFrame = field(compare=False)
 
 
-def _field_bytes(name: str, data_type: str) -> str:
-    """SQL for a value's size in memory. A nested one goes by its JSON, where an element takes two bytes or more."""
+def _field_bytes(value: Column, data_type: str) -> Column:
+    """A value's size in memory. A nested one goes by its JSON, where an element takes two bytes or more."""
     if data_type.startswith(("array", "map", "struct")):
-        return f"{_FIELD_BYTES // 2}L * coalesce(octet_length(to_json(`{name}`)), 2)"
+        return F.coalesce(F.octet_length(F.to_json(value)), F.lit(2)).cast("long") * (_FIELD_BYTES // 2)
     if data_type.startswith(("string", "binary")):
-        return f"{_FIELD_BYTES}L + coalesce(octet_length(`{name}`), 0)"
-    return f"{_FIELD_BYTES}L"
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
 
 
 @lru_cache(maxsize=64)
 def _measured_bytes(contents: _Contents) -> int:
     table = contents.table
-    row_bytes = " + ".join(_field_bytes(name, data_type) for name, data_type in table.dtypes)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    row_bytes = sum(_field_bytes(F.col(f"`{name}`"), data_type) for name, data_type in table.dtypes)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -96,11 +96,6 @@ def join_rows(
     return looked_up(salted, slices.hint("merge"), [key, "salt"], how).drop("salt")
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of these keys. They are not shuffled if the keys pass the size check."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge"), keys.columns, "left_semi")
-
-
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a large table a shuffle when it is about to be joined with a small batch.
 
@@ -112,11 +107,6 @@ def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key a stored table lacks."""
-    return rows.join(narrowed_to(stored.select(key), rows.select(key)), key, "left_anti")
-
-
 def looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a table that was just aggregated on those keys.
 

@@ -12,7 +12,7 @@ from ballotmill.functions.numbers import parsed_number
 from ballotmill.functions.paths import load_priority
 from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.joining import looked_up, narrowed_to, not_in
+from ballotmill.operators.joining import looked_up, narrowed_to
 from ballotmill.operators.loading.party_names import resolve_parties
 from ballotmill.operators.loading.records import numbered_records, with_records
 from ballotmill.schemas import SCHEMAS
@@ -36,13 +36,14 @@ def new_locations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The locations that are not stored yet, each as its first file names it."""
     columns = SCHEMAS["locations"].names
     first = first_per_group(_prioritised(accepted).select(*columns, *_FILE_ORDER), ["lid"], _FILE_ORDER)
-    return not_in(first, stored, "lid").select(*columns)
+    known = narrowed_to(stored.select("lid"), first.select("lid"))
+    return first.join(known, "lid", "left_anti").select(*columns)
 
 
 def new_parties(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The party numbers of party-list score files that are not stored yet, each with the first name seen."""
     offers = _score_records(accepted.where(F.col("election_type") == LIST))
-    offers = offers.selectExpr("CAST(number AS bigint) AS pid", "name", *_RECORD_ORDER)
+    offers = offers.select(F.col("number").cast("bigint").alias("pid"), "name", *_RECORD_ORDER)
     unseen = offers.join(stored.select("pid"), "pid", "left_anti")
     return first_per_group(unseen, ["pid"], _RECORD_ORDER).select("pid", "name")
 
@@ -76,15 +77,15 @@ def _offered_parties(spellings: DataFrame, parties: DataFrame, order: Sequence[C
 def candidate_mentions(accepted: DataFrame) -> DataFrame:
     """The first record of each candidate under each spelling of a party."""
     records = _score_records(accepted.where(F.col("election_type") != LIST))
-    mentions = records.selectExpr("name", "number AS candidate_number", "party_text", *_RECORD_ORDER)
+    mentions = records.select("name", F.col("number").alias("candidate_number"), "party_text", *_RECORD_ORDER)
     return _party_spellings(mentions, _RECORD_ORDER)
 
 
 def candidate_changes(mentions: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
     """The unseen candidates, and the stored ones whose missing party can now be filled. A known party stays."""
     offers = with_candidate_id(_offered_parties(mentions, parties, _RECORD_ORDER), stored)
-    changes = offers.where("NOT is_stored OR (party_number IS NULL AND pid IS NOT NULL)")
-    return changes.selectExpr("cid", "candidate_number", "name", "pid AS party_number")
+    changes = offers.where(~F.col("is_stored") | (F.col("party_number").isNull() & F.col("pid").isNotNull()))
+    return changes.select("cid", "candidate_number", "name", F.col("pid").alias("party_number"))
 
 
 def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
@@ -93,10 +94,10 @@ def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame)
     Any readable file with the columns for number, candidate and party counts, sound or not. A record whose
     number is empty, junk or too large is skipped.
     """
-    orphans = stored.where("party_number IS NULL")
+    orphans = stored.where(F.col("party_number").isNull())
     mentions = (
         numbered_records(with_records(score_files), "records", "file_path")
-        .where("candidate IS NOT NULL AND candidate_party IS NOT NULL")
+        .where(F.col("candidate").isNotNull() & F.col("candidate_party").isNotNull())
         .select(
             trim("candidate").alias("name"),
             parsed_number(F.col("number_text")).try_cast("int").alias("candidate_number"),
@@ -108,5 +109,5 @@ def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame)
     )
     last_first = [F.desc("file_path"), F.desc("row_no")]
     offers = _offered_parties(checkpoint(_party_spellings(mentions, last_first)), parties, last_first)
-    repaired = orphans.join(offers.where("pid IS NOT NULL"), CANDIDATE_KEY)
-    return repaired.selectExpr("cid", "candidate_number", "name", "pid AS party_number")
+    repaired = orphans.join(offers.where(F.col("pid").isNotNull()), CANDIDATE_KEY)
+    return repaired.select("cid", "candidate_number", "name", F.col("pid").alias("party_number"))

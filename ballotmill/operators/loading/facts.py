@@ -5,29 +5,30 @@ from pyspark.sql import functions as F
 
 from ballotmill.operators.loading.dimensions import with_candidate_id
 from ballotmill.operators.loading.records import numbered_records
-from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import CHECK, LIST, SCORES
 
-_LINEAGE = ("filename AS source_file", "lid AS location_key", "election_type")
-_IS_LIST = f"election_type = '{LIST}'"
-
 
 def ballot_stats_rows(accepted: DataFrame) -> DataFrame:
     """One row of six measures per check file."""
-    return accepted.where(F.col("file_kind") == CHECK).selectExpr(*_LINEAGE, "measures.*")
+    return accepted.where(F.col("file_kind") == CHECK).select(
+        F.col("filename").alias("source_file"), F.col("lid").alias("location_key"), "election_type", "measures.*"
+    )
 
 
 def vote_rows(accepted: DataFrame) -> DataFrame:
     """One row per record of a score file, zeros included. Any ballot but the party list is read as candidates."""
-    files = accepted.where(F.col("file_kind") == SCORES).selectExpr(*_LINEAGE, "scores")
-    return numbered_records(files, "scores", "source_file", "location_key", "election_type").selectExpr(
+    files = accepted.where(F.col("file_kind") == SCORES).select(
+        F.col("filename").alias("source_file"), F.col("lid").alias("location_key"), "election_type", "scores"
+    )
+    is_list = F.col("election_type") == LIST
+    return numbered_records(files, "scores", "source_file", "location_key", "election_type").select(
         "source_file",
         "row_no",
         "location_key",
         "election_type",
-        f"IF({_IS_LIST}, CAST(number AS bigint), NULL) AS party_key",
-        f"IF({_IS_LIST}, NULL, name) AS candidate_name",
-        f"IF({_IS_LIST}, NULL, number) AS candidate_number",
+        F.when(is_list, F.col("number").cast("bigint")).alias("party_key"),
+        F.when(is_list, None).otherwise(F.col("name")).alias("candidate_name"),
+        F.when(is_list, None).otherwise(F.col("number")).alias("candidate_number"),
         "votes_received",
     )
 
@@ -35,5 +36,6 @@ def vote_rows(accepted: DataFrame) -> DataFrame:
 def keyed_vote_rows(accepted: DataFrame, stored_candidates: DataFrame) -> DataFrame:
     """Vote rows with the `candidate_key` of their stored or new candidate. Party-list rows skip the join."""
     votes = vote_rows(accepted).withColumnRenamed("candidate_name", "name")
-    named = with_candidate_id(votes.where(f"NOT {_IS_LIST}"), stored_candidates)
-    return union_all(votes.where(_IS_LIST), named.selectExpr(*votes.columns, "cid AS candidate_key"))
+    named = with_candidate_id(votes.where(F.col("election_type") != LIST), stored_candidates)
+    named = named.select(*votes.columns, F.col("cid").alias("candidate_key"))
+    return votes.where(F.col("election_type") == LIST).unionByName(named, allowMissingColumns=True)

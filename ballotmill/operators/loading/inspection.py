@@ -1,7 +1,8 @@
 """Judging tally files. A file is loaded whole or not at all, so all its checks come before any write."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ballotmill.functions.numbers import lenient_int
 from ballotmill.functions.paths import base_name, folder_of
 from ballotmill.functions.text import text_array, trim
 from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.joining import not_in
+from ballotmill.operators.joining import narrowed_to
 from ballotmill.operators.loading.names import csv_files, is_csv, with_name_fields
 from ballotmill.operators.loading.records import with_records
 from ballotmill.operators.shaping import evaluated_once
@@ -59,7 +60,7 @@ def _inspection_steps() -> tuple[dict[str, Column], ...]:
         .when(is_scores & is_list, headers(V.LIST_LAYOUT))
         .when(is_scores, headers(V.CONST_LAYOUT))
     )
-    measure_overflows = is_check & F.expr(" OR ".join(f"measures.{name} IS NULL" for name in MEASURES.values()))
+    measure_overflows = is_check & reduce(or_, (F.isnull(f"measures.{name}") for name in MEASURES.values()))
     score_overflows = F.exists("scores", lambda row: row.number.isNull() | row.votes_received.isNull())
     error = (
         F.when(~F.col("name_parses"), "the name has too few pieces")
@@ -93,12 +94,18 @@ def inspect_files(files: DataFrame, year: str = V.DEFAULT_YEAR) -> DataFrame:
 
 def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The CSV files whose base name is not in the ledger. Folder and content play no part."""
-    return not_in(csv_files(listing), ledger, "filename")
+    files = csv_files(listing)
+    return files.join(narrowed_to(ledger.select("filename"), files.select("filename")), "filename", "left_anti")
 
 
 def edited_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The CSV files that were modified after their base name was loaded."""
-    return csv_files(listing).join(ledger, "filename").where("modified_at > processed_at").drop("processed_at")
+    return (
+        csv_files(listing)
+        .join(ledger, "filename")
+        .where(F.col("modified_at") > F.col("processed_at"))
+        .drop("processed_at")
+    )
 
 
 def without_duplicates(inspected: DataFrame, preference: Sequence[Column | str] = ("file_path",)) -> DataFrame:
@@ -121,7 +128,7 @@ def load_outcomes(listing: DataFrame, ledger: DataFrame, batch: DataFrame) -> Da
 
     `batch` has the inspected new files `without_duplicates`, so a new file that it lacks lost to a namesake.
     """
-    known = ledger.selectExpr("filename", "true AS known")
+    known = ledger.select("filename", F.lit(True).alias("known"))
     files = listing.select("file_path", base_name("file_path").alias("filename")).join(known, "filename", "left")
     outcome = (
         F.when(~is_csv(), "ignored")
@@ -137,5 +144,5 @@ def load_outcomes(listing: DataFrame, ledger: DataFrame, batch: DataFrame) -> Da
 
 def failure_log(inspected: DataFrame) -> DataFrame:
     """A row of `load_failures` for every file with an error."""
-    failed = inspected.where("error IS NOT NULL")
+    failed = inspected.where(F.col("error").isNotNull())
     return failed.select(F.now().alias("failed_at"), "filename", folder_of("file_path").alias("folder"), "error")

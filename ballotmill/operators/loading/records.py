@@ -58,4 +58,4 @@ def with_records(files: DataFrame) -> DataFrame:
 def numbered_records(files: DataFrame, records: str, *columns: str) -> DataFrame:
     """One row per element of the array `records`: the given file columns, its `row_no` from 1, and its fields."""
     exploded = files.select(*columns, F.posexplode(records).alias("index", "record"))
-    return exploded.selectExpr(*columns, "index + 1 AS row_no", "record.*")
+    return exploded.select(*columns, (F.col("index") + 1).alias("row_no"), "record.*")

@@ -1,12 +1,15 @@
 """What a store holds, summed per table, file or location, to show what a job has done to it."""
 
+from decimal import Decimal
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.joining import join_summed
-from ballotmill.operators.shaping import label_rows, union_all
+from ballotmill.operators.shaping import label_rows
 from ballotmill.schemas import STORE_TABLES
 
 FACT_TOTALS = ("stats_rows", "vote_rows", "valid_ballots", "votes")
@@ -15,10 +18,11 @@ _FACT_MEASURE = {"ballot_stats": "valid_ballots", "votes": "votes_received"}
 
 def _fact_rows(election: Election) -> DataFrame:
     lineage = ("source_file", "location_key")
-    return union_all(
-        election.table("ballot_stats").selectExpr(*lineage, "1 AS stats_rows", "valid_ballots"),
-        election.table("votes").selectExpr(*lineage, "1 AS vote_rows", "votes_received AS votes", "party_key"),
+    stats = election.table("ballot_stats").select(*lineage, F.lit(1).alias("stats_rows"), "valid_ballots")
+    votes = election.table("votes").select(
+        *lineage, F.lit(1).alias("vote_rows"), F.col("votes_received").alias("votes"), "party_key"
     )
+    return stats.unionByName(votes, allowMissingColumns=True)
 
 
 def with_fact_totals(rows: DataFrame, key: str, election: Election, fact_key: str) -> DataFrame:
@@ -29,13 +33,15 @@ def with_fact_totals(rows: DataFrame, key: str, election: Election, fact_key: st
 
 def ledger_summary(election: Election) -> DataFrame:
     """Per ledger entry: its location, `FACT_TOTALS`, and the `party_votes` among its votes that have a party."""
-    with_party = election.candidates.where("party_number IS NOT NULL").selectExpr("cid AS candidate_key")
-    named = election.table("votes").where("party_key IS NULL")
-    named = named.selectExpr("source_file", "candidate_key", "votes_received AS party_votes")
-    rows = union_all(
-        _fact_rows(election).withColumn("party_votes", F.when(F.isnotnull("party_key"), F.col("votes"))),
-        join_summed(named, with_party, ["candidate_key"], ["party_votes"]),
+    with_party = (
+        election.candidates.where(F.col("party_number").isNotNull())
+        .select(F.col("cid").alias("candidate_key"))
     )
+    named = election.table("votes").where(F.col("party_key").isNull())
+    named = named.select("source_file", "candidate_key", F.col("votes_received").alias("party_votes"))
+    facts = _fact_rows(election).withColumn("party_votes", F.when(F.isnotnull("party_key"), F.col("votes")))
+    through_candidates = join_summed(named, with_party, ["candidate_key"], ["party_votes"])
+    rows = facts.unionByName(through_candidates, allowMissingColumns=True)
     sums = (F.sum(name).alias(name) for name in (*FACT_TOTALS, "party_votes"))
     totals = rows.groupBy(F.col("source_file").alias("filename")).agg(
         F.min("location_key").alias("location_key"), *sums
@@ -45,31 +51,32 @@ def ledger_summary(election: Election) -> DataFrame:
 
 def marking_new(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     """Add `is_new`: whether `earlier` lacks the row's key."""
-    return rows.join(earlier.selectExpr(key, "false AS is_new"), key, "left").fillna({"is_new": True})
+    return rows.join(earlier.select(key, F.lit(False).alias("is_new")), key, "left").fillna({"is_new": True})
 
 
 def table_sizes(election: Election) -> DataFrame:
     """The number of `rows` of each store table."""
-    rows = (election.table(name).selectExpr(f"'{name}' AS table_name", "1 AS rows") for name in STORE_TABLES)
+    rows = (
+        election.table(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("rows")) for name in STORE_TABLES
+    )
     every_table = label_rows(election.parties.sparkSession, table_name=STORE_TABLES)
-    return summed(union_all(*rows, every_table), ["table_name"], ["rows"]).fillna(0)
+    all_rows = reduce(DataFrame.unionByName, rows).unionByName(every_table, allowMissingColumns=True)
+    return summed(all_rows, ["table_name"], ["rows"]).fillna(0)
 
 
 def table_changes(before: Election, after: Election) -> DataFrame:
     """Each table's rows before and after and, for the facts, the source files and the total that are left."""
     contents = (
-        summed(after.table(name), ["source_file"], [measure]).selectExpr(
-            f"'{name}' AS table_name",
-            "count(source_file) AS files_after",
-            f"coalesce(sum({measure}), 0) AS total_after",
+        summed(after.table(name), ["source_file"], [measure]).select(
+            F.lit(name).alias("table_name"),
+            F.count("source_file").alias("files_after"),
+            F.coalesce(F.sum(measure), F.lit(0)).alias("total_after"),
         )
         for name, measure in _FACT_MEASURE.items()
     )
-    figures = union_all(
-        table_sizes(before).withColumnRenamed("rows", "rows_before"),
-        table_sizes(after).withColumnRenamed("rows", "rows_after"),
-        *contents,
-    )
+    figures = table_sizes(before).withColumnRenamed("rows", "rows_before")
+    for later in (table_sizes(after).withColumnRenamed("rows", "rows_after"), *contents):
+        figures = figures.unionByName(later, allowMissingColumns=True)
     return summed(figures, ["table_name"], figures.columns[1:])
 
 
@@ -79,10 +86,11 @@ def store_status(election: Election) -> DataFrame:
         "ledger_rows": election.ledger,
         "stats_rows": election.table("ballot_stats"),
         "vote_rows": election.table("votes"),
-        "partyless_candidates": election.candidates.where("party_number IS NULL"),
+        "partyless_candidates": election.candidates.where(F.col("party_number").isNull()),
     }
-    rows = union_all(*(table.selectExpr(f"1 AS {name}") for name, table in counted.items()))
-    return rows.selectExpr(*(f"count({name}) AS {name}" for name in counted))
+    marked = (table.select(F.lit(1).alias(name)) for name, table in counted.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return rows.select(*(F.count(name).alias(name) for name in counted))
 
 
 def table_checksums(election: Election) -> DataFrame:
@@ -95,10 +103,10 @@ def table_checksums(election: Election) -> DataFrame:
         table = election.table(name)
         values = (F.unix_micros(column) if kind == "timestamp" else F.col(column) for column, kind in table.dtypes)
         text = F.concat_ws("|", *(F.coalesce(value.cast("string"), F.lit("<null>")) for value in values))
-        total = F.coalesce(F.sum(F.crc32(text).cast("decimal(20, 0)")), F.lit(0)) % F.expr(f"{2**63}BD")
+        total = F.coalesce(F.sum(F.crc32(text).cast("decimal(20, 0)")), F.lit(0)) % F.lit(Decimal(2**63))
         return table.select(F.lit(name).alias("table_name"), total.cast("bigint").alias("checksum"))
 
-    return union_all(*map(checksum, STORE_TABLES))
+    return reduce(DataFrame.unionByName, map(checksum, STORE_TABLES))
 
 
 def compaction_report(before: Election, after: Election) -> DataFrame:
@@ -108,5 +116,7 @@ def compaction_report(before: Election, after: Election) -> DataFrame:
         counts = [len(election.table(name).inputFiles()) for name in STORE_TABLES]
         files = F.map_from_arrays(F.lit(list(STORE_TABLES)), F.lit(counts))
         sizes = table_sizes(election).withColumnRenamed("rows", f"rows_{when}")
-        report = union_all(report, sizes.withColumn(f"files_{when}", files[F.col("table_name")]))
+        report = report.unionByName(
+            sizes.withColumn(f"files_{when}", files[F.col("table_name")]), allowMissingColumns=True
+        )
     return summed(report, ["table_name"], ["rows_before", "rows_after", "checksum", "files_before", "files_after"])

@@ -12,38 +12,47 @@ from ballotmill.operators.forms.verdicts import with_form_verdict
 from ballotmill.operators.models.folds import with_fold
 from ballotmill.sources.workspace import checkpoint
 
-# The splits of the tree from the root down. With the folds they make at most 5 * 4 * 2^6 leaves.
-SIGNALS = {
-    "word_says": """CASE
-        WHEN word_value = digit THEN 'same' WHEN word_value != digit THEN 'other'
-        WHEN corrected != '' THEN 'garbled' ELSE 'nothing' END""",
-    "own_part_adds_up": "IF(entry_kind = 'header', header_ok, total = valid)",
-    "is_header": "entry_kind = 'header'",
-    "other_part_adds_up": "IF(entry_kind = 'header', total = valid, header_ok)",
-    "word_closes_gap": "(abs(digit - word_value) IN (abs(total - valid), abs(expected_valid - valid))) IS TRUE",
-    "too_large": "digit > IF(entry_kind = 'header', 2 * least(eligible, allocated), valid)",
-    "is_zero": "digit = 0",
-}
 PRIOR_RISK, PRIOR_EXAMPLES = 0.02, 10
 
 
+def _signals() -> dict[str, Column]:
+    """The splits of the tree from the root down. With the folds they make at most 5 * 4 * 2^6 leaves."""
+    digit, word_value, total, valid = F.col("digit"), F.col("word_value"), F.col("total"), F.col("valid")
+    is_header, header_ok = F.col("entry_kind") == "header", F.col("header_ok")
+    word_says = (
+        F.when(word_value == digit, "same")
+        .when(word_value != digit, "other")
+        .when(F.col("corrected") != "", "garbled")
+        .otherwise("nothing")
+    )
+    gaps = F.abs(total - valid), F.abs(F.col("expected_valid") - valid)
+    return {
+        "word_says": word_says,
+        "own_part_adds_up": F.when(is_header, header_ok).otherwise(total == valid),
+        "is_header": is_header,
+        "other_part_adds_up": F.when(is_header, total == valid).otherwise(header_ok),
+        "word_closes_gap": F.abs(digit - word_value).isin(*gaps).eqNullSafe(True),
+        "too_large": digit > F.when(is_header, 2 * F.least("eligible", "allocated")).otherwise(valid),
+        "is_zero": digit == 0,
+    }
+
+
 def _held_out(count: str, node: list[str]) -> Column:
     return F.sum(count).over(Window.partitionBy(*node)) - F.sum(count).over(Window.partitionBy(*node, "fold"))
 
 
 def misread_risks(checked: DataFrame) -> DataFrame:
     """Per entry with a readable `digit`: whether it was `misread` (null if nobody checked), and the `risk` of it."""
-    signals = (f"{signal} AS {name}" for name, signal in SIGNALS.items())
-    readable = with_fold(with_form_verdict(checked)).where("digit IS NOT NULL")
-    examples = checkpoint(
-        readable.selectExpr("entry_id", "digit", "checked_count != digit AS misread", "fold", *signals)
-    )
+    signals = _signals()
+    readable = with_fold(with_form_verdict(checked)).where(F.col("digit").isNotNull())
+    examples = readable.withColumns({"misread": F.col("checked_count") != F.col("digit"), **signals})
+    examples = checkpoint(examples.select("entry_id", "digit", "misread", "fold", *signals))
 
     risk = F.lit(PRIOR_RISK)
-    for depth in range(1, len(SIGNALS) + 1):
-        node = list(SIGNALS)[:depth]
+    for depth in range(1, len(signals) + 1):
+        node = list(signals)[:depth]
         risk = (_held_out("wrong", node) + PRIOR_EXAMPLES * risk) / (_held_out("seen", node) + PRIOR_EXAMPLES)
-    leaf = ["fold", *SIGNALS]
+    leaf = ["fold", *signals]
     leaves = examples.groupBy(*leaf).agg(F.count("misread").alias("seen"), F.count_if("misread").alias("wrong"))
     scored = examples.join(F.broadcast(leaves.select(*leaf, risk.alias("risk"))), leaf)
     return scored.select("entry_id", "digit", "misread", "risk")
@@ -51,19 +60,19 @@ def misread_risks(checked: DataFrame) -> DataFrame:
 
 def risk_quality(scored: DataFrame) -> DataFrame:
     """One row over the checked entries: their number, the misread ones, and the area under the ROC curve."""
-    by_risk = scored.where("misread IS NOT NULL").groupBy("risk")
-    by_risk = by_risk.agg(F.count_if("misread").alias("wrong"), F.expr("count_if(NOT misread) AS right"))
+    by_risk = scored.where(F.col("misread").isNotNull()).groupBy("risk")
+    by_risk = by_risk.agg(F.count_if("misread").alias("wrong"), F.count_if(~F.col("misread")).alias("right"))
+
+    def step_up(so_far: Column, step: Column) -> Column:
+        pairs = so_far.pairs + step.wrong * (so_far.right_below + step.right / 2)
+        return F.struct((so_far.right_below + step.right).alias("right_below"), pairs.alias("pairs"))
 
     # There is at most one risk per leaf, so the whole curve is a short array.
-    ordered_pairs = """aggregate(
-        sort_array(collect_list(struct(risk, wrong, right))),
-        struct(0D AS right_below, 0D AS pairs),
-        (so_far, step) -> struct(
-            so_far.right_below + step.right AS right_below,
-            so_far.pairs + step.wrong * (so_far.right_below + step.right / 2) AS pairs)
-    ).pairs"""
-    return by_risk.selectExpr(
-        "coalesce(sum(wrong + right), 0) AS checked_entries",
-        "coalesce(sum(wrong), 0) AS misread_entries",
-        f"try_divide({ordered_pairs}, double(sum(wrong)) * sum(right)) AS held_out_auc",
+    curve = F.sort_array(F.collect_list(F.struct("risk", "wrong", "right")))
+    origin = F.struct(F.lit(0.0).alias("right_below"), F.lit(0.0).alias("pairs"))
+    ordered_pairs = F.aggregate(curve, origin, step_up).pairs
+    return by_risk.select(
+        F.coalesce(F.sum(F.col("wrong") + F.col("right")), F.lit(0)).alias("checked_entries"),
+        F.coalesce(F.sum("wrong"), F.lit(0)).alias("misread_entries"),
+        F.try_divide(ordered_pairs, F.sum("wrong").cast("double") * F.sum("right")).alias("held_out_auc"),
     )

@@ -32,12 +32,11 @@ def unit_profiles(election: Election) -> DataFrame:
     election = election.where(LIST).positive_votes()
     by_party = with_party(election, line_sums(election, ["lid"]))
     units = by_party.groupBy("lid").agg(
-        F.sum("votes").alias("votes"), F.expr("map_from_entries(collect_list(struct(pid, votes))) AS by_party")
+        F.sum("votes").alias("votes"), F.map_from_entries(F.collect_list(F.struct("pid", "votes"))).alias("by_party")
     )
     party_list = election.parties.agg(F.sort_array(F.collect_list("pid"))).scalar()
-    return units.withColumn("pids", party_list).selectExpr(
-        "lid", "votes", "transform(pids, pid -> coalesce(by_party[pid], 0) / votes) AS shares"
-    )
+    shares = F.transform("pids", lambda pid: F.coalesce(F.col("by_party")[pid], F.lit(0)) / F.col("votes"))
+    return units.withColumn("pids", party_list).select("lid", "votes", shares.alias("shares"))
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0, star
     """
     profiles = checkpoint(profiles)
     if (first := profiles.first()) is None:
-        return profiles.selectExpr("lid", "votes", "0 AS cluster_no", "0D AS distance")
+        return profiles.select("lid", "votes", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
     draws = (F.xxhash64("lid", F.lit(seed), F.lit(draw)) for draw in count())
     seeds = _topped_up(profiles, [np.empty((0, len(first.shares)))] * starts, clusters, draws)

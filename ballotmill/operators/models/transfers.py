@@ -42,19 +42,21 @@ def vote_transfers(election: Election) -> DataFrame:
     unit = [*CONSTITUENCY, "lid"]
     lines = with_line(election, line_sums(election.positive_votes(), unit))
     results = (
-        F.expr(f"map_from_entries(collect_list(IF(election_type = '{ballot}', struct(line, votes), NULL))) AS {name}")
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("election_type") == ballot, F.struct("line", "votes")))
+        ).alias(name)
         for name, ballot in (("pids", LIST), ("cids", CONST))
     )
-    units = lines.groupBy(*unit).agg(*results).where("size(pids) > 0 AND size(cids) > 0")
+    units = lines.groupBy(*unit).agg(*results).where((F.size("pids") > 0) & (F.size("cids") > 0))
 
     # Sorting by range keeps a constituency's units together while letting a large one span many tasks.
     moments = checkpoint(units).orderBy(*unit).mapInArrow(_task_moments, f"{_MOMENTS}, units bigint")
     shares = moments.groupBy(*CONSTITUENCY).applyInPandas(_fit_constituency, _SHARES)
     return (
-        shares.join(election.parties.selectExpr("pid", "name AS party"), "pid")
-        .join(election.candidates.selectExpr("cid", "name AS candidate"), "cid")
+        shares.join(election.parties.select("pid", F.col("name").alias("party")), "pid")
+        .join(election.candidates.select("cid", F.col("name").alias("candidate")), "cid")
         .select(*CONSTITUENCY, "pid", "party", "cid", "candidate", "units", "list_votes", "share")
-        .withColumn("estimated_votes", F.expr("share * list_votes"))
+        .withColumn("estimated_votes", F.col("share") * F.col("list_votes"))
     )
 
 

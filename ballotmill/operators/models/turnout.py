@@ -20,10 +20,13 @@ def turnout_outliers(election: Election, ballot: str = LIST, deviations: float =
     are, and leaves a slope that three sums determine.
     """
     domestic = election.where(ballot, location_type=[DOMESTIC])
-    rows = domestic.ballot_stats.where("voters_turnout BETWEEN 1 AND total_voters").selectExpr(
-        "stat_id", "location_key", "voters_turnout / total_voters AS rate", "ln(total_voters) AS log_size"
+    rows = domestic.ballot_stats.where(F.col("voters_turnout").between(1, F.col("total_voters"))).select(
+        "stat_id",
+        "location_key",
+        (F.col("voters_turnout") / F.col("total_voters")).alias("rate"),
+        F.ln("total_voters").alias("log_size"),
     )
-    constituencies = domestic.locations.selectExpr("lid AS location_key", *CONSTITUENCY)
+    constituencies = domestic.locations.select(F.col("lid").alias("location_key"), *CONSTITUENCY)
     rows = join_rows(rows, constituencies, "location_key", "stat_id")
     sums = {
         "rows": (F.sum, F.lit(1)),
@@ -32,15 +35,18 @@ def turnout_outliers(election: Election, ballot: str = LIST, deviations: float =
         "smallest": (F.min, "log_size"),
         "largest": (F.max, "log_size"),
     }
-    centred = with_group_values(rows, CONSTITUENCY, F.shiftright("stat_id", 10), sums).selectExpr(
+    centred = with_group_values(rows, CONSTITUENCY, F.shiftright("stat_id", 10), sums).select(
         "stat_id",
         "location_key",
         "rate",
-        "IF(smallest = largest, 0, log_size - size_sum / rows) AS x",
-        "rate - rate_sum / rows AS y",
+        F.when(F.col("smallest") == F.col("largest"), 0)
+        .otherwise(F.col("log_size") - F.col("size_sum") / F.col("rows"))
+        .alias("x"),
+        (F.col("rate") - F.col("rate_sum") / F.col("rows")).alias("y"),
     )
     centred = checkpoint(centred)
-    xx, xy, yy = (mean or 0.0 for mean in centred.selectExpr("avg(x * x)", "avg(x * y)", "avg(y * y)").first())
+    x, y = F.col("x"), F.col("y")
+    xx, xy, yy = (mean or 0.0 for mean in centred.agg(F.avg(x * x), F.avg(x * y), F.avg(y * y)).first())
     slope = xy / xx if xx else 0.0
     limit = max(deviations * max(yy - slope * xy, 0.0) ** 0.5, SMALLEST_DEVIATION)
     residual = F.col("y") - slope * F.col("x")

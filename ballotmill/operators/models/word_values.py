@@ -16,7 +16,6 @@ from ballotmill.operators.forms.entries import misspelled
 from ballotmill.operators.grouping import first_per_group, summed
 from ballotmill.operators.joining import looked_up
 from ballotmill.operators.models.folds import FOLDS, with_fold
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 
 # Syllables of the numerals that a polling unit's counts need, those in most numerals first; then the others.
@@ -43,15 +42,25 @@ def _learned_repairs(labelled: DataFrame) -> DataFrame:
     """Per fold and fragment, the `repair` that the checked entries of the other folds most often show."""
     lessons = (
         _with_pieces(labelled.withColumn("truth", numerals.numeral_of("checked_count")))
-        .where("is_fragment AND size(pieces) <= length(truth)")
-        .selectExpr(
+        .where(F.col("is_fragment") & (F.size("pieces") <= F.length("truth")))
+        .select(
             "*",
-            "array_join(slice(pieces, 1, at), '') AS head",
-            "array_join(slice(pieces, at + 2, size(pieces)), '') AS tail",
+            F.array_join(F.slice("pieces", 1, F.col("at")), "").alias("head"),
+            F.array_join(F.slice("pieces", F.col("at") + 2, F.size("pieces")), "").alias("tail"),
+        )
+        .select(
+            "*",
+            F.substr(
+                "truth", F.length("head") + 1, F.length("truth") - F.length(F.concat("head", "tail"))
+            ).alias("repair"),
+        )
+        .where(F.concat("head", "repair", "tail") == F.col("truth"))
+        .select(
+            "piece",
+            "repair",
+            "entries",
+            F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))).alias("fold"),
         )
-        .selectExpr("*", "substr(truth, length(head) + 1, length(truth) - length(head || tail)) AS repair")
-        .where("head || repair || tail = truth")
-        .selectExpr("piece", "repair", "entries", f"explode(array_remove(sequence(0L, {FOLDS - 1}), fold)) AS fold")
     )
     support = summed(lessons, ["fold", "piece", "repair"], ["entries"])
     return first_per_group(support, ["fold", "piece"], [F.desc("entries"), "repair"]).drop("entries")
@@ -77,10 +86,15 @@ def _loose_value(column: str) -> Column:
 def _repaired_words(words: DataFrame, repairs: DataFrame) -> DataFrame:
     """Per `word_id` and fold, the `word` with all its fragments replaced."""
     pieces = _with_pieces(words).drop("misspelling", "pieces")
-    fragments = pieces.where("is_fragment").join(repairs, ["fold", "piece"], "left")
+    fragments = pieces.where(F.col("is_fragment")).join(repairs, ["fold", "piece"], "left")
     replaced = fragments.withColumn("piece", F.coalesce("repair", _nearest_syllable(F.col("piece"))))
-    word = F.expr("array_join(sort_array(collect_list(struct(at, piece))).piece, '') AS word")
-    return union_all(pieces.where("NOT is_fragment"), replaced).groupBy(*_WORD_KEY).agg(word)
+    word = F.array_join(F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"], "").alias("word")
+    return (
+        pieces.where(~F.col("is_fragment"))
+        .unionByName(replaced, allowMissingColumns=True)
+        .groupBy(*_WORD_KEY)
+        .agg(word)
+    )
 
 
 def predict_word_values(entries: DataFrame) -> DataFrame:
@@ -88,7 +102,7 @@ def predict_word_values(entries: DataFrame) -> DataFrame:
     columns = ("entry_id", "misspelling", "checked_count")
     garbled = with_fold(misspelled(entries)).withColumn("word_id", F.md5("misspelling"))
     garbled = checkpoint(garbled.select(*columns, *_WORD_KEY))
-    checked = garbled.where("checked_count IS NOT NULL").groupBy("misspelling", "fold", "checked_count")
+    checked = garbled.where(F.col("checked_count").isNotNull()).groupBy("misspelling", "fold", "checked_count")
     repairs = checkpoint(_learned_repairs(checked.agg(F.count("*").alias("entries"))))
     words = _repaired_words(garbled.select("misspelling", *_WORD_KEY).distinct(), repairs)
     predictions = words.select(*_WORD_KEY, _loose_value("word").alias("predicted"))
@@ -97,6 +111,7 @@ def predict_word_values(entries: DataFrame) -> DataFrame:
 
 def word_value_quality(predicted: DataFrame) -> DataFrame:
     """One row over the checked entries: their number and the share predicted right, no guess counting as wrong."""
-    return predicted.where("checked_count IS NOT NULL").selectExpr(
-        "count(*) AS checked_entries", "avg(int(predicted <=> checked_count)) AS held_out_accuracy"
+    return predicted.where(F.col("checked_count").isNotNull()).select(
+        F.count("*").alias("checked_entries"),
+        F.avg(F.col("predicted").eqNullSafe(F.col("checked_count")).cast("int")).alias("held_out_accuracy"),
     )

@@ -7,13 +7,14 @@ crowded ones are halved until they are settled or sparse, so the result is exact
 """
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.operators.components import connected_components
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
@@ -33,7 +34,7 @@ def with_chain(points: DataFrame, within: str, reach_km: float) -> DataFrame:
     """
     placed = checkpoint(points.withColumns(_grid_position(reach_km)).withColumn("cell", _cell(within, 0)))
     links = _cell_links(placed.select(within, *_AXES).distinct(), within)
-    chains = connected_components(links.selectExpr("to_json(a) AS a", "to_json(b) AS b"))
+    chains = connected_components(links.select(F.to_json("a").alias("a"), F.to_json("b").alias("b")))
     chained = placed.withColumn("node", F.to_json("cell")).join(chains, "node", "left")
     return chained.select(*points.columns, F.coalesce("component", "node").alias("chain"))
 
@@ -45,25 +46,26 @@ def _grid_position(reach_km: float) -> dict[str, Column]:
 
 
 def _cell(within: str, halvings: int) -> Column:
-    indexes = ", ".join(f"floor({axis} * {2**halvings}) AS {axis}" for axis in _AXES)
-    return F.expr(f"struct({within} AS kind, {indexes})")
+    indexes = (F.floor(F.col(axis) * 2**halvings).alias(axis) for axis in _AXES)
+    return F.struct(F.col(within).alias("kind"), *indexes)
 
 
 def _coarser(cell: str, halvings: int, shifts: tuple[int, ...] = (0, 0, 0)) -> Column:
-    indexes = ", ".join(f"shiftright({cell}.{axis} + {by}, {halvings}) AS {axis}" for axis, by in zip(_AXES, shifts))
-    return F.expr(f"struct({cell}.kind AS kind, {indexes})")
+    indexes = (F.shiftright(F.col(f"{cell}.{axis}") + by, halvings).alias(axis) for axis, by in zip(_AXES, shifts))
+    return F.struct(F.col(f"{cell}.kind").alias("kind"), *indexes)
 
 
 def _boxes(positions: DataFrame, within: str, halvings: int) -> DataFrame:
     """A `box` per occupied cell: the cell, its number of points and their bounds."""
-    bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
+    bounds = [F.min(axis).alias(f"min_{axis}") for axis in _AXES] + [F.max(axis).alias(f"max_{axis}") for axis in _AXES]
     boxes = positions.groupBy(_cell(within, halvings).alias("cell")).agg(F.count("*").alias("points"), *bounds)
     return boxes.select(F.struct("*").alias("box"))
 
 
-def _in_reach(offset: str) -> Column:
-    """Whether the offset, given as a template over the axis {0}, is no longer than the reach."""
-    return F.expr(" + ".join(f"pow({offset.format(axis)}, 2)" for axis in _AXES)) <= _REACH**2
+def _in_reach(offsets: Iterable[Column]) -> Column:
+    """Whether a step of these offsets, one per axis, is no longer than the reach."""
+    x, y, z = offsets
+    return x**2 + y**2 + z**2 <= _REACH**2
 
 
 def _adjacent_boxes(boxes: DataFrame) -> DataFrame:
@@ -71,19 +73,22 @@ def _adjacent_boxes(boxes: DataFrame) -> DataFrame:
     blocks = F.array(*(_coarser("a.cell", 2, shifts) for shifts in product((-2, 2), repeat=3)))
     reaching = boxes.toDF("a").withColumn("block", F.explode(blocks))
     pairs = reaching.join(boxes.toDF("b").withColumn("block", _coarser("b.cell", 2)), "block")
-    return pairs.where("a.cell < b.cell").select("a", "b")
+    return pairs.where(F.col("a.cell") < F.col("b.cell")).select("a", "b")
 
 
 def _members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """For each pair of boxes, the pairs (a, b) of what lies in them according to `members` (cell, member)."""
-    cells = pairs.selectExpr("a.cell AS a_cell", "b.cell AS b_cell")
+    cells = pairs.select(F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell"))
     return cells.join(members.toDF("a_cell", "a"), "a_cell").join(members.toDF("b_cell", "b"), "b_cell")
 
 
 def _cell_links(positions: DataFrame, within: str) -> DataFrame:
     """The pairs (a, b) of whole cells that have points within reach of each other."""
-    may_reach = _in_reach("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0)")
-    must_reach = _in_reach("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
+    a, b = F.col("a"), F.col("b")
+    ends = [(f"min_{axis}", f"max_{axis}") for axis in _AXES]
+    may_reach = _in_reach(F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0)) for low, high in ends)
+    must_reach = _in_reach(F.greatest(a[high] - b[low], b[high] - a[low]) for low, high in ends)
+    points_reach = _in_reach(a[axis] - b[axis] for axis in _AXES)
     is_sparse = F.col("a.points") <= DIRECT_COMPARISONS / F.col("b.points")
 
     found = []
@@ -91,14 +96,13 @@ def _cell_links(positions: DataFrame, within: str) -> DataFrame:
     for halvings in count():
         pairs = checkpoint(pairs.where(may_reach))
         points = positions.select(_cell(within, halvings), F.struct(*_AXES))
-        close = _members(pairs.where(~must_reach & is_sparse), points).where(_in_reach("a.{0} - b.{0}"))
-        linked = union_all(
-            close.select("a_cell", "b_cell"), pairs.where(must_reach).selectExpr("a.cell AS a_cell", "b.cell AS b_cell")
-        )
+        close = _members(pairs.where(~must_reach & is_sparse), points).where(points_reach)
+        certain = pairs.where(must_reach).select(F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell"))
+        linked = close.select("a_cell", "b_cell").unionByName(certain)
         found.append(linked.select(*(_coarser(f"{side}_cell", halvings).alias(side) for side in "ab")).distinct())
         crowded = pairs.where(~must_reach & ~is_sparse)
         if crowded.isEmpty():
-            return union_all(*found)
+            return reduce(DataFrame.unionByName, found)
 
         found[-1] = checkpoint(found[-1])
         whole_cells = {f"whole_{side}": _coarser(f"{side}.cell", halvings) for side in "ab"}

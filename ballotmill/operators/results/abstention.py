@@ -14,12 +14,13 @@ from ballotmill.operators.results.totals import ballot_sums, located_ballots
 from ballotmill.operators.shaping import one_row_each
 from ballotmill.vocabulary import OUTSIDE
 
-ABSTENTION = {"blank": "blank", "no_show": "eligible - turnout"}
+ABSTENTION = ("blank", "no_show")
 RANKED_LEVELS = ("area", "district", "subdistrict", "unit")
 
 
 def _per_measure(measures: Sequence[str], amount: str) -> Column:
-    return one_row_each({"measure": measure, amount: F.expr(ABSTENTION[measure])} for measure in measures)
+    amounts = {"blank": F.col("blank"), "no_show": F.col("eligible") - F.col("turnout")}
+    return one_row_each({"measure": measure, amount: amounts[measure]} for measure in measures)
 
 
 def abstention_by_level(
@@ -30,16 +31,16 @@ def abstention_by_level(
     level = ["election_type", "level_name"]
     rows = located_ballots(labelled, levels).select("*", level_rows)
     sums = summed(rows, [*level, "label"], ["eligible", "turnout", "blank"])
-    amounts = sums.select(*level, "label", _per_measure(list(ABSTENTION), "amount"))
+    amounts = sums.select(*level, "label", _per_measure(ABSTENTION, "amount"))
     ranked = numbered(amounts, [*level, "measure"], [F.desc("amount"), F.asc_nulls_last("label")])
     return ranked.groupBy(*level, "label").agg(
-        *(F.expr(f"max(IF(measure = '{name}', amount, NULL)) AS {name}s") for name in ABSTENTION),
-        *(F.expr(f"max(IF(measure = '{name}', position, NULL)) AS {name}_position") for name in ABSTENTION),
+        *(F.max(F.when(F.col("measure") == name, F.col("amount"))).alias(f"{name}s") for name in ABSTENTION),
+        *(F.max(F.when(F.col("measure") == name, F.col("position"))).alias(f"{name}_position") for name in ABSTENTION),
     )
 
 
 def top_units(
-    election: Election, within: Sequence[str] = (), measures: Sequence[str] = tuple(ABSTENTION), k: int = 10
+    election: Election, within: Sequence[str] = (), measures: Sequence[str] = ABSTENTION, k: int = 10
 ) -> DataFrame:
     """The k unit labels with the greatest `amount` per ballot, measure and group. On a tie "2" precedes "10".
 
@@ -59,7 +60,7 @@ def subdistrict_unit_counts(election: Election, within: Sequence[str] = ()) -> D
 
 
 def top_subdistricts(
-    election: Election, within: Sequence[str] = (), measures: Sequence[str] = tuple(ABSTENTION), k: int = 10
+    election: Election, within: Sequence[str] = (), measures: Sequence[str] = ABSTENTION, k: int = 10
 ) -> DataFrame:
     """The k subdistricts with the greatest `total` `per_unit`, so that large ones do not win by size alone."""
     group = ["election_type", *within]
@@ -75,10 +76,16 @@ def drill_down(election: Election, k: int = 10) -> DataFrame:
     counting sets, and otherwise subdistricts per unit. Counting sets have no roll, and so no no-shows.
     """
     types = election.filtered_values("location_type")
-    measures = ["blank"] if types == {OUTSIDE} else list(ABSTENTION)
+    measures = ["blank"] if types == {OUTSIDE} else ABSTENTION
     if OUTSIDE in types or election.filtered_values("subdistrict"):
         level, amount, top = "unit", "amount", top_units
     else:
         level, amount, top = "subdistrict", "per_unit", top_subdistricts
-    label = (f"'{level}' AS level_name", f"{level} AS label", f"double({amount}) AS amount")
-    return top(election, measures=measures, k=k).selectExpr("election_type", "measure", "position", *label)
+    return top(election, measures=measures, k=k).select(
+        "election_type",
+        "measure",
+        "position",
+        F.lit(level).alias("level_name"),
+        F.col(level).alias("label"),
+        F.col(amount).cast("double").alias("amount"),
+    )

@@ -9,7 +9,7 @@ from ballotmill.election import Election, Filters, passes
 from ballotmill.functions.numbers import percent, supply_label
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.results.totals import BALLOT_SUMS, ballot_sums, located_ballots, located_unit_sums
-from ballotmill.operators.shaping import label_rows, labels_that_apply, one_row_each, union_all
+from ballotmill.operators.shaping import label_rows, labels_that_apply, one_row_each
 from ballotmill.vocabulary import BALLOT_KINDS, CONSTITUENCY, PLACE
 
 # The measures that are published as rates, each with its divisor.
@@ -26,14 +26,15 @@ def totals_by_filter(election: Election, filter_sets: Mapping[str, Filters]) ->
     passed = labels_that_apply({name: passes(filters) for name, filters in filter_sets.items()})
     rows = located_ballots(election.with_location_columns(passed=passed), ["passed"])
     every_total = label_rows(rows.sparkSession, filter_name=list(filter_sets), election_type=election.ballots)
-    rows = union_all(rows.withColumn("filter_name", F.explode("passed")), every_total)
+    rows = rows.withColumn("filter_name", F.explode("passed")).unionByName(every_total, allowMissingColumns=True)
     return summed(rows, every_total.columns, BALLOT_SUMS).fillna(0)
 
 
 def with_rates(sums: DataFrame) -> DataFrame:
     """Add the four rates as ratios of sums, and `recheck_pct`, which is 100 if every cast ballot is accounted for."""
     rates = {f"{name}_pct": percent(F.col(name), F.col(whole), 0.0) for name, whole in RATES.items()}
-    return sums.withColumns(rates | {"recheck_pct": percent(F.expr("valid + invalid + blank"), F.col("turnout"), 0.0)})
+    ballots = F.col("valid") + F.col("invalid") + F.col("blank")
+    return sums.withColumns(rates | {"recheck_pct": percent(ballots, F.col("turnout"), 0.0)})
 
 
 def ballot_distribution(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +50,11 @@ def place_rates(election: Election, within: Sequence[str] = ()) -> DataFrame:
 
 def with_supply(sums: DataFrame) -> DataFrame:
     """Add the ballots `prepared` (cast or left over) and their `diff` to the eligible voters, also in words."""
-    supply = sums.selectExpr("*", "turnout + remaining AS prepared", "turnout + remaining - eligible AS diff")
+    supply = sums.select(
+        "*",
+        (F.col("turnout") + F.col("remaining")).alias("prepared"),
+        (F.col("turnout") + F.col("remaining") - F.col("eligible")).alias("diff"),
+    )
     return supply.withColumns({"abs_diff": F.abs("diff"), "outcome_text": supply_label(F.col("diff"))})
 
 

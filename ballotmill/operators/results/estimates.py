@@ -13,10 +13,10 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def turnout_quantiles(election: Election, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of the turnout rate over domestic ballot_stats rows, per ballot and province; null is the country."""
-    domestic = election.where(location_type=[DOMESTIC]).locations.selectExpr("lid AS location_key", "province")
-    rows = join_rows(election.ballot_stats.where("total_voters > 0"), domestic, "location_key", "stat_id")
+    domestic = election.where(location_type=[DOMESTIC]).locations.select(F.col("lid").alias("location_key"), "province")
+    rows = join_rows(election.ballot_stats.where(F.col("total_voters") > 0), domestic, "location_key", "stat_id")
     quantiles = F.percentile_approx(
-        F.expr("voters_turnout / total_voters"), list(QUANTILES.values()), int(1 / rank_error)
+        F.col("voters_turnout") / F.col("total_voters"), list(QUANTILES.values()), int(1 / rank_error)
     )
     return rows.groupingSets([["election_type", "province"], ["election_type"]], "election_type", "province").agg(
         F.count("*").alias("stats_rows"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES))
@@ -28,7 +28,7 @@ def party_reach(election: Election, sketch_bits: int = 14) -> DataFrame:
 
     2^14 HyperLogLog registers have a standard error of 0.8%.
     """
-    has_place = F.expr("district IS NOT NULL AND subdistrict IS NOT NULL")
+    has_place = F.col("district").isNotNull() & F.col("subdistrict").isNotNull()
     hashed = election.trimmed(*PLACE).with_location_columns(
         units=F.xxhash64("lid"), places=F.when(has_place, F.xxhash64(*PLACE))
     )

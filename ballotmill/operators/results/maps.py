@@ -16,7 +16,7 @@ from ballotmill.operators.joining import looked_up
 from ballotmill.operators.results.ballots import RATES, place_rates, place_supply, with_supply
 from ballotmill.operators.results.rankings import place_winners
 from ballotmill.operators.results.totals import ballot_sums
-from ballotmill.operators.shaping import label_rows, one_row_each, union_all
+from ballotmill.operators.shaping import label_rows, one_row_each
 from ballotmill.vocabulary import PLACE
 
 LAYERS = ("winner", *RATES, "supply")
@@ -25,7 +25,7 @@ _STAGE_COUNTS = ("grouped_rows", "places", "matched_rows", "final_rows", "lost_p
 
 def is_point() -> Column:
     """Whether a row of the sheet has both coordinates."""
-    return F.expr("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
 
 
 def trimmed_sheet(sheet: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _sheet_by_place(sheet: DataFrame) -> DataFrame:
 def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
     """Every row of the sheet with its `status`: no_name, no_point, unused, repeated or ok."""
     rows = trimmed_sheet(sheet)
-    named = F.expr("district IS NOT NULL AND subdistrict IS NOT NULL")
+    named = F.col("district").isNotNull() & F.col("subdistrict").isNotNull()
     known_places = election.at_places().locations.select(*PLACE).distinct()
     used = _sheet_by_place(sheet).join(known_places, list(PLACE), "left_semi")
     drawable = looked_up(rows.where(named & is_point()), used.select(*PLACE, "points"), PLACE)
@@ -65,7 +65,10 @@ def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
         .when(F.col("points") > 1, "repeated")
         .otherwise("ok")
     )
-    return union_all(drawable, rows.where(~(named & is_point()))).select(*sheet.columns, status.alias("status"))
+    return (
+        drawable.unionByName(rows.where(~(named & is_point())), allowMissingColumns=True)
+        .select(*sheet.columns, status.alias("status"))
+    )
 
 
 def map_layers(election: Election, within: Sequence[str] = ()) -> DataFrame:
@@ -76,19 +79,26 @@ def map_layers(election: Election, within: Sequence[str] = ()) -> DataFrame:
     keys = ("election_type", *within, *PLACE)
     amounts = {name: f"{name}_pct" for name in RATES} | {"supply": "diff"}
     layers = ({"layer": layer, "amount": F.col(amount).cast("double")} for layer, amount in amounts.items())
-    return union_all(
-        place_winners(election, within).selectExpr(
-            *keys, "'winner' AS layer", "party", "CAST(votes AS double) AS amount", "parties AS grouped_rows"
-        ),
-        with_supply(place_rates(election, within)).select(*keys, one_row_each(layers), F.lit(1).alias("grouped_rows")),
+    winners = place_winners(election, within).select(
+        *keys,
+        F.lit("winner").alias("layer"),
+        "party",
+        F.col("votes").cast("double").alias("amount"),
+        F.col("parties").alias("grouped_rows"),
+    )
+    rates = with_supply(place_rates(election, within)).select(
+        *keys, one_row_each(layers), F.lit(1).alias("grouped_rows")
     )
+    return winners.unionByName(rates, allowMissingColumns=True)
 
 
 def map_centers(places: DataFrame, sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the number of `points` of its places and their unweighted mean lat and lon."""
-    drawn = places.select(*keys, *PLACE).join(_sheet_by_place(sheet).where("points > 0"), list(PLACE))
+    drawn = places.select(*keys, *PLACE).join(_sheet_by_place(sheet).where(F.col("points") > 0), list(PLACE))
     sums = summed(drawn, keys, ["points", "lat", "lon"])
-    return sums.selectExpr(*keys, "points", "lat / points AS lat", "lon / points AS lon")
+    return sums.select(
+        *keys, "points", (F.col("lat") / F.col("points")).alias("lat"), (F.col("lon") / F.col("points")).alias("lon")
+    )
 
 
 def turnout_map_centers(election: Election, sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -102,19 +112,20 @@ def map_coverage(
     """Per ballot and named layer, the rows left after each stage of building the map, and the `lost_places`."""
     every_map = label_rows(layers.sparkSession, election_type=ballots, layer=names)
     matched = layers.where(F.col("layer").isin(*names)).join(_sheet_by_place(sheet), list(PLACE), "left")
-    counts = matched.selectExpr(
+    counts = matched.select(
         *every_map.columns,
         "grouped_rows",
-        "1 AS places",
-        "sheet_rows AS matched_rows",
-        "points AS final_rows",
-        "IF(points > 0, 0, 1) AS lost_places",
+        F.lit(1).alias("places"),
+        F.col("sheet_rows").alias("matched_rows"),
+        F.col("points").alias("final_rows"),
+        F.when(F.col("points") > 0, 0).otherwise(1).alias("lost_places"),
     )
-    return summed(union_all(counts, every_map), every_map.columns, _STAGE_COUNTS).fillna(0)
+    return summed(counts.unionByName(every_map, allowMissingColumns=True), every_map.columns, _STAGE_COUNTS).fillna(0)
 
 
 def supply_gap_map(election: Election, sheet: DataFrame) -> DataFrame:
     """Ballot supply on the map. `gap` runs from 0 to 1 so that a circle of that radius has the gap as its area."""
     shown = on_map(place_supply(election), sheet)
     scaled = with_group_values(shown, ["election_type"], F.struct(*PLACE), {"largest": (F.max, "abs_diff")})
-    return scaled.withColumn("gap", F.expr("IF(largest > 0, sqrt(abs_diff / largest), 0)")).drop("largest")
+    gap = F.when(F.col("largest") > 0, F.sqrt(F.col("abs_diff") / F.col("largest"))).otherwise(0)
+    return scaled.withColumn("gap", gap).drop("largest")

@@ -9,7 +9,7 @@ from ballotmill.operators.grouping import numbered, summed
 from ballotmill.operators.results.ballots import ballot_totals, with_rates
 from ballotmill.operators.results.rankings import CONTENDER, SCOPES, leading_first, scopes_of_location
 from ballotmill.operators.results.totals import ballot_sums, party_sums
-from ballotmill.operators.shaping import for_each, label_rows, union_all
+from ballotmill.operators.shaping import for_each, label_rows
 
 SELECTION = ("scope", "province", "election_type")
 _FINEST = ("location_type", "province")
@@ -30,7 +30,10 @@ def with_vote_match(sums: DataFrame, votes: str) -> DataFrame:
 def results_page(election: Election) -> DataFrame:
     """The current selection per ballot: totals, rates, and its leaderboard's `ranked_votes` against valid ballots."""
     ranked = party_sums(election, per=()).withColumnRenamed("votes", "ranked_votes")
-    sums = summed(union_all(ballot_totals(election), ranked), ["election_type"], _PAGE_SUMS).fillna(0)
+    sums = (
+        summed(ballot_totals(election).unionByName(ranked, allowMissingColumns=True), ["election_type"], _PAGE_SUMS)
+        .fillna(0)
+    )
     return with_vote_match(with_rates(sums), "ranked_votes")
 
 
@@ -43,10 +46,13 @@ def selection_leaderboards(election: Election) -> DataFrame:
 def selection_pages(election: Election, leaderboards: DataFrame) -> DataFrame:
     """`results_page` for every selection, also for those without facts."""
     labels = {"scope": SCOPES, "election_type": election.ballots}
-    rows = union_all(
-        _in_every_selection(ballot_sums(election, _FINEST)),
-        leaderboards.selectExpr(*SELECTION, "votes AS ranked_votes"),
-        for_each(election.locations.select("province").distinct(), **labels),
-        label_rows(leaderboards.sparkSession, **labels),
+    ballots = _in_every_selection(ballot_sums(election, _FINEST))
+    ranked = leaderboards.select(*SELECTION, F.col("votes").alias("ranked_votes"))
+    every_province = for_each(election.locations.select("province").distinct(), **labels)
+    whole_country = label_rows(leaderboards.sparkSession, **labels)
+    rows = (
+        ballots.unionByName(ranked, allowMissingColumns=True)
+        .unionByName(every_province, allowMissingColumns=True)
+        .unionByName(whole_country, allowMissingColumns=True)
     )
     return with_vote_match(with_rates(summed(rows, SELECTION, _PAGE_SUMS).fillna(0)), "ranked_votes")

@@ -11,7 +11,6 @@ from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import numbered, summed, top_per_group
 from ballotmill.operators.joining import join_summed
 from ballotmill.operators.results.totals import ballot_sums, line_sums, party_sums
-from ballotmill.operators.shaping import union_all
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
 
@@ -73,24 +72,34 @@ def constituency_winners(election: Election) -> DataFrame:
     `discrepancy` is its votes less its valid ballots. A race is `in_doubt` if that could cover the margin.
     """
     election = election.where(CONST)
-    sums = checkpoint(line_sums(election, CONSTITUENCY).selectExpr(*CONSTITUENCY, "candidate_key AS cid", "votes"))
-    runners = sums.join(election.candidates.selectExpr("cid", "name AS candidate", "party_number AS pid"), "cid")
+    sums = checkpoint(
+        line_sums(election, CONSTITUENCY).select(*CONSTITUENCY, F.col("candidate_key").alias("cid"), "votes")
+    )
+    runners = sums.join(
+        election.candidates.select("cid", F.col("name").alias("candidate"), F.col("party_number").alias("pid")), "cid"
+    )
     leaders = top_per_group(runners, CONSTITUENCY, [F.desc("votes"), "candidate", "cid"], 2)
-    races = union_all(
-        leaders.join(election.parties.selectExpr("pid", "name AS party"), "pid", "left"),
-        sums.selectExpr(*CONSTITUENCY, "votes AS surplus"),
-        ballot_sums(election, CONSTITUENCY).selectExpr(*CONSTITUENCY, "-valid AS surplus"),
+    named_leaders = leaders.join(election.parties.select("pid", F.col("name").alias("party")), "pid", "left")
+    cast_votes = sums.select(*CONSTITUENCY, F.col("votes").alias("surplus"))
+    less_valid = ballot_sums(election, CONSTITUENCY).select(*CONSTITUENCY, (-F.col("valid")).alias("surplus"))
+    races = (
+        named_leaders.unionByName(cast_votes, allowMissingColumns=True)
+        .unionByName(less_valid, allowMissingColumns=True)
     )
     return (
         races.groupBy(*CONSTITUENCY)
         .agg(
-            F.expr("max(IF(position = 1, struct(cid, candidate, pid, party, votes), NULL)) AS winner"),
-            F.expr("max(IF(position = 2, votes, NULL)) AS second_votes"),
+            F.max(
+                F.when(F.col("position") == 1, F.struct("cid", "candidate", "pid", "party", "votes"))
+            ).alias("winner"),
+            F.max(F.when(F.col("position") == 2, F.col("votes"))).alias("second_votes"),
             F.sum("surplus").alias("discrepancy"),
         )
-        .where("winner IS NOT NULL")
-        .selectExpr(*CONSTITUENCY, "winner.*", "winner.votes - second_votes AS margin", "discrepancy")
-        .selectExpr("*", "coalesce(margin <= abs(discrepancy), false) AS in_doubt")
+        .where(F.col("winner").isNotNull())
+        .select(
+            *CONSTITUENCY, "winner.*", (F.col("winner.votes") - F.col("second_votes")).alias("margin"), "discrepancy"
+        )
+        .select("*", F.coalesce(F.col("margin") <= F.abs("discrepancy"), F.lit(False)).alias("in_doubt"))
     )
 
 
@@ -98,7 +107,8 @@ def split_ticket_gaps(election: Election) -> DataFrame:
     """Per constituency and party with a candidate there: votes and share on each ballot, and the `vote_gap`."""
     ballots = {"const": CONST, "list": LIST}
     sides = (
-        F.expr(f"sum(IF(election_type = '{ballot}', votes, 0)) AS {side}_votes") for side, ballot in ballots.items()
+        F.sum(F.when(F.col("election_type") == ballot, F.col("votes")).otherwise(0)).alias(f"{side}_votes")
+        for side, ballot in ballots.items()
     )
     parties = party_sums(election, CONSTITUENCY, ["pid"]).groupBy(*CONSTITUENCY, "pid")
     parties = parties.agg(*sides, F.max(F.col("election_type") == CONST).alias("has_candidate"))
@@ -109,8 +119,8 @@ def split_ticket_gaps(election: Election) -> DataFrame:
 
     return (
         parties.withColumns({f"{side}_share": share(f"{side}_votes") for side in ballots})
-        .withColumn("vote_gap", F.expr("const_votes - list_votes"))
-        .where("has_candidate")
+        .withColumn("vote_gap", F.col("const_votes") - F.col("list_votes"))
+        .where(F.col("has_candidate"))
         .drop("has_candidate")
     )
 
@@ -118,12 +128,14 @@ def split_ticket_gaps(election: Election) -> DataFrame:
 def _hourly_list_votes(election: Election) -> DataFrame:
     """List votes per party and hour of loading. Location and ledger are looked up per file, not per vote."""
     origin = ["location_key", "source_file"]
-    votes = election.where(LIST).votes.selectExpr(*origin, "party_key AS pid", "votes_received AS hour_votes")
-    loaded = election.ledger.where("processed_at IS NOT NULL")
+    votes = election.where(LIST).votes.select(
+        *origin, F.col("party_key").alias("pid"), F.col("votes_received").alias("hour_votes")
+    )
+    loaded = election.ledger.where(F.col("processed_at").isNotNull())
     files = (
         votes.select(origin)
         .distinct()
-        .join(election.locations.selectExpr("lid AS location_key"), "location_key", "left_semi")
+        .join(election.locations.select(F.col("lid").alias("location_key")), "location_key", "left_semi")
         .join(loaded.withColumnRenamed("filename", "source_file"), "source_file")
         .select(*origin, utc_hour("processed_at").alias("hour_start"))
     )
@@ -138,7 +150,10 @@ def count_progress(election: Election) -> DataFrame:
     # From here on the rows number at most parties x hours of the count, however many votes there are.
     hours = hourly.agg(F.collect_set("hour_start")).scalar()
     quiet_hours = hourly.select("pid").distinct().select("pid", F.explode(hours).alias("hour_start"))
-    grid = summed(union_all(hourly, quiet_hours), ["hour_start", "pid"], ["hour_votes"]).fillna(0)
+    grid = (
+        summed(hourly.unionByName(quiet_hours, allowMissingColumns=True), ["hour_start", "pid"], ["hour_votes"])
+        .fillna(0)
+    )
     so_far = Window.partitionBy("pid").orderBy("hour_start")
     running = grid.withColumn("running_votes", F.sum("hour_votes").over(so_far))
     standing = Window.partitionBy("hour_start").orderBy(F.desc("running_votes"), "pid")

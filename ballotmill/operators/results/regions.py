@@ -17,11 +17,15 @@ def winner_regions(election: Election, sheet: DataFrame, ballot: str = LIST, rea
     A place lies at its smallest plausible point. A region is a chain of places with one winner, each at most
     `reach_km` from the next.
     """
-    plausible = points(sheet).where("abs(lat) <= 90 AND abs(lon) <= 180")
+    plausible = points(sheet).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
     positions = first_per_group(plausible, PLACE, ["lat", "lon"])
     winners = place_winners(election.where(ballot)).select(*PLACE, "party", "votes").join(positions, list(PLACE))
     place = F.struct(*PLACE)
     totals = {"first": (F.min, place), "region_places": (F.sum, F.lit(1)), "region_votes": (F.sum, "votes")}
-    return with_group_values(with_chain(winners, "party", reach_km), ["chain"], place, totals).selectExpr(
-        *PLACE, "party", *(f"first.{name} AS region_{name}" for name in PLACE), "region_places", "region_votes"
+    return with_group_values(with_chain(winners, "party", reach_km), ["chain"], place, totals).select(
+        *PLACE,
+        "party",
+        *(F.col(f"first.{name}").alias(f"region_{name}") for name in PLACE),
+        "region_places",
+        "region_votes",
     )

@@ -7,7 +7,6 @@ from ballotmill.election import Election
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.results.rankings import constituency_winners
 from ballotmill.operators.results.totals import party_sums
-from ballotmill.operators.shaping import union_all
 from ballotmill.vocabulary import LIST
 
 _COUNTS = ("list_votes", "list_seats", "constituency_seats", "doubtful_seats")
@@ -18,13 +17,22 @@ def allocate_seats(election: Election, list_seats: int = 100) -> DataFrame:
 
     Winners without a party share one further row with a null pid.
     """
-    votes = party_sums(election.where(LIST), per=["pid", "party"]).selectExpr("pid", "party", "votes AS list_votes")
-    winners = constituency_winners(election).selectExpr(
-        "IF(party IS NULL, NULL, pid) AS pid", "party", "1 AS constituency_seats", "int(in_doubt) AS doubtful_seats"
+    votes = party_sums(election.where(LIST), per=["pid", "party"]).select(
+        "pid", "party", F.col("votes").alias("list_votes")
+    )
+    winners = constituency_winners(election).select(
+        F.when(F.col("party").isNotNull(), F.col("pid")).alias("pid"),
+        "party",
+        F.lit(1).alias("constituency_seats"),
+        F.col("in_doubt").cast("int").alias("doubtful_seats"),
+    )
+    parties = election.parties.select("pid", F.col("name").alias("party"))
+    rows = (
+        parties.unionByName(largest_remainder(votes, list_seats), allowMissingColumns=True)
+        .unionByName(winners, allowMissingColumns=True)
     )
-    rows = union_all(election.parties.selectExpr("pid", "name AS party"), largest_remainder(votes, list_seats), winners)
     counts = summed(rows, ["pid", "party"], _COUNTS).fillna(0, subset=list(_COUNTS))
-    return counts.withColumn("seats", F.expr("list_seats + constituency_seats"))
+    return counts.withColumn("seats", F.col("list_seats") + F.col("constituency_seats"))
 
 
 def largest_remainder(votes: DataFrame, seats: int) -> DataFrame:
@@ -32,9 +40,10 @@ def largest_remainder(votes: DataFrame, seats: int) -> DataFrame:
 
     Equal remainders go to more votes, then to the lower pid. The windows hold one row per party on the ballot.
     """
-    scaled = f"greatest(list_votes, 0) * CAST({int(seats)} AS decimal(10, 0))"
-    shares = votes.selectExpr("*", f"{scaled} AS scaled", "greatest(sum(greatest(list_votes, 0)) OVER (), 1) AS total")
-    shares = shares.selectExpr(*votes.columns, "scaled div total AS whole", "scaled % total AS remainder")
+    all_parties, counted = Window.partitionBy(), F.greatest("list_votes", F.lit(0))
+    scaled = counted * F.lit(int(seats)).cast("decimal(10, 0)")
+    total = F.greatest(F.sum(counted).over(all_parties), F.lit(1))
+    shares = votes.withColumns({"whole": F.call_function("div", scaled, total), "remainder": scaled % total})
     claim = F.row_number().over(Window.orderBy(F.desc("remainder"), F.desc("list_votes"), "pid"))
-    gets_one_more = (F.col("list_votes") > 0) & (claim <= seats - F.expr("sum(whole) OVER ()"))
+    gets_one_more = (F.col("list_votes") > 0) & (claim <= seats - F.sum("whole").over(all_parties))
     return shares.select(*votes.columns, (F.col("whole") + gets_one_more.cast("int")).alias("list_seats"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ballotmill.election import Election
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.joining import fits_broadcast, join_summed
-from ballotmill.operators.shaping import union_all
 from ballotmill.schemas import MEASURES
 from ballotmill.vocabulary import CONST, LIST
 
@@ -25,8 +24,8 @@ def locate(election: Election, facts: DataFrame, levels: Sequence[str], measures
 
 
 def _measures(ballot_stats: DataFrame) -> DataFrame:
-    measures = (f"CAST({column} AS bigint) AS {name}" for name, column in MEASURES.items())
-    return ballot_stats.selectExpr(*UNIT_KEY, "1 AS stats_rows", *measures)
+    measures = (F.col(column).cast("bigint").alias(name) for name, column in MEASURES.items())
+    return ballot_stats.select(*UNIT_KEY, F.lit(1).alias("stats_rows"), *measures)
 
 
 def located_ballots(election: Election, levels: Sequence[str]) -> DataFrame:
@@ -41,12 +40,12 @@ def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
 
 def vote_lines(election: Election) -> DataFrame:
     """Additive rows of `UNIT_KEY`, `LINE_KEYS` and `VOTE_SUMS`. Only the key of the vote's own ballot is kept."""
-    return election.votes.selectExpr(
+    return election.votes.select(
         *UNIT_KEY,
-        f"IF(election_type = '{LIST}', party_key, NULL) AS party_key",
-        f"IF(election_type = '{CONST}', candidate_key, NULL) AS candidate_key",
-        "1 AS vote_rows",
-        "votes_received AS votes",
+        F.when(F.col("election_type") == LIST, F.col("party_key")).alias("party_key"),
+        F.when(F.col("election_type") == CONST, F.col("candidate_key")).alias("candidate_key"),
+        F.lit(1).alias("vote_rows"),
+        F.col("votes_received").alias("votes"),
     )
 
 
@@ -70,30 +69,31 @@ def with_line(election: Election, votes: DataFrame) -> DataFrame:
     If the candidates are too many to broadcast, only constituency votes are shuffled to meet them: list votes
     have just a few dozen keys, and are joined to the parties alone.
     """
-    parties = election.parties.selectExpr(
-        f"'{LIST}' AS election_type", "CAST(pid AS string) AS line", "pid", "CAST(NULL AS string) AS candidate"
+    parties = election.parties.select(
+        F.lit(LIST).alias("election_type"),
+        F.col("pid").cast("string").alias("line"),
+        "pid",
+        F.lit(None).cast("string").alias("candidate"),
     )
 
     def joined(rows: DataFrame, lines: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(
-            "* EXCEPT (party_key, candidate_key)",
-            f"IF(candidate_key IS NULL, '{LIST}', '{CONST}') AS election_type",
-            "coalesce(candidate_key, CAST(party_key AS string)) AS line",
-        )
+        ballot = F.when(F.col("candidate_key").isNull(), LIST).otherwise(CONST)
+        line = F.coalesce("candidate_key", F.col("party_key").cast("string"))
+        rows = rows.withColumns({"election_type": ballot, "line": line}).drop(*LINE_KEYS)
         return join_summed(rows, lines, ["election_type", "line"], VOTE_SUMS)
 
     if CONST not in election.ballots:
         return joined(votes, parties)
-    candidates = election.candidates.selectExpr(f"'{CONST}'", "cid", "party_number", "name").toDF(*parties.columns)
+    candidates = election.candidates.select(F.lit(CONST), "cid", "party_number", "name").toDF(*parties.columns)
     if fits_broadcast(lines := parties.union(candidates)):
         return joined(votes, lines)
-    for_parties = joined(votes.where("party_key IS NOT NULL"), parties)
-    return for_parties.unionByName(joined(votes.where("candidate_key IS NOT NULL"), candidates))
+    for_parties = joined(votes.where(F.col("party_key").isNotNull()), parties)
+    return for_parties.unionByName(joined(votes.where(F.col("candidate_key").isNotNull()), candidates))
 
 
 def with_party(election: Election, votes: DataFrame) -> DataFrame:
     """Keep the additive votes that have a party, with election_type, pid, candidate and the name of the `party`."""
-    names = election.parties.selectExpr("pid", "name AS party")
+    names = election.parties.select("pid", F.col("name").alias("party"))
     return join_summed(with_line(election, votes).drop("line"), names, ["pid"], VOTE_SUMS)
 
 
@@ -108,12 +108,11 @@ def unit_sums(votes: DataFrame, ballot_stats: DataFrame) -> DataFrame:
     `lowest` is the smallest single count. Uniting the facts before summing takes one small shuffle, cannot
     multiply rows as a join could, and works on streams as well.
     """
-    facts = union_all(
-        votes.selectExpr(*UNIT_KEY, "votes_received AS votes", "votes_received AS lowest"),
-        _measures(ballot_stats).withColumn("lowest", F.least(*MEASURES)),
-    )
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("votes", *MEASURES))
-    return facts.where("location_key IS NOT NULL").groupBy(*UNIT_KEY).agg(*sums, F.min("lowest").alias("lowest"))
+    scores = votes.select(*UNIT_KEY, F.col("votes_received").alias("votes"), F.col("votes_received").alias("lowest"))
+    accounting = _measures(ballot_stats).withColumn("lowest", F.least(*MEASURES))
+    facts = scores.unionByName(accounting, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in ("votes", *MEASURES))
+    return facts.where(F.col("location_key").isNotNull()).groupBy(*UNIT_KEY).agg(*sums, F.min("lowest").alias("lowest"))
 
 
 def located_unit_sums(election: Election) -> DataFrame:

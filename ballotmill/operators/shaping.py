@@ -1,7 +1,6 @@
 """Small reshaping steps that many operators share."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,6 @@ from pyspark.sql import functions as F
 from ballotmill.functions.text import text_array
 
 
-def union_all(*tables: DataFrame) -> DataFrame:
-    """Union by column name; a column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
     """A generator that gives each row once per variant. A variant maps new columns to expressions or constants."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in variant.items())) for variant in variants)
@@ -44,4 +38,4 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     use. The output of a generator cannot be copied that way, and passing through one needs no shuffle.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

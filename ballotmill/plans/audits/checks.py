@@ -1,11 +1,13 @@
 """What does not add up, is missing or is doubled in the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotmill.election import EVERYTHING, Selection
 from ballotmill.operators.audits import lineage, namesakes, progress, reconciliation, sampling
 from ballotmill.plans.inputs import inspected_new_files, ocr_responses, open_election
-from ballotmill.sources.tables import read_table
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 
 
 def reconcile_by_level(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -25,7 +27,7 @@ def cross_ballot_turnout_gaps(spark: SparkSession, data_dir: str, selection: Sel
 
 def missing_unit_files(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Which of its four files each stored unit lacks, and whether a sound one is waiting to be loaded."""
-    loadable = inspected_new_files(spark, data_dir).where("error IS NULL")
+    loadable = inspected_new_files(spark, data_dir).where(F.col("error").isNull())
     return lineage.missing_files(open_election(spark, data_dir, selection), loadable)
 
 
@@ -51,11 +53,13 @@ def candidate_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_form_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many forms of each constituency and ballot wait at each stage between scan and store."""
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
     stages = progress.form_stages(
-        read_table(spark, data_dir, "form_scans"),
+        form_scans,
         ocr_responses(spark, data_dir),
-        read_table(spark, data_dir, "form_entries"),
-        inspected_new_files(spark, data_dir).where("error IS NULL"),
+        raw_entries,
+        inspected_new_files(spark, data_dir).where(F.col("error").isNull()),
         open_election(spark, data_dir),
     )
     return progress.stage_counts(stages)

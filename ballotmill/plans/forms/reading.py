@@ -8,48 +8,47 @@ from ballotmill.jobs.ingest import load_new_files
 from ballotmill.operators.forms import coverage, extraction, replies, scans
 from ballotmill.operators.results.totals import located_votes, with_party
 from ballotmill.plans.inputs import ocr_responses
+from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.file_tree import FileTree
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Snapshot
-from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import checkpoint, new_folder
 
-_DIGITIZED = (
-    "form_id",
-    "header_counts",
-    "scores",
-    "CAST(recovered AS int) AS recovered",
-    "CAST(mismatches AS int) AS mismatches",
-    "verdict",
-)
-
 
 def _forms_with_pages(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
-    chosen = scans.chosen_forms(read_table(spark, data_dir, "form_scans"))
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    chosen = scans.chosen_forms(form_scans)
     return extraction.with_pages(chosen, replies.latest_readings(replies.decode_replies(responses)))
 
 
 def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *templates: str) -> Snapshot:
     out_dir = out_dir or new_folder(spark, "digitized")
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
     return digitize_forms(
-        read_table(spark, data_dir, "form_scans"),
+        form_scans,
         ocr_responses(spark, data_dir),
         csv_dir=f"{out_dir}/csv",
         report_dir=f"{out_dir}/report",
-        **{name: read_table(spark, data_dir, name) for name in templates},
+        **{
+            name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+            for name in templates
+        },
     )
 
 
 def catalog_form_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scanned form with its unit and ballot, and whether it is the scan chosen for them."""
-    return scans.catalog_scans(read_table(spark, data_dir, "form_scans"))
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    return scans.catalog_scans(form_scans)
 
 
 def prepare_form_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the counted pages of chosen forms as black-and-white images for OCR, and describe each."""
-    report = prepare_pages(read_table(spark, data_dir, "form_scans"), out_dir or new_folder(spark, "pages"))
-    return report.read("pages").selectExpr(
-        "form_id", "page_no", "problem IS NULL AS usable", "height", "width", "black_pixels"
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    report = prepare_pages(form_scans, out_dir or new_folder(spark, "pages"))
+    return report.read("pages").select(
+        "form_id", "page_no", F.col("problem").isNull().alias("usable"), "height", "width", "black_pixels"
     )
 
 
@@ -69,12 +68,15 @@ def failed_ocr_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_reread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The needed pages that must go to OCR again, and why."""
     forms = checkpoint(_forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir)))
-    return coverage.pages_to_reread(forms, read_table(spark, data_dir, "ocr_responses"))
+    all_responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(
+        literal_path(f"{data_dir}/ocr_responses.parquet")
+    )
+    return coverage.pages_to_reread(forms, all_responses)
 
 
 def extract_header_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight ballot-accounting counts of each form's first page, in digits and in words."""
-    forms = _forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir).where("page_no = 1"))
+    forms = _forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir).where(F.col("page_no") == 1))
     return extraction.header_counts(forms).select("form_id", "slot", "digit", "word", "phrases")
 
 
@@ -86,20 +88,41 @@ def extract_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line printed on a chosen form, with its last reading on any page."""
     forms = _forms_with_pages(spark, data_dir, ocr_responses(spark, data_dir))
-    lines = extraction.template_lines(forms, *(read_table(spark, data_dir, name) for name in ("parties", "rosters")))
+    parties = spark.read.schema(SCHEMAS["parties"]).parquet(literal_path(f"{data_dir}/parties.parquet"))
+    rosters = spark.read.schema(SCHEMAS["rosters"]).parquet(literal_path(f"{data_dir}/rosters.parquet"))
+    lines = extraction.template_lines(forms, parties, rosters)
     return extraction.assemble_scores(lines.drop("unit_folder", "election_type"), extraction.score_rows(forms))
 
 
 def digitize_list_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract, validate and export every fully read party-list form. One row per form."""
     forms = _digitize(spark, data_dir, out_dir, "parties").read("forms")
-    return forms.selectExpr(*_DIGITIZED, "check_path", "score_path")
+    return forms.select(
+        "form_id",
+        "header_counts",
+        "scores",
+        F.col("recovered").cast("int").alias("recovered"),
+        F.col("mismatches").cast("int").alias("mismatches"),
+        "verdict",
+        "check_path",
+        "score_path",
+    )
 
 
 def digitize_constituency_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract, validate and export every read constituency form that has a roster. One row per form."""
     forms = _digitize(spark, data_dir, out_dir, "rosters").read("forms")
-    return forms.selectExpr(*_DIGITIZED, "suggested_valid", "check_path", "score_path")
+    return forms.select(
+        "form_id",
+        "header_counts",
+        "scores",
+        F.col("recovered").cast("int").alias("recovered"),
+        F.col("mismatches").cast("int").alias("mismatches"),
+        "verdict",
+        "suggested_valid",
+        "check_path",
+        "score_path",
+    )
 
 
 def forms_to_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Checks on the counts already read from forms, and their export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotmill.jobs.forms import export_forms, validate_entries
 from ballotmill.operators.forms import entries, findings, verdicts
 from ballotmill.plans.inputs import checked_entries, form_entries, settled_entries
-from ballotmill.sources.tables import read_table
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import BALLOTS, CONST, LIST
 
@@ -14,12 +16,14 @@ _DIAGNOSIS = ("unit_folder", "total", "valid", "expected_valid", "header_ok", "t
 
 def correct_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct number word with its corrected spelling and its value."""
-    return entries.correct_words(read_table(spark, data_dir, "form_entries").select("word").dropna().distinct())
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
+    return entries.correct_words(raw_entries.select("word").dropna().distinct())
 
 
 def frequent_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misspellings behind at least 1% of all misspelled words: candidates for the known fixes."""
-    return entries.frequent_misspellings(read_table(spark, data_dir, "form_entries"))
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
+    return entries.frequent_misspellings(raw_entries)
 
 
 def recover_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +33,19 @@ def recover_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive counts whose corrected word is not the standard spelling of their digits."""
-    differing = checked_entries(spark, data_dir).where("word_differs")
-    return differing.selectExpr("entry_id", "final_count", "coalesce(corrected, '') AS corrected_word", "expected_word")
+    differing = checked_entries(spark, data_dir).where(F.col("word_differs"))
+    return differing.select(
+        "entry_id", "final_count", F.coalesce("corrected", F.lit("")).alias("corrected_word"), "expected_word"
+    )
 
 
 def cross_check_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry classed as ok, recovered, unreadable or in conflict, by the values of its digits and its word."""
-    return entries.cross_check(checked_entries(spark, data_dir)).selectExpr(
-        "entry_id", "status", "mismatch", "IF(status = 'conflict', expected_word, NULL) AS expected_word"
+    return entries.cross_check(checked_entries(spark, data_dir)).select(
+        "entry_id",
+        "status",
+        "mismatch",
+        F.when(F.col("status") == "conflict", F.col("expected_word")).alias("expected_word"),
     )
 
 

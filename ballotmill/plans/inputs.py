@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.operators.forms.entries import check_entries, settle_counts, with_digits
 from ballotmill.operators.loading.inspection import inspect_files, new_files
-from ballotmill.schemas import STORE_TABLES
+from ballotmill.schemas import SCHEMAS, STORE_TABLES
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store
-from ballotmill.sources.tables import read_table, spread
+from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder
 
 
@@ -23,12 +24,15 @@ def open_election(spark: SparkSession, data_dir: str, selection: Selection = EVE
 
 def ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored replies, dealt out for decoding."""
-    return spread(read_table(spark, data_dir, "ocr_responses"), "response_id")
+    all_responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(
+        literal_path(f"{data_dir}/ocr_responses.parquet")
+    )
+    return spread(all_responses, "response_id")
 
 
 def form_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:
     """The entries as read; of the given ballots only, if any are named."""
-    entries = read_table(spark, data_dir, "form_entries")
+    entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
     if ballots:
         entries = entries.where(F.col("election_type").isin(*ballots))
     return spread(entries, F.shiftright("entry_id", 10))
@@ -36,7 +40,8 @@ def form_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame
 
 def tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed tally files, dealt out for parsing."""
-    return spread(read_table(spark, data_dir, "tally_files"), "file_path")
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    return spread(packed, "file_path")
 
 
 def settled_entries(spark: SparkSession, data_dir: str, *ballots: str) -> DataFrame:

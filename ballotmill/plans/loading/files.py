@@ -8,15 +8,20 @@ from ballotmill.functions.text import trim
 from ballotmill.operators.loading import facts, inspection, names, records
 from ballotmill.operators.loading.party_names import resolve_parties
 from ballotmill.plans.inputs import inspected_new_files, open_election, tally_files
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.table_set import TableSet
-from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import checkpoint, new_folder
 from ballotmill.vocabulary import CHECK, SCORES
 
 
 def parse_tally_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geography, location key, ballot and kind of every tally file whose name parses."""
-    parsed = names.with_name_fields(names.csv_files(read_table(spark, data_dir, "tally_files"))).where("name_parses")
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    parsed = (
+        names.with_name_fields(names.csv_files(packed))
+        .where(F.col("name_parses"))
+    )
     return parsed.select("file_path", *LEVELS, "election_type", "file_kind", "location_type", "lid")
 
 
@@ -32,7 +37,8 @@ def triage_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     log = TableSet(spark, out_dir or new_folder(spark, "triage")).begin()
     log.append("load_failures", inspection.failure_log(inspected))
     log.commit()
-    listing, ledger = read_table(spark, data_dir, "tally_files"), open_election(spark, data_dir).ledger
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    listing, ledger = packed, open_election(spark, data_dir).ledger
     return inspection.load_outcomes(listing, ledger, inspection.without_duplicates(inspected))
 
 
@@ -50,5 +56,6 @@ def resolve_party_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every party name typed beside a candidate, how often it occurs, and the party that it resolves to."""
     typed = read_tally_rows(spark, data_dir).select(trim("candidate_party").alias("party_text")).dropna()
     texts = checkpoint(typed.groupBy("party_text").agg(F.count("*").alias("records")))
-    resolved = resolve_parties(texts, read_table(spark, data_dir, "parties"))
+    parties = spark.read.schema(SCHEMAS["parties"]).parquet(literal_path(f"{data_dir}/parties.parquet"))
+    resolved = resolve_parties(texts, parties)
     return texts.join(resolved, "party_text", "left").fillna({"matched_by": "none"})

@@ -3,6 +3,8 @@
 The store is made at `out_dir` and adopts the tables of `data_dir` where they lie; those are never changed.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,17 @@ from ballotmill.functions.paths import base_name
 from ballotmill.jobs import ingest, maintenance, totals
 from ballotmill.jobs.commands import StoreConfig, run_store_command
 from ballotmill.operators.loading import summaries
-from ballotmill.operators.shaping import union_all
 from ballotmill.plans.inputs import adopting_store
+from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.file_tree import PackedFiles
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store
-from ballotmill.sources.tables import read_table, table_path
 from ballotmill.sources.workspace import checkpoint, new_folder
 
 
 def _packed(spark: SparkSession, data_dir: str) -> PackedFiles:
-    return PackedFiles(read_table(spark, data_dir, "tally_files"))
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    return PackedFiles(packed)
 
 
 def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def init_election_store(spark: SparkSession, data_dir: str, out_dir: str | None
         store.initialise()
         sizes = summaries.table_sizes(store.election()).withColumnRenamed("rows", "row_count")
         reports.append(sizes.select(F.lit(name).alias("store"), "table_name", created, "row_count"))
-    return union_all(*reports)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
 
 
 def ingest_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +77,8 @@ def delete_source_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Remove from the store all that was loaded under the names of the tally files. One row per table."""
     store = adopting_store(spark, data_dir, out_dir)
     before = store.election()
-    maintenance.delete_files(store, read_table(spark, data_dir, "tally_files").select(base_name("file_path")))
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    maintenance.delete_files(store, packed.select(base_name("file_path")))
     return summaries.table_changes(before, store.election())
 
 
@@ -86,8 +90,10 @@ def reload_corrected_files(spark: SparkSession, data_dir: str, out_dir: str | No
         corrections = checkpoint(reload.accepted.select("filename", "file_path"))
         reload.finish(replacing=True)
     for when, election in {"old": before, "new": store.election()}.items():
-        corrections = summaries.with_fact_totals(corrections, "filename", election, "source_file").selectExpr(
-            *corrections.columns, f"stats_rows + vote_rows AS {when}_rows", f"valid_ballots + votes AS {when}_total"
+        corrections = summaries.with_fact_totals(corrections, "filename", election, "source_file").select(
+            *corrections.columns,
+            (F.col("stats_rows") + F.col("vote_rows")).alias(f"{when}_rows"),
+            (F.col("valid_ballots") + F.col("votes")).alias(f"{when}_total"),
         )
     return corrections.select("filename", "file_path", "old_rows", "new_rows", "old_total", "new_total")
 
@@ -95,10 +101,10 @@ def reload_corrected_files(spark: SparkSession, data_dir: str, out_dir: str | No
 def relink_candidate_parties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair partyless candidates from all score files. One row per candidate."""
     store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties"))
-    orphans = store.read("candidates").selectExpr("cid", "party_number IS NULL AS was_partyless")
+    orphans = store.read("candidates").select("cid", F.col("party_number").isNull().alias("was_partyless"))
     after = maintenance.relink_candidates(store, _packed(spark, data_dir)).read("candidates")
-    return after.join(orphans, "cid").selectExpr(
-        "cid", "party_number", "was_partyless AND isnotnull(party_number) AS relinked"
+    return after.join(orphans, "cid").select(
+        "cid", "party_number", (F.col("was_partyless") & F.col("party_number").isNotNull()).alias("relinked")
     )
 
 
@@ -123,12 +129,14 @@ def upsert_parties(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def upsert_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the candidates that new files mention, and fill missing parties. Returns all, each with its `action`."""
     store = adopting_store(spark, data_dir, out_dir, ("candidates", "parties", "processed_files"))
-    before = store.read("candidates").selectExpr("cid", "cid AS stored_cid", "party_number AS stored_party")
+    before = store.read("candidates").select(
+        "cid", F.col("cid").alias("stored_cid"), F.col("party_number").alias("stored_party")
+    )
     with ingest.begin_load(store, _packed(spark, data_dir)) as load:
         load.write_parties_and_candidates()
     action = (
         F.when(F.isnull("stored_cid"), "inserted")
-        .when(F.expr("party_number <=> stored_party"), "kept")
+        .when(F.col("party_number").eqNullSafe(F.col("stored_party")), "kept")
         .otherwise("filled")
     )
     after = load.commit().read("candidates").join(before, "cid", "left")
@@ -138,8 +146,9 @@ def upsert_candidates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def run_store_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A day of store upkeep: init, load, delete one file, relink, load again. One row per call with the table sizes."""
     store = adopting_store(spark, data_dir, out_dir)
-    config = StoreConfig(store.folder.path, table_path(data_dir, "tally_files"))
-    names = read_table(spark, data_dir, "tally_files").select(base_name("file_path").alias("filename"))
+    config = StoreConfig(store.folder.path, f"{data_dir}/tally_files.parquet")
+    packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
+    names = packed.select(base_name("file_path").alias("filename"))
     loaded_before = names.join(store.read("processed_files"), "filename", "left_semi").agg(F.min("filename")).first()[0]
     calls = (
         {"init": True, "fix_parties": True},
@@ -153,7 +162,7 @@ def run_store_commands(spark: SparkSession, data_dir: str, out_dir: str | None =
         action = run_store_command(spark, config, **options)
         status = summaries.store_status(store.election())
         reports.append(status.select(F.lit(call_no).alias("call_no"), F.lit(action).alias("action"), "*"))
-    return union_all(*reports)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
 
 
 def refresh_published_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

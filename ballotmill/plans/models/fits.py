@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotmill.election import EVERYTHING, Selection
 from ballotmill.operators.models import misreads, profiles, transfers, turnout, word_values
 from ballotmill.plans.inputs import checked_entries, open_election
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.table_set import TableSet
-from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def predict_misread_entries(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def learn_word_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The count that each garbled number word most likely stands for."""
-    predicted = word_values.predict_word_values(read_table(spark, data_dir, "form_entries"))
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
+    predicted = word_values.predict_word_values(raw_entries)
     return _published(predicted, word_values.word_value_quality, out_dir)
 
 

@@ -9,13 +9,13 @@ from ballotmill.jobs.publish import VIEWS, publish_maps, publish_views
 from ballotmill.operators.results import maps, regions
 from ballotmill.plans.inputs import open_election
 from ballotmill.plans.results.turnout import STANDARD_FILTERS
-from ballotmill.sources.tables import read_coordinate_sheet, table_path
+from ballotmill.sources.tables import read_coordinate_sheet
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import PLACE
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_coordinate_sheet(spark, table_path(data_dir, "coordinates"))
+    return read_coordinate_sheet(spark, f"{data_dir}/coordinates.parquet")
 
 
 def load_coordinate_sheet(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

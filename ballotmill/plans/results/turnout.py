@@ -1,6 +1,7 @@
 """Ballots, turnout and abstention."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from ballotmill.election import EVERYTHING, Election, Filters, Selection
 from ballotmill.jobs.publish import publish_overview
 from ballotmill.operators.results import abstention, ballots, estimates, levels, overview
 from ballotmill.operators.results.totals import ballot_sums
-from ballotmill.operators.shaping import union_all
 from ballotmill.plans.inputs import open_election
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, DOMESTIC, OUTSIDE, PLACE
@@ -98,7 +98,7 @@ def top_outside_sets(spark: SparkSession, data_dir: str, selection: Selection =
     """Each province's ten outside counting sets with most blank ballots."""
     outside = open_election(spark, data_dir, selection).where(location_type=[OUTSIDE])
     top = abstention.top_units(outside, ["province"], ["blank"])
-    return top.selectExpr("province", "election_type", "position", "unit", "amount AS blanks")
+    return top.select("province", "election_type", "position", "unit", F.col("amount").alias("blanks"))
 
 
 def top_subdistricts_per_unit(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -122,7 +122,8 @@ def drill_down_abstention(spark: SparkSession, data_dir: str, selection: Selecti
     election = open_election(spark, data_dir, selection)
     filter_sets = {"selection": {}} if any(selection.filters.values()) else _typical_drill_downs(election)
     rankings = {name: abstention.drill_down(election.where(**filters)) for name, filters in filter_sets.items()}
-    return union_all(*(ranking.select(F.lit(name).alias("filter_name"), "*") for name, ranking in rankings.items()))
+    labelled = (ranking.select(F.lit(name).alias("filter_name"), "*") for name, ranking in rankings.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def _typical_drill_downs(election: Election) -> dict[str, Filters]:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.operators.loading.summaries import with_fact_totals
 from ballotmill.plans.inputs import adopting_store, open_election
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.table_set import TableSet
-from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import new_folder
 from ballotmill.streaming import live
 from ballotmill.streaming.arrivals import replay
@@ -59,6 +60,9 @@ def stream_ocr_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_form_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each form's verdict as soon as its pages are all back from OCR, and again when one is reread."""
     verdicts = live.FormVerdicts(spark, _unused(spark, out_dir))
-    static = {name: read_table(spark, data_dir, name) for name in ("form_scans", "parties", "rosters")}
+    static = {
+        name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+        for name in ("form_scans", "parties", "rosters")
+    }
     replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
     return verdicts.read()

@@ -83,12 +83,12 @@ class FileTree:
         if not self._folder.exists():
             raise FileNotFoundError(f"the folder {self._folder.path} does not exist")
         saved, levels = work_dir or new_folder(self._spark, "listing"), []
-        folders = self._spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
-        while not levels or not levels[-1].where("is_folder").isEmpty():
+        folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+        while not levels or not levels[-1].where(F.col("is_folder")).isEmpty():
             entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)
             levels.append(written(entries, f"{saved}/{len(levels)}"))
-            folders = levels[-1].where("is_folder").repartition(self._tasks, "file_path")
-        files = reduce(lambda upper, lower: upper.union(lower), levels).where("NOT is_folder").drop("is_folder")
+            folders = levels[-1].where(F.col("is_folder")).repartition(self._tasks, "file_path")
+        files = reduce(lambda upper, lower: upper.union(lower), levels).where(~F.col("is_folder")).drop("is_folder")
         packed = self._packed.read("files")
         return files.join(packed, "file_path", "left_anti").unionByName(packed, allowMissingColumns=True)
 
@@ -107,11 +107,11 @@ class FileTree:
         schema = StructType([StructField(field.name, field.dataType) for field in files.schema])
         files = files.repartition(self._tasks, "file_path").mapInArrow(partial(_store, self._folder.path), schema)
         files = checkpoint(files).withColumn("packed", F.isnotnull("content"))
-        if (some_refused := not files.where("packed").isEmpty()) or self._packed.exists():
+        if (some_refused := not files.where(F.col("packed")).isEmpty()) or self._packed.exists():
             change = self._packed.begin()
             change.remove("files", "file_path", files.select("file_path"))
             if some_refused:
-                change.append("files", files.where("packed").withColumn("modified_at", F.now()))
+                change.append("files", files.where(F.col("packed")).withColumn("modified_at", F.now()))
             change.commit()
         return files.drop("content")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotmill.election import Election
 from ballotmill.schemas import SCHEMAS, STORE_TABLES
 from ballotmill.sources.table_set import TableSet
-from ballotmill.sources.tables import empty_table, table_path
+from ballotmill.sources.tables import empty_table
 from ballotmill.vocabulary import BALLOTS
 
 FACTS = ("ballot_stats", "votes")
@@ -55,7 +55,7 @@ class Store(TableSet):
         for name in names:
             if name in change.base.parts:
                 raise FileExistsError(f"the store at {self.folder.path} already has a table {name}")
-            change.adopt(name, table_path(data_dir, name))
+            change.adopt(name, f"{data_dir}/{name}.parquet")
         change.commit()
         return self
 

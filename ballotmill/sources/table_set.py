@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotmill.sources.filesystem import Folder, literal_path, path_of_uri
-from ballotmill.sources.tables import conformed, empty_table
+from ballotmill.sources.tables import empty_table
 from ballotmill.sources.workspace import run_together
 
 _OWN = "./"
@@ -142,7 +142,8 @@ class Change:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, for later steps to read."""
         if name in self.base.tables.schemas:
-            rows = conformed(rows, self.base.tables.schemas[name])
+            schema = self.base.tables.schemas[name]
+            rows = rows.select(*(F.col(column.name).cast(column.dataType.simpleString()) for column in schema))
         part = f"{_OWN}{name}/{uuid4().hex}"
         self.base.tables.write_part(name, rows, self.base.path_of(part))
         rows = Snapshot(self.base.tables, schemas={name: rows.schema}).read_parts(name, [part])

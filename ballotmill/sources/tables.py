@@ -1,21 +1,13 @@
 """Parquet tables under their explicit schemas."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import literal_path
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
-
-
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal a freshly read table out to all cores if it has too few splits for the costly work ahead.
 
@@ -28,13 +20,8 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins against it cost nothing."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
-    return spark.sql(f"VALUES ({nulls}) LIMIT 0").toDF(*schema.names)
-
-
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order and of its types."""
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def read_coordinate_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -46,5 +33,5 @@ def read_coordinate_sheet(spark: SparkSession, path: str) -> DataFrame:
         sheet = spark.read.parquet(literal_path(path))
     if len(sheet.columns) != len(schema):
         raise ValueError(f"{path} has {len(sheet.columns)} columns; expected {', '.join(schema.names)}")
-    casts = (f"TRY_CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return sheet.toDF(*schema.names).selectExpr(*casts)
+    casts = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema)
+    return sheet.toDF(*schema.names).select(*casts)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import literal_path
-from ballotmill.sources.tables import read_table
 from ballotmill.sources.workspace import scratch_folder
 
 DELIVERIES = 3
@@ -33,7 +32,9 @@ def replay(
     The job runs after each delivery, stops, and continues from its checkpoint. Rows are dealt to the
     deliveries in turn, unless they are to come `in_order_of` a timestamp column.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables = {
+        name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet")) for name in names
+    }
     splits = sum(rows.rdd.getNumPartitions() for rows in tables.values())
     folder = scratch_folder(spark)
     with folder as root:

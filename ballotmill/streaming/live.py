@@ -105,15 +105,15 @@ class FormVerdicts(ResultTable):
             with scratch_folder(readings.sparkSession) as scratch:
                 readings = written(readings, f"{scratch}/readings")
                 forms = coverage.form_readiness(extraction.with_pages(chosen, readings, "inner"), rosters)
-                ready = written(forms.where("problem IS NULL"), f"{scratch}/ready")
+                ready = written(forms.where(F.col("problem").isNull()), f"{scratch}/ready")
                 checked = entries.check_entries(extraction.extract_entries(ready, parties, rosters))
                 judged = verdicts.diagnose_forms(checked, ["form_id", "election_type"])
                 completion = ready.select("form_id", F.array_max("pages.answered_at").alias("completed_at"))
                 columns = ("form_id", "election_type", "total", "valid", "verdict", "completed_at")
                 self.upsert(judged.join(completion, "form_id").select(*columns), batch_id)
 
-        pages = replies.decode_replies(responses).where("outcome = 'ok'")
+        pages = replies.decode_replies(responses).where(F.col("outcome") == "ok")
         pages = pages.join(chosen.select("form_id", "election_type", "needed_pages"), "form_id")
-        pages = extraction.parse_pages(pages.where("page_no <= needed_pages"))
+        pages = extraction.parse_pages(pages.where(F.col("page_no") <= F.col("needed_pages")))
         readings = replies.latest_readings(pages, extraction.PARSED_CONTENT)
         return start_batches(readings, diagnose, self.checkpoint_dir, every)

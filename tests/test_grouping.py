@@ -22,7 +22,11 @@ def many_tasks(settings):
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
-    return spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key", "id * 7919 % 13 AS amount")
+    return spark.range(6000).select(
+        "id",
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key"),
+        (F.col("id") * 7919 % 13).alias("amount"),
+    )
 
 
 def largest_task_share(rows):
@@ -48,7 +52,7 @@ def connected(nodes, links):
 
 
 def test_numbering_equals_a_window(skewed):
-    rows, order = skewed.withColumn("key", F.expr("nullif(key, 0)")), [F.desc("amount"), "id"]
+    rows, order = skewed.withColumn("key", F.nullif("key", F.lit(0))), [F.desc("amount"), "id"]
     expected = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert_same_rows(grouping.numbered(rows, ["key"], order), rows_of(expected))
 
@@ -72,14 +76,16 @@ def test_facts_are_collapsed_only_for_a_dimension_too_large_to_broadcast(spark,
 
 def test_the_size_check_sees_through_filters_and_compression(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    assert joining.fits_broadcast(spark.range(10**6).where("id < 10"))
-    assert not joining.fits_broadcast(spark.range(20).selectExpr("repeat(string(id), 10000) AS text"))
+    assert joining.fits_broadcast(spark.range(10**6).where(F.col("id") < 10))
+    assert not joining.fits_broadcast(
+        spark.range(20).select(F.repeat(F.col("id").cast("string"), F.lit(10000)).alias("text"))
+    )
 
 
 @pytest.mark.parametrize("value", ["binary(repeat('x', {}))", "sequence(0, {})", "struct(id, repeat('x', {}))"])
 def test_the_size_check_measures_binary_and_nested_values(spark, settings, value):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    small, large = (spark.range(20).selectExpr(f"{value.format(size)} AS value") for size in (3, 10_000))
+    small, large = (spark.range(20).select(F.col(value.format(size)).alias("value")) for size in (3, 10_000))
     assert joining.fits_broadcast(small) and not joining.fits_broadcast(large)
 
 
@@ -88,7 +94,9 @@ def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, settings)
     stored, small, large = spark.range(10_000), spark.range(9_998, 10_002), spark.range(5_000, 10_002)
     assert values_of(joining.narrowed_to(stored, small), "id") == [9_998, 9_999]
     assert joining.narrowed_to(stored, large) is stored
-    assert all(values_of(joining.not_in(batch, stored, "id"), "id") == [10_000, 10_001] for batch in (small, large))
+    for batch in (small, large):
+        known = joining.narrowed_to(stored.select("id"), batch.select("id"))
+        assert values_of(batch.join(known, "id", "left_anti"), "id") == [10_000, 10_001]
 
 
 def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
@@ -97,8 +105,10 @@ def test_a_lookup_in_an_aggregate_lets_the_hot_key_be_split(skewed, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
     rows = skewed.repartition(8, "id")
     totals = skewed.groupBy("key").count()
-    assert largest_task_share(rows.join(totals, "key", "left").where("count > 0 OR id < 0")) > 0.33
-    assert largest_task_share(joining.looked_up(rows, totals, ["key"]).where("count > 0 OR id < 0")) < 0.2
+    assert largest_task_share(rows.join(totals, "key", "left").where((F.col("count") > 0) | (F.col("id") < 0))) > 0.33
+    assert largest_task_share(
+        joining.looked_up(rows, totals, ["key"]).where((F.col("count") > 0) | (F.col("id") < 0))
+    ) < 0.2
 
 
 @pytest.mark.parametrize("links_per_task", [400, 1_000_000])

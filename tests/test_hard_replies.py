@@ -1,6 +1,7 @@
 """OCR replies at the edges of JSON and HTML, against results written out by hand, at rest and as streams."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill.plans.forms import reading
 from ballotmill.plans.streams import replays
@@ -26,7 +27,7 @@ def hard_dir(tmp_path_factory):
 
 
 def test_bodies(spark, hard_dir):
-    decoded = reading.decode_ocr_responses(spark, hard_dir).where("form_id = 0")
+    decoded = reading.decode_ocr_responses(spark, hard_dir).where(F.col("form_id") == 0)
     assert [row[1:] for row in values_of(decoded, "response_id", "outcome", "page_text")] == list(HARD_BODIES.values())
 
 

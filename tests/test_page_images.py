@@ -5,6 +5,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ballotmill.plans.forms.reading import prepare_form_pages
 from ballotmill.sources.table_set import TableSet
@@ -55,5 +56,5 @@ def test_prepared_pages_equal_a_direct_convolution(spark, data_dir, tables, tmp_
         key: [False, None, None, None] if w is None else [True, *w.shape, int((~w).sum())] for key, w in images.items()
     }
     assert_same_rows(result, [dict(zip(result.columns, [*key, *values])) for key, values in figures.items()])
-    for page in rows_of(TableSet(spark, str(tmp_path)).read("pages").where("problem IS NULL")):
+    for page in rows_of(TableSet(spark, str(tmp_path)).read("pages").where(F.col("problem").isNull())):
         assert np.array_equal(decoded_png(page["png"]), images[page["form_id"], page["page_no"]])

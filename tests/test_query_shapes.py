@@ -10,7 +10,8 @@ from ballotmill.operators.joining import fits_broadcast
 from ballotmill.operators.results.rankings import top_results
 from ballotmill.operators.results.totals import vote_lines, with_line
 from ballotmill.plans.catalog import all_plans
-from ballotmill.sources.tables import read_table
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.vocabulary import LIST
 
 PLANS = all_plans()
@@ -64,7 +65,8 @@ def test_list_votes_are_not_shuffled_when_only_the_candidates_are_too_many(spark
 
 
 def test_raw_pixels_are_never_shuffled(spark, sample_dir, explained):
-    plan = explained(prepared_pages(read_table(spark, sample_dir, "form_scans")))
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{sample_dir}/form_scans.parquet"))
+    plan = explained(prepared_pages(form_scans))
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and not any(re.search(r"\b(pixels|rasters)#", columns) for columns in shuffled)
 

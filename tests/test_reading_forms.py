@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill.plans.forms import reading
 from ballotmill.sources.table_set import TableSet
@@ -25,7 +26,7 @@ def test_failed_replies_are_listed_once(spark, data_dir, tables):
 
 
 def test_failed_results_keep_their_messages(spark, awkward_dir):
-    partly_failed = reading.failed_ocr_replies(spark, awkward_dir).where("outcome = 'ok'")
+    partly_failed = reading.failed_ocr_replies(spark, awkward_dir).where(F.col("outcome") == "ok")
     assert values_of(partly_failed.select("errors").distinct(), "errors") == [["p.jpg: too blurred"]]
 
 

@@ -1,6 +1,7 @@
 """Results under filters, on a small election worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill import Election
 from ballotmill.jobs.publish import publish_maps, publish_overview
@@ -98,4 +99,4 @@ def test_published_side_tables(spark, election, tmp_path):
     assert values_of(site.read("top_results").where(country), "party") == ["B"]
     assert values_of(site.read("ballot_split").where(country), "ballots") == [23, 42, 685]
     assert values_of(site.read("centers"), "lat", "lon") == [(11, 100.5)] * 6
-    assert site.read("coverage").where("layer = 'winner'").first()[2:] == (4, 2, 3, 2, 1)
+    assert site.read("coverage").where(F.col("layer") == "winner").first()[2:] == (4, 2, 3, 2, 1)

@@ -6,6 +6,7 @@ It has both ballots, a tied race, a winner without a party, a file loaded twice
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotmill import Election, Selection
 from ballotmill.__main__ import main
@@ -241,7 +242,10 @@ def test_unit_rankings_ignore_the_unit_filter_and_no_other(spark, worked_dir):
     filters = {"unit": ["2"], "area": ["1"], "subdistrict": ["North", "North ", "South"]}
     ranked = top_units(Election.from_folder(spark, worked_dir).where(LIST, **filters).at_places(), measures=["no_show"])
     assert values_of(ranked, "position", "unit") == [(1, "10"), (2, "2")]
-    drilled = PLANS["drill_down_abstention"](spark, worked_dir, Selection(CONST, filters)).where("measure = 'blank'")
+    drilled = (
+        PLANS["drill_down_abstention"](spark, worked_dir, Selection(CONST, filters))
+        .where(F.col("measure") == "blank")
+    )
     assert values_of(drilled, "position", "label", "amount") == [(1, "2", 4), (2, "10", 2)]
 
 
