@@ -20,7 +20,7 @@ from itertools import batched, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,6 +28,7 @@ from ballotmill.llm.blocks import Batches, run_starts
 from ballotmill.llm.skew import HotKeys, with_group_minimum, with_lookup
 from ballotmill.llm.staging import shuffle_partitions, staged
 from ballotmill.operators.components import connected_components, lowest_connected
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 CELL_VECTORS = 512
@@ -249,3 +250,9 @@ def _search_tile(plan: Calibration, tile: pa.RecordBatch) -> Batches:
         links = (np.bincount(a, copies[b], len(units)) + np.bincount(b, copies[a], len(units))).astype(np.int64)
         roots = tile["node"].take(lowest_connected(a, b, len(units)))
         yield pa.record_batch({"node": tile["node"], "links": links, "root": roots}).filter(links > 0)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.95 or more."""
+    embeddings = spark.read.parquet(literal_path(f"{data_dir}/embeddings.parquet"))
+    return near_duplicate_vectors(embeddings, threshold=0.95)

@@ -7,11 +7,12 @@ a digest only routes rows, so texts whose digests collide stay apart.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import staged, whole_row
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder
 
 SALTS = 256
@@ -83,3 +84,18 @@ def _combined(rows: DataFrame, salts: int, *carried: Column) -> DataFrame:
     salted = rows.withColumns({"salt": F.spark_partition_id() % salts, "group_size": F.lit(1)})
     salt_winners = salted.groupBy("digest", "salt", "content").agg(*merged)
     return salt_winners.repartition("digest").groupBy("digest", "content").agg(*merged)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document which of those with exactly its text stays."""
+    docs = spark.read.parquet(literal_path(f"{data_dir}/documents.parquet"))
+    return exact_duplicates(docs).withColumnRenamed("digest", "text_sha256")
+
+
+# The same result in DuckDB SQL, over views named after the tables.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""

@@ -6,13 +6,14 @@ shuffled to find the repeats. A window that a third of the corpus shares is redu
 aggregate, and salted when its occurrences learn the result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import staged, whole_row
 from ballotmill.operators.joining import looked_up
 from ballotmill.operators.shaping import evaluated_once
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 WINDOW_LINES = 3
@@ -116,3 +117,33 @@ def _merged(windows: DataFrame) -> DataFrame:
     numbered = windows.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
     bounds = F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")
     return numbered.groupBy(*_DOCUMENT, "span").agg(*bounds).drop("span")
+
+
+def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of three or more lines that occur earlier in the corpus."""
+    docs = spark.read.parquet(literal_path(f"{data_dir}/documents.parquet"))
+    return remove_repeated_lines(docs.select("doc_id", "text"))
+
+
+# The same result in DuckDB SQL, over views named after the tables.
+LINE_DEDUPLICATED_TEXTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number FROM split
+), windows AS (
+    SELECT doc_id, number, lead(number, 2) OVER w AS last, [line, lead(line) OVER w, lead(line, 2) OVER w] AS content
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW w AS (PARTITION BY doc_id ORDER BY number)
+), later AS (
+    SELECT doc_id, number, last FROM windows WHERE last IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS goes FROM later
+), rebuilt AS (
+    SELECT doc_id, count(goes) AS removed_lines,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS rest
+    FROM lines LEFT JOIN covered USING (doc_id, number) GROUP BY doc_id
+)
+SELECT doc_id, rest AS text, coalesce(removed_lines, 0) AS removed_lines FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import with_lookup
 from ballotmill.llm.staging import whole_row
 from ballotmill.operators.grouping import with_group_values
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import checkpoint
 
 CELLS_PER_TASK = 200_000
@@ -177,3 +178,29 @@ def _listed_weight(key: str, weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     listed = F.try_element_at(F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))), F.col(key))
     return F.when(F.isnull(key), float(weights.get(None, 0))).otherwise(listed if named else 0.0)
+
+
+# What marks a document as belonging to a topic. The first topic that fits counts.
+TOPIC_KEYWORDS = {
+    "legal": ("License", "license", "rights reserved"),
+    "technical": ("password", "token =", "api_key"),
+    "tabular": (" | ",),
+}
+
+
+def balanced_margins() -> dict[str, Margin]:
+    """Targets that flatten the shares of sources strongly, of languages moderately and of topics slightly."""
+    return {
+        "source": Margin("source", exponent=0.5, max_boost=1.5),
+        "lang": Margin("lang", exponent=0.7, max_boost=1.5),
+        "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS), exponent=0.95, max_boost=1.5),
+    }
+
+
+def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probability of entering a mix with the `balanced_margins`, and whether it does."""
+    docs = spark.read.parquet(literal_path(f"{data_dir}/documents.parquet"))
+    decisions = mixing_decisions(docs, balanced_margins(), word_count("text"))
+    return decisions.select(
+        "row.doc_id", "cell.*", "n_tokens", F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
+    )

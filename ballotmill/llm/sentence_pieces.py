@@ -1,21 +1,41 @@
-"""Merging symbols by a score-ordered agenda, as SentencePiece does for merge-type (BPE) vocabularies.
-
-A normalised text starts as single characters. The agenda holds every adjacent pair of symbols that is a piece of the
-vocabulary, best score first and leftmost among equals. The top pair is merged, its two new neighbour pairs join the
-agenda, and so on until it is empty. A symbol that is no piece falls back to its bytes, or to the unknown id.
-
-A long segment keeps its agenda in a heap. The agendas of short ones are rows of one matrix and advance together.
-"""
+"""From texts to SentencePiece ids and back."""
 
+import hashlib
+import os
 import struct
+from collections.abc import Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ballotmill.llm.blocks import Characters, offsets_of
-from ballotmill.llm.tokens.segments import ID
+from ballotmill.llm.blocks import (
+    ID,
+    Batches,
+    Characters,
+    SegmentEncoder,
+    blocks_of,
+    framed,
+    offsets_of,
+    strings_of,
+    whole_text,
+)
+from ballotmill.sources.filesystem import literal_path
+from ballotmill.sources.tables import spread
+
+# Merging symbols by a score-ordered agenda, as SentencePiece does for merge-type (BPE) vocabularies.
+#
+# A normalised text starts as single characters. The agenda holds every adjacent pair of symbols that is a piece of the
+# vocabulary, best score first and leftmost among equals. The top pair is merged, its two new neighbour pairs join the
+# agenda, and so on until it is empty. A symbol that is no piece falls back to its bytes, or to the unknown id.
+#
+# A long segment keeps its agenda in a heap. The agendas of short ones are rows of one matrix and advance together.
 
 SHORT_SEGMENT = 32
 
@@ -129,3 +149,101 @@ class MergeVocabulary:
         if symbol in self._ids:
             return [self._ids[symbol]]
         return [self._byte_ids[byte] for byte in symbol.encode()] if self._byte_ids else [self._unknown_id]
+
+
+# SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
+#
+# Texts are normalised by the model's own rules, cut into segments and merged by the agenda. The
+# sentencepiece library checks every block of results, and decodes.
+
+OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string", "decoded": "string"}
+
+
+def encode_pieces(
+    docs: DataFrame,
+    model_path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    add_begin: bool = True,
+    add_end: bool = True,
+    outputs: Sequence[str] = ("n_tokens", "ids"),
+    check: bool = True,
+) -> DataFrame:
+    """One row per input row: its id and the chosen `outputs`, without any shuffle.
+
+    `ids_sha256` is the hex digest of the ids as little-endian 32-bit integers, and `decoded` the text that the ids
+    decode to. With `check`, every block of texts is also encoded by the sentencepiece library, and a difference, as
+    a unigram model or user-defined symbols would cause, fails the job.
+
+    A null text is empty and gives just the begin and end ids. Ids may be null or repeated, other columns are
+    ignored, and no rows give no rows.
+    """
+    if unknown := set(outputs) - set(OUTPUTS):
+        raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")
+    rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    schema = ", ".join([f"id {rows.dtypes[0][1]}", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
+    model = Path(model_path).read_bytes()
+    vocabulary = MergeVocabulary(SentencePieceProcessor(model_proto=model))
+    encoder = partial(_encode_blocks, model, vocabulary, add_begin, add_end, tuple(outputs), check)
+    return rows.mapInArrow(encoder, schema).withColumnRenamed("id", id_column)
+
+
+def decode_pieces(rows: DataFrame, model_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+    """One row per input row: its id and the `decoded` text, which is null if the ids are null or any is no piece."""
+    model = Path(model_path).read_bytes()
+    pieces = SentencePieceProcessor(model_proto=model).piece_size()
+    known = F.when(F.forall(ids_column, lambda piece: piece.between(0, pieces - 1)), F.col(ids_column))
+    rows = rows.select(F.col(id_column).alias("id"), known.cast("array<int>").alias("ids"))
+    decoded = rows.mapInArrow(partial(_decode_batches, model), f"id {rows.dtypes[0][1]}, decoded string")
+    return decoded.withColumnRenamed("id", id_column)
+
+
+def _encode_blocks(
+    model: bytes,
+    vocabulary: MergeVocabulary,
+    add_begin: bool,
+    add_end: bool,
+    outputs: Sequence[str],
+    check: bool,
+    batches: Batches,
+) -> Batches:
+    library = SentencePieceProcessor(model_proto=model, num_threads=1)
+    segments = SegmentEncoder(vocabulary.encode_segments)
+    frame = library.bos_id() if add_begin else None, library.eos_id() if add_end else None
+    for block in blocks_of(batches, "text"):
+        texts = strings_of(block["text"])
+        characters = Characters(library.normalize(texts))
+        ids = framed(*vocabulary.with_unknowns_fused(*segments.encode(characters, vocabulary.cuts(characters))), *frame)
+        each = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+        if check:
+            _compare(block["id"], each, library.encode_as_numpy(texts, add_bos=add_begin, add_eos=add_end))
+        columns = {"id": block["id"], "n_tokens": ids.value_lengths().cast(pa.int64()), "ids": ids}
+        if "ids_sha256" in outputs:
+            columns["ids_sha256"] = [hashlib.sha256(own).hexdigest() for own in each]
+        if "decoded" in outputs:
+            columns["decoded"] = library.decode(each)
+        yield pa.record_batch(columns).select(["id", *outputs])
+
+
+def _compare(doc_ids: pa.Array, merged: list[np.ndarray], expected: list[np.ndarray]) -> None:
+    for row, (own, theirs) in enumerate(zip(merged, expected, strict=True)):
+        if own.tobytes() != theirs.tobytes():
+            raise ValueError(f"document {doc_ids[row]} is not encoded as by sentencepiece; is this a plain BPE model?")
+
+
+def _decode_batches(model: bytes, batches: Batches) -> Batches:
+    library = SentencePieceProcessor(model_proto=model, num_threads=1)
+    for batch in batches:
+        texts = [library.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch["ids"]]
+        yield pa.record_batch({"id": batch["id"], "decoded": pa.array(texts, pa.string())})
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with begin and end ids, decode it again, and give digests of both results."""
+    docs = spread(spark.read.parquet(literal_path(f"{data_dir}/documents.parquet")), "doc_id")
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = encode_pieces(docs, model, outputs=("n_tokens", "ids_sha256", "decoded"))
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -7,8 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.sources.filesystem import arrow_location
-from ballotmill.sources.workspace import written
+from ballotmill.sources.filesystem import arrow_location, literal_path
 
 _STAGE_SETTINGS = {
     # Nothing can need the shuffles behind a written table again.
@@ -30,12 +29,13 @@ def text_bytes(docs: DataFrame, text_column: str) -> int:
 
 def staged(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new table below a shared folder, release their shuffles, and read them from there."""
-    settings = rows.sparkSession.conf
+    settings, path = rows.sparkSession.conf, f"{folder}/{uuid4().hex}"
     earlier = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
         for name, value in _STAGE_SETTINGS.items():
             settings.set(name, value)
-        return written(rows, f"{folder}/{uuid4().hex}")
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
     finally:
         for name, value in earlier.items():
             settings.set(name, value)

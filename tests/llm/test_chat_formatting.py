@@ -7,10 +7,16 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from ballotmill.llm.chat.formatting import format_chats
-from ballotmill.llm.chat.readback import chat_digests
-from ballotmill.llm.chat.spans import render_incrementally
-from ballotmill.llm.chat.template import CONTROL_STRINGS, escape, parse, render, unescape
+from ballotmill.llm.chat_formatting import (
+    CONTROL_STRINGS,
+    chat_digests,
+    escape,
+    format_chats,
+    parse,
+    render,
+    render_incrementally,
+    unescape,
+)
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 

@@ -3,8 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from ballotmill.llm import plans
-from ballotmill.llm.embedding_dedup import Calibration, collision_counts, near_duplicate_vectors
+from ballotmill.llm.embedding_dedup import Calibration, collision_counts, embedding_groups, near_duplicate_vectors
 from tests.llm.corpus import components, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -25,7 +24,7 @@ def brute_force(vectors):
 def test_sample_agrees_with_brute_force(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     expected = brute_force(np.array([row["embedding"] for row in rows]))
-    assert_same_rows(plans.embedding_groups(spark, sample_dir), list(expected))
+    assert_same_rows(embedding_groups(spark, sample_dir), list(expected))
 
 
 def test_crowds_copies_and_chains_agree_with_brute_force(spark, settings):

@@ -3,9 +3,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.llm import plans
-from ballotmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from ballotmill.llm.stated_sql import EXACT_COPIES_SQL
+from ballotmill.llm.exact_dedup import EXACT_COPIES_SQL, drop_exact_duplicates, exact_copies, exact_duplicates
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -21,7 +19,7 @@ def expected(rows, digest):
 
 
 def test_sample_agrees_with_sql(spark, sample_dir):
-    result = plans.exact_copies(spark, sample_dir)
+    result = exact_copies(spark, sample_dir)
     assert_same_rows(result, sql_rows(EXACT_COPIES_SQL, sample_dir))
     assert_runs_no_python(result)
 

@@ -5,11 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from ballotmill.llm import plans
-from ballotmill.llm.jaccard import join
-from ballotmill.llm.jaccard.join import JaccardJoin
-from ballotmill.llm.jaccard.profiles import document_profiles
-from ballotmill.llm.stated_sql import JACCARD_GROUPS_SQL
+from ballotmill.llm.jaccard_join import JACCARD_GROUPS_SQL, JaccardJoin, _Search, document_profiles, jaccard_groups
 from tests.llm.corpus import DOCUMENTS, components, odd_rows, prose, smallest, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, values_of
 
@@ -40,7 +36,7 @@ def edited_families(seed):
 
 
 def test_sample_agrees_with_sql(spark, sample_dir):
-    assert_same_rows(plans.jaccard_groups(spark, sample_dir), sql_rows(JACCARD_GROUPS_SQL, sample_dir))
+    assert_same_rows(jaccard_groups(spark, sample_dir), sql_rows(JACCARD_GROUPS_SQL, sample_dir))
 
 
 @pytest.mark.parametrize(("width", "threshold", "orders"), [(4, 0.85, 3), (2, 0.6, 4), (5, 1, 1)])
@@ -80,13 +76,13 @@ def test_other_orders_rule_out_candidates_but_no_link(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verified = [], join._Search.verified
+    compared, verified = [], _Search.verified
 
     def counting(search, pairs):
         compared.append(pairs.distinct().count())
         return verified(search, pairs)
 
-    monkeypatch.setattr(join._Search, "verified", counting)
+    monkeypatch.setattr(_Search, "verified", counting)
     words = prose("base", 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]])) for n in range(1500)]
     groups = JaccardJoin().groups(spark.createDataFrame(rows, DOCUMENTS))

@@ -3,9 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.llm import plans
-from ballotmill.llm.line_dedup import remove_repeated_lines, repeated_spans
-from ballotmill.llm.stated_sql import LINE_DEDUPLICATED_TEXTS_SQL
+from ballotmill.llm.line_dedup import (
+    LINE_DEDUPLICATED_TEXTS_SQL,
+    line_deduplicated_texts,
+    remove_repeated_lines,
+    repeated_spans,
+)
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -25,7 +28,7 @@ def brute_force(rows, width):
 
 
 def test_sample_agrees_with_sql(spark, sample_dir):
-    result = plans.line_deduplicated_texts(spark, sample_dir)
+    result = line_deduplicated_texts(spark, sample_dir)
     assert_same_rows(result, sql_rows(LINE_DEDUPLICATED_TEXTS_SQL, sample_dir))
     assert_runs_no_python(result)
 

@@ -4,8 +4,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.llm import plans
-from ballotmill.llm.mixing import Margin, TargetsNotMet, keyword_topic, mix, mixing_decisions, word_count
+from ballotmill.llm.mixing import (
+    Margin,
+    TargetsNotMet,
+    balanced_margins,
+    balanced_mix,
+    keyword_topic,
+    mix,
+    mixing_decisions,
+    word_count,
+)
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, with_clashing_columns
 from tests.support import rows_of, values_of
 
@@ -72,8 +80,8 @@ def test_conflicting_margins_are_reported(spark):
 
 
 def test_sample_is_flattened_by_its_exponents(spark, sample_dir):
-    decisions = [row | {"cell": row, "once": 1} for row in rows_of(plans.balanced_mix(spark, sample_dir))]
-    for name, margin in plans.balanced_margins().items():
+    decisions = [row | {"cell": row, "once": 1} for row in rows_of(balanced_mix(spark, sample_dir))]
+    for name, margin in balanced_margins().items():
         powers = {value: share**margin.exponent for value, share in shares(decisions, name, "once").items()}
         targets = {value: power / sum(powers.values()) for value, power in powers.items()}
         assert len(targets) > 2 and shares(decisions, name, "probability") == pytest.approx(targets, rel=1e-3)

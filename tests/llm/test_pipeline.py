@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from ballotmill.llm import plans
-from ballotmill.sources.workspace import written
+from ballotmill.llm.sentence_pieces import PIECE_MODEL
 from tests.llm.corpus import odd_rows, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, values_of
 
@@ -28,9 +27,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows += [(600 + n, prose(f"mixed {n}", 60), *((None, "web") if n % 2 else ("en", None)), None) for n in range(20)]
     data_dir = data_folder(spark, tmp_path, rows, [(100 + n, int(n % 5 == 0)) for n in range(200)])
 
-    stages = [plans.corpus_table(spark, data_dir, "documents")]
+    stages = [spark.read.parquet(f"{data_dir}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
-        stages.append(written(stage(spark, stages[-1], data_dir), f"{tmp_path}/{name}"))
+        stage(spark, stages[-1], data_dir).write.parquet(f"{tmp_path}/{name}")
+        stages.append(spark.read.parquet(f"{tmp_path}/{name}"))
     assert all(stage.dtypes == stages[0].dtypes for stage in stages[:-1])
     raw, clean, cut, distinct, mixed, _ = (values_of(stage, "doc_id") for stage in stages)
 
@@ -39,7 +39,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert values_of(stages[2].where(F.col("doc_id") == 501), "text", "n_chars") == [("second", 6)]
     assert set(cut) - set(distinct) == {503} and (cut.count(4), distinct.count(4)) == (3, 2)
     assert set() < set(mixed) < set(distinct)
-    library = SentencePieceProcessor(model_file=tokenizer_file(plans.PIECE_MODEL), add_bos=True, add_eos=True)
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL), add_bos=True, add_eos=True)
     expected = [row | {"ids": library.encode(row["text"] or "")} for row in rows_of(stages[4])]
     assert_same_rows(stages[5].select("doc_id", "ids"), expected)
     assert_same_rows(corpus_pipeline.run(spark, data_dir), stages[5])

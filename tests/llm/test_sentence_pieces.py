@@ -7,11 +7,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
-from ballotmill.llm import plans
-from ballotmill.llm.blocks import Characters
-from ballotmill.llm.tokens.agenda import MergeVocabulary
-from ballotmill.llm.tokens.segments import SegmentEncoder, framed
-from ballotmill.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
+from ballotmill.llm.blocks import Characters, SegmentEncoder, framed
+from ballotmill.llm.sentence_pieces import (
+    PIECE_MODEL,
+    MergeVocabulary,
+    decode_pieces,
+    encode_pieces,
+    sentence_piece_round_trip,
+)
 from tests.llm.corpus import DOCUMENTS, odd_rows, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -20,7 +23,7 @@ FRAGMENTS = st.sampled_from([*" \n▁.é1aa", "  ", "the", "ing", "<s>", "-" * 7
 
 @pytest.fixture(scope="module")
 def model():
-    return tokenizer_file(plans.PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +52,7 @@ def test_sample_round_trip(spark, sample_dir, library):
         hashed = {"ids_sha256": struct.pack(f"<{len(ids)}I", *ids), "decoded_sha256": library.decode(ids).encode()}
         return doc | {"n_tokens": len(ids)} | {name: sha256(data).hexdigest() for name, data in hashed.items()}
 
-    result = plans.sentence_piece_round_trip(spark, sample_dir)
+    result = sentence_piece_round_trip(spark, sample_dir)
     assert_same_rows(result, list(map(expected, sample_rows(sample_dir, "documents"))))
 
 
@@ -73,7 +76,7 @@ def test_a_model_of_another_type_fails_the_check(spark, model, sample_dir, tmp_p
     # Made up for the test: these bytes append a trainer setting that turns the model into a unigram one.
     with open(model, "rb") as original:
         (tmp_path / "unigram.model").write_bytes(original.read() + b"\x12\x02\x18\x01")
-    docs = plans.corpus_table(spark, sample_dir, "documents")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     with pytest.raises(PythonException, match="not encoded as by sentencepiece"):
         encode_pieces(docs, str(tmp_path / "unigram.model")).collect()
 

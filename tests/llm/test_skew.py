@@ -5,19 +5,17 @@ from ballotmill.llm.skew import with_lookup
 from tests.support import assert_same_rows, values_of
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+@pytest.mark.parametrize("hot_key", [7, None])
 def test_a_third_of_all_rows_is_spread_without_help_from_the_optimizer(spark, settings, hot_key):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(30_000).select(
-        "id", F.when(F.col("id") % 3 == 0, F.col(hot_key)).otherwise(F.col("id")).alias("key")
-    )
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key"))
     lookup = rows.where(F.col("key").isNull() | (F.col("key") % 2 == 1)).groupBy("key").agg(F.min("id").alias("first"))
     joined = with_lookup(rows, lookup, ["key"], "id")
     assert_same_rows(
         joined,
         rows.select(
             "*",
-            F.when(F.col("key").eqNullSafe(F.col(hot_key)), 0)
+            F.when(F.col("key").eqNullSafe(hot_key), 0)
             .otherwise(F.when(F.col("key") % 2 == 1, F.col("id")))
             .alias("first"),
         ),

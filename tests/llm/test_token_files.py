@@ -11,26 +11,30 @@ import pytest
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ballotmill.llm import plans
-from ballotmill.llm.blocks import Characters
-from ballotmill.llm.tokens import segments
-from ballotmill.llm.tokens.addressable import TokenFile, chunk_widths, write_tokens
-from ballotmill.llm.tokens.byte_bpe import TextEncoder
-from ballotmill.llm.tokens.dataset import TokenDataset
+from ballotmill.llm.blocks import Characters, SegmentEncoder
+from ballotmill.llm.token_files import (
+    BYTE_TOKENIZER,
+    TextEncoder,
+    TokenDataset,
+    TokenFile,
+    chunk_widths,
+    token_file_round_trip,
+    write_tokens,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, odd_rows, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, values_of
 
 FRAGMENTS = st.sampled_from([*" \n\t  \x1c.,!'é1", "  ", "'s", "the", "<|endoftext|>"]) | st.text(max_size=3)
 
 
-@pytest.fixture(scope="module", params=[plans.BYTE_TOKENIZER, "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, "word_bpe_49k.json"])
 def encoders(request):
     path = tokenizer_file(request.param)
     return TextEncoder(Path(path).read_text(encoding="utf-8"), None), Tokenizer.from_file(path)
 
 
 def library_ids(texts):
-    library = Tokenizer.from_file(tokenizer_file(plans.BYTE_TOKENIZER))
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     return [library.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
 
 
@@ -49,8 +53,8 @@ def test_segments_encode_as_whole_texts_do(encoders, texts):
 
 @pytest.mark.parametrize("memo_bytes", [0, 10**6])
 def test_a_full_memo_or_colliding_hashes_change_no_result(monkeypatch, memo_bytes):
-    monkeypatch.setattr(segments, "_BYTE_WEIGHTS", np.zeros(1, np.uint64))
-    encoder = segments.SegmentEncoder(lambda new: [segment.encode("utf-32-le") for segment in new], memo_bytes)
+    monkeypatch.setattr("ballotmill.llm.blocks._BYTE_WEIGHTS", np.zeros(1, np.uint64))
+    encoder = SegmentEncoder(lambda new: [segment.encode("utf-32-le") for segment in new], memo_bytes)
     for text in ("to be or not to be", "be not é or", ""):
         characters = Characters([text])
         assert encoder.encode(characters, characters.codes[1:] == ord(" "))[0].tolist() == list(map(ord, text))
@@ -97,14 +101,14 @@ def test_sample_round_trip(spark, sample_dir):
         doc | {"start": start, "n_tokens": len(ids), "ids_crc32": zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))}
         for doc, ids, start in zip(docs, encoded, accumulate(map(len, encoded), initial=0))
     ]
-    assert_same_rows(plans.token_file_round_trip(spark, sample_dir), expected)
+    assert_same_rows(token_file_round_trip(spark, sample_dir), expected)
 
 
 def test_odd_rows_over_many_files(spark, settings, tmp_path):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     rows = odd_rows() + [(100 + number, text) for number, text in enumerate(ODD_TEXTS[:-1] * 4)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
-    dataset = TokenDataset(spark, str(tmp_path)).write(docs, tokenizer_file(plans.BYTE_TOKENIZER), 0, file_tokens=10)
+    dataset = TokenDataset(spark, str(tmp_path)).write(docs, tokenizer_file(BYTE_TOKENIZER), 0, file_tokens=10)
     (tmp_path / "000000-0000-lost-attempt.dac").write_bytes(b"left by a lost task")
 
     stored = sorted(rows_of(dataset.documents()), key=lambda row: row["start"])
@@ -119,11 +123,11 @@ def test_odd_rows_over_many_files(spark, settings, tmp_path):
     found = dataset.tokens_at(spark.createDataFrame([(position,) for position in positions], "position long"))
     assert_same_rows(found, [{"position": position, "token_id": corpus.get(position)} for position in positions])
     with pytest.raises(FileExistsError):
-        dataset.write(docs, tokenizer_file(plans.BYTE_TOKENIZER), 0)
+        dataset.write(docs, tokenizer_file(BYTE_TOKENIZER), 0)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]])
 def test_no_rows_or_no_tokens(spark, tmp_path, rows):
     dataset = TokenDataset(spark, str(tmp_path))
-    dataset.write(spark.createDataFrame(rows, DOCUMENTS), tokenizer_file(plans.BYTE_TOKENIZER), None)
+    dataset.write(spark.createDataFrame(rows, DOCUMENTS), tokenizer_file(BYTE_TOKENIZER), None)
     assert values_of(dataset.documents(), "doc_id", "start", "ids") == [(doc_id, 0, []) for doc_id, _ in rows]

@@ -9,11 +9,15 @@ import hypothesis
 import pytest
 from hypothesis import strategies as st
 
-from ballotmill.llm import plans
-from ballotmill.llm.toxicity.context import context_of
-from ballotmill.llm.toxicity.lexicon import FuzzyLexicon, allowed_edits
-from ballotmill.llm.toxicity.model import THRESHOLD, ToxicityModel
-from ballotmill.llm.toxicity.training import fit_toxicity
+from ballotmill.llm.toxicity import (
+    THRESHOLD,
+    FuzzyLexicon,
+    ToxicityModel,
+    allowed_edits,
+    context_of,
+    fit_toxicity,
+    toxicity_scores,
+)
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of, values_of
 
@@ -121,7 +125,7 @@ def test_nothing_toxic_to_learn_from(spark, rows, labels):
 
 def test_held_out_accuracy(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    scored = {row["doc_id"]: row for row in rows_of(plans.toxicity_scores(spark, data_dir))}
+    scored = {row["doc_id"]: row for row in rows_of(toxicity_scores(spark, data_dir))}
     assert len(scored) == len(sample_rows(data_dir, "documents"))
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
