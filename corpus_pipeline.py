@@ -4,15 +4,18 @@ Each stage takes (spark, docs, data_dir) and works on all that the stage before
 the columns of `documents`.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.llm import plans
-from ballotmill.llm.jaccard.join import JaccardJoin
+from ballotmill.llm.jaccard_join import JaccardJoin
 from ballotmill.llm.line_dedup import remove_repeated_lines
-from ballotmill.llm.mixing import mix, word_count
+from ballotmill.llm.mixing import balanced_margins, mix, word_count
+from ballotmill.llm.sentence_pieces import PIECE_MODEL, encode_pieces
 from ballotmill.llm.staging import staged
-from ballotmill.llm.tokens.sentence_pieces import encode_pieces
+from ballotmill.llm.toxicity import toxicity_model
+from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
@@ -20,7 +23,7 @@ from ballotmill.sources.workspace import new_folder, scratch_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
     docs = spread(docs, "doc_id")
-    return plans.toxicity_model(spark, docs, data_dir).without_toxic(docs)
+    return toxicity_model(spark, docs, data_dir).without_toxic(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,12 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample the largest mix with balanced sources, languages and topics that repeats no document."""
-    return mix(docs, plans.balanced_margins(), word_count("text"))
+    return mix(docs, balanced_margins(), word_count("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids between a begin and an end id, and a digest of the text they decode to."""
-    model = plans.tokenizer_file(plans.PIECE_MODEL)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     encoded = encode_pieces(docs, model, outputs=("n_tokens", "ids", "ids_sha256", "decoded"))
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
@@ -60,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read from there."""
-    docs = plans.corpus_table(spark, data_dir, "documents")
+    docs = spark.read.parquet(literal_path(f"{data_dir}/documents.parquet"))
     *cleaning, last = (stage for _, stage in STAGES)
     with scratch_folder(spark) as scratch:
         for stage in cleaning:
