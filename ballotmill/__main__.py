@@ -10,14 +10,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.election import EVERYTHING, Selection
-from ballotmill.jobs.commands import DATA_VARIABLE, STORE_VARIABLE, StoreConfig, run_store_command
-from ballotmill.jobs.publish import VIEWS, publish_maps, publish_overview, publish_views
-from ballotmill.jobs.totals import refresh_totals
-from ballotmill.plans.catalog import all_plans
-from ballotmill.plans.inputs import open_election
+from ballotmill.jobs.catalog import all_plans
+from ballotmill.jobs.loading import DATA_VARIABLE, STORE_VARIABLE, StoreConfig, refresh_totals, run_store_command
+from ballotmill.jobs.maps import VIEWS, publish_maps, publish_views
+from ballotmill.jobs.turnout import publish_overview
 from ballotmill.session import build_session
 from ballotmill.sources.filesystem import Folder
-from ballotmill.sources.store import Store
+from ballotmill.sources.store import Store, open_election
 from ballotmill.sources.tables import read_coordinate_sheet
 from ballotmill.sources.workspace import new_folder
 from ballotmill.vocabulary import CONST, DEFAULT_YEAR, DOMESTIC, FILTER_LEVELS, LIST, OUTSIDE, PLACE

@@ -1,11 +1,15 @@
-"""Reading counts from text, and the arithmetic of published rates."""
+"""Column expressions for counts as digits and as Thai words, misread ones included."""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ballotmill.functions.text import ascii_digits, trim
+from ballotmill.functions.text import THAI, ascii_digits, longest_first, squeeze, text_array, trim
 from ballotmill.vocabulary import EXACT_SUPPLY, SHORTAGE, SURPLUS
 
+# Reading counts from text, and the arithmetic of published rates.
+
 _DECIMAL = r"(?i)\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\z"
 
 # What stands for 0 in a digit cell: nothing, the word zero, or its usual misreading.
@@ -68,3 +72,137 @@ def utc_hour(time: Column | str) -> Column:
     """Start of the UTC clock hour, whatever the session's time zone."""
     micros = F.unix_micros(time)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+# Thai numerals below 10^12, in both directions.
+#
+# These expressions use their input many times, so they take the name of a column and not an expression.
+# They are large, and are therefore built once per name.
+
+# The words for 0, for 1-9 and for the powers of ten, then the irregular 20 and the final 1.
+ZERO = "ศูนย์"
+DIGITS = ("หนึ่ง", "สอง", "สาม", "สี่", "ห้า", "หก", "เจ็ด", "แปด", "เก้า")
+POWERS = ("", "สิบ", "ร้อย", "พัน", "หมื่น", "แสน")
+MILLION = "ล้าน"
+TWENTY = "ยี่สิบ"
+FINAL_ONE = "เอ็ด"
+
+
+def place_words(power: int) -> list[str]:
+    """The numerals of 1 to 9 times 10^power."""
+    regular = [digit + POWERS[power] for digit in DIGITS]
+    return [POWERS[1], TWENTY, *regular[2:]] if power == 1 else regular
+
+
+_HIGHER_POWERS = range(len(POWERS) - 1, 0, -1)
+TERM_VALUES = {ZERO: 0, FINAL_ONE: 1} | {
+    word: digit * 10**power for power in range(len(POWERS)) for digit, word in enumerate(place_words(power), 1)
+}
+
+_LAST_PLACE = rf"(?:{longest_first(DIGITS[1:])}|\A{DIGITS[0]}|(?!\A){FINAL_ONE})?"
+_SIX_PLACES = "".join(f"{longest_first(place_words(power))}?" for power in _HIGHER_POWERS) + _LAST_PLACE
+_NUMERAL = rf"\A(?:{ZERO}|{_SIX_PLACES}(?!\A)(?:{MILLION}{_SIX_PLACES})?)\z"
+
+
+def is_numeral(text: Column) -> Column:
+    """Whether a text is exactly the standard spelling of some number."""
+    return text.rlike(_NUMERAL)
+
+
+def _last_six_places(number: Column) -> Column:
+    def word_at(power: int) -> Column:
+        digit = (number % 10 ** (power + 1) / 10**power).cast("int")
+        return F.get(text_array(["", *place_words(power)]), digit)
+
+    last = F.when((number % 10 == 1) & (number > 10), FINAL_ONE).otherwise(word_at(0))
+    return F.concat(*map(word_at, _HIGHER_POWERS), last)
+
+
+@cache
+def numeral_of(column: str) -> Column:
+    """The standard spelling of a number; null outside 0 to 10^12 - 1."""
+    number = F.col(column)
+    low = _last_six_places(number)
+    millions = _last_six_places(F.floor(number / 10**6))
+    return (
+        F.when(number == 0, ZERO)
+        .when(number.between(1, 10**6 - 1), low)
+        .when(number.between(10**6, 10**12 - 1), F.concat(millions, F.lit(MILLION), low))
+    )
+
+
+def sum_of_terms(terms: Column) -> Column:
+    """Add up an array of `TERM_VALUES` words from the left; the word for million multiplies what came before."""
+    pairs = ",".join(f"{word}:{value}" for word, value in TERM_VALUES.items())
+    values = F.str_to_map(F.lit(pairs)).cast("map<string,bigint>")
+
+    def add(total: Column, term: Column) -> Column:
+        return F.when(term == MILLION, total * 10**6).otherwise(total + F.element_at(values, term))
+
+    return F.aggregate(terms, F.lit(0).cast("bigint"), add)
+
+
+@cache
+def value_of(column: str) -> Column:
+    """The number that a text spells; null unless the spelling is the standard one."""
+    terms = F.regexp_extract_all(column, F.lit(longest_first([*TERM_VALUES, MILLION])), 0)
+    return F.when(is_numeral(F.col(column)), sum_of_terms(terms))
+
+
+# Repair of OCR misspellings in Thai number words, which are written without spaces.
+
+# Misreadings that OCR makes again and again, with their repairs, applied in this order.
+KNOWN_FIXES = (
+    ("ศูนธ์", "ศูนย์"),
+    ("ศูนธ", "ศูนย์"),
+    ("หมึ่ง", "หมื่น"),
+    ("เจ็ดร้อยห้าสิบเจ็ค", "เจ็ดร้อยห้าสิบเจ็ด"),
+)
+
+# Of equally near words the earlier one wins: simple words before compounds, then by code point.
+_SIMPLE_WORDS = [ZERO, *place_words(0), *place_words(1), FINAL_ONE, *POWERS[2:], MILLION]
+_COMPOUNDS = [*(POWERS[1] + last for last in (FINAL_ONE, *DIGITS[1:])), *place_words(2)]
+LEXICON = (*sorted(_SIMPLE_WORDS), *sorted(_COMPOUNDS))
+MAX_EDITS = 2
+
+_WORD = longest_first(LEXICON)
+_TOKEN = rf"{_WORD}|(?:(?!{_WORD}){THAI})++|[^{THAI}]++"
+
+
+def unbracketed(word: Column | str) -> Column:
+    """The word without the brackets that the form prints on both sides of it, and without outer spaces."""
+    return F.btrim(word, F.lit("() "))
+
+
+def is_misspelling(word: Column) -> Column:
+    """Whether an unbracketed word has Thai in it but is no numeral."""
+    return word.rlike(THAI) & ~is_numeral(word)
+
+
+def apply_known_fixes(word: Column) -> Column:
+    """Replace the misreadings of `KNOWN_FIXES` wherever they occur."""
+    for wrong, right in KNOWN_FIXES:
+        word = F.replace(word, F.lit(wrong), F.lit(right))
+    return word
+
+
+def _nearest_word(token: Column) -> Column:
+    lexicon = text_array(LEXICON)
+
+    def first_at(edits: int) -> Column:
+        return F.get(F.filter(lexicon, lambda word: F.levenshtein(token, word) == edits), 0)
+
+    nearest = F.coalesce(*map(first_at, range(1, MAX_EDITS + 1)), token)
+    return F.when(F.array_contains(lexicon, token) | ~token.rlike(THAI), token).otherwise(nearest)
+
+
+@cache
+def corrected_spelling(column: str) -> Column:
+    """Correct an unbracketed word.
+
+    After the known fixes, the word is cut from the left into the longest lexicon words. Each run of Thai
+    letters left between them becomes the nearest lexicon word, if one lies within `MAX_EDITS`.
+    """
+    word = F.col(column)
+    tokens = F.regexp_extract_all(squeeze(apply_known_fixes(word)), F.lit(_TOKEN), 0)
+    return F.when(is_misspelling(word), F.array_join(F.transform(tokens, _nearest_word), "")).otherwise(word)

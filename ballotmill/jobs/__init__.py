@@ -1 +1,5 @@
-"""Jobs that write: each runs operators and commits their output to a store, a report or a folder tree."""
+"""The jobs, one module per subject: its transformations first, then the plans that read, apply and write them.
+
+A plan is a function of (spark, data_dir). One that writes takes an `out_dir` as well; without one it uses a new folder
+below spark.checkpoint.dir. A .sql file of a plan's name states the same result in DuckDB's SQL for the tests.
+"""

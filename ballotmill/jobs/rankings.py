@@ -1,19 +1,22 @@
-"""Who leads: parties and candidates by votes. Ties are always broken by name, so results are repeatable."""
+"""Who leads and who wins: leaderboards, winners of places and constituencies, and seats. Reads the store."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotmill.election import Election
+from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.functions.numbers import utc_hour
 from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import numbered, summed, top_per_group
 from ballotmill.operators.joining import join_summed
-from ballotmill.operators.results.totals import ballot_sums, line_sums, party_sums
+from ballotmill.operators.totals import ballot_sums, line_sums, located_votes, party_sums, with_party
+from ballotmill.sources.store import open_election
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
 
+# Who leads: parties and candidates by votes. Ties are always broken by name, so results are repeatable.
+
 EVERYWHERE = "all"
 SCOPES = (EVERYWHERE, DOMESTIC, OUTSIDE)
 CONTENDER = ("candidate", "party")
@@ -66,7 +69,7 @@ def place_winners(election: Election, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def constituency_winners(election: Election) -> DataFrame:
+def race_results(election: Election) -> DataFrame:
     """Each constituency's leading candidate and `margin`.
 
     `discrepancy` is its votes less its valid ballots. A race is `in_doubt` if that could cover the margin.
@@ -103,7 +106,7 @@ def constituency_winners(election: Election) -> DataFrame:
     )
 
 
-def split_ticket_gaps(election: Election) -> DataFrame:
+def ticket_splits(election: Election) -> DataFrame:
     """Per constituency and party with a candidate there: votes and share on each ballot, and the `vote_gap`."""
     ballots = {"const": CONST, "list": LIST}
     sides = (
@@ -143,7 +146,7 @@ def _hourly_list_votes(election: Election) -> DataFrame:
     return summed(timed, ["hour_start", "pid"], ["hour_votes"]).join(election.parties, "pid", "left_semi")
 
 
-def count_progress(election: Election) -> DataFrame:
+def hourly_standings(election: Election) -> DataFrame:
     """Each party's list votes, running total and `position` in every UTC hour in which such votes were loaded."""
     hourly = checkpoint(_hourly_list_votes(election))
 
@@ -158,3 +161,134 @@ def count_progress(election: Election) -> DataFrame:
     running = grid.withColumn("running_votes", F.sum("hour_votes").over(so_far))
     standing = Window.partitionBy("hour_start").orderBy(F.desc("running_votes"), "pid")
     return running.withColumn("position", F.row_number().over(standing))
+
+
+# From votes to seats.
+
+_COUNTS = ("list_votes", "list_seats", "constituency_seats", "doubtful_seats")
+
+
+def party_seats(election: Election, list_seats: int = 100) -> DataFrame:
+    """Every party's list seats, constituencies won, those of them still in doubt, and all its `seats`.
+
+    Winners without a party share one further row with a null pid.
+    """
+    votes = party_sums(election.where(LIST), per=["pid", "party"]).select(
+        "pid", "party", F.col("votes").alias("list_votes")
+    )
+    winners = race_results(election).select(
+        F.when(F.col("party").isNotNull(), F.col("pid")).alias("pid"),
+        "party",
+        F.lit(1).alias("constituency_seats"),
+        F.col("in_doubt").cast("int").alias("doubtful_seats"),
+    )
+    parties = election.parties.select("pid", F.col("name").alias("party"))
+    rows = (
+        parties.unionByName(largest_remainder(votes, list_seats), allowMissingColumns=True)
+        .unionByName(winners, allowMissingColumns=True)
+    )
+    counts = summed(rows, ["pid", "party"], _COUNTS).fillna(0, subset=list(_COUNTS))
+    return counts.withColumn("seats", F.col("list_seats") + F.col("constituency_seats"))
+
+
+def largest_remainder(votes: DataFrame, seats: int) -> DataFrame:
+    """Share seats among the parties with positive `list_votes`, in exact arithmetic and without a threshold.
+
+    Equal remainders go to more votes, then to the lower pid. The windows hold one row per party on the ballot.
+    """
+    all_parties, counted = Window.partitionBy(), F.greatest("list_votes", F.lit(0))
+    scaled = counted * F.lit(int(seats)).cast("decimal(10, 0)")
+    total = F.greatest(F.sum(counted).over(all_parties), F.lit(1))
+    shares = votes.withColumns({"whole": F.call_function("div", scaled, total), "remainder": scaled % total})
+    claim = F.row_number().over(Window.orderBy(F.desc("remainder"), F.desc("list_votes"), "pid"))
+    gets_one_more = (F.col("list_votes") > 0) & (claim <= seats - F.sum("whole").over(all_parties))
+    return shares.select(*votes.columns, (F.col("whole") + gets_one_more.cast("int")).alias("list_seats"))
+
+
+def party_reach(election: Election, sketch_bits: int = 14) -> DataFrame:
+    """Per ballot and party: its positive votes, and about how many `units` and `places` gave it any.
+
+    2^14 HyperLogLog registers have a standard error of 0.8%.
+    """
+    has_place = F.col("district").isNotNull() & F.col("subdistrict").isNotNull()
+    hashed = election.trimmed(*PLACE).with_location_columns(
+        units=F.xxhash64("lid"), places=F.when(has_place, F.xxhash64(*PLACE))
+    )
+    reaches = ["units", "places"]
+    votes = with_party(election, located_votes(hashed.positive_votes(), reaches))
+    return votes.groupBy("election_type", "pid").agg(
+        F.sum("votes").alias("votes"),
+        *(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).alias(name) for name in reaches),
+    )
+
+
+# Parties and candidates by their votes.
+
+
+def party_leaderboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """All parties ranked by list votes: overall, at domestic units and at outside counting sets."""
+    election = open_election(spark, data_dir, selection).where(LIST)
+    return party_leaderboard_by_scope(election).drop("election_type")
+
+
+def candidate_leaderboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """All constituency candidates of the country who have a party, ranked by votes."""
+    ranked = leaderboard(open_election(spark, data_dir, selection).where(CONST))
+    return ranked.select("candidate", "party", "votes", "position")
+
+
+def top_results_by_province(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each province's ten leading parties and ten leading candidates."""
+    top = top_results(open_election(spark, data_dir, selection), ["province"])
+    return top.select("province", "election_type", "position", "candidate", "party", "votes")
+
+
+def area_party_votes(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each party's votes in every place, on both ballots."""
+    return place_party_votes(open_election(spark, data_dir, selection))
+
+
+def area_winners(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The winning party of every place, on both ballots."""
+    return place_winners(open_election(spark, data_dir, selection)).drop("parties")
+
+
+def constituency_winners(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each constituency's leading candidate, flagged if the margin is within the counting discrepancy."""
+    return race_results(open_election(spark, data_dir, selection)).drop("pid")
+
+
+def allocate_seats(
+    spark: SparkSession, data_dir: str, list_seats: int = 100, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Each party's seats: the constituencies that it won, plus list seats shared by largest remainder."""
+    return party_seats(open_election(spark, data_dir, selection), list_seats)
+
+
+def split_ticket_gaps(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """How far each party's candidates ran ahead of or behind its list, per constituency."""
+    return ticket_splits(open_election(spark, data_dir, selection))
+
+
+def count_progress(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """How each party's list total and rank developed, hour by hour, as files were loaded."""
+    return hourly_standings(open_election(spark, data_dir, selection))
+
+
+def approx_party_reach(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """In about how many polling units and places each party won any votes."""
+    return party_reach(open_election(spark, data_dir, selection))
+
+
+PLANS = (
+    party_leaderboard,
+    candidate_leaderboard,
+    top_results_by_province,
+    area_party_votes,
+    area_winners,
+    constituency_winners,
+    allocate_seats,
+    split_ticket_gaps,
+    count_progress,
+    approx_party_reach,
+)

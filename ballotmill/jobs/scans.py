@@ -1,4 +1,4 @@
-"""Page images made ready for OCR: cropped, denoised and reduced to black and white."""
+"""From a folder of scans to the page images that OCR needs. Reads `form_scans`."""
 
 import struct
 import zlib
@@ -7,10 +7,64 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotmill.operators.forms.scans import chosen_forms, is_form_scan, needed_pages, scanned_ballot
+from ballotmill.functions.text import LEVELS, folder_levels, folder_of, is_unit_folder
+from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.filesystem import literal_path
+from ballotmill.sources.table_set import Snapshot, TableSet
+from ballotmill.sources.workspace import new_folder
+from ballotmill.vocabulary import CONST, LIST
+
+# Which scanned files are tally forms, of which ballot, and which of several scans counts.
+
+# A party-list form is known by its four pages. Counts stand on the first three, or on page 1 of the other form.
+LIST_PAGE_COUNT = 4
+NEEDED_PAGES = {LIST: 3, CONST: 1}
+
+
+def is_form_scan() -> Column:
+    """Whether a file is a readable PDF that lies directly in a unit's folder."""
+    return F.col("file_path").endswith(".pdf") & F.isnotnull("page_count") & is_unit_folder(folder_of("file_path"))
+
+
+def scanned_ballot() -> Column:
+    """The ballot of a scanned form, by its page count."""
+    return F.when(F.col("page_count") == LIST_PAGE_COUNT, LIST).otherwise(CONST)
+
+
+def needed_pages(election_type: Column) -> Column:
+    """How many of a form's first pages carry counts."""
+    return F.when(election_type == LIST, NEEDED_PAGES[LIST]).otherwise(NEEDED_PAGES[CONST])
+
+
+def classify_scans(scans: DataFrame) -> DataFrame:
+    """The scanned forms with their geography and election_type."""
+    form = folder_of("file_path").alias("unit_folder"), scanned_ballot().alias("election_type")
+    return scans.where(is_form_scan()).select("form_id", "file_path", *form).withColumns(folder_levels("unit_folder"))
+
+
+def chosen_forms(scans: DataFrame) -> DataFrame:
+    """One scan per unit folder and ballot, the one with the greatest path, with its number of `needed_pages`."""
+    rescans = Window.partitionBy("unit_folder", "election_type").orderBy(F.desc("file_path"))
+    ranked = classify_scans(scans).withColumn("rank", F.rank().over(rescans))
+    return (
+        ranked.where(F.col("rank") == 1)
+        .drop("rank")
+        .withColumn("needed_pages", needed_pages(F.col("election_type")))
+    )
+
+
+def catalog_scans(scans: DataFrame) -> DataFrame:
+    """Every scanned form, `chosen` or passed over."""
+    needed = chosen_forms(scans).select("form_id", "needed_pages")
+    chosen = F.col("needed_pages").isNotNull().alias("chosen")
+    forms = classify_scans(scans).join(needed, "form_id", "left")
+    return forms.select("form_id", *LEVELS, "election_type", chosen, "needed_pages")
+
+
+# Page images made ready for OCR: cropped, denoised and reduced to black and white.
 
 # Pixel rows of letterhead cut from the top of the first page and of later pages.
 FIRST_PAGE_CROP, LATER_PAGE_CROP = 400, 300
@@ -120,3 +174,28 @@ def _bilevel_png(white: np.ndarray) -> bytes:
             chunk(b"IEND", b""),
         )
     )
+
+
+def prepare_pages(form_scans: DataFrame, report_dir: str) -> Snapshot:
+    """Publish `pages`: the needed pages of chosen forms as black-and-white PNGs, or the `problem` with each."""
+    report = TableSet(form_scans.sparkSession, report_dir).begin()
+    report.replace("pages", prepared_pages(form_scans))
+    return report.commit()
+
+
+def catalog_form_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scanned form with its unit and ballot, and whether it is the scan chosen for them."""
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    return catalog_scans(form_scans)
+
+
+def prepare_form_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the counted pages of chosen forms as black-and-white images for OCR, and describe each."""
+    form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
+    report = prepare_pages(form_scans, out_dir or new_folder(spark, "pages"))
+    return report.read("pages").select(
+        "form_id", "page_no", F.col("problem").isNull().alias("usable"), "height", "width", "black_pixels"
+    )
+
+
+PLANS = (catalog_form_scans, prepare_form_pages)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, each over all polling units at once."""
+"""DataFrame transformations that several jobs share."""

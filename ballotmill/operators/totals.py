@@ -1,15 +1,19 @@
-"""The sums that all results start from. A fact counts only if it is located: its location_key is a selected lid."""
+"""Sums of votes and ballots per party and level of geography, from which results, audits and models start."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election
+from ballotmill.functions.text import LEVELS, trim
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.joining import fits_broadcast, join_summed
+from ballotmill.operators.shaping import one_row_each
 from ballotmill.schemas import MEASURES
-from ballotmill.vocabulary import CONST, LIST
+from ballotmill.vocabulary import CONST, FILTER_LEVELS, LIST
+
+# The sums that all results start from. A fact counts only if it is located: its location_key is a selected lid.
 
 UNIT_KEY = ("location_key", "election_type")
 LINE_KEYS = ("party_key", "candidate_key")
@@ -119,3 +123,48 @@ def located_unit_sums(election: Election) -> DataFrame:
     """`unit_sums` of the selected locations, with those locations' columns and 0 for a missing fact."""
     units = unit_sums(election.votes, election.ballot_stats).fillna(0)
     return units.join(election.locations.withColumnRenamed("lid", "location_key"), "location_key")
+
+
+# The levels of geography as labels to group by and as choices to filter on.
+
+
+def per_level(election: Election, levels: Sequence[str], qualified: bool) -> tuple[Election, Column]:
+    """The election with these levels turned into labels, and a generator of (level_name, label) for its rows.
+
+    A plain label is the level's trimmed value alone, so every unit "1" of the selection is one group. A
+    `qualified` label starts with the levels above it, which keeps such namesakes apart.
+    """
+    if unknown := set(levels).difference(LEVELS):
+        raise ValueError(f"unknown levels {sorted(unknown)}; choose from {', '.join(LEVELS)}")
+
+    def label(level: str) -> Column:
+        if not qualified:
+            return trim(level)
+        return F.array_join(F.array(*map(trim, LEVELS[: LEVELS.index(level) + 1])), "/", "")
+
+    labelled = election.with_location_columns(**{level: label(level) for level in levels})
+    return labelled, one_row_each({"level_name": level, "label": F.col(level)} for level in levels)
+
+
+def _choice(value: Column | str) -> Column:
+    return F.when(~F.lower(trim(value)).isin("", "nan"), trim(value))
+
+
+def level_choices(election: Election, level: str) -> DataFrame:
+    """What one drop-down offers under the current selection: a sorted row per trimmed, non-empty value."""
+    return election.locations.select(_choice(level).alias("choice")).dropna().distinct().orderBy("choice")
+
+
+def all_level_choices(election: Election) -> DataFrame:
+    """The sorted `choices` of every drop-down, under each stored combination of the levels above it."""
+    parents = FILTER_LEVELS[:-1]
+    depth = F.col("depth")
+    values = election.locations.select("*", F.posexplode(F.array(*FILTER_LEVELS)).alias("depth", "value"))
+    choices = values.where(depth > 0).select(
+        F.get(F.lit(list(FILTER_LEVELS)), depth).alias("level_name"),
+        *(F.when(depth > at, F.col(parent)).alias(parent) for at, parent in enumerate(parents)),
+        _choice("value").alias("choice"),
+    )
+    return choices.distinct().groupBy("level_name", *parents).agg(
+        F.sort_array(F.collect_list("choice")).alias("choices")
+    )

@@ -30,7 +30,7 @@ from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.table_set import TableSet
 from ballotmill.sources.tables import spread
-from ballotmill.sources.workspace import checkpoint, new_folder, written
+from ballotmill.sources.workspace import checkpoint, new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -86,7 +86,9 @@ class FileTree:
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
         while not levels or not levels[-1].where(F.col("is_folder")).isEmpty():
             entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)
-            levels.append(written(entries, f"{saved}/{len(levels)}"))
+            level_dir = f"{saved}/{len(levels)}"
+            entries.write.parquet(level_dir)
+            levels.append(self._spark.read.schema(entries.schema).parquet(literal_path(level_dir)))
             folders = levels[-1].where(F.col("is_folder")).repartition(self._tasks, "file_path")
         files = reduce(lambda upper, lower: upper.union(lower), levels).where(~F.col("is_folder")).drop("is_folder")
         packed = self._packed.read("files")

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmill.sources.filesystem import ScratchFolder, literal_path
+from ballotmill.sources.filesystem import ScratchFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,12 +43,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and read them from there, with column pruning and true sizes."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent actions at once, so that small ones fill the slots that large ones leave idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ballotmill.plans.stated_sql import stated_sql
+from ballotmill.jobs.stated_sql import stated_sql
 from ballotmill.schemas import SCHEMAS
 
 INPUT_TABLES = [name for name in SCHEMAS if name != "load_failures"]

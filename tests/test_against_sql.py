@@ -2,8 +2,8 @@
 
 import pytest
 
-from ballotmill.plans.catalog import all_plans
-from ballotmill.plans.stated_sql import stated_sql
+from ballotmill.jobs.catalog import all_plans
+from ballotmill.jobs.stated_sql import stated_sql
 from tests.support import assert_same_rows, run_sql
 
 PLANS = all_plans()

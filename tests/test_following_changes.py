@@ -2,13 +2,10 @@
 
 from collections import Counter, defaultdict
 
-from ballotmill.jobs import maintenance
-from ballotmill.jobs.totals import TOTAL_KEY, refresh_totals
-from ballotmill.operators.audits.progress import STAGES
-from ballotmill.plans.audits.checks import track_form_stages
-from ballotmill.plans.loading.store import refresh_published_totals
-from ballotmill.plans.results.maps import run_result_views
-from ballotmill.plans.results.turnout import STANDARD_FILTERS
+from ballotmill.jobs.audits import STAGES, track_form_stages
+from ballotmill.jobs.loading import TOTAL_KEY, compact, delete_file, refresh_published_totals, refresh_totals
+from ballotmill.jobs.maps import run_result_views
+from ballotmill.jobs.turnout import STANDARD_FILTERS
 from ballotmill.sources.store import Store
 from ballotmill.vocabulary import BALLOTS, CHECK, CONST, LIST, SCORES
 from tests.plain import forms, loader
@@ -94,9 +91,9 @@ def test_a_refresh_may_span_deletions_and_a_compaction(spark, awkward_dir, tmp_p
     change.commit()
     for names, compacting in (([], False), (["a", "unlisted.csv"], False), (["d"], False), (["c"], True), ([], False)):
         for name in names:
-            maintenance.delete_file(store, name)
+            delete_file(store, name)
         if compacting:
-            maintenance.compact(store)
+            compact(store)
         published = refresh_totals(store, f"{tmp_path}/site").read("party_totals").drop("vote_rows")
         totals = party_totals(plain.delete(names))
         assert_same_rows(published, [dict(zip(TOTAL_KEY, key), votes=votes) for key, votes in totals.items()])

@@ -85,7 +85,7 @@ def test_the_size_check_sees_through_filters_and_compression(spark, settings):
 @pytest.mark.parametrize("value", ["binary(repeat('x', {}))", "sequence(0, {})", "struct(id, repeat('x', {}))"])
 def test_the_size_check_measures_binary_and_nested_values(spark, settings, value):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    small, large = (spark.range(20).select(F.col(value.format(size)).alias("value")) for size in (3, 10_000))
+    small, large = (spark.range(20).select(F.expr(value.format(size)).alias("value")) for size in (3, 10_000))
     assert joining.fits_broadcast(small) and not joining.fits_broadcast(large)
 
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.plans.forms import reading
-from ballotmill.plans.streams import replays
+from ballotmill.jobs.digitizing import decode_ocr_responses, extract_score_rows, forms_to_leaderboard
+from ballotmill.jobs.streams import stream_form_verdicts, stream_ocr_health
 from ballotmill.vocabulary import LIST
 from tests.awkward import HARD_BODIES, HARD_ROWS, reply_body
 from tests.support import at_minute, values_of, write_tables
@@ -27,21 +27,21 @@ def hard_dir(tmp_path_factory):
 
 
 def test_bodies(spark, hard_dir):
-    decoded = reading.decode_ocr_responses(spark, hard_dir).where(F.col("form_id") == 0)
+    decoded = decode_ocr_responses(spark, hard_dir).where(F.col("form_id") == 0)
     assert [row[1:] for row in values_of(decoded, "response_id", "outcome", "page_text")] == list(HARD_BODIES.values())
 
 
 def test_rows(spark, hard_dir):
-    rows = values_of(reading.extract_score_rows(spark, hard_dir), "row_no", "ballot_no", "digit_text", "word")
+    rows = values_of(extract_score_rows(spark, hard_dir), "row_no", "ballot_no", "digit_text", "word")
     assert rows == [(row_no, *read) for row_no, read in enumerate(HARD_ROWS.values(), start=1) if read]
 
 
 def test_streams(spark, hard_dir):
     outcomes = [outcome for outcome, _ in HARD_BODIES.values()]
-    health = values_of(replays.stream_ocr_health(spark, hard_dir), "hour_start", "ok", "bad_json")
+    health = values_of(stream_ocr_health(spark, hard_dir), "hour_start", "ok", "bad_json")
     assert [row[1:] for row in health] == [(3, 0), (outcomes.count("ok"), outcomes.count("bad_json"))]
     total = sum(int(read[1]) for read in HARD_ROWS.values() if read)
-    assert values_of(replays.stream_form_verdicts(spark, hard_dir), "form_id", "total") == [(100, total)]
+    assert values_of(stream_form_verdicts(spark, hard_dir), "form_id", "total") == [(100, total)]
 
 
 def test_a_unit_with_long_names_reaches_the_leaderboard(spark, tmp_path):
@@ -52,5 +52,5 @@ def test_a_unit_with_long_names_reaches_the_leaderboard(spark, tmp_path):
     ]
     scans, replies = [scan for scan, _ in units], [reply for _, own in units for reply in own]
     data_dir = write_tables(tmp_path, form_scans=scans, ocr_responses=replies, parties=[(1, "A")])
-    ranked = reading.forms_to_leaderboard(spark, data_dir)
+    ranked = forms_to_leaderboard(spark, data_dir)
     assert values_of(ranked, "election_type", "votes", "units") == [(LIST, 107, 2)]

@@ -4,11 +4,31 @@ from collections import Counter
 
 import pytest
 
-from ballotmill.jobs.ingest import load_new_files
-from ballotmill.operators.loading.summaries import ledger_summary
-from ballotmill.plans.audits.checks import missing_unit_files
-from ballotmill.plans.loading import files, store
-from ballotmill.plans.streams.replays import stream_ingest_files
+from ballotmill.jobs.audits import missing_unit_files
+from ballotmill.jobs.loading import (
+    delete_source_files,
+    ingest_first_load,
+    ingest_new_files,
+    init_election_store,
+    ledger_summary,
+    load_new_files,
+    relink_candidate_parties,
+    reload_corrected_files,
+    resume_stopped_ingest,
+    run_store_commands,
+    upsert_candidates,
+    upsert_locations,
+    upsert_parties,
+)
+from ballotmill.jobs.streams import stream_ingest_files
+from ballotmill.jobs.tally_files import (
+    load_ballot_stats,
+    load_vote_rows,
+    parse_tally_names,
+    read_tally_rows,
+    resolve_party_names,
+    triage_tally_files,
+)
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.store import Store
@@ -61,26 +81,24 @@ def table_changes(before, after):
 
 def test_names(spark, data_dir, csv_files):
     expected = [file | name for file in csv_files if (name := loader.parse_name(loader.base_name(file)))]
-    assert_same_rows(files.parse_tally_names(spark, data_dir), expected)
+    assert_same_rows(parse_tally_names(spark, data_dir), expected)
 
 
 def test_records(spark, data_dir, records):
-    assert_same_rows(files.read_tally_rows(spark, data_dir), records)
+    assert_same_rows(read_tally_rows(spark, data_dir), records)
 
 
 def test_triage_and_its_failure_log(spark, data_dir, tables, tmp_path):
     judged = loader.triage(tables["tally_files"], tables["processed_files"])
-    assert_same_rows(files.triage_tally_files(spark, data_dir, str(tmp_path)), judged)
+    assert_same_rows(triage_tally_files(spark, data_dir, str(tmp_path)), judged)
     failed = [file["file_path"].rpartition("/")[::2] for file in judged if file["outcome"] in ("bad_name", "failed")]
     logged = TableSet(spark, str(tmp_path)).read("load_failures")
     assert values_of(logged.dropna(), "folder", "filename") == sorted(failed)
 
 
 def test_fact_rows(spark, data_dir, loadable):
-    assert_same_rows(
-        files.load_ballot_stats(spark, data_dir), [row for file in loadable for row in file["ballot_stats"]]
-    )
-    assert_same_rows(files.load_vote_rows(spark, data_dir), [row for file in loadable for row in file["votes"]])
+    assert_same_rows(load_ballot_stats(spark, data_dir), [row for file in loadable for row in file["ballot_stats"]])
+    assert_same_rows(load_vote_rows(spark, data_dir), [row for file in loadable for row in file["votes"]])
 
 
 def test_party_names(spark, data_dir, tables, records):
@@ -89,7 +107,7 @@ def test_party_names(spark, data_dir, tables, records):
         dict(zip(("pid", "matched_by"), loader.resolve(text, tables["parties"])), party_text=text, records=n)
         for text, n in counts.items()
     ]
-    assert_same_rows(files.resolve_party_names(spark, data_dir), expected)
+    assert_same_rows(resolve_party_names(spark, data_dir), expected)
 
 
 def test_missing_files(spark, data_dir, tables, loadable):
@@ -116,12 +134,12 @@ def test_initialising_creates_only_absent_tables(spark, data_dir, tables):
         for name, kept in {"fresh": (), "partial": ("locations", "parties", "votes")}.items()
         for table in STORE_TABLES
     ]
-    assert_same_rows(store.init_election_store(spark, data_dir), expected)
+    assert_same_rows(init_election_store(spark, data_dir), expected)
 
 
 def test_locations_and_parties_are_only_inserted(spark, data_dir, loaded):
-    assert_same_rows(store.upsert_locations(spark, data_dir), [{"is_new": False} | row for row in loaded["locations"]])
-    assert_same_rows(store.upsert_parties(spark, data_dir), [{"is_new": False} | row for row in loaded["parties"]])
+    assert_same_rows(upsert_locations(spark, data_dir), [{"is_new": False} | row for row in loaded["locations"]])
+    assert_same_rows(upsert_parties(spark, data_dir), [{"is_new": False} | row for row in loaded["parties"]])
 
 
 def test_candidates_are_inserted_or_given_a_missing_party(spark, data_dir, tables, loaded):
@@ -132,7 +150,7 @@ def test_candidates_are_inserted_or_given_a_missing_party(spark, data_dir, table
             return {"stored_cid": None, "action": "inserted"}
         return {"stored_cid": row["cid"], "action": "kept" if row == before[row["cid"]] else "filled"}
 
-    assert_same_rows(store.upsert_candidates(spark, data_dir), [row | outcome(row) for row in loaded["candidates"]])
+    assert_same_rows(upsert_candidates(spark, data_dir), [row | outcome(row) for row in loaded["candidates"]])
 
 
 def test_first_load(spark, data_dir, tables):
@@ -144,7 +162,7 @@ def test_first_load(spark, data_dir, tables):
         party_votes[vote["source_file"]] += vote["votes_received"]
     names = [entry["filename"] for entry in after["processed_files"]]
     expected = [dict(totals(n), filename=n, location_key=location.get(n), party_votes=party_votes[n]) for n in names]
-    assert_same_rows(store.ingest_first_load(spark, data_dir), expected)
+    assert_same_rows(ingest_first_load(spark, data_dir), expected)
 
 
 def test_a_real_folder_tree_loads_like_its_packed_table(spark, sample_dir, tmp_path):
@@ -152,13 +170,13 @@ def test_a_real_folder_tree_loads_like_its_packed_table(spark, sample_dir, tmp_p
     write_files(tmp_path / "files", {file["file_path"]: file["content"] for file in packed})
     from_tree = Store(spark, f"{tmp_path}/store")
     load_new_files(from_tree, FileTree(spark, f"{tmp_path}/files"))
-    assert_same_rows(ledger_summary(from_tree.election()), rows_of(store.ingest_first_load(spark, sample_dir)))
+    assert_same_rows(ledger_summary(from_tree.election()), rows_of(ingest_first_load(spark, sample_dir)))
 
 
 def test_incremental_load_run_twice(spark, data_dir, loaded, tmp_path):
     totals = loaded.totals("location_key")
     expected = [{"is_new": False} | location | totals(location["lid"]) for location in loaded["locations"]]
-    assert_same_rows(store.ingest_new_files(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(ingest_new_files(spark, data_dir, str(tmp_path)), expected)
     for name in STORE_TABLES:
         table = Store(spark, str(tmp_path)).read(name)
         keys = values_of(table.select(table.columns[0]), table.columns[0])
@@ -166,12 +184,12 @@ def test_incremental_load_run_twice(spark, data_dir, loaded, tmp_path):
 
 
 def test_stopped_load_ends_like_an_uninterrupted_one(spark, data_dir, tables, loaded):
-    assert_same_rows(store.resume_stopped_ingest(spark, data_dir), table_changes(tables, loaded))
+    assert_same_rows(resume_stopped_ingest(spark, data_dir), table_changes(tables, loaded))
 
 
 def test_delete(spark, data_dir, tables):
     after = loader.Store(tables).delete(set(map(loader.base_name, tables["tally_files"])))
-    assert_same_rows(store.delete_source_files(spark, data_dir), table_changes(tables, after))
+    assert_same_rows(delete_source_files(spark, data_dir), table_changes(tables, after))
 
 
 def test_reload(spark, data_dir, tables, csv_files):
@@ -188,13 +206,13 @@ def test_reload(spark, data_dir, tables, csv_files):
         for name, file in corrections.items():
             file[f"{when}_rows"] = totals(name)["stats_rows"] + totals(name)["vote_rows"]
             file[f"{when}_total"] = totals(name)["valid_ballots"] + totals(name)["votes"]
-    assert_same_rows(store.reload_corrected_files(spark, data_dir), corrections.values())
+    assert_same_rows(reload_corrected_files(spark, data_dir), corrections.values())
 
 
 def test_relink(spark, data_dir, tables):
     after = loader.Store(tables).relink(tables["tally_files"])["candidates"]
     expected = [new | {"relinked": new != old} for old, new in zip(tables["candidates"], after)]
-    assert_same_rows(store.relink_candidate_parties(spark, data_dir), expected)
+    assert_same_rows(relink_candidate_parties(spark, data_dir), expected)
 
 
 def test_commands_perform_one_action_each(spark, data_dir, tables):
@@ -219,7 +237,7 @@ def test_commands_perform_one_action_each(spark, data_dir, tables):
         }
         for call_no, (action, perform) in enumerate(calls, 1)
     ]
-    assert_same_rows(store.run_store_commands(spark, data_dir), expected)
+    assert_same_rows(run_store_commands(spark, data_dir), expected)
 
 
 def test_streamed_load_takes_the_earliest_sound_file_of_each_name(spark, data_dir, tables):

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from ballotmill.plans.forms.reading import prepare_form_pages
+from ballotmill.jobs.scans import prepare_form_pages
 from ballotmill.sources.table_set import TableSet
 from tests.plain.forms import catalog
 from tests.support import assert_same_rows, rows_of

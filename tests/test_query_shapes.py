@@ -5,11 +5,11 @@ import re
 import pytest
 
 from ballotmill import Election
-from ballotmill.operators.forms.images import prepared_pages
+from ballotmill.jobs.catalog import all_plans
+from ballotmill.jobs.rankings import top_results
+from ballotmill.jobs.scans import prepared_pages
 from ballotmill.operators.joining import fits_broadcast
-from ballotmill.operators.results.rankings import top_results
-from ballotmill.operators.results.totals import vote_lines, with_line
-from ballotmill.plans.catalog import all_plans
+from ballotmill.operators.totals import vote_lines, with_line
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.vocabulary import LIST

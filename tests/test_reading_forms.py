@@ -5,7 +5,18 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.plans.forms import reading
+from ballotmill.jobs.digitizing import (
+    assemble_form_scores,
+    decode_ocr_responses,
+    digitize_constituency_forms,
+    digitize_list_forms,
+    extract_header_counts,
+    extract_score_rows,
+    failed_ocr_replies,
+    forms_to_leaderboard,
+    pages_to_reread,
+)
+from ballotmill.jobs.scans import catalog_form_scans
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import CONST, LIST
 from tests.plain import forms, loader
@@ -13,36 +24,36 @@ from tests.support import assert_same_rows, files_below, values_of
 
 
 def test_catalog_chooses_one_scan_per_unit_and_ballot(spark, data_dir, tables):
-    assert_same_rows(reading.catalog_form_scans(spark, data_dir), forms.catalog(tables["form_scans"]))
+    assert_same_rows(catalog_form_scans(spark, data_dir), forms.catalog(tables["form_scans"]))
 
 
 def test_replies_are_decoded_and_the_latest_text_is_current(spark, data_dir, tables):
-    assert_same_rows(reading.decode_ocr_responses(spark, data_dir), forms.replies(tables["ocr_responses"]))
+    assert_same_rows(decode_ocr_responses(spark, data_dir), forms.replies(tables["ocr_responses"]))
 
 
 def test_failed_replies_are_listed_once(spark, data_dir, tables):
     failed = [r for r in forms.replies(tables["ocr_responses"]) if r["outcome"] != "ok" or r["failed_results"]]
-    assert_same_rows(reading.failed_ocr_replies(spark, data_dir).drop("errors"), failed)
+    assert_same_rows(failed_ocr_replies(spark, data_dir).drop("errors"), failed)
 
 
 def test_failed_results_keep_their_messages(spark, awkward_dir):
-    partly_failed = reading.failed_ocr_replies(spark, awkward_dir).where(F.col("outcome") == "ok")
+    partly_failed = failed_ocr_replies(spark, awkward_dir).where(F.col("outcome") == "ok")
     assert values_of(partly_failed.select("errors").distinct(), "errors") == [["p.jpg: too blurred"]]
 
 
 def test_header_counts(spark, data_dir, tables):
     expected = [slot for form in forms.read_forms(tables) if 1 in form["pages"] for slot in forms.header(form)]
-    assert_same_rows(reading.extract_header_counts(spark, data_dir), expected)
+    assert_same_rows(extract_header_counts(spark, data_dir), expected)
 
 
 def test_score_rows(spark, data_dir, tables):
     expected = [row for form in forms.read_forms(tables) for row in forms.score_rows(form)]
-    assert_same_rows(reading.extract_score_rows(spark, data_dir), expected)
+    assert_same_rows(extract_score_rows(spark, data_dir), expected)
 
 
 def test_scores_fill_the_printed_lines(spark, data_dir, tables):
     expected = [line for form in forms.read_forms(tables) for line in forms.scores(form)]
-    assert_same_rows(reading.assemble_form_scores(spark, data_dir), expected)
+    assert_same_rows(assemble_form_scores(spark, data_dir), expected)
 
 
 def test_pages_to_reread(spark, data_dir, tables):
@@ -60,12 +71,12 @@ def test_pages_to_reread(spark, data_dir, tables):
             }
             page = {"page_no": page_no, "attempts": len(statuses), "last_status": ([None] + statuses)[-1]}
             expected += [form | page | {"reason": reason} for reason, applies in reasons.items() if applies][:1]
-    assert_same_rows(reading.pages_to_reread(spark, data_dir), expected)
+    assert_same_rows(pages_to_reread(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
     "ballot, plan",
-    [(LIST, reading.digitize_list_forms), (CONST, reading.digitize_constituency_forms)],
+    [(LIST, digitize_list_forms), (CONST, digitize_constituency_forms)],
     ids=["list", "const"],
 )
 def test_digitizing_exports_complete_forms_and_reports_the_rest(spark, data_dir, tables, tmp_path, ballot, plan):
@@ -108,4 +119,4 @@ def test_whole_chain_from_replies_to_rankings(spark, data_dir, tables):
             sorted((-n, key[1]) for key, n in totals.items() if key[0] == ballot), 1
         )
     ]
-    assert_same_rows(reading.forms_to_leaderboard(spark, data_dir), expected)
+    assert_same_rows(forms_to_leaderboard(spark, data_dir), expected)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ballotmill.plans.catalog import all_plans
+from ballotmill.jobs.catalog import all_plans
 
 PLANS = all_plans()
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
@@ -17,5 +17,5 @@ def test_columns(spark, empty_dir, name):
 
 
 def test_every_result_takes_a_selection():
-    results = [plan for plan in PLANS.values() if ".results." in plan.__module__]
+    results = [plan for plan in PLANS.values() if plan.__module__.endswith((".rankings", ".turnout", ".maps"))]
     assert results and all("selection" in inspect.signature(plan).parameters for plan in results)

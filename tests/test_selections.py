@@ -4,9 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election
-from ballotmill.jobs.publish import publish_maps, publish_overview
-from ballotmill.operators.audits.reconciliation import reconcile_by_level
-from ballotmill.operators.results import abstention, ballots, levels, overview, rankings
+from ballotmill.jobs.audits import level_reconciliation
+from ballotmill.jobs.maps import publish_maps
+from ballotmill.jobs.rankings import leaderboard, place_winners, top_results
+from ballotmill.jobs.turnout import (
+    abstention_by_level,
+    ballot_totals,
+    place_rates,
+    place_supply,
+    publish_overview,
+    results_page,
+    top_subdistricts,
+)
+from ballotmill.operators.totals import level_choices
 from ballotmill.vocabulary import CONST, DOMESTIC, LIST, OUTSIDE
 from tests.support import frame, values_of, write_tables
 
@@ -36,7 +46,7 @@ def domestic(election):
 
 
 def test_results_page(election):
-    page = overview.results_page(election).drop("election_type").first().asDict()
+    page = results_page(election).drop("election_type").first().asDict()
     assert page == {
         **{"eligible": 1050, "turnout": 750, "valid": 685, "invalid": 42, "blank": 23},
         **{"turnout_pct": 71.43, "valid_pct": 91.33, "invalid_pct": 5.6, "blank_pct": 3.07, "recheck_pct": 100},
@@ -45,9 +55,9 @@ def test_results_page(election):
 
 
 def test_filters_combine_and_no_match_gives_zeros(domestic):
-    assert values_of(ballots.ballot_totals(domestic.where(unit=["1"])), "stats_rows", "eligible") == [(2, 700)]
-    assert values_of(ballots.ballot_totals(domestic.where(province=["Q"])), "stats_rows", "eligible") == [(0, 0)]
-    assert overview.results_page(domestic.where(CONST)).isEmpty()
+    assert values_of(ballot_totals(domestic.where(unit=["1"])), "stats_rows", "eligible") == [(2, 700)]
+    assert values_of(ballot_totals(domestic.where(province=["Q"])), "stats_rows", "eligible") == [(0, 0)]
+    assert results_page(domestic.where(CONST)).isEmpty()
 
 
 def test_mistaken_filters_are_refused(election):
@@ -56,34 +66,34 @@ def test_mistaken_filters_are_refused(election):
     with pytest.raises(TypeError, match="list of values"):
         election.where(unit="12")
     with pytest.raises(ValueError, match="unknown levels"):
-        reconcile_by_level(election, ["village"])
+        level_reconciliation(election, ["village"])
 
 
 def test_drop_downs_follow_their_parents(election):
-    assert values_of(levels.level_choices(election, "subdistrict"), "choice") == ["North", "South"]
-    assert values_of(levels.level_choices(election.where(subdistrict=["South"]), "unit"), "choice") == ["1"]
+    assert values_of(level_choices(election, "subdistrict"), "choice") == ["North", "South"]
+    assert values_of(level_choices(election.where(subdistrict=["South"]), "unit"), "choice") == ["1"]
 
 
 def test_rankings(election, domestic):
-    assert values_of(rankings.leaderboard(election), "position", "party", "votes") == [(1, "B", 350), (2, "A", 330)]
+    assert values_of(leaderboard(election), "position", "party", "votes") == [(1, "B", 350), (2, "A", 330)]
     outside = election.where(location_type=[OUTSIDE])
-    assert values_of(rankings.top_results(outside, k=1), "party", "votes") == [("A", 25)]
-    winners = values_of(rankings.place_winners(domestic), "subdistrict", "party", "votes", "tied")
+    assert values_of(top_results(outside, k=1), "party", "votes") == [("A", 25)]
+    winners = values_of(place_winners(domestic), "subdistrict", "party", "votes", "tied")
     assert winners == [("North", "A", 275, True), ("South", "B", 55, False)]
 
 
 def test_places(domestic):
-    assert values_of(ballots.place_supply(domestic), "subdistrict", "diff") == [("North", 20), ("South", -20)]
-    assert values_of(ballots.place_rates(domestic), "subdistrict", "turnout_pct") == [("North", 75), ("South", 50)]
-    checked = values_of(reconcile_by_level(domestic, ["subdistrict"]), "label", "diff", "match_pct")
+    assert values_of(place_supply(domestic), "subdistrict", "diff") == [("North", 20), ("South", -20)]
+    assert values_of(place_rates(domestic), "subdistrict", "turnout_pct") == [("North", 75), ("South", 50)]
+    checked = values_of(level_reconciliation(domestic, ["subdistrict"]), "label", "diff", "match_pct")
     assert checked == [("North", 0, 100), ("South", -5, 94.44)]
 
 
 def test_abstention(election, domestic):
-    assert values_of(abstention.abstention_by_level(election, ["unit"]), "label", "blanks") == [("1", 18), ("2", 5)]
-    apart = values_of(abstention.abstention_by_level(election, ["unit"], qualified=True), "blank_position", "label")
+    assert values_of(abstention_by_level(election, ["unit"]), "label", "blanks") == [("1", 18), ("2", 5)]
+    apart = values_of(abstention_by_level(election, ["unit"], qualified=True), "blank_position", "label")
     assert [label for _, label in apart] == ["P/1/D/North/1", "P/1/D/South/1", "P/1/D/North/2", "P/1///1"]
-    per_unit = values_of(abstention.top_subdistricts(domestic), "measure", "position", "subdistrict", "per_unit")
+    per_unit = values_of(top_subdistricts(domestic), "measure", "position", "subdistrict", "per_unit")
     assert [row[2:] for row in per_unit] == [("North", 7.5), ("South", 6), ("North", 100), ("South", 100)]
 
 

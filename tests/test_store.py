@@ -10,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill.__main__ import main
-from ballotmill.jobs import ingest, maintenance
-from ballotmill.plans.results.rankings import party_leaderboard
+from ballotmill.jobs.loading import Load, compact, delete_file, load_new_files, load_with_outcomes, reload_edited_files
+from ballotmill.jobs.rankings import party_leaderboard
+from ballotmill.jobs.streams import follow_folder
 from ballotmill.schemas import STORE_TABLES
 from ballotmill.sources import file_tree, workspace
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.filesystem import Folder, path_of_uri
 from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import TableSet
-from ballotmill.streaming.live import follow_folder
 from ballotmill.vocabulary import CHECK, CONST, LIST, SCORES
 from tests.support import assert_same_rows, columns_frame, files_below, values_of, write_files
 
@@ -81,13 +81,13 @@ def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
 def test_a_file_that_vanishes_is_logged_and_loaded_when_it_is_back(store, tree, folder):
     listing = tree.listing()
     (folder / "files" / CHECK_FILE).unlink()
-    report = ingest.load_new_files(store, SimpleNamespace(listing=lambda: listing, with_content=tree.with_content))
+    report = load_new_files(store, SimpleNamespace(listing=lambda: listing, with_content=tree.with_content))
     assert (report.loaded_files, votes_in(store)) == (2, [0, 5, 7])
     logged = values_of(store.read("load_failures"), "filename", "error")
     assert logged == [(CHECK_FILE, "the file cannot be opened: No such file or directory")]
 
     write_files(folder / "files", UNIT)
-    account = values_of(ingest.load_with_outcomes(store, tree), "outcome", "fact_rows", "logged")
+    account = values_of(load_with_outcomes(store, tree), "outcome", "fact_rows", "logged")
     assert account == [("known", 1, 0), ("known", 2, 0), ("loaded", 1, 1)]
 
 
@@ -100,14 +100,14 @@ def test_initialising_a_folder_of_plain_tables_keeps_their_rows(spark, awkward_d
 
 
 def test_a_correction_costs_what_it_touches(spark, store, tree, monkeypatch, capsys):
-    loaded = ingest.load_new_files(store, tree).snapshot
+    loaded = load_new_files(store, tree).snapshot
     ballots = loaded.read("votes").groupBy("_metadata.file_path").agg(F.collect_set("election_type").alias("ballots"))
     assert values_of(ballots, "ballots") == [[LIST], [CONST]]
 
     frame, collect = type(ballots), type(ballots).collect
     with monkeypatch.context() as watching:
         watching.setattr(frame, "collect", lambda rows: rows.explain("formatted") or collect(rows))
-        corrected = maintenance.delete_file(store, CONST_FILE)
+        corrected = delete_file(store, CONST_FILE)
     assert f"EqualTo(source_file,{CONST_FILE})" in capsys.readouterr().out
     assert votes_in(store) == [0, 7]
     assert corrected.parts["votes"][:1] == loaded.parts["votes"]
@@ -116,7 +116,7 @@ def test_a_correction_costs_what_it_touches(spark, store, tree, monkeypatch, cap
 
 def test_a_failed_file_is_retried_and_an_edited_one_reloaded(store, tree, folder):
     write_files(folder / "files", {CHECK_FILE: "รายการ,ตัวเลข\nบัตรดี,inf\n"})
-    first = ingest.load_new_files(store, tree)
+    first = load_new_files(store, tree)
     assert (first.loaded_files, first.failed_files, first.snapshot.read("ballot_stats").count()) == (2, 1, 0)
     assert values_of(store.read("candidates"), "name", "party_number") == [("นาย ก", 1)]
 
@@ -128,10 +128,10 @@ def test_a_failed_file_is_retried_and_an_edited_one_reloaded(store, tree, folder
     write_files(folder / "files", edits)
     for name in edits.keys() - {CHECK_FILE}:
         os.utime(folder / "files" / name, (time.time() + 60,) * 2)
-    assert ingest.load_new_files(store, tree).loaded_files == 1
+    assert load_new_files(store, tree).loaded_files == 1
     assert votes_in(store) == [0, 5, 7]
 
-    reload = ingest.reload_edited_files(store, tree)
+    reload = reload_edited_files(store, tree)
     assert (reload.loaded_files, reload.failed_files, votes_in(store)) == (1, 1, [5, 9])
     assert values_of(store.read("parties"), "pid") == [1, 2, 3]
     assert values_of(store.read("processed_files"), "filename") == sorted([LIST_FILE, CONST_FILE, CHECK_FILE])
@@ -145,11 +145,11 @@ def test_a_load_that_fails_in_one_write_shows_nothing(store, tree, monkeypatch):
         raise OSError("lost disk")
 
     with monkeypatch.context() as broken:
-        broken.setattr(ingest.Load, "write_ballot_stats", lost_disk)
+        broken.setattr(Load, "write_ballot_stats", lost_disk)
         with pytest.raises(OSError, match="lost disk"):
-            ingest.load_new_files(store, tree)
+            load_new_files(store, tree)
     assert all(store.read(name).isEmpty() for name in STORE_TABLES)
-    assert votes_in(ingest.load_new_files(store, tree).snapshot) == [0, 5, 7]
+    assert votes_in(load_new_files(store, tree).snapshot) == [0, 5, 7]
 
 
 def test_removal_rewrites_only_the_files_it_touches_and_a_copy_still_reads(spark, folder, tmp_path):
@@ -184,12 +184,12 @@ def test_versions_advance_one_by_one_and_a_stale_writer_is_refused(spark, folder
 
 def test_compaction_keeps_every_row_and_adopted_files_stay_untouched(store, awkward_dir):
     adopted = files_below(awkward_dir)
-    maintenance.delete_file(store.adopt(awkward_dir), "unlisted.csv")
+    delete_file(store.adopt(awkward_dir), "unlisted.csv")
     files = file_tree.open_files(store.spark, f"{awkward_dir}/tally_files.parquet")
-    before = ingest.load_new_files(store, files).snapshot
-    after = maintenance.compact(store)
+    before = load_new_files(store, files).snapshot
+    after = compact(store)
     assert [len(after.read(name).inputFiles()) for name in STORE_TABLES] == [1, 1, 1, 3, 3, 1]
-    assert maintenance.compact(store).version == after.version
+    assert compact(store).version == after.version
     for name in STORE_TABLES:
         assert values_of(after.read(name), *after.schemas[name].names) == values_of(
             before.read(name), *before.schemas[name].names
@@ -234,7 +234,7 @@ def test_running_a_plan_from_the_command_line(spark, store, tree, tmp_path):
         store.adopt(f"{tmp_path}/nowhere")
     with pytest.raises(SystemExit, match="does not exist"):
         main(["run", "area_winners", store.folder.path])
-    ingest.load_new_files(store, tree)
+    load_new_files(store, tree)
     main(["run", "area_winners", store.folder.path, "--save", f"{tmp_path}/winners"])
     assert values_of(spark.read.parquet(f"{tmp_path}/winners"), "election_type", "votes") == [(LIST, 7), (CONST, 5)]
 
@@ -244,7 +244,8 @@ def test_work_folders_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
     assert Folder(spark, workspace.new_folder(spark, "x")).path.startswith(f"{shared}/")
     with workspace.scratch_folder(spark) as scratch:
         assert scratch.startswith(f"{shared}/")
-        assert workspace.written(spark.range(3), f"{scratch}/rows").count() == 3
+        spark.range(3).write.parquet(f"{scratch}/rows")
+        assert spark.read.parquet(f"{scratch}/rows").count() == 3
     assert Folder(spark, shared).exists() and not Folder(spark, scratch).exists()
 
 

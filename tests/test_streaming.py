@@ -4,8 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ballotmill.plans.streams import replays
-from ballotmill.streaming.result_table import ResultTable
+from ballotmill.jobs.streams import ResultTable, stream_form_verdicts, stream_ocr_health, stream_party_totals
 from tests.plain import forms
 from tests.support import assert_same_rows, columns_frame, values_of
 
@@ -17,14 +16,14 @@ def test_ocr_health_counts_each_reply_once_in_its_own_hour(spark, data_dir, tabl
         counts.update(
             ["replies", reply["outcome"].replace("error", "errors")], throttled=int(reply["http_status"] == 429)
         )
-    result = replays.stream_ocr_health(spark, data_dir)
+    result = stream_ocr_health(spark, data_dir)
     assert_same_rows(
         result, [{name: n[name] for name in result.columns} | {"hour_start": hour} for hour, n in hours.items()]
     )
 
 
 def test_form_verdicts_equal_those_of_digitizing(spark, data_dir, tables):
-    assert_same_rows(replays.stream_form_verdicts(spark, data_dir), forms.digitized(tables))
+    assert_same_rows(stream_form_verdicts(spark, data_dir), forms.digitized(tables))
 
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
@@ -41,4 +40,4 @@ def test_a_replayed_batch_is_not_added_twice(spark, empty_dir, tmp_path):
         table.accumulate(columns_frame(spark, key=["a"], value=[5]), batch_id)
         assert values_of(table.read(), "key", "value") == [("a", total)]
     with pytest.raises(FileExistsError, match="replay into a new folder"):
-        replays.stream_party_totals(spark, empty_dir, str(tmp_path))
+        stream_party_totals(spark, empty_dir, str(tmp_path))

@@ -5,7 +5,21 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ballotmill.plans.forms import validation
+from ballotmill.jobs.validation import (
+    correct_number_words,
+    cross_check_entries,
+    diagnose_constituency_forms,
+    diagnose_list_forms,
+    export_tally_files,
+    form_findings,
+    form_quality_by_constituency,
+    frequent_misspellings,
+    recover_entry_counts,
+    repairs_closing_total,
+    suspect_scores,
+    validate_forms,
+    word_mismatches,
+)
 from ballotmill.sources.file_tree import PACKED_FOLDER, FileTree
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import BALLOTS, CONST, LIST
@@ -49,11 +63,11 @@ def forms(by_form):
 
 def test_words_are_corrected_and_valued(spark, data_dir, entries):
     distinct = {entry["word"]: entry for entry in entries if entry["word"] is not None}
-    assert_same_rows(validation.correct_number_words(spark, data_dir), distinct.values())
+    assert_same_rows(correct_number_words(spark, data_dir), distinct.values())
 
 
 def test_only_unreadable_digits_are_recovered(spark, data_dir, entries):
-    assert_same_rows(validation.recover_entry_counts(spark, data_dir), entries)
+    assert_same_rows(recover_entry_counts(spark, data_dir), entries)
 
 
 def test_word_mismatches(spark, data_dir, entries):
@@ -62,7 +76,7 @@ def test_word_mismatches(spark, data_dir, entries):
         for entry in entries
         if entry["word_differs"]
     ]
-    assert_same_rows(validation.word_mismatches(spark, data_dir), expected)
+    assert_same_rows(word_mismatches(spark, data_dir), expected)
 
 
 def test_cross_check(spark, data_dir, entries):
@@ -75,18 +89,18 @@ def test_cross_check(spark, data_dir, entries):
         return {"status": "conflict", "mismatch": True, "expected_word": words.numeral(digit)}
 
     expected = [entry | {"expected_word": None} | judged(entry) for entry in entries]
-    assert_same_rows(validation.cross_check_entries(spark, data_dir), expected)
+    assert_same_rows(cross_check_entries(spark, data_dir), expected)
 
 
 def test_frequent_misspellings(spark, data_dir, entries):
     stripped = [entry["word"].strip("() ") for entry in entries if entry["word"]]
     counts = Counter(word for word in stripped if words.has_thai(word) and words.value(word) is None)
     expected = [{"misspelling": word, "occurrences": n} for word, n in counts.items() if n * 100 >= counts.total()]
-    assert_same_rows(validation.frequent_misspellings(spark, data_dir), expected)
+    assert_same_rows(frequent_misspellings(spark, data_dir), expected)
 
 
 def test_verdicts(spark, data_dir, forms):
-    for ballot, plan in ((LIST, validation.diagnose_list_forms), (CONST, validation.diagnose_constituency_forms)):
+    for ballot, plan in ((LIST, diagnose_list_forms), (CONST, diagnose_constituency_forms)):
         assert_same_rows(plan(spark, data_dir), [form for form in forms if form["election_type"] == ballot])
 
 
@@ -96,7 +110,7 @@ def test_suspect_scores(spark, data_dir, forms):
         for form in forms
         for entry in form["found"]["suspect_score"]
     ]
-    assert_same_rows(validation.suspect_scores(spark, data_dir), expected)
+    assert_same_rows(suspect_scores(spark, data_dir), expected)
 
 
 def test_repairs_that_close_the_total(spark, data_dir, forms):
@@ -113,16 +127,16 @@ def test_repairs_that_close_the_total(spark, data_dir, forms):
             first = [name for name, holds in evidence.items() if holds][:1]
             repairs += [entry | {"proposed": proposed, "evidence": name} for name in first]
         expected += [repair | {"only_repair": len(repairs) == 1} for repair in repairs]
-    assert_same_rows(validation.repairs_closing_total(spark, data_dir), expected)
+    assert_same_rows(repairs_closing_total(spark, data_dir), expected)
 
 
 def test_validation_publishes_entries_findings_and_verdicts(spark, data_dir, forms, tmp_path):
-    assert_same_rows(validation.validate_forms(spark, data_dir, str(tmp_path)), forms)
+    assert_same_rows(validate_forms(spark, data_dir, str(tmp_path)), forms)
     report = TableSet(spark, str(tmp_path))
     assert report.read("entries").count() == sum(form["entries"] for form in forms)
     found = sorted((entry["entry_id"], kind) for form in forms for kind, own in form["found"].items() for entry in own)
     assert values_of(report.read("findings"), "entry_id", "finding") == found
-    assert values_of(validation.form_findings(spark, data_dir), "entry_id", "finding") == found
+    assert values_of(form_findings(spark, data_dir), "entry_id", "finding") == found
 
 
 def test_quality_by_constituency(spark, data_dir, forms):
@@ -137,17 +151,17 @@ def test_quality_by_constituency(spark, data_dir, forms):
         dict(zip(("province", "area", "election_type"), key), **sums, review_share=sums["review_forms"] / sums["forms"])
         for key, sums in groups.items()
     ]
-    assert_same_rows(validation.form_quality_by_constituency(spark, data_dir), expected)
+    assert_same_rows(form_quality_by_constituency(spark, data_dir), expected)
 
 
 def test_export_writes_exact_files_and_a_rerun_replaces_them(spark, data_dir, by_form, tmp_path):
     smallest_last = sorted((key for key in by_form if key[0].count("/") == 4), reverse=True)
     files = {file["file_path"]: file for key in smallest_last for file in files_of(*key, by_form[key])}
-    assert_same_rows(validation.export_tally_files(spark, data_dir, f"{tmp_path}/csv"), files.values())
+    assert_same_rows(export_tally_files(spark, data_dir, f"{tmp_path}/csv"), files.values())
 
     for path in tmp_path.rglob("*.csv"):
         path.write_text("stale")
-    validation.export_tally_files(spark, data_dir, f"{tmp_path}/csv")
+    export_tally_files(spark, data_dir, f"{tmp_path}/csv")
     contents = {path: file["csv_text"].encode("utf-8-sig") for path, file in files.items()}
     tree = FileTree(spark, f"{tmp_path}/csv")
     assert values_of(tree.with_content(tree.listing()), "file_path", "content") == sorted(contents.items())

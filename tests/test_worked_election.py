@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ballotmill import Election, Selection
 from ballotmill.__main__ import main
-from ballotmill.operators.results.abstention import top_units
-from ballotmill.operators.results.seats import largest_remainder
-from ballotmill.plans.catalog import all_plans
+from ballotmill.jobs.catalog import all_plans
+from ballotmill.jobs.rankings import largest_remainder
+from ballotmill.jobs.turnout import top_units
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import CONST, DOMESTIC, LIST, OUTSIDE
 from tests.support import assert_same_rows, at_minute, columns_frame, values_of, write_tables
