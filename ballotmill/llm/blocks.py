@@ -14,7 +14,7 @@ BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 30_000
 
 
-def whole_text(column: str) -> Column:
+def whole_text(column: Column | str) -> Column:
     """A text as Python tasks take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
@@ -76,6 +76,31 @@ class Characters:
         return pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers), starts[:-1]
 
 
+class ByteWords:
+    """The `words` of a block of texts, with A to Z lower-cased: runs of `letters` and of anything beyond ASCII.
+
+    The words of text i are those from `bounds[i]` to `bounds[i + 1]`. `starts` and `ends` are their offsets in `data`,
+    the UTF-8 of all texts end to end, in which text i begins at `text_starts[i]`.
+    """
+
+    def __init__(self, texts: pa.Array, letters: str):
+        self.data = b"".join(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        self.text_starts = offsets_of(pc.binary_length(texts).to_numpy())
+        folding = bytes(code if code > 0x7F or chr(code) in letters else 0 for code in bytes(range(256)).lower())
+        folded = self.data.translate(folding)
+        in_word = np.frombuffer(folded, np.uint8) > 0
+
+        begins = np.zeros(len(in_word) + 1, bool)
+        begins[1:-1] = in_word[1:] != in_word[:-1]
+        begins[self.text_starts] = True
+        cuts = np.flatnonzero(begins)
+        is_word = in_word[cuts[:-1]]
+        pieces = pa.LargeStringArray.from_buffers(len(is_word), pa.py_buffer(cuts), pa.py_buffer(folded))
+        self.words: pa.Array = pieces.filter(is_word)
+        self.starts, self.ends = cuts[:-1][is_word], cuts[1:][is_word]
+        self.bounds = np.searchsorted(self.starts, self.text_starts)
+
+
 # Encoding each distinct segment of text once.
 #
 # A merge-type vocabulary never merges across certain places, so a text's ids are those of the segments between these

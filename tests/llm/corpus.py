@@ -12,7 +12,8 @@ DOCUMENTS = "doc_id long, text string"
 # The names that operators use for their own columns, and some that need quoting.
 CLASHING = (
     "id row text_key digest content salt lines cuts rate copies draw value_0 n_tokens node size score judged stays "
-    "lookup_key position payload record vector part parts a.b"
+    "lookup_key position payload record vector part parts found earlier n_hit step steps rows moves term total "
+    "a.b back`tick"
 ).split()
 
 
@@ -56,7 +57,7 @@ def sample_rows(sample_dir, table):
 
 def sql_rows(statement, data_dir):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "conversations"):
+        for table in ("documents", "pages", "conversations", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         cursor = connection.execute(statement)
         return [dict(zip((column[0] for column in cursor.description), row)) for row in cursor.fetchall()]
