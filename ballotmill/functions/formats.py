@@ -63,6 +63,9 @@ def csv_field(text: Column) -> Column:
 # `from_json` accepts cut or trailing text and turns any value into a string. Parsing to VARIANT and casting
 # to the schema keeps a broken document apart from a sound one in which a field has an unexpected type.
 
+_STRING_OR_BRACKET = re.compile(r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
+_LAYER_DEPTH = 200
+
 
 def looks_like_object(text: Column) -> Column:
     """Whether a text starts and ends as a JSON object does."""
@@ -86,15 +89,40 @@ def json_object(text: Column, schema: str) -> Column:
     return F.when(looks_like_object(text), F.transform(F.array(enveloped), opened)[0])
 
 
-def exact_json_object(text: str) -> dict | None:
-    """The text as a dict, or None unless it is one complete JSON object. Of repeated keys the last counts."""
-
+def _parsed_json(text: str) -> object:
     def refuse(literal: str) -> None:
         raise ValueError(f"{literal} is not JSON")
 
+    return json.loads(text, parse_int=float, parse_constant=refuse)
+
+
+def _parsed_in_layers(text: str) -> object:
+    """Parse a text of any depth. What opens at a multiple of `_LAYER_DEPTH` is checked by itself and reads as null."""
+    layers, depth, done = [[]], 0, 0
+    for mark in _STRING_OR_BRACKET.finditer(text):
+        depth += mark[0] in "[{"
+        if depth > 0 and depth % _LAYER_DEPTH == 0:
+            if mark[0] in "[{":
+                layers[-1] += text[done : mark.start()], " null "
+                layers.append([])
+                done = mark.start()
+            elif mark[0] in "]}":
+                _parsed_json("".join([*layers.pop(), text[done : mark.end()]]))
+                done = mark.end()
+        depth -= mark[0] in "]}"
+    if depth:
+        raise ValueError("the brackets do not match")
+    return _parsed_json("".join([*layers[0], text[done:]]))
+
+
+def exact_json_object(text: str) -> dict | None:
+    """The text as a dict, or None unless it is one complete JSON object. Of repeated keys the last counts."""
     try:
-        parsed = json.loads(text, parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        try:
+            parsed = _parsed_json(text)
+        except RecursionError:
+            parsed = _parsed_in_layers(text)
+    except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
 
@@ -114,6 +142,8 @@ def is_json_true(value: Column) -> Column:
 _TAG = "<[A-Za-z/!?][^>]*+>"
 # The entities that `cell_text` decodes, the ampersand last so that nothing is decoded twice.
 _BASIC_ENTITIES = {"&nbsp;": "\xa0", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 def _element(tag: str, ended_by: str) -> str:
@@ -148,7 +178,7 @@ def spans_columns(cell: Column) -> Column:
 
 def _reduce_entities(markups: pa.Array) -> pa.Array:
     def reduced(markup: str) -> str:
-        pieces = re.split(f"({_TAG})", markup)
+        pieces = re.split(f"({_TAG})", _DECIMAL_REFERENCE.sub(r"&#\1", markup))
         pieces[::2] = (html.escape(html.unescape(text), quote=False) for text in pieces[::2])
         return "".join(pieces)
 

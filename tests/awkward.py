@@ -55,6 +55,8 @@ HARD_BODIES = {
     reply_body("T", ',"id":1,"id":2'): ("ok", "T"),
     reply_body("T", ',"results":[]'): ("no_text", None),
     reply_body("T", f',"deep":{"[" * 1500}{"]" * 1500},"long":{"9" * 5000}'): ("ok", "T"),
+    reply_body("T", ',"deep":' + '[{"]\\"":' * 50_000 + "1" + "}]" * 50_000): ("ok", "T"),
+    reply_body("T", f',"deep":{"[" * 100_000}1,{"]" * 100_000}'): ("bad_json", None),
     reply_body("x" * 21_000_000): ("ok", "x" * 21_000_000),
     reply_body('{"natural_text":"T","a":1,"a":2}'): ("ok", "T"),
     reply_body('{"natural_text":"T"},"x":{}'): ("ok", '{"natural_text":"T"},"x":{}'),
@@ -71,6 +73,7 @@ HARD_ROWS = {
     "<tr><td>2</td><td>B<td>34</td><td>(สามสิบสี่)</td></tr>": (2, "34", "สามสิบสี่"),
     "<tr><td>3&period;</td><td>C</td><td>7&nbsp</td></tr>": (3, "7", ""),
     "<tr><th>4<td>4<td>D<td>9": None,
+    f"<tr><td>7<td>&#{'1' * 5000};<td>&#{'0' * 5000}57;<td>&#{'9' * 5000}": (7, "9", "\ufffd"),
     "<tr><td>4<td>D<td>&#x35; <td> (&lt;td&gt;&amp;lt;) ": (4, "5", "<td>&lt;"),
     "<TR><TD>5<TD>E<TD>6</table> (หก) <td>x": (5, "6", ""),
     "<tr><td>6</td><td>F</td><td>8 </td>between<td>(แปด": (6, "8", "แปด"),
@@ -80,7 +83,7 @@ HARD_ROWS = {
 def tables(seed=0):
     dice = random.Random(seed)
     scans = _scans(dice)
-    return {
+    made = {
         **_store(dice),
         "form_scans": scans,
         "ocr_responses": _responses(dice, scans),
@@ -88,6 +91,7 @@ def tables(seed=0):
         "rosters": [("ก", "1", no, NAMES[no], dice.choice([None, *TYPED_PARTIES])) for no in (1, 2, 3, 5, 6)],
         "tally_files": _tally_files(dice),
     }
+    return made | {"late_files": _late_files(dice, made["tally_files"])}
 
 
 def _file_name(dice):
@@ -197,6 +201,13 @@ def _tally_files(dice):
     return [*files, (_file_name(dice), at_minute(1), b""), ("0/" + _file_name(dice), at_minute(1), b"\xef\xbb\xbf")]
 
 
+def _late_files(dice, earlier):
+    folders = ["_new", ".old", "[1] 5%", "k=v#", "x.csv", "_packed", "..", "a//b", "ยาว" * 40]
+    paths = [f"{dice.choice(folders)}/{dice.choice(['', '_', '._'])}{_file_name(dice)}" for _ in range(80)]
+    paths = dict.fromkeys(paths + [path for path, *_ in earlier[::3]])
+    return [(path, at_minute(dice.randint(0, 20) * 30), _csv(dice, path) * (dice.random() < 0.9)) for path in paths]
+
+
 def _word(dice, count):
     word = numeral(count)
     at = dice.randrange(len(word))

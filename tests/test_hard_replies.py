@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ballotmill.jobs.catalog import all_plans
 from ballotmill.jobs.digitizing import decode_ocr_responses, extract_score_rows, forms_to_leaderboard
 from ballotmill.jobs.streams import stream_form_verdicts, stream_ocr_health
 from ballotmill.vocabulary import LIST
@@ -44,6 +45,24 @@ def test_streams(spark, hard_dir):
     assert values_of(stream_form_verdicts(spark, hard_dir), "form_id", "total") == [(100, total)]
 
 
+@pytest.mark.parametrize(
+    ("plan", "column", "values"),
+    [
+        ("pages_to_reread", "reason", ["few_phrases", "few_phrases", "no_rows", "no_rows"]),
+        ("assemble_form_scores", "digit_text", ["9", "9"]),
+        ("digitize_list_forms", "scores", [[9]]),
+        ("digitize_constituency_forms", "scores", [[9]]),
+        ("forms_to_leaderboard", "votes", [9, 9]),
+    ],
+)
+def test_a_looping_character_reference_stops_no_job(spark, tmp_path, plan, column, values):
+    page = f"<table><tr><td>1<td>&#{'1' * 5000};<td>9<td>9"
+    (scan, replies), (other, more) = (list_form(form_id, f"p/1/d/s/{form_id}", page) for form_id in (1, 2))
+    scans, lines = [scan, (*other[:2], 1, *other[3:])], {"parties": [(1, "A")], "rosters": [("p", "1", 1, "N", "A")]}
+    data_dir = write_tables(tmp_path, form_scans=scans, ocr_responses=replies + more, **lines)
+    assert values_of(all_plans()[plan](spark, data_dir), column) == values
+
+
 def test_a_unit_with_long_names_reaches_the_leaderboard(spark, tmp_path):
     long = "จังหวัดนครศรีธรรมราช/เขตเลือกตั้งที่ 1/อำเภอเมืองนครศรีธรรมราช/ตำบลมะม่วงสองต้น/หน่วยที่ 1"
     units = [
