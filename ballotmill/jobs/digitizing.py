@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballotmill.functions.alignment import near_captions, pairs_in_order
 from ballotmill.functions.formats import (
     cell_text,
     cut_at_table,
@@ -26,12 +27,13 @@ from ballotmill.functions.formats import (
     with_basic_entities,
 )
 from ballotmill.functions.numbers import clean_count, plain_count, utc_hour
-from ballotmill.functions.text import SPACE, THAI_DIGITS, ascii_digits, tally_path, tally_stem, text_array, trim
+from ballotmill.functions.text import SPACE, THAI, THAI_DIGITS, ascii_digits, tally_path, tally_stem, text_array, trim
 from ballotmill.jobs.loading import load_new_files
 from ballotmill.jobs.scans import NEEDED_PAGES, chosen_forms
 from ballotmill.jobs.validation import FORM_KEY, check_entries, export_forms, list_findings, review_forms
-from ballotmill.operators.grouping import first_per_group, with_group_values
-from ballotmill.operators.joining import fits_broadcast, looked_up
+from ballotmill.operators.bloom import semi_join
+from ballotmill.operators.grouping import first_per_group
+from ballotmill.operators.joining import looked_up
 from ballotmill.operators.shaping import evaluated_once
 from ballotmill.operators.totals import located_votes, with_party
 from ballotmill.schemas import SCHEMAS
@@ -41,7 +43,7 @@ from ballotmill.sources.store import Store
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import checkpoint, new_folder, run_together, scratch_folder
-from ballotmill.vocabulary import CHECK, CONST, CONSTITUENCY, HEADER_LABELS, LIST, SCORES
+from ballotmill.vocabulary import CHECK, CONST, CONSTITUENCY, HEADER_CAPTIONS, HEADER_LABELS, LIST, SCORES
 
 # The OCR service's stored replies, unpacked into page texts and errors.
 
@@ -158,11 +160,16 @@ def reply_order() -> Column:
     return F.struct("answered_at", "response_id")
 
 
-def mark_current(replies: DataFrame) -> DataFrame:
-    """Add `is_current`: whether a reply is its page's latest ok one. A later failure does not displace it."""
-    latest = {"latest_ok": (F.max, F.when(F.col("outcome") == "ok", reply_order()))}
-    marked = with_group_values(replies, PAGE_KEY, "response_id", latest)
-    return marked.withColumn("is_current", F.col("latest_ok").eqNullSafe(reply_order())).drop("latest_ok")
+def marked_replies(decoded: DataFrame) -> DataFrame:
+    """The `distinct_replies` of a stored table, with `is_current` for each page's latest ok one.
+
+    A later failure does not displace it. The choice is made on the narrow columns and joined on response_id, by which
+    the texts are already shuffled to drop the repeats, so they move once.
+    """
+    latest = F.max(reply_order())["response_id"].alias("response_id")
+    current = decoded.where(F.col("outcome") == "ok").groupBy(*PAGE_KEY).agg(latest)
+    current = current.select("response_id", F.lit(True).alias("is_current")).hint("merge")
+    return distinct_replies(decoded).join(current, "response_id", "left").fillna({"is_current": False})
 
 
 def latest_readings(decoded: DataFrame, content: Sequence[str] = ("page_text",)) -> DataFrame:
@@ -218,6 +225,11 @@ def with_pages(chosen: DataFrame, readings: DataFrame, how: str = "left") -> Dat
     return chosen.join(readings, "form_id", how).withColumn("pages", F.coalesce(pages, F.array())).drop("readings")
 
 
+def _count_in(phrase: Column) -> tuple[Column, Column]:
+    digits, word = (F.regexp_extract(phrase, HEADER_PHRASE, group) for group in (1, 2))
+    return plain_count(ascii_digits(digits, dropping=",")), word
+
+
 def header_slots(page_text: Column | str) -> Column:
     """A first page's eight (slot, digit, word), each with the number of `phrases` found on the page.
 
@@ -227,10 +239,10 @@ def header_slots(page_text: Column | str) -> Column:
 
     def slots(phrases: Column) -> Column:
         def filled(slot: Column) -> Column:
-            digits, word = (F.regexp_extract(F.get(phrases, slot - 1), HEADER_PHRASE, group) for group in (1, 2))
+            digit, word = _count_in(F.get(phrases, slot - 1))
             return F.struct(
                 slot.alias("slot"),
-                plain_count(ascii_digits(F.coalesce(digits, F.lit("0")), dropping=",")).alias("digit"),
+                F.when(slot <= F.size(phrases), digit).otherwise(0).alias("digit"),
                 F.coalesce(word, F.lit("")).alias("word"),
                 F.size(phrases).alias("phrases"),
             )
@@ -248,6 +260,35 @@ def header_counts(forms: DataFrame) -> DataFrame:
     return forms.where(first_page.page_no == 1).select(*SCANNED_FORM_KEY, F.inline(slots))
 
 
+def header_prose(forms: DataFrame) -> DataFrame:
+    """The `prose` before the table of every form that has a first page."""
+    first_page = F.get("pages", 0)
+    prose = F.get(cut_at_table(first_page.page_text), 0)
+    return forms.where(first_page.page_no == 1).select(*SCANNED_FORM_KEY, prose.alias("prose"))
+
+
+def aligned_header_counts(proses: DataFrame) -> DataFrame:
+    """Eight rows (slot, phrase_no, digit, word) for each `prose`, with every count in the slot that its caption names.
+
+    A caption is the Thai letters between a phrase and the phrase or line feed before it. As many phrases as possible
+    are paired with slots whose caption is near theirs, keeping the order of both, so a missed phrase empties only its
+    own slot. An unpaired slot has nulls.
+    """
+
+    def caption(before: Column) -> Column:
+        return F.regexp_replace(F.substring_index(before, "\n", -1), f"[^{THAI}]++|[{THAI_DIGITS}]++", "")
+
+    keys = [name for name in proses.columns if name != "prose"]
+    rows = evaluated_once(proses, "prose").withColumn("phrases", F.regexp_extract_all("prose", F.lit(HEADER_PHRASE), 0))
+    captions = F.transform(F.slice(F.split("prose", HEADER_PHRASE), 1, F.size("phrases")), caption)
+    fitting = F.transform(captions, lambda own: near_captions(own, HEADER_CAPTIONS))
+    rows = rows.withColumn("pairs", F.map_from_entries(pairs_in_order(fitting, len(HEADER_CAPTIONS))))
+    slots = rows.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(len(HEADER_CAPTIONS)))))
+    phrase_no = F.try_element_at("pairs", "slot")
+    digit, word = _count_in(F.get("phrases", phrase_no - 1))
+    return slots.select(*keys, "slot", phrase_no.alias("phrase_no"), digit.alias("digit"), word.alias("word"))
+
+
 def _split_row(field: Fields) -> dict[str, Column]:
     return {"cells": F.when(~is_heading(field("row")), row_cells(field("row")))}
 
@@ -387,14 +428,25 @@ def extract_entries(forms: DataFrame, parties: DataFrame | None, rosters: DataFr
 # How far OCR has got: forms that can be digitized, and pages that must be read again.
 
 
+def expected_forms(chosen: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The chosen forms that can be digitized once they are read: all but constituency forms without a roster."""
+    return _with_roster_flag(chosen, rosters).where(~_lacks_roster()).drop("has_roster")
+
+
+def _with_roster_flag(forms: DataFrame, rosters: DataFrame) -> DataFrame:
+    return looked_up(forms, rosters.select(*CONSTITUENCY, F.lit(True).alias("has_roster")).distinct(), CONSTITUENCY)
+
+
+def _lacks_roster() -> Column:
+    return (F.col("election_type") == CONST) & F.isnull("has_roster")
+
+
 def form_readiness(forms: DataFrame, rosters: DataFrame | None) -> DataFrame:
     """Add to forms with pages their `missing_pages` and a `problem`, which is null if a form can be digitized."""
     forms = forms.withColumn("missing_pages", F.array_except(F.sequence(F.lit(1), "needed_pages"), "pages.page_no"))
     problem = F.when(F.size("missing_pages") > 0, "missing_pages")
     if rosters is not None:
-        printed = rosters.select(*CONSTITUENCY, F.lit(True).alias("has_roster")).distinct()
-        forms = looked_up(forms, printed, CONSTITUENCY)
-        problem = problem.when((F.col("election_type") == CONST) & F.isnull("has_roster"), "no_roster")
+        forms, problem = _with_roster_flag(forms, rosters), problem.when(_lacks_roster(), "no_roster")
     return forms.withColumn("problem", problem).drop("has_roster")
 
 
@@ -435,9 +487,13 @@ def incomplete_pages(forms: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def unpack_replies(responses: DataFrame, report_dir: str) -> Snapshot:
-    """Publish `replies`: each distinct OCR reply with its outcome, its text and the messages of what failed."""
-    report = TableSet(responses.sparkSession, report_dir).begin()
-    report.replace("replies", distinct_replies(decode_replies(responses)))
+    """Publish `replies`: each distinct OCR reply with its outcome, its text or errors, and whether it `is_current`."""
+    spark, decoded = responses.sparkSession, decode_replies(responses)
+    report = TableSet(spark, report_dir).begin()
+    with scratch_folder(spark) as scratch:
+        decoded.write.parquet(f"{scratch}/decoded")
+        decoded = spark.read.schema(decoded.schema).parquet(literal_path(f"{scratch}/decoded"))
+        report.replace("replies", marked_replies(decoded))
     return report.commit()
 
 
@@ -466,10 +522,7 @@ def digitize_forms(
         chosen.write.parquet(f"{scratch}/chosen")
         chosen = spark.read.schema(chosen.schema).parquet(literal_path(f"{scratch}/chosen"))
 
-        form_ids = chosen.select("form_id")
-        form_ids = F.broadcast(form_ids) if fits_broadcast(form_ids) else form_ids.hint("merge")
-        needed = responses.join(form_ids, "form_id", "left_semi")
-        decoded = decode_replies(needed)
+        decoded = decode_replies(semi_join(responses, chosen.select("form_id")))
         decoded.write.parquet(f"{scratch}/decoded")
         decoded = spark.read.schema(decoded.schema).parquet(literal_path(f"{scratch}/decoded"))
 
@@ -533,7 +586,7 @@ def decode_ocr_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write every distinct OCR reply with its text or errors, and mark each page's current reading."""
     responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(literal_path(f"{data_dir}/ocr_responses.parquet"))
     report = unpack_replies(spread(responses, "response_id"), out_dir or new_folder(spark, "replies"))
-    return mark_current(report.read("replies")).select(
+    return report.read("replies").select(
         "response_id", "form_id", "page_no", "outcome", "page_text", "failed_results", "is_current"
     )
 
@@ -558,6 +611,18 @@ def extract_header_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_counts(forms).select("form_id", "slot", "digit", "word", "phrases")
 
 
+def first_page_prose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form_id and `header_prose` of each chosen form."""
+    responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(literal_path(f"{data_dir}/ocr_responses.parquet"))
+    forms = _forms_with_pages(spark, data_dir, spread(responses, "response_id").where(F.col("page_no") == 1))
+    return header_prose(forms).select("form_id", "prose")
+
+
+def header_counts_by_caption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight ballot-accounting counts of each form, each in the slot of its caption even if OCR missed another."""
+    return aligned_header_counts(first_page_prose(spark, data_dir))
+
+
 def extract_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot number, score digits and score word of every numbered table row on the needed pages."""
     responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(literal_path(f"{data_dir}/ocr_responses.parquet"))
@@ -624,6 +689,7 @@ PLANS = (
     failed_ocr_replies,
     pages_to_reread,
     extract_header_counts,
+    header_counts_by_caption,
     extract_score_rows,
     assemble_form_scores,
     digitize_list_forms,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill import vocabulary as V
+from ballotmill.functions.alignment import nearest_numeral
 from ballotmill.functions.formats import BOM, RECORD_END, csv_field
 from ballotmill.functions.numbers import (
     clean_count,
@@ -19,7 +20,7 @@ from ballotmill.functions.numbers import (
     unbracketed,
     value_of,
 )
-from ballotmill.functions.text import folder_levels, is_unit_folder, tally_path, tally_stem
+from ballotmill.functions.text import THAI, folder_levels, is_unit_folder, tally_path, tally_stem
 from ballotmill.operators.grouping import Aggregate, first_per_group, summed, with_group_values
 from ballotmill.operators.shaping import evaluated_once, labels_that_apply, one_row_each
 from ballotmill.schemas import SCHEMAS
@@ -45,6 +46,38 @@ def correct_words(words: DataFrame) -> DataFrame:
     return evaluated_once(valued.drop("written"), "corrected", "changed", "word_value")
 
 
+def read_whole_words(words: DataFrame) -> DataFrame:
+    """Add to each `word` the `numeral` nearest to its Thai letters, with `word_value`, `distance` and `ambiguous`.
+
+    All four are null if no numeral is near. Unlike `correct_words`, this never commits to a wrong cut. It takes some
+    milliseconds for a garbled word, so give it distinct words.
+    """
+    lettered = evaluated_once(words.withColumn("letters", F.regexp_replace("word", f"[^{THAI}]++", "")), "letters")
+    read = lettered.select("*", F.inline_outer(F.array(nearest_numeral("letters"))))
+    return read.select(*words.columns, numeral_of("word_value").alias("numeral"), "word_value", "distance", "ambiguous")
+
+
+def compare_word_readings(entries: DataFrame) -> DataFrame:
+    """How often each `method` reads a misspelled word `right`, `wrong` or not at all, by the hand-checked counts."""
+    cases = entries.dropna(subset=["word", "checked_count"]).groupBy("word", "checked_count").count()
+    cases = correct_words(misspelled(_for_all_cores(cases))).withColumnRenamed("word_value", "piecewise")
+    readings = {
+        "piecewise": F.col("piecewise"),
+        "nearest": F.col("word_value"),
+        "nearest_unless_ambiguous": F.when(~F.col("ambiguous"), F.col("word_value")),
+    }
+    methods = one_row_each({"method": method, "reading": reading} for method, reading in readings.items())
+    is_right = F.col("reading") == F.col("checked_count")
+    outcomes = {"right": is_right, "wrong": ~is_right, "unread": F.isnull("reading")}
+    sums = (F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in outcomes.items())
+    return read_whole_words(cases).select("checked_count", "count", methods).groupBy("method").agg(*sums)
+
+
+def _for_all_cores(words: DataFrame) -> DataFrame:
+    """Distinct words are few bytes and much work, which adaptive execution would leave to a single task."""
+    return words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word", F.length("word"))
+
+
 def with_digits(entries: DataFrame) -> DataFrame:
     """Add `digit`, the count that `digit_text` gives; null if it is unreadable."""
     return entries.withColumn("digit", clean_count(F.col("digit_text")))
@@ -335,8 +368,8 @@ def validate_entries(form_entries: DataFrame, report_dir: str) -> Snapshot:
 def export_forms(checked: DataFrame, csv_dir: str) -> DataFrame:
     """Write both CSV files of every form below `csv_dir`, replacing earlier ones, and return the files.
 
-    A file that the file system refuses, as for the length of its name, is `packed` into the tree's table instead,
-    where the loader finds it under the same path.
+    An export that fails leaves the folder as it was. A file that the file system refuses, as for the length of its
+    name, is `packed` into the tree's table instead, where the loader finds it under the same path.
     """
     return FileTree(checked.sparkSession, csv_dir).write(with_content(render_tally_files(checked)))
 
@@ -370,6 +403,18 @@ def correct_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_words(raw_entries.select("word").dropna().distinct())
 
 
+def nearest_numerals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct number word with the whole numeral nearest to it, and whether another is as near."""
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
+    return read_whole_words(_for_all_cores(raw_entries.select("word").dropna().distinct()))
+
+
+def word_reading_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well piecewise correction and the nearest numeral read the misspelled words of hand-checked forms."""
+    raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
+    return compare_word_readings(raw_entries)
+
+
 def frequent_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misspellings behind at least 1% of all misspelled words: candidates for the known fixes."""
     raw_entries = spark.read.schema(SCHEMAS["form_entries"]).parquet(literal_path(f"{data_dir}/form_entries.parquet"))
@@ -446,6 +491,8 @@ def export_tally_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 PLANS = (
     correct_number_words,
+    nearest_numerals,
+    word_reading_accuracy,
     frequent_misspellings,
     recover_entry_counts,
     word_mismatches,

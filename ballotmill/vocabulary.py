@@ -41,6 +41,18 @@ HEADER_LABELS = {
 }
 HEADER_SLOTS = {name: slot for slot, name in enumerate(HEADER_LABELS, start=1)}
 
+# The short caption that the form prints before each of those eight counts.
+HEADER_CAPTIONS = (
+    "รายชื่อในหน่วย",
+    "ผู้มาลงชื่อ",
+    "รับบัตรมา",
+    "จ่ายบัตรไป",
+    "นับเป็นคะแนนได้",
+    "นับไม่ได้",
+    "งดเลือก",
+    "คงเหลือ",
+)
+
 # Header names of the tally CSV files, and the columns of their three layouts.
 CSV_HEADERS = {
     "label": "รายการ",

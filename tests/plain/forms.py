@@ -6,10 +6,11 @@ import io
 import json
 import re
 
-from ballotmill.vocabulary import HEADER_LABELS
-from tests.plain.words import CONST, LIST, SPACES, checked, diagnosis, to_ascii, trim
+from ballotmill.vocabulary import HEADER_CAPTIONS, HEADER_LABELS
+from tests.plain.words import CONST, LIST, SPACES, checked, diagnosis, edits, thai_letters, to_ascii, trim
 
 SPACE = f"[{SPACES}]"
+PHRASE = rf"จำนวน{SPACE}+([0-9๐-๙,]+){SPACE}+(?:คน|บัตร){SPACE}*\(([^)]+)\)"
 LEVELS = {"province": "จังหวัด", "area": "เขตเลือกตั้งที่", "district": "อำเภอ", "subdistrict": "ตำบล", "unit": "หน่วยที่"}
 
 
@@ -38,6 +39,19 @@ def catalog(scans):
     return forms
 
 
+def unit_scans(scans):
+    forms, units = {form["file_path"]: form for form in catalog(scans)}, {}
+    for scan in (scan for scan in scans if scan["file_path"].count("/") == 5):
+        path, folder = scan["file_path"], scan["file_path"].rsplit("/", 1)[0]
+        blank = dict.fromkeys(("list_path", "const_path")) | dict.fromkeys(("ignored", "unreadable", "superseded"), 0)
+        unit = units.setdefault(folder, blank | {"unit_folder": folder, "province": levels_of(folder)["province"]})
+        if path in forms and forms[path]["chosen"]:
+            unit["list_path" if forms[path]["election_type"] == LIST else "const_path"] = path
+        else:
+            unit["superseded" if path in forms else "unreadable" if path.endswith(".pdf") else "ignored"] += 1
+    return list(units.values())
+
+
 def _json_object(text):
     try:
         parsed = json.loads(text)
@@ -103,9 +117,28 @@ def _table_start(text):
     return found.start() if found else None
 
 
-def header(form):
+def prose(form):
     text = form["pages"][1]["page_text"]
-    phrases = re.findall(rf"จำนวน{SPACE}+([0-9๐-๙,]+){SPACE}+(?:คน|บัตร){SPACE}*\(([^)]+)\)", text[: _table_start(text)])
+    return text[: _table_start(text)]
+
+
+def aligned_header(text):
+    """The eight slots under the best of all pairings that keep both orders."""
+    phrases, pairings = list(re.finditer(PHRASE, text)), [[]]
+    for number, phrase in enumerate(phrases, start=1):
+        before = text[phrases[number - 2].end() if number > 1 else 0 : phrase.start()].split("\n")[-1]
+        caption = thai_letters(to_ascii(before))
+        fitting = [slot for slot, own in enumerate(HEADER_CAPTIONS, start=1) if edits(caption, own) <= 2]
+        pairings += [[*own, (slot, number)] for own in pairings for slot in fitting if not own or own[-1][0] < slot]
+    slots = [{"slot": slot, "phrase_no": None, "digit": None, "word": None} for slot in range(1, 9)]
+    for slot, number in min(pairings, key=lambda own: (-len(own), own)):
+        digits, word = phrases[number - 1][1].replace(",", ""), phrases[number - 1][2]
+        slots[slot - 1] |= {"phrase_no": number, "digit": int(digits) if 1 <= len(digits) <= 12 else None, "word": word}
+    return slots
+
+
+def header(form):
+    phrases = re.findall(PHRASE, prose(form))
     slots = []
     for slot, (number, word) in zip(range(1, 9), phrases + [("0", "")] * 8):
         digits = number.replace(",", "")

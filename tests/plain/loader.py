@@ -124,6 +124,14 @@ def sound(file):
     return file | name | {"filename": base_name(file), "ballot_stats": stats, "votes": votes}
 
 
+def failure_reason(file):
+    """Why a file whose name parses is not sound: if its header alone would be, it can only be a number."""
+    if not (table := read_csv(file["content"])):
+        return "unreadable"
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in table[0])
+    return "overflow" if sound(file | {"content": header.encode()}) else "missing_column"
+
+
 def triage(files, ledger, order=lambda file: file["file_path"]):
     known, taken, judged = {entry["filename"] for entry in ledger}, set(), []
     for file in sorted(files, key=order):

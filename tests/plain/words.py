@@ -21,6 +21,10 @@ def has_thai(text):
     return any(0x0E00 <= ord(char) <= 0x0E7F for char in text)
 
 
+def thai_letters(text):
+    return "".join(filter(has_thai, text))
+
+
 def numeral(number):
     if number == 0:
         return DIGIT_WORDS[0]
@@ -46,13 +50,27 @@ def value(text):
     return guess if numeral(guess) == text else None
 
 
-def edits(left, right):
+def _edits_to_each_start(left, right):
     row = list(range(len(right) + 1))
     for i, a in enumerate(left, 1):
         above, row = row, [i]
         for j, b in enumerate(right, 1):
             row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
+    return row
+
+
+def edits(left, right):
+    return _edits_to_each_start(left, right)[-1]
+
+
+def numbers_near(text):
+    """(distance, number) for all numbers within two edits. Digits are chosen from the left while that can still be."""
+    distances, numbers = cache(lambda spelled: _edits_to_each_start(spelled, text[:200])), [0]
+    for power in reversed(range(12)):
+        longer = (number + digit * 10**power for number in numbers for digit in range(10))
+        # The word for million comes only after all millions.
+        numbers = [n for n in longer if not n or min(distances(numeral(n // 10**6 if power >= 6 else n))) <= 2]
+    return [(distances(numeral(number))[-1], number) for number in numbers]
 
 
 WEIGHTS = {numeral(number): 900 for number in [*range(11, 20), *range(100, 1000, 100)]}

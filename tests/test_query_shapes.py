@@ -6,12 +6,14 @@ import pytest
 
 from ballotmill import Election
 from ballotmill.jobs.catalog import all_plans
+from ballotmill.jobs.digitizing import decode_replies, marked_replies
 from ballotmill.jobs.rankings import top_results
 from ballotmill.jobs.scans import prepared_pages
 from ballotmill.operators.joining import fits_broadcast
 from ballotmill.operators.totals import vote_lines, with_line
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import literal_path
+from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import LIST
 
 PLANS = all_plans()
@@ -71,6 +73,12 @@ def test_raw_pixels_are_never_shuffled(spark, sample_dir, explained):
     assert shuffled and not any(re.search(r"\b(pixels|rasters)#", columns) for columns in shuffled)
 
 
+def test_page_text_is_shuffled_once(spark, sample_dir, explained):
+    responses = spark.read.parquet(f"{sample_dir}/ocr_responses.parquet").coalesce(2)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", explained(marked_replies(checkpoint(decode_replies(responses)))))
+    assert sum("page_text#" in columns for columns in shuffled) == 1
+
+
 def test_a_reply_is_parsed_once_however_it_is_filtered(spark, sample_dir, explained):
     for name in ("failed_ocr_replies", "extract_score_rows"):
         assert explained(PLANS[name](spark, sample_dir)).count("parseJson(concat([, body") == 1
