@@ -60,14 +60,14 @@ def longest_first(words: Iterable[str]) -> str:
 
 # Geography as it is written into scan folders and tally file names.
 
-_FOLDER_CAPTIONS = {
+FOLDER_CAPTIONS = {
     "province": V.PROVINCE_CAPTION,
     "area": V.AREA_CAPTIONS[0],
     "district": V.DISTRICT_CAPTION,
     "subdistrict": V.SUBDISTRICT_CAPTION,
     "unit": V.UNIT_CAPTION,
 }
-LEVELS = tuple(_FOLDER_CAPTIONS)
+LEVELS = tuple(FOLDER_CAPTIONS)
 
 
 def base_name(path: Column | str) -> Column:
@@ -87,7 +87,7 @@ def is_unit_folder(folder: Column | str) -> Column:
 def folder_levels(folder: Column | str) -> dict[str, Column]:
     """The levels of a unit's folder by name, each without its caption."""
     levels = F.split(folder, "/")
-    return {name: without(F.get(levels, at), caption) for at, (name, caption) in enumerate(_FOLDER_CAPTIONS.items())}
+    return {name: without(F.get(levels, at), caption) for at, (name, caption) in enumerate(FOLDER_CAPTIONS.items())}
 
 
 def tally_stem(folder: Column | str, election_type: Column | str) -> Column:

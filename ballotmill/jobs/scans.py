@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotmill.functions.text import LEVELS, folder_levels, folder_of, is_unit_folder
+from ballotmill.election import passes
+from ballotmill.functions.text import FOLDER_CAPTIONS, LEVELS, folder_levels, folder_of, is_unit_folder
+from ballotmill.operators.joining import narrowed_to
 from ballotmill.schemas import SCHEMAS
+from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.workspace import new_folder
@@ -64,6 +67,36 @@ def catalog_scans(scans: DataFrame) -> DataFrame:
     return forms.select("form_id", *LEVELS, "election_type", chosen, "needed_pages")
 
 
+def find_scans(tree: FileTree, page_counts: DataFrame, **levels: Sequence[str]) -> DataFrame:
+    """The files that lie directly in the unit folders of a real tree, as `catalog_scans` and `unit_scans` take them.
+
+    `levels` has lists of values, such as province=["ลำพูน"], and no folder outside them is opened. A file's form_id and
+    page_count come from the table `page_counts` by its file_path, and are null if that does not have it.
+    """
+    files = tree.scan(FOLDER_CAPTIONS, passes(levels) & is_unit_folder(folder_of("file_path")))
+    known = narrowed_to(page_counts.select("file_path", "form_id", "page_count"), files.select("file_path"))
+    return files.join(known, "file_path", "left")
+
+
+def unit_scans(found: DataFrame) -> DataFrame:
+    """Per unit folder: the two files to read, null where a form is missing, and the other files counted by why not.
+
+    Those are `ignored` for their suffix, `unreadable`, or `superseded` by another scan of the same form.
+    """
+    is_pdf = F.col("file_path").endswith(".pdf")
+    list_path, const_path = (
+        F.max(F.when(is_form_scan() & (scanned_ballot() == ballot), F.col("file_path"))) for ballot in (LIST, CONST)
+    )
+    chosen = F.isnotnull(list_path).cast("long") + F.isnotnull(const_path).cast("long")
+    return found.groupBy(folder_of("file_path").alias("unit_folder"), "province").agg(
+        list_path.alias("list_path"),
+        const_path.alias("const_path"),
+        F.count_if(~is_pdf).alias("ignored"),
+        F.count_if(is_pdf & F.isnull("page_count")).alias("unreadable"),
+        (F.count_if(is_form_scan()) - chosen).alias("superseded"),
+    )
+
+
 # Page images made ready for OCR: cropped, denoised and reduced to black and white.
 
 # Pixel rows of letterhead cut from the top of the first page and of later pages.

@@ -6,40 +6,37 @@ Tasks here use Arrow's file systems, so the tree may be a shared mount or lie on
 
 A Thai letter takes three bytes, so an ordinary tally file's name can exceed what a file system allows. Such a file is
 kept as a row of a table in the tree's folder `_packed`, and is listed and read like any other.
+
+No file system renames many files in one step. A write therefore first commits all its files as the rows of a
+*delivery*, which from that moment stand in for the files of their paths, and only then unpacks them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import posixpath
-from collections.abc import Iterator
-from contextlib import suppress
+import json
+from collections.abc import Mapping
 from functools import partial, reduce
 from itertools import batched
 from typing import Protocol
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from ballotmill.schemas import SCHEMAS
-from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
+from ballotmill.sources.connectors import MANIFEST, SPLIT_DEPTH, Batches, FileDelivery, FolderTree, register
+from ballotmill.sources.filesystem import Folder, ScratchFolder, literal_path
 from ballotmill.sources.table_set import TableSet
-from ballotmill.sources.tables import spread
+from ballotmill.sources.tables import empty_table, spread
+from ballotmill.sources.tree_access import DELIVERIES_FOLDER, PACKED_FOLDER, TreeAccess
 from ballotmill.sources.workspace import checkpoint, new_folder
 
-Batches = Iterator[pa.RecordBatch]
-
-PACKED_FOLDER = "_packed"
-
 _ENTRY = "file_path string, modified_at timestamp, is_folder boolean"
 _ARROW_ENTRY = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 _BATCH_BYTES = 32 << 20
 _BATCH_ENTRIES = 10_000
+_UNPACKED = "_unpacked"
 
 
 class FileSource(Protocol):
@@ -66,13 +63,17 @@ class PackedFiles:
 
 
 class FileTree:
-    """The files below `root`, at any depth, handled by so many `tasks`: by default one per core of the cluster."""
+    """The files below `root`, at any depth, handled by so many `tasks`: by default one per core of the cluster.
+
+    `scan` and `arrivals` give each task whole folders of the level `split_depth`, so that level should have many.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, tasks: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, tasks: int | None = None, split_depth: int = SPLIT_DEPTH):
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._packed = TableSet(spark, f"{self._folder.path}/{PACKED_FOLDER}", {"files": SCHEMAS["tally_files"]})
         self._tasks = tasks or spark.sparkContext.defaultParallelism
+        self._split_depth = split_depth
+        self.packed = TableSet(spark, f"{self._folder.path}/{PACKED_FOLDER}", {"files": SCHEMAS["tally_files"]})
 
     def listing(self, work_dir: str | None = None) -> DataFrame:
         """Walk the tree one level at a time, with the folders of each level dealt out to all tasks.
@@ -80,19 +81,32 @@ class FileTree:
         Every level is written to a new shared folder, by default one that is kept, so the listing stays the same
         while files keep arriving.
         """
-        if not self._folder.exists():
-            raise FileNotFoundError(f"the folder {self._folder.path} does not exist")
-        saved, levels = work_dir or new_folder(self._spark, "listing"), []
+        root, saved, levels = self._existing_root(), work_dir or new_folder(self._spark, "listing"), []
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
         while not levels or not levels[-1].where(F.col("is_folder")).isEmpty():
-            entries = folders.mapInArrow(partial(_open_folders, self._folder.path), _ENTRY)
+            entries = folders.mapInArrow(partial(_open_folders, root), _ENTRY)
             level_dir = f"{saved}/{len(levels)}"
             entries.write.parquet(level_dir)
             levels.append(self._spark.read.schema(entries.schema).parquet(literal_path(level_dir)))
             folders = levels[-1].where(F.col("is_folder")).repartition(self._tasks, "file_path")
         files = reduce(lambda upper, lower: upper.union(lower), levels).where(~F.col("is_folder")).drop("is_folder")
-        packed = self._packed.read("files")
-        return files.join(packed, "file_path", "left_anti").unionByName(packed, allowMissingColumns=True)
+        waiting = [_dated(self._delivered(delivery, SCHEMAS["tally_files"])) for delivery in self._waiting_deliveries()]
+        for rows in (self.packed.read("files"), *waiting):
+            files = files.join(rows, "file_path", "left_anti").unionByName(rows, allowMissingColumns=True)
+        return files
+
+    def scan(self, captions: Mapping[str, str], condition: Column) -> DataFrame:
+        """The real files that meet a condition, with a column for each folder level that `captions` names.
+
+        Folders that the condition rules out by such a column are never opened. The tree is walked once, now.
+        """
+        reader = self._spark.read.format(FolderTree.name()).options(**self._walk_options())
+        return checkpoint(reader.option("levels", json.dumps(captions)).load().where(condition))
+
+    def arrivals(self, state_dir: str) -> DataFrame:
+        """A stream of the real files as they appear or are rewritten. `state_dir` must go with its checkpoint."""
+        reader = self._spark.readStream.format(FolderTree.name()).options(**self._walk_options())
+        return reader.option("state", Folder(self._spark, state_dir).path).load()
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """A file that has vanished or cannot be read gets the reason in `open_error`, and the others go on."""
@@ -100,22 +114,66 @@ class FileTree:
         return files.repartition(self._tasks, "file_path").mapInArrow(partial(_fetch, self._folder.path), schema)
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Write each row's content to its file_path, replacing a file of that name. No file is ever left out.
+        """Write each row's content to its file_path, replacing a file of that name: all of them, or none.
+
+        If computing or delivering any row fails, the tree stays as it was. If the job stops after that, a listing
+        has all new files nevertheless, and the next write or `unpack_deliveries` puts the rest in place.
+
+        Returns the rows without content, and whether each is `packed` because no file can have its path.
+        """
+        register(files.sparkSession)
+        self.unpack_deliveries()
+        delivery = ScratchFolder(self._spark, f"{self._folder.path}/{DELIVERIES_FOLDER}")
+        try:
+            files.write.format(FileDelivery.name()).mode("append").save(delivery.path)
+            return self._unpack(delivery, files.schema.toNullable()).drop("content")
+        finally:
+            if not _is_waiting(delivery):
+                delivery.remove()
+
+    def unpack_deliveries(self) -> None:
+        """Finish a write that stopped after its commit."""
+        for delivery in self._waiting_deliveries():
+            self._unpack(delivery, SCHEMAS["tally_files"])
+
+    def place(self, files: DataFrame) -> DataFrame:
+        """Write the files one by one, on a mount with their modified_at if they have one.
 
-        Returns the rows without content, and whether each is `packed` because the file system refused it or its path
-        leads out of the tree.
+        Returns the rows, of which only those keep their content whose path no file can have.
         """
         self._folder.make()
-        schema = StructType([StructField(field.name, field.dataType) for field in files.schema])
-        files = files.repartition(self._tasks, "file_path").mapInArrow(partial(_store, self._folder.path), schema)
-        files = checkpoint(files).withColumn("packed", F.isnotnull("content"))
-        if (some_refused := not files.where(F.col("packed")).isEmpty()) or self._packed.exists():
-            change = self._packed.begin()
+        files = files.repartition(self._tasks, "file_path")
+        return checkpoint(files.mapInArrow(partial(_place, self._folder.path), files.schema.toNullable()))
+
+    def _existing_root(self) -> str:
+        if not self._folder.exists():
+            raise FileNotFoundError(f"the folder {self._folder.path} does not exist")
+        return self._folder.path
+
+    def _walk_options(self) -> dict[str, object]:
+        register(self._spark)
+        return {"path": self._existing_root(), "tasks": self._tasks, "split_depth": self._split_depth}
+
+    def _waiting_deliveries(self) -> list[Folder]:
+        """At most one, since every write first unpacks what the one before has left."""
+        names = self._folder.names_in(DELIVERIES_FOLDER) if self._folder.exists(DELIVERIES_FOLDER) else ()
+        deliveries = (Folder(self._spark, f"{self._folder.path}/{DELIVERIES_FOLDER}/{name}") for name in names)
+        return list(filter(_is_waiting, deliveries))
+
+    def _delivered(self, delivery: Folder, schema: StructType) -> DataFrame:
+        parts = [literal_path(f"{delivery.path}/{part}") for part in json.loads(delivery.read_text(MANIFEST))]
+        return self._spark.read.schema(schema).parquet(*parts) if parts else empty_table(self._spark, schema)
+
+    def _unpack(self, delivery: Folder, schema: StructType) -> DataFrame:
+        files = self.place(self._delivered(delivery, schema)).withColumn("packed", F.isnotnull("content"))
+        if (some_refused := not files.where(F.col("packed")).isEmpty()) or self.packed.exists():
+            change = self.packed.begin()
             change.remove("files", "file_path", files.select("file_path"))
             if some_refused:
-                change.append("files", files.where(F.col("packed")).withColumn("modified_at", F.now()))
+                change.append("files", _dated(files.where(F.col("packed"))))
             change.commit()
-        return files.drop("content")
+        delivery.create_text(_UNPACKED, "")
+        return files
 
 
 def open_files(spark: SparkSession, location: str) -> FileSource:
@@ -128,52 +186,34 @@ def open_files(spark: SparkSession, location: str) -> FileSource:
     return FileTree(spark, location)
 
 
-def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path, and the prefix of everything below that path."""
-    system, base = arrow_location(root)
-    return system, base.rstrip("/") + "/"
+def _is_waiting(delivery: Folder) -> bool:
+    return delivery.exists(MANIFEST) and not delivery.exists(_UNPACKED)
 
 
-def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, dt.datetime, bool]]:
-    """(name, modified_at, is_folder). A mounted folder is streamed; Arrow can only list one whole."""
-    if not isinstance(system, arrow_fs.LocalFileSystem):
-        for entry in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
-            yield entry.base_name, entry.mtime, not entry.is_file
-        return
-    with suppress(FileNotFoundError), os.scandir(folder) as entries:
-        for entry in entries:
-            with suppress(FileNotFoundError):
-                status = entry.stat(follow_symlinks=entry.is_file())
-                yield entry.name, dt.datetime.fromtimestamp(status.st_mtime, dt.UTC), entry.is_dir()
+def _dated(files: DataFrame) -> DataFrame:
+    given = ["modified_at"] if "modified_at" in files.columns else []
+    return files.withColumn("modified_at", F.coalesce(*given, F.now()))
 
 
 def _open_folders(root: str, batches: Batches) -> Batches:
-    system, base = _connect(root)
+    tree = TreeAccess(root)
     entries = (
-        (posixpath.join(folder, name), *details)
+        (entry.path, status.modified_at, entry.is_folder)
         for batch in batches
         for folder in batch["file_path"].to_pylist()
-        for name, *details in _entries(system, base + folder)
-        if folder or name != PACKED_FOLDER
+        for entry in tree.entries(folder)
+        if (status := entry.status())
     )
     for some in batched(entries, _BATCH_ENTRIES):
         yield pa.record_batch(list(map(list, zip(*some))), schema=_ARROW_ENTRY)
 
 
 def _fetch(root: str, batches: Batches) -> Batches:
-    system, base = _connect(root)
-
-    def read(path: str) -> tuple[bytes | None, str | None]:
-        try:
-            with system.open_input_stream(base + path, compression=None) as stream:
-                return stream.read(), None
-        except OSError as error:
-            return None, os.strerror(error.errno) if error.errno else str(error)
-
+    tree = TreeAccess(root)
     for batch in batches:
         fetched, size = [], 0
         for done, (path, packed) in enumerate(zip(batch["file_path"].to_pylist(), batch["content"]), start=1):
-            fetched.append((packed.as_py(), None) if packed.is_valid else read(path))
+            fetched.append((packed.as_py(), None) if packed.is_valid else tree.read(path))
             size += len(fetched[-1][0] or b"")
             if size >= _BATCH_BYTES or done == batch.num_rows:
                 contents, errors = zip(*fetched)
@@ -183,31 +223,11 @@ def _fetch(root: str, batches: Batches) -> Batches:
                 fetched, size = [], 0
 
 
-def _store(root: str, batches: Batches) -> Batches:
+def _place(root: str, batches: Batches) -> Batches:
     """Write the files, and give back the content of only those that could not be written."""
-    system, base = _connect(root)
+    tree = TreeAccess(root)
     for batch in batches:
-        files = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
-        left = [None if _try_to_write(system, base, path, content) else content for path, content in files]
+        times = batch["modified_at"].cast(pa.int64()) if "modified_at" in batch.column_names else pa.nulls(len(batch))
+        files = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist(), times.to_pylist())
+        left = [None if tree.place(path, content, time) else content for path, content, time in files]
         yield batch.set_column(batch.column_names.index("content"), "content", pa.array(left, pa.binary()))
-
-
-def _try_to_write(system: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> bool:
-    """The file is written under a draft name and then renamed, so a lost task never leaves half of one."""
-    if ".." in path.split("/") or "\0" in path:
-        return False
-    target = posixpath.normpath(base + path)
-    folder = posixpath.dirname(target)
-    try:
-        system.create_dir(folder)
-    except OSError:
-        return False
-    draft = f"{folder}/.{uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    try:
-        system.move(draft, target)
-    except OSError:
-        system.delete_file(draft)
-        return False
-    return True

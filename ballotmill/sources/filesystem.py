@@ -66,6 +66,9 @@ class ScratchFolder(Folder):
         return self.path
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._at(""), True)
 
 
