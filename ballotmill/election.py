@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache, cached_property, reduce
-from operator import methodcaller
+from itertools import takewhile
+from operator import attrgetter, methodcaller
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.functions.text import trim
+from ballotmill.operators.joining import fits_broadcast
 from ballotmill.operators.shaping import labels_that_apply
-from ballotmill.schemas import SCHEMAS
+from ballotmill.schemas import PROVINCE_KEY, SCHEMAS
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.vocabulary import BALLOTS, FILTER_LEVELS, PLACE
 
@@ -32,6 +35,11 @@ def passes(filters: Filters) -> Column:
     return condition
 
 
+def province_key(province: Column | str) -> Column:
+    """What stands for a province, exactly as stored, in a folder name: any text gives a short one in ASCII."""
+    return F.md5(province).alias(PROVINCE_KEY)
+
+
 @dataclass(frozen=True)
 class Selection:
     """What a user has chosen to see: one ballot or both, and lists of values for any of the filter levels."""
@@ -52,17 +60,26 @@ class _Step:
     values: Sequence[str] = ()
 
 
+class Buckets(NamedTuple):
+    """The locations and both facts by name, in two parts: one that is bucketed by location, and a few hot locations."""
+
+    ordinary: Mapping[str, DataFrame]
+    hot: Mapping[str, DataFrame]
+
+
 @dataclass(frozen=True, eq=False)
 class Election:
     """What every result and audit takes as input.
 
     `table` gives a whole table by name. The properties give it as far as it is selected: facts of the
-    selected ballots, and the selected locations. Facts follow the location filter by being joined to them.
+    selected ballots, and the selected locations. Facts follow the location filter by being joined to them;
+    if they lie apart by province, those of other provinces are not even read.
     """
 
     table: Callable[[str], DataFrame]
     ballots: tuple[str, ...] = BALLOTS
     steps: tuple[_Step, ...] = ()
+    buckets: Buckets | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Election:
@@ -108,7 +125,8 @@ class Election:
 
     def with_tables(self, **tables: DataFrame) -> Election:
         """Stand other rows in for some tables, such as one batch of a stream for `votes`."""
-        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+        buckets = self.buckets if self.buckets and self.buckets.ordinary.keys().isdisjoint(tables) else None
+        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name), buckets=buckets)
 
     def positive_votes(self) -> Election:
         """Leave out the vote rows that are zero or negative."""
@@ -144,14 +162,29 @@ class Election:
 
     @property
     def votes(self) -> DataFrame:
-        return self._of_selected_ballots("votes")
+        return self._selected_facts("votes")
 
     @property
     def ballot_stats(self) -> DataFrame:
-        return self._of_selected_ballots("ballot_stats")
+        return self._selected_facts("ballot_stats")
 
     def _then(self, *steps: _Step) -> Election:
         return replace(self, steps=self.steps + steps)
 
-    def _of_selected_ballots(self, name: str) -> DataFrame:
-        return self.table(name).where(F.col("election_type").isin(list(self.ballots)))
+    def _selected_facts(self, name: str) -> DataFrame:
+        facts = self.table(name).where(F.col("election_type").isin(list(self.ballots)))
+        return self._of_selected_provinces(facts).drop(PROVINCE_KEY) if PROVINCE_KEY in facts.columns else facts
+
+    def _of_selected_provinces(self, facts: DataFrame) -> DataFrame:
+        """Provinces that a filter names prune the partitions at once; those that other filters imply, as the job runs.
+
+        Only the filters count that come before anything else is done to the locations, as these see the stored text.
+        """
+        filters = [step for step in takewhile(attrgetter("level"), self.steps) if step.values]
+        for step in filters:
+            if step.level == "province":
+                facts = facts.where(F.col(PROVINCE_KEY).isin([province_key(F.lit(value)) for value in step.values]))
+        if all(step.level == "province" for step in filters):
+            return facts
+        provinces = replace(self, steps=tuple(filters)).locations.select(province_key("province")).distinct()
+        return facts.join(F.broadcast(provinces), PROVINCE_KEY, "left_semi") if fits_broadcast(provinces) else facts

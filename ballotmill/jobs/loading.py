@@ -8,16 +8,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cache, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.election import Election
-from ballotmill.functions.text import base_name, folder_of
+from ballotmill.election import Election, province_key
+from ballotmill.functions.text import base_name, folder_of, name_parses, name_pieces
 from ballotmill.jobs.tally_files import (
+    FAILURE_REASONS,
     UNOPENED,
+    Shortlist,
     ballot_stats_rows,
     candidate_changes,
     candidate_mentions,
@@ -31,17 +33,19 @@ from ballotmill.jobs.tally_files import (
     new_locations,
     new_parties,
     party_repairs,
+    verdict_counts,
     without_duplicates,
 )
 from ballotmill.operators.grouping import summed
-from ballotmill.operators.joining import join_summed
-from ballotmill.operators.shaping import label_rows
+from ballotmill.operators.joining import join_rows, join_summed, narrowed_to
+from ballotmill.operators.shaping import label_rows, one_row_each
 from ballotmill.operators.totals import LINE_KEYS, VOTE_SUMS, vote_lines, with_party
-from ballotmill.schemas import SCHEMAS, STORE_TABLES
+from ballotmill.schemas import FACTS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
 from ballotmill.sources.file_tree import FileSource, FileTree, PackedFiles, open_files
 from ballotmill.sources.filesystem import literal_path
-from ballotmill.sources.store import FACTS, Store, ballot_shelf
+from ballotmill.sources.store import Store, ballot_shelf, is_split
 from ballotmill.sources.table_set import Change, Snapshot, TableSet, data_file
+from ballotmill.sources.tree_access import GONE, MISNAMED
 from ballotmill.sources.workspace import checkpoint, new_folder, run_together, scratch_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, SCORES
 
@@ -84,6 +88,32 @@ def ledger_summary(election: Election) -> DataFrame:
     return election.ledger.select("filename").join(totals, "filename", "left").fillna(0)
 
 
+def name_outcomes(files: DataFrame, earlier_ledger: DataFrame, election: Election) -> DataFrame:
+    """What has become of each base name among the CSV files since the ledger was as given, with its `FACT_TOTALS`.
+
+    The `outcome` is known if it was in the ledger then, loaded if it is now, and otherwise bad_name or failed.
+    """
+    names = csv_files(files).select("filename").distinct()
+    for flag, ledger in {"known": earlier_ledger, "loaded": election.ledger}.items():
+        names = names.join(ledger.select("filename", F.lit(True).alias(flag)), "filename", "left")
+    unloaded = F.when(name_parses(name_pieces("filename")), "failed").otherwise("bad_name")
+    outcome = F.when(F.col("known"), "known").when(F.col("loaded"), "loaded").otherwise(unloaded)
+    return with_fact_totals(names.select("filename", outcome.alias("outcome")), "filename", election, "source_file")
+
+
+def province_contents(election: Election) -> DataFrame:
+    """What a split store keeps for each province, null for no location: the `rows` and the `total` of each fact."""
+    names = election.locations.select("province").distinct().select("province", province_key("province"))
+    kept = (
+        election.table(name)
+        .groupBy(F.lit(name).alias("table_name"), PROVINCE_KEY)
+        .agg(F.count("*").alias("rows"), F.sum(measure).alias("total"))
+        for name, measure in _FACT_MEASURE.items()
+    )
+    contents = reduce(DataFrame.union, kept).join(names, PROVINCE_KEY, "left")
+    return contents.select("table_name", "province", "rows", "total")
+
+
 def marking_new(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     """Add `is_new`: whether `earlier` lacks the row's key."""
     return rows.join(earlier.select(key, F.lit(False).alias("is_new")), key, "left").fillna({"is_new": True})
@@ -170,58 +200,107 @@ NAMES_IN_A_FILTER = 10
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many files a load took and refused, and the store as it left it."""
+    """A load's `files` per outcome, `failures` per reason and added `rows` per table, and the store as it left it."""
 
-    loaded_files: int
-    failed_files: int
+    files: Mapping[str, int]
+    failures: Mapping[str, int]
+    rows: Mapping[str, int]
     snapshot: Snapshot
 
+    @property
+    def loaded_files(self) -> int:
+        return self.files["loaded"]
+
+    @property
+    def failed_files(self) -> int:
+        """The files that were logged, for their name or for their content."""
+        return self.files["bad_name"] + self.files["failed"]
+
+
+def _by_province(facts: DataFrame, locations: DataFrame, how: str = "left") -> DataFrame:
+    """Facts with the key of their location's province, gathered by it. A large province is cut over several tasks."""
+    provinces = locations.select(F.col("lid").alias("location_key"), province_key("province"))
+    keyed = join_rows(facts, provinces, "location_key", F.struct(*facts.columns), how)
+    return keyed.select(*facts.columns, PROVINCE_KEY).hint("rebalance", PROVINCE_KEY)
+
 
 class Load:
-    """The writes for one batch of inspected files. Readers see none of them before `finish` or `commit`."""
+    """The writes for one batch of inspected files. Readers see none of them before `finish` or `commit`.
+
+    All counts are observed in the last stage of a write, where a retried task cannot count twice; none costs a scan.
+    """
 
-    def __init__(self, change: Change, batch: DataFrame):
+    def __init__(self, change: Change, batch: DataFrame, shortlist: Shortlist, verdicts: Mapping[str, int]):
         self.change = change
         self.batch = batch
         self.accepted = batch.where(F.col("error").isNull())
+        self.failures = {reason: verdicts[reason] for reason in FAILURE_REASONS}
+        self.files = {
+            "ignored": shortlist.ignored,
+            "known": shortlist.passed_over,
+            "bad_name": verdicts["bad_name"],
+            "failed": sum(self.failures.values()),
+            "duplicate": shortlist.wanted - sum(verdicts.values()),
+            "loaded": verdicts["loaded"],
+        }
+        self.rows = dict.fromkeys(STORE_TABLES, 0)
         self._stored = change.base.read
 
     def write_locations(self) -> None:
-        self.change.append("locations", new_locations(self.accepted, self._stored("locations")))
+        self._append("locations", new_locations(self.accepted, self._stored("locations")))
 
     def write_parties(self) -> DataFrame:
         """Returns all parties, stored and new."""
         stored = self._stored("parties")
-        return stored.unionByName(self.change.append("parties", new_parties(self.accepted, stored)))
+        return stored.unionByName(self._append("parties", new_parties(self.accepted, stored)))
 
     def write_parties_and_candidates(self) -> None:
         """Candidates are linked to parties that the same batch may have brought."""
         gather_mentions = partial(checkpoint, candidate_mentions(self.accepted))
         parties, mentions = run_together(self.change.spark, self.write_parties, gather_mentions)
-        changes = candidate_changes(mentions, self._stored("candidates"), parties)
-        self.change.upsert("candidates", changes, "cid")
+        changes, seen = candidate_changes(mentions, self._stored("candidates"), parties), Observation()
+        self.change.upsert("candidates", changes.observe(seen, F.count_if(~F.col("is_stored")).alias("rows")), "cid")
+        self.rows["candidates"] = seen.get["rows"]
 
     def write_ballot_stats(self) -> None:
-        self._append_with_ids("ballot_stats", "stat_id", ballot_stats_rows(self.accepted))
+        self._append_facts("ballot_stats", "stat_id", ballot_stats_rows(self.accepted))
 
     def write_votes(self) -> None:
-        self._append_with_ids("votes", "vid", keyed_vote_rows(self.accepted, self._stored("candidates")))
+        self._append_facts("votes", "vid", keyed_vote_rows(self.accepted, self._stored("candidates")))
 
     def write_ledger(self) -> None:
-        self.change.append("processed_files", self.accepted.select("filename", F.now().alias("processed_at")))
+        self._append("processed_files", self.accepted.select("filename", F.now().alias("processed_at")))
 
     def write_failures(self) -> None:
         self.change.append("load_failures", failure_log(self.batch))
 
+    def write_report(self) -> None:
+        """Add this run's counts to `load_reports`, under the next number."""
+        run_no = self.change.notes["last_run_no"] = self.change.notes.get("last_run_no", 0) + 1
+        sections = {"files": self.files, "failures": self.failures, "rows": self.rows}
+        counts = (
+            {"section": section, "item": item, "amount": amount}
+            for section, amounts in sections.items()
+            for item, amount in amounts.items()
+        )
+        run = F.lit(run_no).alias("run_no"), F.now().alias("finished_at")
+        self.change.append("load_reports", label_rows(self.change.spark).select(*run, one_row_each(counts)))
+
     def remove_earlier_versions(self) -> None:
         remove_files(self.change, self.accepted.select("filename"))
 
     def commit(self) -> Snapshot:
+        if self.rows["locations"] and is_split(self.change.base):
+            self.change.advance()
+            run_together(self.change.spark, *(partial(self._move_newly_located, name) for name in FACTS))
         return self.change.commit()
 
     def finish(self, replacing: bool = False) -> LoadReport:
-        """Make all writes and commit. With `replacing`, rows loaded under the same names before are removed."""
-        loaded, failed = self.batch.select(F.count_if(F.col("error").isNull()), F.count("error")).first()
+        """Make all writes and commit them together with the report.
+
+        With `replacing`, rows loaded under the same names before are removed, and the report is only returned.
+        """
+        loaded, failed = self.files["loaded"], self.files["bad_name"] + self.files["failed"]
         steps = [self.write_failures] if failed else []
         if loaded:
             steps += [self.write_locations, self.write_parties_and_candidates]
@@ -229,20 +308,43 @@ class Load:
         if loaded and replacing:
             steps.append(self.remove_earlier_versions)
         run_together(self.change.spark, *steps)
+        if not replacing:
+            self.write_report()
         snapshot = self.commit()
         log.info("files loaded: %d; failed and logged in load_failures: %d", loaded, failed)
-        return LoadReport(loaded, failed, snapshot)
-
-    def _append_with_ids(self, table: str, id_column: str, rows: DataFrame) -> None:
+        return LoadReport(self.files, self.failures, self.rows, snapshot)
+
+    @cached_property
+    def _locations(self) -> DataFrame:
+        """The batch's locations as the store has them after this load. A stored one keeps its own province."""
+        lids = self.accepted.select("lid")
+        stored = narrowed_to(self._stored("locations"), lids).join(lids, "lid", "left_semi")
+        return checkpoint(stored.unionByName(new_locations(self.accepted, stored)).select("lid", "province"))
+
+    def _append(self, table: str, rows: DataFrame) -> DataFrame:
+        seen = Observation()
+        added = self.change.append(table, rows.observe(seen, F.count("*").alias("rows")))
+        self.rows[table] = seen.get["rows"]
+        return added
+
+    def _append_facts(self, table: str, id_column: str, rows: DataFrame) -> None:
         """New ids lie above all earlier ones. The highest is noted in the commit, to spare later loads a scan."""
-
-        def highest(part: DataFrame) -> int:
-            return part.agg(F.max(id_column)).first()[0] or 0
-
-        notes, note = self.change.notes, f"last_{id_column}"
-        last = notes[note] if note in notes else highest(self._stored(table))
-        added = self.change.append(table, rows.withColumn(id_column, F.monotonically_increasing_id() + (last + 1)))
-        notes[note] = max(last, highest(added))
+        notes, note, seen = self.change.notes, f"last_{id_column}", Observation()
+        last = notes[note] if note in notes else self._stored(table).agg(F.max(id_column)).first()[0] or 0
+        if is_split(self.change.base):
+            rows = _by_province(rows, self._locations)
+        rows = rows.withColumn(id_column, F.monotonically_increasing_id() + (last + 1))
+        self.change.append(table, rows.observe(seen, F.count("*").alias("rows"), F.max(id_column).alias("highest")))
+        self.rows[table], notes[note] = seen.get["rows"], seen.get["highest"] if seen.get["rows"] else last
+
+    def _move_newly_located(self, table: str) -> None:
+        """Old facts whose location this load has brought leave those without a province and join their own."""
+        unlocated = F.isnull(PROVINCE_KEY)
+        strays = self.change.base.read(table).where(unlocated).drop(PROVINCE_KEY)
+        keys = checkpoint(self._locations.join(strays.select(F.col("location_key").alias("lid")).distinct(), "lid"))
+        if not keys.isEmpty():
+            self.change.append(table, _by_province(strays, keys, "inner"))
+            self.change.remove(table, "location_key", keys.select("lid"), within=unlocated)
 
 
 def remove_files(change: Change, names: DataFrame | list[str]) -> None:
@@ -254,12 +356,16 @@ def remove_files(change: Change, names: DataFrame | list[str]) -> None:
 
 
 @contextmanager
-def _staged(change: Change, files: DataFrame, year: str, preference: Sequence[Column | str]) -> Iterator[Load]:
+def _staged(
+    change: Change, source: FileSource, shortlist: Shortlist, year: str, preference: Sequence[Column | str]
+) -> Iterator[Load]:
     """Parse the files once into a scratch table, so that every write sees the same batch even if a file changes."""
-    batch = without_duplicates(inspect_files(files, year), preference)
+    batch = without_duplicates(inspect_files(source.with_content(shortlist.files), year), preference)
+    seen = Observation()
     with scratch_folder(change.spark) as scratch:
-        batch.write.parquet(f"{scratch}/batch")
-        yield Load(change, batch.sparkSession.read.schema(batch.schema).parquet(literal_path(f"{scratch}/batch")))
+        batch.observe(seen, *verdict_counts()).write.parquet(f"{scratch}/batch")
+        batch = change.spark.read.schema(batch.schema).parquet(literal_path(f"{scratch}/batch"))
+        yield Load(change, batch, shortlist, seen.get)
 
 
 @contextmanager
@@ -268,8 +374,8 @@ def begin_load(
 ) -> Iterator[Load]:
     """Inspect the files that are not in the ledger. Of sound files with one name, the first by `preference` counts."""
     change = store.begin()
-    files = source.with_content(new_files(source.listing(), change.base.read("processed_files")))
-    with _staged(change, files, year, preference) as load:
+    shortlist = new_files(source.listing(), change.base.read("processed_files"))
+    with _staged(change, source, shortlist, year, preference) as load:
         yield load
 
 
@@ -289,7 +395,7 @@ def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEA
     """
     change, listing = store.begin(), source.listing()
     ledger = change.base.read("processed_files")
-    with _staged(change, source.with_content(new_files(listing, ledger)), year, ("file_path",)) as load:
+    with _staged(change, source, new_files(listing, ledger), year, ("file_path",)) as load:
         outcomes = checkpoint(load_outcomes(listing, ledger, load.batch))
         stored = load.finish().snapshot
     logged = stored.read("load_failures").groupBy("folder", "filename").agg(F.count("*").cast("int").alias("logged"))
@@ -302,19 +408,30 @@ def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEA
     )
 
 
-def load_arrivals(store: Store, tree: FileTree, year: str = DEFAULT_YEAR) -> LoadReport:
-    """`load_new_files` for a tree that is looked at again and again. Of sound namesakes the earliest counts.
+def load_arrivals(store: Store, tree: FileTree, arrivals: DataFrame, year: str = DEFAULT_YEAR) -> LoadReport | None:
+    """Load the files of a tree that have just appeared or changed. Of sound namesakes the earliest counts.
 
-    A file that fails for its name or content is logged once and left alone until it is modified.
+    With them come the files that could not be opened the last time, and the tree's packed files if those have changed.
+    If there are none at all, the store is not touched. A batch that comes again adds no fact, for the ledger has it.
     """
-    change, version = store.begin(), ["modified_at", "file_path"]
+    change, packed, version = store.begin(), tree.packed.snapshot(), ["modified_at", "file_path"]
     with scratch_folder(store.spark) as scratch:
-        files = new_files(tree.listing(scratch), change.base.read("processed_files"))
-        if "refused_versions" in change.base.parts:
-            files = files.join(change.base.read("refused_versions"), version, "left_anti")
-        with _staged(change, tree.with_content(files), year, version) as load:
-            if not (refused := load.batch.where(~F.col("error").startswith(UNOPENED))).isEmpty():
-                change.append("refused_versions", refused.select(version))
+        arrivals.select(version).write.parquet(f"{scratch}/arrivals")
+        files = store.spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{scratch}/arrivals"))
+        if change.notes.get("unopened_files"):
+            retries = change.base.read("unopened_files").join(files, "file_path", "left_anti")
+            files = files.unionByName(retries, allowMissingColumns=True)
+        if packed.version != change.notes.get("packed_version", 0):
+            files = files.join(packed.read("files"), "file_path", "left_anti").unionByName(packed.read("files"))
+            change.notes["packed_version"] = packed.version
+        if files.isEmpty():
+            return None
+        with _staged(change, tree, new_files(files, change.base.read("processed_files")), year, version) as load:
+            error = F.col("error")
+            unopened = load.batch.where(error.startswith(UNOPENED) & ~error.endswith(GONE) & ~error.endswith(MISNAMED))
+            change.notes["unopened_files"] = load.failures["unreadable"] and unopened.count()
+            if change.notes["unopened_files"]:
+                change.replace("unopened_files", unopened.select(version))
             return load.finish()
 
 
@@ -322,8 +439,8 @@ def load_arrivals(store: Store, tree: FileTree, year: str = DEFAULT_YEAR) -> Loa
 def begin_reload(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> Iterator[Load]:
     """Inspect the files edited since they were loaded. Of sound edits of one name, the latest counts."""
     change = store.begin()
-    files = source.with_content(edited_files(source.listing(), change.base.read("processed_files")))
-    with _staged(change, files, year, (F.desc("modified_at"), "file_path")) as load:
+    shortlist = edited_files(source.listing(), change.base.read("processed_files"))
+    with _staged(change, source, shortlist, year, (F.desc("modified_at"), "file_path")) as load:
         yield load
 
 
@@ -370,7 +487,9 @@ def compact(store: Store, names: Sequence[str] = STORE_TABLES, rows_per_file: in
     def rewrite(name: str) -> None:
         table = change.base.read(name)
         order = [ballot_shelf(), "source_file"] if name in FACTS else [F.lit(0)]
-        rows, shelves = table.agg(F.count("*"), F.count_distinct(order[0])).first()
+        if PROVINCE_KEY in table.columns:
+            order.insert(0, F.col(PROVINCE_KEY))
+        rows, shelves = table.agg(F.count("*"), F.count_distinct(F.struct(order[0]))).first()
         tasks = rows // rows_per_file + 1
         if len(table.inputFiles()) > tasks + max(shelves - 1, 0):
             change.replace(name, table.repartitionByRange(tasks, *order, table.columns[0]))
@@ -379,6 +498,16 @@ def compact(store: Store, names: Sequence[str] = STORE_TABLES, rows_per_file: in
     return change.commit()
 
 
+def split_by_province(store: Store) -> Snapshot:
+    """Rewrite both facts so that each province's rows lie apart, and stay so. A split store is left as it is."""
+    change = store.begin()
+    if not is_split(change.base):
+        facts = {name: _by_province(change.base.read(name), change.base.read("locations")) for name in FACTS}
+        change.schemas |= {name: rows.schema for name, rows in facts.items()}
+        change.replace_all(**facts)
+    return change.commit()
+
+
 # The one entry point for looking after a store.
 
 STORE_VARIABLE, DATA_VARIABLE = "BALLOTMILL_STORE", "BALLOTMILL_DATA_DIR"
@@ -417,6 +546,7 @@ def run_store_command(
     fix_parties: bool = False,
     reload: bool = False,
     compact_tables: bool = False,
+    split: bool = False,
 ) -> str:
     """Perform the first option that is present, in the order above, or else load new files. Returns the action.
 
@@ -438,6 +568,9 @@ def run_store_command(
     if compact_tables:
         compact(store)
         return "compact"
+    if split:
+        split_by_province(store)
+        return "split"
     load_new_files(store, config.files(spark), config.year)
     return "load"
 
@@ -682,6 +815,25 @@ def refresh_published_totals(spark: SparkSession, data_dir: str, out_dir: str |
     return movements(first, later)
 
 
+def report_ingest_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the tally files twice, and read back each run's files per outcome, failures per reason and added rows."""
+    store, files = adopting_store(spark, data_dir, out_dir), _packed(spark, data_dir)
+    load_new_files(store, files)
+    return load_new_files(store, files).snapshot.read("load_reports").drop("finished_at")
+
+
+def split_store_by_province(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the store by province and load the tally files into it. One row per fact and province."""
+    store = adopting_store(spark, data_dir, out_dir)
+    split_by_province(store)
+    before = province_contents(store.election()).withColumnRenamed("rows", "rows_before")
+    load_new_files(store, _packed(spark, data_dir))
+    after = province_contents(store.election()).withColumnsRenamed({"rows": "rows_after", "total": "total_after"})
+    figures = ["rows_before", "rows_after", "total_after"]
+    both = summed(before.unionByName(after, allowMissingColumns=True), ["table_name", "province"], figures)
+    return both.fillna(0, subset=figures)
+
+
 PLANS = (
     init_election_store,
     ingest_first_load,
@@ -695,4 +847,6 @@ PLANS = (
     upsert_candidates,
     run_store_commands,
     refresh_published_totals,
+    report_ingest_runs,
+    split_store_by_province,
 )

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.election import EVERYTHING, Election, Selection
-from ballotmill.functions.numbers import utc_hour
+from ballotmill.functions.numbers import percent, utc_hour
 from ballotmill.functions.text import trim
 from ballotmill.operators.grouping import numbered, summed, top_per_group
 from ballotmill.operators.joining import join_summed
 from ballotmill.operators.totals import ballot_sums, line_sums, located_votes, party_sums, with_party
+from ballotmill.sources.buckets import BucketedCopy
 from ballotmill.sources.store import open_election
-from ballotmill.sources.workspace import checkpoint
+from ballotmill.sources.workspace import checkpoint, new_folder
 from ballotmill.vocabulary import CONST, CONSTITUENCY, DOMESTIC, LIST, OUTSIDE, PLACE
 
 # Who leads: parties and candidates by votes. Ties are always broken by name, so results are repeatable.
@@ -248,6 +249,17 @@ def area_party_votes(spark: SparkSession, data_dir: str, selection: Selection =
     return place_party_votes(open_election(spark, data_dir, selection))
 
 
+def bucketed_party_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Write a copy bucketed by location, and from it give each party's share of the valid ballots per constituency."""
+    out_dir = out_dir or new_folder(spark, "bucketed")
+    BucketedCopy(spark, out_dir).refresh(open_election(spark, data_dir))
+    election, race = open_election(spark, out_dir, selection), [*CONSTITUENCY, "election_type"]
+    shares = party_sums(election, CONSTITUENCY).join(ballot_sums(election, CONSTITUENCY), race, "left")
+    return shares.select(*race, "party", "votes", "valid", percent(F.col("votes"), F.col("valid")).alias("share_pct"))
+
+
 def area_winners(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The winning party of every place, on both ballots."""
     return place_winners(open_election(spark, data_dir, selection)).drop("parties")
@@ -285,6 +297,7 @@ PLANS = (
     candidate_leaderboard,
     top_results_by_province,
     area_party_votes,
+    bucketed_party_shares,
     area_winners,
     constituency_winners,
     allocate_seats,

@@ -1,10 +1,11 @@
 """Turning tally CSV files into dimension and fact rows, and previewing a load. Reads `tally_files` and the store."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill import vocabulary as V
@@ -22,6 +23,7 @@ from ballotmill.functions.text import (
     trim,
     without,
 )
+from ballotmill.operators.bloom import semi_join
 from ballotmill.operators.grouping import first_per_group
 from ballotmill.operators.joining import looked_up, narrowed_to
 from ballotmill.operators.shaping import evaluated_once
@@ -136,6 +138,9 @@ def numbered_records(files: DataFrame, records: str, *columns: str) -> DataFrame
 
 # Judging tally files. A file is loaded whole or not at all, so all its checks come before any write.
 
+FAILURE_REASONS = ("unreadable", "missing_column", "overflow")
+_MISSING, _OVERFLOW = "missing columns: ", "a number does not fit in 32 bits"
+
 
 def _slot_values(records: Column) -> Column:
     """Each slot's number under the first of its labels that occurs, even if empty; of repeats, the last."""
@@ -183,8 +188,8 @@ def _inspection_steps() -> tuple[dict[str, Column], ...]:
     error = (
         F.when(~F.col("name_parses"), "the name has too few pieces")
         .when(F.isnotnull("read_error"), F.col("read_error"))
-        .when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
-        .when(measure_overflows | score_overflows, "a number does not fit in 32 bits")
+        .when(F.size("missing") > 0, F.concat(F.lit(_MISSING), F.array_join("missing", ", ")))
+        .when(measure_overflows | score_overflows, _OVERFLOW)
     )
     return (
         {
@@ -210,20 +215,62 @@ def inspect_files(files: DataFrame, year: str = V.DEFAULT_YEAR) -> DataFrame:
     return evaluated_once(files, "measures", "scores", "error")
 
 
-def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+def verdict_counts() -> list[Column]:
+    """Aggregates that count inspected files: `loaded`, `bad_name`, and the others by the first reason why they fail."""
+    error = F.col("error")
+    verdict = (
+        F.when(error.isNull(), "loaded")
+        .when(~F.col("name_parses"), "bad_name")
+        .when(error.startswith(_MISSING), "missing_column")
+        .when(error == _OVERFLOW, "overflow")
+        .otherwise("unreadable")
+    )
+    return [F.count_if(verdict == name).alias(name) for name in ("loaded", "bad_name", *FAILURE_REASONS)]
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """The `files` of a listing that are worth reading, and its numbers of those, of other CSV files and of others."""
+
+    files: DataFrame
+    wanted: int
+    passed_over: int
+    ignored: int
+
+
+def _shortlist(listing: DataFrame, ledger: DataFrame, is_wanted: Column) -> Shortlist:
+    """Choose CSV files by what the ledger says of their base names.
+
+    Only names meet the ledger. The rows of the listing, which may hold the files' bytes, are then picked by path where
+    they lie, and no part of an archive is read that is older than the oldest chosen file.
+    """
+    names = listing.select("file_path", "modified_at", base_name("file_path").alias("filename"))
+    entries = narrowed_to(ledger, names.select("filename")).withColumn("known", F.lit(True))
+    names = names.join(entries, "filename", "left").withColumn("wanted", is_csv() & is_wanted.eqNullSafe(True))
+    wanted, seen = F.col("wanted"), Observation()
+    names = names.observe(
+        seen,
+        F.count_if(wanted).alias("wanted"),
+        F.count_if(is_csv() & ~wanted).alias("passed_over"),
+        F.count_if(~is_csv()).alias("ignored"),
+        F.min(F.when(wanted, F.unix_micros("modified_at"))).alias("oldest"),
+    )
+    paths = checkpoint(names.where(wanted).select("file_path"))
+    files, counts = csv_files(listing), dict(seen.get)
+    oldest = F.timestamp_micros(F.lit(counts.pop("oldest")).cast("long"))
+    if counts["passed_over"]:
+        files = semi_join(files.where(F.isnull("modified_at") | (F.col("modified_at") >= oldest)), paths)
+    return Shortlist(files, **counts)
+
+
+def new_files(listing: DataFrame, ledger: DataFrame) -> Shortlist:
     """The CSV files whose base name is not in the ledger. Folder and content play no part."""
-    files = csv_files(listing)
-    return files.join(narrowed_to(ledger.select("filename"), files.select("filename")), "filename", "left_anti")
+    return _shortlist(listing, ledger.select("filename"), F.isnull("known"))
 
 
-def edited_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+def edited_files(listing: DataFrame, ledger: DataFrame) -> Shortlist:
     """The CSV files that were modified after their base name was loaded."""
-    return (
-        csv_files(listing)
-        .join(ledger, "filename")
-        .where(F.col("modified_at") > F.col("processed_at"))
-        .drop("processed_at")
-    )
+    return _shortlist(listing, ledger, F.col("modified_at") > F.col("processed_at"))
 
 
 def without_duplicates(inspected: DataFrame, preference: Sequence[Column | str] = ("file_path",)) -> DataFrame:
@@ -373,7 +420,7 @@ def candidate_changes(mentions: DataFrame, stored: DataFrame, parties: DataFrame
     """The unseen candidates, and the stored ones whose missing party can now be filled. A known party stays."""
     offers = with_candidate_id(_offered_parties(mentions, parties, _RECORD_ORDER), stored)
     changes = offers.where(~F.col("is_stored") | (F.col("party_number").isNull() & F.col("pid").isNotNull()))
-    return changes.select("cid", "candidate_number", "name", F.col("pid").alias("party_number"))
+    return changes.select("cid", "candidate_number", "name", F.col("pid").alias("party_number"), "is_stored")
 
 
 def party_repairs(score_files: DataFrame, stored: DataFrame, parties: DataFrame) -> DataFrame:
@@ -440,7 +487,7 @@ def keyed_vote_rows(accepted: DataFrame, stored_candidates: DataFrame) -> DataFr
 def inspected_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that the ledger does not have, read and judged."""
     packed = spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{data_dir}/tally_files.parquet"))
-    return inspect_files(new_files(spread(packed, "file_path"), open_election(spark, data_dir).ledger))
+    return inspect_files(new_files(spread(packed, "file_path"), open_election(spark, data_dir).ledger).files)
 
 
 # What the tally files hold, and what a load would make of them.

@@ -1,17 +1,17 @@
 """Sums of votes and ballots per party and level of geography, from which results, audits and models start."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.election import Election
+from ballotmill.election import Election, Filters, passes
 from ballotmill.functions.text import LEVELS, trim
-from ballotmill.operators.grouping import summed
+from ballotmill.operators.grouping import numbered, summed
 from ballotmill.operators.joining import fits_broadcast, join_summed
 from ballotmill.operators.shaping import one_row_each
 from ballotmill.schemas import MEASURES
-from ballotmill.vocabulary import CONST, FILTER_LEVELS, LIST
+from ballotmill.vocabulary import CONST, DOMESTIC, FILTER_LEVELS, LIST, OUTSIDE, PLACE
 
 # The sums that all results start from. A fact counts only if it is located: its location_key is a selected lid.
 
@@ -21,10 +21,22 @@ BALLOT_SUMS = ("stats_rows", *MEASURES)
 VOTE_SUMS = ("vote_rows", "votes")
 
 
-def locate(election: Election, facts: DataFrame, levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Swap the location_key of additive facts for these columns of their location."""
-    keyed = election.locations.select(F.col("lid").alias("location_key"), *levels)
-    return join_summed(facts, keyed, ["location_key"], measures).drop("location_key")
+def locate(
+    election: Election, facts_of: Callable[[Election], DataFrame], levels: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Swap the location_key of an election's additive facts for these columns of their location.
+
+    In a bucketed copy no fact moves: buckets are joined in place, and the few hot locations are broadcast.
+    """
+
+    def keyed(part: Election) -> DataFrame:
+        return part.locations.select(F.col("lid").alias("location_key"), *levels)
+
+    if election.buckets is None:
+        return join_summed(facts_of(election), keyed(election), ["location_key"], measures).drop("location_key")
+    ordinary, hot = (election.with_tables(**tables) for tables in election.buckets)
+    in_place = facts_of(ordinary).join(keyed(ordinary).hint("shuffle_hash"), "location_key")
+    return in_place.unionByName(facts_of(hot).join(F.broadcast(keyed(hot)), "location_key")).drop("location_key")
 
 
 def _measures(ballot_stats: DataFrame) -> DataFrame:
@@ -34,7 +46,7 @@ def _measures(ballot_stats: DataFrame) -> DataFrame:
 
 def located_ballots(election: Election, levels: Sequence[str]) -> DataFrame:
     """Additive rows of election_type, the levels and `BALLOT_SUMS`."""
-    return locate(election, _measures(election.ballot_stats), levels, BALLOT_SUMS)
+    return locate(election, lambda part: _measures(part.ballot_stats), levels, BALLOT_SUMS)
 
 
 def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +70,7 @@ def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
 
     The keys tell the ballots apart, so the long election_type need not be hashed or shuffled with every vote.
     """
-    return locate(election, vote_lines(election).drop("election_type"), levels, VOTE_SUMS)
+    return locate(election, lambda part: vote_lines(part).drop("election_type"), levels, VOTE_SUMS)
 
 
 def line_sums(election: Election, levels: Sequence[str]) -> DataFrame:
@@ -155,6 +167,44 @@ def level_choices(election: Election, level: str) -> DataFrame:
     return election.locations.select(_choice(level).alias("choice")).dropna().distinct().orderBy("choice")
 
 
+def drop_downs(filters: Filters) -> dict[str, Filters]:
+    """The levels that a filter set offers, each with the lists that narrow its choices: those of the levels above it.
+
+    Domestic units have all levels and counting sets three; until one of the two is chosen, only year and province are
+    offered. Below a domestic constituency, the location type no longer narrows the choices.
+    """
+    types, levels = set(filters.get("location_type", ())), ["election_year", "province"]
+    if types == {DOMESTIC}:
+        levels += ["area", *PLACE, "unit"]
+    elif types == {OUTSIDE}:
+        levels += ["unit"]
+
+    def parents(level: str) -> Sequence[str]:
+        ignores_type = types == {DOMESTIC} and level in (*PLACE, "unit")
+        return FILTER_LEVELS[ignores_type : FILTER_LEVELS.index(level)]
+
+    return {level: {parent: filters.get(parent, ()) for parent in parents(level)} for level in levels}
+
+
+def filter_choices(election: Election, filter_sets: Mapping[str, Filters]) -> DataFrame:
+    """Each `choice` of all `drop_downs` of the named filter sets with its `position`, from one scan."""
+    offers = (
+        {"filter_name": name, "level_name": level, "choice": F.when(passes(parents), F.col(level))}
+        for name, filters in filter_sets.items()
+        for level, parents in drop_downs(filters).items()
+    )
+    choices = election.locations.select(one_row_each(offers)).withColumn("choice", _choice("choice"))
+    return numbered(choices.dropna().distinct(), ["filter_name", "level_name"], ["choice"])
+
+
+def with_first_choices(election: Election, filters: Filters, levels: Sequence[str], count: int) -> Filters:
+    """The filter set of a user who picks the first `count` choices that each of these drop-downs offers, in turn."""
+    for level in levels:
+        offered = level_choices(election.where(**drop_downs(filters)[level]), level)
+        filters = {**filters, level: [choice for (choice,) in offered.take(count)]}
+    return filters
+
+
 def all_level_choices(election: Election) -> DataFrame:
     """The sorted `choices` of every drop-down, under each stored combination of the levels above it."""
     parents = FILTER_LEVELS[:-1]

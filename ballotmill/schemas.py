@@ -33,6 +33,7 @@ SCHEMAS = {
     ),
     "rosters": _columns(province=_TEXT, area=_TEXT, ballot_no=_INT, name=_TEXT, party=_TEXT),
     "tally_files": _columns(file_path=_TEXT, modified_at=_TIME, content=_BYTES),
+    "late_files": _columns(file_path=_TEXT, modified_at=_TIME, content=_BYTES),
     "coordinates": _columns(district=_TEXT, subdistrict=_TEXT, area=_TEXT, lat=_REAL, lon=_REAL),
     "locations": _columns(
         lid=_TEXT,
@@ -69,9 +70,15 @@ SCHEMAS = {
     ),
     "processed_files": _columns(filename=_TEXT, processed_at=_TIME),
     "load_failures": _columns(failed_at=_TIME, filename=_TEXT, folder=_TEXT, error=_TEXT),
+    "load_reports": _columns(run_no=_INT, finished_at=_TIME, section=_TEXT, item=_TEXT, amount=_LONG),
 }
 
 STORE_TABLES = ("locations", "parties", "candidates", "ballot_stats", "votes", "processed_files")
+FACTS = ("ballot_stats", "votes")
+LOAD_LOGS = ("load_failures", "load_reports")
+
+# The column by which the facts of a store are partitioned once it has been split by province.
+PROVINCE_KEY = "province_key"
 
 # The six measures of `ballot_stats` under the short names that results use.
 MEASURES = {

@@ -1,20 +1,29 @@
-"""The election store: three dimensions, two facts, the ledger of loaded files and a log of failed ones."""
+"""The election store: three dimensions, two facts, the ledger of loaded files, and logs of failures and of loads.
+
+A store can be split by province. Its facts then have one more column, `PROVINCE_KEY`, and lie in a folder per value of
+it; facts that are not located have a null key. Every later change keeps them so.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballotmill.election import EVERYTHING, Election, Selection
-from ballotmill.schemas import SCHEMAS, STORE_TABLES
-from ballotmill.sources.table_set import TableSet
+from ballotmill.schemas import FACTS, LOAD_LOGS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
+from ballotmill.sources.buckets import BucketedCopy
+from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.tables import empty_table
 from ballotmill.vocabulary import BALLOTS
 
-FACTS = ("ballot_stats", "votes")
+
+def is_split(store: Snapshot) -> bool:
+    """Whether the facts of this version of a store lie apart by province."""
+    return PROVINCE_KEY in store.schemas["votes"].names
 
 
 def ballot_shelf() -> Column:
@@ -26,18 +35,28 @@ class Store(TableSet):
     """One election's tables below `root`. Every job changes them in a single commit."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {name: SCHEMAS[name] for name in (*STORE_TABLES, "load_failures")})
+        super().__init__(spark, root, {name: SCHEMAS[name] for name in (*STORE_TABLES, *LOAD_LOGS)})
 
     def write_part(self, name: str, rows: DataFrame, path: str) -> None:
-        """Facts go into one data file per task and ballot, sorted by source file.
+        """Facts go into one data file per task and ballot, or per task and province, sorted by source file.
 
         Parquet's statistics then let a query of one ballot skip the other, and a correction find its few pages.
         """
         if name not in FACTS:
             return super().write_part(name, rows, path)
+        if PROVINCE_KEY in rows.columns:
+            in_order = rows.sortWithinPartitions(PROVINCE_KEY, "election_type", "source_file")
+            return in_order.write.partitionBy(PROVINCE_KEY).parquet(path)
         shelved = rows.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
         return shelved.write.partitionBy("shelf").parquet(path)
 
+    def reader(self, name: str, schema: StructType) -> DataFrameReader:
+        """The province folders of all parts are read as the partitions of one table."""
+        if PROVINCE_KEY not in schema.names:
+            return super().reader(name, schema)
+        options = {"basePath": f"{self.folder.path}/{name}", "ignoreInvalidPartitionPaths": True}
+        return self.spark.read.schema(schema).options(**options)
+
     def initialise(self) -> list[str]:
         """Create the tables that are absent, empty, and return their names.
 
@@ -67,7 +86,7 @@ class Store(TableSet):
 
 
 def open_election(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> Election:
-    """The selected part of the tables of a store, or else of a plain folder of Parquet tables."""
-    store = Store(spark, data_dir)
-    election = store.election() if store.exists() else Election.from_folder(spark, data_dir)
+    """The selected part of a store, of a bucketed copy, or else of a plain folder of Parquet tables."""
+    found = [tables for tables in (Store(spark, data_dir), BucketedCopy(spark, data_dir)) if tables.exists()]
+    election = found[0].election() if found else Election.from_folder(spark, data_dir)
     return election.where(selection.ballot, **selection.filters)

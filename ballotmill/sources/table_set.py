@@ -18,7 +18,7 @@ from functools import cache, partial
 from pathlib import PurePosixPath
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,10 @@ class TableSet:
         """Write a new part of the named table."""
         rows.write.parquet(path)
 
+    def reader(self, name: str, schema: StructType) -> DataFrameReader:
+        """How the parts of the named table are read."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True)
+
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
@@ -106,7 +110,7 @@ class Snapshot:
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
         if not parts:
             return empty_table(self.tables.spark, self.schemas[name])
-        reader = self.tables.spark.read.schema(self.schemas[name]).option("recursiveFileLookup", True)
+        reader = self.tables.reader(name, self.schemas[name])
         rows = reader.parquet(*(literal_path(self.path_of(part)) for part in parts))
         removed = [file for part in parts for file in self.removed.get(part, ())]
         return rows.where(~data_file().isin(removed)) if removed else rows
@@ -129,11 +133,11 @@ class Change:
     """
 
     def __init__(self, base: Snapshot):
-        self.base = base
+        self.base = self._committed = base
         self.spark = base.tables.spark
         self.notes = dict(base.notes)
         self._folder = base.tables.folder
-        self._schemas = dict(base.schemas)
+        self.schemas = dict(base.schemas)
         self._kept = dict(base.parts)
         self._removed = deepcopy(base.removed)
         self._written_files = cache(self._count_written_files)
@@ -142,12 +146,12 @@ class Change:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, for later steps to read."""
         if name in self.base.tables.schemas:
-            schema = self.base.tables.schemas[name]
+            schema = self.schemas[name]
             rows = rows.select(*(F.col(column.name).cast(column.dataType.simpleString()) for column in schema))
         part = f"{_OWN}{name}/{uuid4().hex}"
         self.base.tables.write_part(name, rows, self.base.path_of(part))
         rows = Snapshot(self.base.tables, schemas={name: rows.schema}).read_parts(name, [part])
-        self._schemas[name] = rows.schema
+        self.schemas[name] = rows.schema
         self._added.setdefault(name, []).append(part)
         return rows
 
@@ -168,10 +172,11 @@ class Change:
             raise FileNotFoundError(f"{data.path} does not exist")
         self._added.setdefault(name, []).append(data.path)
 
-    def remove(self, name: str, column: str, values: DataFrame | list) -> None:
+    def remove(self, name: str, column: str, values: DataFrame | list, within: Column | None = None) -> None:
         """Take out the rows of `base` that have one of the values, rewriting only the data files that hold any.
 
-        A list of values is pushed into the scan. Only the names of the rewritten files are collected.
+        A list of values is pushed into the scan, and so is a condition that names the partitions to look `within`.
+        Only the names of the rewritten files are collected.
         """
         if not (parts := self.base.parts.get(name)):
             return
@@ -182,7 +187,8 @@ class Change:
                 return rows.where(listed if wanted else F.isnull(column) | ~listed)
             return rows.join(values.toDF(column), column, "left_semi" if wanted else "left_anti")
 
-        by_file = self.base.read(name).select(column, "_metadata.file_path", data_file().alias("data_file")).distinct()
+        searched = self.base.read(name) if within is None else self.base.read(name).where(within)
+        by_file = searched.select(column, "_metadata.file_path", data_file().alias("data_file")).distinct()
         hits = having(by_file.toDF(column, "data_uri", "data_file"), True).drop(column).distinct().collect()
         touched = {path_of_uri(uri): file for uri, file in sorted(hits)}
         if touched:
@@ -199,18 +205,26 @@ class Change:
         """Add rows, and take out those of `base` that have one of their keys."""
         self.remove(name, key, self.append(name, rows).select(key))
 
+    def advance(self) -> None:
+        """Make the steps so far the `base` of the following ones, still without publishing anything."""
+        self.base = self._outcome(self.base.version)
+        self._kept, self._added = dict(self.base.parts), {}
+
     def commit(self) -> Snapshot:
-        """Publish all steps at once. Raises FileExistsError if another change was committed since `base`."""
+        """Publish all steps at once. Raises FileExistsError if another change was committed in the meantime."""
+        before, after = self._committed, self._outcome(self.base.version + 1)
+        if before.version and (after.parts, after.notes) == (before.parts, before.notes):
+            return before
+        schemas = {name: after.schemas[name].jsonValue() for name in after.parts}
+        commit = {"parts": after.parts, "removed": after.removed, "schemas": schemas, "notes": after.notes}
+        self._folder.create_text(_commit_file(after.version), json.dumps(commit))
+        return after
+
+    def _outcome(self, version: int) -> Snapshot:
         names = sorted({*self._kept, *self._added})
         parts = {name: self._kept.get(name, []) + self._added.get(name, []) for name in names}
-        if self.base.version and parts == self.base.parts and self.notes == self.base.notes:
-            return self.base
-        version = self.base.version + 1
-        schemas = {name: self._schemas[name].jsonValue() for name in names}
-        removed = {part: self._removed[part] for own in parts.values() for part in own if part in self._removed}
-        commit = {"parts": parts, "removed": removed, "schemas": schemas, "notes": self.notes}
-        self._folder.create_text(_commit_file(version), json.dumps(commit))
-        return Snapshot(self.base.tables, version, parts, dict(self._schemas), dict(self.notes), removed)
+        removed = {part: [*self._removed[part]] for own in parts.values() for part in own if part in self._removed}
+        return Snapshot(self.base.tables, version, parts, dict(self.schemas), dict(self.notes), removed)
 
     def _count_written_files(self, name: str, part: str) -> int | None:
         """How many data files a part was written with; unknown for one that was adopted."""

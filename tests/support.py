@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from functools import cache
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ballotmill.jobs.stated_sql import stated_sql
-from ballotmill.schemas import SCHEMAS
+from ballotmill.schemas import LOAD_LOGS, SCHEMAS
 
-INPUT_TABLES = [name for name in SCHEMAS if name != "load_failures"]
+INPUT_TABLES = [name for name in SCHEMAS if name not in LOAD_LOGS]
 
 
 def at_minute(minute):
@@ -78,6 +79,25 @@ def values_of(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def executed_nodes(result):
+    """Run a query, and give the name, text, output columns and metrics of each operator of its final plan."""
+    result.collect()
+    as_java = result.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    nodes, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting.extend(as_java(node.children()))
+            metrics = {name: metric.value() for name, metric in as_java(node.metrics()).items()}
+            columns, text = list(node.schema().fieldNames()), node.verboseStringWithOperatorId()
+            nodes.append(SimpleNamespace(name=node.nodeName(), text=text, columns=columns, metrics=metrics))
+    return nodes
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return 1, [_sort_key(item) for item in value]
