@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from ballotmill.election import Election
 from ballotmill.jobs.audits import unit_status
 from ballotmill.jobs.digitizing import (
     PARSED_CONTENT,
     decode_replies,
+    expected_forms,
     extract_entries,
     form_readiness,
     hourly_health,
@@ -26,6 +28,7 @@ from ballotmill.jobs.validation import check_entries, diagnose_forms
 from ballotmill.operators.grouping import first_per_group, summed
 from ballotmill.operators.totals import UNIT_KEY, party_sums
 from ballotmill.schemas import SCHEMAS
+from ballotmill.session import STREAM_SETTINGS, set_where_unset
 from ballotmill.sources.file_tree import FileTree, PackedFiles
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store, open_election
@@ -42,6 +45,7 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch's new or updated rows to `handle`: `every` so often, or until all input so far is done."""
+    set_where_unset(stream.sparkSession, STREAM_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return writer.foreachBatch(handle).trigger(**trigger).start()
@@ -89,7 +93,7 @@ class ResultTable:
 # The streaming jobs. Each reuses the batch operators, so a stream and a table at rest give the same result.
 #
 # With `every`, such as "1 minute", a job keeps running; without, it works off what has arrived and stops. Since
-# no row is ever too late, state grows with the keys seen: choose RocksDB as the state store on a cluster.
+# no row is ever too late, state grows with the keys seen. It is kept in RocksDB unless the session names another store.
 
 
 def ingest_arriving_files(
@@ -103,15 +107,21 @@ def ingest_arriving_files(
     return start_batches(files, load, f"{store.folder.path}/_stream", every)
 
 
-def follow_folder(folder: str, store: Store, year: str = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
-    """Load the CSV files that arrive at any depth below a folder.
+def follow_folder(
+    folder: FileTree | str, store: Store, year: str = DEFAULT_YEAR, every: str | None = None
+) -> StreamingQuery:
+    """Load the CSV files that arrive at any depth below a folder, each once, whatever its name, size or time.
 
-    Spark's file source would pass over empty files and names that start with "_" or ".", and never deliver a
-    mended file again. So the stream is only a clock, and on each tick the executors list the tree.
+    Only new and rewritten files meet the ledger. So a file that fails is logged once, and is loaded when it has been
+    mended in place. The checkpoint lies in the store, which can therefore follow one folder.
     """
-    tree = FileTree(store.spark, folder)
-    clock = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start_batches(clock, lambda *_: load_arrivals(store, tree, year), new_folder(store.spark, "clock"), every)
+    tree = folder if isinstance(folder, FileTree) else FileTree(store.spark, folder)
+    own_dir = f"{store.folder.path}/_followed"
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_arrivals(store, tree, batch, year)
+
+    return start_batches(tree.arrivals(f"{own_dir}/sweeps"), load, f"{own_dir}/checkpoint", every)
 
 
 class OcrHealth(ResultTable):
@@ -197,6 +207,26 @@ class FormVerdicts(ResultTable):
         readings = latest_readings(pages, PARSED_CONTENT)
         return start_batches(readings, diagnose, self.checkpoint_dir, every)
 
+    def held_readings(self) -> DataFrame:
+        """Each form's `latest_readings` as of the last finished batch, straight from the state store."""
+        state = self._tables.spark.read.format("statestore").load(self.checkpoint_dir)
+        # The state has one aggregate per page, all under the same name.
+        pages = [StructField(f"page_{no}", field.dataType) for no, field in enumerate(state.schema["value"].dataType)]
+        state = state.select("key.form_id", F.col("value").cast(StructType(pages)).alias("latest"))
+        return state.select("form_id", F.array("latest.*").alias("readings"))
+
+    def waiting(self, form_scans: DataFrame, rosters: DataFrame) -> DataFrame:
+        """The forms that will get a verdict but still lack pages, with the replies held for them. No reply is read."""
+        forms = with_pages(expected_forms(chosen_forms(form_scans), rosters), self.held_readings())
+        return form_readiness(forms, None).where(F.isnotnull("problem")).select(
+            "form_id",
+            "election_type",
+            F.col("pages.page_no").alias("held_pages"),
+            "missing_pages",
+            F.col("pages.response_id").alias("held_responses"),
+            F.array_max("pages.answered_at").alias("last_held_at"),
+        )
+
 
 # Input streams, and the replay of a table at rest as one.
 
@@ -229,7 +259,7 @@ def replay(
     with folder as root:
         for name, rows in tables.items():
             turn = F.monotonically_increasing_id() % deliveries
-            delivery = _period(rows, in_order_of, deliveries) if in_order_of else turn
+            delivery = period_of(rows, in_order_of, deliveries) if in_order_of else turn
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{root}/waiting/{name}")
             folder.make(name)
         streams = [table_stream(spark, name, f"{root}/{name}") for name in names]
@@ -256,7 +286,7 @@ def _state_partitions_at_most(spark: SparkSession, partitions: int) -> Iterator[
         spark.conf.set(setting, configured)
 
 
-def _period(rows: DataFrame, time: str, periods: int) -> Column:
+def period_of(rows: DataFrame, time: str, periods: int) -> Column:
     """Which of some successive periods with about equally many rows a row belongs to."""
     micros = F.unix_micros(time)
     ends = rows.agg(F.percentile_approx(micros, [(period + 1) / periods for period in range(periods)])).first()[0]
@@ -306,15 +336,35 @@ def stream_ocr_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     return health.read()
 
 
-def stream_form_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each form's verdict as soon as its pages are all back from OCR, and again when one is reread."""
+def _replayed_verdicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[FormVerdicts, dict[str, DataFrame]]:
     verdicts = FormVerdicts(spark, _unused(spark, out_dir))
     static = {
         name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
         for name in ("form_scans", "parties", "rosters")
     }
     replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
+    return verdicts, static
+
+
+def stream_form_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each form's verdict as soon as its pages are all back from OCR, and again when one is reread."""
+    verdicts, _ = _replayed_verdicts(spark, data_dir, out_dir)
     return verdicts.read()
 
 
-PLANS = (stream_ingest_files, stream_party_totals, stream_unit_reconciliation, stream_ocr_health, stream_form_verdicts)
+def stream_waiting_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forms that the verdict stream still waits for when all replies are in, and the pages that it holds."""
+    verdicts, static = _replayed_verdicts(spark, data_dir, out_dir)
+    return verdicts.waiting(static["form_scans"], static["rosters"])
+
+
+PLANS = (
+    stream_ingest_files,
+    stream_party_totals,
+    stream_unit_reconciliation,
+    stream_ocr_health,
+    stream_form_verdicts,
+    stream_waiting_forms,
+)

@@ -22,6 +22,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+STREAM_SETTINGS = {
+    # State lies on disk and in a bounded cache, not on the heap, and a batch uploads only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Without this, a Python source that is to catch up would stop after repeating the batch that was interrupted.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+}
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session these settings, except where its owner has chosen others."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""

@@ -4,7 +4,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ballotmill.jobs.streams import ResultTable, stream_form_verdicts, stream_ocr_health, stream_party_totals
+from ballotmill.jobs.streams import (
+    FormVerdicts,
+    ResultTable,
+    stream_form_verdicts,
+    stream_ocr_health,
+    stream_party_totals,
+    stream_waiting_forms,
+)
+from ballotmill.vocabulary import LIST
 from tests.plain import forms
 from tests.support import assert_same_rows, columns_frame, values_of
 
@@ -26,6 +34,23 @@ def test_form_verdicts_equal_those_of_digitizing(spark, data_dir, tables):
     assert_same_rows(stream_form_verdicts(spark, data_dir), forms.digitized(tables))
 
 
+def test_the_state_on_disk_tells_which_forms_still_wait(spark, data_dir, tables, tmp_path):
+    expected = [
+        form
+        | {
+            "held_pages": list(form["pages"]),
+            "missing_pages": [page for page in range(1, form["needed_pages"] + 1) if page not in form["pages"]],
+            "held_responses": [reply["response_id"] for reply in form["pages"].values()],
+            "last_held_at": max((reply["answered_at"] for reply in form["pages"].values()), default=None),
+        }
+        for form in forms.read_forms(tables)
+        if len(form["pages"]) < form["needed_pages"] and (form["election_type"] == LIST or form["lines"])
+    ]
+    assert_same_rows(stream_waiting_forms(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(FormVerdicts(spark, str(tmp_path)).read(), forms.digitized(tables))
+    assert list(tmp_path.rglob("3.changelog")) and not list(tmp_path.rglob("*.delta"))
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     table, expected = ResultTable(spark, str(tmp_path), ["key"], compact_after=2), {}
     for batch_id, rows in ((0, {"a": 1, "b": 1}), (1, {"a": 2}), (1, {"a": 2}), (2, {"c": 3, "a": 0})):
