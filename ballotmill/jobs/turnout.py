@@ -17,10 +17,12 @@ from ballotmill.operators.totals import (
     BALLOT_SUMS,
     all_level_choices,
     ballot_sums,
+    filter_choices,
     located_ballots,
     located_unit_sums,
     party_sums,
     per_level,
+    with_first_choices,
 )
 from ballotmill.sources.store import open_election
 from ballotmill.sources.table_set import Snapshot, TableSet
@@ -269,6 +271,18 @@ def location_facets(spark: SparkSession, data_dir: str, selection: Selection = E
     return all_level_choices(open_election(spark, data_dir, selection))
 
 
+def merged_filter_choices(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The choices of every drop-down under a selection's filters, merged over all chosen parents.
+
+    Without filters, under each standard filter set and one that picks the first two choices down to the subdistrict.
+    """
+    election = open_election(spark, data_dir)
+    if selection.filters:
+        return filter_choices(election, {"selection": selection.filters})
+    first_two = with_first_choices(election, {"location_type": [DOMESTIC]}, (*CONSTITUENCY, *PLACE), 2)
+    return filter_choices(election, {**STANDARD_FILTERS, "first_two": first_two})
+
+
 def filtered_ballot_summary(
     spark: SparkSession,
     data_dir: str,
@@ -374,6 +388,7 @@ def _typical_drill_downs(election: Election) -> dict[str, Filters]:
 
 PLANS = (
     location_facets,
+    merged_filter_choices,
     filtered_ballot_summary,
     selection_results_page,
     publish_results_overview,
