@@ -6,16 +6,22 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.election import EVERYTHING, Selection
+from ballotmill.functions.text import LEVELS
 from ballotmill.jobs.catalog import all_plans
 from ballotmill.jobs.loading import DATA_VARIABLE, STORE_VARIABLE, StoreConfig, refresh_totals, run_store_command
 from ballotmill.jobs.maps import VIEWS, publish_maps, publish_views
+from ballotmill.jobs.scans import find_scans, unit_scans
+from ballotmill.jobs.streams import follow_folder
 from ballotmill.jobs.turnout import publish_overview
+from ballotmill.operators.totals import filter_choices
 from ballotmill.session import build_session
-from ballotmill.sources.filesystem import Folder
+from ballotmill.sources.buckets import BucketedCopy
+from ballotmill.sources.file_tree import FileTree
+from ballotmill.sources.filesystem import Folder, literal_path
 from ballotmill.sources.store import Store, open_election
 from ballotmill.sources.tables import read_coordinate_sheet
 from ballotmill.sources.workspace import new_folder
@@ -23,14 +29,20 @@ from ballotmill.vocabulary import CONST, DEFAULT_YEAR, DOMESTIC, FILTER_LEVELS,
 
 _BALLOTS = {"list": LIST, "constituency": CONST}
 _LOCATION_TYPES = {"domestic": DOMESTIC, "outside": OUTSIDE}
+_STORE_ACTIONS = ("init", "delete", "fix_parties", "reload", "compact_tables", "split")
 
 
 def _store(options: argparse.Namespace) -> None:
     config = StoreConfig.from_environment(options.store, options.data_dir, options.year)
-    actions = {name: getattr(options, name) for name in ("init", "delete", "fix_parties", "reload", "compact_tables")}
+    actions = {name: getattr(options, name) for name in _STORE_ACTIONS}
     print(f"{run_store_command(build_session(), config, **actions)}: done")
 
 
+def _follow(options: argparse.Namespace) -> None:
+    store = Store(build_session(), StoreConfig.from_environment(options.store).store)
+    follow_folder(options.folder, store, options.year, options.every).awaitTermination()
+
+
 def _publish(options: argparse.Namespace) -> None:
     config, spark = StoreConfig.from_environment(options.store), build_session()
     store = Store(spark, config.store)
@@ -66,11 +78,31 @@ def _run(options: argparse.Namespace) -> None:
         if "selection" not in parameters:
             sys.exit(f"{options.plan} always covers all its data, and takes no ballot or filters")
         arguments["selection"] = selection
-    result = plan(_open_session(options.data_dir), options.data_dir, **arguments)
+    _deliver(plan(_open_session(options.data_dir), options.data_dir, **arguments), options, truncate=60)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace, truncate: int = 0) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(options.rows, truncate=60)
+        result.show(options.rows, truncate)
+
+
+def _choices(options: argparse.Namespace) -> None:
+    election = open_election(_open_session(options.data_dir), options.data_dir)
+    choices = filter_choices(election, {"selection": _selection(options).filters}).drop("filter_name")
+    _deliver(choices.orderBy(F.array_position(F.lit(list(FILTER_LEVELS)), F.col("level_name")), "position"), options)
+
+
+def _scans(options: argparse.Namespace) -> None:
+    spark, levels = _open_session(options.root), {level: getattr(options, level) or [] for level in LEVELS}
+    page_counts = spark.read.parquet(literal_path(options.page_counts))
+    _deliver(unit_scans(find_scans(FileTree(spark, options.root), page_counts, **levels)), options)
+
+
+def _bucket(options: argparse.Namespace) -> None:
+    spark = _open_session(options.data_dir)
+    BucketedCopy(spark, options.out_dir).refresh(open_election(spark, options.data_dir), options.buckets)
 
 
 def _view(options: argparse.Namespace) -> None:
@@ -106,8 +138,31 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--fix-parties", action="store_true", help="fill in candidates' missing parties")
     store.add_argument("--reload", action="store_true", help="replace files that were edited since their load")
     store.add_argument("--compact", action="store_true", dest="compact_tables", help="merge small data files")
+    store.add_argument("--split", action="store_true", help="keep each province's facts apart from now on")
     store.set_defaults(command=_store)
 
+    follow = commands.add_parser("follow", help="load the tally files that have arrived in a folder, as a stream")
+    follow.add_argument("folder")
+    follow.add_argument("--store", help=f"folder of the store (default: ${STORE_VARIABLE})")
+    follow.add_argument("--year", default=DEFAULT_YEAR, help="election year of new locations")
+    follow.add_argument("--every", metavar="INTERVAL", help='keep running and look so often, such as "1 minute"')
+    follow.set_defaults(command=_follow)
+
+    bucket = commands.add_parser("bucket", help="write a copy for results whose joins need no shuffle")
+    bucket.add_argument("data_dir", help="a store, or a folder of Parquet tables")
+    bucket.add_argument("out_dir")
+    bucket.add_argument("--buckets", type=int, help="default: enough for the data and the cluster")
+    bucket.set_defaults(command=_bucket)
+
+    scans = commands.add_parser("scans", help="tell for each unit folder of a tree which two scans to read")
+    scans.add_argument("root")
+    scans.add_argument("page_counts", help="Parquet table with the file_path, form_id and page_count of the scans")
+    scans.add_argument("--rows", type=int, default=20, help="rows to show")
+    scans.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
+    for level in LEVELS:
+        scans.add_argument(f"--{level}", nargs="+", action="extend", metavar="VALUE", help="open only these folders")
+    scans.set_defaults(command=_scans)
+
     publish = commands.add_parser("publish", help="precompute the results pages and maps of a store")
     publish.add_argument("out_dir")
     publish.add_argument("--store", help=f"folder of the store (default: ${STORE_VARIABLE})")
@@ -129,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--out-dir", help="keep the view's rows and centre in this report folder")
     view.set_defaults(command=_view)
 
+    choices = commands.add_parser("choices", parents=[selecting], help="list what each level offers under your filters")
+    choices.add_argument("data_dir", help="a store, or a folder of Parquet tables")
+    choices.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
+    choices.set_defaults(command=_choices)
+
     run = commands.add_parser("run", parents=[selecting], help="run one plan over a folder of Parquet tables")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir")
