@@ -146,8 +146,9 @@ def _longest(limit: int, agree: Callable[[int], bool]) -> int:
 # Formatting a table of turns with any chat template.
 #
 # Rendering every prefix costs the square of a conversation's length, and one conversation may be too large for a task.
-# Long conversations are therefore cut into parts that different tasks render, each after a lead-in of the opening
-# turns and the turns just before it.
+# But no test of a black box can show that it never looks far back. Only for a template that is declared *turn-local*
+# are long conversations cut into parts that different tasks render, each after a lead-in of the opening turns and the
+# turns just before it.
 
 PART_TURNS = 256
 
@@ -171,19 +172,24 @@ def format_chats(
     text_column: str = "text",
     part_turns: int = PART_TURNS,
     refusals: Refusals = REFUSALS,
+    turn_local: bool = False,
 ) -> DataFrame:
-    """One row per part of up to `part_turns` turns: id, `part` (from 0), `parts`, `text`, `spans` and three flags.
+    """One row per part of a conversation: id, `part` (from 0), `parts`, `text`, `spans` and three flags.
 
     A span has its turn's role, `start` and `end`, `content_start` and `content_end` in code points, and `loss` if
-    the content is under the loss mask. `rewrites_history` reports a template that changed its earlier output. A
-    part that `continues` is meant to be appended to the one before. If the template rewrites history or is seen to
-    depend on more than the lead-in, a later part instead stands alone, with its lead-in as unmasked context.
+    the content is under the loss mask. `rewrites_history` reports a template that changed its earlier output.
+
+    A conversation of any length is one part, rendered from its true prefixes in one task. If the template is
+    `turn_local`, as the built-in one always is, what it makes of a turn depends on no more than the lead-in. Parts then
+    have up to `part_turns` turns, and one that `continues` is meant to be appended to the one before. Where a part
+    shows the declaration to be wrong, it instead stands alone, with its lead-in as unmasked context.
 
     A template refuses messages by raising one of `refusals`, as many do when roles do not alternate. A part that is
     `refused` has a null text and no spans. Any other error fails the job.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
-    repeated turns. Null is an id like any other, other columns are ignored, and no rows give no rows.
+    repeated turns. Texts of any length are rendered whole. Null is an id like any other, other columns are ignored,
+    and no rows give no rows.
     """
     if part_turns % 2 or part_turns < _OPENING_TURNS + _RECENT_TURNS:
         raise ValueError(f"part_turns must be even and at least {_OPENING_TURNS + _RECENT_TURNS}")
@@ -194,7 +200,8 @@ def format_chats(
         whole_text(text_column).alias("content"),
     )
     rows = turns.select(F.col(id_column).alias("id"), turn.alias("turn"))
-    parts = _in_parts(rows, part_turns).groupBy("id", "part", "parts")
+    parts = _in_parts(rows, part_turns) if turn_local or template is render else _in_one_part(rows)
+    parts = parts.groupBy("id", "part", "parts")
     in_order = F.sort_array(F.collect_list("turn"))
     messages = F.transform(in_order, lambda turn: F.struct(turn.role.alias("role"), turn.content.alias("content")))
     parts = parts.agg(messages.alias("messages"))
@@ -205,20 +212,23 @@ def format_chats(
     return formatted.withColumnRenamed("id", id_column)
 
 
+def _in_one_part(rows: DataFrame) -> DataFrame:
+    return rows.select("id", "turn", F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("part"))
+
+
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Each turn once for its own part, and once for every later part whose lead-in it belongs to."""
     lengths = rows.groupBy("id").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
     long = checkpoint(lengths.where(F.col("parts") > 1))
-    whole = "id", "turn", F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("part")
     if long.isEmpty():
-        return rows.select(*whole)
+        return _in_one_part(rows)
     rows = with_lookup(rows, long, ["id"], "turn")
     before, final_part = F.col("position") - 1, F.col("parts") - 1
     own = F.floor(before / part_turns)
     last = F.when(before < _OPENING_TURNS, final_part).otherwise(F.floor((before + _RECENT_TURNS) / part_turns))
     cut = numbered(rows.where(F.col("parts").isNotNull()), ["id"], ["turn"])
     cut = cut.select("id", "turn", "parts", F.explode(F.sequence(own, F.least(last, final_part))).alias("part"))
-    return rows.where(F.col("parts").isNull()).select(*whole).union(cut)
+    return _in_one_part(rows.where(F.col("parts").isNull())).union(cut)
 
 
 def _format_parts(template: Template, refusals: Refusals, loss_roles: frozenset[str], batches: Batches) -> Batches:

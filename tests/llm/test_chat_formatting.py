@@ -129,7 +129,7 @@ def test_digests_of_odd_and_long_conversations(spark, settings, part_turns):
 )
 def test_parts_continue_only_if_the_template_allows(spark, template, continues):
     turns = dialogue(26)
-    formatted = format_chats(frame(spark, {1: turns}), template, part_turns=10)
+    formatted = format_chats(frame(spark, {1: turns}), template, part_turns=10, turn_local=True)
     parts = sorted(rows_of(formatted), key=lambda row: row["part"])
     assert [part["continues"] for part in parts] == [False, continues, continues]
     assert {part["rewrites_history"] for part in parts} == {template is drops_earlier_thoughts}
@@ -137,6 +137,18 @@ def test_parts_continue_only_if_the_template_allows(spark, template, continues):
     assert ("".join(part["text"] for part in parts) == template(messages_of(turns))) == continues
 
 
+def test_any_other_template_sees_the_true_prefixes_of_a_long_conversation(spark):
+    def keeps_the_last_300(messages):
+        return "".join(f"<{message['content']}>" for message in messages[-300:])
+
+    turns = dialogue(400)
+    for template in (numbers_its_turns, keeps_the_last_300):
+        (whole,) = rows_of(format_chats(frame(spark, {1: turns}), template))
+        assert whole["text"] == template(messages_of(turns))
+        assert whole["rewrites_history"] == (template is keeps_the_last_300)
+        assert loss_texts([whole]) == [text for _, text in turns[1 + 100 * whole["rewrites_history"] :: 2]]
+
+
 def test_ties_repeats_and_missing_numbers(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     formatted = format_chats(spark.createDataFrame(rows, SCHEMA)).first()
