@@ -32,7 +32,6 @@ from ballotmill.sources.workspace import new_folder, scratch_folder
 
 CRLF = b"\r\n"
 
-_LONGEST_LINE = 16 << 20
 _PIECE_BYTES = 1 << 20
 _CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_ENDS = (CRLF, b"\n")
@@ -65,14 +64,17 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, under lower-case names, and the block of each record. Only one record is held at a time."""
-    while line := stream.readline(_LONGEST_LINE):
+    """The fields, under lower-case names, and the block of each record. Only one record is held at a time.
+
+    Fields and blocks of any length are read whole.
+    """
+    while line := _line_start(stream):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise BrokenFraming("a record does not start with its version")
         fields, name = {}, None
-        while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip():
+        while line := stream.readline().decode(errors="replace").rstrip():
             if line[0] in " \t" and name:
                 fields[name] += " " + line.lstrip()
             else:
@@ -91,6 +93,14 @@ def integer_field(fields: Mapping[str, str], name: str) -> int | None:
     return int(value) if is_long else None
 
 
+def _line_start(stream: BinaryIO) -> bytes:
+    """Read a whole line of which only the start matters. The middle of a very long one is not kept."""
+    start = end = stream.readline(_PIECE_BYTES)
+    while end and not end.endswith(b"\n"):
+        end = stream.readline(_PIECE_BYTES)
+    return start if end is start else start + end[-1:]
+
+
 def _pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
     """Read up to `size` bytes in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
     while size > 0 and (piece := stream.read(min(size, _PIECE_BYTES))):
@@ -109,7 +119,7 @@ def payload_pieces(message: BinaryIO, is_http: bool = True) -> Iterator[bytes]:
     if not (is_http and _announces_chunks(message)):
         yield from iter(partial(message.read, _PIECE_BYTES), b"")
         return
-    while head := _CHUNK_HEAD.fullmatch(message.readline(_LONGEST_LINE)):
+    while head := _CHUNK_HEAD.fullmatch(_line_start(message)):
         if not (size := int(head[1], 16)):
             return
         yield from _pieces(message, size)
@@ -121,8 +131,8 @@ def payload_pieces(message: BinaryIO, is_http: bool = True) -> Iterator[bytes]:
 def _announces_chunks(message: BinaryIO) -> bool:
     """Read an HTTP header to its end."""
     is_chunked = False
-    message.readline(_LONGEST_LINE)
-    while (line := message.readline(_LONGEST_LINE)) not in _LINE_ENDS:
+    _line_start(message)
+    while (line := _line_start(message)) not in _LINE_ENDS:
         if not line:
             raise BrokenFraming("the HTTP header does not end")
         is_chunked |= bool(_IS_CHUNKED.match(line))
