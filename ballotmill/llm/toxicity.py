@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from ballotmill.llm.blocks import Batches, Characters, blocks_of, strings_of, whole_text
 from ballotmill.llm.staging import staged, whole_row
+from ballotmill.operators.grouping import first_per_group
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import scratch_folder
@@ -27,10 +28,16 @@ from ballotmill.sources.workspace import scratch_folder
 # edits that it takes. States and transitions are made when a word first needs them (Schulz and Mihov, 2002), so
 # matching costs one table lookup per letter however large the lexicon is, and most words die within a few letters.
 
-# Characters that are written for letters they resemble. Reading one as such a letter is not an edit.
+# Characters that are written for letters they look or sound like, and one that is written for any letter. Reading one
+# as such a letter is not an edit.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOK_ALIKES |= {"k": "c", "l": "i", "v": "u", "z": "s"}
+WILDCARD = "*"
 
-_STRETCHED = re.compile(r"(.)\1\1+")
+# A word that starts unlike its term is mostly another word, and counts this much of an ordinary misspelling.
+OTHER_START_SHARE = 0.05
+
+_STRETCHED, _DOUBLED = re.compile(r"(.)\1\1+"), re.compile(r"(.)\1+")
 
 
 def allowed_edits(term: str) -> int:
@@ -38,6 +45,11 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def strength(word: str, term: str) -> float:
+    """How much a word that matches a term counts, by whether it starts as the term does."""
+    return 1.0 if term[0] in word[0] + LOOK_ALIKES.get(word[0], "") else OTHER_START_SHARE
+
+
 @dataclass(eq=False)
 class _Node:
     """A prefix of terms. `slack` is the most edits that any of them allows.
@@ -53,11 +65,12 @@ class _Node:
 
     def add(self, term: str) -> None:
         path, slack = [self], allowed_edits(term)
+        self.slack = max(self.slack, slack)
         for letter in term:
             path.append(path[-1].children.setdefault(letter, _Node()))
             path[-1].slack = max(path[-1].slack, slack)
         path[-1].term = term
-        for place in range(1, len(term) - 1):
+        for place in range(len(term) - 1):
             halfway = path[place].swaps.setdefault(term[place + 1], _Node(halfway=True))
             halfway.children[term[place]] = path[place + 2]
             halfway.slack = max(halfway.slack, slack)
@@ -76,27 +89,30 @@ class _State:
 
 
 class FuzzyLexicon:
-    """Matches lower-case words with terms that are at most `allowed_edits` away and start with the same letter.
+    """Matches lower-case words with terms that are at most `allowed_edits` away.
 
     An edit adds, drops or replaces a letter, or swaps two neighbours.
     """
 
     def __init__(self, terms: Iterable[str]):
-        # The root has no slack, which is what pins the first letter.
-        root = _Node()
+        root, self._letters = _Node(), set()
         for term in terms:
             root.add(term)
+            self._letters.update(term)
         self._states: dict[frozenset, _State] = {}
         self._start, self._dead = self._state([(root, 0)]), self._state([])
 
     def match(self, word: str) -> str | None:
         """The term with the fewest edits from the word, the first in alphabetical order among equals; or None.
 
-        A word that matches nothing is tried again with each run of three or more letters cut to one, then to two.
+        A word that matches nothing is tried again with each run of three or more letters cut to one, then to two,
+        and then with doubled letters cut to one as well.
         """
-        if (term := self._closest(word)) or not _STRETCHED.search(word):
+        if (term := self._closest(word)) or not _DOUBLED.search(word):
             return term
-        return self._closest(_STRETCHED.sub(r"\1", word)) or self._closest(_STRETCHED.sub(r"\1\1", word))
+        if _STRETCHED.search(word):
+            term = self._closest(_STRETCHED.sub(r"\1", word)) or self._closest(_STRETCHED.sub(r"\1\1", word))
+        return term or self._closest(_DOUBLED.sub(r"\1", word))
 
     def _closest(self, word: str) -> str | None:
         state, dead = self._start, self._dead
@@ -108,7 +124,7 @@ class FuzzyLexicon:
 
     def _step(self, state: _State, letter: str) -> _State:
         """Read a letter as itself, as an extra one, in place of another, or ahead of its turn."""
-        reached, readings = [], letter + LOOK_ALIKES.get(letter, "")
+        reached, readings = [], self._letters if letter == WILDCARD else letter + LOOK_ALIKES.get(letter, "")
         for node, edits in state.edits.items():
             reached += [(node.children[reading], edits) for reading in readings if reading in node.children]
             if node.allows_more_than(edits):
@@ -242,14 +258,18 @@ class ToxicityModel:
     def scores(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per input row, without any shuffle: its id, a `score` from 0 to 1 and the sorted `terms` found.
 
-        Only the text is read. A null or empty one scores by `base` alone. Ids may be null or repeated, other
-        columns are ignored, and no rows give no rows.
+        Only the text is read, and all of it however long. A null or empty one scores by `base` alone. Ids may be null
+        or repeated, other columns are ignored, and no rows give no rows.
         """
         judged = docs.select(F.col(id_column).alias("id"), self._judge()(whole_text(text_column)).alias("judged"))
         return judged.select(F.col("id").alias(id_column), "judged.*")
 
     def without_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
-        """The whole rows that score below the threshold."""
+        """The whole rows whose `scores` are below the threshold.
+
+        Null, empty and very long texts are judged as there. Repeated rows share their fate, all columns pass through
+        whatever their names, and no rows give no rows.
+        """
         judged = docs.select(whole_row(docs), self._judge()(whole_text(text_column)).alias("judged"))
         return judged.where(F.col("judged.score") < threshold).select("row.*")
 
@@ -265,7 +285,7 @@ class ToxicityModel:
     def _judge_block(self, texts: pa.Array, lexicon: FuzzyLexicon) -> pa.StructArray:
         evidence, found = np.full(len(texts), self.base), [set() for _ in range(len(texts))]
         for owner, word, term, context in find_terms(Words(texts), lexicon, self.innocent):
-            evidence[owner] += self.terms[term][word != term] * self.contexts[context]
+            evidence[owner] += self.terms[term][word != term] * strength(word, term) * self.contexts[context]
             found[owner].add(term)
         terms = pa.array(map(sorted, found), pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array(-np.expm1(-evidence)), terms], ["score", "terms"])
@@ -292,8 +312,6 @@ def find_terms(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) ->
 # terms is explained away.
 
 MAX_LABELLED = 100_000
-MAX_TERMS = 5_000
-MAX_INNOCENT = 200_000
 
 # Of the documents that have a real term, about this share is toxic.
 _TERM_PRECISION = 0.9
@@ -314,13 +332,12 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_labelled: int = MAX_LABELLED,
-    max_terms: int = MAX_TERMS,
-    max_innocent: int = MAX_INNOCENT,
 ) -> ToxicityModel:
-    """Fit on at most `max_labelled` labelled ids, chosen by hash; that bounds what is broadcast and collected.
+    """Fit on at most `max_labelled` labelled rows, chosen by hash; that bounds what is broadcast and collected.
 
-    The model keeps the `max_terms` most telling terms and the `max_innocent` most common innocent words. Labels
-    with a null id or value are ignored, and an id that is labelled both ways is toxic. Equal texts count once.
+    Every term and every innocent word that those rows show is kept. If ids repeat so often that the bound would be
+    exceeded, each id gives one of its texts. Labels with a null id or value are ignored, and an id that is labelled
+    both ways is toxic. Equal texts count once.
     Without documents of both kinds the model has no terms and gives every text the share of toxic labels.
     """
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
@@ -328,14 +345,17 @@ def fit_toxicity(
     with scratch_folder(docs.sparkSession) as scratch:
         labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         labelled = labelled.join(F.broadcast(staged(labels, scratch)), "id")
+        if labelled.count() > max_labelled:
+            labelled = first_per_group(labelled, ["id"], [F.xxhash64("text")])
         example = F.xxhash64("text", "toxic").alias("example")
         labelled = labelled.select(whole_text("text").alias("text"), "toxic", example)
 
         counts = staged(_word_counts(labelled), scratch)
-        candidates = _candidates(counts, max_terms)
+        candidates = _candidates(counts)
         terms = candidates["word"].to_pylist()
-        innocent = _innocent_words(counts, terms, max_innocent)
-        schema = "example long, toxic boolean, hits array<struct<term int, misspelled boolean, context int, times int>>"
+        innocent = _innocent_words(counts, terms)
+        hit = "struct<term int, misspelled boolean, context int, times double>"
+        schema = f"example long, toxic boolean, hits array<{hit}>"
         examples = labelled.mapInArrow(partial(_examples, terms, innocent), schema)
         examples = examples.dropDuplicates(["example"]).toArrow().sort_by("example")
     return _fitted(examples, candidates, frozenset(innocent))
@@ -379,8 +399,8 @@ def _sightings(batches: Batches) -> Batches:
         })
 
 
-def _candidates(counts: DataFrame, max_terms: int) -> pa.Table:
-    """The words that lean most to the toxic side, with the `log_odds` that each is a term.
+def _candidates(counts: DataFrame) -> pa.Table:
+    """The words that lean far to the toxic side, with the `log_odds` that each is a term.
 
     Only a sure term has a `floor` weight, and a word is less sure if its toxic documents copy one another.
     """
@@ -397,10 +417,10 @@ def _candidates(counts: DataFrame, max_terms: int) -> pa.Table:
     unsure = _SURE_ODDS * F.exp(-prior - evidence * F.try_divide("settings", "toxic"))
     odds = {"log_odds": prior + evidence, "floor": _SURE_WEIGHT / (1 + unsure) / (1 + F.col("clean"))}
     ranked = counts.withColumns(odds).where((F.col("settings") > 1) & (F.col("log_odds") >= math.log(_CANDIDATE_ODDS)))
-    return ranked.orderBy(F.desc("log_odds"), "word").limit(max_terms).select("word", *odds).toArrow()
+    return ranked.select("word", *odds).toArrow().sort_by("word")
 
 
-def _innocent_words(counts: DataFrame, terms: list[str], max_innocent: int) -> dict[str, int]:
+def _innocent_words(counts: DataFrame, terms: list[str]) -> dict[str, int]:
     """The near spellings of terms that are no more at home in toxic documents than in clean ones, and in how many."""
 
     def near_terms(batches: Batches) -> Batches:
@@ -410,7 +430,7 @@ def _innocent_words(counts: DataFrame, terms: list[str], max_innocent: int) -> d
             yield batch.filter(pa.array(is_near, pa.bool_()))
 
     used = counts.where((F.col("clean") > 0) & (F.col("clean") >= F.col("settings"))).select("word", "clean")
-    return dict(used.mapInArrow(near_terms, used.schema).orderBy(F.desc("clean"), "word").limit(max_innocent).collect())
+    return dict(used.mapInArrow(near_terms, used.schema).collect())
 
 
 def _examples(terms: list[str], innocent: dict[str, int], batches: Batches) -> Batches:
@@ -418,12 +438,12 @@ def _examples(terms: list[str], innocent: dict[str, int], batches: Batches) -> B
     lexicon, term_numbers = FuzzyLexicon(terms), {term: number for number, term in enumerate(terms)}
     surely_innocent = frozenset(word for word, clean in innocent.items() if clean > 1)
     contexts = list(CONTEXT_WEIGHTS)
-    hit = pa.struct({"term": pa.int32(), "misspelled": pa.bool_(), "context": pa.int32(), "times": pa.int32()})
+    hit = pa.struct({"term": pa.int32(), "misspelled": pa.bool_(), "context": pa.int32(), "times": pa.float64()})
     for block in blocks_of(batches, "text"):
         toxic, found = block["toxic"].to_pylist(), [Counter() for _ in range(block.num_rows)]
         for owner, word, term, context in find_terms(Words(block["text"]), lexicon, surely_innocent):
             if not (toxic[owner] and word in innocent):
-                found[owner][term_numbers[term], word != term, contexts.index(context)] += 1
+                found[owner][term_numbers[term], word != term, contexts.index(context)] += strength(word, term)
         hits = pa.array([[(*kind, times) for kind, times in own.items()] for own in found], pa.list_(hit))
         yield block.select(["example", "toxic"]).append_column("hits", hits)
 

@@ -1,5 +1,6 @@
 """The insults and sentences here are made up for the tests."""
 
+import math
 import random
 import zlib
 from functools import cache
@@ -7,22 +8,28 @@ from itertools import groupby
 
 import hypothesis
 import pytest
+import regex
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ballotmill.llm.toxicity import (
+    OTHER_START_SHARE,
     THRESHOLD,
+    WINDOW_CHARACTERS,
     FuzzyLexicon,
     ToxicityModel,
     allowed_edits,
     context_of,
     fit_toxicity,
+    is_held_out,
+    toxicity_model,
     toxicity_scores,
 )
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of, values_of
 
 LABELS = "doc_id long, toxic int"
-INSULTS = ["idiot", "moron", "worthless", "clown"]
+INSULTS = ["idiot", "moron", "worthless", "clown", "scum"]
 WORDS = st.text("abc", min_size=1, max_size=11)
 
 
@@ -39,8 +46,9 @@ def edit_distance(one, other):
 
 def closest(word, terms):
     runs = ["".join(run) for _, run in groupby(word)]
-    for spelling in (word, *("".join(run if len(run) < 3 else run[:size] for run in runs) for size in (1, 2))):
-        near = [(edit_distance(spelling[1:], term[1:]), term) for term in terms if term[:1] == spelling[:1]]
+    shortened = ("".join(run if len(run) < 3 else run[:size] for run in runs) for size in (1, 2))
+    for spelling in (word, *shortened, "".join(run[0] for run in runs)):
+        near = [(edit_distance(spelling, term), term) for term in terms]
         if near := [(edits, term) for edits, term in near if edits <= allowed_edits(term)]:
             return min(near)[1]
     return None
@@ -101,12 +109,43 @@ def test_only_the_real_terms_are_learned(model):
 
 def test_misspellings_are_caught_and_mentions_are_not(spark, model):
     abusive = ["What an IDIOT!", "such an idiott", "a worhtless plan", "m0r0n", "id!ot", "mor*n", "well,idiot,well"]
-    abusive += ["an idoit", "mooooroooon", prose("long", 100_000, 300) + " moron"]
+    abusive += ["an idoit", "mooooroooon", "ldiot", "klown", "sc*m", "scumm", prose("long", 100_000, 300) + " moron"]
     harmless = ["the crown", "blown away", 'the word "idiot" is rude', "> moron", "a lone bystander", "", None]
     scores = values_of(model.scores(spark.createDataFrame(enumerate(abusive + harmless), DOCUMENTS)), "doc_id", "score")
     assert [score >= THRESHOLD for _, score in scores] == [True] * len(abusive) + [False] * len(harmless)
 
 
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    dice, model = random.Random(5), ToxicityModel({"moron": (2.0, 0.7), "rat": (0.9, 0.2)}, frozenset({"morn"}))
+    pieces = "Moron moorn boron morn RAT ratt cat you said the é word".split() + ['"', ". ", "\n> ", ", ", "“", "”"]
+    texts = ["".join(dice.choice(pieces) + dice.choice([" ", " ", ""]) for _ in range(n % 70)) for n in range(300)]
+
+    def plain_score(text):
+        evidence = model.base
+        for word in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text):
+            if word[0] not in model.innocent and (term := closest(word[0], model.terms)):
+                context = context_of(text[: word.start()][-WINDOW_CHARACTERS:], text[word.end() :][:WINDOW_CHARACTERS])
+                share = 1 if word[0][0] == term[0] else OTHER_START_SHARE
+                evidence += model.terms[term][word[0] != term] * share * model.contexts[context]
+        return 1 - math.exp(-evidence)
+
+    scores = values_of(model.scores(spark.createDataFrame(enumerate(texts), DOCUMENTS)), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx([plain_score(text.lower()) for text in texts])
+
+
+def test_held_out_labels_cannot_change_the_model(spark, sample_dir, tmp_path):
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert toxicity_model(spark, docs, str(tmp_path)) == toxicity_model(spark, docs, sample_dir)
+
+
+def test_one_id_with_many_texts_stays_within_the_bound(spark):
+    docs = spark.createDataFrame([(min(n, 9), prose(n, 5)) for n in range(500)], DOCUMENTS)
+    labels = spark.createDataFrame([(n, int(n == 9)) for n in range(10)], LABELS)
+    assert fit_toxicity(docs, labels, max_labelled=50).base == pytest.approx(0.1, abs=0.02)
+
+
 def test_odd_rows_are_scored_and_kept(spark):
     model = ToxicityModel({"negative": (2.0, 1.0)})
     docs = with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS))
