@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import with_lookup
 from ballotmill.llm.staging import whole_row
+from ballotmill.llm.topics import learn_topics
 from ballotmill.operators.grouping import with_group_values
 from ballotmill.sources.filesystem import literal_path
+from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import checkpoint
 
 CELLS_PER_TASK = 200_000
 
+# A sweep is slow if it leaves more than this part of the miss. A share that is to vanish is kept from underflowing.
+_SLOW = 0.7
+_LEAST_SHARE = 1e-100
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -51,6 +57,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
+def estimated_tokens(text: Column | str) -> Column:
+    """A stand-in for tokens that needs no spaces: a token for every four bytes of UTF-8. Null has none."""
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0))
+
+
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], default: str = "general") -> Column:
     """The first topic one of whose keywords the text contains, for corpora that come without topics."""
     found = (
@@ -68,7 +79,6 @@ def mixing_decisions(
     token_budget: float | None = None,
     seed: int = 0,
     tolerance: float = 1e-4,
-    max_sweeps: int = 100,
     cells_per_task: int = CELLS_PER_TASK,
 ) -> DataFrame:
     """Per input row: the whole `row`, its `cell` of margin values, `n_tokens`, sampling `rate` and drawn `copies`.
@@ -78,9 +88,11 @@ def mixing_decisions(
     the `identity` columns, so it survives retries and repartitioning, and repeated rows fare alike.
 
     Null is a margin value like any other. Null or negative tokens count as 0; such a document is sampled at its
-    cell's rate, which is 0 if the whole cell has no tokens. If the margins are not met within the relative
-    `tolerance` when the fit stops moving or after `max_sweeps`, that fit is used, and a `TargetsNotMet` warning
-    says by how much it misses. No rows give no rows.
+    cell's rate, which is 0 if the whole cell has no tokens. Texts of any length count in full and are not cut. Other
+    columns pass through in `row` whatever their names, and no rows give no rows.
+
+    Raking goes on until all margins hold within the relative `tolerance`, or the fit stops moving. `target_miss` is the
+    largest relative miss that is left; if it is above the tolerance, there is also a `TargetsNotMet` warning.
     """
     keys = [f"value_{number}" for number in range(len(margins))]
     values = [_column(margin.value).cast("string").alias(key) for key, margin in zip(keys, margins.values())]
@@ -90,17 +102,27 @@ def mixing_decisions(
 
     cells = checkpoint(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).where(F.col("tokens") > 0))
     raking = _Raking(dict(zip(keys, margins.values())), in_one_task=cells.count() <= cells_per_task)
-    rates = _rates(raking.fit(cells, tolerance, max_sweeps), token_budget).select(*keys, "rate")
+    fitted, miss = raking.fit(cells, tolerance)
+    if miss > tolerance:
+        warnings.warn(f"raking has stalled: a target share is missed by {miss:.2%}", TargetsNotMet, stacklevel=2)
+    rates = _rates(fitted, token_budget).select(*keys, "rate")
 
     rows = with_lookup(rows, rates, keys, "draw").fillna({"rate": 0.0})
     cell = F.struct(*(F.col(key).alias(name) for key, name in zip(keys, margins))).alias("cell")
     copies = F.ceil(F.col("rate") - F.col("draw")).cast("int")
-    return rows.select("row", cell, "n_tokens", "rate", copies.alias("copies"))
+    return rows.select("row", cell, "n_tokens", "rate", copies.alias("copies"), F.lit(miss).alias("target_miss"))
 
 
 def mix(docs: DataFrame, margins: Mapping[str, Margin], tokens: Column | str, **options) -> DataFrame:
-    """The sampled rows with all their columns, each as often as `mixing_decisions`, given `options`, draws it."""
-    decisions = mixing_decisions(docs, margins, tokens, **options)
+    """The sampled rows with all their columns, each as often as `mixing_decisions`, given `options`, draws it.
+
+    Nulls, empty and very long texts are treated as there. Repeated rows fare alike, and no rows give no rows.
+    """
+    return drawn_rows(mixing_decisions(docs, margins, tokens, **options))
+
+
+def drawn_rows(decisions: DataFrame) -> DataFrame:
+    """Each decision's whole row, as many times as it has `copies`."""
     return decisions.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
@@ -123,18 +145,20 @@ class _Raking:
     margins: Mapping[str, Margin]
     in_one_task: bool
 
-    def fit(self, cells: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-        """The cells with their `share` of the mix. Sweeps go on until the margins hold or the shares stop moving."""
-        cells = self._with_targets(cells)
-        for _ in range(max(max_sweeps, 1)):
-            cells = checkpoint(self._sweep(cells))
+    def fit(self, cells: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+        """The cells with their `share` of the mix, and the miss that is left when the fit has settled or stalled.
+
+        Where a cell has to vanish, plain sweeps creep on for thousands of steps. So while progress is steady but slow,
+        each sweep starts from an extrapolation of the last. That scales by margins too, and has the same limit.
+        """
+        cells = self._with_targets(cells).withColumn("last_share", F.col("share"))
+        error, slow_sweeps = math.inf, 0
+        while True:
+            cells, earlier = checkpoint(self._sweep(cells, momentum=slow_sweeps / (slow_sweeps + 3))), error
             error, moved = cells.agg(F.max("error"), F.sum(F.abs(F.col("share") - F.col("last_share")))).first()
-            if error is None or error <= tolerance:
-                return cells
-            if moved <= tolerance * min(error, 1.0):
-                break
-        warnings.warn(f"raking has not settled: a target share is missed by {error:.2%}", TargetsNotMet, stacklevel=3)
-        return cells
+            if error is None or error <= tolerance or (moved <= tolerance * min(error, 1.0) and not slow_sweeps):
+                return cells, error or 0.0
+            slow_sweeps = slow_sweeps + 1 if _SLOW * earlier < error < (1 - tolerance) * earlier else 0
 
     def _with_sum(self, cells: DataFrame, key: str, measure: str) -> DataFrame:
         """Give each cell the `total` of a measure over all cells that share its value of the margin."""
@@ -164,13 +188,17 @@ class _Raking:
         targets = (f"{key}_target" for key in self.margins)
         return cells.withColumns({target: F.col(target) / total for target, total in zip(targets, sums)})
 
-    def _sweep(self, cells: DataFrame) -> DataFrame:
-        """Scale to each margin in turn, noting in `error` how far any of them was off."""
-        cells = cells.withColumns({"last_share": F.col("share"), "error": F.lit(0.0)})
-        for key in self.margins:
-            reached = F.col("total") / F.col(f"{key}_target")
-            scaled = {"share": F.col("share") / reached, "error": F.greatest("error", F.abs(reached - 1))}
-            cells = self._with_sum(cells, key, "share").withColumns(scaled)
+    def _sweep(self, cells: DataFrame, momentum: float) -> DataFrame:
+        """Scale to each margin in turn, and note in `error` how far that has put the earlier ones off again."""
+        share = F.col("share")
+        ahead = F.greatest(share * F.pow(share / F.col("last_share"), momentum), F.lit(_LEAST_SHARE))
+        cells = cells.withColumns({"share": ahead, "last_share": share, "error": F.lit(0.0)})
+        reached = {key: F.col("total") / F.col(f"{key}_target") for key in self.margins}
+        for key in reached:
+            cells = self._with_sum(cells, key, "share").withColumn("share", share / reached[key])
+        for key in list(reached)[:-1]:
+            error = F.greatest("error", F.abs(reached[key] - 1))
+            cells = self._with_sum(cells, key, "share").withColumn("error", error)
         return cells
 
 
@@ -180,27 +208,24 @@ def _listed_weight(key: str, weights: Mapping[str | None, float]) -> Column:
     return F.when(F.isnull(key), float(weights.get(None, 0))).otherwise(listed if named else 0.0)
 
 
-# What marks a document as belonging to a topic. The first topic that fits counts.
-TOPIC_KEYWORDS = {
-    "legal": ("License", "license", "rights reserved"),
-    "technical": ("password", "token =", "api_key"),
-    "tabular": (" | ",),
-}
-
-
 def balanced_margins() -> dict[str, Margin]:
     """Targets that flatten the shares of sources strongly, of languages moderately and of topics slightly."""
     return {
         "source": Margin("source", exponent=0.5, max_boost=1.5),
         "lang": Margin("lang", exponent=0.7, max_boost=1.5),
-        "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS), exponent=0.95, max_boost=1.5),
+        "topic": Margin("topic", exponent=0.95, max_boost=1.5),
     }
 
 
+def balanced_decisions(docs: DataFrame) -> DataFrame:
+    """`mixing_decisions` for the `balanced_margins` of `estimated_tokens`, with topics learned from the documents."""
+    rows = docs.select("doc_id", "text", "lang", "source", whole_row(docs))
+    decisions = mixing_decisions(learn_topics(rows).with_topic(rows), balanced_margins(), estimated_tokens("text"))
+    return decisions.withColumn("row", F.col("row.row"))
+
+
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability of entering a mix with the `balanced_margins`, and whether it does."""
-    docs = spark.read.parquet(literal_path(f"{data_dir}/documents.parquet"))
-    decisions = mixing_decisions(docs, balanced_margins(), word_count("text"))
-    return decisions.select(
-        "row.doc_id", "cell.*", "n_tokens", F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
-    )
+    docs = spread(spark.read.parquet(literal_path(f"{data_dir}/documents.parquet")), "doc_id")
+    chances = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
+    return balanced_decisions(docs).select("row.doc_id", "cell.*", "n_tokens", *chances, "target_miss")

@@ -9,11 +9,13 @@ from ballotmill.llm.mixing import (
     TargetsNotMet,
     balanced_margins,
     balanced_mix,
+    estimated_tokens,
     keyword_topic,
     mix,
     mixing_decisions,
     word_count,
 )
+from ballotmill.llm.topics import learn_topics
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, with_clashing_columns
 from tests.support import rows_of, values_of
 
@@ -55,6 +57,48 @@ def test_expected_and_drawn_tokens_meet_all_margins(docs):
     assert_runs_no_python(result)
 
 
+def test_rates_equal_those_of_plain_proportional_fitting(docs):
+    decisions, tokens = rows_of(mixing_decisions(docs, MARGINS, "tokens", tolerance=1e-8)), Counter()
+    for row in decisions:
+        tokens[tuple(row["cell"].values())] += row["n_tokens"]
+    weights = {cell: own for cell, own in tokens.items() if cell[0] != "unlisted"}
+    for _ in range(200):
+        for place, targets in enumerate(TARGETS.values()):
+            totals = {value: sum(own for cell, own in weights.items() if cell[place] == value) for value in targets}
+            weights = {cell: own * targets[cell[place]] / totals[cell[place]] for cell, own in weights.items()}
+    rates = {cell: weights.get(cell, 0) / own for cell, own in tokens.items()}
+    expected = {cell: rate / max(rates.values()) for cell, rate in rates.items()}
+    assert {tuple(row["cell"].values()): row["rate"] for row in decisions} == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.filterwarnings("error::ballotmill.llm.mixing.TargetsNotMet")
+def test_a_fit_that_takes_hundreds_of_plain_sweeps_is_not_cut_off(spark):
+    cells = [("web", "en"), ("web", "th"), ("books", "th")]
+    docs = spark.createDataFrame([(n, "", *cell, "news", 5) for n, cell in enumerate(cells)], SCHEMA)
+    margins = {name: Margin(name, exponent=0) for name in ("source", "lang")}
+    decisions = mixing_decisions(docs, margins, "tokens", tolerance=1e-3)
+    assert values_of(decisions, "rate") == pytest.approx([0, 1, 1], abs=2e-3)
+
+
+def test_tokens_are_estimated_without_spaces(spark):
+    texts = spark.createDataFrame([(1, None), (2, "four"), (3, "ภาษาไทยไม่เว้นวรรค")], DOCUMENTS)
+    assert values_of(texts.select(estimated_tokens("text").alias("tokens")), "tokens") == [0, 1, 14]
+
+
+def test_planted_topics_are_learned_and_languages_are_not_taken_for_topics(spark):
+    dice, rows = random.Random(4), []
+    for doc_id in range(900):
+        lang, planted = dice.choice(["en", "th", None]), dice.randrange(3)
+        words = (f"{dice.choice([lang, lang, f'subject{planted}-'])}{dice.randrange(12)}" for _ in range(150))
+        rows.append((doc_id, " ".join(words), lang, planted))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, planted int")
+    labelled = learn_topics(docs).with_topic(docs)
+    assert_runs_no_python(labelled)
+    found = set(values_of(labelled, "topic", "planted", "lang"))
+    assert len({(topic, planted) for topic, planted, _ in found}) == len({topic for topic, *_ in found}) >= 3
+    assert len(found) > 2 * len({topic for topic, *_ in found})
+
+
 def test_a_budget_repeats_scarce_documents(docs):
     mixed = values_of(mix(docs, MARGINS, "tokens", token_budget=2_000_000), "doc_id", "tokens")
     assert sum(tokens for _, tokens in mixed) == pytest.approx(2_000_000, rel=0.02)
@@ -76,7 +120,8 @@ def test_a_limited_boost_keeps_a_tiny_source_from_shrinking_the_mix(spark):
 def test_conflicting_margins_are_reported(spark):
     docs = spark.createDataFrame([(1, "", "web", "en", "news", 5), (2, "", "books", "th", "law", 5)], SCHEMA)
     with pytest.warns(TargetsNotMet):
-        assert mixing_decisions(docs, MARGINS, "tokens").count() == 2
+        decisions = mixing_decisions(docs, MARGINS, "tokens")
+    assert values_of(decisions, "target_miss") == pytest.approx([0.5] * 2)
 
 
 def test_sample_is_flattened_by_its_exponents(spark, sample_dir):
