@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.llm.jaccard_join import JaccardJoin
 from ballotmill.llm.line_dedup import remove_repeated_lines
-from ballotmill.llm.mixing import balanced_margins, mix, word_count
+from ballotmill.llm.mixing import balanced_decisions, drawn_rows
 from ballotmill.llm.sentence_pieces import PIECE_MODEL, encode_pieces
 from ballotmill.llm.staging import staged
 from ballotmill.llm.toxicity import toxicity_model
@@ -21,32 +21,53 @@ from ballotmill.sources.workspace import new_folder, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop every document that the model rejects.
+
+    A null or empty text has no toxic words, and a very long one is scored whole. Repeated rows share their fate, other
+    columns pass through whatever their names or values, and no rows give no rows.
+    """
     docs = spread(docs, "doc_id")
     return toxicity_model(spark, docs, data_dir).without_toxic(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out later occurrences of three-line windows. A document of which that leaves only white space goes."""
-    removed = "_".join([*docs.columns, "removed"])
+    """Cut out later occurrences of three-line windows. A document of which that leaves only white space goes.
+
+    A null or empty text stays as it is, and a very long one is searched whole. Repeated rows are one document and are
+    cut alike. n_chars follows a cut, other columns pass through whatever their names, and no rows give no rows.
+    """
+    removed = "removed" + "_" * max(map(len, docs.columns))
     cut = remove_repeated_lines(docs, count_column=removed)
-    changed = F.col(f"`{removed}`") > 0
+    changed = F.col(removed) > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(removed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that a Jaccard index of 0.8 over five-word shingles links."""
+    """Keep the first document of each group that a Jaccard index of 0.8 over five-word shingles links.
+
+    A null or wordless text links with nothing, and a very long one is compared whole. Of repeated rows with words one
+    stays, and a null id comes last. Other columns pass through whatever their names, and no rows give no rows.
+    """
     return JaccardJoin(width=5, threshold=0.8).one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample the largest mix with balanced sources, languages and topics that repeats no document."""
-    return mix(docs, balanced_margins(), word_count("text"))
+    """Sample the largest mix with balanced sources, languages and learned topics that repeats no document.
+
+    Null is a source or language like any other. A null or empty text has no tokens and is drawn like the others of its
+    cell, and a very long one counts in full. Repeated rows share their draw, other columns pass through whatever their
+    names, and no rows give no rows.
+    """
+    return drawn_rows(balanced_decisions(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids between a begin and an end id, and a digest of the text they decode to."""
+    """Each document's SentencePiece ids between a begin and an end id, and a digest of the text they decode to.
+
+    A null or empty text gives just those two ids, and a very long one is encoded whole. Every row gives a row, also
+    with a null or repeated id. Other columns are left out whatever their names, and no rows give no rows.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     encoded = encode_pieces(docs, model, outputs=("n_tokens", "ids", "ids_sha256", "decoded"))
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

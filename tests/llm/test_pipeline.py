@@ -23,7 +23,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {100 + n: prose(n, 60, 300) + (f" idiot w{n}" if n % 5 == 0 else "") for n in range(300)}
     texts |= {500: f"first\n{NOTICE}", 501: f"{NOTICE}\nsecond", 502: NOTICE, 503: texts[101] + " more"}
     rows = [(n, text, "th" if n % 4 else "en", "web" if n % 7 else "books", len(text)) for n, text in texts.items()]
-    rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows()[:-6] + odd_rows()[-5:]]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
     rows += [(600 + n, prose(f"mixed {n}", 60), *((None, "web") if n % 2 else ("en", None)), None) for n in range(20)]
     data_dir = data_folder(spark, tmp_path, rows, [(100 + n, int(n % 5 == 0)) for n in range(200)])
 
