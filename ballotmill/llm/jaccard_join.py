@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import count
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,10 @@ _TOP_BYTES = 2
 _RARITIES_PER_DOUBLING = 6
 _HOLDER_BITS, _BLOCK_BITS = 15, 20
 
+# The 64-bit words of a sketch: first those in which every shared shingle flips a bit, then for each other order those
+# in which every shingle of its prefix sets one.
+_PARITY_WORDS, _PREFIX_WORDS = 16, 4
+
 
 def document_profiles(
     docs: DataFrame, id_column: str, text_column: str, width: int, threshold: Fraction, orders: int
@@ -95,8 +100,8 @@ def document_profiles(
     """One row per input row: id, `text_key`, a unique `node` number, and the `size` of its shingle set.
 
     Documents that may have a partner also get a digest `set_key` that only equal sets share, their `shared`
-    shingles, their `prefix` in the order of rising frequency, their `other_prefixes`, and a `centrality` that is
-    highest for the member of a group that has most of what the others have.
+    shingles, their `prefix` in the order of rising frequency, their `other_prefixes`, a `sketch` of fixed size, and a
+    `centrality` that is highest for the member of a group that has most of what the others have.
     """
     key = F.xxhash64(text_column).alias("text_key")
     rows = docs.select(F.col(id_column).alias("id"), key, whole_text(text_column).alias("text"))
@@ -112,7 +117,8 @@ def document_profiles(
     def build(messages: pa.Table) -> pa.Table:
         return _profiles(messages, threshold, orders)
 
-    return answered.groupBy("block").applyInArrow(build, f"{document}, node long, {profile}, centrality long")
+    schema = f"{document}, node long, {profile}, sketch array<long>, centrality long"
+    return answered.groupBy("block").applyInArrow(build, schema)
 
 
 def _records(kind: np.dtype, shingles: np.ndarray, holders: np.ndarray, rarity: np.ndarray | None = None) -> np.ndarray:
@@ -203,6 +209,13 @@ def _in_order(postings: np.ndarray, order: int) -> np.ndarray:
     return postings["shingle"][np.lexsort((ties, postings["rarity"] >> min(3 * order, 7), postings["holder"]))]
 
 
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray, words: int, combine: np.ufunc) -> np.ndarray:
+    """A row of `words` for each of consecutive runs of shingles, in which each shingle has picked one bit."""
+    bitmaps, rows = np.zeros((len(sizes), words), np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+    combine.at(bitmaps, (rows, (shingles >> 6) % words), np.uint64(1) << (shingles & 63))
+    return bitmaps
+
+
 def _profiles(messages: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
     roster, replies = _rosters_apart(messages)
     documents = pa.Table.from_struct_array(roster["roster"][0].values)
@@ -222,7 +235,10 @@ def _profiles(messages: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
     def lists(shingles: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), shingles.astype(np.int64))
 
-    prefix, *others = (lists(_in_order(postings, order)[in_prefix], prefix_sizes) for order in range(orders))
+    prefixes = [_in_order(postings, order)[in_prefix] for order in range(orders)]
+    masks = (_bitmaps(other, prefix_sizes[~lonely], _PREFIX_WORDS, np.bitwise_or) for other in prefixes[1:])
+    sketches = np.hstack([_bitmaps(postings["shingle"], shared[~lonely], _PARITY_WORDS, np.bitwise_xor), *masks])
+    prefix, *others = (lists(own, prefix_sizes) for own in prefixes)
     by_document = np.arange(len(others) * len(sizes)).reshape(len(others), len(sizes)).T.ravel()
     other_prefixes = pa.concat_arrays([prefix[:0], *others]).take(by_document)
 
@@ -239,6 +255,7 @@ def _profiles(messages: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
         "shared": lists(shingles, shared),
         "prefix": prefix,
         "other_prefixes": pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * len(others), other_prefixes),
+        "sketch": lists(sketches.ravel(), ~lonely * sketches.shape[1]),
         "centrality": np.bincount(postings["holder"], postings["rarity"], len(sizes)).astype(np.int64),
     })
 
@@ -247,7 +264,9 @@ def _profiles(messages: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
 #
 # Two sets that reach the threshold share a shingle among their first few, under any order of the shingles. Candidates
 # come from the prefixes in the order of rising frequency, must also share a prefix shingle under each other order, and
-# only then are their sets intersected. No filter loses a link.
+# only then are their sets intersected. The join that forms candidates already tests those orders on bitmaps, together
+# with a bound on how much the sets differ (Sandes et al., 2020), so a pair that fails is never shuffled or stored. No
+# filter loses a link.
 #
 # Equal sets are joined once, through a representative. When only groups are wanted, pairs that are already known to
 # be connected are never formed, so a group of near copies costs work in proportion to its size, not its square.
@@ -262,7 +281,8 @@ class JaccardJoin:
 
     The threshold is taken as the exact decimal that it is written as, and shingles are compared by 64-bit hashes.
     A null text or one without words has an empty set and links with nothing. Every row is a document, also if its
-    id is null or repeated. Other columns are ignored, and no rows give no rows.
+    id is null or repeated. Texts of any length are shingled whole, in about twenty times their size of memory. Other
+    columns are ignored, and no rows give no rows.
     """
 
     width: int = 5
@@ -319,7 +339,7 @@ class JaccardJoin:
     def _search(self, docs: DataFrame, scratch: str) -> "_Search":
         threshold = Fraction(str(self.threshold)).limit_denominator(10**6)
         profiles = document_profiles(docs, self.id_column, self.text_column, self.width, threshold, self.orders)
-        return _Search(staged(profiles, scratch), threshold, scratch)
+        return _Search(staged(profiles, scratch), threshold, self.orders, scratch)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Per row: id, text_key, size, node, whether it is `linked`, and the id and node of its group's `first`."""
@@ -335,11 +355,11 @@ class JaccardJoin:
 class _Search:
     """The inverted index over the distinct sets, and the verification of pairs drawn from it."""
 
-    def __init__(self, profiles: DataFrame, threshold: Fraction, scratch: str):
+    def __init__(self, profiles: DataFrame, threshold: Fraction, orders: int, scratch: str):
         self.profiles = profiles
         self._sets = profiles.where(F.col("set_key").isNotNull())
         self._part, self._whole = threshold.as_integer_ratio()
-        self._scratch = scratch
+        self._orders, self._scratch = orders, scratch
         members = with_group_minimum(self._sets.select("node", "set_key"), "set_key", "representative", "node", "node")
         self.members = staged(members.drop("set_key"), scratch)
         self._hot_shingles = HotKeys(self._sets.select(F.explode("prefix").alias("shingle")), ["shingle"])
@@ -378,9 +398,10 @@ class _Search:
         pairs = staged(pairs.select("a", "b").distinct(), self._scratch)
         hot_a, hot_b = HotKeys(pairs, ["a"]), HotKeys(pairs, ["b"])
         pairs = hot_a.join(pairs, side("a", "other_prefixes"), "b", "inner")
-        pairs = hot_b.join(pairs, side("b", "other_prefixes", "size", "shared"), "a", "inner")
+        pairs = hot_b.join(pairs, side("b", "other_prefixes"), "a", "inner")
         overlaps = F.zip_with("a_other_prefixes", "b_other_prefixes", lambda a, b: F.arrays_overlap(a, b))
-        pairs = pairs.where(F.forall(overlaps, lambda overlap: overlap))
+        pairs = pairs.where(F.forall(overlaps, lambda overlap: overlap)).select("a", "b")
+        pairs = hot_b.join(pairs, side("b", "size", "shared"), "a", "inner")
         pairs = hot_a.join(pairs, side("a", "size", "shared"), "b", "inner")
         intersection = F.size(F.array_intersect("a_shared", "b_shared")).cast("long")
         sizes = F.struct(intersection.alias("common"), (F.col("a_size") + F.col("b_size")).alias("both"))
@@ -420,12 +441,13 @@ class _Search:
         The smaller set of a link reaches at least its own size. A posting is first held against the bounds of each
         other component in its list, and meets the members only of those that it cannot rule out as a whole.
         """
+        unshared = (F.col("size") - F.size("shared")).alias("unshared")
+        postings = postings.join(self._sets.select("node", "sketch", unshared).hint("merge"), "node")
         smaller = postings.where(F.col("reach") >= F.col("size")).select(
             "shingle",
             F.col("component").alias("other"),
             F.col("node").alias("a"),
-            F.col("size").alias("a_size"),
-            F.col("reach").alias("a_reach"),
+            *(F.col(name).alias(f"a_{name}") for name in ("size", "reach", "sketch", "unshared")),
         )
         bounds = smaller.groupBy("shingle", "other").agg(F.min("a_size").alias("least"), F.max("a_reach").alias("most"))
         met = self._hot_shingles.join(postings, bounds, "node", "inner")
@@ -438,7 +460,19 @@ class _Search:
         size, a_size = F.col("size"), F.col("a_size")
         a_is_smaller = (a_size < size) | ((a_size == size) & (F.col("a") < F.col("node")))
         pairs = pairs.where((a_size <= F.col("reach")) & (size <= F.col("a_reach")) & a_is_smaller)
-        return pairs.select("a", F.col("node").alias("b"))
+        return pairs.where(self._sketches_allow()).select("a", F.col("node").alias("b"))
+
+    def _sketches_allow(self) -> Column:
+        """Prefixes that share a shingle share its bit, and two parities differ in no more bits than the sets do."""
+        end = _PARITY_WORDS + (self._orders - 1) * _PREFIX_WORDS
+        words = [(F.get("a_sketch", word), F.get("sketch", word)) for word in range(end)]
+        prefixes_meet = (
+            reduce(or_, (a.bitwiseAND(b) != 0 for a, b in words[start : start + _PREFIX_WORDS]))
+            for start in range(_PARITY_WORDS, end, _PREFIX_WORDS)
+        )
+        differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words[:_PARITY_WORDS])
+        apart, both = differing + F.col("a_unshared") + F.col("unshared"), F.col("a_size") + F.col("size")
+        return reduce(and_, prefixes_meet, apart * (self._whole + self._part) <= both * (self._whole - self._part))
 
     def _with_pivots(self, postings: DataFrame, merit: Column) -> DataFrame:
         """Pair the set of highest merit in each list with those of the list that might link with it."""

@@ -75,14 +75,28 @@ def test_other_orders_rule_out_candidates_but_no_link(spark):
     assert brute_force(rows, 2, 0.9)[1].keys() <= passing < {pair for pair, orders in meets.items() if orders[0]}
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verified = [], _Search.verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that each pass stores for verification."""
+    counts, verified = [], _Search.verified
 
     def counting(search, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(search, pairs)
 
     monkeypatch.setattr(_Search, "verified", counting)
+    return counts
+
+
+def test_documents_that_only_share_paragraphs_are_not_stored_as_pairs(spark, compared):
+    dice, paragraphs = random.Random(6), [prose(number, 60) for number in range(60)]
+    texts = ["\n".join(dice.sample(paragraphs, 12)) for _ in range(1000)]
+    texts += [f"{text} {paragraphs[0]}" for text in texts[:5]]
+    links, _ = JaccardJoin().pairs(spark.createDataFrame(enumerate(texts), DOCUMENTS))
+    assert compared == [links.count()] == [5]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
     words = prose("base", 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]])) for n in range(1500)]
     groups = JaccardJoin().groups(spark.createDataFrame(rows, DOCUMENTS))
