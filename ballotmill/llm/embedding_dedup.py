@@ -1,21 +1,25 @@
 """Near-duplicate vectors by collision counting on sorted random projections (Huang et al., "Query-aware
 locality-sensitive hashing", VLDB 2015).
 
-Close unit vectors stay close on a random line. Each of many projections is sorted, a window centred on each vector
-finds those that collide with it there, and only pairs that collide often enough have their cosine computed. That
-count is calibrated so that a pair exactly at the threshold passes with the wanted recall; closer pairs pass more
-surely.
-
-A window holds a fixed share of all vectors, so counting over the whole table would be quadratic. Counting therefore
-happens within cells: several tables cut the sphere by random hyperplanes, with more planes as the data grows, and the
-number of tables is part of the calibration. Equal vectors are counted once, and a crowded cell is cut into tiles.
+Close unit vectors stay close on a random line. Each *table* sorts the vectors along a projection of its own, and only
+pairs that lie in each other's window there are looked at. For those, the collisions in the windows of many further
+projections are counted, and only pairs that collide often enough have their cosine computed. The count and the number
+of tables are calibrated so that pairs exactly at the threshold are found with the wanted recall; closer pairs are found
+more surely.
+
+A window holds a fixed share of all vectors, so by itself it would be quadratic. A table's line is therefore cut into
+cells by random hyperplanes, more of them as the data grows. The planes pass through a point towards the mean, so that
+vectors with a common direction are spread as well as any. The search shuffles a sketch of a byte per projection; a
+vector itself is fetched only for the cells in which it has a pair that passed the count. Equal vectors are counted
+once, a crowded cell is cut into tiles, and no pair ever leaves a task.
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,52 +31,108 @@ from xxhash import xxh3_128_digest
 from ballotmill.llm.blocks import Batches, run_starts
 from ballotmill.llm.skew import HotKeys, with_group_minimum, with_lookup
 from ballotmill.llm.staging import shuffle_partitions, staged
+from ballotmill.operators.bloom import semi_join
 from ballotmill.operators.components import connected_components, lowest_connected
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
-CELL_VECTORS = 512
+Pairs = tuple[np.ndarray, np.ndarray]
+
+CELL_VECTORS = 256
 TILE_VECTORS = 2048
-PROJECTIONS = 32
+PROJECTIONS = 64
+
+# Half a window, as a multiple of the distance between two unit vectors whose cosine is the threshold, and in the steps
+# in which a sketch keeps a projection. A byte wraps around, which can add a collision but never lose one.
+_WINDOW_RADII, _WINDOW_STEPS = 2.0, 16
+_CENTRE_SHARES = (0, 0.25, 0.5, 0.75, 0.9, 1)
+_LEAN_STEPS = 200
+_TABLES_AT_ONCE = 8
+
+
+@dataclass(frozen=True)
+class Shape:
+    """Where the unit vectors of the commonest length lie: their `mean`, and how many have each product with it."""
 
-# Half a window, as a multiple of the distance between two unit vectors whose cosine is the threshold.
-_WINDOW_RADII = 2.0
-_TABLES_AT_ONCE = 4
-_PAIRS_AT_ONCE_BYTES = 32 << 20
+    mean: tuple[float, ...] = ()
+    leans: tuple[tuple[float, int], ...] = ((0.0, 1),)
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """Search parameters with which a pair at `threshold` is found with at least the recall that they were made for."""
+    """Search parameters with which pairs at `threshold` are found with at least the recall that they were made for."""
 
     threshold: float
     tables: int
     planes: int
+    centre: tuple[float, ...]
     projections: int
     half_window: float
     least_collisions: int
     seed: int
 
     @classmethod
-    def of(cls, vectors: int, threshold: float, recall: float, cell_vectors: int, projections: int, seed: int):
-        """Allow the cells and the counting half of the misses each."""
+    def of(
+        cls,
+        vectors: int,
+        threshold: float,
+        recall: float,
+        cell_vectors: int,
+        projections: int,
+        seed: int,
+        shape: Shape = Shape(),
+    ) -> "Calibration":
+        """Allow the tables and the counting half of the misses each, and choose the planes that make the least work.
+
+        Putting a vector into a table is taken to cost as much as `cell_vectors` others in its cell do.
+        """
         if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < projections < 256):
             raise ValueError("the threshold and the recall must lie between 0 and 1, the projections in 1 to 255")
-        miss = (1 - recall) / 2
-        planes = math.ceil(math.log2(max(vectors / cell_vectors, 1)))
-        same_cell = (1 - math.acos(threshold) / math.pi) ** planes
-        tables = math.ceil(math.log(miss) / math.log1p(-same_cell)) if same_cell < 1 else 1
-
+        miss, distance = (1 - recall) / 2, math.sqrt(2 - 2 * threshold)
         collides, least, below = math.erf(_WINDOW_RADII / math.sqrt(2)), 0, 0.0
         while (below := below + _binomial(projections, least, collides)) <= miss:
             least += 1
-        half_window = _WINDOW_RADII * math.sqrt(2 - 2 * threshold) + 1e-7
-        return cls(threshold, tables, planes, projections, half_window, least, seed)
+
+        (leans, weights), common = np.array(shape.leans).T, float(np.dot(shape.mean, shape.mean))
+
+        def layouts(share: float) -> Iterator[tuple[float, int, int, float]]:
+            """Seen from the centre, a close pair spans a wider angle the nearer it is, and a plane parts it oftener."""
+            radii = np.sqrt(np.clip(1 - 2 * share * leans + share**2 * common, 1e-12, 1))
+            angles = np.where(radii > distance, np.arcsin(np.minimum(distance / radii, 1)), math.pi)
+            close = 1 - (angles if share else np.full(len(leans), math.acos(threshold))) / math.pi
+            usual_cosine = (1 - share) ** 2 * common / max(1 - (2 - share) * share * common, 1e-12)
+            unrelated = 1 - math.acos(min(usual_cosine, 1)) / math.pi
+            for planes in range(63):
+                if tables := _tables_for(collides * close**planes, weights, miss):
+                    yield tables * (cell_vectors + vectors * unrelated**planes), tables, planes, share
+
+        _, tables, planes, share = min(chain.from_iterable(map(layouts, _CENTRE_SHARES)))
+        centre = tuple(share * part for part in shape.mean)
+        return cls(threshold, tables, planes, centre, projections, _WINDOW_RADII * distance + 1e-5, least, seed)
 
     def directions(self, dimensions: int, *use: int, count: int) -> np.ndarray:
         """Gaussian directions as columns, the same in every task for the same `use`."""
         return np.random.default_rng([self.seed, dimensions, *use]).standard_normal((dimensions, count))
 
+    def places(self, units: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell in a table, by the sides of the planes that it lies on, and its place on the line."""
+        dimensions = units.shape[1]
+        centred = units - self.centre if dimensions == len(self.centre) else units
+        lines = centred @ self.directions(dimensions, 0, table, count=self.planes + 1)
+        return (lines[:, 1:] > 0) @ (1 << np.arange(self.planes)), lines[:, 0].astype(np.float32)
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """A row of bytes per vector: its place on each of the projections that collisions are counted in."""
+        lines = units @ self.directions(units.shape[1], 1, count=self.projections)
+        return np.floor(lines * (_WINDOW_STEPS / self.half_window)).astype(np.int64).astype(np.uint8)
+
+
+def _tables_for(chances: np.ndarray, weights: np.ndarray, miss: float) -> int | None:
+    """The fewest tables after which at most `miss` of the pairs with these chances per table are left; None if many."""
+    numbers = range(1, 1 << 14)
+    found = bisect_left(numbers, True, key=lambda tables: np.average((1 - chances) ** tables, weights=weights) <= miss)
+    return numbers[found] if found < len(numbers) else None
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -92,15 +152,14 @@ def near_duplicate_vectors(
     different lengths. Every row is a vector, also if its id is null or repeated; `kept` says that the id is the
     component's. Other columns are ignored, and no rows give no rows.
     """
-    spark, plan = rows.sparkSession, Calibration.of(rows.count(), threshold, recall, cell_vectors, projections, seed)
+    spark = rows.sparkSession
     rows = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     (_, id_type), (_, vector_type) = rows.dtypes
     rows = rows.mapInArrow(_with_nodes, f"id {id_type}, vector {vector_type}, node binary")
     with scratch_folder(spark) as scratch:
         merged = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least")
-        distinct = rows.where(F.col("node").isNotNull()).groupBy("node").agg(*merged)
-        schema = distinct.withColumn("cells", F.lit(None).cast("array<long>")).schema
-        distinct = staged(distinct.mapInArrow(partial(_with_cells, plan), schema), scratch)
+        distinct = staged(rows.where(F.col("node").isNotNull()).groupBy("node").agg(*merged), scratch)
+        plan = Calibration.of(distinct.count(), threshold, recall, cell_vectors, projections, seed, _shape_of(distinct))
         found = _links_by_vector(distinct, plan, tile_vectors, scratch)
 
         nodes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -123,18 +182,21 @@ def near_duplicate_vectors(
         return staged(result, new_folder(spark, "vector-groups"))
 
 
-def collision_counts(queries: np.ndarray, points: np.ndarray, half_window: float) -> np.ndarray:
-    """For each query and point, given as rows of projections, in how many the point is in the query's window."""
-    rank = np.min_scalar_type(len(points))
-    counts = np.zeros((len(queries), len(points)), np.uint8)
-    for centres, values in zip(queries.T, points.T):
-        order = np.argsort(values)
-        line, ranks = values[order], np.argsort(order).astype(rank)
-        first = np.searchsorted(line, centres - half_window, "left").astype(rank)
-        end = np.searchsorted(line, centres + half_window, "right").astype(rank)
-        # Unsigned ranks before a window wrap around, and so come out beyond its width too.
-        counts += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
-    return counts
+def collision_counts(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """For pairs of sketches, in how many projections the point lies in the window that is centred on the query."""
+    return (points - queries + np.uint8(_WINDOW_STEPS) <= 2 * _WINDOW_STEPS).sum(axis=-1, dtype=np.uint8)
+
+
+def pairs_in_windows(tiles: np.ndarray, line: np.ndarray, half_window: float) -> Iterator[Pairs]:
+    """Of rows sorted by tile and along its line, the pairs in each other's window, the closest in rank first."""
+    queries = np.arange(len(line))
+    for gap in count(1):
+        queries = queries[queries + gap < len(line)]
+        points = queries + gap
+        queries = queries[(tiles[points] == tiles[queries]) & (line[points] - line[queries] <= half_window)]
+        if not len(queries):
+            return
+        yield queries, queries + gap
 
 
 def _binomial(trials: int, successes: int, chance: float) -> float:
@@ -169,87 +231,140 @@ def _with_nodes(batches: Batches) -> Batches:
         yield batch.append_column("node", pa.array(nodes, pa.binary()))
 
 
-def _with_cells(plan: Calibration, batches: Batches) -> Batches:
-    """Give each vector its cell in every table: the sides of that table's planes on which it lies."""
+def _shape_of(distinct: DataFrame) -> Shape:
+    """Two passes over all vectors. The sums are of integers, so the shape does not depend on their order."""
+    commonest = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return Shape()
+    vectors, scale = distinct.where(F.size("vector") == commonest["length"]).select("vector"), 1 << 20
+
+    def sums(batches: Batches) -> Batches:
+        for length, batch in _by_length(batches):
+            totals = np.rint(_units(batch["vector"]) * scale).astype(np.int64).sum(axis=0)
+            yield pa.record_batch([np.arange(length), totals], ["key", "amount"])
+
+    def leans(batches: Batches) -> Batches:
+        for _, batch in _by_length(batches):
+            steps = np.ceil(_units(batch["vector"]) @ mean * _LEAN_STEPS).astype(np.int64)
+            yield pa.record_batch(list(np.unique(steps, return_counts=True)), ["key", "amount"])
+
+    def totals_of(amounts: Callable[[Batches], Batches]) -> list[tuple[int, int]]:
+        return sorted(vectors.mapInArrow(amounts, "key long, amount long").groupBy("key").sum("amount").collect())
+
+    mean = tuple(total / scale / commonest["count"] for _, total in totals_of(sums))
+    return Shape(mean, tuple((step / _LEAN_STEPS, number) for step, number in totals_of(leans)))
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _sketched(plan: Calibration, batches: Batches) -> Batches:
+    """Swap each vector for its length, its `sketch`, and its `cells` and `places` in all tables."""
     for length, batch in _by_length(batches):
         units = _units(batch["vector"])
-        sides = (units @ plan.directions(length, 0, table, count=plan.planes) > 0 for table in range(plan.tables))
-        cells = np.stack([side @ (1 << np.arange(plan.planes)) for side in sides], axis=1)
-        offsets = np.arange(batch.num_rows + 1) * plan.tables
-        yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+        cells, places = zip(*(plan.places(units, table) for table in range(plan.tables)))
+        yield pa.record_batch({
+            "node": batch["node"],
+            "length": np.full(len(units), length),
+            "sketch": pa.array(map(bytes, plan.sketches(units)), pa.binary()),
+            "cells": _lists(np.stack(cells, axis=1)),
+            "places": _lists(np.stack(places, axis=1)),
+        })
 
 
 def _links_by_vector(distinct: DataFrame, plan: Calibration, tile_vectors: int, scratch: str) -> DataFrame:
-    """Search all tiles. Every table shuffles every vector, so only a few tables are on disk at a time."""
-    placed = distinct.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("table", "cell"))
+    """Search all tiles. Every table shuffles every sketch, so only a few tables are on disk at a time."""
+    schema = "node binary, length long, sketch binary, cells array<long>, places array<float>"
+    sketched = staged(distinct.select("node", "vector").mapInArrow(partial(_sketched, plan), schema), scratch)
+    placed = sketched.select("*", F.posexplode("cells").alias("table", "cell"))
     cell = ["table", "cell", "length"]
+    placed = placed.select(*cell, "node", "sketch", F.col("places")[F.col("table")].alias("place"))
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_vectors).cast("int").alias("parts"))
     crowded = sizes.where(F.col("parts") > 1)
     placed = with_lookup(placed, staged(crowded, scratch), cell, "node").fillna({"parts": 1})
 
-    def search(tables: tuple[int, ...]) -> DataFrame:
-        tiles = _tiles(placed.where(F.col("table").isin(*tables)))
-        return staged(tiles.mapInArrow(partial(_search_tiles, plan), "node binary, links long, root binary"), scratch)
+    def suspects(tables: tuple[int, ...]) -> DataFrame:
+        tiles = _along_lines(_tiles(placed.where(F.col("table").isin(*tables))))
+        return staged(tiles.mapInArrow(partial(_with_passing_pairs, plan), tiles.schema), scratch)
 
-    return reduce(DataFrame.unionByName, map(search, batched(range(plan.tables), _TABLES_AT_ONCE)))
+    passed = reduce(DataFrame.union, map(suspects, batched(range(plan.tables), _TABLES_AT_ONCE)))
+    nodes = staged(passed.select("node").distinct(), scratch)
+    for details in (sketched.select("node", "cells", "places"), distinct.select("node", "copies", "vector")):
+        passed = passed.join(semi_join(details, nodes).hint("merge"), "node")
+    found = _along_lines(passed).mapInArrow(partial(_verified_links, plan), "node binary, links long, root binary")
+    return staged(found, scratch)
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """The vectors of each tile, one tile after another. A tile is a cell, or two of the parts of a crowded cell."""
+    """The sketches of each tile. A tile is a cell, or two of the parts of a crowded cell, which are its two sides."""
     placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.concat_ws(" ", "table", "cell", "length", F.least("part", "other"), F.greatest("part", "other"))
-    tiles = placed.select(
-        tile.alias("tile"),
-        "table",
-        F.sign(F.col("part") - F.col("other")).cast("int").alias("side"),
-        F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
-        "node",
-        "copies",
-        "vector",
-    )
-    return tiles.repartition(shuffle_partitions(placed), "tile").sortWithinPartitions("tile")
+    side = F.sign(F.col("part") - F.col("other")).cast("byte")
+    return placed.select(tile.alias("tile"), "table", side.alias("side"), "place", "node", "sketch")
+
+
+def _along_lines(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile", "place")
+
+
+def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["tile"].dictionary_encode().indices.to_numpy()
+
+
+def _whole_tiles(batches: Batches) -> Batches:
+    """The same rows in batches that cut no tile."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = run_starts(_tile_numbers(rows))[-1]
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held
+
 
+def _passing_pairs(plan: Calibration, rows: pa.RecordBatch) -> Iterator[Pairs]:
+    """The pairs in each other's window that have enough collisions, at most one per row at a time."""
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_numpy(zero_copy_only=False)), np.uint8).reshape(len(rows), -1)
+    sides = rows["side"].to_numpy()
+    for a, b in pairs_in_windows(_tile_numbers(rows), rows["place"].to_numpy(), plan.half_window):
+        collisions = collision_counts(sketches.take(a, axis=0), sketches.take(b, axis=0))
+        if (passing := (collisions >= plan.least_collisions) & (sides[a] == -sides[b])).any():
+            yield a[passing], b[passing]
 
-def _search_tiles(plan: Calibration, batches: Batches) -> Batches:
-    def runs() -> Batches:
-        for batch in batches:
-            starts = run_starts(batch["tile"].dictionary_encode().indices.to_numpy())
-            yield from (batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows]))
 
-    for _, parts in groupby(runs(), lambda run: run["tile"][0].as_py()):
-        yield from _search_tile(plan, pa.concat_batches(list(parts)))
+def _with_passing_pairs(plan: Calibration, batches: Batches) -> Batches:
+    for rows in _whole_tiles(batches):
+        has_pair = np.zeros(len(rows), bool)
+        for a, b in _passing_pairs(plan, rows):
+            has_pair[a] = has_pair[b] = True
+        yield rows.filter(has_pair)
 
 
-def _search_tile(plan: Calibration, tile: pa.RecordBatch) -> Batches:
-    """Per linked vector: the rows that it links with here, and a root that all it is connected to here share.
+def _verified_links(plan: Calibration, batches: Batches) -> Batches:
+    """Per linked vector and tile: the rows that it links with there, and a root that all it is connected to share.
 
-    That is one row per vector however many pairs there are. A pair belongs to the first table that has it in one
-    cell, so no link is counted twice.
+    That is one row per vector however many pairs there are. A pair belongs to the first table that has it in one cell
+    and window, so no link is counted twice.
     """
-    sides, units = tile["side"].to_numpy(), _units(tile["vector"])
-    queries, points = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    lines = units @ plan.directions(units.shape[1], 1, tile["table"][0].as_py(), count=plan.projections)
-    counts = collision_counts(lines[queries], lines[points], plan.half_window)
-    a, b = np.nonzero(counts >= plan.least_collisions)
-    a, b = queries[a].astype(np.int32), points[b].astype(np.int32)
-
-    wanted = (a < b) | (sides[a] != 0)
-    for cells in tile["earlier_cells"].flatten().to_numpy().reshape(len(units), -1).T:
-        a, b = a[wanted], b[wanted]
-        wanted = cells[a] != cells[b]
-    a, b = a[wanted], b[wanted]
-
-    close = np.empty(len(a), bool)
-    step = _PAIRS_AT_ONCE_BYTES // units[0].nbytes + 1
-    for some in (slice(start, start + step) for start in range(0, len(a), step)):
-        close[some] = np.einsum("ij,ij->i", units[a[some]], units[b[some]]) >= plan.threshold
-    a, b = a[close], b[close]
-    if len(a):
-        copies = tile["copies"].to_numpy()
-        links = (np.bincount(a, copies[b], len(units)) + np.bincount(b, copies[a], len(units))).astype(np.int64)
-        roots = tile["node"].take(lowest_connected(a, b, len(units)))
-        yield pa.record_batch({"node": tile["node"], "links": links, "root": roots}).filter(links > 0)
+    for _, rows in _by_length(_whole_tiles(batches)):
+        units, copies, links = _units(rows["vector"]), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        cells, places = (rows[name].flatten().to_numpy().reshape(len(rows), -1) for name in ("cells", "places"))
+        is_earlier, ends = np.arange(plan.tables) < rows["table"].to_numpy()[:, None], []
+        for a, b in _passing_pairs(plan, rows):
+            met = (cells[a] == cells[b]) & (np.abs(places[b] - places[a]) <= plan.half_window) & is_earlier[a]
+            is_new = ~met.any(axis=1)
+            a, b = a[is_new], b[is_new]
+            close = np.einsum("ij,ij->i", units[a], units[b]) >= plan.threshold
+            a, b = a[close], b[close]
+            links[a] += copies[b]
+            links[b] += copies[a]
+            ends.append(np.stack([a, b]).astype(np.int32))
+        if links.any():
+            roots = rows["node"].take(lowest_connected(*np.hstack(ends), len(rows)))
+            yield pa.record_batch({"node": rows["node"], "links": links, "root": roots}).filter(links > 0)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,16 @@ import math
 import numpy as np
 import pytest
 
-from ballotmill.llm.embedding_dedup import Calibration, collision_counts, embedding_groups, near_duplicate_vectors
+from ballotmill.llm.embedding_dedup import (
+    CELL_VECTORS,
+    PROJECTIONS,
+    Calibration,
+    Shape,
+    collision_counts,
+    embedding_groups,
+    near_duplicate_vectors,
+    pairs_in_windows,
+)
 from tests.llm.corpus import components, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -40,10 +49,15 @@ def test_crowds_copies_and_chains_agree_with_brute_force(spark, settings):
     assert_same_rows(result, list(brute_force(vectors)))
 
 
-@pytest.mark.parametrize("recall", [0.9, 0.999])
-def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_links(spark, recall):
+def leaning(dice, count, mean_cosine):
+    """Unrelated unit vectors with a common direction."""
+    return units(math.sqrt(1 - mean_cosine) * units(dice.standard_normal((count, 64))) + math.sqrt(mean_cosine) / 8)
+
+
+@pytest.mark.parametrize(("recall", "mean_cosine"), [(0.9, 0), (0.999, 0), (0.95, 0.7)])
+def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_links(spark, recall, mean_cosine):
     dice = np.random.default_rng(3)
-    first, across = units(dice.standard_normal((3000, 64))), dice.standard_normal((3000, 64))
+    first, across = leaning(dice, 3000, mean_cosine), dice.standard_normal((3000, 64))
     across = units(across - first * np.sum(first * across, axis=1, keepdims=True))
     cosine = np.where(np.arange(3000) < 2000, 0.950001, 0.949999)[:, None]
     vectors = np.vstack([first, cosine * first + np.sqrt(1 - cosine**2) * across])
@@ -55,13 +69,34 @@ def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_links(spa
 
 def test_windows_count_collisions_and_spare_most_pairs_the_check():
     plan = Calibration.of(10**6, 0.95, 0.999, 512, 32, seed=0)
-    lines = units(np.random.default_rng(4).standard_normal((300, 64))) @ plan.directions(64, count=32)
-    for points in (lines[:255], lines[:256], lines):
-        counts = collision_counts(lines[:40], points, plan.half_window)
-        assert np.array_equal(counts, (np.abs(lines[:40, None] - points) <= plan.half_window).sum(axis=2))
+    vectors = units(np.random.default_rng(4).standard_normal((300, 64)))
+    lines, sketches = vectors @ plan.directions(64, 1, count=32), plan.sketches(vectors)
+    counts, steps = collision_counts(sketches[:40, None], sketches), np.floor(lines * 16 / plan.half_window)
+    assert np.array_equal(counts, (np.abs(steps[:40, None] - steps) <= 16).sum(axis=2))
+    assert (counts >= (np.abs(lines[:40, None] - lines) <= plan.half_window).sum(axis=2)).all()
     assert np.mean(counts >= plan.least_collisions) < 0.01
 
 
+def test_sorted_windows_give_exactly_the_pairs_within_them():
+    dice = np.random.default_rng(5)
+    tiles, line = np.array(sorted(zip(dice.integers(0, 9, 400), dice.integers(0, 30, 400)))).T
+    within = (tiles[:, None] == tiles) & (np.abs(line[:, None] - line) <= 4)
+    found = sorted(pair for pairs in pairs_in_windows(tiles, line, 4) for pair in zip(*pairs))
+    assert found == list(zip(*np.nonzero(np.triu(within, 1))))
+
+
+@pytest.mark.parametrize(("mean_cosine", "most"), [(0, 0.01), (0.7, 0.08)])
+def test_a_small_share_of_all_pairs_is_looked_at(mean_cosine, most):
+    vectors = leaning(np.random.default_rng(6), 100_000, mean_cosine)
+    leans = np.unique(np.round(vectors @ vectors.mean(axis=0), 2), return_counts=True)
+    shape = Shape(tuple(vectors.mean(axis=0)), tuple(zip(*leans)))
+    plan, looked_at = Calibration.of(len(vectors), 0.95, 0.999, CELL_VECTORS, PROJECTIONS, 0, shape), 0
+    for cells, places in (plan.places(vectors, table) for table in range(plan.tables)):
+        line = np.sort(100.0 * np.unique(cells, return_inverse=True)[1] + places)
+        looked_at += np.sum(np.searchsorted(line, line + plan.half_window, "right") - np.arange(1, len(line) + 1))
+    assert looked_at / math.comb(len(vectors), 2) < most
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2)) + [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
