@@ -1,10 +1,14 @@
 """Steps that the corpus operators share: durable intermediate tables, lookups and task-written files."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.sources.filesystem import arrow_location, literal_path
@@ -15,6 +19,7 @@ _STAGE_SETTINGS = {
     # A batch is held several times over on its way to Python, where it is cut into small blocks anyway.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_settings_lock, _running_writes, _earlier_settings = Lock(), Counter(), {}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -27,18 +32,32 @@ def text_bytes(docs: DataFrame, text_column: str) -> int:
     return docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
 
 
+@contextmanager
+def _stage_settings(spark: SparkSession) -> Iterator[None]:
+    """Of writes that overlap in one session, the first sets the settings once, and the last gives the earlier back."""
+    with _settings_lock:
+        _running_writes[spark] += 1
+        if _running_writes[spark] == 1:
+            _earlier_settings[spark] = {name: spark.conf.get(name) for name in _STAGE_SETTINGS}
+            for setting in _STAGE_SETTINGS.items():
+                spark.conf.set(*setting)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                for setting in _earlier_settings.pop(spark).items():
+                    spark.conf.set(*setting)
+
+
 def staged(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new table below a shared folder, release their shuffles, and read them from there."""
-    settings, path = rows.sparkSession.conf, f"{folder}/{uuid4().hex}"
-    earlier = {name: settings.get(name) for name in _STAGE_SETTINGS}
-    try:
-        for name, value in _STAGE_SETTINGS.items():
-            settings.set(name, value)
+    path = f"{folder}/{uuid4().hex}"
+    with _stage_settings(rows.sparkSession):
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-    finally:
-        for name, value in earlier.items():
-            settings.set(name, value)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def whole_row(rows: DataFrame) -> Column:

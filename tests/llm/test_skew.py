@@ -1,7 +1,10 @@
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import with_lookup
+from ballotmill.llm.staging import _stage_settings
 from tests.support import assert_same_rows, values_of
 
 
@@ -22,3 +25,14 @@ def test_a_third_of_all_rows_is_spread_without_help_from_the_optimizer(spark, se
     )
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("first"))
     assert max(values_of(tasks, "rows")) < 6000
+
+
+def test_overlapping_writes_leave_the_settings_as_they_were(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    for write in (first, second):
+        write.enter_context(_stage_settings(spark))
+    first.close()
+    assert spark.conf.get(name) == "8m"
+    second.close()
+    assert spark.conf.get(name) == before
