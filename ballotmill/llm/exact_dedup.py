@@ -37,7 +37,8 @@ def exact_duplicates(
 
     Of equal texts the largest id stays. A null text is the empty text, and `normalise` by default changes nothing.
     A null id loses to any other. Repeated rows all count in `group_size` and, having one id, share one verdict;
-    `drop_exact_duplicates` keeps just one of them. Other columns are ignored, and no rows give no rows.
+    `drop_exact_duplicates` keeps just one of them. Texts of any length are compared whole. Other columns are ignored,
+    and no rows give no rows.
     """
     content = _content(text_column, normalise)
     rows = docs.select(F.col(id_column).alias("id"), content).withColumn("digest", digest(F.col("content")))

@@ -30,7 +30,8 @@ def repeated_spans(
     Lines end at line feeds, count from 0 and are compared exactly, by a 128-bit hash per window. Blank lines are
     passed over when windows are formed. "Earlier" goes by id, with a null id first, then by `text_key`, which is
     the text's xxhash64 and tells apart rows that share an id, then by position. Rows that agree in id and text
-    are one document. A null text, or one with fewer lines than a window, has no spans.
+    are one document. A null text, or one with fewer lines than a window, has no spans. Texts of any length are read
+    whole, other columns are ignored, and no rows give no spans.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
@@ -54,7 +55,8 @@ def remove_repeated_lines(
     """Every input row with its `repeated_spans` cut out of its text, and the number of lines that went.
 
     The remaining lines are joined by line feeds, so a text without spans is unchanged, null included, and a whole
-    copy becomes empty. Other columns pass through, except that one named `count_column` is replaced.
+    copy becomes empty. Other columns pass through, except that one named `count_column` is replaced. Repeated rows
+    are cut alike, texts may have any length, and no rows give no rows.
     """
     spans = repeated_spans(docs, id_column, text_column, window_lines)
     cuts = spans.groupBy(*_DOCUMENT).agg(

@@ -176,7 +176,7 @@ def encode_pieces(
     a unigram model or user-defined symbols would cause, fails the job.
 
     A null text is empty and gives just the begin and end ids. Ids may be null or repeated, other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. A text of any length is encoded whole, as a block of its own if it is very long.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")

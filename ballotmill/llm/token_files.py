@@ -310,6 +310,7 @@ class TokenDataset:
         A null text is empty. Ids are integers; null comes first, and rows that share an id are all stored, in an
         order that their texts fix. A file ends with the block of documents that brings it to `file_tokens`. Other
         columns are ignored, and no rows give no files. A folder that already has a dataset is refused.
+        A text of any length is encoded whole and lies in one file; it takes about twenty times its size of memory.
         """
         if self._folder.exists("manifest"):
             raise FileExistsError(f"{self._folder.path} already holds a dataset")

@@ -41,7 +41,8 @@ def frame(spark, conversations):
 
 def test_every_short_conversation_gets_the_best_of_all_audits():
     for letters in ("".join(own) for length in range(5) for own in product("suaoUA-", repeat=length)):
-        assert searched(letters) == plain_repair.best_repair(rows_for(letters), exhaustive=len(letters) < 4)[:2], letters
+        best = plain_repair.best_repair(rows_for(letters), exhaustive=len(letters) < 4)
+        assert searched(letters) == best[:2], letters
 
 
 def test_longer_conversations_get_the_optimum():

@@ -50,7 +50,7 @@ def rows():
 
     sources = dice.choices(range(9), [10, *[1] * 8], k=150)
     rows = [(text(source), dice.choice(["en", "th", None]), f"s{source}") for source in sources]
-    rows += [(odd, "", source) for odd in ODD_TEXTS for source in (None, "", "twin", "twin", "other twin", "other twin")]
+    rows += [(odd, "", source) for odd in ODD_TEXTS for source in (None, "", *["twin", "other twin"] * 2)]
     return rows + [("rare", "xx", "a"), (None, "xx", "b"), ("123", "en", "silent"), *[("so so", "alone", "a")] * 3]
 
 
