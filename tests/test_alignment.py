@@ -35,7 +35,8 @@ def short_numerals():
     round_numbers = [digit * 10**power for power in range(12) for digit in range(10)]
     numbers = {0}
     for _ in range(3):
-        numbers = {n for n in {a + b for a in numbers for b in round_numbers} if n < 10**12 and len(words.numeral(n)) <= 12}
+        sums = {a + b for a in numbers for b in round_numbers}
+        numbers = {number for number in sums if number < 10**12 and len(words.numeral(number)) <= 12}
     return {number: words.numeral(number) for number in numbers if len(words.numeral(number)) <= 9}
 
 
