@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import with_lookup
-from ballotmill.llm.staging import whole_row
-from ballotmill.llm.topics import learn_topics
+from ballotmill.llm.staging import staged, whole_row
+from ballotmill.llm.topics import with_learned_topic
+from ballotmill.operators.bloom import semi_join
 from ballotmill.operators.grouping import with_group_values
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.tables import spread
-from ballotmill.sources.workspace import checkpoint
+from ballotmill.sources.workspace import checkpoint, new_folder
 
 CELLS_PER_TASK = 200_000
 
@@ -118,11 +119,7 @@ def mix(docs: DataFrame, margins: Mapping[str, Margin], tokens: Column | str, **
 
     Nulls, empty and very long texts are treated as there. Repeated rows fare alike, and no rows give no rows.
     """
-    return drawn_rows(mixing_decisions(docs, margins, tokens, **options))
-
-
-def drawn_rows(decisions: DataFrame) -> DataFrame:
-    """Each decision's whole row, as many times as it has `copies`."""
+    decisions = mixing_decisions(docs, margins, tokens, **options)
     return decisions.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
@@ -217,11 +214,24 @@ def balanced_margins() -> dict[str, Margin]:
     }
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text", "source", "lang").alias("key")
+
+
 def balanced_decisions(docs: DataFrame) -> DataFrame:
-    """`mixing_decisions` for the `balanced_margins` of `estimated_tokens`, with topics learned from the documents."""
-    rows = docs.select("doc_id", "text", "lang", "source", whole_row(docs))
-    decisions = mixing_decisions(learn_topics(rows).with_topic(rows), balanced_margins(), estimated_tokens("text"))
-    return decisions.withColumn("row", F.col("row.row"))
+    """`mixing_decisions` for the `balanced_margins` of `estimated_tokens`, with topics learned from the documents.
+
+    The texts are read once; a decision's `row` has the doc_id and a hash as `key` in their place.
+    """
+    rows = docs.select("doc_id", "text", "source", "lang", _row_key(), estimated_tokens("text").alias("tokens"))
+    return mixing_decisions(with_learned_topic(rows), balanced_margins(), "tokens", identity=["key"])
+
+
+def balanced_sample(docs: DataFrame) -> DataFrame:
+    """The whole rows that the `balanced_decisions` draw."""
+    drawn = balanced_decisions(docs).where(F.col("copies") > 0).select("row.key")
+    keys = staged(drawn, new_folder(docs.sparkSession, "drawn"))
+    return semi_join(docs.select(_row_key(), whole_row(docs)), keys).select("row.*")
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
-"""Topics for a corpus that comes without them: spherical k-means on hashed word counts, in DataFrame operations only.
+"""Topics for a corpus that comes without them: spherical k-means on hashed word counts, without leaving the JVM.
 
 A document is the direction in which its use of words departs from the average of its language; otherwise the topics
-would merely be the languages. Only these short vectors are stored and passed over again. All sums are of integers, so
-the result does not depend on partitioning or retries.
+would merely be the languages. The texts are read once, and only these short vectors are passed over again. All sums are
+of integers, so the result does not depend on partitioning or retries.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import with_lookup
 from ballotmill.llm.staging import staged
 from ballotmill.operators.shaping import evaluated_once
+from ballotmill.sources.tables import spread
 from ballotmill.sources.workspace import new_folder, scratch_folder
 
 TOPICS = 8
@@ -22,87 +25,66 @@ BUCKETS = 64
 
 # The length of a unit vector in integers, and the relative gain in similarity below which the topics have settled.
 _UNIT = 10_000
-_SETTLED = 0.01
+_SETTLED = 0.02
 
 
-@dataclass(frozen=True)
-class Topics:
-    """The average use of words per language, and the direction of each topic as a unit vector."""
+def with_learned_topic(docs: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """Swap the `text` of rows that also have a `lang` for the number of its `topic`, of up to so many learned from all.
 
-    averages: DataFrame
-    centroids: Sequence[Sequence[float]]
-
-    def with_topic(self, docs: DataFrame) -> DataFrame:
-        """Add to rows with a text and a lang the number of their nearest `topic`, without a shuffle of the texts.
-
-        A null text is empty, null is a language like any other, and texts of any length count in full.
-        """
-        rows = _with_departure(_with_word_use(docs.select("text", "lang", F.struct("*").alias("doc"))), self.averages)
-        return rows.select("doc.*", _nearest(self.centroids)["topic"].alias("topic"))
-
-
-def learn_topics(docs: DataFrame, topics: int = TOPICS, seed: int = 0) -> Topics:
-    """Fit up to so many topics on all rows, which have a text and a lang. No rows give a single topic."""
+    A null text is empty, null is a language like any other, and texts of any length count in full. Repeated rows get
+    the same topic, other columns pass through, and no rows give no rows.
+    """
     sums = F.array(*(F.sum(F.get("vector", bucket)) for bucket in range(BUCKETS)))
+    draw, others = F.xxhash64(F.lit(seed), "text", "lang"), F.struct("*").dropFields("text", "topic")
     with scratch_folder(docs.sparkSession) as scratch:
-        uses = _with_word_use(docs.select("text", "lang", F.xxhash64(F.lit(seed), "text", "lang").alias("draw")))
-        uses = staged(uses.drop("text"), scratch)
+        uses = staged(_word_use(docs.select("text", "lang", draw.alias("draw"), others.alias("others"))), scratch)
         averages = uses.groupBy("lang").agg(sums.alias("sums"), F.count("*").alias("rows"))
         averages = averages.select("lang", F.transform("sums", lambda total: total / F.col("rows")).alias("average"))
-        averages = staged(averages, new_folder(docs.sparkSession, "topics"))
-        points = staged(_with_departure(uses, averages).select("draw", "vector"), scratch)
+        points = staged(_departures(spread(uses, "draw"), staged(averages, scratch)), scratch)
 
         seeds = points.groupBy(F.pmod("draw", F.lit(topics))).agg(F.min(F.struct("draw", "vector"))["vector"])
-        centroids, earlier = [_unit(vector) for _, vector in sorted(seeds.collect())], -math.inf
-        while True:
+        centroids, earlier, similarity = [_unit(vector) for _, vector in sorted(seeds.collect())], -math.inf, 0
+        while similarity - earlier > _SETTLED * abs(similarity):
             assigned = points.select("vector", F.inline(F.array(_nearest(centroids))))
-            fitted = sorted(assigned.groupBy("topic").agg(sums, F.sum("similarity")).collect())
-            centroids, similarity = [_unit(total) for _, total, _ in fitted], sum(own for *_, own in fitted)
-            if similarity - earlier <= _SETTLED * abs(similarity):
-                return Topics(averages, centroids)
-            earlier = similarity
+            fitted = sorted(assigned.groupBy("topic").agg(sums).collect())
+            centroids = [_unit(total) for _, total in fitted]
+            earlier, similarity = similarity, sum(math.hypot(*total) for _, total in fitted)
+        labelled = points.withColumn("topic", _nearest(centroids)["topic"]).select("others.*", "topic")
+        return staged(labelled, new_folder(docs.sparkSession, "topics"))
 
 
-def _with_word_use(rows: DataFrame) -> DataFrame:
-    """Add the `vector` of the square roots of the shares that the buckets have of a text's words.
+def _word_use(rows: DataFrame) -> DataFrame:
+    """Swap the text for a `vector`: the square root of the share that each bucket has of its words."""
+    words = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(" ")), " ")
+    counter = HashingTF(numFeatures=BUCKETS, inputCol="words", outputCol="counts")
+    rows = counter.transform(rows.withColumn("words", words)).withColumn("counts", vector_to_array(F.col("counts")))
+    rows = evaluated_once(rows.drop("text", "words"), "counts")
+    return _with_unit_vector(rows, F.transform("counts", lambda count: F.sqrt(count))).drop("counts")
 
-    The words' buckets are sorted together with a fence after each bucket, and the gaps between fences are the counts.
-    """
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\s.,;:!?]+")
-    buckets = F.transform(words, lambda word: 2 * F.pmod(F.hash(word), F.lit(BUCKETS)))
-    fenced = F.sort_array(F.concat(buckets, F.sequence(F.lit(-1), F.lit(2 * BUCKETS - 1), F.lit(2))))
-    fences = F.array_compact(F.transform(fenced, lambda value, place: F.when(value.bitwiseAND(1) == 1, place)))
-    rows = evaluated_once(rows.withColumn("fences", fences), "fences")
-    size = F.get("fences", BUCKETS) - BUCKETS
-
-    def root_share(before: Column, after: Column) -> Column:
-        return (F.sqrt((after - before - 1) / size) * _UNIT).cast("int")
 
-    vector = F.zip_with(F.slice("fences", 1, BUCKETS), F.slice("fences", 2, BUCKETS), root_share)
-    return rows.withColumn("vector", vector).drop("fences")
+def _departures(uses: DataFrame, averages: DataFrame) -> DataFrame:
+    """Turn each `vector` into its direction from the average of its language; zero if it is that average."""
+    rows = with_lookup(uses, averages, ["lang"], "draw")
+    return _with_unit_vector(rows, F.zip_with("vector", "average", lambda own, usual: own - usual)).drop("average")
 
 
-def _with_departure(uses: DataFrame, averages: DataFrame) -> DataFrame:
-    """Turn each `vector` into its direction from the average of its language; zero if it is that average."""
-    rows = with_lookup(uses, averages, ["lang"], "vector")
-    gap = F.zip_with("vector", F.coalesce("average", "vector"), lambda own, usual: own - usual)
-    rows = evaluated_once(rows.withColumn("gap", gap).drop("vector", "average"), "gap")
-    length = F.sqrt(F.aggregate("gap", F.lit(1.0), lambda total, part: total + part * part))
+def _with_unit_vector(rows: DataFrame, direction: Column) -> DataFrame:
+    rows = evaluated_once(rows.withColumn("vector", direction), "vector")
+    length = F.sqrt(F.aggregate("vector", F.lit(1e-9), lambda total, part: total + part * part))
     rows = evaluated_once(rows.withColumn("scale", _UNIT / length), "scale")
-    rows = rows.withColumn("vector", F.transform("gap", lambda part: (part * F.col("scale")).cast("int")))
-    return evaluated_once(rows.drop("gap", "scale"), "vector")
+    scaled = F.transform("vector", lambda part: (part * F.col("scale")).cast("int"))
+    return rows.withColumn("vector", scaled).drop("scale")
 
 
 def _nearest(centroids: Sequence[Sequence[float]]) -> Column:
     """The (similarity, topic) of the centroid that is nearest to `vector`."""
 
-    def offer(topic: int, centroid: Sequence[float]) -> Column:
-        direction = F.from_json(F.lit(str(list(centroid))), "array<double>")
-        products = F.zip_with("vector", direction, lambda own, other: own * other)
-        similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product).cast("long")
-        return F.struct(similarity.alias("similarity"), F.lit(topic).alias("topic"))
+    def offer(centroid: Column, topic: Column) -> Column:
+        products = F.zip_with("vector", centroid, lambda own, other: own * other)
+        similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return F.struct(similarity.alias("similarity"), topic.alias("topic"))
 
-    return F.array_max(F.array(*(offer(*numbered) for numbered in enumerate(centroids or [[0.0] * BUCKETS]))))
+    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(centroids)), "array<array<double>>"), offer))
 
 
 def _unit(vector: Sequence[int]) -> list[float]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.llm.jaccard_join import JaccardJoin
 from ballotmill.llm.line_dedup import remove_repeated_lines
-from ballotmill.llm.mixing import balanced_decisions, drawn_rows
+from ballotmill.llm.mixing import balanced_sample
 from ballotmill.llm.sentence_pieces import PIECE_MODEL, encode_pieces
 from ballotmill.llm.staging import staged
 from ballotmill.llm.toxicity import toxicity_model
@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     cell, and a very long one counts in full. Repeated rows share their draw, other columns pass through whatever their
     names, and no rows give no rows.
     """
-    return drawn_rows(balanced_decisions(docs))
+    return balanced_sample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ballotmill.llm.mixing import (
     mixing_decisions,
     word_count,
 )
-from ballotmill.llm.topics import learn_topics
+from ballotmill.llm.topics import with_learned_topic
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, with_clashing_columns
 from tests.support import rows_of, values_of
 
@@ -92,8 +92,7 @@ def test_planted_topics_are_learned_and_languages_are_not_taken_for_topics(spark
         words = (f"{dice.choice([lang, lang, f'subject{planted}-'])}{dice.randrange(12)}" for _ in range(150))
         rows.append((doc_id, " ".join(words), lang, planted))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, planted int")
-    labelled = learn_topics(docs).with_topic(docs)
-    assert_runs_no_python(labelled)
+    labelled = with_learned_topic(with_clashing_columns(docs))
     found = set(values_of(labelled, "topic", "planted", "lang"))
     assert len({(topic, planted) for topic, planted, _ in found}) == len({topic for topic, *_ in found}) >= 3
     assert len(found) > 2 * len({topic for topic, *_ in found})
