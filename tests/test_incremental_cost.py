@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill.jobs.loading import load_new_files, report_ingest_runs
+from ballotmill.jobs.loading import load_new_files, reload_edited_files, report_ingest_runs
 from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators.bloom import possible_matches, semi_join
 from ballotmill.schemas import STORE_TABLES
@@ -48,6 +48,8 @@ def test_a_rerun_shuffles_only_the_content_of_new_files(spark, settings, tmp_pat
 def test_a_load_scans_nothing_just_to_count_it(spark, tmp_path, monkeypatch):
     files = frame(spark, "tally_files", [(path, at_minute(0), text.encode()) for path, text in UNIT.items()])
     store, plans, first = Store(spark, str(tmp_path)), [], type(files).first
+    assert reload_edited_files(store, PackedFiles(files)).loaded_files == 0
+    assert not any(load_new_files(store, PackedFiles(files.limit(0))).files.values())
     load_new_files(store, PackedFiles(files))
     renamed = files.withColumn("file_path", F.regexp_replace("file_path", "_1_", "_2_"))
     monkeypatch.setattr(type(files), "first", lambda rows: plans.append(rows.columns) or first(rows))

@@ -91,6 +91,36 @@ EXPECTED = {
         *[(OUTSIDE, "B", 8, 1), (OUTSIDE, "A", 0, 2)],
     ],
     "candidate_leaderboard": [("Ann", "A", 60, 1), ("Bob", "B", 60, 2), ("Anne", "A", 4, 3)],
+    "top_results_by_province": [
+        *ranking("P", LIST, rows=[(None, "A", 90), (None, "B", 78)]),
+        *ranking("P", CONST, rows=[("Ann", "A", 60), ("Bob", "B", 60), ("Anne", "A", 4)]),
+    ],
+    "area_party_votes": [
+        *((ballot, "D", "North", party, 60) for ballot in (LIST, CONST) for party in "AB"),
+        *[(LIST, "D", "South", "A", 30), (LIST, "D", "South", "B", 10), (CONST, "D", "South", "A", 4)],
+    ],
+    "bucketed_party_shares": [
+        *[("P", "1", LIST, "A", 60, 128, 46.88), ("P", "1", LIST, "B", 68, 128, 53.12)],
+        *[("P", "2", LIST, "A", 30, 47, 63.83), ("P", "2", LIST, "B", 10, 47, 21.28)],
+        *(("P", "1", CONST, party, 60, 127, 47.24) for party in "AB"),
+        ("P", "2", CONST, "A", 4, None, None),
+    ],
+    "ballot_distribution": [
+        ("P", area, ballot, kind, count)
+        for area, ballot, counts in (("1", LIST, (128, 11, 11)), ("1", CONST, (127, 7, 6)), ("2", LIST, (47, 11, 7)))
+        for kind, count in zip(("บัตรดี", "บัตรเสีย", "ไม่ลงคะแนน"), counts)
+    ],
+    "filtered_ballot_summary": [
+        *[("everything", LIST, 5, 270, 220, 175, 22, 18), ("some_sets", LIST, 1, 10, 10, 8, 1, 1)],
+        *((name, LIST, 3, 250, 200, 160, 20, 15) for name in ("domestic", "some_areas")),
+        *((name, CONST, 2, 200, 140, 127, 7, 6) for name in ("everything", "domestic", "some_areas")),
+        *((*unmet, 0, 0, 0, 0, 0, 0) for unmet in (("some_sets", CONST), ("other_year", LIST), ("other_year", CONST))),
+    ],
+    "map_centers": [("P", LIST, 3, 13.35, 100.0), ("P", CONST, 1, 13.0, 100.0)],
+    "map_coverage": [
+        *[(LIST, "winner", 4, 2, 4, 3, 0), (LIST, "ballots", 2, 2, 4, 3, 0)],
+        *[(CONST, "winner", 3, 2, 4, 3, 0), (CONST, "ballots", 1, 1, 2, 1, 0)],
+    ],
     "constituency_winners": [
         ("P", "1", "a", "Ann", "A", 60, 0, -2, True),
         ("P", "2", "x", "Xen", None, 9, 5, 13, True),
@@ -249,6 +279,15 @@ def test_unit_rankings_ignore_the_unit_filter_and_no_other(spark, worked_dir):
     assert values_of(drilled, "position", "label", "amount") == [(1, "2", 4), (2, "10", 2)]
 
 
+def test_choices_are_merged_over_the_parents_given_on_the_command_line(spark, worked_dir, tmp_path):
+    filters = ["--location-type", "domestic", "--area", "1", "2", "--subdistrict", "North", "South", "--unit", "7"]
+    main(["choices", worked_dir, *filters, "--save", f"{tmp_path}/saved"])
+    offered = {"area": "12", "district": "D", "election_year": ["2566"], "province": "P"}
+    offered |= {"subdistrict": ["North", "South"], "unit": "12"}
+    expected = [row for level, choices in offered.items() for row in ranking(level, rows=zip(choices))]
+    assert values_of(spark.read.parquet(f"{tmp_path}/saved"), "level_name", "position", "choice") == expected
+
+
 def test_unit_problems_follow_a_selection(spark, worked_dir):
     problems = PLANS["reconcile_units"](spark, worked_dir, Selection(LIST, {"area": ["2"]}))
     assert values_of(problems, "location_key") == ["o2", "s1"]
