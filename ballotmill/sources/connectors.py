@@ -281,9 +281,15 @@ class FileDelivery(DataSource):
         return _DeliveryWriter(self.options["path"])
 
 
-@lru_cache(maxsize=4)
 def register(spark: SparkSession) -> None:
-    """Make both sources known to the session, and let it push filters into Python sources."""
+    """Make both sources known to the session and to the calling thread, and let filters be pushed into them."""
+    # Spark looks a Python source up in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+    _register_once(spark)
+
+
+@lru_cache(maxsize=4)
+def _register_once(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(FolderTree)
     spark.dataSource.register(FileDelivery)
