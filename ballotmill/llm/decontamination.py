@@ -358,10 +358,10 @@ class Decontaminator:
         item = F.coalesce(F.col(self.item_id_column).cast("string"), F.lit("")).alias("item")
         items = benchmark.select(item, whole_text(self.item_text_column).alias("text")).distinct()
         size = items.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()[0] or 0
-        shards, coverage = size // self.shard_bytes + 1, Fraction(str(self.min_coverage))
+        shards, min_words, coverage = size // self.shard_bytes + 1, self.min_words, Fraction(str(self.min_coverage))
 
         def build(shard: pa.Table) -> pa.Table:
-            return _built(shard, self.min_words, coverage)
+            return _built(shard, min_words, coverage)
 
         # An item without words matches nothing, and sees to it that a shard is built even if it has no others.
         placeholders = benchmark.sparkSession.range(shards, numPartitions=1).select(F.lit(""), F.lit(""), "id")
