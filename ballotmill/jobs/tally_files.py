@@ -25,7 +25,7 @@ from ballotmill.functions.text import (
 )
 from ballotmill.operators.bloom import semi_join
 from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.joining import looked_up, narrowed_to
+from ballotmill.operators.joining import join_rows, looked_up, narrowed_to
 from ballotmill.operators.shaping import evaluated_once
 from ballotmill.schemas import MEASURES, SCHEMAS
 from ballotmill.sources.filesystem import literal_path
@@ -242,11 +242,12 @@ def _shortlist(listing: DataFrame, ledger: DataFrame, is_wanted: Column) -> Shor
     """Choose CSV files by what the ledger says of their base names.
 
     Only names meet the ledger. The rows of the listing, which may hold the files' bytes, are then picked by path where
-    they lie, and no part of an archive is read that is older than the oldest chosen file.
+    they lie, and the time of the oldest chosen file lets Parquet skip the older parts of an archive.
     """
     names = listing.select("file_path", "modified_at", base_name("file_path").alias("filename"))
     entries = narrowed_to(ledger, names.select("filename")).withColumn("known", F.lit(True))
-    names = names.join(entries, "filename", "left").withColumn("wanted", is_csv() & is_wanted.eqNullSafe(True))
+    names = join_rows(names, entries, "filename", "file_path", "left")
+    names = names.withColumn("wanted", is_csv() & is_wanted.eqNullSafe(True))
     wanted, seen = F.col("wanted"), Observation()
     names = names.observe(
         seen,
@@ -276,8 +277,7 @@ def edited_files(listing: DataFrame, ledger: DataFrame) -> Shortlist:
 def without_duplicates(inspected: DataFrame, preference: Sequence[Column | str] = ("file_path",)) -> DataFrame:
     """Keep the preferred sound file of each base name. Failed files compete with nothing and all stay.
 
-    The key differs from that of the ledger join before it. Adaptive execution may therefore split a hot name
-    in that join, and each task passes on just its best copy.
+    Of a name that very many files have, each task passes on just its best copy.
     """
     contest = F.when(F.isnull("error"), F.col("filename")).otherwise(F.concat(F.lit("/"), "file_path"))
     return first_per_group(inspected, [contest], preference)
