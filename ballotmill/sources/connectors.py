@@ -11,6 +11,9 @@ that start with "_" or ".". Its options are:
                  Filters on these columns are pushed into the walk, which then never opens the other folders
     state        as a stream: a shared folder that belongs to the stream's checkpoint
 
+Spark 4.1 keeps pushed filters with the loaded DataFrame, and applies them to other queries on it too. With `levels`,
+load the tree anew for each filter, or use `FileTree.scan`, whose result can be queried freely.
+
 `file_delivery` writes rows of files into an empty folder, where they become visible in one step or not at all.
 """
 

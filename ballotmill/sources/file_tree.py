@@ -75,13 +75,12 @@ class FileTree:
         self._split_depth = split_depth
         self.packed = TableSet(spark, f"{self._folder.path}/{PACKED_FOLDER}", {"files": SCHEMAS["tally_files"]})
 
-    def listing(self, work_dir: str | None = None) -> DataFrame:
+    def listing(self) -> DataFrame:
         """Walk the tree one level at a time, with the folders of each level dealt out to all tasks.
 
-        Every level is written to a new shared folder, by default one that is kept, so the listing stays the same
-        while files keep arriving.
+        Every level is written to a new shared folder, so the listing stays the same while files keep arriving.
         """
-        root, saved, levels = self._existing_root(), work_dir or new_folder(self._spark, "listing"), []
+        root, saved, levels = self._existing_root(), new_folder(self._spark, "listing"), []
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
         while not levels or not levels[-1].where(F.col("is_folder")).isEmpty():
             entries = folders.mapInArrow(partial(_open_folders, root), _ENTRY)

@@ -87,6 +87,13 @@ def test_a_real_tree_gives_the_catalog_of_its_table(spark, awkward_dir, tmp_path
     assert re.findall("หน่วยที่ \\d+", capsys.readouterr().out).count("หน่วยที่ 9") > 0
 
 
+def test_a_scanned_tree_can_be_filtered_in_several_ways(spark, tmp_path):
+    write_files(tmp_path, dict.fromkeys(["a/1", "b/2", "b/3", "c/4"], b""))
+    files = FileTree(spark, str(tmp_path)).scan(FOLDER_CAPTIONS, F.col("province").isin("a", "b"))
+    a, b = (files.where(F.col("province") == province) for province in "ab")
+    assert values_of(a.union(b), "file_path") == values_of(files, "file_path") == ["a/1", "b/2", "b/3"]
+
+
 def test_sweeps_give_each_version_once_and_replay_alike(tmp_path):
     def started(tasks):
         return FolderTree({"path": f"{tmp_path}/tree", "tasks": tasks, "state": f"{tmp_path}/state"}).streamReader(None)
