@@ -25,6 +25,11 @@ _WORDS, _BLOCK_BYTES = 8, 64
 
 def possible_matches(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """All rows that match a row of `keys` in its columns, and few others. No row is moved."""
+    return sieved(rows, keys, max_bytes)[0]
+
+
+def sieved(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of `keys`, with null matching null, and all the others, which surely do not."""
     blocks = min(keys.count() * BITS_PER_KEY // 8, max_bytes - 1) // _BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64(*keys.columns), F.lit(blocks)).cast("int")
     pattern = F.xxhash64(F.lit(1), *keys.columns)
@@ -39,7 +44,8 @@ def possible_matches(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILT
 
     probed = evaluated_once(rows.withColumn("filter_block", F.get(table, block)), "filter_block")
     are_set = (F.get("filter_block", word).bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
-    return probed.where(reduce(and_, are_set)).drop("filter_block")
+    passes = reduce(and_, are_set)
+    return probed.where(passes).drop("filter_block"), probed.where(~passes).drop("filter_block")
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
