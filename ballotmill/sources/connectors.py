@@ -10,6 +10,8 @@ that start with "_" or ".". Its options are:
     levels       a JSON object that names a column for each folder level, with the caption to remove from it.
                  Filters on these columns are pushed into the walk, which then never opens the other folders
     state        as a stream: a shared folder that belongs to the stream's checkpoint
+    settle       as a stream: a file is held back until nothing has written to it for this many seconds, so that one
+                 that is still being copied in is not taken for a short file. The clocks must agree well within that
 
 Spark 4.1 keeps pushed filters with the loaded DataFrame, and applies them to other queries on it too. With `levels`,
 load the tree anew for each filter, or use `FileTree.scan`, whose result can be queried freely.
@@ -151,13 +153,13 @@ class _Sweep(InputPartition):
 class _ArrivalsReader(DataSourceStreamReader):
     """The files that are new or rewritten, whatever their times say.
 
-    An offset names a *sweep* of the tree. In a sweep each task walks its share, and records a digest of every file's
+    An offset is the time of a *sweep*, in which each task walks its share and records a digest of every file's
     version in the state folder, along with the rows of those that the sweep before did not have. Those rows are the
     batch. They are always read from the record, so a retried task or a replayed batch gives the same files.
     """
 
-    def __init__(self, root: str, shares: _Shares, state_dir: str):
-        self._root, self._state_dir = root, state_dir
+    def __init__(self, root: str, shares: _Shares, state_dir: str, settle_seconds: float):
+        self._root, self._state_dir, self._settle_ns = root, state_dir, int(settle_seconds * 1e9)
         self._own_sweeps: list[int] = []
 
         # Records are per task, so the tree stays dealt out as it first was, on a cluster of any size.
@@ -207,11 +209,16 @@ class _ArrivalsReader(DataSourceStreamReader):
         found = list(map(versions, self._records(state, partition.earlier, partition.task)))
         return reduce(np.intersect1d, found) if found else np.array([], f"S{_VERSION_BYTES}")
 
+    def _settled(self, partition: _Sweep) -> Iterator[tuple[str, Status]]:
+        """The task's files, but for those written shortly before the sweep. A later sweep finds these new."""
+        files, limit = self._shares.walk(self._root, partition.task), partition.number - self._settle_ns
+        return ((path, status) for path, status in files if not self._settle_ns or status.written_ns <= limit)
+
     def _record(self, state: TreeAccess, partition: _Sweep) -> None:
         seen, version = self._seen(state, partition), pa.field("version", pa.binary(_VERSION_BYTES))
         name = f"{partition.number}/{partition.task}/{uuid4().hex}.parquet"
         with state.creating(name) as stream, pq.ParquetWriter(stream, _FILE.append(version)) as record:
-            for files in batched(self._shares.walk(self._root, partition.task), _BATCH_FILES):
+            for files in batched(self._settled(partition), _BATCH_FILES):
                 texts = (json.dumps([path, *status]).encode() for path, status in files)
                 digests = [blake2b(text, digest_size=_VERSION_BYTES).digest() for text in texts]
                 is_new = np.searchsorted(seen, digests, "left") == np.searchsorted(seen, digests, "right")
@@ -237,7 +244,8 @@ class FolderTree(DataSource):
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         if self._captions() or "state" not in self.options:
             raise ValueError("a stream of files needs the option `state`, and takes no `levels`")
-        return _ArrivalsReader(self.options["path"], _Shares.of(self.options), self.options["state"])
+        options = self.options
+        return _ArrivalsReader(options["path"], _Shares.of(options), options["state"], float(options.get("settle", 0)))
 
     def _captions(self) -> dict[str, str]:
         return json.loads(self.options.get("levels", "{}"))

@@ -102,10 +102,13 @@ class FileTree:
         reader = self._spark.read.format(FolderTree.name()).options(**self._walk_options())
         return checkpoint(reader.option("levels", json.dumps(captions)).load().where(condition))
 
-    def arrivals(self, state_dir: str) -> DataFrame:
-        """A stream of the real files as they appear or are rewritten. `state_dir` must go with its checkpoint."""
+    def arrivals(self, state_dir: str, settle_seconds: float = 0) -> DataFrame:
+        """A stream of the real files as they appear or are rewritten. `state_dir` must go with its checkpoint.
+
+        A file is given only when nothing has written to it for `settle_seconds`.
+        """
         reader = self._spark.readStream.format(FolderTree.name()).options(**self._walk_options())
-        return reader.option("state", Folder(self._spark, state_dir).path).load()
+        return reader.options(state=Folder(self._spark, state_dir).path, settle=settle_seconds).load()
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """A file that has vanished or cannot be read gets the reason in `open_error`, and the others go on."""

@@ -38,6 +38,11 @@ class Status(NamedTuple):
     size: int
     stamp: int = 0
 
+    @property
+    def written_ns(self) -> int:
+        """When the file was last written. A mount knows this even if the writer has set an older time."""
+        return self.stamp or 1000 * self.modified_at
+
 
 class Entry(NamedTuple):
     """A folder or a regular file. Its status may cost a request, and is None if the entry is gone by then."""
