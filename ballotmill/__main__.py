@@ -20,6 +20,7 @@ from ballotmill.jobs.turnout import publish_overview
 from ballotmill.operators.totals import filter_choices
 from ballotmill.session import build_session
 from ballotmill.sources.buckets import BucketedCopy
+from ballotmill.sources.connectors import SPLIT_DEPTH
 from ballotmill.sources.file_tree import FileTree
 from ballotmill.sources.filesystem import Folder, literal_path
 from ballotmill.sources.store import Store, open_election
@@ -40,7 +41,8 @@ def _store(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     store = Store(build_session(), StoreConfig.from_environment(options.store).store)
-    follow_folder(options.folder, store, options.year, options.every).awaitTermination()
+    tree = FileTree(store.spark, options.folder, options.tasks, options.split_depth)
+    follow_folder(tree, store, options.year, options.every, options.settle, options.reload).awaitTermination()
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -102,7 +104,11 @@ def _scans(options: argparse.Namespace) -> None:
 
 def _bucket(options: argparse.Namespace) -> None:
     spark = _open_session(options.data_dir)
-    BucketedCopy(spark, options.out_dir).refresh(open_election(spark, options.data_dir), options.buckets)
+    copy, store = BucketedCopy(spark, options.out_dir), Store(spark, options.data_dir)
+    if store.exists():
+        copy.follow(store, options.buckets)
+    else:
+        copy.refresh(open_election(spark, options.data_dir), options.buckets)
 
 
 def _view(options: argparse.Namespace) -> None:
@@ -146,9 +152,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--store", help=f"folder of the store (default: ${STORE_VARIABLE})")
     follow.add_argument("--year", default=DEFAULT_YEAR, help="election year of new locations")
     follow.add_argument("--every", metavar="INTERVAL", help='keep running and look so often, such as "1 minute"')
+    follow.add_argument("--settle", type=float, default=0, metavar="SECONDS", help="wait until a file rests this long")
+    follow.add_argument("--reload", action="store_true", help="also replace files that are edited after their load")
+    follow.add_argument("--tasks", type=int, help="tasks that share the walk, fixed by the first run (default: cores)")
+    follow.add_argument("--split-depth", type=int, default=SPLIT_DEPTH, help="folder level that is dealt out to them")
     follow.set_defaults(command=_follow)
 
-    bucket = commands.add_parser("bucket", help="write a copy for results whose joins need no shuffle")
+    bucket = commands.add_parser("bucket", help="write or update a copy for results whose joins need no shuffle")
     bucket.add_argument("data_dir", help="a store, or a folder of Parquet tables")
     bucket.add_argument("out_dir")
     bucket.add_argument("--buckets", type=int, help="default: enough for the data and the cluster")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cache, cached_property, partial, reduce
@@ -39,12 +39,14 @@ from ballotmill.jobs.tally_files import (
 from ballotmill.operators.grouping import summed
 from ballotmill.operators.joining import join_rows, join_summed, narrowed_to
 from ballotmill.operators.shaping import label_rows, one_row_each
-from ballotmill.operators.totals import LINE_KEYS, VOTE_SUMS, vote_lines, with_party
+from ballotmill.operators.totals import LINE_KEYS, VOTE_SUMS, party_sums, vote_lines, with_party
 from ballotmill.schemas import FACTS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
+from ballotmill.sources.buckets import BucketedCopy
+from ballotmill.sources.changes import rows_only_in
 from ballotmill.sources.file_tree import FileSource, FileTree, PackedFiles, open_files
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store, ballot_shelf, is_split
-from ballotmill.sources.table_set import Change, Snapshot, TableSet, data_file
+from ballotmill.sources.table_set import Change, Snapshot, TableSet
 from ballotmill.sources.tree_access import GONE, MISNAMED
 from ballotmill.sources.workspace import checkpoint, new_folder, run_together, scratch_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, SCORES
@@ -408,39 +410,57 @@ def load_with_outcomes(store: Store, source: FileSource, year: str = DEFAULT_YEA
     )
 
 
-def load_arrivals(store: Store, tree: FileTree, arrivals: DataFrame, year: str = DEFAULT_YEAR) -> LoadReport | None:
+def load_arrivals(
+    store: Store, tree: FileTree, arrivals: DataFrame, year: str = DEFAULT_YEAR, reload: bool = False
+) -> LoadReport | None:
     """Load the files of a tree that have just appeared or changed. Of sound namesakes the earliest counts.
 
     With them come the files that could not be opened the last time, and the tree's packed files if those have changed.
     If there are none at all, the store is not touched. A batch that comes again adds no fact, for the ledger has it.
+
+    With `reload`, those among them that were edited after their load first replace their facts, in a commit of its own.
     """
-    change, packed, version = store.begin(), tree.packed.snapshot(), ["modified_at", "file_path"]
+    stored, packed, version = store.snapshot(), tree.packed.snapshot(), ["modified_at", "file_path"]
     with scratch_folder(store.spark) as scratch:
         arrivals.select(version).write.parquet(f"{scratch}/arrivals")
         files = store.spark.read.schema(SCHEMAS["tally_files"]).parquet(literal_path(f"{scratch}/arrivals"))
-        if change.notes.get("unopened_files"):
-            retries = change.base.read("unopened_files").join(files, "file_path", "left_anti")
+        if stored.notes.get("unopened_files"):
+            retries = stored.read("unopened_files").join(files, "file_path", "left_anti")
             files = files.unionByName(retries, allowMissingColumns=True)
-        if packed.version != change.notes.get("packed_version", 0):
+        if packed.version != stored.notes.get("packed_version", 0):
             files = files.join(packed.read("files"), "file_path", "left_anti").unionByName(packed.read("files"))
-            change.notes["packed_version"] = packed.version
         if files.isEmpty():
             return None
+        unopened = []
+        if reload:
+            with _staged_edits(store.begin(), tree, files, year) as load:
+                unopened += _worth_retrying(load)
+                load.finish(replacing=True)
+        change = store.begin()
         with _staged(change, tree, new_files(files, change.base.read("processed_files")), year, version) as load:
-            error = F.col("error")
-            unopened = load.batch.where(error.startswith(UNOPENED) & ~error.endswith(GONE) & ~error.endswith(MISNAMED))
-            change.notes["unopened_files"] = load.failures["unreadable"] and unopened.count()
-            if change.notes["unopened_files"]:
-                change.replace("unopened_files", unopened.select(version))
+            unopened += _worth_retrying(load)
+            waiting = change.replace("unopened_files", reduce(DataFrame.union, unopened)).count() if unopened else 0
+            change.notes |= {"unopened_files": waiting, "packed_version": packed.version}
             return load.finish()
 
 
+def _worth_retrying(load: Load) -> Iterator[DataFrame]:
+    """The batch's files that could not be opened for a reason that may pass; nothing if all could be read."""
+    if load.failures["unreadable"]:
+        error = F.col("error")
+        unopened = load.batch.where(error.startswith(UNOPENED) & ~error.endswith(GONE) & ~error.endswith(MISNAMED))
+        yield checkpoint(unopened.select("modified_at", "file_path"))
+
+
+def _staged_edits(change: Change, source: FileSource, files: DataFrame, year: str) -> AbstractContextManager[Load]:
+    shortlist = edited_files(files, change.base.read("processed_files"))
+    return _staged(change, source, shortlist, year, (F.desc("modified_at"), "file_path"))
+
+
 @contextmanager
 def begin_reload(store: Store, source: FileSource, year: str = DEFAULT_YEAR) -> Iterator[Load]:
     """Inspect the files edited since they were loaded. Of sound edits of one name, the latest counts."""
-    change = store.begin()
-    shortlist = edited_files(source.listing(), change.base.read("processed_files"))
-    with _staged(change, source, shortlist, year, (F.desc("modified_at"), "file_path")) as load:
+    with _staged_edits(store.begin(), source, source.listing(), year) as load:
         yield load
 
 
@@ -598,8 +618,8 @@ def refresh_totals(store: Store, report_dir: str) -> Snapshot:
         rows = vote_lines(election)
     else:
         then = store.snapshot(published)
-        come = vote_lines(election.with_tables(votes=_votes_only_in(now, then)))
-        gone = vote_lines(election.with_tables(votes=_votes_only_in(then, now)))
+        come = vote_lines(election.with_tables(votes=rows_only_in(now, then, "votes")))
+        gone = vote_lines(election.with_tables(votes=rows_only_in(then, now, "votes")))
         waiting = report.base.read("line_totals").where(F.col("province").isNull()).select(come.columns)
         rows = come.unionByName(_negated(gone), allowMissingColumns=True).unionByName(waiting, allowMissingColumns=True)
 
@@ -637,15 +657,6 @@ def _negated(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: -F.col(name).cast("bigint") for name in VOTE_SUMS})
 
 
-def _votes_only_in(one: Snapshot, other: Snapshot) -> DataFrame:
-    """The rows of the vote files that one version reads and the other does not."""
-    parts, shared = one.parts.get("votes", []), set(other.parts.get("votes", []))
-    rows = one.read_parts("votes", [part for part in parts if part not in shared])
-    thinned = [part for part in parts if part in shared and other.removed.get(part) != one.removed.get(part)]
-    files = [file for part in thinned for file in set(other.removed.get(part, ())) - set(one.removed.get(part, ()))]
-    return rows.union(one.read_parts("votes", thinned).where(data_file().isin(files))) if files else rows
-
-
 def adopting_store(
     spark: SparkSession, data_dir: str, out_dir: str | None, names: Sequence[str] = STORE_TABLES
 ) -> Store:
@@ -834,6 +845,26 @@ def split_store_by_province(spark: SparkSession, data_dir: str, out_dir: str | N
     return both.fillna(0, subset=figures)
 
 
+def update_bucketed_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Let a bucketed copy follow the store through corrections and new files, and show how its results have moved.
+
+    One row per constituency, ballot and party that has located votes in the copy before or after; 0 where it has none.
+    """
+    out_dir = out_dir or new_folder(spark, "followed-copy")
+    store, files = adopting_store(spark, data_dir, f"{out_dir}/store"), _packed(spark, data_dir)
+    copy, figures = BucketedCopy(spark, f"{out_dir}/copy"), ["votes_before", "votes_after"]
+
+    def followed(figure: str) -> DataFrame:
+        copy.follow(store)
+        return party_sums(copy.election(), CONSTITUENCY).withColumnRenamed("votes", figure)
+
+    before = followed("votes_before")
+    reload_edited_files(store, files)
+    load_new_files(store, files)
+    both = before.unionByName(followed("votes_after"), allowMissingColumns=True)
+    return summed(both, [*CONSTITUENCY, "election_type", "party"], figures).fillna(0, subset=figures)
+
+
 PLANS = (
     init_election_store,
     ingest_first_load,
@@ -849,4 +880,5 @@ PLANS = (
     refresh_published_totals,
     report_ingest_runs,
     split_store_by_province,
+    update_bucketed_copy,
 )

@@ -108,20 +108,29 @@ def ingest_arriving_files(
 
 
 def follow_folder(
-    folder: FileTree | str, store: Store, year: str = DEFAULT_YEAR, every: str | None = None
+    folder: FileTree | str,
+    store: Store,
+    year: str = DEFAULT_YEAR,
+    every: str | None = None,
+    settle_seconds: float = 0,
+    reload: bool = False,
 ) -> StreamingQuery:
     """Load the CSV files that arrive at any depth below a folder, each once, whatever its name, size or time.
 
     Only new and rewritten files meet the ledger. So a file that fails is logged once, and is loaded when it has been
     mended in place. The checkpoint lies in the store, which can therefore follow one folder.
+
+    The first half of a CSV file is often a sound file too. Unless files appear whole, by a rename, give as
+    `settle_seconds` more than the longest pause of a copy; younger files are left for a later batch or run.
+    With `reload`, a file that is edited after its load replaces its facts, and a broken edit is logged and keeps them.
     """
     tree = folder if isinstance(folder, FileTree) else FileTree(store.spark, folder)
     own_dir = f"{store.folder.path}/_followed"
 
     def load(batch: DataFrame, _: int) -> None:
-        load_arrivals(store, tree, batch, year)
+        load_arrivals(store, tree, batch, year, reload)
 
-    return start_batches(tree.arrivals(f"{own_dir}/sweeps"), load, f"{own_dir}/checkpoint", every)
+    return start_batches(tree.arrivals(f"{own_dir}/sweeps", settle_seconds), load, f"{own_dir}/checkpoint", every)
 
 
 class OcrHealth(ResultTable):

@@ -3,20 +3,28 @@
 Locations and both facts are bucketed alike by location, so a task joins one bucket of each. A location with a large
 share of the facts, such as a central counting set, would swell its bucket. Those few are kept apart, with their facts
 spread evenly, and are broadcast.
+
+A copy can follow a store. New rows then become further files of their buckets, and a correction rewrites only the files
+that held its rows. The whole copy is written again when its buckets and hot locations no longer suit the data.
 """
 
-from collections.abc import Iterator
+import json
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.election import Buckets, Election
+from ballotmill.operators.joining import fits_broadcast
 from ballotmill.schemas import FACTS, SCHEMAS, STORE_TABLES
+from ballotmill.sources.changes import RowChanges, row_changes
 from ballotmill.sources.filesystem import literal_path
-from ballotmill.sources.table_set import Snapshot, TableSet
+from ballotmill.sources.table_set import Change, Snapshot, TableSet, data_file
+from ballotmill.sources.workspace import run_together
 
 FACTS_PER_BUCKET = 20_000_000
 LOCATIONS_PER_BUCKET = 250_000
@@ -24,11 +32,14 @@ LOCATIONS_PER_BUCKET = 250_000
 # A location is hot if it has more than this part of an average bucket's facts, so there are at most so many a bucket.
 HOT_PER_BUCKET = 4
 
+# Every update adds up to one file to each bucket, so after this many the copy is written anew.
+UPDATES_PER_REWRITE = 16
+
 _BUCKET_KEYS = {"locations": "lid", **dict.fromkeys(FACTS, "location_key")}
 
 
 class BucketedCopy(TableSet):
-    """The copy below `root`. Each `refresh` replaces all of it in one commit; loads go to the store, not here."""
+    """The copy below `root`. `refresh` and `follow` change it in one commit; loads go to the store, not here."""
 
     def __init__(self, spark: SparkSession, root: str):
         schemas = {name: SCHEMAS[name] for name in STORE_TABLES}
@@ -37,23 +48,24 @@ class BucketedCopy(TableSet):
 
     def refresh(self, election: Election, buckets: int | None = None) -> Snapshot:
         """Copy all rows of the election's tables. By default there are enough buckets for the data and the cluster."""
-        if literal_path(self.folder.path) != self.folder.path:
-            raise ValueError(f"Spark's catalog would read {self.folder.path} as a pattern; choose another folder")
-        keys = reduce(DataFrame.union, (election.table(name).select("location_key") for name in FACTS))
-        facts, locations = keys.count(), election.table("locations")
-        needed = max(facts // FACTS_PER_BUCKET, locations.count() // LOCATIONS_PER_BUCKET) + 1
-        self._buckets = buckets or max(needed, self.spark.sparkContext.defaultParallelism)
-
         change = self.begin()
-        sizes = keys.groupBy(F.col("location_key").alias("hot_key")).count()
-        hot_keys = change.replace("hot_keys", sizes.where(F.col("count") > facts // (HOT_PER_BUCKET * self._buckets)))
-        tables = {name: election.table(name) for name in STORE_TABLES}
-        for name, key in _BUCKET_KEYS.items():
-            is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
-            tables[f"hot_{name}"] = tables[name].join(F.broadcast(hot_keys), is_hot, "left_semi")
-            tables[name] = tables[name].join(F.broadcast(hot_keys), is_hot, "left_anti")
-        change.replace_all(**tables)
-        change.notes["buckets"] = self._buckets
+        self._rewrite(change, election, buckets)
+        return change.commit()
+
+    def follow(self, store: TableSet, buckets: int | None = None) -> Snapshot:
+        """Make the copy equal to the newest version of a store, by the rows that have come or gone since the last call.
+
+        It is written whole the first time, for another store or number of buckets, and once it is outgrown; the note
+        `updates` is then 0. Rows are told apart by their table's first column, which a store keeps unique.
+        """
+        change, now = self.begin(), store.snapshot()
+        then = store.snapshot(min(change.notes.get("store_version", 0), now.version))
+        is_own = change.notes.get("store_mark") == _mark(then) and buckets in (None, change.notes["buckets"])
+        if is_own and then.version == now.version:
+            return change.base
+        if not (is_own and self._update(change, then, now)):
+            self._rewrite(change, Election(cache(now.read)), buckets)
+        change.notes |= {"store_version": now.version, "store_mark": _mark(now)}
         return change.commit()
 
     def election(self) -> Election:
@@ -77,15 +89,59 @@ class BucketedCopy(TableSet):
             writer = rows.repartition(self._buckets, key).write.bucketBy(self._buckets, key).sortBy(key)
             return writer.saveAsTable(table, "parquet", path=path)
 
+    def _rewrite(self, change: Change, election: Election, buckets: int | None) -> None:
+        if literal_path(self.folder.path) != self.folder.path:
+            raise ValueError(f"Spark's catalog would read {self.folder.path} as a pattern; choose another folder")
+        facts, locations = sum(election.table(name).count() for name in FACTS), election.table("locations").count()
+        needed = max(facts // FACTS_PER_BUCKET, locations // LOCATIONS_PER_BUCKET) + 1
+        self._buckets = buckets or max(needed, self.spark.sparkContext.defaultParallelism)
+        hot_above = facts // (HOT_PER_BUCKET * self._buckets)
+
+        sizes = _facts_per_location(map(election.table, FACTS))
+        hot_keys = change.replace("hot_keys", sizes.where(F.col("count") > hot_above).toDF("hot_key", "count"))
+        shelves = (_shelved(name, election.table(name), hot_keys) for name in STORE_TABLES)
+        change.replace_all(**{shelf: rows for own in shelves for shelf, rows in own.items()})
+        change.notes = {"buckets": self._buckets, "hot_above": hot_above, "room": facts, "updates": 0}
+
+    def _update(self, change: Change, then: Snapshot, now: Snapshot) -> bool:
+        """Apply what has changed between two versions of the store. False, with nothing done, if the copy is outgrown.
+
+        That is when its facts would have more than doubled, or another location would become hot, or the rows that have
+        gone are too many to broadcast, and so would touch most files anyway.
+        """
+        notes, hot_keys = change.notes, change.base.read("hot_keys")
+        if notes["updates"] >= UPDATES_PER_REWRITE:
+            return False
+        found = run_together(self.spark, *(partial(row_changes, then, now, name) for name in STORE_TABLES))
+        changes = dict(zip(STORE_TABLES, found))
+        added, largest = _growth(changes, hot_keys)
+        gone_ids = {name: gone.select(gone.columns[0]) for name, (_, gone) in changes.items() if gone}
+        if added > notes["room"] or largest > notes["hot_above"] or not all(map(fits_broadcast, gone_ids.values())):
+            return False
+
+        self._buckets, steps = notes["buckets"], []
+        for name, (come, gone) in changes.items():
+            for shelf in _shelved(name, gone, hot_keys) if gone else ():
+                steps.append(partial(change.remove, shelf, gone.columns[0], F.broadcast(gone_ids[name])))
+            for shelf, rows in _shelved(name, come, hot_keys).items() if come else ():
+                steps.append(partial(change.append, shelf, rows))
+        run_together(self.spark, *steps)
+        notes.update(room=notes["room"] - added, updates=notes["updates"] + 1)
+        return True
+
     def _read_bucketed(self, snapshot: Snapshot, name: str) -> DataFrame:
-        (part,) = snapshot.parts[name]
-        location = snapshot.path_of(part).replace("'", "\\'")
+        """All parts as one table, whose location is a pattern that lists them."""
+        parts = snapshot.parts[name]
+        listed = ",".join(part.rpartition("/")[2] for part in parts)
+        location = f"{self.folder.path}/{name}/{{{listed}}}".replace("'", "\\'")
+        removed = [file for part in parts for file in snapshot.removed.get(part, ())]
         with self._catalog_name() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({SCHEMAS[name].toDDL()}) USING parquet "
                 f"CLUSTERED BY ({_BUCKET_KEYS[name]}) INTO {snapshot.notes['buckets']} BUCKETS LOCATION '{location}'"
             )
-            return self.spark.table(table).select("*")
+            rows = self.spark.table(table)
+            return (rows.where(~data_file().isin(removed)) if removed else rows).select("*")
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
@@ -95,3 +151,29 @@ class BucketedCopy(TableSet):
             yield table
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _mark(store: Snapshot) -> int:
+    """Tells a version from that of the same number in another store, since parts have random names."""
+    return zlib.crc32(json.dumps(store.parts, sort_keys=True).encode())
+
+
+def _shelved(name: str, rows: DataFrame, hot_keys: DataFrame) -> dict[str, DataFrame]:
+    """Rows of a store table, under the names of the copy's tables that they belong in."""
+    if name not in _BUCKET_KEYS:
+        return {name: rows}
+    is_hot, hot_keys = F.col(_BUCKET_KEYS[name]).eqNullSafe(F.col("hot_key")), F.broadcast(hot_keys.select("hot_key"))
+    return {name: rows.join(hot_keys, is_hot, "left_anti"), f"hot_{name}": rows.join(hot_keys, is_hot, "left_semi")}
+
+
+def _facts_per_location(facts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select("location_key") for rows in facts)).groupBy("location_key").count()
+
+
+def _growth(changes: Mapping[str, RowChanges], hot_keys: DataFrame) -> tuple[int, int]:
+    """How many facts have come, and the most of them at one location that is not hot."""
+    if not (come := [changes[name].come for name in FACTS if changes[name].come]):
+        return 0, 0
+    hot = F.broadcast(hot_keys.select("hot_key", F.lit(True).alias("is_hot")))
+    sizes = _facts_per_location(come).join(hot, F.col("location_key").eqNullSafe(F.col("hot_key")), "left")
+    return tuple(sizes.agg(F.sum("count"), F.max(F.when(F.col("is_hot"), 0).otherwise(F.col("count")))).first())

@@ -1,8 +1,10 @@
 """Real folder trees as a table, as a stream and as the target of an export. All files are made up for the tests."""
 
+import datetime as dt
 import json
 import os
 import re
+import time
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -119,6 +121,45 @@ def test_sweeps_give_each_version_once_and_replay_alike(tmp_path):
     assert sweep(restarted, {}) == ["later"]
 
 
+def test_a_file_is_held_back_until_it_has_settled(tmp_path):
+    def sweep(minutes_ahead):
+        offsets.append({"sweep": time.time_ns() + minutes_ahead * 60 * 10**9})
+        return paths_read(reader, reader.partitions(*offsets[-2:]))
+
+    reader = FolderTree({"path": f"{tmp_path}/tree", "state": f"{tmp_path}/state", "settle": 600}).streamReader(None)
+    offsets = [reader.initialOffset()]
+    write_files(tmp_path / "tree", {"a/copying": "half", "b/given an old time": "half"})
+    os.utime(tmp_path / "tree/b/given an old time", (1, 1))
+    assert [sweep(minutes) for minutes in (0, 9, 11, 12)] == [[], [], ["a/copying", "b/given an old time"], []]
+
+
+def test_half_a_file_is_not_loaded_and_corrections_replace_their_facts(spark, tmp_path):
+    def follow(scores, *options):
+        write_files(tmp_path / "files", {LIST_FILE: scores} if scores else {})
+        main(["follow", f"{tmp_path}/files", "--store", store.folder.path, "--tasks", "2", *options])
+        return votes_in(store)
+
+    store = Store(spark, f"{tmp_path}/store")
+    assert follow(SCORES[:-2], "--settle", "600") == []
+    assert follow(SCORES, "--reload") == [99]
+    assert follow(SCORES + "2,y,1\n", "--reload") == [1, 99]
+    assert follow('"never closed', "--reload") == follow(None, "--reload") == [1, 99]
+    assert values_of(store.read("processed_files"), "filename") == values_of(store.read("load_failures"), "filename")
+
+
+def test_a_correction_that_cannot_be_opened_is_tried_with_the_next_batch(spark, tmp_path):
+    store, tree = Store(spark, f"{tmp_path}/store"), FileTree(spark, f"{tmp_path}/files")
+    write_files(tmp_path / "files", {LIST_FILE: SCORES})
+    load_new_files(store, tree)
+    (tmp_path / "files/edit" / LIST_FILE).mkdir(parents=True)
+    edit = frame(spark, "tally_files", [(f"edit/{LIST_FILE}", dt.datetime.now(dt.UTC))])
+    assert votes_in(load_arrivals(store, tree, edit, reload=True).snapshot) == [99]
+    (tmp_path / "files/edit" / LIST_FILE).rmdir()
+    write_files(tmp_path / "files/edit", {LIST_FILE: SCORES.replace("99", "98")})
+    assert votes_in(load_arrivals(store, tree, edit.limit(0), reload=True).snapshot) == [98]
+    assert load_arrivals(store, tree, edit.limit(0), reload=True) is None
+
+
 def test_a_followed_folder_equals_the_stream_of_its_table(spark, awkward_dir, tmp_path):
     store, tree = adopting_store(spark, awkward_dir, None), FileTree(spark, str(tmp_path))
     given, files = store.read("processed_files"), spark.read.parquet(f"{awkward_dir}/tally_files.parquet")
