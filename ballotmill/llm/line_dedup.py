@@ -3,7 +3,8 @@
 Every run of consecutive lines is hashed, the first place of each window in the whole corpus is found by an
 aggregate, and the lines that later occurrences cover are merged into spans and cut out. Only fixed-size hashes are
 shuffled to find the repeats. A window that a third of the corpus shares is reduced to one row per task for the
-aggregate, and salted when its occurrences learn the result.
+aggregate, and salted when its occurrences learn the result. A Bloom filter of bounded size then lets the documents
+without a cut pass where they lie, so that only the others are shuffled to meet their spans.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.llm.skew import HotKeys
 from ballotmill.llm.staging import staged, whole_row
-from ballotmill.operators.joining import looked_up
+from ballotmill.operators.bloom import sieved
 from ballotmill.operators.shaping import evaluated_once
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.workspace import new_folder, scratch_folder
@@ -25,13 +26,13 @@ _WINDOW = ["hash_a", "hash_b"]
 def repeated_spans(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_lines: int = WINDOW_LINES
 ) -> DataFrame:
-    """(id, text_key, first_line, last_line) for each maximal span of lines that repeats something earlier.
+    """(id, text_key, copies, first_line, last_line) for each maximal span of lines that repeats something earlier.
 
     Lines end at line feeds, count from 0 and are compared exactly, by a 128-bit hash per window. Blank lines are
     passed over when windows are formed. "Earlier" goes by id, with a null id first, then by `text_key`, which is
     the text's xxhash64 and tells apart rows that share an id, then by position. Rows that agree in id and text
-    are one document. A null text, or one with fewer lines than a window, has no spans. Texts of any length are read
-    whole, other columns are ignored, and no rows give no spans.
+    are one document in so many `copies`. A null text, or one with fewer lines than a window, has no spans. Texts of
+    any length are read whole, other columns are ignored, and no rows give no spans.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
@@ -59,13 +60,14 @@ def remove_repeated_lines(
     are cut alike, texts may have any length, and no rows give no rows.
     """
     spans = repeated_spans(docs, id_column, text_column, window_lines)
-    cuts = spans.groupBy(*_DOCUMENT).agg(
+    cuts = spans.groupBy(*_DOCUMENT, "copies").agg(
         F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("cuts")
     )
-    rows = docs.select(*_document_key(id_column, text_column), whole_row(docs))
+    rows, uncut = sieved(docs.select(*_document_key(id_column, text_column), whole_row(docs)), spans.select(_DOCUMENT))
 
-    # The cuts grow with the corpus and compress too well for the optimizer to judge, so they are never broadcast.
-    rows = looked_up(rows, cuts.hint("shuffle_hash"), _DOCUMENT)
+    # Copies of a row may differ in nothing but where they lie, so that is what salts them.
+    rows = HotKeys(cuts, _DOCUMENT, "copies").join(rows, cuts, F.spark_partition_id())
+    rows = rows.unionByName(uncut, allowMissingColumns=True)
 
     text = F.col("row")[text_column]
     rows = rows.select("row", "cuts", F.when(F.isnotnull("cuts"), F.split(text, "\n")).alias("lines"))
@@ -113,12 +115,12 @@ def _merged(windows: DataFrame) -> DataFrame:
 
     Repeats of a row are combined first, so that however many there are, a group is no larger than one document.
     """
-    windows = windows.select(*_DOCUMENT, "first_line", "last_line").distinct()
+    windows = windows.groupBy(*_DOCUMENT, "first_line", "last_line").agg(F.count("*").alias("copies"))
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("first_line")
     opens = F.col("first_line") > F.lag("last_line", default=-2).over(in_order) + 1
     numbered = windows.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
     bounds = F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")
-    return numbered.groupBy(*_DOCUMENT, "span").agg(*bounds).drop("span")
+    return numbered.groupBy(*_DOCUMENT, "copies", "span").agg(*bounds).drop("span")
 
 
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

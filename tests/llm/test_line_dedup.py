@@ -10,7 +10,7 @@ from ballotmill.llm.line_dedup import (
     repeated_spans,
 )
 from tests.llm.corpus import DOCUMENTS, assert_runs_no_python, odd_rows, sql_rows, with_clashing_columns
-from tests.support import assert_same_rows, values_of
+from tests.support import assert_same_rows, executed_nodes, values_of
 
 
 def brute_force(rows, width):
@@ -71,5 +71,21 @@ def test_every_repeat_of_a_much_repeated_row_is_cut(spark):
     assert values_of(result, "text", "removed_lines") == [("a\nb\nc\nd", 0)] + [("x\ny", 7)] * 3000
 
 
+def test_only_texts_with_cuts_are_shuffled(spark):
+    rows = [(n, f"own {n}\n" + ("shared\nby\nmany" if n % 50 == 0 else f"{n}\nalone")) for n in range(5000)]
+    result = remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS))
+    (shuffle,) = (node for node in executed_nodes(result) if node.name == "Exchange" and "row" in node.columns)
+    assert 99 <= shuffle.metrics["shuffleRecordsWritten"] < 150
+    assert_same_rows(result, list(brute_force(rows, 3)))
+
+
+def test_the_copies_of_a_row_are_cut_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(6000, numPartitions=16).select(F.least("id", F.lit(1)).alias("doc_id"), F.lit("a\nb\nc"))
+    cut = remove_repeated_lines(docs.toDF("doc_id", "text")).withColumn("task", F.spark_partition_id())
+    sizes = values_of(cut.where(F.col("text") == "").groupBy("task").count(), "count")
+    assert sum(sizes) == 5999 and max(sizes) < 3000
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCUMENTS)).isEmpty()
