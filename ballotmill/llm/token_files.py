@@ -34,6 +34,7 @@ from ballotmill.llm.blocks import (
     strings_of,
     whole_text,
 )
+from ballotmill.llm.skew import with_lookup
 from ballotmill.llm.staging import new_task_file, shuffle_partitions, staged, text_bytes
 from ballotmill.sources.filesystem import Folder, arrow_location, literal_path
 from ballotmill.sources.workspace import new_folder, scratch_folder
@@ -342,14 +343,20 @@ class TokenDataset:
         return files.mapInArrow(partial(_read_documents, self._folder.path, with_ids), schema)
 
     def tokens_at(self, positions: DataFrame, position_column: str = "position") -> DataFrame:
-        """(position, token_id) per row, by random access. The id is null for a position outside the corpus."""
+        """(position, token_id) per row, by random access. The id is null for a position outside the corpus.
+
+        Positions stay where they are if the list of files passes the size check. Otherwise they are shuffled to the
+        files of their stretch of the corpus, and a stretch that is much asked for is shared among tasks.
+        """
         start, end, position = F.col("start"), F.col("start") + F.col("n_tokens"), F.col("position")
         buckets = F.sequence(F.floor(start / _POSITIONS_PER_BUCKET), F.floor((end - 1) / _POSITIONS_PER_BUCKET))
-        files = self.manifest().where(F.col("n_tokens") > 0)
-        files = files.select("file", "start", "n_tokens", F.explode(buckets).alias("bucket"))
+        files = self.manifest().where(F.col("n_tokens") > 0).withColumn("bucket", F.explode(buckets))
+        files = files.groupBy("bucket").agg(F.collect_list(F.struct("file", "start", end.alias("end"))).alias("files"))
         wanted = positions.select(F.col(position_column).cast("long").alias("position"))
-        holds = (F.floor(position / _POSITIONS_PER_BUCKET) == F.col("bucket")) & (position >= start) & (position < end)
-        located = wanted.join(files, holds, "left").select("file", "start", "position")
+        wanted = wanted.withColumn("bucket", F.floor(position / _POSITIONS_PER_BUCKET))
+        holder = F.get(F.filter("files", lambda file: (position >= file.start) & (position < file.end)), 0)
+        located = with_lookup(wanted, files, ["bucket"], F.spark_partition_id())
+        located = located.select(holder.alias("holder"), "position").select("holder.file", "holder.start", "position")
         located = located.sortWithinPartitions("position")
         return located.mapInArrow(partial(_read_positions, self._folder.path), "position long, token_id long")
 

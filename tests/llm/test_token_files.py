@@ -1,6 +1,7 @@
 import io
 import struct
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotmill.llm.blocks import Characters, SegmentEncoder
@@ -126,6 +128,17 @@ def test_odd_rows_over_many_files(spark, settings, tmp_path):
         dataset.write(docs, tokenizer_file(BYTE_TOKENIZER), 0)
 
 
+def test_a_much_wanted_position_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.createDataFrame([(1, "one two three")], DOCUMENTS)
+    dataset = TokenDataset(spark, str(tmp_path)).write(docs, tokenizer_file(BYTE_TOKENIZER), 0)
+    found = dataset.tokens_at(spark.range(6000, numPartitions=16).select(F.least("id", F.lit(1)).alias("position")))
+    found = rows_of(found.withColumn("task", F.spark_partition_id()))
+    (ids,) = library_ids(["one two three"])
+    assert values_of(found, "position", "token_id") == [(0, ids[0])] + [(1, ids[1])] * 5999
+    assert max(Counter(row["task"] for row in found).values()) < 3000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]])
 def test_no_rows_or_no_tokens(spark, tmp_path, rows):
     dataset = TokenDataset(spark, str(tmp_path))
