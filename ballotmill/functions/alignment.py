@@ -137,3 +137,19 @@ def pairs_in_order(fitting: Column, slots: int) -> Column:
     items = F.reverse(F.transform(fitting, lambda own, index: _record(number=index + 1, slots=own)))
     nothing = F.array_repeat(F.array(), slots + 1).cast("array<array<struct<slot: int, item: int>>>")
     return F.aggregate(items, nothing, with_item)[0]
+
+
+def with_equal_gaps_paired(pairs: Column, slots: int, items: Column) -> Column:
+    """`pairs_in_order`, and wherever as many slots as items lie between two pairs or an end, those paired in order."""
+
+    def up_to(low: Column, high: Column) -> Column:
+        width = high.slot - low.slot
+        steps_back = F.sequence(F.when(width == high.item - low.item, width - 1).otherwise(0), F.lit(0))
+        return F.transform(steps_back, lambda back: _record(slot=high.slot - back, item=high.item - back))
+
+    def completed(own: Column) -> Column:
+        start, end = _record(slot=F.lit(0), item=F.lit(0)), _record(slot=F.lit(slots + 1), item=items + 1)
+        stretches = F.zip_with(F.concat(F.array(start), own), F.concat(own, F.array(end)), up_to)
+        return F.filter(F.flatten(stretches), lambda pair: pair.slot <= slots)
+
+    return F.transform(F.array(pairs), completed)[0]

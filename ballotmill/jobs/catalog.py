@@ -9,6 +9,7 @@ from ballotmill.jobs import (
     digitizing,
     loading,
     maps,
+    mending,
     models,
     rankings,
     scans,
@@ -21,5 +22,6 @@ from ballotmill.jobs import (
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The functions that the job modules list as their `PLANS`."""
-    modules = (scans, digitizing, validation, tally_files, loading, turnout, rankings, maps, audits, models, streams)
+    modules = (scans, digitizing, validation, mending, tally_files, loading)
+    modules += (turnout, rankings, maps, audits, models, streams)
     return {plan.__name__: plan for module in modules for plan in module.PLANS}

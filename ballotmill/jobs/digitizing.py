@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotmill.functions.alignment import near_captions, pairs_in_order
+from ballotmill.functions.alignment import near_captions, pairs_in_order, with_equal_gaps_paired
 from ballotmill.functions.formats import (
     cell_text,
     cut_at_table,
@@ -29,6 +29,7 @@ from ballotmill.functions.formats import (
 from ballotmill.functions.numbers import clean_count, plain_count, utc_hour
 from ballotmill.functions.text import SPACE, THAI, THAI_DIGITS, ascii_digits, tally_path, tally_stem, text_array, trim
 from ballotmill.jobs.loading import load_new_files
+from ballotmill.jobs.mending import ARITHMETIC, mend_entries
 from ballotmill.jobs.scans import NEEDED_PAGES, chosen_forms
 from ballotmill.jobs.validation import FORM_KEY, check_entries, export_forms, list_findings, review_forms
 from ballotmill.operators.bloom import semi_join
@@ -267,12 +268,14 @@ def header_prose(forms: DataFrame) -> DataFrame:
     return forms.where(first_page.page_no == 1).select(*SCANNED_FORM_KEY, prose.alias("prose"))
 
 
-def aligned_header_counts(proses: DataFrame) -> DataFrame:
+def aligned_header_counts(proses: DataFrame, by_position: bool = False) -> DataFrame:
     """Eight rows (slot, phrase_no, digit, word) for each `prose`, with every count in the slot that its caption names.
 
     A caption is the Thai letters between a phrase and the phrase or line feed before it. As many phrases as possible
     are paired with slots whose caption is near theirs, keeping the order of both, so a missed phrase empties only its
     own slot. An unpaired slot has nulls.
+
+    With `by_position`, phrases whose captions fit nothing still fill a stretch of exactly as many unpaired slots.
     """
 
     def caption(before: Column) -> Column:
@@ -282,7 +285,10 @@ def aligned_header_counts(proses: DataFrame) -> DataFrame:
     rows = evaluated_once(proses, "prose").withColumn("phrases", F.regexp_extract_all("prose", F.lit(HEADER_PHRASE), 0))
     captions = F.transform(F.slice(F.split("prose", HEADER_PHRASE), 1, F.size("phrases")), caption)
     fitting = F.transform(captions, lambda own: near_captions(own, HEADER_CAPTIONS))
-    rows = rows.withColumn("pairs", F.map_from_entries(pairs_in_order(fitting, len(HEADER_CAPTIONS))))
+    pairs = pairs_in_order(fitting, len(HEADER_CAPTIONS))
+    if by_position:
+        pairs = with_equal_gaps_paired(pairs, len(HEADER_CAPTIONS), F.size("phrases"))
+    rows = rows.withColumn("pairs", F.map_from_entries(pairs))
     slots = rows.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(len(HEADER_CAPTIONS)))))
     phrase_no = F.try_element_at("pairs", "slot")
     digit, word = _count_in(F.get("phrases", phrase_no - 1))
@@ -402,10 +408,16 @@ def assemble_scores(lines: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def extract_entries(forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None) -> DataFrame:
-    """Header slots and score lines as one table: the form, entry_kind, line_no, name, party, digit and word."""
+def extract_entries(
+    forms: DataFrame, parties: DataFrame | None, rosters: DataFrame | None, by_caption: bool = False
+) -> DataFrame:
+    """Header slots and score lines as one table: the form, entry_kind, line_no, name, party, digit and word.
+
+    `by_caption` takes the `aligned_header_counts`, for which the pages must have their text.
+    """
     labels = text_array(labels[0] for labels in HEADER_LABELS.values())
-    headers = header_counts(forms).select(
+    slots = aligned_header_counts(header_prose(forms), by_position=True) if by_caption else header_counts(forms)
+    headers = slots.select(
         *SCANNED_FORM_KEY,
         F.lit("header").alias("entry_kind"),
         F.col("slot").cast("bigint").alias("line_no"),
@@ -505,12 +517,16 @@ def digitize_forms(
     *,
     parties: DataFrame | None = None,
     rosters: DataFrame | None = None,
+    mend: bool = False,
 ) -> Snapshot:
     """Take forms from stored OCR replies to their CSV files. A bad verdict never holds a file back.
 
     Party-list forms are read if `parties` is given, and constituency forms if `rosters` is. Only the replies for
     those forms are decoded, and each once. The report has their `failed_replies`, the `skipped_forms`, the checked
     `entries`, their `findings`, a row per form in `forms`, and the exported `files`.
+
+    With `mend`, header counts go by their captions, and missed or unreadable counts are filled as `mending` describes.
+    Entries and findings then name the `evidence`, and each form has the number of counts `derived` from its sums.
     """
     ballots = [ballot for ballot, template in ((LIST, parties), (CONST, rosters)) if template is not None]
     if not ballots:
@@ -530,8 +546,13 @@ def digitize_forms(
         forms.write.parquet(f"{scratch}/forms")
         forms = spark.read.schema(forms.schema).parquet(literal_path(f"{scratch}/forms"))
 
+        entries = extract_entries(forms.where(F.col("problem").isNull()), parties, rosters, by_caption=mend)
+        if mend:
+            entries.write.parquet(f"{scratch}/entries")
+            entries = spark.read.schema(entries.schema).parquet(literal_path(f"{scratch}/entries"))
+
         checked = report.replace_all(
-            entries=check_entries(extract_entries(forms.where(F.col("problem").isNull()), parties, rosters)),
+            entries=mend_entries(entries, ["form_id"]) if mend else check_entries(entries),
             skipped_forms=forms.where(F.col("problem").isNotNull()).select(
                 "form_id", "file_path", "problem", "missing_pages"
             ),
@@ -552,6 +573,8 @@ def _form_summaries(checked: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(line)).final_count
 
     counts = [counts_of("header").alias("header_counts"), counts_of("score").alias("scores")]
+    if "evidence" in checked.columns:
+        counts.append(F.count_if(F.col("evidence") == ARITHMETIC).alias("derived"))
     stem = tally_stem(*FORM_KEY)
     paths = {"check_path": tally_path(stem, CHECK), "score_path": tally_path(stem, SCORES)}
     return review_forms(checked, SCANNED_FORM_KEY, counts).withColumns(paths)
@@ -566,7 +589,7 @@ def _forms_with_pages(spark: SparkSession, data_dir: str, responses: DataFrame)
     return with_pages(chosen, latest_readings(decode_replies(responses)))
 
 
-def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *templates: str) -> Snapshot:
+def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *templates: str, mend: bool = False) -> Snapshot:
     out_dir = out_dir or new_folder(spark, "digitized")
     form_scans = spark.read.schema(SCHEMAS["form_scans"]).parquet(literal_path(f"{data_dir}/form_scans.parquet"))
     responses = spark.read.schema(SCHEMAS["ocr_responses"]).parquet(literal_path(f"{data_dir}/ocr_responses.parquet"))
@@ -575,6 +598,7 @@ def _digitize(spark: SparkSession, data_dir: str, out_dir: str | None, *template
         spread(responses, "response_id"),
         csv_dir=f"{out_dir}/csv",
         report_dir=f"{out_dir}/report",
+        mend=mend,
         **{
             name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
             for name in templates
@@ -670,6 +694,13 @@ def digitize_constituency_forms(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
+def digitize_mended_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Digitize both ballots with headers read by caption and unreadable counts filled. One row per form."""
+    forms = _digitize(spark, data_dir, out_dir, "parties", "rosters", mend=True).read("forms")
+    counts = ("header_counts", "scores", "recovered", "derived", "unreadable")
+    return forms.select("form_id", "election_type", *counts, "verdict", "check_path", "score_path")
+
+
 def forms_to_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole chain: OCR replies to CSV files, those into a new store, and from it the parties ranked per ballot."""
     out_dir = out_dir or new_folder(spark, "count")
@@ -694,5 +725,6 @@ PLANS = (
     assemble_form_scores,
     digitize_list_forms,
     digitize_constituency_forms,
+    digitize_mended_forms,
     forms_to_leaderboard,
 )

@@ -254,7 +254,7 @@ _DETAILS = ("entry_kind", "line_no", "name", "digit", "word", "corrected", "fina
 
 def list_findings(checked: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame:
     """One row per entry and `finding`: spelling_fix, recovery, unreadable, mismatch or suspect_score."""
-    columns = [*keys, *(["entry_id"] if "entry_id" in checked.columns else []), *_DETAILS]
+    columns = [*keys, *(name for name in ("entry_id", "evidence") if name in checked.columns), *_DETAILS]
     found = labels_that_apply(
         {
             "spelling_fix": F.col("changed"),

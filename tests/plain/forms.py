@@ -216,7 +216,7 @@ def files_of(folder, ballot, entries):
     return files
 
 
-def digitized(tables):
+def digitized(tables, header=header, mend=list):
     """Every complete form with its counts, verdict and files."""
     labels = [names[0] for names in HEADER_LABELS.values()]
     done = []
@@ -227,8 +227,12 @@ def digitized(tables):
             checked(s | {"entry_kind": "header", "line_no": s["slot"], "name": n}) for s, n in zip(header(form), labels)
         ]
         lines = [checked(line | {"entry_kind": "score", "line_no": line["ballot_no"]}) for line in scores(form)]
+        entries = mend(slots + lines)
+        slots, lines = entries[: len(slots)], entries[len(slots) :]
         files = files_of(form["unit_folder"], form["election_type"], slots + lines)
         summary = {
+            "entries": entries,
+            "unreadable": sum(entry["final_count"] is None for entry in entries),
             "header_counts": [slot["final_count"] for slot in slots],
             "scores": [line["final_count"] for line in lines],
             "recovered": sum(entry["recovered"] for entry in slots + lines),
