@@ -5,9 +5,9 @@ Reads `form_entries`. A readable digit is never changed. Each filled count names
     word             its Thai letters are a numeral
     nearest_numeral  one numeral is nearer to them than any other
     arithmetic       the form's sums leave it one value
-    corrected_word   piecewise spelling correction gives a numeral
 
-A sum that has filled a count holds by construction, so it says nothing more about that form's verdict.
+A count with none of these is left for a person to read, even if piecewise spelling correction has a guess. A sum that
+has filled a count holds by construction, so it says nothing more about that form's verdict.
 """
 
 from collections.abc import Sequence
@@ -109,10 +109,11 @@ def filled_gaps(entries: DataFrame, keys: Sequence[str] = FORM_KEY) -> DataFrame
     kind, line_no = F.col("entry_kind"), F.col("line_no")
     in_slot = (kind == "header") & line_no.between(1, len(HEADER_SLOTS))
     implied = F.when(in_slot, F.get("slots", (line_no - 1).cast("int"))).when(kind == "score", F.col("open_score"))
-    weaker = F.when(implied.isNotNull(), ARITHMETIC).when(F.isnotnull("word_value"), "corrected_word")
-    filled = looked_up(gaps, forms, keys).withColumns(
-        {"final_count": F.coalesce("final_count", implied, "word_value"), "evidence": F.coalesce("evidence", weaker)}
-    )
+    settled = {
+        "final_count": F.coalesce("final_count", implied),
+        "evidence": F.coalesce("evidence", F.when(implied.isNotNull(), ARITHMETIC)),
+    }
+    filled = looked_up(gaps, forms, keys).withColumns(settled)
     filled = evaluated_once(filled.select(gaps.columns), "final_count", "evidence")
     return filled.withColumns({"recovered": F.isnotnull("evidence"), "expected_word": numeral_of("final_count")})
 

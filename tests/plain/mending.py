@@ -64,7 +64,5 @@ def mended(entries):
     for entry in (entry for entry in entries if entry["digit"] is None):
         if entry["final_count"] is None and (line := (entry["entry_kind"], entry["line_no"])) in implied:
             entry |= {"final_count": implied[line], "evidence": "arithmetic"}
-        elif entry["final_count"] is None and entry["word_value"] is not None:
-            entry |= {"final_count": entry["word_value"], "evidence": "corrected_word"}
         entry["recovered"] = entry["evidence"] is not None
     return entries

@@ -56,6 +56,7 @@ def test_the_strongest_evidence_counts_and_contradictions_fill_nothing(spark):
         ({0: (None, "ห้ารอย")}, {0: (500, "nearest_numeral")}),
         ({5: (None, "ยี่สิบ"), 6: gap}, {5: (20, "word"), 6: (10, "arithmetic")}),
         ({7: (None, "สองร้อยหาสบ")}, {7: (120, "arithmetic")}),
+        ({0: (None, "สองร้อยหาสบ")}, {0: unknown}),
         ({4: gap, 8: (371, "")}, {4: unknown}),
         ({5: gap, 6: (31, "")}, {5: unknown}),
         ({9: gap, 8: (371, "")}, {9: unknown}),
