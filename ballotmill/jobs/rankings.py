@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.functions.numbers import percent, utc_hour
 from ballotmill.functions.text import trim
-from ballotmill.operators.grouping import numbered, summed, top_per_group
-from ballotmill.operators.joining import join_summed
+from ballotmill.operators.grouping import fingerprint, numbered, summed, top_per_group
+from ballotmill.operators.joining import join_facts
 from ballotmill.operators.totals import ballot_sums, line_sums, located_votes, party_sums, with_party
 from ballotmill.sources.buckets import BucketedCopy
 from ballotmill.sources.store import open_election
@@ -130,7 +130,10 @@ def ticket_splits(election: Election) -> DataFrame:
 
 
 def _hourly_list_votes(election: Election) -> DataFrame:
-    """List votes per party and hour of loading. Location and ledger are looked up per file, not per vote."""
+    """List votes per party and hour of loading. Location and ledger are looked up per file, not per vote.
+
+    A vote finds its file by a fingerprint, which is far shorter than the two names.
+    """
     origin = ["location_key", "source_file"]
     votes = election.where(LIST).votes.select(
         *origin, F.col("party_key").alias("pid"), F.col("votes_received").alias("hour_votes")
@@ -141,9 +144,9 @@ def _hourly_list_votes(election: Election) -> DataFrame:
         .distinct()
         .join(election.locations.select(F.col("lid").alias("location_key")), "location_key", "left_semi")
         .join(loaded.withColumnRenamed("filename", "source_file"), "source_file")
-        .select(*origin, utc_hour("processed_at").alias("hour_start"))
+        .select(*fingerprint(*origin), utc_hour("processed_at").alias("hour_start"))
     )
-    timed = join_summed(votes, checkpoint(files), origin, ["hour_votes"])
+    timed = join_facts(votes.select(*fingerprint(*origin), "pid", "hour_votes"), checkpoint(files), files.columns[:-1])
     return summed(timed, ["hour_start", "pid"], ["hour_votes"]).join(election.parties, "pid", "left_semi")
 
 

@@ -79,6 +79,15 @@ def join_summed(
     return summed(facts, keys, measures).join(dimension.hint("merge"), list(on), how)
 
 
+def join_facts(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts that summing would hardly shrink, such as the votes of a unit, to a much smaller dimension.
+
+    A dimension that passes the size check is broadcast. Otherwise the facts are shuffled once, unsorted and by the key
+    alone, so that repeats of a long key stay side by side and compress. Adaptive execution splits a hot key.
+    """
+    return facts.join(dimension.hint("broadcast" if fits_broadcast(dimension) else "shuffle_hash"), list(on), how)
+
+
 def join_rows(
     rows: DataFrame, dimension: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election
+from ballotmill.jobs import rankings
 from ballotmill.jobs.loading import adopting_store
 from ballotmill.operators import totals
 from ballotmill.sources import changes
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import DOMESTIC, LIST, PLACE
-from tests.support import assert_same_rows, at_minute, executed_nodes, rows_of, values_of, write_tables
+from tests.support import assert_same_rows, at_minute, executed_nodes, rows_of, run_sql, values_of, write_tables
 
 
 UNITS, PARTIES = 60, 20
@@ -59,3 +60,11 @@ def test_gathered_sums_are_the_same_and_a_crowded_place_is_summed_before_it_move
     gathered = totals.party_sums(election, PLACE, gather_by=PLACE)
     assert_same_rows(gathered, rows_of(totals.party_sums(election, PLACE)))
     assert max(node.metrics["shuffleRecordsWritten"] for node in shuffles(gathered, "votes")) == (UNITS - 2) * PARTIES
+
+
+def test_votes_meet_their_hour_in_one_shuffle_without_their_names(spark, counted_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = calls_of(monkeypatch, rankings, "checkpoint")
+    assert_same_rows(rankings.count_progress(spark, counted_dir), run_sql("count_progress", counted_dir))
+    (untimed,) = (node for node in shuffles(steps[-1], "hour_votes") if "hour_start" not in node.columns)
+    assert not {"source_file", "location_key"} & set(untimed.columns)
