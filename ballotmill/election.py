@@ -21,6 +21,9 @@ from ballotmill.vocabulary import BALLOTS, FILTER_LEVELS, PLACE
 
 Filters = Mapping[str, Sequence[str]]
 
+# A column with one digit for each of some filter sets: 1 if the location passes it, else 0.
+PASSED_SETS = "passed_sets"
+
 
 def passes(filters: Filters) -> Column:
     """Whether a location's stored text is in every non-empty list. An empty list means no filter."""
@@ -58,6 +61,7 @@ class _Step:
     apply: Callable[[DataFrame], DataFrame]
     level: str | None = None
     values: Sequence[str] = ()
+    names_sets: bool = False
 
 
 class Buckets(NamedTuple):
@@ -120,8 +124,26 @@ class Election:
 
     def per_filter_set(self, filter_sets: Mapping[str, Filters]) -> Election:
         """Count each location once for every named set that it passes, with that name as `filter_name`."""
-        passed = labels_that_apply({name: passes(filters) for name, filters in filter_sets.items()})
-        return self.with_location_columns(filter_name=F.explode(passed))
+        digits = F.concat(*(F.when(passes(filters), "1").otherwise("0") for filters in filter_sets.values()))
+        passed = {name: F.substring(PASSED_SETS, at, 1) == "1" for at, name in enumerate(filter_sets, start=1)}
+
+        def named(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("filter_name", F.explode(labels_that_apply(passed))).drop(PASSED_SETS)
+
+        return self.with_location_columns(**{PASSED_SETS: digits})._then(_Step(named, names_sets=True))
+
+    def once_for_all_sets(
+        self, levels: Sequence[str], rows_of: Callable[[Election, Sequence[str]], DataFrame]
+    ) -> DataFrame:
+        """The additive `rows_of` this election and these levels, repeated `per_filter_set` only after they are made.
+
+        Until then each location counts once, so that more sets do not mean more to broadcast or to shuffle.
+        """
+        naming = [at for at, step in enumerate(self.steps) if step.names_sets]
+        if naming != [len(self.steps) - 1] or "filter_name" not in levels:
+            return rows_of(self, levels)
+        unnamed = [PASSED_SETS if level == "filter_name" else level for level in levels]
+        return self.steps[-1].apply(rows_of(replace(self, steps=self.steps[:-1]), unnamed))
 
     def with_tables(self, **tables: DataFrame) -> Election:
         """Stand other rows in for some tables, such as one batch of a stream for `votes`."""
@@ -142,6 +164,8 @@ class Election:
 
     def at_places(self) -> Election:
         """Keep the locations that lie in a place: a trimmed district and subdistrict, neither null."""
+        if self.steps and self.steps[-1].names_sets:
+            return replace(self, steps=self.steps[:-1]).at_places()._then(self.steps[-1])
         return self._then(_Step(methodcaller("dropna", subset=list(PLACE)))).trimmed(*PLACE)
 
     @cached_property

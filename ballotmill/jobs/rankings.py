@@ -55,7 +55,7 @@ def party_leaderboard_by_scope(election: Election) -> DataFrame:
 def place_party_votes(election: Election, within: Sequence[str] = ()) -> DataFrame:
     """Votes per ballot, group, place and trimmed party name. Several candidates of one party add up."""
     trimmed_names = election.with_tables(parties=election.parties.withColumn("name", trim("name")))
-    return party_sums(trimmed_names.at_places(), [*within, *PLACE]).drop("vote_rows")
+    return party_sums(trimmed_names.at_places(), [*within, *PLACE], gather_by=PLACE).drop("vote_rows")
 
 
 def place_winners(election: Election, within: Sequence[str] = ()) -> DataFrame:

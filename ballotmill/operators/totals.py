@@ -1,6 +1,7 @@
 """Sums of votes and ballots per party and level of geography, from which results, audits and models start."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ballotmill.election import Election, Filters, passes
 from ballotmill.functions.text import LEVELS, trim
 from ballotmill.operators.grouping import numbered, summed
-from ballotmill.operators.joining import fits_broadcast, join_summed
+from ballotmill.operators.joining import fits_broadcast, join_facts, join_summed
 from ballotmill.operators.shaping import one_row_each
 from ballotmill.schemas import MEASURES
 from ballotmill.sources.workspace import checkpoint
@@ -24,9 +25,7 @@ VOTE_SUMS = ("vote_rows", "votes")
 VOTES_PER_TASK = 500_000
 
 
-def locate(
-    election: Election, facts_of: Callable[[Election], DataFrame], levels: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def locate(election: Election, facts_of: Callable[[Election], DataFrame], levels: Sequence[str]) -> DataFrame:
     """Swap the location_key of an election's additive facts for these columns of their location.
 
     In a bucketed copy no fact moves: buckets are joined in place, and the few hot locations are broadcast.
@@ -36,7 +35,7 @@ def locate(
         return part.locations.select(F.col("lid").alias("location_key"), *levels)
 
     if election.buckets is None:
-        return join_summed(facts_of(election), keyed(election), ["location_key"], measures).drop("location_key")
+        return join_facts(facts_of(election), keyed(election), ["location_key"]).drop("location_key")
     ordinary, hot = (election.with_tables(**tables) for tables in election.buckets)
     in_place = facts_of(ordinary).join(keyed(ordinary).hint("shuffle_hash"), "location_key")
     return in_place.unionByName(facts_of(hot).join(F.broadcast(keyed(hot)), "location_key")).drop("location_key")
@@ -49,7 +48,11 @@ def _measures(ballot_stats: DataFrame) -> DataFrame:
 
 def located_ballots(election: Election, levels: Sequence[str]) -> DataFrame:
     """Additive rows of election_type, the levels and `BALLOT_SUMS`."""
-    return locate(election, lambda part: _measures(part.ballot_stats), levels, BALLOT_SUMS)
+
+    def located(once: Election, own_levels: Sequence[str]) -> DataFrame:
+        return locate(once, lambda part: _measures(part.ballot_stats), own_levels)
+
+    return election.once_for_all_sets(levels, located)
 
 
 def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +76,7 @@ def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
 
     The keys tell the ballots apart, so the long election_type need not be hashed or shuffled with every vote.
     """
-    return locate(election, lambda part: vote_lines(part).drop("election_type"), levels, VOTE_SUMS)
+    return locate(election, lambda part: vote_lines(part).drop("election_type"), levels)
 
 
 def line_sums(election: Election, levels: Sequence[str], gather_by: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +84,7 @@ def line_sums(election: Election, levels: Sequence[str], gather_by: Sequence[str
 
     `gather_by` names those of the levels whose groups are too many to be summed where the votes are read.
     """
-    votes = _gathered_votes(election, levels, gather_by) if gather_by else located_votes(election, levels)
+    votes = election.once_for_all_sets(levels, partial(_gathered_votes, by=gather_by) if gather_by else located_votes)
     return summed(votes, [*levels, *LINE_KEYS], VOTE_SUMS)
 
 
@@ -96,7 +99,7 @@ def _gathered_votes(election: Election, levels: Sequence[str], by: Sequence[str]
         return summed(vote_lines(part), ["location_key"], ["vote_rows"])
 
     group = F.xxhash64(*by)
-    sizes = locate(election.with_location_columns(group=group), counted, ["group"], ["vote_rows"])
+    sizes = locate(election.with_location_columns(group=group), counted, ["group"])
     crowded = summed(sizes, ["group"], ["vote_rows"]).where(F.col("vote_rows") > VOTES_PER_TASK // 2).select("group")
     votes, rows = located_votes(election, levels), election.table("votes").count()
     if rows > 2 * VOTES_PER_TASK and not (crowded := checkpoint(crowded)).isEmpty():

@@ -68,3 +68,14 @@ def test_votes_meet_their_hour_in_one_shuffle_without_their_names(spark, counted
     assert_same_rows(rankings.count_progress(spark, counted_dir), run_sql("count_progress", counted_dir))
     (untimed,) = (node for node in shuffles(steps[-1], "hour_votes") if "hour_start" not in node.columns)
     assert not {"source_file", "location_key"} & set(untimed.columns)
+
+
+def test_more_filter_sets_do_not_shuffle_more_rows(spark, counted_dir, settings):
+    def moved(names):
+        election = Election.from_folder(spark, counted_dir).where(LIST).per_filter_set(dict.fromkeys(names, {}))
+        winners = rankings.place_winners(election, ["filter_name"])
+        assert values_of(winners, "filter_name") == sorted(names * (UNITS // 3))
+        return sum(node.metrics["shuffleRecordsWritten"] for node in executed_nodes(winners) if node.name == "Exchange")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "160"})
+    assert moved("a") == moved("abcde")
