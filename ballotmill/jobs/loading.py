@@ -41,6 +41,7 @@ from ballotmill.operators.joining import join_rows, join_summed, narrowed_to
 from ballotmill.operators.shaping import label_rows, one_row_each
 from ballotmill.operators.totals import LINE_KEYS, VOTE_SUMS, party_sums, vote_lines, with_party
 from ballotmill.schemas import FACTS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
+from ballotmill.session import SMALL_BROADCASTS, sizes_at_most
 from ballotmill.sources.buckets import BucketedCopy
 from ballotmill.sources.changes import rows_only_in
 from ballotmill.sources.file_tree import FileSource, FileTree, PackedFiles, open_files
@@ -354,7 +355,8 @@ def remove_files(change: Change, names: DataFrame | list[str]) -> None:
     if isinstance(names, DataFrame) and len(few := names.take(NAMES_IN_A_FILTER + 1)) <= NAMES_IN_A_FILTER:
         names = [name for (name,) in few if name is not None]
     removals = (partial(change.remove, table, column, names) for table, column in LINEAGE_COLUMNS.items())
-    run_together(change.spark, *removals)
+    with sizes_at_most(change.spark, SMALL_BROADCASTS):
+        run_together(change.spark, *removals)
 
 
 @contextmanager

@@ -57,3 +57,11 @@ def semi_join(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTE
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return possible_matches(rows, keys, max_bytes).join(keys.hint("merge"), keys.columns, "left_semi")
+
+
+def anti_join(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The rows that `semi_join` leaves out. Only those that pass the Bloom filter are shuffled for the exact join."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    doubtful, others = sieved(rows, keys, max_bytes)
+    return doubtful.join(keys.hint("merge"), keys.columns, "left_anti").unionByName(others)

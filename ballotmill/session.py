@@ -40,6 +40,9 @@ STREAM_SETTINGS = {
 # Spark sizes tasks by compressed bytes. Rows that repeat long names take up to a hundred times that in a sort.
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": 4 << 20, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20}
 
+# All of a broadcast passes the driver. It spares little if the other side is as small, or a Bloom filter can thin it.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 256 << 10}
+
 _sizes_lock, _open_blocks, _own_sizes = Lock(), Counter(), {}
 
 

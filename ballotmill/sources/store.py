@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.schemas import FACTS, LOAD_LOGS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
+from ballotmill.session import SMALL_TASKS, sizes_at_most
 from ballotmill.sources.buckets import BucketedCopy
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.tables import empty_table
@@ -46,9 +47,12 @@ class Store(TableSet):
             return super().write_part(name, rows, path)
         if PROVINCE_KEY in rows.columns:
             in_order = rows.sortWithinPartitions(PROVINCE_KEY, "election_type", "source_file")
-            return in_order.write.partitionBy(PROVINCE_KEY).parquet(path)
-        shelved = rows.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
-        return shelved.write.partitionBy("shelf").parquet(path)
+            writer = in_order.write.partitionBy(PROVINCE_KEY)
+        else:
+            shelved = rows.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
+            writer = shelved.write.partitionBy("shelf")
+        with sizes_at_most(rows.sparkSession, SMALL_TASKS):
+            return writer.parquet(path)
 
     def reader(self, name: str, schema: StructType) -> DataFrameReader:
         """The province folders of all parts are read as the partitions of one table."""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ballotmill.operators.bloom import anti_join, semi_join
 from ballotmill.sources.filesystem import Folder, literal_path, path_of_uri
 from ballotmill.sources.tables import empty_table
 from ballotmill.sources.workspace import run_together
@@ -185,15 +186,18 @@ class Change:
         """
         if not (parts := self.base.parts.get(name)):
             return
+        if not isinstance(values, list):
+            # A Bloom filter hashes a value by its type.
+            keys = values.toDF(column).select(F.col(column).try_cast(self.base.schemas[name][column].dataType)).dropna()
 
         def having(rows: DataFrame, wanted: bool) -> DataFrame:
             if isinstance(values, list):
                 listed = F.col(column).isin(values)
                 return rows.where(listed if wanted else F.isnull(column) | ~listed)
-            return rows.join(values.toDF(column), column, "left_semi" if wanted else "left_anti")
+            return (semi_join if wanted else anti_join)(rows, keys)
 
         searched = self.base.read(name) if within is None else self.base.read(name).where(within)
-        by_file = searched.select(column, "_metadata.file_path", data_file().alias("data_file")).distinct()
+        by_file = searched.select(column, "_metadata.file_path", data_file().alias("data_file"))
         hits = having(by_file.toDF(column, "data_uri", "data_file"), True).drop(column).distinct().collect()
         touched = {path_of_uri(uri): file for uri, file in sorted(hits)}
         if touched:

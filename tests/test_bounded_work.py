@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill import Election
+from ballotmill import Election, Store
 from ballotmill.jobs import rankings
-from ballotmill.jobs.loading import adopting_store
+from ballotmill.jobs.loading import adopting_store, delete_files
 from ballotmill.operators import totals
+from ballotmill.operators.bloom import anti_join
+from ballotmill.session import size_setting, sizes_at_most
 from ballotmill.sources import changes
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import DOMESTIC, LIST, PLACE
@@ -79,3 +81,29 @@ def test_more_filter_sets_do_not_shuffle_more_rows(spark, counted_dir, settings)
 
     settings({"spark.sql.autoBroadcastJoinThreshold": "160"})
     assert moved("a") == moved("abcde")
+
+
+def test_a_deletion_does_not_shuffle_the_rows_that_stay(spark, counted_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = adopting_store(spark, counted_dir, None)
+    written = calls_of(monkeypatch, Store, "write_part", lambda _, name, rows, path: (name, rows))
+    left = delete_files(store, spark.range(1, 13).select(F.format_string("%d.csv", "id"))).read("votes")
+    assert set(values_of(left, "source_file")) == {f"{unit}.csv" for unit in (0, *range(13, UNITS))}
+    assert left.count() == (UNITS + UNITS // 2 - 12) * PARTIES
+    assert sum(node.metrics["shuffleRecordsWritten"] for node in shuffles(dict(written)["votes"], "vid")) < 14 * PARTIES
+
+
+def test_rows_without_a_partner_stay_even_if_the_filter_is_full(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, keys = (spark.range(size).select(F.nullif("id", F.lit(0)).alias("id")) for size in (3100, 3000))
+    assert values_of(anti_join(rows, keys, max_bytes=64), "id") == [None, *range(3000, 3100)]
+
+
+def test_lowered_sizes_come_back_after_blocks_that_overlap(spark, settings):
+    settings({(name := "spark.sql.files.maxPartitionBytes"): "1g"})
+    first, second = sizes_at_most(spark, {name: 100}), sizes_at_most(spark, {name: 200})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert size_setting(spark, name) == 100
+    assert spark.conf.get(name) == "1g"
