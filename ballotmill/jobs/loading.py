@@ -37,17 +37,18 @@ from ballotmill.jobs.tally_files import (
     without_duplicates,
 )
 from ballotmill.operators.grouping import summed
-from ballotmill.operators.joining import join_rows, join_summed, narrowed_to
+from ballotmill.operators.joining import fits_broadcast, join_facts, join_rows, join_summed, narrowed_to
 from ballotmill.operators.shaping import label_rows, one_row_each
 from ballotmill.operators.totals import LINE_KEYS, VOTE_SUMS, party_sums, vote_lines, with_party
 from ballotmill.schemas import FACTS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
-from ballotmill.session import SMALL_BROADCASTS, sizes_at_most
+from ballotmill.session import SMALL_BROADCASTS, SMALL_TASKS, sizes_at_most
 from ballotmill.sources.buckets import BucketedCopy
-from ballotmill.sources.changes import rows_only_in
+from ballotmill.sources.changes import row_changes
 from ballotmill.sources.file_tree import FileSource, FileTree, PackedFiles, open_files
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store, ballot_shelf, is_split
 from ballotmill.sources.table_set import Change, Snapshot, TableSet
+from ballotmill.sources.tables import empty_table
 from ballotmill.sources.tree_access import GONE, MISNAMED
 from ballotmill.sources.workspace import checkpoint, new_folder, run_together, scratch_folder
 from ballotmill.vocabulary import CONSTITUENCY, DEFAULT_YEAR, SCORES
@@ -616,29 +617,41 @@ def refresh_totals(store: Store, report_dir: str) -> Snapshot:
     if published == now.version:
         return report.base
     election = Election(cache(now.read))
-    if published is None:
-        rows = vote_lines(election)
-    else:
-        then = store.snapshot(published)
-        come = vote_lines(election.with_tables(votes=rows_only_in(now, then, "votes")))
-        gone = vote_lines(election.with_tables(votes=rows_only_in(then, now, "votes")))
-        waiting = report.base.read("line_totals").where(F.col("province").isNull()).select(come.columns)
-        rows = come.unionByName(_negated(gone), allowMissingColumns=True).unionByName(waiting, allowMissingColumns=True)
+    # Only the first publication has enough votes to be worth a broadcast of all locations.
+    with sizes_at_most(store.spark, SMALL_TASKS if published is None else SMALL_TASKS | SMALL_BROADCASTS):
+        if published is None:
+            rows = _in_constituencies(vote_lines(election), election)
+        else:
+            rows = _updated_lines(report.base.read("line_totals"), store.snapshot(published), now, election)
+        lines = summed(rows, [*CONSTITUENCY, "location_key", "election_type", *LINE_KEYS], VOTE_SUMS)
+        located = report.replace("line_totals", lines.where(F.col("vote_rows") > 0)).where(F.isnotnull("province"))
+
+    with sizes_at_most(store.spark, SMALL_TASKS | SMALL_BROADCASTS):
+        of_parties = with_party(election, located.select(*CONSTITUENCY, *LINE_KEYS, *VOTE_SUMS))
+        without_party = located.unionByName(_negated(of_parties.drop("pid")), allowMissingColumns=True)
+        totals = summed(of_parties.unionByName(without_party, allowMissingColumns=True), TOTAL_KEY, VOTE_SUMS)
+        report.replace("party_totals", totals.where(F.col("vote_rows") > 0))
+    report.notes["store_version"] = now.version
+    return report.commit()
 
+
+def _in_constituencies(votes: DataFrame, election: Election) -> DataFrame:
+    """Additive votes with their constituency. Only those whose location is not known keep their location_key."""
     locations = election.locations.select(F.col("lid").alias("location_key"), *CONSTITUENCY)
-    rows = join_summed(rows.where(F.col("location_key").isNotNull()), locations, ["location_key"], VOTE_SUMS, "left")
+    rows = join_facts(votes.where(F.col("location_key").isNotNull()), locations, ["location_key"], "left")
     rows = rows.withColumn("location_key", F.when(F.isnull("province"), F.col("location_key")))
-    if published is not None:
-        rows = rows.unionByName(report.base.read("line_totals").where(F.col("province").isNotNull()))
-    lines = summed(rows, [*CONSTITUENCY, "location_key", "election_type", *LINE_KEYS], VOTE_SUMS)
-    located = report.replace("line_totals", lines.where(F.col("vote_rows") > 0)).where(F.col("province").isNotNull())
-
-    of_parties = with_party(election, located.select(*CONSTITUENCY, *LINE_KEYS, *VOTE_SUMS))
-    without_party = located.unionByName(_negated(of_parties.drop("pid")), allowMissingColumns=True)
-    totals = summed(of_parties.unionByName(without_party, allowMissingColumns=True), TOTAL_KEY, VOTE_SUMS)
-    report.replace("party_totals", totals.where(F.col("vote_rows") > 0))
-    report.notes["store_version"] = now.version
-    return report.commit()
+    return rows if fits_broadcast(locations) else rows.hint("rebalance", *CONSTITUENCY, "location_key")
+
+
+def _updated_lines(lines: DataFrame, then: Snapshot, now: Snapshot, election: Election) -> DataFrame:
+    """Additive rows: the line totals of an earlier version, the votes that have come, and those gone, negated."""
+    come, gone = (
+        vote_lines(election.with_tables(votes=rows or empty_table(lines.sparkSession, SCHEMAS["votes"])))
+        for rows in row_changes(then, now, "votes")
+    )
+    waiting = lines.where(F.col("province").isNull()).select(come.columns)
+    votes = come.unionByName(_negated(gone), allowMissingColumns=True).unionByName(waiting, allowMissingColumns=True)
+    return _in_constituencies(votes, election).unionByName(lines.where(F.col("province").isNotNull()))
 
 
 def movements(first: DataFrame, later: Mapping[str, DataFrame]) -> DataFrame:

@@ -23,11 +23,12 @@ from ballotmill.functions.text import (
     trim,
     without,
 )
-from ballotmill.operators.bloom import semi_join
+from ballotmill.operators.bloom import possible_matches, semi_join
 from ballotmill.operators.grouping import first_per_group
-from ballotmill.operators.joining import join_rows, looked_up, narrowed_to
+from ballotmill.operators.joining import fits_broadcast, join_rows, looked_up, narrowed_to
 from ballotmill.operators.shaping import evaluated_once
 from ballotmill.schemas import MEASURES, SCHEMAS
+from ballotmill.session import SMALL_BROADCASTS, sizes_at_most
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import open_election
 from ballotmill.sources.table_set import TableSet
@@ -245,8 +246,10 @@ def _shortlist(listing: DataFrame, ledger: DataFrame, is_wanted: Column) -> Shor
     they lie, and the time of the oldest chosen file lets Parquet skip the older parts of an archive.
     """
     names = listing.select("file_path", "modified_at", base_name("file_path").alias("filename"))
-    entries = narrowed_to(ledger, names.select("filename")).withColumn("known", F.lit(True))
-    names = join_rows(names, entries, "filename", "file_path", "left")
+    keys = names.select("filename")
+    with sizes_at_most(listing.sparkSession, SMALL_BROADCASTS):
+        entries = narrowed_to(ledger, keys) if fits_broadcast(keys) else possible_matches(ledger, keys)
+        names = join_rows(names, entries.withColumn("known", F.lit(True)), "filename", "file_path", "left")
     names = names.withColumn("wanted", is_csv() & is_wanted.eqNullSafe(True))
     wanted, seen = F.col("wanted"), Observation()
     names = names.observe(
@@ -260,7 +263,8 @@ def _shortlist(listing: DataFrame, ledger: DataFrame, is_wanted: Column) -> Shor
     files, counts = csv_files(listing), dict(seen.get)
     oldest = F.timestamp_micros(F.lit(counts.pop("oldest")).cast("long"))
     if counts["passed_over"]:
-        files = semi_join(files.where(F.isnull("modified_at") | (F.col("modified_at") >= oldest)), paths)
+        with sizes_at_most(listing.sparkSession, SMALL_BROADCASTS):
+            files = semi_join(files.where(F.isnull("modified_at") | (F.col("modified_at") >= oldest)), paths)
     return Shortlist(files, **counts)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ballotmill import Election, Store
 from ballotmill.jobs import rankings
-from ballotmill.jobs.loading import adopting_store, delete_files
+from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
+from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
 from ballotmill.operators.bloom import anti_join
 from ballotmill.session import size_setting, sizes_at_most
@@ -107,3 +108,30 @@ def test_lowered_sizes_come_back_after_blocks_that_overlap(spark, settings):
         first.__exit__(None, None, None)
         assert size_setting(spark, name) == 100
     assert spark.conf.get(name) == "1g"
+
+
+def broadcast_columns(rows):
+    return {name for node in executed_nodes(rows) if node.name == "BroadcastExchange" for name in node.columns}
+
+
+def test_a_refresh_does_not_broadcast_large_dimensions_again(spark, counted_dir, tmp_path, monkeypatch):
+    store, key = adopting_store(spark, counted_dir, None), F.sha2(F.col("id").cast("string"), 512)
+    change = store.begin()
+    for name in ("locations", "candidates"):
+        unused = spark.range(40_000).select(key.alias(store.read(name).columns[0]))
+        change.append(name, store.read(name).limit(0).unionByName(unused, allowMissingColumns=True))
+    change.commit()
+    refresh_totals(store, str(tmp_path))
+    left = delete_files(store, ["7.csv"]).read("votes")
+    sent = calls_of(monkeypatch, TableSet, "write_part", lambda _, name, rows, path: broadcast_columns(rows))
+    published = refresh_totals(store, str(tmp_path)).read("party_totals")
+    assert sum(values_of(published, "votes")) == sum(values_of(left, "votes_received"))
+    assert len(sent) == 3 and "location_key" not in set().union(*sent)
+
+
+def test_the_names_of_a_large_listing_are_not_broadcast(spark, monkeypatch):
+    name = F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit(".csv"))
+    listing = spark.range(80_000).select(name.alias("file_path"), F.timestamp_seconds("id").alias("modified_at"))
+    sent = calls_of(monkeypatch, F, "broadcast")
+    shortlist = new_files(listing, spark.range(0, 200_000, 2).select(name.alias("filename")))
+    assert (shortlist.wanted, shortlist.passed_over, shortlist.files.count(), sent) == (40_000, 40_000, 40_000, [])
