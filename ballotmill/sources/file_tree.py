@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotmill.schemas import SCHEMAS
+from ballotmill.session import sizes_at_most
 from ballotmill.sources.connectors import MANIFEST, SPLIT_DEPTH, Batches, FileDelivery, FolderTree, register
 from ballotmill.sources.filesystem import Folder, ScratchFolder, literal_path
 from ballotmill.sources.table_set import TableSet
@@ -34,7 +35,9 @@ from ballotmill.sources.workspace import checkpoint, new_folder
 
 _ENTRY = "file_path string, modified_at timestamp, is_folder boolean"
 _ARROW_ENTRY = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
-_BATCH_BYTES = 32 << 20
+# A Python worker holds a batch of contents several times over, and keeps that memory while it waits for more work.
+_BATCH_BYTES = 2 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}
 _BATCH_ENTRIES = 10_000
 _UNPACKED = "_unpacked"
 
@@ -145,7 +148,8 @@ class FileTree:
         """
         self._folder.make()
         files = files.repartition(self._tasks, "file_path")
-        return checkpoint(files.mapInArrow(partial(_place, self._folder.path), files.schema.toNullable()))
+        with sizes_at_most(files.sparkSession, _SMALL_BATCHES):
+            return checkpoint(files.mapInArrow(partial(_place, self._folder.path), files.schema.toNullable()))
 
     def _existing_root(self) -> str:
         if not self._folder.exists():

@@ -1,5 +1,6 @@
 """What jobs shuffle, broadcast and hold in one task stays small. All rows and files are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
 from ballotmill.operators.bloom import anti_join
 from ballotmill.session import size_setting, sizes_at_most
-from ballotmill.sources import changes
+from ballotmill.sources import changes, file_tree
 from ballotmill.sources.table_set import TableSet
 from ballotmill.vocabulary import DOMESTIC, LIST, PLACE
 from tests.support import assert_same_rows, at_minute, executed_nodes, rows_of, run_sql, values_of, write_tables
@@ -135,3 +136,25 @@ def test_the_names_of_a_large_listing_are_not_broadcast(spark, monkeypatch):
     sent = calls_of(monkeypatch, F, "broadcast")
     shortlist = new_files(listing, spark.range(0, 200_000, 2).select(name.alias("filename")))
     assert (shortlist.wanted, shortlist.passed_over, shortlist.files.count(), sent) == (40_000, 40_000, 40_000, [])
+
+
+def large_files(spark):
+    """Ten megabytes in one task."""
+    path, content = F.format_string("a/%d.csv", "id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 1600)
+    return spark.range(100, numPartitions=1).select(path.alias("file_path"), content.cast("binary").alias("content"))
+
+
+def test_files_are_placed_and_fetched_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    place = file_tree._place
+
+    def noting_sizes(root, batches):
+        for batch in place(root, batches):
+            yield batch.set_column(2, "batch_rows", pa.repeat(batch.num_rows, batch.num_rows))
+
+    monkeypatch.setattr(file_tree, "_place", noting_sizes)
+    files = large_files(spark).withColumn("batch_rows", F.lit(0).cast("long"))
+    placed = file_tree.FileTree(spark, str(tmp_path), tasks=1).place(files)
+    assert placed.count() == 100 and max(values_of(placed, "batch_rows")) < 25
+    fetched = list(file_tree._fetch(str(tmp_path), placed.toArrow().combine_chunks().to_batches()))
+    assert max(batch.nbytes for batch in fetched) < 3 << 20
+    assert_same_rows(large_files(spark), [row for batch in fetched for row in batch.to_pylist()])
