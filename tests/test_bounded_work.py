@@ -1,6 +1,7 @@
 """What jobs shuffle, broadcast and hold in one task stays small. All rows and files are made up for the tests."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,13 @@ def test_files_are_placed_and_fetched_a_few_megabytes_at_a_time(spark, tmp_path,
     fetched = list(file_tree._fetch(str(tmp_path), placed.toArrow().combine_chunks().to_batches()))
     assert max(batch.nbytes for batch in fetched) < 3 << 20
     assert_same_rows(large_files(spark), [row for batch in fetched for row in batch.to_pylist()])
+
+
+def test_an_export_is_delivered_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def batch_rows(*_):
+        (part,) = map(pq.read_metadata, tmp_path.rglob("parts-*/*.parquet"))
+        return [part.row_group(number).num_rows for number in range(part.num_row_groups)]
+
+    deliveries = calls_of(monkeypatch, file_tree.FileTree, "_unpack", batch_rows)
+    file_tree.FileTree(spark, str(tmp_path), tasks=1).write(large_files(spark))
+    assert sum(deliveries[0]) == len(list(tmp_path.glob("a/*.csv"))) == 100 and max(deliveries[0]) < 25
