@@ -241,7 +241,7 @@ SETTLED_SHARE = 0.002
 def unit_profiles(election: Election) -> DataFrame:
     """Per location with positive list votes: their sum, and `shares` with an element for each party."""
     election = election.where(LIST).positive_votes()
-    by_party = with_party(election, line_sums(election, ["lid"]))
+    by_party = with_party(election, line_sums(election, ["lid"], gather_by=["lid"]))
     units = by_party.groupBy("lid").agg(
         F.sum("votes").alias("votes"), F.map_from_entries(F.collect_list(F.struct("pid", "votes"))).alias("by_party")
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election, Store
-from ballotmill.jobs import rankings
+from ballotmill.jobs import models, rankings
 from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
 from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
@@ -169,3 +169,20 @@ def test_an_export_is_delivered_a_few_megabytes_at_a_time(spark, tmp_path, monke
     deliveries = calls_of(monkeypatch, file_tree.FileTree, "_unpack", batch_rows)
     file_tree.FileTree(spark, str(tmp_path), tasks=1).write(large_files(spark))
     assert sum(deliveries[0]) == len(list(tmp_path.glob("a/*.csv"))) == 100 and max(deliveries[0]) < 25
+
+
+def assert_summed_in_bounded_tasks(rows, level):
+    """The votes move once, into as many tasks as their number calls for, and no sums per line or party are shuffled."""
+    of_lines = [node for node in shuffles(rows, level) if {"party_key", "party", "buf"} & set(node.columns)]
+    *crowded, gathered = sorted(of_lines, key=lambda node: node.metrics["shuffleRecordsWritten"])
+    assert all(node.metrics["shuffleRecordsWritten"] <= PARTIES for node in crowded)
+    assert "REPARTITION_BY_NUM" in gathered.text and gathered.metrics["numPartitions"] >= 13
+
+
+@pytest.fixture
+def few_votes_per_task(monkeypatch):
+    monkeypatch.setattr(totals, "VOTES_PER_TASK", 150)
+
+
+def test_unit_profiles_are_summed_in_bounded_tasks(spark, counted_dir, few_votes_per_task):
+    assert_summed_in_bounded_tasks(models.unit_profiles(Election.from_folder(spark, counted_dir)), "lid")
