@@ -30,7 +30,7 @@ from ballotmill.functions.numbers import (
 from ballotmill.functions.text import THAI, longest_first, text_array
 from ballotmill.jobs.validation import FORM_KEY, checked_entries, misspelled, with_form_verdict
 from ballotmill.operators.grouping import first_per_group, summed, with_group_values
-from ballotmill.operators.joining import join_rows, looked_up
+from ballotmill.operators.joining import join_facts, join_rows, looked_up
 from ballotmill.operators.totals import line_sums, with_line, with_party
 from ballotmill.schemas import SCHEMAS
 from ballotmill.sources.filesystem import literal_path
@@ -439,7 +439,7 @@ def vote_transfers(election: Election) -> DataFrame:
     Only the `units` with positive votes on both ballots are used.
     """
     unit = [*CONSTITUENCY, "lid"]
-    lines = with_line(election, line_sums(election.positive_votes(), unit))
+    lines = with_line(election, line_sums(election.positive_votes(), unit, gather_by=["lid"]))
     results = (
         F.map_from_entries(
             F.collect_list(F.when(F.col("election_type") == ballot, F.struct("line", "votes")))
@@ -452,8 +452,8 @@ def vote_transfers(election: Election) -> DataFrame:
     moments = checkpoint(units).orderBy(*unit).mapInArrow(_task_moments, f"{_MOMENTS}, units bigint")
     shares = moments.groupBy(*CONSTITUENCY).applyInPandas(_fit_constituency, _SHARES)
     return (
-        shares.join(election.parties.select("pid", F.col("name").alias("party")), "pid")
-        .join(election.candidates.select("cid", F.col("name").alias("candidate")), "cid")
+        join_facts(shares, election.candidates.select("cid", F.col("name").alias("candidate")), ["cid"])
+        .join(election.parties.select("pid", F.col("name").alias("party")), "pid")
         .select(*CONSTITUENCY, "pid", "party", "cid", "candidate", "units", "list_votes", "share")
         .withColumn("estimated_votes", F.col("share") * F.col("list_votes"))
     )

@@ -14,8 +14,8 @@ from ballotmill.operators.bloom import anti_join
 from ballotmill.session import size_setting, sizes_at_most
 from ballotmill.sources import changes, file_tree
 from ballotmill.sources.table_set import TableSet
-from ballotmill.vocabulary import DOMESTIC, LIST, PLACE
-from tests.support import assert_same_rows, at_minute, executed_nodes, rows_of, run_sql, values_of, write_tables
+from ballotmill.vocabulary import CONST, DOMESTIC, LIST, PLACE
+from tests.support import assert_same_rows, at_minute, executed_nodes, frame, rows_of, run_sql, values_of, write_tables
 
 
 UNITS, PARTIES = 60, 20
@@ -186,3 +186,13 @@ def few_votes_per_task(monkeypatch):
 
 def test_unit_profiles_are_summed_in_bounded_tasks(spark, counted_dir, few_votes_per_task):
     assert_summed_in_bounded_tasks(models.unit_profiles(Election.from_folder(spark, counted_dir)), "lid")
+
+
+def test_the_votes_of_a_transfer_estimate_are_shuffled_once(spark, counted_dir, few_votes_per_task, monkeypatch):
+    election = Election.from_folder(spark, counted_dir)
+    for_candidate = {"election_type": F.lit(CONST), "candidate_key": F.lit("c")}
+    votes = election.votes.union(election.votes.where(F.col("vid") == 100).withColumns(for_candidate))
+    election = election.with_tables(votes=votes, candidates=frame(spark, "candidates", [("c", 1, "name", 1)]))
+    units = calls_of(monkeypatch, models, "checkpoint")
+    assert values_of(models.vote_transfers(election), "share") == pytest.approx([1] * PARTIES)
+    assert_summed_in_bounded_tasks(units[0], "lid")
