@@ -196,3 +196,9 @@ def test_the_votes_of_a_transfer_estimate_are_shuffled_once(spark, counted_dir,
     units = calls_of(monkeypatch, models, "checkpoint")
     assert values_of(models.vote_transfers(election), "share") == pytest.approx([1] * PARTIES)
     assert_summed_in_bounded_tasks(units[0], "lid")
+
+
+def test_party_votes_of_places_are_summed_in_bounded_tasks(spark, counted_dir, few_votes_per_task):
+    result = rankings.area_party_votes(spark, counted_dir)
+    assert_same_rows(result, run_sql("area_party_votes", counted_dir))
+    assert_summed_in_bounded_tasks(result, "subdistrict")
