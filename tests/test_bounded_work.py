@@ -202,3 +202,9 @@ def test_party_votes_of_places_are_summed_in_bounded_tasks(spark, counted_dir, f
     result = rankings.area_party_votes(spark, counted_dir)
     assert_same_rows(result, run_sql("area_party_votes", counted_dir))
     assert_summed_in_bounded_tasks(result, "subdistrict")
+
+
+def test_winners_of_places_are_found_in_bounded_tasks(spark, counted_dir, few_votes_per_task):
+    result = rankings.area_winners(spark, counted_dir)
+    assert_same_rows(result, run_sql("area_winners", counted_dir))
+    assert_summed_in_bounded_tasks(result, "subdistrict")
