@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election, Store
-from ballotmill.jobs import models, rankings
+from ballotmill.jobs import maps, models, rankings
 from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
 from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
@@ -208,3 +208,9 @@ def test_winners_of_places_are_found_in_bounded_tasks(spark, counted_dir, few_vo
     result = rankings.area_winners(spark, counted_dir)
     assert_same_rows(result, run_sql("area_winners", counted_dir))
     assert_summed_in_bounded_tasks(result, "subdistrict")
+
+
+def test_published_layers_are_summed_in_bounded_tasks(spark, counted_dir, few_votes_per_task, monkeypatch):
+    layers = calls_of(monkeypatch, maps, "checkpoint")
+    maps.publish_map_layers(spark, counted_dir)
+    assert_summed_in_bounded_tasks(layers[0], "subdistrict")
