@@ -28,7 +28,7 @@ from ballotmill.jobs.validation import check_entries, diagnose_forms
 from ballotmill.operators.grouping import first_per_group, summed
 from ballotmill.operators.totals import UNIT_KEY, party_sums
 from ballotmill.schemas import SCHEMAS
-from ballotmill.session import STREAM_SETTINGS, set_where_unset
+from ballotmill.session import SMALL_BROADCASTS, SMALL_TASKS, STREAM_SETTINGS, set_where_unset, sizes_at_most
 from ballotmill.sources.file_tree import FileTree, PackedFiles
 from ballotmill.sources.filesystem import literal_path
 from ballotmill.sources.store import Store, open_election
@@ -190,14 +190,14 @@ class FormVerdicts(ResultTable):
         rosters: DataFrame,
         every: str | None = None,
     ) -> StreamingQuery:
-        spark = form_scans.sparkSession
+        spark, sizes = form_scans.sparkSession, SMALL_TASKS | SMALL_BROADCASTS
         chosen, chosen_dir = chosen_forms(form_scans), new_folder(spark, "chosen-forms")
         chosen.write.parquet(chosen_dir)
         chosen = spark.read.schema(chosen.schema).parquet(literal_path(chosen_dir))
 
         def diagnose(readings: DataFrame, batch_id: int) -> None:
             spark = readings.sparkSession
-            with scratch_folder(spark) as scratch:
+            with scratch_folder(spark) as scratch, sizes_at_most(chosen.sparkSession, sizes):
                 readings.write.parquet(f"{scratch}/readings")
                 readings = spark.read.schema(readings.schema).parquet(literal_path(f"{scratch}/readings"))
                 forms = form_readiness(with_pages(chosen, readings, "inner"), rosters)
@@ -214,7 +214,9 @@ class FormVerdicts(ResultTable):
         pages = pages.join(chosen.select("form_id", "election_type", "needed_pages"), "form_id")
         pages = parse_pages(pages.where(F.col("page_no") <= F.col("needed_pages")))
         readings = latest_readings(pages, PARSED_CONTENT)
-        return start_batches(readings, diagnose, self.checkpoint_dir, every)
+        # A stream keeps the settings that it was started with.
+        with sizes_at_most(responses.sparkSession, sizes):
+            return start_batches(readings, diagnose, self.checkpoint_dir, every)
 
     def held_readings(self) -> DataFrame:
         """Each form's `latest_readings` as of the last finished batch, straight from the state store."""
@@ -353,7 +355,9 @@ def _replayed_verdicts(
         name: spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
         for name in ("form_scans", "parties", "rosters")
     }
-    replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
+    # The state gets a partition for each split of the replies, so small splits also keep its partitions small.
+    with sizes_at_most(spark, SMALL_TASKS):
+        replay(spark, data_dir, ["ocr_responses"], partial(verdicts.follow, **static))
     return verdicts, static
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election, Store
-from ballotmill.jobs import maps, models, rankings
+from ballotmill.jobs import maps, models, rankings, streams
 from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
 from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
@@ -214,3 +214,33 @@ def test_published_layers_are_summed_in_bounded_tasks(spark, counted_dir, few_vo
     layers = calls_of(monkeypatch, maps, "checkpoint")
     maps.publish_map_layers(spark, counted_dir)
     assert_summed_in_bounded_tasks(layers[0], "subdistrict")
+
+
+def settings_at_start(spark, job, folder, monkeypatch):
+    """The state partitions and split size with which a job would start its stream over 40 files of replies."""
+
+    def stop(stream, *_):
+        names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+        raise InterruptedError([size_setting(stream.sparkSession, name) for name in names])
+
+    write_tables(folder / "static")
+    for name in ("form_scans", "parties", "rosters"):
+        (folder / f"{name}.parquet").write_bytes((folder / "static" / f"{name}.parquet").read_bytes())
+    replies = frame(spark, "ocr_responses", [(n, n, 1, at_minute(n), 500, "") for n in range(40)])
+    replies.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/ocr_responses.parquet")
+    monkeypatch.setattr(streams, "start_batches", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, str(folder))
+    return stopped.value.args[0]
+
+
+@pytest.fixture
+def large_splits(settings):
+    """Every file counts as 4 MB, and a split could take all of them."""
+    settings({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "4m"})
+    settings({"spark.sql.shuffle.partitions": "40"})
+
+
+def test_the_verdict_stream_gets_more_tasks_for_more_replies(spark, tmp_path, large_splits, monkeypatch):
+    assert settings_at_start(spark, streams.stream_form_verdicts, tmp_path, monkeypatch) == [40, 4 << 20]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
