@@ -244,3 +244,7 @@ def large_splits(settings):
 def test_the_verdict_stream_gets_more_tasks_for_more_replies(spark, tmp_path, large_splits, monkeypatch):
     assert settings_at_start(spark, streams.stream_form_verdicts, tmp_path, monkeypatch) == [40, 4 << 20]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_waiting_forms_are_kept_in_more_partitions_for_more_replies(spark, tmp_path, large_splits, monkeypatch):
+    assert settings_at_start(spark, streams.stream_waiting_forms, tmp_path, monkeypatch) == [40, 4 << 20]
