@@ -248,3 +248,9 @@ def test_the_verdict_stream_gets_more_tasks_for_more_replies(spark, tmp_path, la
 
 def test_waiting_forms_are_kept_in_more_partitions_for_more_replies(spark, tmp_path, large_splits, monkeypatch):
     assert settings_at_start(spark, streams.stream_waiting_forms, tmp_path, monkeypatch) == [40, 4 << 20]
+
+
+def test_map_coverage_is_summed_in_bounded_tasks(spark, counted_dir, few_votes_per_task):
+    result = maps.map_coverage(spark, counted_dir)
+    assert_same_rows(result, run_sql("map_coverage", counted_dir))
+    assert_summed_in_bounded_tasks(result, "subdistrict")
