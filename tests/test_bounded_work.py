@@ -254,3 +254,11 @@ def test_map_coverage_is_summed_in_bounded_tasks(spark, counted_dir, few_votes_p
     result = maps.map_coverage(spark, counted_dir)
     assert_same_rows(result, run_sql("map_coverage", counted_dir))
     assert_summed_in_bounded_tasks(result, "subdistrict")
+
+
+def test_the_winners_of_regions_are_found_in_bounded_tasks(spark, counted_dir, few_votes_per_task, monkeypatch):
+    sheet = frame(spark, "coordinates", [("d", f"s{n}", "1", 13.0, 100.0 + n) for n in range(UNITS // 3)])
+    winners = calls_of(monkeypatch, maps, "with_chain")
+    regions = maps.grow_regions(Election.from_folder(spark, counted_dir), sheet)
+    assert values_of(regions, "region_places") == [1] * (UNITS // 3)
+    assert_summed_in_bounded_tasks(winners[0], "subdistrict")
