@@ -210,6 +210,9 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's word cache outlives its tokenizer, so it would grow with every task that a worker runs.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self._may_cut = _has_only_the_byte_level_split(tokenizer)
         self._end_id = end_id
         encode = partial(_encode_in_runs, _token_bytes(tokenizer)) if self._may_cut else _encode_each

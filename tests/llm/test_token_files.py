@@ -144,3 +144,16 @@ def test_no_rows_or_no_tokens(spark, tmp_path, rows):
     dataset = TokenDataset(spark, str(tmp_path))
     dataset.write(spark.createDataFrame(rows, DOCUMENTS), tokenizer_file(BYTE_TOKENIZER), None)
     assert values_of(dataset.documents(), "doc_id", "start", "ids") == [(doc_id, 0, []) for doc_id, _ in rows]
+
+
+def test_a_worker_does_not_grow_with_every_encoder_that_it_makes():
+    def resident_mb_after_task():
+        TextEncoder(tokenizer, 0).encode([text])
+        return int(Path("/proc/self/status").read_text().partition("RssAnon:")[2].split()[0]) >> 10
+
+    tokenizer = Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8")
+    # Made-up words, nearly all different.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (40_000, 9), np.uint8)
+    text = " ".join(word.tobytes().decode() for word in letters)
+    sizes = [resident_mb_after_task() for _ in range(16)]
+    assert min(sizes[-3:]) - max(sizes[:4]) < 40
