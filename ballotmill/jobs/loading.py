@@ -477,6 +477,9 @@ def reload_edited_files(store: Store, source: FileSource, year: str = DEFAULT_YE
 
 ROWS_PER_FILE = 10_000_000
 
+# A fact takes about half a kilobyte in a sort, so the rows of a whole data file would spill.
+ROWS_PER_SORT = 500_000
+
 
 def delete_files(store: Store, names: DataFrame | list[str]) -> Snapshot:
     """Remove everything loaded from these base names, so that they can be loaded again. Dimensions stay."""
@@ -504,6 +507,7 @@ def compact(store: Store, names: Sequence[str] = STORE_TABLES, rows_per_file: in
     """Rewrite the tables that many small loads have scattered over more data files than their rows call for.
 
     Facts are ranged by ballot and source file, so that deleting a file afterwards rewrites a single data file.
+    Large ones are sorted in runs that fit a task's memory, and neighbouring runs are then joined into one file.
     """
     change = store.begin()
 
@@ -513,9 +517,18 @@ def compact(store: Store, names: Sequence[str] = STORE_TABLES, rows_per_file: in
         if PROVINCE_KEY in table.columns:
             order.insert(0, F.col(PROVINCE_KEY))
         rows, shelves = table.agg(F.count("*"), F.count_distinct(F.struct(order[0]))).first()
-        tasks = rows // rows_per_file + 1
-        if len(table.inputFiles()) > tasks + max(shelves - 1, 0):
-            change.replace(name, table.repartitionByRange(tasks, *order, table.columns[0]))
+        tasks, runs = rows // rows_per_file + 1, rows // ROWS_PER_SORT + 1
+        if len(table.inputFiles()) <= tasks + max(shelves - 1, 0):
+            return
+        order.append(table.columns[0])
+        if name not in FACTS or runs <= tasks:
+            change.replace(name, table.repartitionByRange(tasks, *order))
+            return
+        with scratch_folder(store.spark) as scratch:
+            neighbours = {}
+            for run, file in store.write_runs(table, order, runs, f"{scratch}/runs"):
+                neighbours.setdefault((run * tasks // runs, file.rpartition("/")[0]), []).append(file)
+            change.replace_by_merging(name, neighbours.values())
 
     run_together(store.spark, *(partial(rewrite, name) for name in names))
     return change.commit()

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +18,14 @@ from ballotmill.election import EVERYTHING, Election, Selection
 from ballotmill.schemas import FACTS, LOAD_LOGS, PROVINCE_KEY, SCHEMAS, STORE_TABLES
 from ballotmill.session import SMALL_TASKS, sizes_at_most
 from ballotmill.sources.buckets import BucketedCopy
-from ballotmill.sources.table_set import Snapshot, TableSet
+from ballotmill.sources.filesystem import literal_path, path_of_uri
+from ballotmill.sources.table_set import SMALL_ROW_GROUPS, Snapshot, TableSet
 from ballotmill.sources.tables import empty_table
 from ballotmill.vocabulary import BALLOTS
 
+# The sample that places the ranges passes the driver, and runs need only be roughly equal.
+_ROUGH_RANGES = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 20}
+
 
 def is_split(store: Snapshot) -> bool:
     """Whether the facts of this version of a store lie apart by province."""
@@ -32,6 +37,13 @@ def ballot_shelf() -> Column:
     return F.array_position(F.lit(list(BALLOTS)), F.col("election_type"))
 
 
+def _sorted_writer(facts: DataFrame) -> DataFrameWriter:
+    if PROVINCE_KEY in facts.columns:
+        return facts.sortWithinPartitions(PROVINCE_KEY, "election_type", "source_file").write.partitionBy(PROVINCE_KEY)
+    shelved = facts.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
+    return shelved.write.partitionBy("shelf")
+
+
 class Store(TableSet):
     """One election's tables below `root`. Every job changes them in a single commit."""
 
@@ -45,14 +57,16 @@ class Store(TableSet):
         """
         if name not in FACTS:
             return super().write_part(name, rows, path)
-        if PROVINCE_KEY in rows.columns:
-            in_order = rows.sortWithinPartitions(PROVINCE_KEY, "election_type", "source_file")
-            writer = in_order.write.partitionBy(PROVINCE_KEY)
-        else:
-            shelved = rows.withColumn("shelf", ballot_shelf()).sortWithinPartitions("shelf", "source_file")
-            writer = shelved.write.partitionBy("shelf")
         with sizes_at_most(rows.sparkSession, SMALL_TASKS):
-            return writer.parquet(path)
+            return _sorted_writer(rows).parquet(path)
+
+    def write_runs(self, facts: DataFrame, order: list[Column | str], runs: int, path: str) -> list[tuple[int, str]]:
+        """Write facts as that many sorted ranges, laid out like a part. Returns (run number, data file) in order."""
+        with sizes_at_most(self.spark, SMALL_TASKS | _ROUGH_RANGES):
+            writer = _sorted_writer(facts.repartitionByRange(runs, *order))
+            writer.options(**SMALL_ROW_GROUPS).parquet(path, compression="zstd")
+        written = self.spark.read.schema(facts.schema).parquet(literal_path(path), recursiveFileLookup=True)
+        return sorted((int(PurePosixPath(uri).name.split("-")[1]), path_of_uri(uri)) for uri in written.inputFiles())
 
     def reader(self, name: str, schema: StructType) -> DataFrameReader:
         """The province folders of all parts are read as the partitions of one table."""

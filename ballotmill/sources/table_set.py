@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import cache, partial, reduce
 from pathlib import PurePosixPath
 from uuid import uuid4
 
@@ -29,6 +30,9 @@ from ballotmill.sources.workspace import run_together
 
 _OWN = "./"
 
+# Long names overflow the dictionary of a larger row group and are then spelled out in every row. Nor can it be split.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
@@ -171,6 +175,23 @@ class Change:
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
+    def replace_by_merging(self, name: str, groups: Iterable[Sequence[str]]) -> None:
+        """Make the table one data file for each group of files, copied end to end without a shuffle or a sort.
+
+        The files of a group lie in one partition folder, whose name their copy keeps.
+        """
+
+        def merge(files: Sequence[str]) -> str:
+            part, folder = f"{_OWN}{name}/{uuid4().hex}", PurePosixPath(files[0]).parent.name
+            reader = self.spark.read.schema(self.base.tables.schemas[name])
+            rows = reduce(DataFrame.union, (reader.parquet(literal_path(file)) for file in files))
+            rows.coalesce(1).write.options(**SMALL_ROW_GROUPS).parquet(f"{self.base.path_of(part)}/{folder}")
+            return part
+
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = run_together(self.spark, *(partial(merge, files) for files in groups), at_most=2 * cores)
+        self._kept[name], self._added[name] = [], parts
+
     def adopt(self, name: str, path: str) -> None:
         """Let existing Parquet data be part of a table where it lies. It is only ever read."""
         data = Folder(self.spark, path)

@@ -43,8 +43,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *steps: Callable[[], object], at_most: int | None = None) -> list:
     """Submit independent actions at once, so that small ones fill the slots that large ones leave idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_most or max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotmill import Election, Store
-from ballotmill.jobs import maps, models, rankings, streams
+from ballotmill.jobs import loading, maps, models, rankings, streams
 from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
 from ballotmill.jobs.tally_files import new_files
 from ballotmill.operators import totals
 from ballotmill.operators.bloom import anti_join
 from ballotmill.session import size_setting, sizes_at_most
 from ballotmill.sources import changes, file_tree
-from ballotmill.sources.table_set import TableSet
+from ballotmill.sources.table_set import Change, TableSet
 from ballotmill.vocabulary import CONST, DOMESTIC, LIST, PLACE
 from tests.support import assert_same_rows, at_minute, executed_nodes, frame, rows_of, run_sql, values_of, write_tables
 
@@ -262,3 +262,45 @@ def test_the_winners_of_regions_are_found_in_bounded_tasks(spark, counted_dir, f
     regions = maps.grow_regions(Election.from_folder(spark, counted_dir), sheet)
     assert values_of(regions, "region_places") == [1] * (UNITS // 3)
     assert_summed_in_bounded_tasks(winners[0], "subdistrict")
+
+
+def scattered_store(spark, data_dir, split=False):
+    """A store whose votes, of both ballots, are dealt over a dozen tasks."""
+    store = adopting_store(spark, data_dir, None)
+    if split:
+        loading.split_by_province(store)
+    change, ballot = store.begin(), F.when(F.col("source_file").endswith("7.csv"), CONST).otherwise(LIST)
+    change.replace("votes", store.read("votes").withColumn("election_type", ballot).repartition(12))
+    change.commit()
+    return store
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_compaction_sorts_short_runs_and_still_gives_few_sorted_files(spark, counted_dir, split, monkeypatch):
+    monkeypatch.setattr(loading, "ROWS_PER_SORT", 100, raising=False)
+    store, kind = scattered_store(spark, counted_dir, split), type(spark.range(0))
+    before, ranges = rows_of(store.read("votes")), calls_of(monkeypatch, kind, "repartitionByRange", lambda *a: a[1])
+    after = loading.compact(store, ["votes"], rows_per_file=1000)
+    assert len(ranges) == 1 and len(before) / ranges[0] <= 100
+    assert_same_rows(after.read("votes"), before)
+    files = [pq.read_table(file, partitioning=None).to_pylist() for file in after.read("votes").inputFiles()]
+    assert len(files) == (2 if split else 3)
+    for ballot in (LIST, CONST):
+        names = sorted([row["source_file"] for row in file if row["election_type"] == ballot] for file in files)
+        assert sum(names, []) == sorted(sum(names, []))
+    assert loading.compact(store, ["votes"], rows_per_file=1000).version == after.version
+    left = delete_files(store, ["8.csv"]).read("votes")
+    assert_same_rows(left, [row for row in before if row["source_file"] != "8.csv"])
+
+
+def test_a_compaction_that_stops_after_merging_changes_nothing(spark, counted_dir, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    monkeypatch.setattr(loading, "ROWS_PER_SORT", 100)
+    store = scattered_store(spark, counted_dir)
+    before = rows_of(store.read("votes"))
+    monkeypatch.setattr(Change, "commit", stop)
+    with pytest.raises(InterruptedError):
+        loading.compact(store, ["votes"])
+    assert_same_rows(store.read("votes"), before)
