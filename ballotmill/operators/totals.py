@@ -105,6 +105,11 @@ def _gathered_votes(election: Election, levels: Sequence[str], by: Sequence[str]
     if rows > 2 * VOTES_PER_TASK and not (crowded := checkpoint(crowded)).isEmpty():
         few, many = (votes.join(F.broadcast(crowded), group == F.col("group"), how) for how in ("anti", "semi"))
         votes = few.unionByName(summed(many, [*levels, *LINE_KEYS], VOTE_SUMS))
+    return _dealt_out(votes, rows, by)
+
+
+def _dealt_out(votes: DataFrame, rows: int, by: Sequence[str]) -> DataFrame:
+    """Share the groups among as many tasks as this many vote rows call for, which adaptive execution leaves apart."""
     return votes.repartition(max(rows // VOTES_PER_TASK + 1, votes.sparkSession.sparkContext.defaultParallelism), *by)
 
 
@@ -146,9 +151,15 @@ def with_party(election: Election, votes: DataFrame) -> DataFrame:
 def party_sums(
     election: Election, levels: Sequence[str] = (), per: Sequence[str] = ("party",), gather_by: Sequence[str] = ()
 ) -> DataFrame:
-    """`votes` and `vote_rows` per ballot, combination of levels and any of pid, party and candidate."""
-    lines = line_sums(election, levels, gather_by)
-    return summed(with_party(election, lines), ["election_type", *levels, *per], VOTE_SUMS)
+    """`votes` and `vote_rows` per ballot, combination of levels and any of pid, party and candidate.
+
+    Sums that have left their `gather_by` group to meet candidates too many to broadcast are gathered again. If they
+    have stayed where they were, Spark omits that shuffle.
+    """
+    votes = with_party(election, line_sums(election, levels, gather_by))
+    if gather_by:
+        votes = _dealt_out(votes, election.table("votes").count(), gather_by)
+    return summed(votes, ["election_type", *levels, *per], VOTE_SUMS)
 
 
 def unit_sums(votes: DataFrame, ballot_stats: DataFrame) -> DataFrame:

@@ -304,3 +304,35 @@ def test_a_compaction_that_stops_after_merging_changes_nothing(spark, counted_di
     with pytest.raises(InterruptedError):
         loading.compact(store, ["votes"])
     assert_same_rows(store.read("votes"), before)
+
+
+@pytest.fixture
+def contested_dir(tmp_path, settings, few_votes_per_task):
+    """Votes of both ballots, in a session that can broadcast the parties but not the candidates."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "160"})
+    lines = [
+        (f"u{unit}", *line)
+        for unit in range(UNITS)
+        for pid in range(PARTIES)
+        for line in ((LIST, None, pid), (CONST, f"c{unit // 6}-{pid}", None))
+    ]
+    return write_tables(
+        tmp_path,
+        locations=[(f"u{n}", "2566", "p", "1", "d", f"s{n}", "1", DOMESTIC) for n in range(UNITS)],
+        parties=[(pid, f"party {pid}") for pid in range(PARTIES)],
+        candidates=[(f"c{area}-{n}", n, f"name {n}", n // 2) for area in range(UNITS // 6) for n in range(PARTIES)],
+        votes=[(n, *line, 1 + n % 7, None) for n, line in enumerate(lines)],
+        coordinates=[("d", f"s{n}", "1", 13.0, 100.0 + n) for n in range(UNITS)],
+    )
+
+
+def assert_parties_summed_in_bounded_tasks(rows):
+    """Once votes have their party, they move only into as many tasks as their number calls for."""
+    (gathered,) = (node for node in shuffles(rows, "subdistrict") if "party" in node.columns)
+    assert "REPARTITION_BY_NUM" in gathered.text and gathered.metrics["numPartitions"] >= 17
+
+
+def test_party_votes_stay_in_bounded_tasks_with_many_candidates(spark, contested_dir):
+    result = rankings.area_party_votes(spark, contested_dir)
+    assert_same_rows(result, run_sql("area_party_votes", contested_dir))
+    assert_parties_summed_in_bounded_tasks(result)
