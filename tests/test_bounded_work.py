@@ -336,3 +336,9 @@ def test_party_votes_stay_in_bounded_tasks_with_many_candidates(spark, contested
     result = rankings.area_party_votes(spark, contested_dir)
     assert_same_rows(result, run_sql("area_party_votes", contested_dir))
     assert_parties_summed_in_bounded_tasks(result)
+
+
+def test_winners_stay_in_bounded_tasks_with_many_candidates(spark, contested_dir):
+    result = rankings.area_winners(spark, contested_dir)
+    assert_same_rows(result, run_sql("area_winners", contested_dir))
+    assert_parties_summed_in_bounded_tasks(result)
