@@ -342,3 +342,9 @@ def test_winners_stay_in_bounded_tasks_with_many_candidates(spark, contested_dir
     result = rankings.area_winners(spark, contested_dir)
     assert_same_rows(result, run_sql("area_winners", contested_dir))
     assert_parties_summed_in_bounded_tasks(result)
+
+
+def test_published_layers_stay_in_bounded_tasks_with_many_candidates(spark, contested_dir, monkeypatch):
+    layers = calls_of(monkeypatch, maps, "checkpoint")
+    assert_same_rows(maps.publish_map_layers(spark, contested_dir), run_sql("publish_map_layers", contested_dir))
+    assert_parties_summed_in_bounded_tasks(layers[0])
