@@ -227,8 +227,13 @@ class FormVerdicts(ResultTable):
         return state.select("form_id", F.array("latest.*").alias("readings"))
 
     def waiting(self, form_scans: DataFrame, rosters: DataFrame) -> DataFrame:
-        """The forms that will get a verdict but still lack pages, with the replies held for them. No reply is read."""
-        forms = with_pages(expected_forms(chosen_forms(form_scans), rosters), self.held_readings())
+        """The forms that will get a verdict but still lack pages, with the replies held for them. No reply is read.
+
+        The counts on the pages are nearly all of the state and play no part here, so they are dropped before the join.
+        """
+        replies = F.transform("readings", lambda reading: reading.dropFields(*PARSED_CONTENT))
+        held = self.held_readings().withColumn("readings", replies)
+        forms = with_pages(expected_forms(chosen_forms(form_scans), rosters), held)
         return form_readiness(forms, None).where(F.isnotnull("problem")).select(
             "form_id",
             "election_type",

@@ -348,3 +348,10 @@ def test_published_layers_stay_in_bounded_tasks_with_many_candidates(spark, cont
     layers = calls_of(monkeypatch, maps, "checkpoint")
     assert_same_rows(maps.publish_map_layers(spark, contested_dir), run_sql("publish_map_layers", contested_dir))
     assert_parties_summed_in_bounded_tasks(layers[0])
+
+
+def test_waiting_forms_are_listed_without_moving_the_counts_on_their_pages(spark, awkward_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    nodes = executed_nodes(streams.stream_waiting_forms(spark, awkward_dir))
+    (held,) = (node.metrics for node in nodes if node.name == "Exchange" and "readings" in node.columns)
+    assert 0 < held["dataSize"] <= 200 * held["shuffleRecordsWritten"]
