@@ -355,3 +355,9 @@ def test_waiting_forms_are_listed_without_moving_the_counts_on_their_pages(spark
     nodes = executed_nodes(streams.stream_waiting_forms(spark, awkward_dir))
     (held,) = (node.metrics for node in nodes if node.name == "Exchange" and "readings" in node.columns)
     assert 0 < held["dataSize"] <= 200 * held["shuffleRecordsWritten"]
+
+
+def test_map_coverage_stays_in_bounded_tasks_with_many_candidates(spark, contested_dir):
+    result = maps.map_coverage(spark, contested_dir)
+    assert_same_rows(result, run_sql("map_coverage", contested_dir))
+    assert_parties_summed_in_bounded_tasks(result)
