@@ -88,6 +88,33 @@ def join_facts(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return facts.join(dimension.hint("broadcast" if fits_broadcast(dimension) else "shuffle_hash"), list(on), how)
 
 
+def join_in_tasks(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], tasks: int, how: str = "inner"
+) -> DataFrame:
+    """Join in this many tasks, each of which holds its share of the dimension while the rows pass through unsorted.
+
+    Adaptive execution neither merges nor splits these tasks, so no key may be hot.
+    """
+    rows, dimension = (side.repartition(tasks, *on) for side in (rows, dimension))
+
+    # A join fed straight by two shuffles gets at least the session's partitions. Renaming in between keeps the number.
+    names = {name: f"dimension_{name}" for name in on}
+    equal = [F.col(name) == F.col(other) for name, other in names.items()]
+    return rows.join(dimension.withColumnsRenamed(names).hint("shuffle_hash"), equal, how).drop(*names.values())
+
+
+def join_in_slices(rows: DataFrame, dimension: DataFrame, key: str, tasks: int, hot: DataFrame) -> DataFrame:
+    """`join_in_tasks` with a few `hot` keys, whose rows are cut by their values into the given number of `slices`."""
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn("slice", number).drop("slices")
+
+    first = F.lit(0).cast("bigint")
+    own = F.coalesce(F.pmod(F.xxhash64(*rows.drop(key).columns), "slices"), first)
+    every = F.explode(F.sequence(first, F.coalesce(F.col("slices") - 1, first)))
+    return join_in_tasks(sliced(rows, own), sliced(dimension, every), [key, "slice"], tasks).drop("slice")
+
+
 def join_rows(
     rows: DataFrame, dimension: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

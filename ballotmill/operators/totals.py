@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.election import Election, Filters, passes
 from ballotmill.functions.text import LEVELS, trim
 from ballotmill.operators.grouping import numbered, summed
-from ballotmill.operators.joining import fits_broadcast, join_facts, join_summed
+from ballotmill.operators.joining import fits_broadcast, join_facts, join_in_slices, join_summed
 from ballotmill.operators.shaping import one_row_each
 from ballotmill.schemas import MEASURES
+from ballotmill.session import SMALL_BROADCASTS, sizes_at_most, streamed_partitions
 from ballotmill.sources.workspace import checkpoint
 from ballotmill.vocabulary import CONST, DOMESTIC, FILTER_LEVELS, LIST, OUTSIDE, PLACE
 
@@ -25,15 +27,27 @@ VOTE_SUMS = ("vote_rows", "votes")
 VOTES_PER_TASK = 500_000
 
 
+class _Facts(NamedTuple):
+    """A fact table by name, its additive rows with their location_key, and those of their columns that add up."""
+
+    table: str
+    rows_of: Callable[[Election], DataFrame]
+    sums: Sequence[str]
+
+
+_VOTES = _Facts("votes", lambda election: vote_lines(election).drop("election_type"), VOTE_SUMS)
+
+
+def _keyed_locations(election: Election, levels: Sequence[str]) -> DataFrame:
+    return election.locations.select(F.col("lid").alias("location_key"), *levels)
+
+
 def locate(election: Election, facts_of: Callable[[Election], DataFrame], levels: Sequence[str]) -> DataFrame:
     """Swap the location_key of an election's additive facts for these columns of their location.
 
     In a bucketed copy no fact moves: buckets are joined in place, and the few hot locations are broadcast.
     """
-
-    def keyed(part: Election) -> DataFrame:
-        return part.locations.select(F.col("lid").alias("location_key"), *levels)
-
+    keyed = partial(_keyed_locations, levels=levels)
     if election.buckets is None:
         return join_facts(facts_of(election), keyed(election), ["location_key"]).drop("location_key")
     ordinary, hot = (election.with_tables(**tables) for tables in election.buckets)
@@ -76,7 +90,7 @@ def located_votes(election: Election, levels: Sequence[str]) -> DataFrame:
 
     The keys tell the ballots apart, so the long election_type need not be hashed or shuffled with every vote.
     """
-    return locate(election, lambda part: vote_lines(part).drop("election_type"), levels)
+    return locate(election, _VOTES.rows_of, levels)
 
 
 def line_sums(election: Election, levels: Sequence[str], gather_by: Sequence[str] = ()) -> DataFrame:
@@ -84,33 +98,66 @@ def line_sums(election: Election, levels: Sequence[str], gather_by: Sequence[str
 
     `gather_by` names those of the levels whose groups are too many to be summed where the votes are read.
     """
-    votes = election.once_for_all_sets(levels, partial(_gathered_votes, by=gather_by) if gather_by else located_votes)
-    return summed(votes, [*levels, *LINE_KEYS], VOTE_SUMS)
+    located = partial(_gathered, facts=_VOTES, by=gather_by) if gather_by else located_votes
+    return summed(election.once_for_all_sets(levels, located), [*levels, *LINE_KEYS], VOTE_SUMS)
 
 
-def _gathered_votes(election: Election, levels: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """`located_votes` with each group in one task of about `VOTES_PER_TASK` rows, where sums need no further shuffle.
+def _gathered(election: Election, levels: Sequence[str], facts: _Facts, by: Sequence[str]) -> DataFrame:
+    """Located facts with each group in one task of about `VOTES_PER_TASK` rows, where sums need no further shuffle.
 
     The lines of a location travel together, so its long names compress to almost nothing. The few groups that would
     crowd a task are summed before they move.
+
+    Facts go straight to their group only if the locations can be broadcast and one shuffle reaches all tasks. Otherwise
+    they first meet their location in a join whose tasks are counted by rows too, as each holds what it passes on.
     """
+    table = election.table(facts.table)
+    spark, rows, crowd = table.sparkSession, table.count(), VOTES_PER_TASK // 2
+    if rows <= 2 * VOTES_PER_TASK:
+        return _dealt_out(locate(election, facts.rows_of, levels), rows, by)
 
     def counted(part: Election) -> DataFrame:
-        return summed(vote_lines(part), ["location_key"], ["vote_rows"])
+        return facts.rows_of(part).groupBy("location_key").count()
+
+    locations, tasks, counts = _keyed_locations(election, levels), tasks_for(spark, rows), None
+    reached, few_locations = _reached_at_once(table, tasks), not election.buckets and fits_broadcast(locations)
+    if election.buckets or (few_locations and reached == tasks):
+        located = locate(election, facts.rows_of, levels)
+    else:
+        counts, moving = checkpoint(counted(election)), facts.rows_of(election)
+        hot = counts.select("location_key", F.ceil(F.col("count") / crowd).alias("slices")).where(F.col("slices") > 1)
+        if few_locations:
+            moving = moving.join(F.broadcast(locations), "location_key", "semi")
+        located = join_in_slices(moving, locations, "location_key", reached, hot).drop("location_key")
 
     group = F.xxhash64(*by)
-    sizes = locate(election.with_location_columns(group=group), counted, ["group"])
-    crowded = summed(sizes, ["group"], ["vote_rows"]).where(F.col("vote_rows") > VOTES_PER_TASK // 2).select("group")
-    votes, rows = located_votes(election, levels), election.table("votes").count()
-    if rows > 2 * VOTES_PER_TASK and not (crowded := checkpoint(crowded)).isEmpty():
-        few, many = (votes.join(F.broadcast(crowded), group == F.col("group"), how) for how in ("anti", "semi"))
-        votes = few.unionByName(summed(many, [*levels, *LINE_KEYS], VOTE_SUMS))
-    return _dealt_out(votes, rows, by)
-
-
-def _dealt_out(votes: DataFrame, rows: int, by: Sequence[str]) -> DataFrame:
-    """Share the groups among as many tasks as this many vote rows call for, which adaptive execution leaves apart."""
-    return votes.repartition(max(rows // VOTES_PER_TASK + 1, votes.sparkSession.sparkContext.defaultParallelism), *by)
+    with sizes_at_most(spark, SMALL_BROADCASTS):
+        grouped = election.with_location_columns(group=group)
+        sizes = locate(grouped, counted if counts is None else lambda _: counts, ["group"])
+        crowded = checkpoint(summed(sizes, ["group"], ["count"]).where(F.col("count") > crowd).select("group"))
+    if not crowded.isEmpty():
+        few, many = (located.join(F.broadcast(crowded), group == F.col("group"), how) for how in ("anti", "semi"))
+        located = few.unionByName(summed(many, many.drop(*facts.sums).columns, facts.sums))
+    return _dealt_out(located, rows, by)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks this many rows call for: one per `VOTES_PER_TASK`, and at least one per core."""
+    return max(rows // VOTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
+def _reached_at_once(table: DataFrame, tasks: int) -> int:
+    """To how many of these tasks a scan should send its rows, given that one split can have tens of millions.
+
+    It keeps to as many as it can reach without holding its rows, unless those would be no smaller than its splits.
+    """
+    streamed = streamed_partitions(table.sparkSession)
+    return streamed if tasks > streamed > table.rdd.getNumPartitions() else tasks
+
+
+def _dealt_out(facts: DataFrame, rows: int, by: Sequence[str]) -> DataFrame:
+    """Share the groups among as many tasks as this many rows call for, which adaptive execution leaves apart."""
+    return facts.repartition(tasks_for(facts.sparkSession, rows), *by)
 
 
 def with_line(election: Election, votes: DataFrame) -> DataFrame:

@@ -43,6 +43,9 @@ SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": 4 << 20, "spark.sql.adaptive
 # All of a broadcast passes the driver. It spares little if the other side is as small, or a Bloom filter can thin it.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 256 << 10}
 
+# Spark's default for the most partitions that a task writes rows to as they come. With more, it holds its rows first.
+STREAMED_PARTITIONS = 200
+
 _sizes_lock, _open_blocks, _own_sizes = Lock(), Counter(), {}
 
 
@@ -52,6 +55,11 @@ def size_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
+def streamed_partitions(spark: SparkSession) -> int:
+    """`STREAMED_PARTITIONS` as this session has it."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", str(STREAMED_PARTITIONS)))
+
+
 @contextmanager
 def sizes_at_most(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
     """Lower these settings for the length of a block. Of blocks that overlap, the last gives the session's own back."""

@@ -5,11 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ballotmill import Election, Store
+from ballotmill import Election, Store, session
 from ballotmill.jobs import loading, maps, models, rankings, streams
 from ballotmill.jobs.loading import adopting_store, delete_files, refresh_totals
 from ballotmill.jobs.tally_files import new_files
-from ballotmill.operators import totals
+from ballotmill.operators import joining, totals
 from ballotmill.operators.bloom import anti_join
 from ballotmill.session import size_setting, sizes_at_most
 from ballotmill.sources import changes, file_tree
@@ -361,3 +361,32 @@ def test_map_coverage_stays_in_bounded_tasks_with_many_candidates(spark, contest
     result = maps.map_coverage(spark, contested_dir)
     assert_same_rows(result, run_sql("map_coverage", contested_dir))
     assert_parties_summed_in_bounded_tasks(result)
+
+
+def moves_to_locations(rows, measure):
+    """The shuffles that bring facts with this measure to their locations."""
+    return [node for node in shuffles(rows, "location_key") if measure in node.columns]
+
+
+def test_votes_meet_many_locations_in_as_many_tasks_as_they_call_for(spark, contested_dir):
+    moves = moves_to_locations(rankings.area_winners(spark, contested_dir), "votes")
+    assert moves and all("REPARTITION_BY_NUM" in node.text and node.metrics["numPartitions"] >= 17 for node in moves)
+
+
+def test_a_hot_location_is_cut_into_small_slices(spark, counted_dir, few_votes_per_task, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sliced = calls_of(monkeypatch, joining, "join_in_tasks")
+    assert_same_rows(rankings.area_party_votes(spark, counted_dir), run_sql("area_party_votes", counted_dir))
+    sizes = values_of(sliced[0].groupBy("location_key", "slice").count(), "count")
+    assert len(sizes) > UNITS and max(sizes) <= totals.VOTES_PER_TASK
+
+
+def test_a_scan_streams_only_the_selected_votes_when_the_tasks_are_many(
+    spark, counted_dir, few_votes_per_task, monkeypatch
+):
+    monkeypatch.setattr(session, "STREAMED_PARTITIONS", 5, raising=False)
+    places = ["s1", "s2"]
+    result = rankings.place_winners(Election.from_folder(spark, counted_dir).where(subdistrict=places)).drop("parties")
+    assert_same_rows(result, [row for row in run_sql("area_winners", counted_dir) if row["subdistrict"] in places])
+    (moved,) = (node.metrics for node in moves_to_locations(result, "votes"))
+    assert (moved["numPartitions"], moved["shuffleRecordsWritten"]) == (5, 3 * len(places) * PARTIES)
