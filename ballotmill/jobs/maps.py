@@ -111,7 +111,8 @@ def mean_positions(places: DataFrame, sheet: DataFrame, keys: Sequence[str]) ->
 
 def turnout_map_centers(election: Election, sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The centre of the places that have ballot counts, per group and ballot."""
-    return mean_positions(ballot_sums(election.at_places(), [*within, *PLACE]), sheet, [*within, "election_type"])
+    places = ballot_sums(election.at_places(), [*within, *PLACE], gather_by=PLACE)
+    return mean_positions(places, sheet, [*within, "election_type"])
 
 
 def coverage_counts(

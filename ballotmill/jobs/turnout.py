@@ -64,7 +64,7 @@ def ballot_shares(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def place_rates(election: Election, within: Sequence[str] = ()) -> DataFrame:
     """Sums and rates per ballot, group and place."""
-    return with_rates(ballot_sums(election.at_places(), [*within, *PLACE]))
+    return with_rates(ballot_sums(election.at_places(), [*within, *PLACE], gather_by=PLACE))
 
 
 def with_supply(sums: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def with_supply(sums: DataFrame) -> DataFrame:
 
 def place_supply(election: Election) -> DataFrame:
     """Ballot surplus or shortage per ballot and place."""
-    return with_supply(ballot_sums(election.at_places(), PLACE))
+    return with_supply(ballot_sums(election.at_places(), PLACE, gather_by=PLACE))
 
 
 def roll_up_ballots(election: Election) -> DataFrame:

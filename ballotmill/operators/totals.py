@@ -36,6 +36,7 @@ class _Facts(NamedTuple):
 
 
 _VOTES = _Facts("votes", lambda election: vote_lines(election).drop("election_type"), VOTE_SUMS)
+_BALLOTS = _Facts("ballot_stats", lambda election: _measures(election.ballot_stats), BALLOT_SUMS)
 
 
 def _keyed_locations(election: Election, levels: Sequence[str]) -> DataFrame:
@@ -64,14 +65,18 @@ def located_ballots(election: Election, levels: Sequence[str]) -> DataFrame:
     """Additive rows of election_type, the levels and `BALLOT_SUMS`."""
 
     def located(once: Election, own_levels: Sequence[str]) -> DataFrame:
-        return locate(once, lambda part: _measures(part.ballot_stats), own_levels)
+        return locate(once, _BALLOTS.rows_of, own_levels)
 
     return election.once_for_all_sets(levels, located)
 
 
-def ballot_sums(election: Election, levels: Sequence[str] = ()) -> DataFrame:
-    """The six measures and `stats_rows` per ballot and combination of levels."""
-    return summed(located_ballots(election, levels), ["election_type", *levels], BALLOT_SUMS)
+def ballot_sums(election: Election, levels: Sequence[str] = (), gather_by: Sequence[str] = ()) -> DataFrame:
+    """The six measures and `stats_rows` per ballot and combination of levels. `gather_by` is as in `line_sums`."""
+    if gather_by:
+        ballots = election.once_for_all_sets(levels, partial(_gathered, facts=_BALLOTS, by=gather_by))
+    else:
+        ballots = located_ballots(election, levels)
+    return summed(ballots, ["election_type", *levels], BALLOT_SUMS)
 
 
 def vote_lines(election: Election) -> DataFrame:

@@ -390,3 +390,23 @@ def test_a_scan_streams_only_the_selected_votes_when_the_tasks_are_many(
     assert_same_rows(result, [row for row in run_sql("area_winners", counted_dir) if row["subdistrict"] in places])
     (moved,) = (node.metrics for node in moves_to_locations(result, "votes"))
     assert (moved["numPartitions"], moved["shuffleRecordsWritten"]) == (5, 3 * len(places) * PARTIES)
+
+
+@pytest.fixture(scope="module")
+def accounted_dir(tmp_path_factory):
+    """Ballot counts with a hot location. Places have no, one or two rows in the sheet, some of them no point."""
+    units = [*range(UNITS), *range(UNITS), *[3] * 300]
+    return write_tables(
+        tmp_path_factory.mktemp("accounted"),
+        locations=[(f"u{n}", "2566", "p", "1", "d", f"s{n // 3}", str(n), DOMESTIC) for n in range(UNITS)],
+        ballot_stats=[(n, f"u{unit}", LIST, 900 + n, 500, 480, 15, 5, n, None) for n, unit in enumerate(units)],
+        coordinates=[("d", f" s{n}", "1", n % 5 or None, 100.0) for n in range(UNITS // 3) for _ in range(n % 3)],
+    )
+
+
+def test_the_ballots_of_layers_are_summed_in_bounded_tasks(spark, accounted_dir, few_votes_per_task, monkeypatch):
+    layers = calls_of(monkeypatch, maps, "checkpoint")
+    assert_same_rows(maps.publish_map_layers(spark, accounted_dir), run_sql("publish_map_layers", accounted_dir))
+    moves = shuffles(layers[0].where(F.col("layer") != "winner"), "subdistrict")
+    gathered = max(moves, key=lambda node: node.metrics["shuffleRecordsWritten"])
+    assert "REPARTITION_BY_NUM" in gathered.text and gathered.metrics["shuffleRecordsWritten"] == 2 * (UNITS - 3) + 1
