@@ -12,10 +12,10 @@ from ballotmill.functions.text import trim
 from ballotmill.jobs.rankings import leaderboard, place_winners
 from ballotmill.jobs.turnout import RATES, STANDARD_FILTERS, place_rates, place_supply, with_supply
 from ballotmill.operators.grouping import first_per_group, summed, with_group_values
-from ballotmill.operators.joining import looked_up
+from ballotmill.operators.joining import join_in_tasks, looked_up
 from ballotmill.operators.proximity import with_chain
 from ballotmill.operators.shaping import label_rows, one_row_each
-from ballotmill.operators.totals import ballot_sums
+from ballotmill.operators.totals import ballot_sums, tasks_for
 from ballotmill.sources.store import open_election
 from ballotmill.sources.table_set import Snapshot, TableSet
 from ballotmill.sources.tables import empty_table, read_coordinate_sheet
@@ -59,6 +59,11 @@ def _sheet_by_place(sheet: DataFrame) -> DataFrame:
     )
 
 
+def _with_sheet_sums(places: DataFrame, sheet: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to `_sheet_by_place`. However many layers there are, a task holds only its share of the sheet."""
+    return join_in_tasks(places, _sheet_by_place(sheet), PLACE, tasks_for(sheet.sparkSession, sheet.count()), how)
+
+
 def sheet_status(sheet: DataFrame, election: Election) -> DataFrame:
     """Every row of the sheet with its `status`: no_name, no_point, unused, repeated or ok."""
     rows = trimmed_sheet(sheet)
@@ -102,7 +107,7 @@ def map_layers(election: Election, within: Sequence[str] = ()) -> DataFrame:
 
 def mean_positions(places: DataFrame, sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the number of `points` of its places and their unweighted mean lat and lon."""
-    drawn = places.select(*keys, *PLACE).join(_sheet_by_place(sheet).where(F.col("points") > 0), list(PLACE))
+    drawn = _with_sheet_sums(places.select(*keys, *PLACE), sheet).where(F.col("points") > 0)
     sums = summed(drawn, keys, ["points", "lat", "lon"])
     return sums.select(
         *keys, "points", (F.col("lat") / F.col("points")).alias("lat"), (F.col("lon") / F.col("points")).alias("lon")
@@ -120,7 +125,7 @@ def coverage_counts(
 ) -> DataFrame:
     """Per ballot and named layer, the rows left after each stage of building the map, and the `lost_places`."""
     every_map = label_rows(layers.sparkSession, election_type=ballots, layer=names)
-    matched = layers.where(F.col("layer").isin(*names)).join(_sheet_by_place(sheet), list(PLACE), "left")
+    matched = _with_sheet_sums(layers.where(F.col("layer").isin(*names)), sheet, "left")
     counts = matched.select(
         *every_map.columns,
         "grouped_rows",

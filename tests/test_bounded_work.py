@@ -410,3 +410,12 @@ def test_the_ballots_of_layers_are_summed_in_bounded_tasks(spark, accounted_dir,
     moves = shuffles(layers[0].where(F.col("layer") != "winner"), "subdistrict")
     gathered = max(moves, key=lambda node: node.metrics["shuffleRecordsWritten"])
     assert "REPARTITION_BY_NUM" in gathered.text and gathered.metrics["shuffleRecordsWritten"] == 2 * (UNITS - 3) + 1
+
+
+def test_coverage_meets_a_larger_sheet_in_more_tasks(spark, accounted_dir, monkeypatch):
+    assert_same_rows(maps.map_coverage(spark, accounted_dir), run_sql("map_coverage", accounted_dir))
+    layers = maps.checkpoint(maps.map_layers(Election.from_folder(spark, accounted_dir)))
+    sheet = spark.read.parquet(f"{accounted_dir}/coordinates.parquet")
+    monkeypatch.setattr(totals, "VOTES_PER_TASK", 1)
+    (moved,) = shuffles(maps.coverage_counts(layers, sheet, [LIST]), "sheet_rows")
+    assert "REPARTITION_BY_NUM" in moved.text and moved.metrics["numPartitions"] > sheet.count()
